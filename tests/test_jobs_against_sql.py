@@ -1,0 +1,27 @@
+"""Every job that has a SQL definition gives exactly that result, on ordinary, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from patentloom.catalog import jobs, sql_definitions
+from tests.support import assert_same, defined_result
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The selected cases, run several at a time: on tables this small, a single job leaves most cores idle."""
+
+    def run(job: str, data: str):
+        return jobs()[job](spark, data_dirs[data]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("job", [name for name in jobs() if name in sql_definitions()])
+def test_job_gives_its_defined_result(results, data_dirs, job, data):
+    assert_same(results[job, data].result(), defined_result(data_dirs[data], job))

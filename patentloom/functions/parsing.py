@@ -12,7 +12,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 def iso_day(text: ColumnLike) -> Column:
     """The date, if the text is exactly a real ``YYYY-MM-DD`` day."""
-    return F.regexp_extract(text, rf"\A{_DAY}\z", 0).try_cast("date")
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
 
 
 def iso_time(text: ColumnLike) -> Column:

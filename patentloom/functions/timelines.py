@@ -4,13 +4,14 @@ A history is an array inside its application's row, so it is ordered and paired
 exploded or shuffled, and the work spreads over the cluster exactly as the records do.
 """
 
+import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from patentloom.functions.columns import ColumnLike, first_entry, let
+from patentloom.functions.columns import ColumnLike, any_of, first_entry, let
 from patentloom.functions.parsing import iso_day
 
 
@@ -31,6 +32,8 @@ DEFAULT_SPANS = {
     ACTION: Span(start=r"^FWDX$", end=r"^(CT|EX\.R|N/=\.)", stop=r"^(DOCK$|A)"),
 }
 
+_CODE = r"(?:[\w/=]|\\\.)+\$?"
+_PLAIN_CODES = re.compile(rf"\^(?:({_CODE})|\(({_CODE}(?:\|{_CODE})*)\))")
 _EMPTY_QUEUE = "CAST(struct(array(), array()) AS struct<waiting: array<int>, paired: array<array<int>>>)"
 
 
@@ -45,16 +48,24 @@ def timeline(history: ColumnLike) -> Column:
     return F.sort_array(F.filter(events, lambda event: event["date"].isNotNull()))
 
 
+def code_matches(code: Column, pattern: str) -> Column:
+    """Like ``rlike``, but several times faster for the usual pattern that only lists codes and their beginnings."""
+    plain = _PLAIN_CODES.fullmatch(pattern)
+    if plain is None:
+        return code.rlike(pattern)
+    listed = (plain[1] or plain[2]).replace("\\", "").split("|")
+    return any_of(code == text[:-1] if text.endswith("$") else code.startswith(text) for text in listed)
+
+
 def _signals(events: Column, span: Span) -> Column:
     """The events that matter to a span, each with its index in the timeline and the roles it plays."""
-    patterns = {role: pattern for role, pattern in span._asdict().items() if pattern is not None}
 
-    def roles(event: Column, index: Column) -> Column:
-        code = event["code"]
-        flags = [(code.rlike(patterns[role]) if role in patterns else F.lit(False)).alias(role) for role in span._fields]
-        return F.struct(index.alias("index"), *flags)
+    def signal(code: Column, index: Column) -> Column:
+        roles = [F.lit(False) if pattern is None else code_matches(code, pattern) for pattern in span]
+        named = [role.alias(name) for role, name in zip(roles, span._fields)]
+        return F.when(any_of(roles), F.struct(index.alias("index"), *named))
 
-    return F.filter(F.transform(events, roles), lambda signal: signal["start"] | signal["end"] | signal["stop"])
+    return F.array_compact(F.transform(events["code"], signal))
 
 
 def _serve(queue: Column, signal: Column) -> Column:
@@ -102,4 +113,5 @@ def span_pairs(history: ColumnLike, spans: Mapping[str, Span] = DEFAULT_SPANS) -
 
 def first_listed_date(history: ColumnLike, code_pattern: str) -> Column:
     """The date of the first event, in list order, whose code matches; null if that event has no real date."""
-    return iso_day(first_entry(F.filter(history, lambda event: event["eventCode"].rlike(code_pattern)))["eventDate"])
+    matching = F.filter(history, lambda event: code_matches(event["eventCode"], code_pattern))
+    return iso_day(first_entry(matching)["eventDate"])

@@ -41,7 +41,9 @@ def plural(word: str) -> str:
 
 
 def singulars(word: str) -> set[str]:
-    """The words of which this one is the regular plural."""
+    """The words of which this one is the regular plural. Words like apparatus and axis are not plurals."""
+    if word.endswith(("us", "is")):
+        return set()
     return {stem for stem in (word[:-1], word[:-2], word[:-3] + "y") if len(stem) > 2 and plural(stem) == word}
 
 
@@ -63,7 +65,7 @@ class WordForms:
         """All forms of a lower-case term. Numbers and terms with wildcards have only their own."""
         if not term.isalpha():
             return [term]
-        forms = {term} | (singulars(term) if self.plurals else set())
+        forms = (singulars(term) if self.plurals else set()) or {term}
         if self.british:
             forms = {spelling for form in forms for spelling in spellings(form)}
         if self.plurals:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.columns import first_entry
 from patentloom.functions.letters import MAIL_DOMAIN, contact_name, examined_application, examiner_id, signed_name
+from patentloom.operators.joins import broadcast_if_small, lookup
 from patentloom.operators.ordering import number_rows
 
 
@@ -14,6 +15,12 @@ def linked_actions(actions: DataFrame) -> DataFrame:
     return linked.where("examiner_id IS NOT NULL AND appl_id IS NOT NULL")
 
 
+def actions_of(actions: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The distinct linked actions whose ``key``, either ``examiner_id`` or ``appl_id``, occurs in ``keys``."""
+    wanted = broadcast_if_small(keys.select(key).distinct())
+    return lookup(linked_actions(actions), wanted, key, "left_semi").dropDuplicates(["action_id"])
+
+
 def examiner_names(actions: DataFrame, mail_domain: str = MAIL_DOMAIN) -> DataFrame:
     """Per distinct action: ``examiner_id``, the name given for contact (``intext``) and the ``signed_name``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.columns import ColumnLike, Names, as_list, first_entry
-from patentloom.operators.joins import lookup
+from patentloom.operators.joins import broadcast_if_small, lookup
 from patentloom.operators.ordering import number_rows
 
 # The class column of each kind of class table, by the first three letters of the table's name. For any other
@@ -68,7 +68,7 @@ def matrix_columns(cells: DataFrame) -> DataFrame:
 
 def dense_matrix(cells: DataFrame, document_column: str = "patent_id") -> DataFrame:
     """One row per document, with an entry in ``cell_values`` for each of :func:`matrix_columns`."""
-    columns = matrix_columns(cells)
+    columns = broadcast_if_small(matrix_columns(cells))
     entries = "map_from_entries(collect_list(struct(column_no, cell_value))) AS entries"
     filled = f"transform(sequence(1L, {columns.count()}L), no -> coalesce(entries[no], 0L)) AS cell_values"
     rows = lookup(cells, columns, "class_id", "inner").groupBy(document_column).agg(F.expr(entries))

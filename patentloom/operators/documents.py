@@ -9,7 +9,8 @@ from pyspark.sql.types import ArrayType, StructField
 
 from patentloom.functions.identifiers import document_number, prefixed_number
 from patentloom.functions.text import spell_out_markers
-from patentloom.operators.joins import keep_matching
+from patentloom.operators.joins import fetch, keep_matching
+from patentloom.session import checkpoint
 
 APPLICATIONS, GRANTS, SCANS, FOREIGN = "US-PGPUB", "USPAT", "USOCR", "FPRS"
 # The databases from which a family's representative is taken, best first.
@@ -87,7 +88,8 @@ def documents_by_ids(
     grant        guids                               grants
     ===========  ==================================  ==========================================
 
-    Numbers are compared without punctuation and with the ``series`` prefix. All kinds share one scan and one join.
+    Numbers are compared without punctuation and with the ``series`` prefix. The ids of all kinds are first resolved
+    to guids, so that the texts are read and shuffled once.
     """
     if not ids or any(kind not in ID_KINDS for kind in ids):
         raise ValueError(f"id kinds must be among {ID_KINDS}, not {list(ids)}")
@@ -105,6 +107,7 @@ def documents_by_ids(
         value = F.col(ids[kind].columns[0]).cast("string")
         return ids[kind].select(F.lit(kind).alias("id_kind"), request_id(kind, value).alias("request_id"))
 
-    keyed = documents.select(F.inline(F.array(*map(offered, ids))), "*").where("request_id IS NOT NULL")
-    found = keep_matching(keyed, reduce(DataFrame.union, map(requested, ids)), ["id_kind", "request_id"])
-    return found.dropDuplicates(["id_kind", "guid"])
+    keyed = documents.select("guid", F.inline(F.array(*map(offered, ids)))).where("request_id IS NOT NULL")
+    requests = reduce(DataFrame.union, map(requested, ids))
+    found = checkpoint(keep_matching(keyed, requests, ["id_kind", "request_id"]).distinct())
+    return fetch(documents, found, "guid").join(found, "guid").select("id_kind", "request_id", *documents.columns)

@@ -1,17 +1,51 @@
 """Look-ups and membership tests whose hot keys Spark can split at run time."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from patentloom.functions.columns import Names, as_list
 
+# A table whose measured size is at most this many bytes may be broadcast.
+BROADCAST_LIMIT_SETTING = "spark.patentloom.broadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 32 << 20
+
+
+def _bytes_of(field: StructField) -> str:
+    if isinstance(field.dataType, NumericType):
+        return "8"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return f"8 + 8 * coalesce(array_size(`{field.name}`), 0)"
+    return f"8 + coalesce(octet_length(string(`{field.name}`)), 0)"
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """About how much memory the table takes as the hashed side of a join. This reads it once."""
+    return table.selectExpr(f"sum(24L + {' + '.join(map(_bytes_of, table.schema))})").first()[0] or 0
+
+
+def broadcast_limit(table: DataFrame) -> int:
+    """The size up to which the table's session allows a broadcast."""
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to read again, and mark it for broadcast if it is small.
+
+    Adaptive execution would come to the same choice, but only after it had shuffled the large side for nothing.
+    """
+    return F.broadcast(table) if measured_bytes(table) <= broadcast_limit(table) else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", match_nulls: bool = False) -> DataFrame:
     """Add the columns of ``table``, which has few rows per key, to ``rows``, in which a key may be very frequent.
 
     Adaptive execution broadcasts ``table`` if it turns out small, and otherwise splits the partitions of hot keys.
     It can split them only if both sides come straight out of a shuffle, which a table that was just grouped by
-    the key does not. Null-safe equality is what gives that table a shuffle of its own.
+    the key does not. Null-safe equality is what gives that table a shuffle of its own. For the same reason, join
+    several tables with one key to each other first, and look them up together.
     """
     sought = {key: f"_sought_{key}" for key in as_list(on)}
     table = table.withColumnsRenamed(sought)
@@ -35,3 +69,17 @@ def flag_matching(rows: DataFrame, keys: DataFrame, on: Names, name: str) -> Dat
     """All rows, with a column ``name`` that tells whether their key occurs in ``keys``."""
     members = keys.select(*as_list(on)).distinct().withColumn(name, F.lit(True))
     return lookup(rows, members, on).withColumn(name, F.isnotnull(name))
+
+
+def fetch(
+    rows: DataFrame, keys: DataFrame, key: str, once: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """One of the wide ``rows``, such as whole documents, for each key in ``keys``, shuffling them at most once.
+
+    ``once`` reduces rows to one per key, by default by dropping copies. A short list of keys is applied during the
+    scan. A long one is joined after ``once``, whose shuffle it shares and which has already dealt with hot keys.
+    """
+    keys, once = keys.select(key), once or (lambda found: found.dropDuplicates([key]))
+    if measured_bytes(keys) <= broadcast_limit(keys):
+        return once(rows.join(F.broadcast(keys), key, "left_semi"))
+    return once(rows).join(keys.distinct(), key, "left_semi")

@@ -9,29 +9,25 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import drop_matching, keep_matching, lookup
+from patentloom.operators.joins import broadcast_limit, keep_matching, lookup, measured_bytes
 from patentloom.session import checkpoint
 
-# A frontier whose ids take up to this many bytes in a hash table is broadcast.
-BROADCAST_BYTES = 32 << 20
 # The levels of a search are gathered into one checkpoint after this many, to keep the plan small.
 LEVELS_PER_UNION = 32
 # A hub with more than this many members on both of two sides is crowded.
 CROWD_SIZE = 100
 
 
-def _frontier(ids: DataFrame, broadcast_bytes: int) -> DataFrame | None:
+def _frontier(ids: DataFrame) -> DataFrame | None:
     """Checkpoint a column of ids, and mark it for broadcast if it is small. ``None`` if there are no ids."""
     ids = checkpoint(ids)
-    size = ids.selectExpr(f"sum(octet_length(string(`{ids.columns[0]}`)) + 32)").first()[0]
-    if size is None:
+    size = measured_bytes(ids)
+    if size == 0:
         return None
-    return F.broadcast(ids) if size <= broadcast_bytes else ids
+    return F.broadcast(ids) if size <= broadcast_limit(ids) else ids
 
 
-def distances_from(
-    seeds: DataFrame, links: DataFrame, member: str, hub: str, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def distances_from(seeds: DataFrame, links: DataFrame, member: str, hub: str) -> DataFrame:
     """All members that shared hubs connect to the seeds, with ``hops``: the least number of hubs on the way.
 
     The search is breadth-first and alternates between members and hubs. While the frontier is small, a step only
@@ -39,14 +35,14 @@ def distances_from(
     so only that one level has to be subtracted, never everything reached so far.
     """
     seeds = seeds.select(member).dropna().distinct()
-    members, hubs = _frontier(seeds, broadcast_bytes), None
+    members, hubs = _frontier(seeds), None
     if members is None:
         return seeds.withColumn("hops", F.lit(0))
     links = checkpoint(links.select(member, hub).dropna().distinct())
 
     def step(frontier: DataFrame, before: DataFrame | None, source: str, target: str) -> DataFrame | None:
         found = lookup(links, frontier, source, "left_semi").select(target).distinct()
-        return _frontier(found if before is None else found.join(before, target, "left_anti"), broadcast_bytes)
+        return _frontier(found if before is None else found.join(before, target, "left_anti"))
 
     levels = []
     for hops in count():
@@ -59,7 +55,9 @@ def distances_from(
             levels = [checkpoint(reduce(DataFrame.union, levels))]
 
 
-def count_partners(actors: DataFrame, partners: DataFrame, hub: str, name: str, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def count_partners(
+    actors: DataFrame, partners: DataFrame, hub: str, name: str, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """For every actor that has any: the exact number of distinct partners with whom they share a hub.
 
     Both inputs have two columns, ``hub`` and an id, and neither nulls nor repeated rows. Ordinary hubs are joined,
@@ -85,7 +83,7 @@ def count_partners(actors: DataFrame, partners: DataFrame, hub: str, name: str,
     per_circle = touching.groupBy("_mine").agg(F.sum("_theirs_size").alias(name))
     in_crowds = lookup(mine, per_circle, "_mine", "inner").select(actor, name)
 
-    pairs = lookup(drop_matching(actors, crowded, hub), drop_matching(partners, crowded, hub), hub, "inner")
+    pairs = lookup(actors, partners.join(crowded, hub, "left_anti"), hub, "inner")
     pairs = lookup(lookup(pairs.drop(hub).distinct(), mine, actor), theirs, partner)
     elsewhere = pairs.where("arrays_overlap(_mine, _theirs) IS NOT TRUE").selectExpr(f"`{actor}`", "1L")
     return in_crowds.union(elsewhere).groupBy(actor).agg(F.sum(name).alias(name))

@@ -59,7 +59,7 @@ def cumulative_contrast(shares: DataFrame, groups: DataFrame, item: str, first:
     Items lead by their mean percentage of ``first`` over ``groups``. The result has a row per group and leading
     item, with ``item_rank``, both ``_cum_pct`` columns and their ``difference``.
     """
-    groups, group = checkpoint(groups), groups.columns[0]
+    shares, groups, group = checkpoint(shares), checkpoint(groups), groups.columns[0]
     share_of_mean = F.when(F.col("_chosen"), F.col(f"{first}_pct") / max(groups.count(), 1)).otherwise(0.0)
     means = flag_matching(shares, groups, group, "_chosen").groupBy(item).agg(F.sum(share_of_mean).alias("_mean"))
     leading = top_rows(means, [comparable("_mean").desc(), item], n, "item_rank").drop("_mean")

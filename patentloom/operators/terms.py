@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.columns import ColumnLike
 from patentloom.functions.statistics import varies
 from patentloom.functions.text import strip_tags
-from patentloom.operators.joins import lookup
+from patentloom.operators.joins import broadcast_if_small, lookup
 from patentloom.session import checkpoint
 
 # English function words, which say nothing about a document's subject.
@@ -40,8 +40,8 @@ def vocabulary(counts: DataFrame, *sums: Column, min_documents: int = MIN_DOCUME
 
 
 def weigh_terms(counts: DataFrame, terms: DataFrame, n_documents: int) -> DataFrame:
-    """Keep the cells of the vocabulary ``terms``, and add ``tf_idf``: the count times ln(N / ``doc_count``)."""
-    cells = lookup(counts, terms, "term", "inner")
+    """Keep the cells of a checkpointed vocabulary, and add ``tf_idf``: the count times ln(N / ``doc_count``)."""
+    cells = lookup(counts, broadcast_if_small(terms), "term", "inner")
     return cells.withColumn("tf_idf", F.expr(f"term_count * ln({int(n_documents)}D / doc_count)"))
 
 
@@ -79,7 +79,9 @@ def outcome_correlations(
     return terms.selectExpr("term", f"inline(array({', '.join(correlations)}))").where("correlation IS NOT NULL")
 
 
-def dot_products(cells: DataFrame, vectors: DataFrame, on: str, weight: str, by: Sequence[str], width: int) -> DataFrame:
+def dot_products(
+    cells: DataFrame, vectors: DataFrame, on: str, weight: str, by: Sequence[str], width: int
+) -> DataFrame:
     """Multiply a sparse matrix by a dense one, whose rows are the arrays ``vector`` of ``width`` numbers.
 
     The result has the array ``products`` per group of ``by``. Each cell meets one row per vector, rather than one

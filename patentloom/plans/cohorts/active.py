@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import keep_matching, lookup
+from patentloom.operators.joins import lookup
 from patentloom.operators.sexing import SEX_LEVELS
 from patentloom.operators.shares import level_counts
 from patentloom.operators.summaries import five_number_summary, measure_values
@@ -33,20 +33,16 @@ def recent_links(tables: Tables, active_after: str = ACTIVE_AFTER) -> DataFrame:
 
 
 def _derive_cohort(tables: Tables, active_after: str, columns: Sequence[str]) -> DataFrame:
-    links = tables["patent_inventors"]
     if set(columns) & set(CAREER_COLUMNS):
-        careers = lookup(links, tables["patents"], "patent_id").groupBy("inventor_id")
-        careers = careers.agg(
+        careers = lookup(tables["patent_inventors"], tables["patents"], "patent_id").groupBy("inventor_id")
+        active = careers.agg(
             F.count("*").alias("n_patents"),
             F.min("patent_date").alias("first_date"),
             F.max("patent_date").alias("last_date"),
-        )
-        links = lookup(links, careers.where(F.col("last_date") > active_after), "inventor_id", "inner")
+        ).where(F.col("last_date") > active_after)
     else:
-        links = keep_matching(links, recent_links(tables, active_after), "inventor_id")
-    if "field_group" in columns:
-        links = lookup(links, field_membership(tables).drop("field_title"), "patent_id")
-    return enrich_links(tables, links, columns)
+        active = recent_links(tables, active_after).select("inventor_id").distinct()
+    return enrich_links(tables, columns, active, [field_membership(tables)] if "field_group" in columns else [])
 
 
 def _saved_cohort(spark: SparkSession, out_dir: str | None, active_after: str) -> SavedTable:

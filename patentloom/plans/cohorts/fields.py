@@ -48,7 +48,7 @@ def field_membership(tables: Tables, fields: Mapping[str, str] = FOCAL_FIELDS) -
 
 def _derive_cohort(tables: Tables, fields: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
     exclusive = field_membership(tables, fields).where("field_title IS NOT NULL").select("patent_id", "field_title")
-    return enrich_links(tables, lookup(tables["patent_inventors"], exclusive, "patent_id", "inner"), columns)
+    return enrich_links(tables, columns, only=exclusive)
 
 
 def _saved_cohort(spark: SparkSession, out_dir: str | None, fields: Mapping[str, str]) -> SavedTable:

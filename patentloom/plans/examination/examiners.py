@@ -7,13 +7,13 @@ from patentloom.functions.letters import MAIL_DOMAIN
 from patentloom.functions.records import record_field
 from patentloom.functions.timelines import first_listed_date
 from patentloom.operators.actions import collapse_examiners, examiner_names, linked_actions
-from patentloom.operators.joins import keep_matching, lookup
-from patentloom.operators.records import latest_snapshots
+from patentloom.operators.joins import lookup
+from patentloom.operators.records import latest_snapshots, records_of
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
 # The event codes for a case being forwarded to its examiner, and for the examiner's rejections and allowances.
-FORWARDED = r"^FWDX\z"
+FORWARDED = r"^FWDX$"
 ACTED = r"^(CTNF|CTFR|EX\.R|N/=\.)"
 
 
@@ -74,8 +74,7 @@ def examiner_examination_times(
         output = OutputFolder(spark, out_dir, overwrite).for_request("examiner", examiner=examiner)
         own_actions = actions.where(F.col("examiner_id") == examiner).dropDuplicates(["action_id"])
         actions = output.keep("actions", lambda: own_actions, "json.gz")
-        own_records = latest_snapshots(keep_matching(records, actions, "appl_id"))
-        records = output.keep("records", lambda: own_records, "json.gz")
+        records = output.keep("records", lambda: records_of(tables["exam_records"], actions), "json.gz")
     dates = latest_snapshots(
         records,
         first_listed_date(record_field("history"), FORWARDED).alias("forwarded_date"),

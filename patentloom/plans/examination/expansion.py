@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from patentloom.functions.criteria import Query
 from patentloom.functions.identifiers import application_id, document_id
 from patentloom.functions.records import record_field
-from patentloom.operators.actions import linked_actions
-from patentloom.operators.joins import flag_matching, keep_matching, lookup
+from patentloom.operators.actions import actions_of, linked_actions
+from patentloom.operators.joins import flag_matching, lookup
 from patentloom.operators.links import distances_from
-from patentloom.operators.records import latest_snapshots
+from patentloom.operators.records import records_of
 from patentloom.plans.cohorts.active import ACTIVE_AFTER, recent_links
 from patentloom.plans.ingest.stores import land_documents
 from patentloom.plans.search.documents import SEED_QUERY, saved_seed_documents, seed_documents
@@ -36,17 +36,10 @@ def seed_examiner_expansion(
     """
     tables, output = Tables(spark, data_dir), OutputFolder(spark, out_dir, overwrite)
     stages = output.for_request("seed_expansion", query=query)
-
-    def actions_of(keys: DataFrame, key: str) -> DataFrame:
-        return keep_matching(linked_actions(tables["office_actions"]), keys, key).dropDuplicates(["action_id"])
-
-    def records_of(keys: DataFrame) -> DataFrame:
-        return latest_snapshots(keep_matching(tables["exam_records"], keys, "appl_id"))
-
     seeds = _applications(saved_seed_documents(tables["publications"], query, output))
-    seed_actions = stages.keep("seed_actions", lambda: actions_of(seeds, "appl_id"))
-    actions = stages.keep("examiner_actions", lambda: actions_of(seed_actions, "examiner_id"))
-    records = stages.keep("records", lambda: records_of(actions))
+    seed_actions = stages.keep("seed_actions", lambda: actions_of(tables["office_actions"], seeds, "appl_id"))
+    actions = stages.keep("examiner_actions", lambda: actions_of(tables["office_actions"], seed_actions, "examiner_id"))
+    records = stages.keep("records", lambda: records_of(tables["exam_records"], actions))
     guids = records.select("appl_id", "fetched_at", document_id(record_field("publication_number")).alias("guid"))
     land_documents(guids.select("guid"), tables["publications"], output)
 

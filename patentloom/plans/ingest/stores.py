@@ -12,7 +12,7 @@ from patentloom.functions.identifiers import (
 )
 from patentloom.functions.records import RECORD_PATHS, record_field, record_fields
 from patentloom.operators.documents import flatten_documents
-from patentloom.operators.joins import drop_matching, keep_matching
+from patentloom.operators.joins import drop_matching, fetch
 from patentloom.operators.ordering import first_per
 from patentloom.session import checkpoint, side_by_side
 from patentloom.sources.store import OutputFolder
@@ -38,15 +38,14 @@ def land_documents(ids: DataFrame, publications: DataFrame, output: OutputFolder
     ``missing_ids``. Only the documents that the store lacks are cleaned and written.
     """
     store, valid = output.table("documents", "json.gz"), is_document_id("guid")
-    requests = ids.toDF("requested_id").dropna().distinct()
-    requests = checkpoint(requests.withColumn("guid", repair_document_id("requested_id")))
-    wanted = store.unseen(requests.where(valid), "guid")
-    documents = keep_matching(publications, wanted, "guid").dropDuplicates(["guid"])
+    requests = ids.toDF("requested_id").dropna().distinct().withColumn("guid", repair_document_id("requested_id"))
+    requests = checkpoint(store.unseen(requests, "guid"))
+    wanted = requests.where(valid)
     side_by_side(
         output.spark,
         lambda: output.table("rejected_ids").replace(requests.where(~valid).select("requested_id")),
         lambda: output.table("missing_ids").replace(drop_matching(wanted, publications, "guid")),
-        lambda: store.append(flatten_documents(documents)),
+        lambda: store.append(flatten_documents(fetch(publications, wanted, "guid"))),
     )
     return store.read()
 
@@ -80,9 +79,8 @@ def exam_record_store(spark: SparkSession, data_dir: str, *, out_dir: str | None
         metadata = metadata.withField(RECORD_PATHS[name].removeprefix("case_metadata."), value)
     firsts = first_per(arrivals, "guid", ["fetched_at", "appl_id"]).withColumn("case_metadata", metadata)
     unnumbered = records.where(number.isNull() | (number == "")).select("appl_id", "fetched_at").distinct()
-    side_by_side(
-        spark, lambda: output.table("records_without_document").replace(unnumbered), lambda: store.append(firsts)
-    )
+    report = output.table("records_without_document")
+    side_by_side(spark, lambda: report.append(report.unseen(unnumbered, unnumbered.columns)), lambda: store.append(firsts))
     application_number, status = record_fields("application_number", "status")
     n_events = list_size(record_field("history")).alias("n_events")
     return store.read().select("guid", "appl_id", application_number, "fetched_at", status, n_events)

@@ -32,35 +32,50 @@ def first_organizations(patent_assignees: DataFrame) -> DataFrame:
     return first_per(firsts, "patent_id", [F.asc_nulls_last(name) for name in OWNER_COLUMNS])
 
 
-def enrich_links(tables: Tables, links: DataFrame, columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
-    """The ``links`` that have a known location, with ``columns``: any of their own and of ``ENRICHED_COLUMNS``.
+def _merged(parts: Sequence[DataFrame], key: str, how: str) -> DataFrame:
+    return reduce(lambda known, more: known.join(more, key, how), parts)
 
-    Only the tables that supply a wanted column are joined. ``n_inventors`` counts a patent's rows in ``links``, with
-    or without a location. All facts about patents are put together first, so the links are shuffled for them once.
+
+def enrich_links(
+    tables: Tables,
+    columns: Sequence[str] = ENRICHED_COLUMNS,
+    only: DataFrame | None = None,
+    patent_facts: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """The rows of ``patent_inventors`` that have a known location, with the given ``columns``.
+
+    ``only`` narrows them to the patents or the inventors in its first column, and lends them its other columns.
+    ``patent_facts`` are further tables with one row per patent. ``n_inventors`` counts a patent's links after the
+    narrowing, with or without a location.
+
+    Only the tables that supply a wanted column are joined. All facts with the same key are put together first, so
+    the links are shuffled once by patent and once by inventor at most.
     """
-    wanted = set(columns) - set(links.columns)
+    wanted, rows = set(columns), tables["patent_inventors"]
     places = coded_places(tables).fillna(HOME_COUNTRY, ["country"]).select("location_id", *PLACE_COLUMNS)
-    rows, facts = lookup(links, places, "location_id"), []
+    facts, narrowed_by = {"patent_id": [], "inventor_id": []}, None if only is None else only.columns[0]
     if with_teams := bool(wanted & set(TEAM_COLUMNS)):
-        rows = checkpoint(rows)
-        teams = rows.groupBy("patent_id")
-        facts.append(teams.agg(F.count("*").alias("n_inventors"), F.count_distinct("country").alias("n_countries")))
-    if from_patents := [name for name in PATENT_COLUMNS if name in wanted]:
-        facts.append(tables["patents"].select("patent_id", *from_patents))
+        only = None if only is None else checkpoint(only)
+        members = rows if only is None else lookup(rows, only.select(narrowed_by), narrowed_by, "left_semi")
+        sizes = F.count("*").alias("n_inventors"), F.count_distinct("country").alias("n_countries")
+        facts["patent_id"].append(lookup(members, places, "location_id").groupBy("patent_id").agg(*sizes))
+    if wanted & set(PATENT_COLUMNS):
+        facts["patent_id"].append(tables["patents"].select("patent_id", *PATENT_COLUMNS))
     if wanted & set(OWNER_COLUMNS):
-        facts.append(first_organizations(tables["patent_assignees"]))
+        facts["patent_id"].append(first_organizations(tables["patent_assignees"]))
+    facts["patent_id"] += patent_facts
+    if sex_columns := [name for name in SEX_COLUMNS if name in wanted]:
+        facts["inventor_id"].append(inventor_sexes(tables).select("inventor_id", *sex_columns))
 
-    rows = rows.where("country IS NOT NULL")
-    if facts:
-        how = "left" if with_teams else "full"
-        rows = lookup(rows, reduce(lambda known, more: known.join(more, "patent_id", how), facts), "patent_id")
-    if wanted & set(SEX_COLUMNS):
-        sexes = inventor_sexes(tables).select("inventor_id", *SEX_COLUMNS)
-        rows = lookup(rows, sexes, "inventor_id").fillna(UNDETERMINED, list(SEX_COLUMNS))
-    return rows.select(*columns)
+    if only is not None:
+        rows = lookup(rows, _merged([only, *facts.pop(narrowed_by)], narrowed_by, "left"), narrowed_by, "inner")
+    rows = lookup(rows, places, "location_id", "inner")
+    for key, parts in facts.items():
+        if parts:
+            rows = lookup(rows, _merged(parts, key, "left" if with_teams else "full"), key)
+    return rows.select(*columns).fillna(UNDETERMINED, sex_columns)
 
 
 def enriched_patent_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every located link between a patent and an inventor with the patent, its owner, the place and the sex."""
-    tables = Tables(spark, data_dir)
-    return enrich_links(tables, tables["patent_inventors"])
+    return enrich_links(Tables(spark, data_dir))

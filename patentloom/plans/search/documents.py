@@ -253,10 +253,13 @@ def patent_text_by_ids(
             kind: spark.createDataFrame([(str(value),) for value in as_list(values)], "id string")
             for kind, values in ids.items()
         }
-    documents = documents_by_ids(tables["publications"], lists, grants, series)
-    flat = documents.withColumn("assignees", F.array_join("assignee_names", " ")).drop("assignee_names")
+
+    def export() -> DataFrame:
+        documents = documents_by_ids(tables["publications"], lists, grants, series)
+        return documents.withColumn("assignees", F.array_join("assignee_names", " ")).drop("assignee_names")
+
     output = OutputFolder(spark, out_dir, overwrite).for_request("full_texts", ids=ids, grants=grants, series=series)
-    return output.keep("documents", lambda: flat, "csv").select(
+    return output.keep("documents", export, "csv").select(
         "id_kind", "request_id", "guid", "date_published", "invention_title", "assignees", "claims_html"
     )
 

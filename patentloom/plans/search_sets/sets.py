@@ -17,15 +17,9 @@ from patentloom.functions.names import full_name
 from patentloom.functions.records import record_fields
 from patentloom.functions.word_forms import ALL_FORMS
 from patentloom.operators.documents import APPLICATIONS
-from patentloom.operators.joins import flag_matching, keep_matching
+from patentloom.operators.joins import flag_matching
 from patentloom.operators.ordering import number_rows
-from patentloom.operators.records import (
-    FEATURE_SOURCES,
-    INVENTOR_SOURCES,
-    explode_inventors,
-    latest_snapshots,
-    with_features,
-)
+from patentloom.operators.records import FEATURE_SOURCES, INVENTOR_SOURCES, explode_inventors, records_of, with_features
 from patentloom.plans.examination.records import CASE_FEATURES
 from patentloom.plans.inventors.enrichment import HOME_COUNTRY
 from patentloom.plans.search.documents import document_fields
@@ -76,10 +70,6 @@ def _saved_documents(tables: Tables, sets: Sets, output: OutputFolder) -> DataFr
     return reduce(DataFrame.union, (table.read() for table in saved.values())).distinct()
 
 
-def _records_of(tables: Tables, documents: DataFrame) -> DataFrame:
-    return latest_snapshots(keep_matching(tables["exam_records"], documents, "appl_id"))
-
-
 def _inventors_in(records: DataFrame, documents: DataFrame, sets: Sets) -> DataFrame:
     """Named inventors of published applications. A document that both searches find belongs to the first set."""
     first, second = sets
@@ -107,7 +97,7 @@ def set_inventors(tables: Tables, sets: Sets = SEARCH_SETS, out_dir: str | None
     if saved.exists():
         return saved.read().drop("row_id")
     documents = _find_documents(tables, sets)
-    return _inventors_in(_records_of(tables, documents), documents, sets)
+    return _inventors_in(records_of(tables["exam_records"], documents), documents, sets)
 
 
 def search_set_documents(
@@ -126,5 +116,5 @@ def search_set_inventor_table(
     """
     tables, output = Tables(spark, data_dir), study_folder(spark, sets, out_dir, overwrite)
     documents = _saved_documents(tables, sets, output)
-    records = output.keep("records", lambda: _records_of(tables, documents))
+    records = output.keep("records", lambda: records_of(tables["exam_records"], documents))
     return output.keep("inventors", lambda: with_row_ids(_inventors_in(records, documents, sets)), "csv.gz")

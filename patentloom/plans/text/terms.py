@@ -43,7 +43,7 @@ def abstract_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the document-term matrix of the abstracts, with counts and tf-idf, without function words and one-offs."""
     tables = Tables(spark, data_dir)
     counts = checkpoint(abstract_counts(tables))
-    return weigh_terms(counts, vocabulary(counts), _published_applications(tables).count())
+    return weigh_terms(counts, checkpoint(vocabulary(counts)), _published_applications(tables).count())
 
 
 def seed_term_similarity(spark: SparkSession, data_dir: str, *, n: int = 45, query: Query = SEED_QUERY) -> DataFrame:

@@ -4,11 +4,11 @@ A format is named like a file extension, with the compression as a second part:
 ``csv.bz2``. Whatever :func:`write_files` writes, :func:`read_files` returns unchanged given the same schema.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType
 
 from patentloom.functions.columns import Names, as_list
 from patentloom.functions.parsing import whole_number
@@ -44,6 +44,21 @@ def _settings(file_format: str) -> tuple[str, dict, dict]:
     return source, {**writing, "compression": _CODECS[suffix]} if suffix else writing, reading
 
 
+def flatten_nested(rows: DataFrame) -> DataFrame:
+    """Make rows fit for CSV: structs become dotted columns, plain lists are joined by "; ", and the rest is JSON."""
+
+    def leaves(column: Column, name: str, data_type: DataType) -> Iterator[Column]:
+        if isinstance(data_type, StructType):
+            for field in data_type:
+                yield from leaves(column[field.name], f"{name}.{field.name}", field.dataType)
+        elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, AtomicType):
+            yield F.array_join(column.cast("array<string>"), "; ").alias(name)
+        else:
+            yield (column if isinstance(data_type, AtomicType) else F.to_json(column)).alias(name)
+
+    return rows.select(*[leaf for top in rows.schema for leaf in leaves(rows[f"`{top.name}`"], top.name, top.dataType)])
+
+
 def write_files(df: DataFrame, path: str, file_format: str = "parquet", partition_by: Names = ()) -> None:
     """Write a new folder of files, with a subfolder per value of ``partition_by``. An existing path is refused."""
     source, options, _ = _settings(file_format)

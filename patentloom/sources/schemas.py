@@ -95,6 +95,22 @@ _NAME_AND_PLACE = dict.fromkeys(
 )
 _CLASS_LABEL = {"id": "string", "title": "string"}
 _COUNTED_CLASS = {**_CLASS_LABEL, **_ACTIVITY, "num_inventors": "bigint", "num_assignees": "bigint"}
+_PATENT = {
+    **dict.fromkeys(["number", "title", "type", "country", "abstract", "kind"], "string"),
+    "date": "date",
+    "earliest_application_date": "date",
+    "year": "int",
+    "num_foreign_documents_cited": "int",
+    "num_us_applications_cited": "int",
+    "us_patents_cited": "int",
+    "num_total_documents_cited": "int",
+    "num_times_cited_by_us_patents": "int",
+    "patent_processing_days": "int",
+    "uspc_current_mainclass_average_patent_processing_days": "double",
+    "cpc_current_group_average_patent_processing_days": "double",
+    "term_extension": "int",
+    "detail_desc_length": "int",
+}
 _CITATION = {
     "patent_number": "string",
     "citation_sequence": "int",
@@ -110,20 +126,13 @@ def _prefixed(entity: str, fields: dict[str, str]) -> dict[str, str]:
     return {f"{entity}_{name}": data_type for name, data_type in fields.items()}
 
 
-# The fields of each kind of entity response, under the name of the array that holds its rows.
+# The fields of each kind of entity response, under the name of the array that holds its rows. A field that is a
+# nested list in the response is kept as its JSON text.
 ENTITY_FIELDS = {
-    "patents": _prefixed(
-        "patent",
-        {
-            **dict.fromkeys(["number", "title", "type", "country", "abstract", "kind"], "string"),
-            "date": "date",
-            "year": "int",
-            "earliest_application_date": "date",
-            "term_extension": "int",
-            "num_total_documents_cited": "int",
-            "num_times_cited_by_us_patents": "int",
-        },
-    ),
+    "patents": {
+        **_prefixed("patent", _PATENT),
+        **dict.fromkeys(["assignees_at_grant", "inventors_at_grant", "cpc_current"], "string"),
+    },
     "inventors": {"inventor_id": "string", **_NAME_AND_PLACE, **_ACTIVITY, "num_assignees": "bigint"},
     "assignees": {
         "assignee_id": "string",

@@ -2,18 +2,30 @@ import pytest
 
 from patentloom import build_session
 from tests.awkward_tables import awkward_rows
-from tests.support import sample_dir, write_tables
+from tests.support import LIKE_A_CLUSTER, sample_dir, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    local = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # The tests run thousands of tiny stages, on which the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that takes the paths which large data would take."""
+    return session_with(spark, LIKE_A_CLUSTER)
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Three sets of input tables: an ordinary sample, one that is as awkward as the schemas allow, and an empty one."""

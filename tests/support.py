@@ -1,18 +1,33 @@
 """Helpers that the tests share."""
 
+import itertools
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from patentloom.catalog import sql_for
+from patentloom.operators.joins import BROADCAST_LIMIT_SETTING
 from patentloom.sources.schemas import TABLE_SCHEMAS
+from patentloom.sources.store import SavedTable
+
+# Settings under which small tables are treated like large ones: nothing is broadcast and partitions stay apart.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
 
 
 def sample_dir(scale: str) -> Path:
@@ -93,14 +108,37 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A further session on the same context, with some settings changed."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def files_under(folder) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def saved_table(spark: SparkSession, folder, name: str) -> SavedTable:
+    """The one saved table of this name anywhere under the folder."""
+    (commits,) = Path(folder).rglob(f"{name}/_commits")
+    return SavedTable(spark, str(commits.parent))
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
+def stopping_before_commit(table_name: str, after: int = 0) -> Iterator[None]:
+    """Make the job in the block stop when it has written, but not committed, rows of the named table."""
+    commit, seen = SavedTable._commit, itertools.count()
+
+    def interrupted(table: SavedTable, state: dict) -> None:
+        if table.path.endswith(f"/{table_name}") and next(seen) >= after:
+            raise Stop("stopped on purpose")
+        commit(table, state)
+
+    with mock.patch.object(SavedTable, "_commit", interrupted), pytest.raises(Exception, match="stopped on purpose"):
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

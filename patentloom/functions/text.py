@@ -46,11 +46,6 @@ def empty_to_null(text: ColumnLike) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def has_text(text: ColumnLike) -> Column:
-    """True for text that is neither null nor empty."""
-    return F.octet_length(text) > 0
-
-
 def first_group(text: ColumnLike, pattern: str) -> Column:
     """The first group of the first match; null without a match or if the group is empty."""
     return empty_to_null(F.regexp_extract(text, pattern, 1))

@@ -81,7 +81,9 @@ def class_memberships(patent_classes: DataFrame, *schemes: str) -> DataFrame:
     return (rows.where(F.col("scheme").isin(*schemes)) if schemes else rows).distinct()
 
 
-def sum_over_classes(per_patent: DataFrame, memberships: DataFrame, measures: Sequence[str], by: Names = ()) -> DataFrame:
+def sum_over_classes(
+    per_patent: DataFrame, memberships: DataFrame, measures: Sequence[str], by: Names = ()
+) -> DataFrame:
     """Credit the measures of every patent to each of its classes, and sum them per class and ``by``.
 
     Aggregate people to patents first: then a class meets one row per patent and group, not the whole team.

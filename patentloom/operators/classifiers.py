@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.statistics import comparable
 from patentloom.operators.grids import along_axis
-from patentloom.operators.joins import drop_matching, keep_matching, lookup
+from patentloom.operators.joins import broadcast_if_small, drop_matching, keep_matching, lookup
 from patentloom.operators.ordering import number_rows, top_per
 from patentloom.operators.terms import MIN_DOCUMENTS, dot_products
 from patentloom.session import checkpoint
@@ -22,14 +22,14 @@ class LinearModel:
 
     Every term has a loading for every label, but few of these pairs ever occur together. So a loading is split
     into ``term_factor * label_factor``, which holds for all pairs, and an ``extra`` for those that do occur.
+
+    ``terms`` has ``term`` and ``term_factor``; ``labels`` has ``label``, ``n_documents``, ``label_factor`` and
+    ``bias``; ``cells`` has ``term``, ``label`` and ``extra``.
     """
 
     terms: DataFrame
-    """``term``, ``term_factor``"""
     labels: DataFrame
-    """``label``, ``n_documents``, ``label_factor``, ``bias``"""
     cells: DataFrame
-    """``term``, ``label``, ``extra``"""
 
     def loadings(self, labels: DataFrame) -> DataFrame:
         """The ``loading`` of all terms for the given rows of ``labels``."""
@@ -41,7 +41,7 @@ class LinearModel:
         (key,) = documents.columns
         slots = number_rows(self.labels, ["label"], "slot").withColumn("block", F.expr(f"(slot - 1) div {block_size}"))
         vector = F.expr("sort_array(collect_list(struct(slot, loading))).loading AS vector")
-        vectors = self.loadings(slots).groupBy("term", "block").agg(vector)
+        vectors = broadcast_if_small(checkpoint(self.loadings(slots).groupBy("term", "block").agg(vector)))
         products = dot_products(counts, vectors, "term", "term_count", [key, "block"], min(slots.count(), block_size))
         blocks = slots.groupBy("block").agg(F.expr("sort_array(collect_list(struct(slot, label, bias))) AS labels"))
         scored = along_axis(documents, blocks).join(products, [key, "block"], "left")
@@ -67,13 +67,15 @@ def fit_correlations(counts: DataFrame, truth: DataFrame, key: str, min_document
     out, and a label that all documents share has loadings of zero.
     """
     sizes, n = _label_sizes(truth)
-    per_label = counts.join(truth, key, "left").groupBy("term", "label")
     sums = checkpoint(
-        per_label.agg(F.expr("count(*) AS n"), F.expr("sum(double(term_count)) AS x"), F.expr("sum(pow(term_count, 2)) AS xx"))
+        counts.join(truth, key, "left")
+        .groupBy("term", "label")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(double(term_count)) AS x"), F.expr("sum(pow(term_count, 2)) AS xx"))
     )
+    over_labelled = [F.expr(f"sum({name}) FILTER (WHERE label IS NOT NULL) AS {name}") for name in ("x", "xx")]
     terms = (
         sums.groupBy("term")
-        .agg(F.sum("n").alias("n"), *[F.expr(f"sum({x}) FILTER (WHERE label IS NOT NULL) AS {x}") for x in ("x", "xx")])
+        .agg(F.sum("n").alias("n"), *over_labelled)
         .withColumn("term_spread", F.expr(f"sqrt({n} * xx - x * x)"))
         .where(f"n >= {int(min_documents)} AND term_spread > 0")
         .selectExpr("term", "term_spread", "x / term_spread AS term_factor")

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from patentloom.functions.columns import Names, as_list
 
-# A table whose measured size is at most this many bytes may be broadcast.
+# A table whose measured size is at most this many bytes may be broadcast; 0 allows none.
 BROADCAST_LIMIT_SETTING = "spark.patentloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
@@ -26,9 +26,10 @@ def measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum(24L + {' + '.join(map(_bytes_of, table.schema))})").first()[0] or 0
 
 
-def broadcast_limit(table: DataFrame) -> int:
-    """The size up to which the table's session allows a broadcast."""
-    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def may_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether the table, measured now unless its ``size`` is given, is within the session's limit for a broadcast."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return limit > 0 and (measured_bytes(table) if size is None else size) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     Adaptive execution would come to the same choice, but only after it had shuffled the large side for nothing.
     """
-    return F.broadcast(table) if measured_bytes(table) <= broadcast_limit(table) else table
+    return F.broadcast(table) if may_broadcast(table) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", match_nulls: bool = False) -> DataFrame:
@@ -80,6 +81,6 @@ def fetch(
     scan. A long one is joined after ``once``, whose shuffle it shares and which has already dealt with hot keys.
     """
     keys, once = keys.select(key), once or (lambda found: found.dropDuplicates([key]))
-    if measured_bytes(keys) <= broadcast_limit(keys):
+    if may_broadcast(keys):
         return once(rows.join(F.broadcast(keys), key, "left_semi"))
     return once(rows).join(keys.distinct(), key, "left_semi")

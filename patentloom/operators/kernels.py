@@ -26,7 +26,8 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 def _sum_rows(targets: np.ndarray, n_targets: int, weights: np.ndarray, matrix: np.ndarray, picks: np.ndarray):
     """The sparse product in which row ``targets[i]`` of the result gets ``weights[i] * matrix[picks[i]]``."""
-    return np.column_stack([np.bincount(targets, weights * column[picks], n_targets) for column in matrix.T])
+    columns = np.ascontiguousarray(matrix.T, dtype=np.float64)
+    return np.column_stack([np.bincount(targets, weights * column.take(picks), n_targets) for column in columns])
 
 
 class Documents(NamedTuple):
@@ -42,9 +43,10 @@ class SparseBatch:
 
     def __init__(self, batch: pa.RecordBatch):
         self.batch = batch
-        self.rows = batch["term_nos"].value_parent_indices().to_numpy()
+        self.rows = batch["term_nos"].value_parent_indices().to_numpy().astype(np.intp)
         self.weights = batch["weights"].flatten().to_numpy()
-        self.term_nos, self.columns = np.unique(batch["term_nos"].flatten().to_numpy(), return_inverse=True)
+        terms = batch["term_nos"].flatten().dictionary_encode()
+        self.term_nos, self.columns = terms.dictionary.to_numpy(), terms.indices.to_numpy().astype(np.intp)
 
     def times(self, head: np.ndarray) -> Documents:
         """Multiply by a matrix of which ``head`` has the first rows; the others' part arrives in ``products``."""

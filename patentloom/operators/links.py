@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import broadcast_limit, keep_matching, lookup, measured_bytes
+from patentloom.operators.joins import keep_matching, lookup, may_broadcast, measured_bytes
 from patentloom.session import checkpoint
 
 # The levels of a search are gathered into one checkpoint after this many, to keep the plan small.
@@ -24,7 +24,7 @@ def _frontier(ids: DataFrame) -> DataFrame | None:
     size = measured_bytes(ids)
     if size == 0:
         return None
-    return F.broadcast(ids) if size <= broadcast_limit(ids) else ids
+    return F.broadcast(ids) if may_broadcast(ids, size) else ids
 
 
 def distances_from(seeds: DataFrame, links: DataFrame, member: str, hub: str) -> DataFrame:

@@ -19,7 +19,8 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
     All columns share one scan and one shuffle, in which long values travel as their SHA-256.
     """
     names = rows.columns
-    cells = rows.selectExpr(f"posexplode(array({', '.join(f'string(`{name}`)' for name in names)})) AS (column_no, cell)")
+    texts = ", ".join(f"string(`{name}`)" for name in names)
+    cells = rows.selectExpr(f"posexplode(array({texts})) AS (column_no, cell)")
     values = cells.selectExpr("column_no", "if(octet_length(cell) < 64, cell, sha2(cell, 256))").distinct()
     unfilled = rows.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id)", "0")
     counts = values.selectExpr("column_no", "1 AS n").union(unfilled).groupBy("column_no")

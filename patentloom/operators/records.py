@@ -5,7 +5,7 @@ Choosing the latest snapshot is the only shuffle. Everything else is worked out
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.columns import ColumnLike
@@ -75,7 +75,7 @@ def with_timing(histories: DataFrame) -> DataFrame:
             f"get(_pairs['{CLASSIFICATION}'], 0).days AS classification_days",
             f"get(_pairs['{ASSIGNMENT}'], 0).days AS assignment_days",
             f"get({actions}, 0).days AS first_action_days",
-            f"try_divide(aggregate({actions}.days, 0L, (sum, days) -> sum + days), size({actions})) AS mean_action_days",
+            f"try_divide(aggregate({actions}.days, 0L, (a, b) -> a + b), size({actions})) AS mean_action_days",
             f"coalesce(array_size({actions}), 0) AS n_actions",
             f"coalesce(exists({actions}.end_event, code -> code NOT IN {REJECTION_CODES}), false) AS any_accept",
         )
@@ -83,6 +83,14 @@ def with_timing(histories: DataFrame) -> DataFrame:
     )
 
 
+def timing_once_acted_on() -> dict[str, Column]:
+    """The ``TIMING_MEASURES``, all null for an application on which no examiner has acted.
+
+    Spark would move a filter to the same effect ahead of the timing, and so pair every history twice.
+    """
+    return {name: F.expr(f"if(first_action_days IS NULL, NULL, {name})") for name in TIMING_MEASURES}
+
+
 def with_features(fields: DataFrame) -> DataFrame:
     """Turn the ``FEATURE_SOURCES`` of records into flat features for analysis, timing included."""
     features = {

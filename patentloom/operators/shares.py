@@ -46,7 +46,9 @@ def with_percentages(
     return with_totals(counts, totals, within).withColumns(shares).drop(*totals)
 
 
-def contrast(counts: DataFrame, first: str, second: str, within: Names = (), if_empty: float | None = None) -> DataFrame:
+def contrast(
+    counts: DataFrame, first: str, second: str, within: Names = (), if_empty: float | None = None
+) -> DataFrame:
     """Add the percentages of two count columns, and their ``difference`` in percentage points."""
     shares = with_percentages(counts, [first, second], within, if_empty)
     return shares.withColumn("difference", F.expr(f"`{first}_pct` - `{second}_pct`"))

@@ -74,7 +74,8 @@ def outcome_correlations(
             sums += [f"sum({x}) AS x{index}", f"sum(pow({x}, 2)) AS xx{index}"]
             sums.append(f"sum(term_count * (`{measure}` - {mean!r}D)) AS xy{index}")
             spreads = f"sqrt(xx{index} - x{index} * (x{index} / {n})) * {math.sqrt(variance * n)!r}D"
-            correlations.append(f"named_struct('measure', '{measure}', 'correlation', try_divide(xy{index}, {spreads}))")
+            correlation = f"try_divide(xy{index}, {spreads})"
+            correlations.append(f"named_struct('measure', '{measure}', 'correlation', {correlation})")
     terms = vocabulary(counts.join(outcomes, key, "left"), *map(F.expr, sums), min_documents=min_documents)
     return terms.selectExpr("term", f"inline(array({', '.join(correlations)}))").where("correlation IS NOT NULL")
 

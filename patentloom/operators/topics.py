@@ -4,18 +4,23 @@ Their random choices come from a seed and the documents' content, so a result do
 partitioned, nor on which tasks had to be run again.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from patentloom.functions.columns import constant_list
 from patentloom.functions.statistics import comparable, pearson
+from patentloom.operators.joins import broadcast_if_small
 from patentloom.operators.kernels import Documents, nearest, nonnegative_least_squares
 from patentloom.operators.ordering import top_per
 from patentloom.operators.terms import dot_products
-from patentloom.operators.vectors import DocumentVectors
+from patentloom.operators.vectors import DocumentVectors, TermMatrix
+from patentloom.session import checkpoint
 
 
 def by_topic(vectors: DataFrame, value: str) -> DataFrame:
@@ -36,13 +41,6 @@ class Topics:
         """The ``loading`` of every ``term`` on every ``topic``."""
         return by_topic(self.terms, "loading")
 
-    def scores(self, counts: DataFrame, documents: DataFrame) -> DataFrame:
-        """For each key in ``documents`` and each ``topic``, the ``score``: term counts times loadings, summed."""
-        products = dot_products(counts, self.terms, "term", "term_count", documents.columns, self.n_topics)
-        filled = f"coalesce(products, array_repeat(0D, {self.n_topics})) AS vector"
-        scored = documents.join(products, documents.columns, "left").selectExpr("*", filled).drop("products")
-        return by_topic(scored, "score")
-
     def similarity(self, other: "Topics") -> DataFrame:
         """The ``correlation`` of the loadings of each ``topic`` with those of each ``other_topic``."""
         both = self.terms.join(other.terms.toDF("term", "other"), "term")
@@ -50,6 +48,23 @@ class Topics:
         return rows.groupBy("topic", F.expr("index + 1 AS other_topic")).agg(pearson("x", "y").alias("correlation"))
 
 
+def score_documents(counts: DataFrame, documents: DataFrame, key: str, models: Mapping[str, Topics]) -> DataFrame:
+    """Each row of ``documents`` with its ``score`` on each ``model`` and ``topic``: term counts times loadings, summed.
+
+    The models' loadings are laid end to end, so that all share one pass over the counts.
+    """
+    topics = [
+        {"model": name, "topic": number} for name, model in models.items() for number in range(1, model.n_topics + 1)
+    ]
+    parts = (model.terms.toDF("term", name) for name, model in models.items())
+    loadings = reduce(lambda left, right: left.join(right, "term"), parts)
+    loadings = broadcast_if_small(checkpoint(loadings.select("term", F.concat(*models).alias("vector"))))
+    products = dot_products(counts, loadings, "term", "term_count", [key], len(topics))
+    slots = F.posexplode(constant_list(topics, StructType.fromDDL("model string, topic int"))).alias("index", "slot")
+    scored = documents.join(products, key, "left").select("*", slots)
+    return scored.selectExpr(*documents.columns, "slot.*", "coalesce(get(products, index), 0) AS score")
+
+
 def top_terms(loadings: DataFrame, n: int = 10, by: tuple[str, ...] = ("topic",)) -> DataFrame:
     """The ``n`` terms with the greatest loadings on each topic, ranked in ``term_rank``."""
     return top_per(loadings, by, [comparable("loading").desc(), "term"], n, "term_rank")
@@ -60,22 +75,19 @@ def _no_topics(vectors: DocumentVectors) -> Topics:
     return Topics(0, vectors.terms.selectExpr("term", empty), vectors.rows.selectExpr(f"`{vectors.key}`", empty))
 
 
-def fit_kmeans(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0.02, max_passes: int = 100) -> Topics:
-    """Lloyd's algorithm, until no more than the share ``tolerance`` of the documents has a nearer centre.
+def _unit_columns(matrix: TermMatrix) -> TermMatrix:
+    lengths = np.sqrt(np.diag(matrix.gram()))
+    return matrix.map(lambda _, rows: rows / np.where(lengths > 0, lengths, 1))
 
-    The loadings are the clusters' means. A document's vector holds its topic and its squared distance from that
-    mean. No cluster is empty, and there are fewer than ``k`` only if there are fewer distinct documents.
 
-    Assignments are never stored. The matrix has the centres by which the documents were assigned and, beside them,
-    the means that resulted, so that one pass can redo the assignment, judge it, and make the next one.
+def _first_clusters(vectors: DocumentVectors, seeds: list[int]) -> tuple[TermMatrix, Callable]:
+    """The seed documents as centres with the means of their clusters beside them, and the rule of assignment.
+
+    Sparse documents all lie nearest to the shortest seed, so this first assignment goes by direction alone.
     """
-    seeds = vectors.draw(k, seed)
     k = len(seeds)
-    if k == 0:
-        return _no_topics(vectors)
-    identity = np.eye(k)
 
-    def means_of(matrix, members):
+    def means_of(matrix: TermMatrix | None, members: Callable[[Documents], np.ndarray]) -> TermMatrix:
         def tally(documents: Documents):
             membership = members(documents)
             return membership, membership.sum(axis=0, keepdims=True)
@@ -83,15 +95,27 @@ def fit_kmeans(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0
         sums, (sizes,) = vectors.sweep(matrix, tally, k)
         return sums.map(lambda _, rows: rows / sizes)
 
-    # Sparse documents all lie nearest to the shortest seed, so the first assignment goes by direction alone.
-    centres = means_of(None, lambda documents: documents.fingerprints[:, None] == seeds)
-    lengths = np.sqrt(np.diag(centres.gram()))
-    centres = centres.map(lambda _, rows: rows / np.where(lengths > 0, lengths, 1))
+    centres = _unit_columns(means_of(None, lambda documents: documents.fingerprints[:, None] == seeds))
     assign = partial(nearest, np.zeros(k), dict(zip(seeds, range(k))))
-    means = means_of(centres, lambda documents: identity[assign(documents.products, documents.fingerprints)])
-    both = centres.map(lambda _, left, right: np.hstack([left, right]), means)
+    means = means_of(centres, lambda documents: np.eye(k)[assign(documents.products, documents.fingerprints)])
+    return centres.map(lambda _, left, right: np.hstack([left, right]), means), assign
 
-    pinned = {}
+
+def fit_kmeans(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0.02, max_passes: int = 100) -> Topics:
+    """Lloyd's algorithm, until no more than the share ``tolerance`` of the documents has a nearer centre.
+
+    The loadings are the clusters' means. A document's vector holds its topic and its squared distance from that
+    mean. No cluster is empty, and there are fewer than ``k`` only if there are fewer distinct documents.
+
+    Assignments are never stored. The matrix has the centres by which the documents were assigned and, beside them,
+    the means that resulted, so that one pass can redo the assignment, judge it, and make the next one.
+    """
+    seeds = vectors.draw(k, seed)
+    k = len(seeds)
+    if k == 0:
+        return _no_topics(vectors)
+    both, assign = _first_clusters(vectors, seeds)
+    identity, pinned = np.eye(k), {}
     for _ in range(max_passes):
         offsets = np.diag(both.gram())[k:]
         reassign = partial(nearest, offsets, pinned)
@@ -110,6 +134,7 @@ def fit_kmeans(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0
             both = both.map(lambda _, old, new: np.hstack([old[:, k:], new / sizes]), sums)
             assign, pinned = reassign, {}
         else:
+            # Repeat the pass with the emptied clusters holding on to their seed documents.
             pinned = {**pinned, **{seeds[empty]: empty for empty in np.flatnonzero(sizes == 0)}}
 
     offsets = np.diag(both.gram())[k:]
@@ -154,8 +179,7 @@ def fit_nmf(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0.01
         if explained - before <= tolerance * explained:
             break
 
-    lengths = np.sqrt(np.diag(loadings.gram()))
-    loadings = loadings.map(lambda _, rows: rows / np.where(lengths > 0, lengths, 1))
+    loadings = _unit_columns(loadings)
     return Topics(k, vectors.by_term(loadings), vectors.project(loadings, solver(loadings)[1]))
 
 

@@ -139,7 +139,8 @@ class DocumentVectors:
             for batch in batches:
                 yield pa.record_batch({key: batch[key], "vector": to_lists(rule(SparseBatch(batch).times(head.value)))})
 
-        return rows.mapInArrow(multiply, f"`{key}` {self.rows.schema[key].dataType.simpleString()}, vector array<double>")
+        key_type = self.rows.schema[key].dataType.simpleString()
+        return rows.mapInArrow(multiply, f"`{key}` {key_type}, vector array<double>")
 
     def by_term(self, matrix: TermMatrix) -> DataFrame:
         """The matrix as a table of ``term`` and ``vector``."""

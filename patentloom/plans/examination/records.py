@@ -10,10 +10,10 @@ from patentloom.operators.documents import document_inventors
 from patentloom.operators.records import (
     FEATURE_SOURCES,
     INVENTOR_SOURCES,
-    TIMING_MEASURES,
     event_spans,
     explode_inventors,
     latest_fields,
+    timing_once_acted_on,
     with_features,
     with_timing,
 )
@@ -44,8 +44,7 @@ def application_timing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timing_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the timing measures with one another, over the applications that an examiner has acted on."""
-    examined = application_timing_summary(spark, data_dir).where("first_action_days IS NOT NULL")
-    return correlation_matrix(examined, {name: name for name in TIMING_MEASURES}, "measure")
+    return correlation_matrix(application_timing_summary(spark, data_dir), timing_once_acted_on(), "measure")
 
 
 def approx_span_quartiles(spark: SparkSession, data_dir: str, *, accuracy: int = 10_000) -> DataFrame:

@@ -10,9 +10,8 @@ from patentloom.functions.columns import as_list, first_entry, list_size
 from patentloom.functions.records import record_field, record_fields
 from patentloom.operators.joins import lookup
 from patentloom.operators.ordering import first_per, number_rows
-from patentloom.session import checkpoint
 from patentloom.sources import html_pages, json_pages
-from patentloom.sources.requests import save_requests
+from patentloom.sources.requests import save_parsed, save_requests
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
@@ -156,8 +155,6 @@ def class_schedule_ingest(
     Every class is saved as one JSON record and not parsed again. One without a usable page does not stop the
     others: it is listed in ``class_schedules_quarantine`` and tried again by the next run.
     """
-    output = OutputFolder(spark, out_dir, overwrite)
-    store = output.table("class_schedules", "json")
     pages = read_table(spark, data_dir, "class_catalog").where("scheme = 'uspc'").select("class_id", "schedule_html")
     wanted = F.lit(True)
     if codes is not None:
@@ -166,14 +163,7 @@ def class_schedule_ingest(
         asked = spark.createDataFrame([(code,) for code in codes], "code string")
         found = asked.join(pages, F.col("code") == F.upper("class_id"), "left")
         pages = found.select(F.coalesce("class_id", "code").alias("class_id"), "schedule_html")
-
-    parsed = checkpoint(html_pages.open_class_schedules(pages if overwrite else store.unseen(pages, "class_id")))
-    failed = parsed.where("problem IS NOT NULL").select("class_id", "problem")
-    output.table("class_schedules_quarantine").rewrite(parsed.select("class_id"), failed)
-    schedules = parsed.where("problem IS NULL").drop("problem")
-    if overwrite:
-        store.rewrite(parsed.select("class_id"), schedules)
-    else:
-        store.append(schedules)
-    entries = store.read().where(wanted).selectExpr("*", "posexplode(subclasses) AS (index, entry)")
+    store, parse = OutputFolder(spark, out_dir).table("class_schedules", "json"), html_pages.open_class_schedules
+    schedules = save_parsed(pages, ["class_id"], parse, lambda parsed: parsed, store, overwrite)
+    entries = schedules.where(wanted).selectExpr("*", "posexplode(subclasses) AS (index, entry)")
     return entries.selectExpr("class_id", "index + 1 AS row_no", "class_title", "entry.subclass", "entry.description")

@@ -80,7 +80,8 @@ def exam_record_store(spark: SparkSession, data_dir: str, *, out_dir: str | None
     firsts = first_per(arrivals, "guid", ["fetched_at", "appl_id"]).withColumn("case_metadata", metadata)
     unnumbered = records.where(number.isNull() | (number == "")).select("appl_id", "fetched_at").distinct()
     report = output.table("records_without_document")
-    side_by_side(spark, lambda: report.append(report.unseen(unnumbered, unnumbered.columns)), lambda: store.append(firsts))
+    unreported = report.unseen(unnumbered, unnumbered.columns)
+    side_by_side(spark, lambda: report.append(unreported), lambda: store.append(firsts))
     application_number, status = record_fields("application_number", "status")
     n_events = list_size(record_field("history")).alias("n_events")
     return store.read().select("guid", "appl_id", application_number, "fetched_at", status, n_events)

@@ -5,7 +5,6 @@ shuffled. Queries are dictionaries as described in ``patentloom.functions.criter
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from patentloom.functions.word_forms import ALL_FORMS, EXACT, WordForms
 from patentloom.operators.documents import APPLICATIONS, GRANTS, SCANS, best_of_families, documents_by_ids
 from patentloom.operators.ordering import number_rows, page
 from patentloom.operators.shares import with_totals
-from patentloom.session import side_by_side
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
@@ -144,20 +142,18 @@ def legacy_fulltext_search(
 ) -> DataFrame:
     """Search applications and grants apart, by exact words, and save each database's hit list as CSV.
 
-    Lists that are not saved yet share one scan. They are saved whole; ``limit`` only shortens the result.
+    Both share one scan. The lists are saved whole; ``limit`` only shortens the result.
     """
-    documents, output = read_table(spark, data_dir, "publications"), OutputFolder(spark, out_dir, overwrite)
-    lists = {
-        database: output.for_request("fulltext_search", query=query, database=database).table("hits", "csv")
-        for database in known_databases(databases)
-    }
-    if missing := [database for database, saved in lists.items() if overwrite or not saved.exists()]:
-        found = find_documents(documents, query, missing, english_only=False, forms=EXACT)
+
+    def search() -> DataFrame:
+        documents = read_table(spark, data_dir, "publications")
+        found = find_documents(documents, query, databases, english_only=False, forms=EXACT)
         found = found.select("guid", "source_db", "invention_title").distinct()
-        hits = number_rows(found, ["guid"], "hit_index", "source_db")
-        hits = hits.select("guid", "source_db", "hit_index", "invention_title")
-        side_by_side(spark, *[partial(lists[name].replace, hits.where(F.col("source_db") == name)) for name in missing])
-    hits = reduce(DataFrame.union, (saved.read() for saved in lists.values()))
+        numbered = number_rows(found, ["guid"], "hit_index", within="source_db")
+        return numbered.select("guid", "source_db", "hit_index", "invention_title")
+
+    output = OutputFolder(spark, out_dir, overwrite).for_request("fulltext_search", query=query)
+    hits = output.keep_apart({name: F.col("source_db") == name for name in known_databases(databases)}, search, "csv")
     return hits if limit is None else hits.where(F.col("hit_index") <= limit)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.columns import any_of
 from patentloom.functions.criteria import Criterion, Query, Sort, combine, criteria_of, matches, sort_order
-from patentloom.operators.joins import keep_matching, lookup
+from patentloom.operators.joins import broadcast_if_small, keep_matching, lookup
 from patentloom.operators.ordering import page
 from patentloom.plans.entities.tables import assignee_entities, citations, class_entities, inventor_entities
 from patentloom.session import checkpoint, side_by_side
@@ -38,6 +38,9 @@ RELATED_FIELDS = {
         "uspc_subclass_id": "if(scheme = 'uspc', subclass_id, NULL)",
     },
 }
+_RELATED = {name: name for names in RELATED_FIELDS.values() for name in names}
+# The lists that a result can have: the related field whose values each holds, and whether only the matching ones.
+_LISTS = {f"{prefix}{name}s": (name, bool(prefix)) for name in _RELATED for prefix in ("", "matched_")}
 
 PATENT_FIELDS = ("patent_date", "patent_title", "inventor_ids", "matched_inventor_ids")
 OLDEST_FIRST = {"patent_date": "asc"}
@@ -57,13 +60,26 @@ ENTITY_KINDS = {
 }
 
 
-def _related_rows(tables: Tables, relation: str, candidates: DataFrame, used: set[str]) -> DataFrame:
-    rows = lookup(tables[relation], candidates.select("patent_id"), "patent_id", "left_semi")
+def _with_relation(
+    tables: Tables, found: DataFrame, ids: DataFrame, relation: str, tests: Mapping[str, Criterion], lists: list[str]
+) -> DataFrame:
+    """Add to ``found`` whether any row of the relation passes each test, and the lists, looking only at ``ids``."""
+    used = {criterion.field for criterion in tests.values()} | {_LISTS[name][0] for name in lists}
+    rows = lookup(tables[relation], ids, "patent_id", "left_semi")
     if used & set(_INVENTOR_PLACE):
         rows = lookup(rows, tables["locations"], "location_id")
     if used & set(_INVENTOR_NAME):
         rows = lookup(rows, tables["inventors"], "inventor_id")
-    return rows.selectExpr("patent_id", *[f"{RELATED_FIELDS[relation][name]} AS {name}" for name in sorted(used)])
+    rows = rows.selectExpr("patent_id", *[f"{RELATED_FIELDS[relation][name]} AS {name}" for name in sorted(used)])
+
+    aggregates = [F.bool_or(criterion.test(_RELATED)).alias(flag) for flag, criterion in tests.items()]
+    sought = [criterion.test(_RELATED) for criterion in tests.values() if not criterion.negated]
+    for name in lists:
+        field, only_matched = _LISTS[name]
+        values = F.when(any_of(sought), F.col(field)) if only_matched and sought else field
+        aggregates.append(F.sort_array(F.collect_set(values)).alias(name))
+    found = found.join(rows.groupBy("patent_id").agg(*aggregates), "patent_id", "left")
+    return found.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
 def find_patents(tables: Tables, query: Query, fields: Sequence[str] = ()) -> DataFrame:
@@ -74,37 +90,24 @@ def find_patents(tables: Tables, query: Query, fields: Sequence[str] = ()) -> Da
     Every related field can be listed in these two ways.
     """
     patents = tables["patents"]
-    related = {name for names in RELATED_FIELDS.values() for name in names}
-    lists = {f"{prefix}{name}s": (name, bool(prefix)) for name in related for prefix in ("", "matched_")}
-    known = {name: name for name in (*patents.columns, *related)}
-    if unknown := [name for name in fields if name not in patents.columns and name not in lists]:
-        raise ValueError(f"unknown fields {unknown}; known fields are {[*patents.columns, *sorted(lists)]}")
-
+    known = {**{name: name for name in patents.columns}, **_RELATED}
+    if unknown := [name for name in fields if name not in patents.columns and name not in _LISTS]:
+        raise ValueError(f"unknown fields {unknown}; known fields are {[*patents.columns, *_LISTS]}")
     criteria = list(criteria_of(query))
     flags = {f"_met_{index}": criterion for index, criterion in enumerate(criteria)}
 
     def at_best(criterion: Criterion) -> Column:
-        return F.lit(not criterion.negated) if criterion.field in related else criterion.test(known)
+        return F.lit(not criterion.negated) if criterion.field in _RELATED else criterion.test(known)
 
-    own_flags = [test.test(known).alias(flag) for flag, test in flags.items() if test.field not in related]
+    own_flags = [own.test(known).alias(flag) for flag, own in flags.items() if own.field not in _RELATED]
     own_fields = dict.fromkeys(["patent_id", *(name for name in fields if name in patents.columns)])
-    found = candidates = checkpoint(patents.where(combine(query, at_best)).select(*own_fields, *own_flags))
-
+    found = checkpoint(patents.where(combine(query, at_best)).select(*own_fields, *own_flags))
+    ids = broadcast_if_small(found.select("patent_id"))
     for relation, names in RELATED_FIELDS.items():
         tests = {flag: criterion for flag, criterion in flags.items() if criterion.field in names}
-        listed = {field: lists[field] for field in fields if field in lists and lists[field][0] in names}
-        if not tests and not listed:
-            continue
-        wanted = [criterion.test(known) for criterion in tests.values() if not criterion.negated]
-        aggregates = [F.bool_or(criterion.test(known)).alias(flag) for flag, criterion in tests.items()]
-        for field, (name, only_matched) in listed.items():
-            values = F.when(any_of(wanted), F.col(name)) if only_matched and wanted else name
-            aggregates.append(F.sort_array(F.collect_set(values)).alias(field))
-        used = {criterion.field for criterion in tests.values()} | {name for name, _ in listed.values()}
-        summary = _related_rows(tables, relation, candidates, used).groupBy("patent_id").agg(*aggregates)
-        found = found.join(summary, "patent_id", "left")
-        found = found.withColumns({name: F.coalesce(name, F.array()) for name in listed})
-
+        lists = [name for name in _LISTS if name in fields and _LISTS[name][0] in names]
+        if tests or lists:
+            found = _with_relation(tables, found, ids, relation, tests, lists)
     exact = combine(query, lambda criterion: F.col(f"_met_{criteria.index(criterion)}"))
     return found.where(exact).select(*dict.fromkeys(["patent_id", *fields]))
 

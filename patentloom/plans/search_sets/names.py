@@ -1,7 +1,5 @@
 """What the names of the search sets' inventors suggest about them as groups, and how far the sources agree."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from patentloom.operators.sexing import NAME_SOURCES, score_first_names
 from patentloom.operators.summaries import correlation_matrix, predictor_agreement
 from patentloom.plans.examination.records import inventors_from_records
 from patentloom.plans.search_sets.sets import SEARCH_SETS, Sets, set_inventors, study_folder, with_row_ids
-from patentloom.session import side_by_side
 from patentloom.sources.tables import Tables, read_table
 
 PROBABILITY_COLUMNS = {source: f"prob_{source}" for source in (*NAME_SOURCES, "in_country")}
@@ -40,14 +37,12 @@ def search_set_inventor_sexing(
     spark: SparkSession, data_dir: str, *, sets: Sets = SEARCH_SETS, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Attach the dictionaries' probabilities to the sets' inventors, and save each set as its own compressed CSV."""
-    output = study_folder(spark, sets, out_dir)
-    saved = {name: output.table(f"{name}_inventors", "csv.gz") for name in sets}
-    if missing := [name for name, table in saved.items() if overwrite or not table.exists()]:
-        rows, of_set = with_row_ids(scored_inventors(Tables(spark, data_dir), sets, out_dir)), F.col("search_set")
-        side_by_side(spark, *[partial(saved[name].replace, rows.where(of_set == name)) for name in missing])
-    return reduce(DataFrame.union, (table.read() for table in saved.values())).select(
-        "appl_id", "inventor_no", "search_set", *PROBABILITY_COLUMNS.values(), "sex_in_country"
+    inventors = study_folder(spark, sets, out_dir, overwrite).keep_apart(
+        {f"{name}_inventors": F.col("search_set") == name for name in sets},
+        lambda: with_row_ids(scored_inventors(Tables(spark, data_dir), sets, out_dir)),
+        "csv.gz",
     )
+    return inventors.select("appl_id", "inventor_no", "search_set", *PROBABILITY_COLUMNS.values(), "sex_in_country")
 
 
 def name_source_correlations(

@@ -5,7 +5,6 @@ been saved there for the same sets, and otherwise derive it.
 """
 
 from collections.abc import Mapping
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from patentloom.operators.records import FEATURE_SOURCES, INVENTOR_SOURCES, expl
 from patentloom.plans.examination.records import CASE_FEATURES
 from patentloom.plans.inventors.enrichment import HOME_COUNTRY
 from patentloom.plans.search.documents import document_fields
-from patentloom.session import checkpoint, side_by_side
+from patentloom.session import checkpoint
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables
 
@@ -63,11 +62,8 @@ def _find_documents(tables: Tables, sets: Sets) -> DataFrame:
 
 
 def _saved_documents(tables: Tables, sets: Sets, output: OutputFolder) -> DataFrame:
-    saved = {name: output.table(f"{name}_documents", "csv.gz") for name in sets}
-    if missing := [name for name, table in saved.items() if output.overwrite or not table.exists()]:
-        found = _find_documents(tables, sets)
-        side_by_side(tables.spark, *[partial(saved[name].replace, found.where(f"`in_{name}`")) for name in missing])
-    return reduce(DataFrame.union, (table.read() for table in saved.values())).distinct()
+    parts = {f"{name}_documents": F.col(f"in_{name}") for name in sets}
+    return output.keep_apart(parts, lambda: _find_documents(tables, sets), "csv.gz").distinct()
 
 
 def _inventors_in(records: DataFrame, documents: DataFrame, sets: Sets) -> DataFrame:

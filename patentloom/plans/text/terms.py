@@ -10,7 +10,7 @@ from patentloom.operators.classifiers import fit_correlations, fit_naive_bayes,
 from patentloom.operators.documents import APPLICATIONS
 from patentloom.operators.joins import keep_matching, lookup
 from patentloom.operators.ordering import top_per, top_rows
-from patentloom.operators.records import TIMING_MEASURES, latest_fields, with_timing
+from patentloom.operators.records import TIMING_MEASURES, latest_fields, timing_once_acted_on, with_timing
 from patentloom.operators.shares import with_totals
 from patentloom.operators.terms import count_terms, label_similarity, outcome_correlations, vocabulary, weigh_terms
 from patentloom.plans.search.documents import SEED_QUERY, seed_documents
@@ -19,7 +19,9 @@ from patentloom.sources.tables import Tables
 
 
 def _published_applications(tables: Tables, *columns: str) -> DataFrame:
-    return tables["publications"].where(f"source_db = '{APPLICATIONS}'").select("guid", *columns).distinct()
+    """Dropping copies by guid alone leaves the rows partitioned by it, so counting terms needs no further shuffle."""
+    applications = tables["publications"].where(f"source_db = '{APPLICATIONS}'")
+    return applications.select("guid", *columns).dropDuplicates(["guid"])
 
 
 def corpus_documents(tables: Tables) -> DataFrame:
@@ -58,7 +60,7 @@ def seed_term_similarity(spark: SparkSession, data_dir: str, *, n: int = 45, que
 def term_timing_association(spark: SparkSession, data_dir: str, *, n: int = 45) -> DataFrame:
     """Find the terms that correlate most with each timing measure, among applications that have been acted on."""
     tables = Tables(spark, data_dir)
-    timing = with_timing(latest_fields(tables["exam_records"], "history")).where("first_action_days IS NOT NULL")
+    timing = with_timing(latest_fields(tables["exam_records"], "history")).withColumns(timing_once_acted_on())
     outcomes = lookup(corpus_documents(tables), timing, "appl_id", "inner").select("guid", *TIMING_MEASURES)
     correlations = outcome_correlations(abstract_counts(tables), outcomes, "guid")
     best = top_per(correlations, "measure", [comparable("correlation").desc(), "term"], n, "term_rank")

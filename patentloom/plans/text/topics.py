@@ -4,14 +4,22 @@ The same ``n_topics``, ``seed`` and input always give the same topics, so the jo
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.statistics import comparable, pearson
 from patentloom.operators.joins import flag_matching
-from patentloom.operators.topics import Topics, by_topic, fit_anchor_topics, fit_kmeans, fit_nmf, top_terms
+from patentloom.operators.topics import (
+    Topics,
+    by_topic,
+    fit_anchor_topics,
+    fit_kmeans,
+    fit_nmf,
+    score_documents,
+    top_terms,
+)
 from patentloom.operators.vectors import DocumentVectors
 from patentloom.plans.text.terms import abstract_counts, corpus_documents, documents_with_art_unit
 from patentloom.session import checkpoint, side_by_side
@@ -50,7 +58,7 @@ def kmeans_topics(
 ) -> DataFrame:
     """Cluster the abstracts' tf-idf vectors by k-means, and save the clusters' means as term loadings."""
     topics = _learn_and_save(Tables(spark, data_dir), "kmeans", n_topics, seed, out_dir)
-    return topics.documents.selectExpr("guid", "int(vector[0]) AS topic", "vector[1] AS squared_distance")
+    return topics.documents.selectExpr("guid", "int(get(vector, 0)) AS topic", "get(vector, 1) AS squared_distance")
 
 
 def nmf_topics(
@@ -75,11 +83,7 @@ def simple_term_topics(
 
 def _scores(tables: Tables, documents: DataFrame, models: Sequence[str], n_topics: int, seed: int) -> DataFrame:
     counts, fitted = _learn(tables, models, n_topics, seed)
-    scores = (
-        topics.scores(counts, documents.select("guid")).select("guid", F.lit(model).alias("model"), "topic", "score")
-        for model, topics in zip(models, fitted)
-    )
-    return reduce(DataFrame.union, scores)
+    return score_documents(counts, documents, "guid", dict(zip(models, fitted)))
 
 
 def topic_document_scores(
@@ -92,7 +96,7 @@ def topic_document_scores(
 ) -> DataFrame:
     """Score every abstract on every topic: its term counts times the topic's loadings."""
     tables = Tables(spark, data_dir)
-    return _scores(tables, corpus_documents(tables), models, n_topics, seed)
+    return _scores(tables, corpus_documents(tables).select("guid"), models, n_topics, seed)
 
 
 def topic_set_similarity(
@@ -125,7 +129,6 @@ def topic_trends_by_art_unit(
     documents = checkpoint(documents_with_art_unit(tables).where("date_published IS NOT NULL"))
     trends = checkpoint(
         _scores(tables, documents, models, n_topics, seed)
-        .join(documents, "guid")
         .groupBy("art_unit", "model", "topic")
         .agg(F.count("*").alias("n_documents"), pearson("score", F.year("date_published")).alias("trend"))
     )

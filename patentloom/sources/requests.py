@@ -1,6 +1,6 @@
 """Results that arrive as pages of a request, saved so that one request can be read without the others."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,37 +13,44 @@ from patentloom.sources.store import OutputFolder, SavedTable
 REQUEST_BUCKETS = 16
 BUCKET = "request_bucket"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def _bucket(request_key: ColumnLike) -> Column:
     return F.pmod(F.xxhash64(request_key), F.lit(REQUEST_BUCKETS)).cast("int")
 
 
-def save_requests(
-    files: DataFrame,
-    open_pages: Callable[[DataFrame], DataFrame],
-    to_rows: Callable[[DataFrame], DataFrame],
-    output: OutputFolder,
-    name: str,
-    file_format: str,
+def save_parsed(
+    pages: DataFrame, origin: Sequence[str], parse: Step, to_rows: Step, table: SavedTable, overwrite: bool = False
 ) -> DataFrame:
-    """Save the rows of all requests in ``files`` that the table ``name`` lacks, and return the whole table.
+    """Add the rows of those ``pages`` whose key ``table`` lacks, and return the whole table.
 
-    ``open_pages`` parses each file and says in ``problem`` why it cannot be used. Such files are listed in the
-    table ``<name>_quarantine``, and ``to_rows`` turns the others into rows. All requests of a run are committed
-    together, so a run that was stopped is simply repeated. With ``overwrite``, the requests in ``files`` are read
-    anew and other saved requests stay.
+    ``origin`` names the columns that identify a page, the key first. ``parse`` reads each page and says in
+    ``problem`` why it cannot be used. Such pages are listed in ``<table>_quarantine`` until they succeed, and
+    ``to_rows`` turns the others into rows. A run is committed as a whole, so one that was stopped is simply repeated.
+    With ``overwrite``, the keys in ``pages`` are read anew and other saved keys stay.
     """
-    table, quarantine = output.table(name, file_format, BUCKET), output.table(f"{name}_quarantine")
-    pages = checkpoint(open_pages(files if output.overwrite else table.unseen(files, "request_key")))
-    requests = pages.select("request_key")
-    failed = pages.where("problem IS NOT NULL").select("request_key", "page_no", "file_name", "problem")
-    rows = to_rows(pages.where("problem IS NULL")).withColumn(BUCKET, _bucket("request_key"))
-    quarantine.rewrite(requests, failed)
-    if output.overwrite:
-        table.rewrite(requests, rows)
+    parsed = checkpoint(parse(pages if overwrite else table.unseen(pages, origin[0])))
+    keys, rows = parsed.select(origin[0]), to_rows(parsed.where("problem IS NULL").drop("problem"))
+    failed = parsed.where("problem IS NOT NULL").select(*origin, "problem")
+    SavedTable(table.spark, f"{table.path}_quarantine").rewrite(keys, failed)
+    if overwrite:
+        table.rewrite(keys, rows)
     else:
         table.append(rows)
-    return table.read().drop(BUCKET)
+    return table.read()
+
+
+def save_requests(
+    files: DataFrame, parse: Step, to_rows: Step, output: OutputFolder, name: str, file_format: str
+) -> DataFrame:
+    """:func:`save_parsed` for landed files, keyed by their request."""
+
+    def bucketed_rows(pages: DataFrame) -> DataFrame:
+        return to_rows(pages).withColumn(BUCKET, _bucket("request_key"))
+
+    origin, table = ["request_key", "page_no", "file_name"], output.table(name, file_format, BUCKET)
+    return save_parsed(files, origin, parse, bucketed_rows, table, output.overwrite).drop(BUCKET)
 
 
 def read_request(table: SavedTable, request_key: str) -> DataFrame:

@@ -12,15 +12,17 @@ changed in place and nothing is deleted. A table takes one writer at a time and
 import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patentloom.functions.columns import Names, as_list
-from patentloom.operators.joins import drop_matching
-from patentloom.session import fresh_folder
+from patentloom.operators.joins import drop_matching, may_broadcast
+from patentloom.session import fresh_folder, side_by_side
 from patentloom.sources.files import COLUMNAR_FORMATS, read_files, write_files
 
 # A table that has grown beyond this many writes gets the smaller half of them rewritten as one.
@@ -89,9 +91,17 @@ class SavedTable:
         return self.read()
 
     def unseen(self, rows: DataFrame, key: Names) -> DataFrame:
-        """Those of ``rows`` whose key the table does not have yet."""
-        state = self._state()
-        return rows if state is None else drop_matching(rows, self._keys(state, as_list(key)), key)
+        """Those of ``rows`` whose key the table does not have yet.
+
+        For a small batch, the saved keys are only scanned and not shuffled, however many of them there are.
+        """
+        state, key = self._state(), as_list(key)
+        if state is None:
+            return rows
+        saved, arriving = self._keys(state, key), rows.select(*key)
+        if may_broadcast(arriving):
+            saved = F.broadcast(saved.join(F.broadcast(arriving), key, "left_semi").distinct())
+        return rows.join(saved, key, "left_anti").select(*rows.columns)
 
     def rewrite(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all saved rows that match a row of ``keys``."""
@@ -102,7 +112,8 @@ class SavedTable:
     def stale_folders(self) -> list[str]:
         """Subfolders of superseded or unfinished writes. They can be removed once no job uses the table."""
         live = (self._state() or {}).get("writes", {})
-        names = (name for name in self._list(self.path) if name.startswith("write_id="))
+        folders = self._file_system.globStatus(self._to_path(f"{self.path}/write_id=*")) or []
+        names = (folder.getPath().getName() for folder in folders)
         return sorted(f"{self.path}/{name}" for name in names if name not in live)
 
     def _new_state(self, rows: DataFrame) -> dict:
@@ -155,8 +166,15 @@ class SavedTable:
             raise RuntimeError(f"another job changed the table at {self.path} in the meantime")
 
     def _version(self) -> int:
-        names = self._list(f"{self.path}/_commits")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """The number of the newest commit. Commits have no gaps, so it is found without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._file_system.exists(self._commit_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def _state(self) -> dict | None:
         version = self._version()
@@ -171,11 +189,6 @@ class SavedTable:
     def _commit_path(self, version: int):
         return self._to_path(f"{self.path}/_commits/{version:08d}.json")
 
-    def _list(self, folder: str) -> list[str]:
-        path = self._to_path(folder)
-        entries = self._file_system.listStatus(path) if self._file_system.exists(path) else []
-        return [entry.getPath().getName() for entry in entries]
-
     @cached_property
     def _to_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
@@ -210,3 +223,16 @@ class OutputFolder:
     ) -> DataFrame:
         """The rows of the named table as read back from the folder, building and saving them if need be."""
         return self.table(name, file_format, partition_by).read_or_build(build, self.overwrite)
+
+    def keep_apart(
+        self, parts: Mapping[str, Column], build: Callable[[], DataFrame], file_format: str = "parquet"
+    ) -> DataFrame:
+        """Like :meth:`keep`, for rows that are saved as several tables, each of those that meet its condition.
+
+        ``build`` runs once for all tables that are missing, so its result should come from a checkpoint.
+        """
+        tables = {name: self.table(name, file_format) for name in parts}
+        if missing := [name for name, table in tables.items() if self.overwrite or not table.exists()]:
+            rows = build()
+            side_by_side(self.spark, *[partial(tables[name].replace, rows.where(parts[name])) for name in missing])
+        return reduce(DataFrame.union, (table.read() for table in tables.values()))

@@ -55,8 +55,8 @@ def stream_document_landing(
 
     def take_batch(batch: DataFrame, batch_id: int | None) -> None:
         valid = is_document_id("guid")
-        rejected = quarantine.unseen(batch.where(~valid), "guid").dropDuplicates(["guid"])
-        accepted = store.unseen(batch.where(valid), "guid").dropDuplicates(["guid"])
+        rejected = quarantine.unseen(batch.where(~valid).dropDuplicates(["guid"]), "guid")
+        accepted = store.unseen(batch.where(valid).dropDuplicates(["guid"]), "guid")
         quarantine.append(rejected, batch_id)
         store.append(flatten_documents(accepted), batch_id)
 

@@ -175,7 +175,7 @@ def _add_edge_cases(tables: dict[str, list[dict]], rng: random.Random) -> None:
         if location["location_id"] in used:
             location.update(state_fips=rng.choice(["6", "06", "123", ""]), county_fips=rng.choice(["1", "1234567", ""]))
     tables["patents"].append({"patent_id": "", "patent_date": date(2021, 1, 1), "patent_abstract": "<motorcycle>"})
-    tables["patent_inventors"] += [{"patent_id": patent_id, "inventor_id": "busy"} for patent_id in ["", "7", "07", "/="]]
+    tables["patent_inventors"] += [{"patent_id": number, "inventor_id": "busy"} for number in ["", "7", "07", "/="]]
     tables["patent_classes"] += 2 * [{"patent_id": "7", "scheme": "wipo", "class_id": "", "sequence_no": 2**31 - 1}]
 
     for document in rng.sample(tables["publications"], 45):

@@ -9,6 +9,7 @@ from tests.support import LIKE_A_CLUSTER, sample_dir, session_with, write_tables
 def spark():
     local = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny stages, on which the optimising compiler costs more than it saves.

@@ -111,5 +111,6 @@ def test_name_origins_are_learned_from_spelling(spark):
 def test_every_inventor_of_the_search_sets_gets_origin_probabilities(spark, data_dirs):
     scored = search_sets.inventor_ethnicity_scores(spark, data_dirs["awkward"]).toArrow()
     identity = scored.column_names[:5]
-    assert_same(scored.select(identity), defined_result(data_dirs["awkward"], "search_set_inventor_table").select(identity))
+    inventors = defined_result(data_dirs["awkward"], "search_set_inventor_table")
+    assert_same(scored.select(identity), inventors.select(identity))
     np.testing.assert_allclose(scored.drop_columns(identity).to_pandas().sum(axis=1), 1)

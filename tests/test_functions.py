@@ -73,7 +73,8 @@ def test_sex_labels(spark):
 def test_correlation_uses_complete_pairs_and_is_null_for_constants(spark):
     rows = [("up", 1, 0.1), ("up", 2, 0.2), ("up", None, 9.0), ("one", 1, 1.0)]
     rows += [("flat", 1, 0.1 + 0.2), ("flat", 2, 0.3), ("flat", None, 5.0)]
-    correlations = spark.createDataFrame(rows, "g string, x int, y double").groupBy("g").agg(statistics.pearson("x", "y"))
+    series = spark.createDataFrame(rows, "g string, x int, y double")
+    correlations = series.groupBy("g").agg(statistics.pearson("x", "y"))
     assert rows_of(correlations) == [("flat", None), ("one", None), ("up", pytest.approx(1))]
 
 
@@ -107,7 +108,8 @@ def test_documents_and_records_give_the_same_inventors(spark, tmp_path):
         }
         for first, middle, last, country, state, city in people
     ]
-    parties = [{"applicantName": "x"}, {"inventorOrDeceasedInventor": [None, {"contactOrPublicationContact": contacts}]}]
+    inventors = [None, {"contactOrPublicationContact": contacts}]
+    parties = [{"applicantName": "x"}, {"inventorOrDeceasedInventor": inventors}]
     metadata = {
         "applicationNumberText": {"value": "10000001"},
         "patentPublicationIdentification": {"publicationNumber": "US2004A1"},
@@ -121,7 +123,8 @@ def test_documents_and_records_give_the_same_inventors(spark, tmp_path):
         "inventor_state": "VA; N/A",
         "inventor_city": "Fairtown; Farville",
     }
-    data_dir = write_tables(tmp_path, publications=[document], exam_records=[{"appl_id": "1", "case_metadata": metadata}])
+    record = {"appl_id": "1", "case_metadata": metadata}
+    data_dir = write_tables(tmp_path, publications=[document], exam_records=[record])
     printed = inventors_from_documents(spark, data_dir)
     assert rows_of(printed) == [("US-2004-A1", no, "10/000001", *person) for no, person in enumerate(people, 1)]
     assert rows_of(inventors_from_records(spark, data_dir), *printed.columns) == rows_of(printed)

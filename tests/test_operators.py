@@ -20,7 +20,8 @@ from tests.support import LIKE_A_CLUSTER, executed_plan, rows_of, session_with
 @pytest.fixture(scope="module")
 def skewed() -> list[tuple]:
     rng = random.Random(3)
-    return [(rng.choice(["hot", "hot", f"g{rng.randrange(30)}"]), n, rng.choice("ab")) for n in rng.sample(range(5000), 600)]
+    numbers = rng.sample(range(5000), 600)
+    return [(rng.choice(["hot", "hot", f"g{rng.randrange(30)}"]), n, rng.choice("ab")) for n in numbers]
 
 
 def frame(session, rows):
@@ -30,7 +31,8 @@ def frame(session, rows):
 def test_rows_are_numbered_without_gaps_across_partitions(cluster, skewed):
     rows, sizes = [*skewed, (None, -1, "a"), (None, -2, "a")], Counter(row[0] for row in skewed)
     overall = ordering.number_rows(frame(cluster, rows), [F.desc("n")], "no", total="of")
-    assert rows_of(overall, "no", "n", "of") == [(no, n, 602) for no, n in enumerate(sorted(r[1] for r in rows)[::-1], 1)]
+    descending = sorted((row[1] for row in rows), reverse=True)
+    assert rows_of(overall, "no", "n", "of") == [(no, n, 602) for no, n in enumerate(descending, 1)]
     expected = [(None, -2, 1, 2), (None, -1, 2, 2)]
     for key, members in groupby(sorted(skewed), lambda row: row[0]):
         expected += [(key, row[1], no, sizes[key]) for no, row in enumerate(members, 1)]
@@ -57,7 +59,8 @@ def test_consecutive_pages_neither_overlap_nor_leave_gaps(cluster):
 
 def test_batches(cluster):
     rows = cluster.createDataFrame([(size, n) for size in range(1, 24) for n in range(size)], "size int, n int")
-    batches = rows_of(ordering.cut_into_batches(rows, ["n"], 5, "no", "size"), "size", "n", "fixed_batch", "balanced_batch")
+    cut = ordering.cut_into_batches(rows, ["n"], 5, "no", "size")
+    batches = rows_of(cut, "size", "n", "fixed_batch", "balanced_batch")
     assert batches == [
         (size, n, n // 5 + 1, batch)
         for size in range(1, 24)
@@ -83,9 +86,12 @@ def test_state_changes_are_seen_across_chunks(cluster, skewed, chunk_rows):
 
 
 def test_a_lookup_in_a_grouped_table_splits_its_hot_key(spark):
-    tiny = ["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    tiny = [
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    ]
     session = session_with(spark, {**LIKE_A_CLUSTER, "spark.sql.shuffle.partitions": "32", **dict.fromkeys(tiny, "8k")})
-    rows = session.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    rows = session.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id)")
     assert "skew=true" in executed_plan(joins.lookup(rows, rows.groupBy("key").count(), "key"))
 
 
@@ -132,7 +138,7 @@ def test_partners_are_counted_exactly_whichever_hubs_are_crowded(cluster, crowd_
     partners = defaultdict(set)
     for hub, actor in left:
         partners[actor] |= {partner for other, partner in right if other == hub}
-    sides = (cluster.createDataFrame(sorted(rows), f"hub long, {name} int") for rows, name in [(left, "a"), (right, "b")])
+    sides = [cluster.createDataFrame(sorted(rows), ["hub", name]) for rows, name in [(left, "a"), (right, "b")]]
     counts = links.count_partners(*sides, "hub", "n", crowd_size)
     assert rows_of(counts) == sorted((actor, len(found)) for actor, found in partners.items() if found)
 
@@ -169,7 +175,7 @@ def test_the_partition_column_counts_null_as_a_value_and_prefers_the_left(spark)
 
 
 def test_class_matrix_in_sparse_and_dense_form(cluster):
-    table = cluster.createDataFrame([("a", 1, 1), ("a", 3, 0), ("b", 2, 0)], "patent_id string, class int, sequence int")
+    table = cluster.createDataFrame([("a", 1, 1), ("a", 3, 0), ("b", 2, 0)], ["patent_id", "class", "sequence"])
     cells = class_matrix(table, "class")
     assert rows_of(cells) == [("a", 1, 2), ("a", 3, 1), ("b", 2, 1)]
     assert rows_of(dense_matrix(cells)) == [("a", [2, 0, 1]), ("b", [0, 1, 0])]

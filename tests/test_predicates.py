@@ -87,7 +87,9 @@ def test_value_criteria(spark, query, ids):
     assert rows_of(rows.where(matches(query, {"id": "id", "n": "n"})), "id") == [(value,) for value in ids]
 
 
-@pytest.mark.parametrize("query", [{"y": 1}, {"_like": {"x": 1}}, {"_text_any": {"x": "!"}}, {"_text_share": {"x": ["a", 50]}}])
+@pytest.mark.parametrize(
+    "query", [{"y": 1}, {"_like": {"x": 1}}, {"_text_any": {"x": "!"}}, {"_text_share": {"x": ["a", 50]}}]
+)
 def test_faulty_queries_are_refused(spark, query):
     with pytest.raises(ValueError):
         matches(query, {"x": "x"})

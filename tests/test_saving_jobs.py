@@ -72,7 +72,7 @@ def saved(spark, data_dirs, tmp_path_factory) -> Path:
 
 def landed(kind: str, request: str, *texts: str | None, day: int = 1) -> list[dict]:
     origin = {"file_kind": kind, "request_key": request, "landed_at": datetime(2022, 7, day)}
-    return [{**origin, "file_name": f"{request}{no}", "page_no": no, "file_text": text} for no, text in enumerate(texts)]
+    return [{**origin, "file_name": f"{request}{n}", "page_no": n, "file_text": text} for n, text in enumerate(texts)]
 
 
 @pytest.mark.parametrize("job", SAVED_AS)
@@ -122,7 +122,8 @@ def test_side_outputs_account_for_what_is_left_out(spark, data_dirs, saved):
 
 
 def test_bulk_ingest_takes_layout_partitions_and_format_and_quarantines_the_rest(spark, tmp_path, out_dir):
-    files = landed("bulk_tsv", "wipo_pregrant", "header\n071\t3\t0\n082\t4\tx\n\t5\t1\n") + landed("bulk_tsv", "other", "h\n1")
+    files = landed("bulk_tsv", "wipo_pregrant", "header\n071\t3\t0\n082\t4\tx\n\t5\t1\n")
+    files += landed("bulk_tsv", "other", "header\n1")
     data_dir = write_tables(tmp_path / "data", landed_files=files)
     options = dict(table="wipo", release="wipo_pregrant", out_dir=out_dir)
     series = {"series": lambda rows: F.substring(rows["patent_id"], 1, 2)}
@@ -145,14 +146,16 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, small, tmp_path, o
         ingest.bulk_release_merge(spark, small, out_dir=out_dir)
     assert_same(saved_table(spark, out_dir, "merged_patents").read(), stored)
     for _ in range(2):
-        assert_same(ingest.bulk_release_merge(spark, small, out_dir=out_dir), defined_result(small, "bulk_release_merge"))
+        merged = ingest.bulk_release_merge(spark, small, out_dir=out_dir)
+        assert_same(merged, defined_result(small, "bulk_release_merge"))
 
 
 def test_requests_are_added_once_retried_after_failure_and_replaced_on_demand(spark, tmp_path, out_dir):
     one, two = '{"PatentData":[{}]}', '{"PatentData":[{},{}'
 
     def run(name: str, files: list[dict], **options) -> list[tuple]:
-        records = ingest.exam_bundle_ingest(spark, write_tables(tmp_path / name, landed_files=files), out_dir=out_dir, **options)
+        data_dir = write_tables(tmp_path / name, landed_files=files)
+        records = ingest.exam_bundle_ingest(spark, data_dir, out_dir=out_dir, **options)
         return rows_of(records.groupBy("request_key").count())
 
     first = landed("exam_bundle", "a", one, one) + landed("exam_bundle", "b", "<html>busy</html>")
@@ -193,11 +196,13 @@ def test_class_codes_are_taken_in_any_case_and_failures_reported(spark, data_dir
 
 
 def test_documents_land_once_and_bad_ids_are_reported(spark, tmp_path, out_dir):
-    data_dir = write_tables(tmp_path / "data", publications=[{"guid": f"US-{n}-A1", "source_db": "x"} for n in (1, 1, 2)])
+    documents = [{"guid": f"US-{n}-A1", "source_db": "x"} for n in (1, 1, 2)]
+    data_dir = write_tables(tmp_path / "data", publications=documents)
     with stopping_before_commit("documents"):
         ingest.document_landing(spark, data_dir, ids="US1A1", out_dir=out_dir)
     assert rows_of(ingest.document_landing(spark, data_dir, ids="US1A1", out_dir=out_dir), "guid") == [("US-1-A1",)]
-    store = ingest.document_landing(spark, data_dir, ids=["US-1-A1", "US-2-A1", "US2A1", "US3A1", "US-4"], out_dir=out_dir)
+    ids = ["US-1-A1", "US-2-A1", "US2A1", "US3A1", "US-4"]
+    store = ingest.document_landing(spark, data_dir, ids=ids, out_dir=out_dir)
     assert rows_of(store, "guid") == [("US-1-A1",), ("US-2-A1",)]
     assert rows_of(saved_table(spark, out_dir, "rejected_ids").read()) == [("US-4",)]
     assert rows_of(saved_table(spark, out_dir, "missing_ids").read()) == [("US3A1", "US-3-A1")]
@@ -206,7 +211,8 @@ def test_documents_land_once_and_bad_ids_are_reported(spark, tmp_path, out_dir):
 def test_records_loaded_in_consecutive_batches_give_the_same_store(spark, small, tmp_path, out_dir):
     records = sorted(sample_table("exam_records").to_pylist(), key=lambda row: (row["fetched_at"], row["appl_id"]))
     for index, batch in enumerate([records[:40], records[30:], records]):
-        store = ingest.exam_record_store(spark, write_tables(tmp_path / str(index), exam_records=batch), out_dir=out_dir)
+        data_dir = write_tables(tmp_path / str(index), exam_records=batch)
+        store = ingest.exam_record_store(spark, data_dir, out_dir=out_dir)
     assert_same(store, defined_result(small, "exam_record_store"))
 
 

@@ -27,7 +27,9 @@ def data_dir(tmp_path_factory) -> str:
         ),
         patents=table("patent_id patent_abstract", ("1", "a motorcycle"), ("2", "a scooter"), ("D3", None)),
         inventors=table("inventor_id name_last", ("a", "Example"), ("b", "Sample")),
-        patent_inventors=table("patent_id inventor_id location_id", ("1", "a", "us"), ("1", "b", "na"), ("2", "b", "na")),
+        patent_inventors=table(
+            "patent_id inventor_id location_id", ("1", "a", "us"), ("1", "b", "na"), ("2", "b", "na")
+        ),
         locations=table("location_id country", ("us", "US"), ("na", "NA")),
         patent_classes=table("patent_id scheme class_id", ("2", "cpc", "G01W"), ("1", "uspc", "G01W")),
         patent_assignees=table("patent_id assignee_id organization", ("D3", "o", "Acme")),
@@ -61,7 +63,8 @@ def test_corpus_search(spark, data_dir, options, guids):
 
 
 def test_a_search_can_be_counted_without_its_rows(spark, data_dir):
-    assert rows_of(search.corpus_search(spark, data_dir, query={"_gte": {"pd": "2001-01-01"}}, count_only=True)) == [(3,)]
+    count = search.corpus_search(spark, data_dir, query={"_gte": {"pd": "2001-01-01"}}, count_only=True)
+    assert rows_of(count) == [(3,)]
 
 
 def test_sections(spark, data_dir):
@@ -72,7 +75,8 @@ def test_sections(spark, data_dir):
 
 def test_every_kind_of_id(spark, data_dir):
     ids = {"application": [10000001], "patent": ["US2"], "document": ["US-1-A1"], "publication": ["US-3-A1"]}
-    assert rows_of(search.patent_text_by_ids(spark, data_dir, ids=ids, grants=True), "id_kind", "request_id", "guid") == [
+    found = search.patent_text_by_ids(spark, data_dir, ids=ids, grants=True)
+    assert rows_of(found, "id_kind", "request_id", "guid") == [
         ("application", "US10000001", "US-2-B2"),
         ("patent", "US2", "US-2-B2"),
         ("publication", "US-3-A1", "US-3-A1"),
@@ -107,13 +111,15 @@ def test_patents_by_their_relations(spark, data_dir, query, patent_ids):
 
 def test_related_values_are_listed_in_full_and_as_matched(spark, data_dir):
     query = {"_or": [{"inventor_country": "US"}, {"patent_id": "D3"}]}
-    found = find_patents(Tables(spark, data_dir), query, ["inventor_last_names", "matched_inventor_ids", "assignee_ids"])
+    lists = ["inventor_last_names", "matched_inventor_ids", "assignee_ids"]
+    found = find_patents(Tables(spark, data_dir), query, lists)
     assert rows_of(found) == [("1", ["Example", "Sample"], ["a"], []), ("D3", [], [], ["o"])]
 
 
 def test_other_entities(spark, data_dir):
     tables = Tables(spark, data_dir)
-    assert values(find_entities(tables, "inventor", {"_gt": {"num_patents": 1}}, {"patent_id": 1}), "name_last") == ["Sample"]
+    prolific = find_entities(tables, "inventor", {"_gt": {"num_patents": 1}}, {"patent_id": 1})
+    assert values(prolific, "name_last") == ["Sample"]
     assert values(find_entities(tables, "assignee", {"assignee_id": "o"}), "organization") == ["Acme"]
     assert values(find_entities(tables, "class", on_patents={"inventor_id": "a"}), "scheme") == ["uspc"]
     assert find_entities(tables, "citation", {"patent_id": 1}).count() == 0

@@ -130,7 +130,8 @@ def test_any_text_survives_a_tab_separated_file(spark, dialect, protect):
 
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_a_release_on_disk_is_typed_and_checked(spark, tmp_path, multi_line):
-    (tmp_path / "a.tsv.gz").write_bytes(gzip.compress(b'id\tname\tn\n007\t"N\tA"""\t1\n8\tNA\t\n9\tx\tmany\n10\tshort\n'))
+    content = b'id\tname\tn\n007\t"N\tA"""\t1\n8\tNA\t\n9\tx\tmany\n10\tshort\n'
+    (tmp_path / "a.tsv.gz").write_bytes(gzip.compress(content))
     records = read_release(spark, str(tmp_path), {"id": "string", "name": "string", "n": "int"}, multi_line)
     assert rows_of(records.where("problem IS NULL"), "id", "name", "n") == [("007", 'N\tA"', 1), ("8", "NA", None)]
     assert rows_of(records.dropna(subset="problem"), "file_name", "problem") == [
@@ -151,7 +152,8 @@ def test_csv_and_json_from_other_tools(spark, tmp_path):
     exported = files.read_exported_csv(spark, str(tmp_path / "a.csv"), schema, literal_columns=["country"])
     assert rows_of(exported) == [(None, "NA", "two\nlines"), (3, None, None)]
     (tmp_path / "a.json").write_text('[\n{"a": {"b": [1, 2]},\n "c": [{"d": 1}]}]')
-    nested = files.read_json_documents(spark, str(tmp_path / "a.json"), "a struct<b: array<int>>, c array<struct<d: int>>")
+    schema = "a struct<b: array<int>>, c array<struct<d: int>>"
+    nested = files.read_json_documents(spark, str(tmp_path / "a.json"), schema)
     assert files.flatten_nested(nested).first().asDict() == {"a.b": "1; 2", "c": '[{"d":1}]'}
 
 

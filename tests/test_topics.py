@@ -32,8 +32,9 @@ def dense(rows, index, columns: str, values: str) -> pd.DataFrame:
 
 
 def load(data_dir: str) -> Corpus:
-    cells, guids = defined_result(data_dir, "abstract_term_matrix"), defined_result(data_dir, "corpus_documents")["guid"]
-    return Corpus(data_dir, *(dense(cells, "guid", "term", x) for x in ("term_count", "tf_idf")), sorted(guids.to_pylist()))
+    cells = defined_result(data_dir, "abstract_term_matrix")
+    guids = sorted(defined_result(data_dir, "corpus_documents")["guid"].to_pylist())
+    return Corpus(data_dir, dense(cells, "guid", "term", "term_count"), dense(cells, "guid", "term", "tf_idf"), guids)
 
 
 def corpus_of(folder, abstracts: list[str | None]) -> Corpus:
@@ -67,10 +68,15 @@ def fitted(spark, planted, tmp_path_factory) -> dict:
     """The results of all topic jobs on the planted corpus, and the loadings that the three models saved."""
     root = tmp_path_factory.mktemp("models")
     saving = {"kmeans": text.kmeans_topics, "nmf": text.nmf_topics, "simple": text.simple_term_topics}
-    others = {"scores": text.topic_document_scores, "alike": text.topic_set_similarity, "trends": text.topic_trends_by_art_unit}
+    others = {
+        "scores": text.topic_document_scores,
+        "alike": text.topic_set_similarity,
+        "trends": text.topic_trends_by_art_unit,
+    }
 
     def run(name: str, job):
-        return lambda: (name, job(spark, planted.data_dir, **({"out_dir": root / name} if name in saving else {})).toArrow())
+        options = {"out_dir": root / name} if name in saving else {}
+        return lambda: (name, job(spark, planted.data_dir, **options).toArrow())
 
     results = dict(side_by_side(spark, *[run(*named) for named in {**saving, **others}.items()]))
     for name in saving:
@@ -120,7 +126,11 @@ def test_both_models_hold_up_on_the_sample(spark, data_dirs):
 
 @pytest.mark.parametrize(
     ("abstracts", "n_distinct"),
-    [(["x"] * 3, 1), (["x y", "x y", "x z z", "x z z", "x"], 3), (["y", *("x " * n for n in [*range(1, 11), 500])], 10)],
+    [
+        (["x"] * 3, 1),
+        (["x y", "x y", "x z z", "x z z", "x"], 3),
+        (["y", *("x " * n for n in [*range(1, 11), 500])], 10),
+    ],
     ids=["all zero", "few", "on one line"],
 )
 def test_degenerate_corpora(spark, tmp_path, abstracts, n_distinct):

@@ -49,10 +49,15 @@ def signed_name(body: ColumnLike, mail_domain: str = MAIL_DOMAIN) -> Column:
 
     Addresses at ``mail_domain`` often come between the name and the title, and are passed over.
     """
-    sign_off = F.right(trim_end(body), F.lit(SIGN_OFF_LENGTH))
+
+    def without_clutter(text: Column) -> Column:
+        # Looking for an address is slow, because every word could begin one.
+        with_addresses = F.regexp_replace(text, rf"\s+[\w.]+@{re.escape(mail_domain)}|{SIGN_OFF_CLUTTER}", "")
+        return F.when(text.contains("@"), with_addresses).otherwise(F.regexp_replace(text, SIGN_OFF_CLUTTER, ""))
+
+    sign_off = F.substring(trim_end(body), -SIGN_OFF_LENGTH, SIGN_OFF_LENGTH)
     first_gap_closed = F.array_join(F.split(sign_off, r"\s{10,}", 2), " ")
-    clutter = rf"\s+[\w.]+@{re.escape(mail_domain)}|{SIGN_OFF_CLUTTER}"
-    tidy = F.regexp_replace(F.concat(first_gap_closed, F.lit(END_MARK)), clutter, "")
+    tidy = let(F.concat(first_gap_closed, F.lit(END_MARK)), without_clutter)
     before_title = let(F.split(tidy, SIGN_OFF_TITLE, 2), lambda parts: F.when(F.size(parts) == 2, parts[0]))
     last_line = F.substring_index(trim_end(F.replace(before_title, F.lit("/"), F.lit("\n")), "\n"), "\n", -1)
     return empty_to_null(F.regexp_replace(squeeze(last_line), "(?d)" + NAME_DEBRIS, ""))

@@ -1,5 +1,7 @@
 """Identifiers, parsing, names and examiners' letters. The names and letters are made up for the tests."""
 
+import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -64,6 +66,24 @@ def test_examples(cluster, function, examples):
     assert dict(zip(examples, evaluate(cluster, function("x"), list(examples)))) == examples
 
 
+def signed_name_step_by_step(body: str) -> str | None:
+    sign_off = re.sub(r"\s{10,}", " ", body.rstrip()[-2001:], count=1) + "XXEE"
+    tidy = re.sub(rf"(?a)\s+[\w.]+@office\.example|{letters.SIGN_OFF_CLUTTER}", "", sign_off)
+    title = re.search(letters.SIGN_OFF_TITLE, tidy, re.ASCII)
+    pieces = re.findall(r"[^\n/]+", tidy[: title.start()]) if title else []
+    return (re.sub(letters.NAME_DEBRIS, "", re.sub(r"\s+", " ", pieces[-1]), count=1) or None) if pieces else None
+
+
+def test_random_sign_offs_give_the_name_that_the_plain_patterns_give(spark):
+    pieces = ["Examiner", "Primary ", "Art", "AU", "Ann", "b.c", "word", "é", "𝐀", "/", "\n", ",", "7", "_x000d_"]
+    pieces += [" ", " ", " " * 11, "@office.example", "number='1'", "May 1, 2001", "\nExaminer"]
+    rng = random.Random(10)
+    bodies = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(10_000)]
+    expected = list(map(signed_name_step_by_step, bodies))
+    assert sum(name is not None for name in expected) > 1000
+    assert evaluate(spark, letters.signed_name("x"), bodies) == expected
+
+
 def test_sex_labels(spark):
     assert evaluate(spark, names.sex_from_probability("x"), [0.51, 0.5, 0.0, None], "double") == list("FUMU")
     assert evaluate(spark, names.probability_from_male_flag("x"), [0, 1, 2, None], "int") == [1.0, 0.0, 0.5, 0.5]

@@ -5,9 +5,11 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from patentloom.catalog import Job, jobs, jobs_by_subject
 from patentloom.session import build_session
-from patentloom.sources.files import flatten_nested, write_files
+from patentloom.sources.files import flatten_nested, format_settings, write_files
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -58,12 +60,12 @@ def _run(job: Job, arguments: argparse.Namespace) -> None:
         options["overwrite"] = True
     if unknown := sorted(set(options) - set(_options(job))):
         raise ValueError(f"{arguments.job} has no options {unknown}; it has {list(_options(job))}")
+    source, _, _ = format_settings(arguments.format)
     result = job(build_session(arguments.master, dict(arguments.conf)), arguments.data, **options)
     if arguments.export is None:
         result.show(truncate=40)
     else:
-        flat = arguments.format.startswith(("csv", "tsv"))
-        write_files(flatten_nested(result) if flat else result, arguments.export, arguments.format)
+        write_files(flatten_nested(result) if source == "csv" else result, arguments.export, arguments.format)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -83,5 +85,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         try:
             _run(jobs()[arguments.job], arguments)
-        except ValueError as error:
-            parser.error(str(error))
+        except (ValueError, AnalysisException) as error:
+            parser.error(str(error).splitlines()[0])

@@ -56,11 +56,6 @@ def class_matrix(
     )
 
 
-def add_cells(cells: DataFrame) -> DataFrame:
-    """The sum of matrices whose cells are given one after another."""
-    return cells.groupBy(*cells.drop("cell_value").columns).agg(F.expr("sum(cell_value) AS cell_value"))
-
-
 def matrix_columns(cells: DataFrame) -> DataFrame:
     """Every ``class_id`` of a matrix, with its ``column_no`` in the dense form: from 1, in sorted order."""
     return number_rows(cells.select("class_id").distinct(), ["class_id"], "column_no")

@@ -119,7 +119,8 @@ def fit_naive_bayes(counts: DataFrame, truth: DataFrame, key: str, smoothing: fl
     ``smoothing`` is added to the count of every term under every label. Terms not seen in training are ignored.
     """
     sizes, n = _label_sizes(truth)
-    sums = checkpoint(counts.join(truth, key).groupBy("term", "label").agg(F.sum("term_count").alias("x")))
+    labelled = lookup(counts, broadcast_if_small(truth.select(key, "label")), key, "inner")
+    sums = checkpoint(labelled.groupBy("term", "label").agg(F.sum("term_count").alias("x")))
     terms = sums.select("term").distinct()
     lengths = sizes.join(sums.groupBy("label").agg(F.sum("x").alias("length")), "label", "left")
     unseen_odds = f"ln({smoothing}D / (coalesce(length, 0) + {smoothing * max(terms.count(), 1)}D))"

@@ -49,11 +49,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", matc
     several tables with one key to each other first, and look them up together.
     """
     sought = {key: f"_sought_{key}" for key in as_list(on)}
-    table = table.withColumnsRenamed(sought)
-    if not match_nulls:
-        table = table.where(" AND ".join(f"`{name}` IS NOT NULL" for name in sought.values()))
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{name}`" for key, name in sought.items()))
-    return rows.join(table, condition, how).drop(*sought.values())
+    has_key = "true" if match_nulls else " AND ".join(f"`{key}` IS NOT NULL" for key in sought)
+    table = table.where(has_key).withColumnsRenamed(sought)
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{name}`" for key, name in sought.items()))
+    if how != "inner":
+        return rows.join(table, equal, how).drop(*sought.values())
+    # Given an inner join, Spark may broadcast the rows instead of the table, and a hot key's all end up in one task.
+    return rows.where(has_key).join(table, equal, "left").where(equal).drop(*sought.values())
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame, on: Names) -> DataFrame:

@@ -9,4 +9,5 @@ WITH ranked AS (
     ))
 )
 SELECT scheme, side, class_id, place::INTEGER AS class_rank, title, any_female, no_female, difference
-FROM (SELECT *, 'top' AS side FROM ranked WHERE place <= 20 UNION ALL SELECT *, 'bottom' FROM ranked WHERE place > n - 20)
+FROM (SELECT *, 'top' AS side FROM ranked WHERE place <= 20 UNION ALL SELECT *, 'bottom' FROM ranked
+    WHERE place > n - 20)

@@ -12,7 +12,8 @@ WITH files AS (
         WHEN 'wip' THEN 'field_id' WHEN 'cpc' THEN 'group_id' WHEN 'ipc' THEN 'section'
         WHEN 'nbe' THEN 'subcategory_id' WHEN 'usp' THEN 'mainclass_id'
         ELSE list_filter(
-            ['field_id', 'group_id', 'section', 'subcategory_id', 'mainclass_id'], lambda c: list_contains(records[1], c)
+            ['field_id', 'group_id', 'section', 'subcategory_id', 'mainclass_id'],
+            lambda c: list_contains(records[1], c)
         )[1]
     END AS class_column
     FROM files

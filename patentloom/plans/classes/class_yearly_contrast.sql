@@ -4,7 +4,8 @@ WITH listed AS (
     FROM sexed_teams JOIN patents USING (patent_id) JOIN patent_classes USING (patent_id)
     WHERE scheme = 'uspc' AND class_id IS NOT NULL AND patent_date IS NOT NULL
 ), counts AS (
-    SELECT grant_year, class_id, count(*) FILTER (has_female) AS any_female, count(*) FILTER (NOT has_female) AS no_female
+    SELECT grant_year, class_id, count(*) FILTER (has_female) AS any_female,
+        count(*) FILTER (NOT has_female) AS no_female
     FROM (SELECT * FROM (SELECT DISTINCT grant_year FROM listed), (SELECT DISTINCT class_id FROM listed))
     LEFT JOIN listed USING (grant_year, class_id) GROUP BY ALL
 ), totals AS (

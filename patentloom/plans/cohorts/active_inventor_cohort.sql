@@ -9,6 +9,7 @@ WITH careers AS (
 SELECT patent_id, inventor_id, location_id, patent_date, assignee_id, organization, country, county_fips, name_sex, sex,
     n_active AS n_inventors, count(DISTINCT country) OVER (PARTITION BY patent_id) AS n_countries,
     n_patents, first_date, last_date,
-    CASE WHEN is_pharma AND is_civil THEN 'both' WHEN is_pharma THEN 'pharma' WHEN is_civil THEN 'civil' END AS field_group
+    CASE WHEN is_pharma AND is_civil THEN 'both' WHEN is_pharma THEN 'pharma'
+        WHEN is_civil THEN 'civil' END AS field_group
 FROM enriched_patent_inventors JOIN careers USING (inventor_id) JOIN teams USING (patent_id)
 LEFT JOIN focal_field_patents USING (patent_id)

@@ -5,7 +5,8 @@ WITH counts AS (
     FROM active_inventor_cohort WHERE assignee_id IS NOT NULL GROUP BY assignee_id
 ), shares AS (
     SELECT *, 100 * any_female / greatest(sum(any_female) OVER (), 1) AS any_female_pct,
-        100 * no_female / greatest(sum(no_female) OVER (), 1) AS no_female_pct, any_female_pct - no_female_pct AS difference
+        100 * no_female / greatest(sum(no_female) OVER (), 1) AS no_female_pct,
+        any_female_pct - no_female_pct AS difference
     FROM counts
 )
 SELECT *, row_number() OVER (ORDER BY round(difference, 9) DESC, assignee_id) AS org_rank,

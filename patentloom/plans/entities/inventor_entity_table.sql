@@ -1,6 +1,7 @@
 WITH last_places AS (
     SELECT inventor_id, city, country
-    FROM patent_inventors JOIN patents USING (patent_id) JOIN locations USING (location_id) WHERE patent_date IS NOT NULL
+    FROM patent_inventors JOIN patents USING (patent_id) JOIN locations USING (location_id)
+    WHERE patent_date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY inventor_id ORDER BY patent_date DESC, patent_id DESC, location_id) = 1
 )
 SELECT inventor_id, count(DISTINCT patent_id) AS num_patents, count(DISTINCT assignee_id) AS num_assignees,

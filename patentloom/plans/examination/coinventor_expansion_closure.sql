@@ -1,5 +1,6 @@
 WITH RECURSIVE reached(inventor_id, hops) USING KEY (inventor_id) AS (
-    SELECT DISTINCT inventor_id, 0 FROM patent_inventors JOIN patents USING (patent_id) WHERE patent_date > DATE '2020-12-31'
+    SELECT DISTINCT inventor_id, 0 FROM patent_inventors JOIN patents USING (patent_id)
+    WHERE patent_date > DATE '2020-12-31'
     UNION ALL
     SELECT DISTINCT onward.inventor_id, hops + 1
     FROM (SELECT DISTINCT patent_id, hops FROM reached JOIN patent_inventors USING (inventor_id))

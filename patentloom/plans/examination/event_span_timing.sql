@@ -17,7 +17,8 @@ WITH RECURSIVE timeline AS (
     FROM timeline JOIN roles USING (code) GROUP BY ALL
 ), turns AS (
     SELECT appl_id, span, turn, start_pos,
-        list_filter(ends, lambda e: e < start_pos AND e > coalesce(list_max(list_filter(stops, lambda s: s < start_pos)), 0)) AS open_ends
+        list_filter(ends, lambda e: e < start_pos
+            AND e > coalesce(list_max(list_filter(stops, lambda s: s < start_pos)), 0)) AS open_ends
     FROM (SELECT *, generate_subscripts(starts, 1) AS turn, unnest(starts) AS start_pos FROM positions)
 ), walk(appl_id, span, turn, start_pos, end_pos, taken) AS (
     SELECT appl_id, span, 0::BIGINT, NULL::INTEGER, NULL::INTEGER, 2147483647 FROM positions

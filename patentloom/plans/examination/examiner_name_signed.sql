@@ -5,7 +5,8 @@ WITH sign_offs AS (
             regexp_replace(right(regexp_replace(body, '\s+$', ''), 2001), '\s{10,}', ' ') || 'XXEE',
             '\s+[\w.]+@office\.example|number=''\d+''|[A-Z][a-z]+ \d+, \d{4}', '', 'g'
         ),
-        '(?:[^\w\s]\W*|[\d/\t\n-]+)(?:Examiner|Primary\s+Examiner|Petitions\s+Examiner)\s?(?:[A-Z]{2}|Art|Unit|[\d\n,]+|XX)'
+        '(?:[^\w\s]\W*|[\d/\t\n-]+)(?:Examiner|Primary\s+Examiner|Petitions\s+Examiner)'
+            || '\s?(?:[A-Z]{2}|Art|Unit|[\d\n,]+|XX)'
     ) AS parts
     FROM distinct_actions
 )

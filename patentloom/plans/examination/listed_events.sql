@@ -1,3 +1,4 @@
+-- The events of the newest snapshots, in list order.
 -- uses: latest_records
 SELECT appl_id, listed, entry.eventCode AS code,
     if(regexp_full_match(entry.eventDate, '\d{4}-\d\d-\d\d') AND entry.eventDate >= '0001',

@@ -3,7 +3,8 @@ WITH seeds AS (
     SELECT replace(application_number, '/', '') AS appl_id FROM seed_set_search WHERE application_number IS NOT NULL
 ), expanded AS (
     SELECT appl_id, count(DISTINCT examiner_id) AS n_examiners, count(DISTINCT action_id) AS n_actions
-    FROM examiner_links WHERE examiner_id IN (SELECT examiner_id FROM examiner_links JOIN seeds USING (appl_id)) GROUP BY appl_id
+    FROM examiner_links WHERE examiner_id IN (SELECT examiner_id FROM examiner_links JOIN seeds USING (appl_id))
+    GROUP BY appl_id
 ), records AS (
     SELECT appl_id, fetched_at,
         regexp_replace(case_metadata.patentPublicationIdentification.publicationNumber, '-?(\d+)-?', '-\1-') AS guid

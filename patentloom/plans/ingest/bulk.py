@@ -1,12 +1,11 @@
 """Bulk releases: typed and partitioned datasets, and refreshing a stored table from a newer release."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patentloom.functions.columns import Names
+from patentloom.functions.columns import Names, as_list
 from patentloom.functions.identifiers import series_code
 from patentloom.operators.ordering import first_per
 from patentloom.operators.partitioning import (
@@ -44,7 +43,7 @@ def bulk_table_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
-    table: str = "patent",
+    table: str | None = None,
     release: str | None = None,
     paths: Names | None = None,
     multi_line: bool = True,
@@ -55,11 +54,12 @@ def bulk_table_ingest(
 ) -> DataFrame:
     """Turn a tab-separated bulk release into a typed, partitioned dataset, and set its bad records aside.
 
-    ``table`` names the layout. The release consists of the landed ``bulk_tsv`` files, of only those whose request
-    key is ``release`` (say, a table's pre-grant version), or of the files on disk at ``paths``. Unless ``partition``
-    is given, the field with nearest to 20 distinct values is used. The dataset is returned as read back, with each
-    record's ``file_name`` and with the ``partition_column``.
+    By default all landed ``bulk_tsv`` files are read as the patent table. ``table`` names a layout, and picks the files
+    whose request key is that name, or is ``release`` (say, the table's pre-grant version). ``paths`` reads files on
+    disk instead. Unless ``partition`` is given, the field with nearest to 20 distinct values is used. The dataset is
+    returned as read back, with each record's ``file_name`` and with the ``partition_column``.
     """
+    table, release = table or "patent", release or table
     if table not in BULK_LAYOUTS:
         raise ValueError(f"unknown table {table!r}; known tables are {sorted(BULK_LAYOUTS)}")
     output, layout, name = OutputFolder(spark, out_dir, overwrite), BULK_LAYOUTS[table], release or table
@@ -98,11 +98,11 @@ def bulk_series_dataset(
 
 
 def partition_column_choice(
-    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = BULK_TABLES, target: int = TARGET_PARTITIONS
+    spark: SparkSession, data_dir: str, *, tables: Names = BULK_TABLES, target: int = TARGET_PARTITIONS
 ) -> DataFrame:
     """Count the distinct values of every column of the bulk tables, and mark the best one to partition each by."""
     inputs = Tables(spark, data_dir)
-    profiles = (distinct_counts(inputs[name]).withColumn("table_name", F.lit(name)) for name in tables)
+    profiles = (distinct_counts(inputs[name]).withColumn("table_name", F.lit(name)) for name in as_list(tables))
     by_fit = Window.partitionBy("table_name").orderBy(F.abs(F.col("distinct_values") - target), "column_no")
     return reduce(DataFrame.union, profiles).select(
         "table_name", "column_name", "distinct_values", (F.row_number().over(by_fit) == 1).alias("chosen")

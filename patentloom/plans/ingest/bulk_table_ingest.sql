@@ -1,7 +1,8 @@
 -- uses: good_bulk_records
 WITH counts AS (
     SELECT unnest([1, 2, 3, 4, 5, 6, 7]) AS place,
-        unnest(['patent_id', 'patent_type', 'patent_date', 'kind_code', 'num_claims', 'withdrawn', 'patent_title']) AS name,
+        unnest(['patent_id', 'patent_type', 'patent_date', 'kind_code', 'num_claims', 'withdrawn', 'patent_title'])
+            AS name,
         unnest([
             count(DISTINCT [patent_id]), count(DISTINCT [patent_type]), count(DISTINCT [patent_date]),
             count(DISTINCT [kind_code]), count(DISTINCT [num_claims]), count(DISTINCT [withdrawn]),

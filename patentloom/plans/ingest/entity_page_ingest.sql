@@ -1,6 +1,7 @@
 WITH readable AS (
     SELECT *, list_filter(json_keys(page), lambda k: k NOT IN ('error', 'count') AND NOT contains(k, 'total_')) AS names
-    FROM (SELECT *, if(json_valid(file_text), file_text, NULL) AS page FROM landed_files WHERE file_kind = 'entity_page')
+    FROM (SELECT *, if(json_valid(file_text), file_text, NULL) AS page FROM landed_files
+        WHERE file_kind = 'entity_page')
 ), entries AS (
     SELECT request_key, names[1] AS entity, unnest(json_extract(json_extract(page, names[1]), '$[*]')) AS entry
     FROM readable

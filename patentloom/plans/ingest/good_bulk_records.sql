@@ -1,7 +1,9 @@
+-- The well-formed records of the landed bulk files, with their place of origin.
 WITH records AS (
     SELECT file_name, landed_at, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
     FROM (
-        SELECT *, regexp_extract_all(file_text, '(?:"(?:[^"]|"")*"|[^\t\n]*)(?:\t(?:"(?:[^"]|"")*"|[^\t\n]*))*\r?(?:\n|$)') AS lines
+        SELECT *, regexp_extract_all(file_text,
+            '(?:"(?:[^"]|"")*"|[^\t\n]*)(?:\t(?:"(?:[^"]|"")*"|[^\t\n]*))*\r?(?:\n|$)') AS lines
         FROM landed_files WHERE file_kind = 'bulk_tsv'
     )
 ), split AS (

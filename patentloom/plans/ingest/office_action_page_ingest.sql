@@ -1,6 +1,7 @@
 WITH readable AS (
     SELECT *, json_extract(page, '$.response.docs[*]') AS docs
-    FROM (SELECT *, if(json_valid(file_text), file_text, NULL) AS page FROM landed_files WHERE file_kind = 'action_page')
+    FROM (SELECT *, if(json_valid(file_text), file_text, NULL) AS page FROM landed_files
+        WHERE file_kind = 'action_page')
     WHERE json_type(page, '$.response.docs') = 'ARRAY'
 ), actions AS (
     SELECT request_key, try_cast(doc ->> 'id' AS BIGINT) AS action_id, doc

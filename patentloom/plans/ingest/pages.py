@@ -1,12 +1,11 @@
 """Downloaded pages and bundles, assembled into one saved table per kind."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.functions.columns import as_list, first_entry, list_size
+from patentloom.functions.columns import Names, as_list, first_entry, list_size
 from patentloom.functions.records import record_field, record_fields
 from patentloom.operators.joins import lookup
 from patentloom.operators.ordering import first_per, number_rows
@@ -110,7 +109,7 @@ def entity_page_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
-    entities: Sequence[str] = CITATION_ENTITIES,
+    entities: Names = CITATION_ENTITIES,
     out_dir: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
@@ -118,6 +117,7 @@ def entity_page_ingest(
 
     The table has the declared fields of all ``entities``. Pages about any other entity are quarantined.
     """
+    entities = as_list(entities)
     return save_requests(
         Tables(spark, data_dir).landed("entity_page"),
         partial(json_pages.open_entity_pages, entities=entities),
@@ -146,7 +146,7 @@ def class_schedule_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
-    codes: Sequence[str] | None = None,
+    codes: Names | None = None,
     out_dir: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: inventor_sex_table, padded_locations
 WITH owners AS (
     SELECT * FROM patent_assignees WHERE sequence_no = 0 AND organization IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY patent_id ORDER BY assignee_id NULLS LAST, organization, assignee_type NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY patent_id ORDER BY assignee_id NULLS LAST, organization,
+        assignee_type NULLS LAST) = 1
 ), links AS (
     SELECT *, count(*) OVER (PARTITION BY patent_id) AS n_inventors FROM patent_inventors
 )

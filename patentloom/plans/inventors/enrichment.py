@@ -32,6 +32,13 @@ def first_organizations(patent_assignees: DataFrame) -> DataFrame:
     return first_per(firsts, "patent_id", [F.asc_nulls_last(name) for name in OWNER_COLUMNS])
 
 
+def _teams(placed_links: DataFrame, only: DataFrame | None) -> DataFrame:
+    if only is not None:
+        placed_links = lookup(placed_links, only.select(only.columns[0]), only.columns[0], "left_semi")
+    teams = placed_links.groupBy("patent_id")
+    return teams.agg(F.count("*").alias("n_inventors"), F.count_distinct("country").alias("n_countries"))
+
+
 def _merged(parts: Sequence[DataFrame], key: str, how: str) -> DataFrame:
     return reduce(lambda known, more: known.join(more, key, how), parts)
 
@@ -51,14 +58,12 @@ def enrich_links(
     Only the tables that supply a wanted column are joined. All facts with the same key are put together first, so
     the links are shuffled once by patent and once by inventor at most.
     """
-    wanted, rows = set(columns), tables["patent_inventors"]
     places = coded_places(tables).fillna(HOME_COUNTRY, ["country"]).select("location_id", *PLACE_COLUMNS)
-    facts, narrowed_by = {"patent_id": [], "inventor_id": []}, None if only is None else only.columns[0]
+    rows = lookup(tables["patent_inventors"], places, "location_id")
+    wanted, facts = set(columns), {"patent_id": [], "inventor_id": []}
     if with_teams := bool(wanted & set(TEAM_COLUMNS)):
         only = None if only is None else checkpoint(only)
-        members = rows if only is None else lookup(rows, only.select(narrowed_by), narrowed_by, "left_semi")
-        sizes = F.count("*").alias("n_inventors"), F.count_distinct("country").alias("n_countries")
-        facts["patent_id"].append(lookup(members, places, "location_id").groupBy("patent_id").agg(*sizes))
+        facts["patent_id"].append(_teams(rows, only))
     if wanted & set(PATENT_COLUMNS):
         facts["patent_id"].append(tables["patents"].select("patent_id", *PATENT_COLUMNS))
     if wanted & set(OWNER_COLUMNS):
@@ -67,9 +72,10 @@ def enrich_links(
     if sex_columns := [name for name in SEX_COLUMNS if name in wanted]:
         facts["inventor_id"].append(inventor_sexes(tables).select("inventor_id", *sex_columns))
 
+    rows = rows.where("country IS NOT NULL")
     if only is not None:
-        rows = lookup(rows, _merged([only, *facts.pop(narrowed_by)], narrowed_by, "left"), narrowed_by, "inner")
-    rows = lookup(rows, places, "location_id", "inner")
+        key = only.columns[0]
+        rows = lookup(rows, _merged([only, *facts.pop(key)], key, "left"), key, "inner")
     for key, parts in facts.items():
         if parts:
             rows = lookup(rows, _merged(parts, key, "left" if with_teams else "full"), key)

@@ -4,7 +4,8 @@ WITH names AS (
         regexp_replace(lower(coalesce(name_last, '')), '^([a-z-]{0,6}[.-])+ | +.*', '', 'g') AS last_key
     FROM inventors
 ), scored AS (
-    SELECT inventor_id, male_flag, upper(first_key[1]) || first_key[2:] AS given, upper(last_key[1]) || last_key[2:] AS family,
+    SELECT inventor_id, male_flag, upper(first_key[1]) || first_key[2:] AS given,
+        upper(last_key[1]) || last_key[2:] AS family,
         coalesce(max(prob_fem) FILTER (name_source = 'world'), 0.5) AS prob_world,
         coalesce(max(prob_fem) FILTER (name_source = 'births'), 0.5) AS prob_births,
         coalesce(max(prob_fem) FILTER (name_source = 'census'), 0.5) AS prob_census,

@@ -1,6 +1,7 @@
 -- uses: inventor_last_location, padded_locations
 WITH places AS (
-    SELECT location_id, unnest(['country', 'state', 'county']) AS place_level, unnest([country, state_fips, county_fips]) AS place
+    SELECT location_id, unnest(['country', 'state', 'county']) AS place_level,
+        unnest([country, state_fips, county_fips]) AS place
     FROM padded_locations
 ), counts AS (
     SELECT place_level, place, count(*) FILTER (name_sex = 'F') AS female, count(*) FILTER (name_sex = 'M') AS male

@@ -7,5 +7,6 @@ WITH core AS (
     FROM (SELECT a.from_state, b.from_state AS to_state FROM core a, core b)
     LEFT JOIN recent_state_move_shares USING (from_state, to_state)
 )
-SELECT *, female_pct - male_pct AS difference, median(female_pct - male_pct) OVER (PARTITION BY from_state) AS from_median
+SELECT *, female_pct - male_pct AS difference,
+    median(female_pct - male_pct) OVER (PARTITION BY from_state) AS from_median
 FROM shares

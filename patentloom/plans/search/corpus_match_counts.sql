@@ -1,2 +1,3 @@
 -- uses: corpus_matches
-SELECT source_db, count(*) AS n_documents, count(DISTINCT family_key) AS n_families FROM corpus_matches GROUP BY source_db
+SELECT source_db, count(*) AS n_documents, count(DISTINCT family_key) AS n_families FROM corpus_matches
+GROUP BY source_db

@@ -1,3 +1,4 @@
+-- The matches of the standing corpus search, before families are merged.
 -- uses: document_words
 SELECT *, coalesce('family ' || family_id, guid) AS family_key
 FROM document_words

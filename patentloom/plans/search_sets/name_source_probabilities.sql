@@ -1,3 +1,4 @@
+-- The dictionaries' probabilities as rows. A row of nulls keeps every dictionary present.
 -- uses: search_set_inventor_sexing
 SELECT appl_id || '#' || inventor_no AS row_key, sex_in_country,
     unnest(['world', 'births', 'census', 'social', 'in_country']) AS name_source,

@@ -9,5 +9,6 @@ WITH outcomes AS (
     GROUP BY measure, term, n HAVING count(*) < n OR min(term_count) < max(term_count)
 )
 SELECT measure, term,
-    (row_number() OVER (PARTITION BY measure ORDER BY round(correlation, 9) DESC, term))::INTEGER AS term_rank, correlation
+    (row_number() OVER (PARTITION BY measure ORDER BY round(correlation, 9) DESC, term))::INTEGER AS term_rank,
+    correlation
 FROM correlations QUALIFY term_rank <= 45

@@ -14,7 +14,7 @@ from patentloom.operators.records import TIMING_MEASURES, latest_fields, timing_
 from patentloom.operators.shares import with_totals
 from patentloom.operators.terms import count_terms, label_similarity, outcome_correlations, vocabulary, weigh_terms
 from patentloom.plans.search.documents import SEED_QUERY, seed_documents
-from patentloom.session import checkpoint
+from patentloom.session import checkpoint, side_by_side
 from patentloom.sources.tables import Tables
 
 
@@ -35,6 +35,12 @@ def abstract_counts(tables: Tables) -> DataFrame:
     return count_terms(_published_applications(tables, "abstract_html"), "guid", "abstract_html")
 
 
+def counted_corpus(tables: Tables) -> tuple[DataFrame, int]:
+    """The term counts as a checkpoint, for work that reads them more than once, and the number of documents."""
+    documents = _published_applications(tables)
+    return side_by_side(tables.spark, lambda: checkpoint(abstract_counts(tables)), documents.count)
+
+
 def documents_with_art_unit(tables: Tables) -> DataFrame:
     """The corpus documents whose application's latest record names an ``art_unit``."""
     units = latest_fields(tables["exam_records"], "art_unit").where("art_unit IS NOT NULL")
@@ -43,9 +49,8 @@ def documents_with_art_unit(tables: Tables) -> DataFrame:
 
 def abstract_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the document-term matrix of the abstracts, with counts and tf-idf, without function words and one-offs."""
-    tables = Tables(spark, data_dir)
-    counts = checkpoint(abstract_counts(tables))
-    return weigh_terms(counts, checkpoint(vocabulary(counts)), _published_applications(tables).count())
+    counts, n_documents = counted_corpus(Tables(spark, data_dir))
+    return weigh_terms(counts, checkpoint(vocabulary(counts)), n_documents)
 
 
 def seed_term_similarity(spark: SparkSession, data_dir: str, *, n: int = 45, query: Query = SEED_QUERY) -> DataFrame:
@@ -71,6 +76,10 @@ def _art_unit_labels(tables: Tables) -> DataFrame:
     return checkpoint(documents_with_art_unit(tables).withColumnRenamed("art_unit", "label"))
 
 
+def _labels_and_counts(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    return side_by_side(tables.spark, lambda: _art_unit_labels(tables), lambda: checkpoint(abstract_counts(tables)))
+
+
 def art_unit_top_terms(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """Characterise each art unit by the terms that correlate most with belonging to it."""
     tables = Tables(spark, data_dir)
@@ -80,8 +89,7 @@ def art_unit_top_terms(spark: SparkSession, data_dir: str, *, n: int = 10) -> Da
 
 def art_unit_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which art units the terms fail to tell apart: predict each document's unit in sample, and tabulate."""
-    tables = Tables(spark, data_dir)
-    truth, counts = _art_unit_labels(tables), checkpoint(abstract_counts(tables))
+    truth, counts = _labels_and_counts(Tables(spark, data_dir))
     predictions = fit_correlations(counts, truth, "guid").predict(counts, truth.select("guid"))
     outcomes = truth.join(predictions, "guid").selectExpr("label AS art_unit", "predicted AS predicted_unit")
     table = outcomes.groupBy("art_unit", "predicted_unit").agg(F.count("*").alias("n_documents"))
@@ -91,8 +99,7 @@ def art_unit_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def art_unit_classifier(spark: SparkSession, data_dir: str, *, new_from: str = "2019-01-01") -> DataFrame:
     """Route the documents published from ``new_from`` on to art units, by naive Bayes on the abstracts before it."""
-    tables = Tables(spark, data_dir)
-    truth, counts = _art_unit_labels(tables), checkpoint(abstract_counts(tables))
+    truth, counts = _labels_and_counts(Tables(spark, data_dir))
     is_new = F.col("date_published") >= new_from
     model, new = fit_naive_bayes(counts, truth.where(~is_new), "guid"), truth.where(is_new)
     predictions = model.predict(counts.join(new, "guid", "left_semi"), new.select("guid"))

@@ -3,12 +3,12 @@
 The same ``n_topics``, ``seed`` and input always give the same topics, so the jobs agree with one another.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.functions.columns import Names, as_list
 from patentloom.functions.statistics import comparable, pearson
 from patentloom.operators.joins import flag_matching
 from patentloom.operators.topics import (
@@ -21,7 +21,7 @@ from patentloom.operators.topics import (
     top_terms,
 )
 from patentloom.operators.vectors import DocumentVectors
-from patentloom.plans.text.terms import abstract_counts, corpus_documents, documents_with_art_unit
+from patentloom.plans.text.terms import corpus_documents, counted_corpus, documents_with_art_unit
 from patentloom.session import checkpoint, side_by_side
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables
@@ -31,18 +31,20 @@ METHODS = {"kmeans": fit_kmeans, "nmf": fit_nmf, "simple": lambda vectors, k, se
 COMPARED_MODELS = ("kmeans", "nmf")
 
 
-def _learn(tables: Tables, models: Sequence[str], n_topics: int, seed: int) -> tuple[DataFrame, list[Topics]]:
+def _learn(tables: Tables, models: Names, n_topics: int, seed: int) -> tuple[DataFrame, dict[str, Topics]]:
     """The term counts, and the models fitted to them side by side."""
+    models = as_list(models)
     if unknown := [model for model in models if model not in METHODS]:
         raise ValueError(f"unknown models {unknown}; known models are {list(METHODS)}")
-    counts = checkpoint(abstract_counts(tables))
-    vectors = DocumentVectors(counts, "guid", corpus_documents(tables).count(), max_width=2 * n_topics + 3)
-    return counts, side_by_side(tables.spark, *[partial(METHODS[model], vectors, n_topics, seed) for model in models])
+    counts, n_documents = counted_corpus(tables)
+    vectors = DocumentVectors(counts, "guid", n_documents, max_width=2 * n_topics + 3)
+    fitted = side_by_side(tables.spark, *[partial(METHODS[model], vectors, n_topics, seed) for model in models])
+    return counts, dict(zip(models, fitted))
 
 
 def _learn_and_save(tables: Tables, model: str, n_topics: int, seed: int, out_dir: str | None) -> Topics:
     """Fit one model, and save its ``loadings`` and each topic's ten ``top_terms``."""
-    _, (topics,) = _learn(tables, [model], n_topics, seed)
+    topics = _learn(tables, model, n_topics, seed)[1][model]
     output = OutputFolder(tables.spark, out_dir).for_request(f"{model}_topics", n_topics=n_topics, seed=seed)
     loadings = topics.loadings()
     side_by_side(
@@ -81,16 +83,16 @@ def simple_term_topics(
     return top_terms(topics.loadings(), n_terms).select("topic", "term", "term_rank", "loading")
 
 
-def _scores(tables: Tables, documents: DataFrame, models: Sequence[str], n_topics: int, seed: int) -> DataFrame:
+def _scores(tables: Tables, documents: DataFrame, models: Names, n_topics: int, seed: int) -> DataFrame:
     counts, fitted = _learn(tables, models, n_topics, seed)
-    return score_documents(counts, documents, "guid", dict(zip(models, fitted)))
+    return score_documents(counts, documents, "guid", fitted)
 
 
 def topic_document_scores(
     spark: SparkSession,
     data_dir: str,
     *,
-    models: Sequence[str] = COMPARED_MODELS,
+    models: Names = COMPARED_MODELS,
     n_topics: int = N_TOPICS,
     seed: int = 0,
 ) -> DataFrame:
@@ -103,13 +105,15 @@ def topic_set_similarity(
     spark: SparkSession,
     data_dir: str,
     *,
-    models: Sequence[str] = COMPARED_MODELS,
+    models: Names = COMPARED_MODELS,
     shown_from: float = 0.1,
     n_topics: int = N_TOPICS,
     seed: int = 0,
 ) -> DataFrame:
     """Compare the topics of two models by the correlation of their loadings; ``shown`` has zeros for the weak ones."""
-    _, (first, second) = _learn(Tables(spark, data_dir), models, n_topics, seed)
+    if len(as_list(models)) != 2 or models[0] == models[1]:
+        raise ValueError(f"exactly two different models are needed, not {models!r}")
+    first, second = _learn(Tables(spark, data_dir), models, n_topics, seed)[1].values()
     shown = F.when(F.abs("correlation") < shown_from, 0.0).otherwise(F.col("correlation"))
     similarity = first.similarity(second).toDF(*[f"{model}_topic" for model in models], "correlation")
     return similarity.withColumn("shown", shown)
@@ -119,7 +123,7 @@ def topic_trends_by_art_unit(
     spark: SparkSession,
     data_dir: str,
     *,
-    models: Sequence[str] = COMPARED_MODELS,
+    models: Names = COMPARED_MODELS,
     focal_above: float = 0.4,
     n_topics: int = N_TOPICS,
     seed: int = 0,

@@ -13,7 +13,8 @@ from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType
 from patentloom.functions.columns import Names, as_list
 from patentloom.functions.parsing import whole_number
 
-COLUMNAR_FORMATS = ("parquet", "orc")
+COLUMNAR_FORMATS = ("parquet", "parquet.gz", "parquet.zst", "orc", "orc.zst")
+FILE_FORMATS = (*COLUMNAR_FORMATS, *(name + end for name in ("json", "csv", "tsv") for end in ("", ".gz", ".bz2")))
 
 _CODECS = {"gz": "gzip", "bz2": "bzip2", "zst": "zstd"}
 _MICROSECONDS = {
@@ -26,7 +27,6 @@ _CSV_WRITE = {**_CSV, **_MICROSECONDS, "ignoreLeadingWhiteSpace": "false", "igno
 # empty too, so it gets two Unicode noncharacters, which no text holds.
 _CSV_READ = {**_CSV, "multiLine": "true", "nullValue": "\ufdd0\ufdd1"}
 
-# For each format: Spark's data source, the options for writing, and the options for reading.
 _FORMATS = {
     "parquet": ("parquet", {}, {}),
     "orc": ("orc", {}, {}),
@@ -36,10 +36,11 @@ _FORMATS = {
 }
 
 
-def _settings(file_format: str) -> tuple[str, dict, dict]:
+def format_settings(file_format: str) -> tuple[str, dict, dict]:
+    """A format's data source with its options for writing and for reading. An unknown format is refused."""
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"unknown format {file_format!r}; known formats are {list(FILE_FORMATS)}")
     name, _, suffix = file_format.partition(".")
-    if name not in _FORMATS or (suffix and suffix not in _CODECS):
-        raise ValueError(f"unknown format {file_format!r}; use one of {list(_FORMATS)}, with one of {list(_CODECS)}")
     source, writing, reading = _FORMATS[name]
     return source, {**writing, "compression": _CODECS[suffix]} if suffix else writing, reading
 
@@ -61,7 +62,7 @@ def flatten_nested(rows: DataFrame) -> DataFrame:
 
 def write_files(df: DataFrame, path: str, file_format: str = "parquet", partition_by: Names = ()) -> None:
     """Write a new folder of files, with a subfolder per value of ``partition_by``. An existing path is refused."""
-    source, options, _ = _settings(file_format)
+    source, options, _ = format_settings(file_format)
     df.write.save(path, source, "errorifexists", as_list(partition_by), **options)
 
 
@@ -69,7 +70,7 @@ def read_files(
     spark: SparkSession, paths: Names, schema: StructType | str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Read files, or a partitioned folder of them, with the columns in the order of ``schema``."""
-    source, _, defaults = _settings(file_format)
+    source, _, defaults = format_settings(file_format)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = spark.read.load(as_list(paths), source, schema, **{**defaults, **options})
     return rows.selectExpr(*[f"`{name}`" for name in schema.names])

@@ -38,12 +38,20 @@ def request_hash(request: Mapping) -> str:
     return hashlib.sha256(json.dumps(request, sort_keys=True, default=plain).encode()).hexdigest()[:24]
 
 
+def _merged(rows: DataFrame, merge: Mapping[str, str]) -> DataFrame:
+    if not merge:
+        return rows
+    aggregates = [F.expr(aggregate).alias(name) for name, aggregate in merge.items()]
+    return rows.groupBy(*rows.drop(*merge).columns).agg(*aggregates).select(*rows.columns)
+
+
 class SavedTable:
     """A table in a folder of any file system that Spark can write to.
 
     ``file_format`` and ``partition_by`` apply when the table is created or replaced; appends follow the layout
-    that it has. ``combine`` makes it a keyed table: a function that reduces rows to one per key, such as a sum
-    or the newest row. Appends then act as upserts, at a cost that follows the new rows rather than the table.
+    that it has. ``merge`` makes it a keyed table. It maps the value columns to SQL aggregates, such as a sum or the
+    newest value, and the other columns are the key. Appends then act as upserts for every reader, at a cost that
+    follows the new rows rather than the table.
     """
 
     def __init__(
@@ -52,12 +60,11 @@ class SavedTable:
         path: str,
         file_format: str = "parquet",
         partition_by: Names = (),
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._layout = {"format": file_format, "partition_by": as_list(partition_by)}
-        self._combine = combine or (lambda rows: rows)
+        self._layout = {"format": file_format, "partition_by": as_list(partition_by), "merge": dict(merge or {})}
 
     def exists(self) -> bool:
         """Whether a complete version of the table has been saved."""
@@ -81,8 +88,12 @@ class SavedTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream passes its ``batch_id``, so that a batch replayed after a restart counts once."""
         state = self._state() or self._new_state(rows)
-        if batch_id is None or batch_id > state["batch_id"]:
-            self._add(state if batch_id is None else {**state, "batch_id": batch_id}, rows)
+        if batch_id is None:
+            self._add(state, rows)
+        elif batch_id > state["batch_id"]:
+            self._add({**state, "batch_id": batch_id}, rows)
+        elif batch_id < state["batch_id"]:
+            raise RuntimeError(f"the table at {self.path} is ahead of its stream, whose progress must have been lost")
 
     def read_or_build(self, build: Callable[[], DataFrame], overwrite: bool = False) -> DataFrame:
         """The saved table, built first if there is no complete one or ``overwrite`` is asked."""
@@ -117,18 +128,17 @@ class SavedTable:
         return sorted(f"{self.path}/{name}" for name in names if name not in live)
 
     def _new_state(self, rows: DataFrame) -> dict:
-        schema = self._combine(rows).schema.jsonValue()
-        return {**self._layout, "schema": schema, "writes": {}, "batch_id": -1, "version": 0}
+        return {**self._layout, "schema": rows.schema.jsonValue(), "writes": {}, "batch_id": -1, "version": 0}
 
     def _read(self, state: dict, writes: list[str]) -> DataFrame:
         paths, schema = [f"{self.path}/{name}" for name in writes], StructType.fromJson(state["schema"])
         if len(paths) == 1:
             return read_files(self.spark, paths, schema, state["format"])
-        return self._combine(read_files(self.spark, paths, schema, state["format"], basePath=self.path))
+        return _merged(read_files(self.spark, paths, schema, state["format"], basePath=self.path), state["merge"])
 
     def _keys(self, state: dict, key: list[str]) -> DataFrame:
         """The saved keys. Text formats keep them in Parquet too, so that no write is parsed for them twice."""
-        if state["format"].startswith(COLUMNAR_FORMATS):
+        if state["format"] in COLUMNAR_FORMATS:
             return self._read(state, list(state["writes"])).select(*key)
 
         def keys_of(write: str) -> DataFrame:
@@ -138,7 +148,7 @@ class SavedTable:
         return reduce(DataFrame.union, map(keys_of, state["writes"]))
 
     def _add(self, state: dict, rows: DataFrame) -> None:
-        writes = {**state["writes"], **self._write(state, self._combine(rows))}
+        writes = {**state["writes"], **self._write(state, _merged(rows, state["merge"]))}
         if len(writes) > MAX_WRITES:
             smallest = sorted(writes, key=writes.get)[: MAX_WRITES // 2 + 1]
             merged = self._write(state, self._read(state, smallest))
@@ -214,9 +224,9 @@ class OutputFolder:
         """A subfolder that only this request uses, so that other parameters never get its results."""
         return OutputFolder(self.spark, f"{self.path}/{name}/{request_hash(request)}", self.overwrite)
 
-    def table(self, name: str, file_format: str = "parquet", partition_by: Names = (), combine=None) -> SavedTable:
+    def table(self, name: str, file_format: str = "parquet", partition_by: Names = (), merge=None) -> SavedTable:
         """The saved table of this name, whether or not it exists yet."""
-        return SavedTable(self.spark, f"{self.path}/{name}", file_format, partition_by, combine)
+        return SavedTable(self.spark, f"{self.path}/{name}", file_format, partition_by, merge)
 
     def keep(
         self, name: str, build: Callable[[], DataFrame], file_format: str = "parquet", partition_by: Names = ()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.identifiers import is_document_id
 from patentloom.functions.letters import examined_application, examiner_id
 from patentloom.functions.records import record_fields
-from patentloom.operators.class_matrix import add_cells, class_matrix
+from patentloom.operators.class_matrix import class_matrix
 from patentloom.operators.documents import flatten_documents
 from patentloom.operators.records import latest_snapshots, with_timing
 from patentloom.plans.examination.records import TIMING_FEATURES
@@ -73,25 +73,17 @@ def stream_exam_timing_upsert(
     every: str | None = None,
 ) -> DataFrame:
     """Keep every application's status and timing current. A snapshot counts only if it is newer than the stored one."""
-    current = OutputFolder(spark, out_dir).table("current_timing", combine=latest_snapshots)
+    newest = {name: f"max_by({name}, fetched_at)" for name in ("fetched_at", "status", *TIMING_FEATURES)}
+    current = OutputFolder(spark, out_dir).table("current_timing", merge=newest)
 
     def take_batch(batch: DataFrame, batch_id: int | None) -> None:
-        timed = with_timing(latest_snapshots(batch))
-        current.append(timed.select("appl_id", "fetched_at", "status", *TIMING_FEATURES), batch_id)
+        current.append(with_timing(latest_snapshots(batch)).select("appl_id", *newest), batch_id)
 
     records = Tables(spark, data_dir).stream("exam_records", files_per_batch)
     snapshots = records.select("appl_id", "fetched_at", *record_fields("status", "history"))
     return follow(snapshots, take_batch, current, every)
 
 
-def _add_caseloads(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("examiner_id", "action_year").agg(
-        F.sum("n_actions").alias("n_actions"),
-        F.sum("n_applications").alias("n_applications"),
-        F.max("last_submitted_at").alias("last_submitted_at"),
-    )
-
-
 def stream_examiner_caseload(
     spark: SparkSession,
     data_dir: str,
@@ -107,15 +99,20 @@ def stream_examiner_caseload(
     order, a stop between the two would make a replayed batch look as if it had been counted.
     """
     output = OutputFolder(spark, out_dir)
-    caseloads, ledger = output.table("caseloads", combine=_add_caseloads), output.table("caseloads_ledger")
+    totals = {
+        "n_actions": "sum(n_actions)",
+        "n_applications": "sum(n_applications)",
+        "last_submitted_at": "max(last_submitted_at)",
+    }
+    caseloads, ledger = output.table("caseloads", merge=totals), output.table("caseloads_ledger")
     fact = ["examiner_id", "action_year", "is_action", "fact_id"]
 
     def take_batch(batch: DataFrame, batch_id: int | None) -> None:
         facts = batch.selectExpr("*", "stack(2, true, string(action_id), false, appl_id) AS (is_action, fact_id)")
         facts = facts.where("fact_id IS NOT NULL").groupBy(*fact).agg(F.max("submitted_at").alias("last_submitted_at"))
         new = checkpoint(ledger.unseen(facts, fact))
-        increments = new.selectExpr("*", "int(is_action) AS n_actions", "int(NOT is_action) AS n_applications")
-        caseloads.append(increments, batch_id)
+        increments = new.selectExpr("*", "bigint(is_action) AS n_actions", "bigint(NOT is_action) AS n_applications")
+        caseloads.append(increments.select("examiner_id", "action_year", *totals), batch_id)
         ledger.append(new.select(*fact), batch_id)
 
     actions = Tables(spark, data_dir).stream("office_actions", files_per_batch)
@@ -138,7 +135,8 @@ def stream_class_matrix(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the patent-by-class matrices current, adding every arriving assignment to its cell exactly once."""
-    matrices = OutputFolder(spark, out_dir).table("streamed_class_matrices", partition_by="scheme", combine=add_cells)
+    summed = {"cell_value": "sum(cell_value)"}
+    matrices = OutputFolder(spark, out_dir).table("streamed_class_matrices", partition_by="scheme", merge=summed)
 
     def take_batch(batch: DataFrame, batch_id: int | None) -> None:
         matrices.append(class_matrix(batch, "class_id", within="scheme"), batch_id)

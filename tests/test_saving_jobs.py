@@ -181,7 +181,7 @@ def test_action_pages_can_be_sliced_in_the_order_listed(spark, tmp_path):
 def test_other_entities_can_be_ingested_and_unknown_ones_are_refused(spark, tmp_path):
     page = '{"count":1,"nber_categories":[{"nber_category_id":1,"nber_category_title":"Chemical"}]}'
     data_dir = write_tables(tmp_path, landed_files=landed("entity_page", "r", page))
-    categories = ingest.entity_page_ingest(spark, data_dir, entities=["nber_categories"])
+    categories = ingest.entity_page_ingest(spark, data_dir, entities="nber_categories")
     assert rows_of(categories) == [("r", "nber_categories", "1", "Chemical")]
     with pytest.raises(ValueError, match="unknown entities"):
         ingest.entity_page_ingest(spark, data_dir, entities=["lawyers"])

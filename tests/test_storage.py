@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from patentloom.operators.class_matrix import add_cells, class_matrix
+from patentloom.operators.class_matrix import class_matrix
 from patentloom.session import fresh_folder, shared_folder
 from patentloom.sources import files, store
 from patentloom.sources.delimited import BACKSLASHED, QUOTED, read_backslashed, read_release
@@ -70,10 +70,12 @@ def test_overwriting_deletes_nothing_and_spares_running_readers(spark, tmp_path)
 
 def test_a_keyed_table_counts_each_batch_once_and_keeps_its_writes_few(spark, out_dir, monkeypatch):
     monkeypatch.setattr(store, "MAX_WRITES", 3)
-    table = SavedTable(spark, out_dir, combine=add_cells)
+    table = SavedTable(spark, out_dir, merge={"cell_value": "sum(cell_value)"})
     for batch_id in [0, 1, 1, 2, 3, 3, 4, 5]:
         table.append(spark.range(batch_id + 1).selectExpr("id", "1L AS cell_value"), batch_id)
-    assert rows_of(table.read()) == [(n, 6 - n) for n in range(6)]
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        table.append(table.read(), batch_id=0)
+    assert rows_of(SavedTable(spark, out_dir).read()) == [(n, 6 - n) for n in range(6)]
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
 
 
@@ -86,17 +88,20 @@ def test_saved_json_is_parsed_for_its_keys_only_once(spark, out_dir):
     assert all(name.endswith(".parquet") for name in unseen.inputFiles())
 
 
-def test_other_columns_and_a_second_writer_are_refused(spark, out_dir):
-    def meanwhile(rows):
-        SavedTable(spark, out_dir).append(spark.range(1))
-        return rows
+def test_other_columns_and_a_second_writer_are_refused(spark, out_dir, monkeypatch):
+    table, rival = SavedTable(spark, out_dir), SavedTable(spark, out_dir)
 
-    SavedTable(spark, out_dir).append(spark.range(1))
+    def overtaken(state, rows):
+        rival.append(spark.range(1))
+        return rival._write(state, rows)
+
+    table.append(spark.range(1))
     with pytest.raises(ValueError, match="holds"):
-        SavedTable(spark, out_dir).append(spark.range(1).toDF("other"))
+        table.append(spark.range(1).toDF("other"))
+    monkeypatch.setattr(table, "_write", overtaken)
     with pytest.raises(RuntimeError, match="another job"):
-        SavedTable(spark, out_dir, combine=meanwhile).append(spark.range(9))
-    assert SavedTable(spark, out_dir).read().count() == 2
+        table.append(spark.range(9))
+    assert table.read().count() == 2
 
 
 def test_requests_are_named_by_content():

@@ -13,6 +13,8 @@ from patentloom.operators.ordering import number_rows
 # name, the first of these columns that the table has is taken.
 CLASS_COLUMNS = {"wip": "field_id", "cpc": "group_id", "ipc": "section", "nbe": "subcategory_id", "usp": "mainclass_id"}
 RANK_COLUMNS = ("sequence", "sequence_no")
+# Dense rows up to this wide are built by one compiled expression per class, which is faster than a loop over them.
+COMPILED_WIDTH = 500
 
 
 def infer_class_column(columns: Sequence[str], table_name: str = "") -> str:
@@ -64,10 +66,13 @@ def matrix_columns(cells: DataFrame) -> DataFrame:
 def dense_matrix(cells: DataFrame, document_column: str = "patent_id") -> DataFrame:
     """One row per document, with an entry in ``cell_values`` for each of :func:`matrix_columns`."""
     columns = broadcast_if_small(matrix_columns(cells))
-    entries = "map_from_entries(collect_list(struct(column_no, cell_value))) AS entries"
-    filled = f"transform(sequence(1L, {columns.count()}L), no -> coalesce(entries[no], 0L)) AS cell_values"
-    rows = lookup(cells, columns, "class_id", "inner").groupBy(document_column).agg(F.expr(entries))
-    return rows.selectExpr(f"`{document_column}`", filled)
+    width, entries = columns.count(), F.expr("map_from_entries(collect_list(struct(column_no, cell_value))) AS entries")
+    if 0 < width <= COMPILED_WIDTH:
+        values = f"array({', '.join(f'coalesce(entries[{no}L], 0L)' for no in range(1, width + 1))})"
+    else:
+        values = f"transform(sequence(1L, {width}L), no -> coalesce(entries[no], 0L))"
+    rows = lookup(cells, columns, "class_id", "inner").groupBy(document_column).agg(entries)
+    return rows.selectExpr(f"`{document_column}`", f"{values} AS cell_values")
 
 
 def class_memberships(patent_classes: DataFrame, *schemes: str) -> DataFrame:

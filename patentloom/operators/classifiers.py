@@ -37,22 +37,27 @@ class LinearModel:
         return grid.withColumn("loading", F.expr("term_factor * label_factor + coalesce(extra, 0)"))
 
     def scores(self, counts: DataFrame, documents: DataFrame, block_size: int = LABELS_PER_BLOCK) -> DataFrame:
-        """For each key in ``documents``, rows whose arrays ``scores`` hold every ``label`` with its ``score``."""
+        """For each key in ``documents`` and each block of sorted ``labels``, the document's ``scores`` for them."""
         (key,) = documents.columns
         slots = number_rows(self.labels, ["label"], "slot").withColumn("block", F.expr(f"(slot - 1) div {block_size}"))
         vector = F.expr("sort_array(collect_list(struct(slot, loading))).loading AS vector")
         vectors = broadcast_if_small(checkpoint(self.loadings(slots).groupBy("term", "block").agg(vector)))
         products = dot_products(counts, vectors, "term", "term_count", [key, "block"], min(slots.count(), block_size))
-        blocks = slots.groupBy("block").agg(F.expr("sort_array(collect_list(struct(slot, label, bias))) AS labels"))
-        scored = along_axis(documents, blocks).join(products, [key, "block"], "left")
-        score = "named_struct('label', entry.label, 'score', entry.bias + coalesce(get(products, index), 0))"
-        return scored.selectExpr(f"`{key}`", f"transform(labels, (entry, index) -> {score}) AS scores")
+        blocks = slots.groupBy("block").agg(F.expr("sort_array(collect_list(struct(slot, label, bias))) AS slots"))
+        scored = along_axis(documents, blocks.selectExpr("block", "slots.label AS labels", "slots.bias AS biases"))
+        scores = "coalesce(zip_with(biases, products, (bias, product) -> bias + product), biases) AS scores"
+        return scored.join(products, [key, "block"], "left").selectExpr(f"`{key}`", "labels", scores)
 
     def predict(self, counts: DataFrame, documents: DataFrame, block_size: int = LABELS_PER_BLOCK) -> DataFrame:
         """For each key in ``documents``, the label with the greatest score (``predicted``); the smallest on ties."""
-        ranked = F.transform("scores", lambda s: F.struct(-comparable(s["score"]), s["label"].alias("label")))
-        best = F.min(F.array_min(ranked))["label"].alias("predicted")
-        return self.scores(counts, documents, block_size).groupBy(*documents.columns).agg(best)
+        winner = "element_at(labels, int(array_position(scores, array_max(scores)))) AS label"
+        return (
+            self.scores(counts, documents, block_size)
+            .withColumn("scores", F.transform("scores", comparable))
+            .selectExpr(*documents.columns, "array_max(scores) AS score", winner)
+            .groupBy(*documents.columns)
+            .agg(F.expr("min_by(label, struct(-score, label)) AS predicted"))
+        )
 
 
 def _label_sizes(truth: DataFrame) -> tuple[DataFrame, int]:

@@ -11,6 +11,8 @@ from patentloom.functions.columns import Names, as_list
 # A table whose measured size is at most this many bytes may be broadcast; 0 allows none.
 BROADCAST_LIMIT_SETTING = "spark.patentloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
+# The bytes that a row takes in a hash table beyond its values.
+_ROW_OVERHEAD = 64
 
 
 def _bytes_of(field: StructField) -> str:
@@ -23,7 +25,8 @@ def _bytes_of(field: StructField) -> str:
 
 def measured_bytes(table: DataFrame) -> int:
     """About how much memory the table takes as the hashed side of a join. This reads it once."""
-    return table.selectExpr(f"sum(24L + {' + '.join(map(_bytes_of, table.schema))})").first()[0] or 0
+    row_size = " + ".join([f"{_ROW_OVERHEAD}L", *map(_bytes_of, table.schema)])
+    return table.selectExpr(f"sum({row_size})").first()[0] or 0
 
 
 def may_broadcast(table: DataFrame, size: int | None = None) -> bool:

@@ -32,8 +32,8 @@ def score_name_origins(people: DataFrame, examples: DataFrame, origins: Sequence
     names = people.select("name").distinct()
     odds = (
         model.scores(_letter_counts(names), names, block_size=len(origins))
-        .selectExpr("name", "scores.label", "transform(scores, s -> exp(s.score - array_max(scores.score))) AS odds")
-        .selectExpr("name", "map_from_arrays(label, odds) AS odds_of", "aggregate(odds, 0D, (a, b) -> a + b) AS total")
+        .selectExpr("name", "labels", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
+        .selectExpr("name", "map_from_arrays(labels, odds) AS odds_of", "aggregate(odds, 0D, (a, b) -> a + b) AS total")
     )
     shares = {f"prob_{name}": F.coalesce(F.col("odds_of")[name], F.lit(0.0)) / F.col("total") for name in origins}
     return lookup(people, odds.withColumns(shares).select("name", *shares), "name").drop("name")

@@ -8,7 +8,7 @@ from patentloom.operators.joins import lookup
 from patentloom.operators.links import count_partners
 from patentloom.operators.ordering import first_per
 from patentloom.plans.ingest.pages import CITATION_ENTITIES
-from patentloom.session import checkpoint
+from patentloom.session import checkpoint, side_by_side
 from patentloom.sources.json_pages import entity_rows, open_entity_pages
 from patentloom.sources.tables import Tables
 
@@ -27,14 +27,16 @@ def _dated(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _activity(tables: Tables, entity: str, partner: str) -> DataFrame:
-    links = _links(tables, entity)
-    partners = count_partners(links, _links(tables, partner), "patent_id", f"num_{partner}s")
+    links, partner_links = side_by_side(
+        tables.spark, lambda: checkpoint(_links(tables, entity)), lambda: checkpoint(_links(tables, partner))
+    )
+    partners = count_partners(links, partner_links, "patent_id", f"num_{partner}s")
     careers = _dated(links, tables).groupBy(f"{entity}_id")
     return careers.agg(
         F.expr("count(*) AS num_patents"),
         F.expr("min(patent_date) AS first_seen_date"),
         F.expr("max(patent_date) AS last_seen_date"),
-        F.expr("size(collect_set(year(patent_date))) AS years_active"),
+        F.expr("int(count(DISTINCT year(patent_date))) AS years_active"),
     ).join(partners, f"{entity}_id", "left")
 
 

@@ -73,7 +73,8 @@ def labelled(cluster):
 
 def scores_of(model, counts, truth) -> np.ndarray:
     blocks = model.scores(counts, truth.select("doc"), block_size=2)
-    return np.reshape([score for *_, score in rows_of(blocks.selectExpr("doc", "inline(scores)"))], (60, 5))
+    scores = rows_of(blocks.selectExpr("doc", "inline(arrays_zip(labels, scores))"))
+    return np.reshape([score for *_, score in scores], (60, 5))
 
 
 def test_correlation_model_in_several_blocks_equals_the_dense_one(labelled):

@@ -185,6 +185,11 @@ def test_class_matrix_in_sparse_and_dense_form(cluster):
         class_matrix(table, "class", rank_column="rank")
 
 
+def test_a_very_wide_matrix_in_dense_form(spark):
+    cells = spark.range(600).selectExpr("id % 2 AS patent_id", "id AS class_id", "id + 1 AS cell_value")
+    assert rows_of(dense_matrix(cells)) == [(row, [(n + 1) * (n % 2 == row) for n in range(600)]) for row in (0, 1)]
+
+
 def test_the_class_column_follows_from_the_table_name_or_its_columns():
     assert infer_class_column(["group_id", "section"], "ipcr") == "section"
     assert infer_class_column(["section", "group_id"], "mine") == "group_id"

@@ -45,7 +45,7 @@ class LinearModel:
         products = dot_products(counts, vectors, "term", "term_count", [key, "block"], min(slots.count(), block_size))
         blocks = slots.groupBy("block").agg(F.expr("sort_array(collect_list(struct(slot, label, bias))) AS slots"))
         scored = along_axis(documents, blocks.selectExpr("block", "slots.label AS labels", "slots.bias AS biases"))
-        scores = "coalesce(zip_with(biases, products, (bias, product) -> bias + product), biases) AS scores"
+        scores = "transform(biases, (bias, index) -> bias + coalesce(get(products, index), 0)) AS scores"
         return scored.join(products, [key, "block"], "left").selectExpr(f"`{key}`", "labels", scores)
 
     def predict(self, counts: DataFrame, documents: DataFrame, block_size: int = LABELS_PER_BLOCK) -> DataFrame:

@@ -9,8 +9,9 @@ from patentloom.functions.text import squeeze
 FEMALE, MALE, UNDETERMINED = "F", "M", "U"
 EVEN_ODDS = 0.5
 
-# What a name loses before it is looked up: leading initials and particles, and all words after the first.
-NAME_EXTRAS = r"^([a-z-]{0,6}[.-])+ | +.*"
+# What a name loses before it is looked up: leading initials and particles, and all words after the first. The
+# repetition never backtracks, so no name can exhaust the stack.
+NAME_EXTRAS = r"^(?:[a-z]{0,6}[.-])++ | +.*"
 
 
 def name_key(name: ColumnLike) -> Column:

@@ -18,7 +18,8 @@ DOCUMENT_MARKERS = (
 
 def strip_tags(html: ColumnLike) -> Column:
     """The text with a space in place of every ``<...>`` tag."""
-    return F.regexp_replace(html, TAG, " ")
+    # A "<" that is never closed ends the search. Otherwise each later one would scan the rest of the text again.
+    return F.regexp_replace(html, rf"(?s){TAG}|(<.*+)", " $1")
 
 
 def words(text: ColumnLike) -> Column:

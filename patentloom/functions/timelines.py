@@ -34,7 +34,7 @@ DEFAULT_SPANS = {
 
 _CODE = r"(?:[\w/=]|\\\.)+\$?"
 _PLAIN_CODES = re.compile(rf"\^(?:({_CODE})|\(({_CODE}(?:\|{_CODE})*)\))")
-_EMPTY_QUEUE = "CAST(struct(array(), array()) AS struct<waiting: array<int>, paired: array<array<int>>>)"
+_NO_PAIRS = "CAST(array() AS array<array<int>>)"
 
 
 def timeline(history: ColumnLike) -> Column:
@@ -68,32 +68,56 @@ def _signals(events: Column, span: Span) -> Column:
     return F.array_compact(F.transform(events["code"], signal))
 
 
+def _queue(arrived: Column, gone: Column, pairs: Column) -> Column:
+    """How many starts have arrived and are gone, and the pairs so far: a start's number, and its end's index."""
+    return F.struct(arrived.alias("arrived"), gone.alias("gone"), pairs.alias("pairs"))
+
+
 def _serve(queue: Column, signal: Column) -> Column:
     """Starts wait in a queue: an end takes the one that has waited longest, and a stop sends them all away."""
-    waiting, paired, index, stop = queue["waiting"], queue["paired"], signal["index"], signal["stop"]
-    length = F.size(waiting)
-    closes = signal["end"] & ~stop & (length > 0)
-    left = F.when(stop, F.slice(waiting, 1, 0)).when(closes, F.slice(waiting, 2, length)).otherwise(waiting)
-    return F.struct(
-        F.when(signal["start"], F.concat(left, F.array(index))).otherwise(left).alias("waiting"),
-        F.when(closes, F.concat(paired, F.array(F.array(waiting[0], index)))).otherwise(paired).alias("paired"),
+    arrived, gone, pairs, stop = queue["arrived"], queue["gone"], queue["pairs"], signal["stop"]
+    closes = signal["end"] & ~stop & (gone < arrived)
+    return _queue(
+        F.when(signal["start"], arrived + 1).otherwise(arrived),
+        F.when(stop, arrived).when(closes, gone + 1).otherwise(gone),
+        F.when(closes, F.concat(pairs, F.array(F.array(gone, signal["index"])))).otherwise(pairs),
     )
 
 
+def _serve_all(signals: Column) -> Column:
+    """The pairs of all signals. Spark copies the state of a fold at every step, so long histories go chunk by chunk."""
+    n_signals, no_pairs = F.array_size(signals), F.expr(_NO_PAIRS)
+    chunk_size = F.sqrt(n_signals).cast("int") + 32
+
+    def serve_chunk(before: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.slice(signals, first, chunk_size),
+            _queue(before["arrived"], before["gone"], no_pairs),
+            _serve,
+            lambda after: _queue(after["arrived"], after["gone"], F.concat(before["pairs"], after["pairs"])),
+        )
+
+    firsts = F.sequence(F.lit(1), n_signals + 1, chunk_size)
+    return F.aggregate(firsts, _queue(F.lit(0), F.lit(0), no_pairs), serve_chunk)["pairs"]
+
+
 def _pairs(events: Column, signals: Column) -> Column:
-    def describe(pair: Column) -> Column:
-        start, end, length = events[pair[0]], events[pair[1]], F.size(events)
+    def describe(first: Column, last: Column) -> Column:
+        start, end, length = events[first], events[last], F.size(events)
         return F.struct(
-            (length - pair[0]).alias("start_pos"),
+            (length - first).alias("start_pos"),
             start["date"].alias("start_date"),
             start["code"].alias("start_event"),
-            (length - pair[1]).alias("end_pos"),
+            (length - last).alias("end_pos"),
             end["date"].alias("end_date"),
             end["code"].alias("end_event"),
             F.datediff(end["date"], start["date"]).alias("days"),
         )
 
-    return F.transform(F.aggregate(signals, F.expr(_EMPTY_QUEUE), _serve)["paired"], describe)
+    def describe_all(starts: Column) -> Column:
+        return F.transform(_serve_all(signals), lambda pair: describe(starts[pair[0]], pair[1]))
+
+    return let(F.filter(signals, lambda signal: signal["start"])["index"], describe_all)
 
 
 def span_pairs(history: ColumnLike, spans: Mapping[str, Span] = DEFAULT_SPANS) -> Column:

@@ -84,6 +84,12 @@ def test_random_sign_offs_give_the_name_that_the_plain_patterns_give(spark):
     assert evaluate(spark, letters.signed_name("x"), bodies) == expected
 
 
+def test_leading_initials_may_hold_hyphens_and_be_of_any_number(spark):
+    rng = random.Random(11)
+    given = ["".join(rng.choices("aaaab.- ", k=rng.randrange(20))) for _ in range(5000)] + ["a." * 50_000 + " x"]
+    assert evaluate(spark, names.name_key("x"), given) == [re.sub("^([a-z-]{0,6}[.-])+ | +.*", "", x) for x in given]
+
+
 def test_sex_labels(spark):
     assert evaluate(spark, names.sex_from_probability("x"), [0.51, 0.5, 0.0, None], "double") == list("FUMU")
     assert evaluate(spark, names.probability_from_male_flag("x"), [0, 1, 2, None], "int") == [1.0, 0.0, 0.5, 0.5]

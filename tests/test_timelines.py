@@ -39,6 +39,7 @@ def test_random_histories_pair_as_defined(spark, spans):
     rng = random.Random(1)
     days = ["bad", *(str(date(2020, 2, 25) + timedelta(n)) for n in range(12))]
     histories = [[(rng.choice(days), rng.choice(CODES)) for _ in range(rng.randrange(40))] for _ in range(1500)]
+    histories += [[(rng.choice(days), rng.choice(["FWDX", "CTNF"] * 9 + CODES)) for _ in range(300)] for _ in range(5)]
     expected = [
         (index, name, *pair)
         for index, history in enumerate(histories)
@@ -58,14 +59,14 @@ def test_a_table_of_events_can_be_timed(spark):
 
 
 def test_missing_and_very_long_histories_are_summarised(spark):
-    long = [("2020-01-01", "FWDX")] * 5000 + [("2020-01-03", "CTNF")] * 4999 + [("2020-01-04", "N/=.")]
+    long = [("2020-01-01", "FWDX")] * 50_000 + [("2020-01-03", "CTNF")] * 49_999 + [("2020-01-04", "N/=.")]
     histories = spark.createDataFrame([(1, None), (2, []), (3, [None]), (4, long)], HISTORIES)
     nothing = (None, None, None, None, 0, False)
     assert rows_of(with_timing(histories)) == [
         (1, *nothing),
         (2, *nothing),
         (3, *nothing),
-        (4, None, None, 2, pytest.approx(2.0002), 5000, True),
+        (4, None, None, 2, pytest.approx(2.00002), 50_000, True),
     ]
 
 

@@ -108,7 +108,7 @@ def fit_kmeans(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0
     mean. No cluster is empty, and there are fewer than ``k`` only if there are fewer distinct documents.
 
     Assignments are never stored. The matrix has the centres by which the documents were assigned and, beside them,
-    the means that resulted, so that one pass can redo the assignment, judge it, and make the next one.
+    the means that resulted, so that one pass can redo the assignment, check it, and make the next one.
     """
     seeds = vectors.draw(k, seed)
     k = len(seeds)

@@ -7,7 +7,7 @@ from patentloom.functions.criteria import Query
 from patentloom.functions.identifiers import application_id, document_id
 from patentloom.functions.records import record_field
 from patentloom.operators.actions import actions_of, linked_actions
-from patentloom.operators.joins import flag_matching, lookup
+from patentloom.operators.joins import fetch, flag_matching, lookup
 from patentloom.operators.links import distances_from
 from patentloom.operators.records import records_of
 from patentloom.plans.cohorts.active import ACTIVE_AFTER, recent_links
@@ -47,7 +47,7 @@ def seed_examiner_expansion(
         F.count_distinct("examiner_id").alias("n_examiners"), F.count("*").alias("n_actions")
     )
     applications = applications.join(guids, "appl_id", "left").withColumn("has_record", F.isnotnull("fetched_at"))
-    titles = tables["publications"].select("guid", "invention_title").distinct()
+    titles = fetch(tables["publications"].select("guid", "invention_title"), guids, "guid")
     return lookup(flag_matching(applications, seeds, "appl_id", "is_seed"), titles, "guid").select(
         "appl_id", "is_seed", "n_examiners", "n_actions", "has_record", "guid", "invention_title"
     )

@@ -41,12 +41,13 @@ def land_documents(ids: DataFrame, publications: DataFrame, output: OutputFolder
     requests = ids.toDF("requested_id").dropna().distinct().withColumn("guid", repair_document_id("requested_id"))
     requests = checkpoint(store.unseen(requests, "guid"))
     wanted = requests.where(valid)
-    side_by_side(
-        output.spark,
-        lambda: output.table("rejected_ids").replace(requests.where(~valid).select("requested_id")),
-        lambda: output.table("missing_ids").replace(drop_matching(wanted, publications, "guid")),
-        lambda: store.append(flatten_documents(fetch(publications, wanted, "guid"))),
-    )
+
+    def report() -> None:
+        output.table("rejected_ids").replace(requests.where(~valid).select("requested_id"))
+        found = fetch(publications.select("guid"), wanted, "guid")
+        output.table("missing_ids").replace(drop_matching(wanted, found, "guid"))
+
+    side_by_side(output.spark, report, lambda: store.append(flatten_documents(fetch(publications, wanted, "guid"))))
     return store.read()
 
 

@@ -41,7 +41,9 @@ def sql_for(name: str) -> str:
 
     A file lists the results that it builds on in a line ``-- uses: a, b``; they become common table expressions.
     """
-    texts, needs, pending = sql_definitions(), {}, [name]
+    texts = sql_definitions()
+    needs = {}
+    pending = [name]
     while pending:
         current = pending.pop()
         needs[current] = [used for line in _USES.findall(texts[current]) for used in line.split(", ")]

@@ -69,6 +69,7 @@ def _run(job: Job, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command. A mistake in it ends with a one-line message and exit status 2."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

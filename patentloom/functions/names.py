@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from patentloom.functions.columns import ColumnLike, as_column
 from patentloom.functions.text import squeeze
 
-FEMALE, MALE, UNDETERMINED = "F", "M", "U"
+FEMALE = "F"
+MALE = "M"
+UNDETERMINED = "U"
 EVEN_ODDS = 0.5
 
 # What a name loses before it is looked up: leading initials and particles, and all words after the first. The

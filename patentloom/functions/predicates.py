@@ -83,7 +83,8 @@ def followed_by(text: ColumnLike, first: str, second: str, within: int, forms: W
     The result is an array of ``position`` (in words, from 1) and ``n_followers``. It is null or empty if there
     is no such occurrence. Each occurrence looks at ``within`` words only, so long texts cost linear time.
     """
-    (first,), (second,) = search_terms(first), search_terms(second)
+    (first,) = search_terms(first)
+    (second,) = search_terms(second)
     is_first, is_second = (rf"(?iu)\A{_pattern([term], forms)}\z" for term in (first, second))
 
     def occurrences(tokens: Column) -> Column:

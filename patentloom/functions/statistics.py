@@ -27,19 +27,22 @@ def share_where(condition: ColumnLike) -> Column:
 
 def weighted_mean(value: ColumnLike, weight: ColumnLike) -> Column:
     """Aggregate: the mean of the values that are not null, each counted ``weight`` times."""
-    value, weight = as_column(value), as_column(weight).cast("double")
+    value = as_column(value)
+    weight = as_column(weight).cast("double")
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
 
 def varies(value: ColumnLike) -> Column:
     """Aggregate: whether the values differ by more than floating-point noise."""
-    low, high = F.min(value), F.max(value)
+    low = F.min(value)
+    high = F.max(value)
     return high - low > F.greatest(F.abs(low), F.abs(high)) * NOISE
 
 
 def pearson(x: ColumnLike, y: ColumnLike) -> Column:
     """Aggregate: Pearson's correlation over the rows that have both values; null if either is constant there."""
-    x, y = as_column(x).cast("double"), as_column(y).cast("double")
+    x = as_column(x).cast("double")
+    y = as_column(y).cast("double")
     defined = varies(F.when(y.isNotNull(), x)) & varies(F.when(x.isNotNull(), y))
     correlation = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
     return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation)))

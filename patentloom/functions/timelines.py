@@ -23,7 +23,9 @@ class Span(NamedTuple):
     stop: str | None = None
 
 
-CLASSIFICATION, ASSIGNMENT, ACTION = "Initial Classification", "Art Unit to Examiner", "Examiner to Action"
+CLASSIFICATION = "Initial Classification"
+ASSIGNMENT = "Art Unit to Examiner"
+ACTION = "Examiner to Action"
 
 # The standard phases of an examination, by the office's event codes.
 DEFAULT_SPANS = {
@@ -75,7 +77,10 @@ def _queue(arrived: Column, gone: Column, pairs: Column) -> Column:
 
 def _serve(queue: Column, signal: Column) -> Column:
     """Starts wait in a queue: an end takes the one that has waited longest, and a stop sends them all away."""
-    arrived, gone, pairs, stop = queue["arrived"], queue["gone"], queue["pairs"], signal["stop"]
+    arrived = queue["arrived"]
+    gone = queue["gone"]
+    pairs = queue["pairs"]
+    stop = signal["stop"]
     closes = signal["end"] & ~stop & (gone < arrived)
     return _queue(
         F.when(signal["start"], arrived + 1).otherwise(arrived),
@@ -86,7 +91,8 @@ def _serve(queue: Column, signal: Column) -> Column:
 
 def _serve_all(signals: Column) -> Column:
     """The pairs of all signals. Spark copies the state of a fold at every step, so long histories go chunk by chunk."""
-    n_signals, no_pairs = F.array_size(signals), F.expr(_NO_PAIRS)
+    n_signals = F.array_size(signals)
+    no_pairs = F.expr(_NO_PAIRS)
     chunk_size = F.sqrt(n_signals).cast("int") + 32
 
     def serve_chunk(before: Column, first: Column) -> Column:
@@ -103,7 +109,9 @@ def _serve_all(signals: Column) -> Column:
 
 def _pairs(events: Column, signals: Column) -> Column:
     def describe(first: Column, last: Column) -> Column:
-        start, end, length = events[first], events[last], F.size(events)
+        start = events[first]
+        end = events[last]
+        length = F.size(events)
         return F.struct(
             (length - first).alias("start_pos"),
             start["date"].alias("start_date"),

@@ -27,7 +27,8 @@ def infer_class_column(columns: Sequence[str], table_name: str = "") -> str:
 
 def class_column_of(header: ColumnLike, table_name: ColumnLike) -> Column:
     """:func:`infer_class_column` as an expression, for tables of files that each have their own header."""
-    prefixes, columns = F.lit(list(CLASS_COLUMNS)), F.lit(list(CLASS_COLUMNS.values()))
+    prefixes = F.lit(list(CLASS_COLUMNS))
+    columns = F.lit(list(CLASS_COLUMNS.values()))
     by_name = F.try_element_at(F.map_from_arrays(prefixes, columns), F.substring(table_name, 1, 3))
     return F.coalesce(by_name, first_entry(F.filter(columns, lambda column: F.array_contains(header, column))))
 
@@ -66,7 +67,8 @@ def matrix_columns(cells: DataFrame) -> DataFrame:
 def dense_matrix(cells: DataFrame, document_column: str = "patent_id") -> DataFrame:
     """One row per document, with an entry in ``cell_values`` for each of :func:`matrix_columns`."""
     columns = broadcast_if_small(matrix_columns(cells))
-    width, entries = columns.count(), F.expr("map_from_entries(collect_list(struct(column_no, cell_value))) AS entries")
+    width = columns.count()
+    entries = F.expr("map_from_entries(collect_list(struct(column_no, cell_value))) AS entries")
     if 0 < width <= COMPILED_WIDTH:
         values = f"array({', '.join(f'coalesce(entries[{no}L], 0L)' for no in range(1, width + 1))})"
     else:

@@ -12,7 +12,10 @@ from patentloom.functions.text import spell_out_markers
 from patentloom.operators.joins import fetch, keep_matching
 from patentloom.session import checkpoint
 
-APPLICATIONS, GRANTS, SCANS, FOREIGN = "US-PGPUB", "USPAT", "USOCR", "FPRS"
+APPLICATIONS = "US-PGPUB"
+GRANTS = "USPAT"
+SCANS = "USOCR"
+FOREIGN = "FPRS"
 # The databases from which a family's representative is taken, best first.
 PREFERRED_SOURCES = (GRANTS, APPLICATIONS, FOREIGN)
 MISSING = "N/A"

@@ -57,7 +57,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", matc
     equal = F.expr(" AND ".join(f"`{key}` <=> `{name}`" for key, name in sought.items()))
     if how != "inner":
         return rows.join(table, equal, how).drop(*sought.values())
-    # Given an inner join, Spark may broadcast the rows instead of the table, and a hot key's all end up in one task.
+    # In an inner join Spark may broadcast the rows instead of the table, which leaves a hot key to a single task.
     return rows.where(has_key).join(table, equal, "left").where(equal).drop(*sought.values())
 
 
@@ -85,7 +85,8 @@ def fetch(
     ``once`` reduces rows to one per key, by default by dropping copies. A short list of keys is applied during the
     scan. A long one is joined after ``once``, whose shuffle it shares and which has already dealt with hot keys.
     """
-    keys, once = keys.select(key), once or (lambda found: found.dropDuplicates([key]))
+    keys = keys.select(key)
+    once = once or (lambda found: found.dropDuplicates([key]))
     if may_broadcast(keys):
         return once(rows.join(F.broadcast(keys), key, "left_semi"))
     return once(rows).join(keys.distinct(), key, "left_semi")

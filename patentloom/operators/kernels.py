@@ -46,11 +46,13 @@ class SparseBatch:
         self.rows = batch["term_nos"].value_parent_indices().to_numpy().astype(np.intp)
         self.weights = batch["weights"].flatten().to_numpy()
         terms = batch["term_nos"].flatten().dictionary_encode()
-        self.term_nos, self.columns = terms.dictionary.to_numpy(), terms.indices.to_numpy().astype(np.intp)
+        self.term_nos = terms.dictionary.to_numpy()
+        self.columns = terms.indices.to_numpy().astype(np.intp)
 
     def times(self, head: np.ndarray) -> Documents:
         """Multiply by a matrix of which ``head`` has the first rows; the others' part arrives in ``products``."""
-        n, in_head = self.batch.num_rows, self.term_nos < len(head)
+        n = self.batch.num_rows
+        in_head = self.term_nos < len(head)
         needed = np.zeros((len(self.term_nos), head.shape[1]))
         needed[in_head] = head[self.term_nos[in_head]]
         products = _sum_rows(self.rows, n, self.weights, needed, self.columns)

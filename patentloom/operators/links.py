@@ -35,7 +35,8 @@ def distances_from(seeds: DataFrame, links: DataFrame, member: str, hub: str) ->
     so only that one level has to be subtracted, never everything reached so far.
     """
     seeds = seeds.select(member).dropna().distinct()
-    members, hubs = _frontier(seeds), None
+    members = _frontier(seeds)
+    hubs = None
     if members is None:
         return seeds.withColumn("hops", F.lit(0))
     links = checkpoint(links.select(member, hub).dropna().distinct())
@@ -78,7 +79,8 @@ def count_partners(
         sizes = crowds.groupBy(alias).agg(F.count("*").alias(f"{alias}_size"))
         return sizes.withColumn(hub, F.explode(alias))
 
-    mine, theirs = crowds_of(actors, actor, "_mine"), crowds_of(partners, partner, "_theirs")
+    mine = crowds_of(actors, actor, "_mine")
+    theirs = crowds_of(partners, partner, "_theirs")
     touching = lookup(circles(mine, "_mine"), circles(theirs, "_theirs"), hub, "inner").drop(hub).distinct()
     per_circle = touching.groupBy("_mine").agg(F.sum("_theirs_size").alias(name))
     in_crowds = lookup(mine, per_circle, "_mine", "inner").select(actor, name)

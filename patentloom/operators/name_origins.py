@@ -13,7 +13,8 @@ from patentloom.session import checkpoint
 
 def _letter_counts(names: DataFrame) -> DataFrame:
     """A document-term matrix whose documents are the structs ``name`` and whose terms are groups of letters."""
-    first, last = letter_groups("name.first_name"), letter_groups("name.last_name")
+    first = letter_groups("name.first_name")
+    last = letter_groups("name.last_name")
     parts = names.select("name", F.explode(F.create_map(F.lit("first:"), first, F.lit("last:"), last)))
     groups = parts.selectExpr("name", "key", "explode(value) AS letters")
     return groups.selectExpr("name", "concat(key, letters) AS term", "1 AS term_count")

@@ -29,7 +29,8 @@ def with_totals(counts: DataFrame, totals: Mapping[str, str], within: Names = ()
     The sums are aggregated apart and then attached, since a window would put each group into one task. The
     checkpoint keeps the work that led to ``counts`` from being done for both.
     """
-    counts, groups = checkpoint(counts), as_list(within)
+    counts = checkpoint(counts)
+    groups = as_list(within)
     sums = [F.sum(column).alias(name) for name, column in totals.items()]
     if groups:
         return lookup(counts, counts.groupBy(*groups).agg(*sums), groups, match_nulls=True)
@@ -61,7 +62,8 @@ def cumulative_contrast(shares: DataFrame, groups: DataFrame, item: str, first:
     Items lead by their mean percentage of ``first`` over ``groups``. The result has a row per group and leading
     item, with ``item_rank``, both ``_cum_pct`` columns and their ``difference``.
     """
-    shares, groups, group = checkpoint(shares), checkpoint(groups), groups.columns[0]
+    group = groups.columns[0]
+    shares, groups = checkpoint(shares), checkpoint(groups)
     share_of_mean = F.when(F.col("_chosen"), F.col(f"{first}_pct") / max(groups.count(), 1)).otherwise(0.0)
     means = flag_matching(shares, groups, group, "_chosen").groupBy(item).agg(F.sum(share_of_mean).alias("_mean"))
     leading = top_rows(means, [comparable("_mean").desc(), item], n, "item_rank").drop("_mean")

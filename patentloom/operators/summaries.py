@@ -47,7 +47,8 @@ def five_number_summary(values: DataFrame) -> DataFrame:
 
     def quantile(name: str, p: float) -> Column:
         position = f"({p}D * (n_values - 1))"
-        below, above = value_at(f"floor{position}"), value_at(f"ceil{position}")
+        below = value_at(f"floor{position}")
+        above = value_at(f"ceil{position}")
         return F.expr(f"{below} + ({above} - {below}) * ({position} - floor{position}) AS {name}")
 
     quantiles = [quantile(name, p) for name, p in QUANTILES.items()]
@@ -93,7 +94,8 @@ def predictor_agreement(rows: DataFrame, predictions: Mapping[str, Column], trut
     """
 
     def scores(name: str, prediction: Column) -> Column:
-        decided, equal = prediction != abstain, prediction == truth
+        decided = prediction != abstain
+        equal = prediction == truth
         return F.struct(
             F.lit(name).alias("predictor"),
             F.count("*").alias("n_rows"),

@@ -65,9 +65,11 @@ def outcome_correlations(
     ``outcomes`` has a row per document, with or without terms, and the measures as its other columns. A
     correlation is taken over the documents in which the measure is not null.
     """
-    outcomes, measures = checkpoint(outcomes), outcomes.drop(key).columns
+    measures = outcomes.drop(key).columns
+    outcomes = checkpoint(outcomes)
     moments = outcomes.select(*[F.struct(F.count(m), F.avg(m), F.var_pop(m), varies(m)) for m in measures]).first()
-    sums, correlations = [], ["named_struct('measure', '', 'correlation', double(NULL))"]
+    sums = []
+    correlations = ["named_struct('measure', '', 'correlation', double(NULL))"]
     for index, (measure, (n, mean, variance, defined)) in enumerate(zip(measures, moments)):
         if defined:
             x = f"if(`{measure}` IS NULL, 0D, term_count)"

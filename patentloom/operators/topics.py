@@ -4,6 +4,7 @@ Their random choices come from a seed and the documents' content, so a result do
 partitioned, nor on which tasks had to be run again.
 """
 
+import warnings
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -115,14 +116,16 @@ def fit_kmeans(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0
     if k == 0:
         return _no_topics(vectors)
     both, assign = _first_clusters(vectors, seeds)
-    identity, pinned = np.eye(k), {}
+    identity = np.eye(k)
+    pinned = {}
     for _ in range(max_passes):
         offsets = np.diag(both.gram())[k:]
         reassign = partial(nearest, offsets, pinned)
 
         def improve(documents: Documents):
             to_centres, to_means = np.hsplit(documents.products, 2)
-            distances, before = offsets - 2 * to_means, identity[assign(to_centres, documents.fingerprints)]
+            distances = offsets - 2 * to_means
+            before = identity[assign(to_centres, documents.fingerprints)]
             misplaced = (distances * before).sum(axis=1) > distances.min(axis=1) + 1e-9
             after = identity[reassign(to_means, documents.fingerprints)]
             return after, np.vstack([after.sum(axis=0), before[misplaced].sum(axis=0)])
@@ -132,10 +135,13 @@ def fit_kmeans(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0
             break
         if sizes.all():
             both = both.map(lambda _, old, new: np.hstack([old[:, k:], new / sizes]), sums)
-            assign, pinned = reassign, {}
+            assign = reassign
+            pinned = {}
         else:
             # Repeat the pass with the emptied clusters holding on to their seed documents.
             pinned = {**pinned, **{seeds[empty]: empty for empty in np.flatnonzero(sizes == 0)}}
+    else:
+        warnings.warn(f"k-means has not settled after {max_passes} passes", stacklevel=2)
 
     offsets = np.diag(both.gram())[k:]
 
@@ -165,22 +171,26 @@ def fit_nmf(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0.01
         # The high power gives each document one or two main topics, which sets the topics apart from the start.
         return with_gram((np.outer(documents.fingerprints % 2**31, multipliers) % 1) ** 16)
 
-    def solver(loadings):
-        gram = loadings.gram()
-        return gram, lambda documents: nonnegative_least_squares(gram, documents.products)
+    def weigh(documents: Documents) -> np.ndarray:
+        return nonnegative_least_squares(loading_gram, documents.products)
 
     loadings, _ = vectors.sweep(None, scatter, k)
-    (_, weigh), explained = solver(loadings), 0.0
+    loading_gram = loadings.gram()
+    explained = 0.0
     for _ in range(max_passes):
         sums, weight_gram = vectors.sweep(loadings, lambda documents: with_gram(weigh(documents)), k)
         loadings = sums.map(lambda _, rows: nonnegative_least_squares(weight_gram, rows))
-        loading_gram, weigh = solver(loadings)
-        before, explained = explained, (loading_gram * weight_gram).sum()
+        loading_gram = loadings.gram()
+        before = explained
+        explained = (loading_gram * weight_gram).sum()
         if explained - before <= tolerance * explained:
             break
+    else:
+        warnings.warn(f"the factorisation has not settled after {max_passes} passes", stacklevel=2)
 
     loadings = _unit_columns(loadings)
-    return Topics(k, vectors.by_term(loadings), vectors.project(loadings, solver(loadings)[1]))
+    loading_gram = loadings.gram()
+    return Topics(k, vectors.by_term(loadings), vectors.project(loadings, weigh))
 
 
 def fit_anchor_topics(vectors: DocumentVectors, k: int, related: float = 0.1) -> Topics:
@@ -192,10 +202,13 @@ def fit_anchor_topics(vectors: DocumentVectors, k: int, related: float = 0.1) ->
     """
     if vectors.n_terms == 0:
         return _no_topics(vectors)
-    n, (total, spread, priority, n_figures) = vectors.n_documents, range(4)
+    n = vectors.n_documents
+    # The state has these three figures per term, followed by a column of loadings per topic.
+    total, spread, priority, n_figures = range(4)
 
     def describe(_, moments: np.ndarray) -> np.ndarray:
         variation = np.maximum(moments[:, 1] - moments[:, 0] ** 2 / n, 0)
+        # In single precision, terms with the same variation tie exactly, in whatever order it was summed.
         return np.column_stack([moments[:, 0], np.sqrt(variation), variation.astype(np.float32)])
 
     state = vectors.moments().map(describe)

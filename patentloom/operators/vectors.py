@@ -82,7 +82,9 @@ class DocumentVectors:
     def __init__(
         self, counts: DataFrame, key: str, n_documents: int, max_width: int, broadcast_values: int = BROADCAST_VALUES
     ):
-        self.key, self.n_documents, self.spark = key, n_documents, counts.sparkSession
+        self.key = key
+        self.n_documents = n_documents
+        self.spark = counts.sparkSession
         numbered = number_rows(vocabulary(counts), [F.desc("doc_count"), "term"], "term_no")
         self.terms = numbered.withColumn("term_no", F.expr("term_no - 1"))
         self.n_terms = self.terms.count()
@@ -133,7 +135,8 @@ class DocumentVectors:
 
     def project(self, matrix: TermMatrix, rule: Callable[[Documents], np.ndarray]) -> DataFrame:
         """Each document's key, and as ``vector`` the row that ``rule`` makes of its products with ``matrix``."""
-        (rows, head), key = self._prepare(matrix), self.key
+        rows, head = self._prepare(matrix)
+        key = self.key
 
         def multiply(batches):
             for batch in batches:

@@ -39,7 +39,8 @@ def field_membership(tables: Tables, fields: Mapping[str, str] = FOCAL_FIELDS) -
     catalog = tables["class_catalog"].where("scheme = 'wipo'").where(F.col("title").isin(first_title, second_title))
     focal = catalog.select("class_id", (F.col("title") == first_title).alias("is_first"))
     listed = lookup(tables["patent_classes"].where("scheme = 'wipo'"), focal, "class_id", "inner")
-    only_first, only_second = F.bool_and("is_first"), ~F.bool_or("is_first")
+    only_first = F.bool_and("is_first")
+    only_second = ~F.bool_or("is_first")
     return listed.groupBy("patent_id").agg(
         F.when(only_first, first).when(only_second, second).otherwise("both").alias("field_group"),
         F.when(only_first, first_title).when(only_second, second_title).alias("field_title"),
@@ -103,7 +104,8 @@ def field_cpc_prevalence(
     A percentage is of all the field's patents, or all the sex's rows, whether or not they have a CPC class. As a
     patent has several classes, the percentages do not sum to 100.
     """
-    tables, groups = Tables(spark, data_dir), [*fields, *SEX_LEVELS]
+    tables = Tables(spark, data_dir)
+    groups = [*fields, *SEX_LEVELS]
     cohort = field_cohort(tables, ["patent_id", "field_title", "sex"], fields, out_dir)
     in_field = [F.bool_or(F.col("field_title") == title).cast("int").alias(name) for name, title in fields.items()]
     patents = checkpoint(cohort.groupBy("patent_id").agg(*in_field, *level_counts("sex", SEX_LEVELS)))

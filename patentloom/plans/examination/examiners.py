@@ -68,7 +68,8 @@ def examiner_examination_times(
     waiting again. Given one ``examiner``, it covers only them, and saves their actions and records as JSON.
     """
     tables = Tables(spark, data_dir)
-    actions, records = linked_actions(tables["office_actions"]), tables["exam_records"]
+    actions = linked_actions(tables["office_actions"])
+    records = tables["exam_records"]
     if examiner is not None:
         examiner = str(examiner).strip()
         output = OutputFolder(spark, out_dir, overwrite).for_request("examiner", examiner=examiner)

@@ -62,7 +62,9 @@ def bulk_table_ingest(
     table, release = table or "patent", release or table
     if table not in BULK_LAYOUTS:
         raise ValueError(f"unknown table {table!r}; known tables are {sorted(BULK_LAYOUTS)}")
-    output, layout, name = OutputFolder(spark, out_dir, overwrite), BULK_LAYOUTS[table], release or table
+    output = OutputFolder(spark, out_dir, overwrite)
+    layout = BULK_LAYOUTS[table]
+    name = release or table
     dataset = output.table(name)
     if overwrite or not dataset.exists():
         if paths is not None:
@@ -90,7 +92,8 @@ def bulk_series_dataset(
 
     Patent numbers rise over time, so the first two characters split the links into folders by age and kind.
     """
-    output, name = OutputFolder(spark, out_dir, overwrite), f"{table}_dataset"
+    output = OutputFolder(spark, out_dir, overwrite)
+    name = f"{table}_dataset"
     if overwrite or not output.table(name).exists():
         partition = {"series_code": series_code("patent_id")} if partition is None else partition
         save_dataset(read_table(spark, data_dir, table), output, name, partition)
@@ -134,8 +137,10 @@ def bulk_release_merge(
     nothing is deleted. ``outcome`` tells what releases have done to a row since the copy was made, so merging the
     same files again changes nothing. ``overwrite`` starts from a new copy.
     """
-    tables, output = Tables(spark, data_dir), OutputFolder(spark, out_dir, overwrite)
-    store, layout = output.table("merged_patents"), BULK_LAYOUTS["patent"]
+    tables = Tables(spark, data_dir)
+    output = OutputFolder(spark, out_dir, overwrite)
+    store = output.table("merged_patents")
+    layout = BULK_LAYOUTS["patent"]
     records = landed_release(tables.landed("bulk_tsv"), layout)
     good = quarantine_bad_records(records, output.table("merged_patents_quarantine"))
     winners = first_per(good, "patent_id", [F.desc("landed_at"), F.desc("file_name"), F.desc("record_no")])

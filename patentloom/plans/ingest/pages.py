@@ -163,7 +163,8 @@ def class_schedule_ingest(
         asked = spark.createDataFrame([(code,) for code in codes], "code string")
         found = asked.join(pages, F.col("code") == F.upper("class_id"), "left")
         pages = found.select(F.coalesce("class_id", "code").alias("class_id"), "schedule_html")
-    store, parse = OutputFolder(spark, out_dir).table("class_schedules", "json"), html_pages.open_class_schedules
+    store = OutputFolder(spark, out_dir).table("class_schedules", "json")
+    parse = html_pages.open_class_schedules
     schedules = save_parsed(pages, ["class_id"], parse, lambda parsed: parsed, store, overwrite)
     entries = schedules.where(wanted).selectExpr("*", "posexplode(subclasses) AS (index, entry)")
     return entries.selectExpr("class_id", "index + 1 AS row_no", "class_title", "entry.subclass", "entry.description")

@@ -37,7 +37,8 @@ def land_documents(ids: DataFrame, publications: DataFrame, output: OutputFolder
     Ids that are malformed even after repair are saved as ``rejected_ids``, and those without a document as
     ``missing_ids``. Only the documents that the store lacks are cleaned and written.
     """
-    store, valid = output.table("documents", "json.gz"), is_document_id("guid")
+    store = output.table("documents", "json.gz")
+    valid = is_document_id("guid")
     requests = ids.toDF("requested_id").dropna().distinct().withColumn("guid", repair_document_id("requested_id"))
     requests = checkpoint(store.unseen(requests, "guid"))
     wanted = requests.where(valid)
@@ -68,8 +69,10 @@ def exam_record_store(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
     Records that name no document cannot be stored, and are listed in ``records_without_document``.
     """
-    output, records = OutputFolder(spark, out_dir), read_table(spark, data_dir, "exam_records")
-    store, number = output.table("exam_records"), record_field("publication_number")
+    output = OutputFolder(spark, out_dir)
+    records = read_table(spark, data_dir, "exam_records")
+    store = output.table("exam_records")
+    number = record_field("publication_number")
     arrivals = store.unseen(records.where(number != "").withColumn("guid", document_id(number)), "guid")
     normalised = {
         "publication_number": F.col("guid"),

@@ -60,7 +60,8 @@ def enrich_links(
     """
     places = coded_places(tables).fillna(HOME_COUNTRY, ["country"]).select("location_id", *PLACE_COLUMNS)
     rows = lookup(tables["patent_inventors"], places, "location_id")
-    wanted, facts = set(columns), {"patent_id": [], "inventor_id": []}
+    wanted = set(columns)
+    facts = {"patent_id": [], "inventor_id": []}
     if with_teams := bool(wanted & set(TEAM_COLUMNS)):
         only = None if only is None else checkpoint(only)
         facts["patent_id"].append(_teams(rows, only))

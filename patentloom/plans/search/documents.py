@@ -96,7 +96,8 @@ def corpus_search(
     ``family_count`` is the number of matches in the row's family and ``total_matches`` the number in all. With
     ``count_only`` that total is the whole result, and nothing is sorted or saved.
     """
-    documents, forms = read_table(spark, data_dir, "publications"), WordForms(plurals, british)
+    documents = read_table(spark, data_dir, "publications")
+    forms = WordForms(plurals, british)
     found = find_documents(documents, query, databases, english_only, forms)
     order = sort_order(sort, documents.columns, "guid")
     if count_only:
@@ -206,7 +207,8 @@ def section_text_search(
     ``searches`` maps a name to the arguments of :func:`section_query`. All searches share one scan.
     """
     documents = read_table(spark, data_dir, "publications")
-    fields, order = document_fields(documents), sort_order(sort, documents.columns, "guid")
+    fields = document_fields(documents)
+    order = sort_order(sort, documents.columns, "guid")
     conditions = {name: matches(section_query(**filters), fields) for name, filters in searches.items()}
 
     def search() -> DataFrame:

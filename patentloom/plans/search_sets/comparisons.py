@@ -47,7 +47,8 @@ def search_set_profile(
 
     The row ``difference`` is the second set minus the first.
     """
-    inventors, (first, second) = _with_team_size(set_inventors(Tables(spark, data_dir), sets, out_dir)), sets
+    inventors = _with_team_size(set_inventors(Tables(spark, data_dir), sets, out_dir))
+    first, second = sets
     applications = first_per(inventors, "appl_id", ["inventor_no"])
     return group_profile(applications, "search_set", _profile_measures(), second, first)
 
@@ -59,7 +60,8 @@ def inventor_sex_profile(
 
     A person is a distinct name and country, and counts once. The row ``difference`` is women minus men.
     """
-    inventors, (first, _) = _with_team_size(scored_inventors(Tables(spark, data_dir), sets, out_dir)), sets
+    inventors = _with_team_size(scored_inventors(Tables(spark, data_dir), sets, out_dir))
+    first, _ = sets
     persons = first_per(inventors, ["first_name", "last_name", "country"], ["appl_id", "inventor_no"])
     measures = {f"share_{first}": share_where(F.col("search_set") == first), **_profile_measures()}
     return group_profile(persons, "sex_in_country", measures, FEMALE, MALE)
@@ -70,7 +72,8 @@ def search_set_class_highlights(
 ) -> DataFrame:
     """List the US classes in which each set most outnumbers the other, and those in which they overlap most."""
     tables = Tables(spark, data_dir)
-    inventors, (first, second) = set_inventors(tables, sets, out_dir), sets
+    inventors = set_inventors(tables, sets, out_dir)
+    first, second = sets
     applications = inventors.selectExpr("appl_id", "search_set", "substring(classification, 4, 3) AS class_id")
     levels = {second: second, first: first}
     counts = contingency(applications.where("class_id != ''").distinct(), "class_id", "search_set", levels)

@@ -110,7 +110,8 @@ def search_set_inventor_table(
 
     The search results and the records are saved on the way, so a run that was stopped goes on from there.
     """
-    tables, output = Tables(spark, data_dir), study_folder(spark, sets, out_dir, overwrite)
+    tables = Tables(spark, data_dir)
+    output = study_folder(spark, sets, out_dir, overwrite)
     documents = _saved_documents(tables, sets, output)
     records = output.keep("records", lambda: records_of(tables["exam_records"], documents))
     return output.keep("inventors", lambda: with_row_ids(_inventors_in(records, documents, sets)), "csv.gz")

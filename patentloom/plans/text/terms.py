@@ -101,6 +101,7 @@ def art_unit_classifier(spark: SparkSession, data_dir: str, *, new_from: str = "
     """Route the documents published from ``new_from`` on to art units, by naive Bayes on the abstracts before it."""
     truth, counts = _labels_and_counts(Tables(spark, data_dir))
     is_new = F.col("date_published") >= new_from
-    model, new = fit_naive_bayes(counts, truth.where(~is_new), "guid"), truth.where(is_new)
+    model = fit_naive_bayes(counts, truth.where(~is_new), "guid")
+    new = truth.where(is_new)
     predictions = model.predict(counts.join(new, "guid", "left_semi"), new.select("guid"))
     return new.join(predictions, "guid", "left").selectExpr("guid", "label AS art_unit", "predicted AS predicted_unit")

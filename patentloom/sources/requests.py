@@ -31,7 +31,8 @@ def save_parsed(
     With ``overwrite``, the keys in ``pages`` are read anew and other saved keys stay.
     """
     parsed = checkpoint(parse(pages if overwrite else table.unseen(pages, origin[0])))
-    keys, rows = parsed.select(origin[0]), to_rows(parsed.where("problem IS NULL").drop("problem"))
+    keys = parsed.select(origin[0])
+    rows = to_rows(parsed.where("problem IS NULL").drop("problem"))
     failed = parsed.where("problem IS NOT NULL").select(*origin, "problem")
     SavedTable(table.spark, f"{table.path}_quarantine").rewrite(keys, failed)
     if overwrite:
@@ -49,7 +50,8 @@ def save_requests(
     def bucketed_rows(pages: DataFrame) -> DataFrame:
         return to_rows(pages).withColumn(BUCKET, _bucket("request_key"))
 
-    origin, table = ["request_key", "page_no", "file_name"], output.table(name, file_format, BUCKET)
+    origin = ["request_key", "page_no", "file_name"]
+    table = output.table(name, file_format, BUCKET)
     return save_parsed(files, origin, parse, bucketed_rows, table, output.overwrite).drop(BUCKET)
 
 

@@ -106,10 +106,12 @@ class SavedTable:
 
         For a small batch, the saved keys are only scanned and not shuffled, however many of them there are.
         """
-        state, key = self._state(), as_list(key)
+        state = self._state()
+        key = as_list(key)
         if state is None:
             return rows
-        saved, arriving = self._keys(state, key), rows.select(*key)
+        saved = self._keys(state, key)
+        arriving = rows.select(*key)
         if may_broadcast(arriving):
             saved = F.broadcast(saved.join(F.broadcast(arriving), key, "left_semi").distinct())
         return rows.join(saved, key, "left_anti").select(*rows.columns)
@@ -131,7 +133,8 @@ class SavedTable:
         return {**self._layout, "schema": rows.schema.jsonValue(), "writes": {}, "batch_id": -1, "version": 0}
 
     def _read(self, state: dict, writes: list[str]) -> DataFrame:
-        paths, schema = [f"{self.path}/{name}" for name in writes], StructType.fromJson(state["schema"])
+        paths = [f"{self.path}/{name}" for name in writes]
+        schema = StructType.fromJson(state["schema"])
         if len(paths) == 1:
             return read_files(self.spark, paths, schema, state["format"])
         return _merged(read_files(self.spark, paths, schema, state["format"], basePath=self.path), state["merge"])
@@ -157,7 +160,8 @@ class SavedTable:
 
     def _write(self, state: dict, rows: DataFrame) -> dict[str, int]:
         """Write a new subfolder, and return its name with its size in bytes."""
-        saved, given = StructType.fromJson(state["schema"]).simpleString(), rows.schema.simpleString()
+        saved = StructType.fromJson(state["schema"]).simpleString()
+        given = rows.schema.simpleString()
         if saved != given:
             raise ValueError(f"the table at {self.path} holds {saved}, not {given}")
         name = f"write_id=w{uuid.uuid4().hex}"

@@ -51,7 +51,8 @@ def stream_document_landing(
 ) -> DataFrame:
     """Keep a store of cleaned documents current, with each guid once. Malformed guids are quarantined."""
     output = OutputFolder(spark, out_dir)
-    store, quarantine = output.table("streamed_documents"), output.table("streamed_documents_quarantine")
+    store = output.table("streamed_documents")
+    quarantine = output.table("streamed_documents_quarantine")
 
     def take_batch(batch: DataFrame, batch_id: int | None) -> None:
         valid = is_document_id("guid")
@@ -104,7 +105,8 @@ def stream_examiner_caseload(
         "n_applications": "sum(n_applications)",
         "last_submitted_at": "max(last_submitted_at)",
     }
-    caseloads, ledger = output.table("caseloads", merge=totals), output.table("caseloads_ledger")
+    caseloads = output.table("caseloads", merge=totals)
+    ledger = output.table("caseloads_ledger")
     fact = ["examiner_id", "action_year", "is_action", "fact_id"]
 
     def take_batch(batch: DataFrame, batch_id: int | None) -> None:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,24 @@ def scratch_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
+
+    They otherwise stay until the JVM happens to collect its garbage, so that a job of many steps needs the disk
+    space of all its steps together.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if spark.conf.get(setting) == "true":
+        yield
+        return
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, "false")
+
+
 def side_by_side(spark: SparkSession, *actions: Callable) -> tuple:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

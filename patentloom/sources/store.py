@@ -81,6 +81,10 @@ class SavedTable:
         """The columns by which the saved rows are split into folders."""
         return (self._state() or self._layout)["partition_by"]
 
+    def last_batch(self) -> int:
+        """The highest ``batch_id`` that has been appended, or -1 if none has."""
+        return (self._state() or {}).get("batch_id", -1)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._add({**self._new_state(rows), "version": self._version()}, rows)

@@ -1,6 +1,6 @@
 """A sparse rule ensemble (Friedman and Popescu, 2008): tree paths as rules, weighted by lasso logistic regression."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.columns import all_of
 
+# The penalties that are tried, as multiples of the root of the number of rows.
+_PENALTIES = (1.6, 0.8, 0.4, 0.2, 0.1, 0.05, 0.02)
+_TOLERANCE = 1e-5
+
 
 class Condition(NamedTuple):
     """A statistic is above a threshold, or is not."""
@@ -50,11 +54,11 @@ class RuleEnsemble(NamedTuple):
 
 
 def fit_rule_ensemble(
-    statistics: dict[str, np.ndarray], labels: np.ndarray, n_trees: int = 40, depth: int = 3, penalty: float = 0.02
+    statistics: dict[str, np.ndarray], labels: np.ndarray, n_trees: int = 40, depth: int = 3
 ) -> RuleEnsemble:
     """Boost small trees, take the path to every node as a rule, and keep the rules to which the lasso gives weight.
 
-    The lasso's penalty on the summed loss is ``penalty`` times the root of the number of rows. Both labels must occur.
+    The lasso's penalty is chosen by the Bayesian information criterion. Both labels must occur.
     """
     random = np.random.default_rng(0)
     log_odds = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))
@@ -73,8 +77,8 @@ def fit_rule_ensemble(
 
     rules = list(candidates)
     # A longer rule costs a little more, so that of two rules that say the same the shorter one is kept.
-    costs = [penalty * np.sqrt(len(labels)) * (0.9 + 0.1 * len(rule)) for rule in rules]
-    weights = _lasso_logistic(np.column_stack([labels >= 0, *candidates.values()]), labels, [0.0, *costs])
+    costs = [np.sqrt(len(labels)) * (0.9 + 0.1 * len(rule)) for rule in rules]
+    weights = _best_lasso(np.column_stack([labels >= 0, *candidates.values()]), labels, np.array([0, *costs]))
     kept = sorted(np.flatnonzero(weights[1:]), key=lambda number: -abs(weights[number + 1]))
     return RuleEnsemble(float(weights[0]), {rules[number]: float(weights[number + 1]) for number in kept})
 
@@ -96,10 +100,13 @@ def _grow(
 
 
 def _best_split(statistics: dict, orders: dict, residuals: np.ndarray, rows: np.ndarray) -> Condition | None:
-    """The cut, halfway between two values, that most reduces the squared residuals and leaves no tiny side."""
+    """The cut, halfway between two values, that most reduces the squared residuals.
+
+    Neither side may be so small that a few wrong labels could explain the gain.
+    """
     best, best_gain, n = None, 1e-9, int(rows.sum())
     n_left = np.arange(1, n)
-    is_balanced = np.minimum(n_left, n - n_left) >= max(len(rows) // 2000, 1)
+    is_balanced = np.minimum(n_left, n - n_left) >= np.sqrt(len(rows)) / 4
     if not is_balanced.any():
         return None
     for name, order in orders.items():
@@ -111,21 +118,56 @@ def _best_split(statistics: dict, orders: dict, residuals: np.ndarray, rows: np.
     return best
 
 
-def _lasso_logistic(design: np.ndarray, labels: np.ndarray, costs: Sequence[float], passes: int = 3000) -> np.ndarray:
-    """Minimise logistic loss plus ``costs`` times absolute weights, by accelerated proximal gradient steps.
+def _best_lasso(design: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Of the lasso fits along a path of penalties, the one that best trades its loss against its number of rules.
 
     The first column of the boolean ``design`` is the intercept's. Rows that agree in all columns are taken as one.
     """
     packed = np.ascontiguousarray(np.packbits(design, axis=1))
     _, firsts, kinds = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), return_index=True, return_inverse=True)
-    counts, positives = np.bincount(kinds), np.bincount(kinds, labels)
-    means = np.append(0, design[:, 1:].mean(axis=0))
-    centred = design[firsts] - means
-    step = 4 / np.linalg.eigvalsh(centred.T @ (centred * counts[:, None]))[-1]
-    shrinkage = step * np.array(costs)
-    weights = ahead = np.zeros(design.shape[1])
-    for number in range(passes):
-        moved = ahead - step * (centred.T @ (counts * _sigmoid(centred @ ahead) - positives))
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
-        weights, ahead = moved, moved + number / (number + 3) * (moved - weights)
-    return np.append(weights[0] - means @ weights, weights[1:])
+    rows = design[firsts].astype(float), np.bincount(kinds), np.bincount(kinds, labels)
+    path = [np.zeros(design.shape[1])]
+    for penalty in _PENALTIES:
+        path.append(_lasso_logistic(*rows, penalty * costs, path[-1]))
+    return min(path[1:], key=lambda fit: 2 * _logistic_loss(*rows, fit) + np.count_nonzero(fit) * np.log(len(labels)))
+
+
+def _logistic_loss(design: np.ndarray, counts: np.ndarray, positives: np.ndarray, weights: np.ndarray) -> float:
+    log_odds = design @ weights
+    return counts @ np.logaddexp(0, log_odds) - positives @ log_odds
+
+
+def _lasso_logistic(
+    design: np.ndarray, counts: np.ndarray, positives: np.ndarray, costs: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Minimise the logistic loss plus ``costs`` times the absolute weights, by proximal Newton steps from ``weights``."""
+
+    def loss(weights: np.ndarray) -> float:
+        return _logistic_loss(design, counts, positives, weights) + costs @ np.abs(weights)
+
+    while True:
+        fitted = _sigmoid(design @ weights)
+        errors, curvature = counts * fitted - positives, counts * np.maximum(fitted * (1 - fitted), 1e-6)
+        # Centring the columns takes the intercept out of the problem.
+        means = curvature @ design / curvature.sum()
+        centred = design - means
+        step = _lasso_step(centred.T @ (centred * curvature[:, None]), errors @ centred, weights, costs)
+        step[0] = -errors.sum() / curvature.sum() - means[1:] @ step[1:]
+        best = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
+        if loss(best) >= loss(weights) * (1 - _TOLERANCE):
+            return weights
+        weights = best
+
+
+def _lasso_step(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The change of weights that minimises a quadratic plus the penalty, moving the most promising weight each time."""
+    weights, scales = start.copy(), np.diag(hessian) + 1e-9
+    for _ in range(20 * len(weights)):
+        free = weights - gradient / scales
+        moves = np.sign(free) * np.maximum(np.abs(free) - costs / scales, 0) - weights
+        gains = scales * moves**2
+        if gains[chosen := gains.argmax()] < _TOLERANCE**2:
+            break
+        weights[chosen] += moves[chosen]
+        gradient = gradient + moves[chosen] * hessian[chosen]
+    return weights - start

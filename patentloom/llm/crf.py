@@ -93,7 +93,7 @@ def fit_chain(
         by_word = (np.bincount(words, column, features.n_words) for column in errors.T)
         by_slot = np.array([np.bincount(slots, column[features.words], len(used)) for column in by_word])
         for values, gradient, total in zip(model, (by_slot, expected_moves - seen_moves), squares):
-            gradient += penalty * values
+            gradient = gradient + penalty * values
             total += gradient**2
             values -= 0.2 * gradient / np.sqrt(total)
     weights = np.zeros((n_labels, n_slots), np.float32)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import sample_table
 
 # Texts that are missing, blank, tiny, or full of characters that take several bytes or that tools mistake for spaces.
-ODD_TEXTS = [None, "", " \t\n", "x", "\x00", "﻿İ ß é 😀 \x1f\x85 K", "123 456 !?", "a" * 300]
+ODD_TEXTS = [None, "", " \t\n", "x", "\x00", "\ufeffİ ß é 😀 \x1f\x85 K", "123 456 !?", "a" * 300]
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id long, text string") -> DataFrame:

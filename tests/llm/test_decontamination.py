@@ -37,11 +37,11 @@ def test_the_index_locates_every_occurrence(n_symbols, size):
 
 
 def test_spans_are_merged_and_cut_from_the_text(spark):
-    docs = documents(spark, [(1, "﻿é😀 keep; ONE two, three-four five! ﻿end one two")])
+    docs = documents(spark, [(1, "\ufeffé😀 keep; ONE two, three-four five! \ufeffend one two")])
     items = documents(spark, [(10, "one two three four"), (9, "five")], ITEMS)
     (row,) = find_contamination(docs, items, window=3).collect()
     assert (row.n_words, row.n_hit, row.item_ids) == (10, 5, ["10", "9"])
-    assert (spans_of(row.hit_words), row.clean_text) == ([(2, 7)], "﻿é😀 keep; ! ﻿end one two")
+    assert (spans_of(row.hit_words), row.clean_text) == ([(2, 7)], "\ufeffé😀 keep; ! \ufeffend one two")
 
 
 def test_a_phrase_does_not_run_from_one_text_into_the_next(spark):

@@ -188,14 +188,18 @@ def _normal_cdf(z: Column) -> Column:
 
 
 def _p_value(token: Column, min_structure: float) -> Column:
-    """The chance that a token with the least structure of human writing would look as random as this one."""
+    """The chance that a token with the least structure of human writing would look as random as this one.
+
+    It is 1 for a token that no encoding can spell.
+    """
 
     def combined(tests: Column) -> Column:
         scores = [tests["uniformity"], tests["runs"], tests["serial"]]
         # Stouffer's sum gathers weak signs of structure. A single score far out, on either side, counts by itself.
         return F.greatest(sum(scores) / math.sqrt(3), *[F.abs(score) - 1 for score in scores])
 
-    return _normal_cdf(let(randomness_tests(token), combined) - min_structure * F.sqrt(F.length(token)))
+    shortfall = let(randomness_tests(token), combined) - min_structure * F.sqrt(F.length(token))
+    return F.coalesce(_normal_cdf(shortfall), F.lit(1.0))
 
 
 def _random_tokens(text: Column, rate: float, min_length: int, min_structure: float) -> Column:

@@ -66,6 +66,11 @@ def test_what_people_write_is_left_alone(spark):
     assert found(spark, [*WRITTEN_BY_PEOPLE, " ".join(WRITTEN_BY_PEOPLE)]) == [[]] * (len(WRITTEN_BY_PEOPLE) + 1)
 
 
+def test_a_token_in_no_encoding_is_not_found_along_with_a_real_one(spark):
+    key = token(random.Random(6), "base62", 60)
+    assert found(spark, [f"{key} docs/v2beta/getting-started_now"]) == [[("random", 0, 60)]]
+
+
 def test_weak_evidence_does_not_suffice_among_many_tested_tokens(spark):
     rng, names = random.Random(4), " " + " ".join(["AbstractSingletonProxyFactoryBean"] * 60)
     short, long = [token(rng, "base62", 20) for _ in range(30)], [token(rng, "base62", 80) for _ in range(30)]

@@ -61,7 +61,7 @@ def dedup_embeddings(
         points = scratch_table(points.withColumn("cells", _cell_finder(points, centroids, probes)("embedding")))
         found = scratch_table(_compare_within_cells(points, threshold, block_rows))
         n_near = found.groupBy("key").agg(F.sum("n_links").alias("n_near"))
-        counts = lookup(points.select("key", "node", "n"), n_near, "key")
+        counts = points.select("key", "node", "n").join(n_near, "key", "left")
         counts = counts.selectExpr("key", "node", "n - 1 + coalesce(n_near, 0) AS n_links")
         members = scratch_table(lookup(linkable.select("vec_id", "key"), counts, "key").drop("key"))
         components = connected_components(found.select("node", "root").union(members.select("vec_id", "node")))

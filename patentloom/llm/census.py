@@ -35,6 +35,12 @@ def deal_into_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]
     return shards.repartition("shard"), n_shards
 
 
+def deliver(shards: DataFrame, mail: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Apply ``step`` to each shard and the parcels for it. Within one query, the shards are shuffled only once."""
+    own = shards.toDF(*shards.columns).groupBy("shard")
+    return own.cogroup(mail.groupBy("shard")).applyInArrow(lambda shard, received: step(shard, received), schema)
+
+
 def slots_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     """Shorten 64-bit hashes to their bucket, in the upper half, and 32 of their bits."""
     upper = ~np.uint64(0xFFFFFFFF)
@@ -59,7 +65,8 @@ def count_repeats(shards: DataFrame, n_shards: int, features_of: Callable[[pa.Ta
         sender, buckets = shard["shard"][0].as_py(), slots[offsets[:-1]] >> 32
         return parcels(sender, buckets, offsets, features=slots.astype(np.uint32), counts=counts)
 
-    return shards.groupBy("shard").applyInArrow(count_in_shard, _PARCEL).groupBy("bucket").applyInArrow(_add_up, _PARCEL)
+    counted = shards.groupBy("shard").applyInArrow(count_in_shard, _PARCEL)
+    return counted.groupBy("bucket").applyInArrow(_add_up, _PARCEL)
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:

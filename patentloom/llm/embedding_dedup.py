@@ -55,7 +55,8 @@ def dedup_embeddings(
     linkable = rows.where("usable").withColumn("key", _content_key("label", "embedding"))
 
     with releasing_shuffles(vectors.sparkSession):
-        points = linkable.groupBy("key", "label", "embedding").agg(F.expr("min(vec_id) AS node"), F.expr("count(*) AS n"))
+        copies = linkable.groupBy("key", "label", "embedding")
+        points = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("n"))
         points = scratch_table(points.withColumn("width", F.size("embedding")))
         centroids = _fit_centroids(points, cell_rows, sample_values)
         points = scratch_table(points.withColumn("cells", _cell_finder(points, centroids, probes)("embedding")))

@@ -65,9 +65,10 @@ def replace_spans(text: ColumnLike, spans: ColumnLike, replacement: str) -> Colu
         # The decoder drops one leading byte order mark, so it is given one that is not the text's own.
         return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), F.substr(wide, start + 1, end - start)), "UTF-32")
 
-    def rebuilt(wide: Column) -> Column:
-        parts = let(spans, lambda cuts: F.transform(F.sequence(F.lit(0), F.size(cuts)), lambda i: between(wide, cuts, i)))
+    def rebuilt(wide: Column, cuts: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.size(cuts)), lambda index: between(wide, cuts, index))
         return F.array_join(parts, replacement)
 
     # At four bytes per code point, a part is found without scanning the text before it.
-    return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), rebuilt)).otherwise(text)
+    replaced = let(F.encode(text, "UTF-32"), lambda wide: let(spans, lambda cuts: rebuilt(wide, cuts)))
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)

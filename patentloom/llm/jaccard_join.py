@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.buffers import flat_values, fold_bytes, mix_hashes, offsets_of, ranges, split_words, starts_run
-from patentloom.llm.census import SHARD_BYTES, count_repeats, deal_into_shards, magnitudes
+from patentloom.llm.census import SHARD_BYTES, count_repeats, deal_into_shards, deliver, magnitudes
 from patentloom.llm.components import component_of, connected_components
 from patentloom.llm.frames import lottery, one_per
 from patentloom.operators.joins import drop_matching, lookup
@@ -141,13 +141,14 @@ def _ordered_sets(docs: DataFrame, least: Fraction, width: int, shard_bytes: int
         )
 
     answers = count_repeats(shards, n_shards, lambda shard: _shingle_sets(shard, width)[1])
-    return shards.toDF(*shards.columns).groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(order_sets, _SETS)
+    return deliver(shards, answers, order_sets, _SETS)
 
 
 def _copies(sets: DataFrame) -> DataFrame:
     """Each document (``node``) whose set an earlier one has too, with the first such document (``component``)."""
     firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("component"))
-    return lookup(sets.selectExpr("doc_id AS node", "digest"), firsts, "digest").drop("digest").where("node > component")
+    members = lookup(sets.selectExpr("doc_id AS node", "digest"), firsts, "digest")
+    return members.drop("digest").where("node > component")
 
 
 def _link_sets(sets: DataFrame, copies: DataFrame, least: Fraction) -> tuple[DataFrame, DataFrame]:
@@ -158,7 +159,8 @@ def _link_sets(sets: DataFrame, copies: DataFrame, least: Fraction) -> tuple[Dat
     needed = f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}"
     entries = prefixes.selectExpr("*", f"array_size(prefix) + {needed} - 1 AS n_shared")
     entries = entries.selectExpr("doc_id", "size", "centrality", "n_shared", "posexplode(prefix) AS (place, token)")
-    entries = entries.selectExpr("token", "doc_id", "size", "centrality", "n_shared - place AS rest", "doc_id AS component")
+    entries = entries.selectExpr("token", "doc_id", "size", "centrality", "n_shared - place AS rest")
+    entries = entries.withColumn("component", F.col("doc_id"))
 
     links = sets.sparkSession.range(0).selectExpr("id AS low_id", "id AS high_id", "1D AS jaccard")
     components = copies.limit(0)
@@ -212,20 +214,23 @@ def _hub_pairs(entries: DataFrame, least: Fraction) -> DataFrame:
         lookup(entries, hubs, "token", "inner")
         .where("component != hub_component")
         .where(_is_enough(F.least("rest", "hub_rest"), F.col("size") + F.col("hub_size"), least))
-        .selectExpr("least(doc_id, hub_id) AS low_id", "greatest(doc_id, hub_id) AS high_id", "size + hub_size AS sizes")
+        .select(F.least("doc_id", "hub_id"), F.greatest("doc_id", "hub_id"), F.col("size") + F.col("hub_size"))
+        .toDF("low_id", "high_id", "sizes")
         .distinct()
     )
 
 
 def _segments(sets: DataFrame) -> DataFrame:
     """The vertical partitioning: a row for each document and fragment, with the document's tokens in that fragment."""
-    shift = _HASH_BITS - _FRAGMENT_BITS
-    return sets.selectExpr(
-        "doc_id",
-        f"""inline(transform(
-            array_distinct(transform(tokens, token -> shiftright(token, {shift}))),
-            part -> struct(part AS fragment, filter(tokens, token -> shiftright(token, {shift}) = part) AS segment)))""",
-    )
+
+    def fragment_of(token: Column) -> Column:
+        return F.shiftright(token, _HASH_BITS - _FRAGMENT_BITS)
+
+    def segment(fragment: Column) -> Column:
+        tokens = F.filter("tokens", lambda token: fragment_of(token) == fragment)
+        return F.struct(fragment.alias("fragment"), tokens.alias("segment"))
+
+    return sets.select("doc_id", F.inline(F.transform(F.array_distinct(F.transform("tokens", fragment_of)), segment)))
 
 
 def _similar_pairs(pairs: DataFrame, segments: DataFrame, least: Fraction) -> DataFrame:

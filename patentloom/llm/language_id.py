@@ -146,7 +146,8 @@ def _fit(sample: pa.Table, languages: list[str]) -> LanguageModel:
     n_labels = max(len(languages), 1)
     labels = np.repeat(pc.index_in(sample["lang"], pa.array(languages, pa.string())).to_numpy(), np.diff(words.offsets))
     frequent = np.flatnonzero(np.bincount(words.ids) >= _LEXICON_MIN_COUNT)
-    counts = np.array([np.bincount(words.ids[labels == n], None, len(words.vocabulary))[frequent] for n in range(n_labels)])
+    by_language = (words.ids[labels == number] for number in range(n_labels))
+    counts = np.array([np.bincount(ids, minlength=len(words.vocabulary))[frequent] for ids in by_language])
     rates = counts / np.maximum(np.bincount(labels, minlength=n_labels), 1)[:, None]
     lexicon = Lexicon(words.vocabulary.take(frequent), rates.argmax(axis=0))
 

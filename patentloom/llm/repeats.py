@@ -11,12 +11,13 @@ crowded anchor go singly, by their own hash, so that no bucket grows with the po
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from patentloom.llm.buffers import (
     binary_column,
@@ -31,10 +32,11 @@ from patentloom.llm.buffers import (
     stable_order,
     starts_run,
 )
-from patentloom.llm.census import SHARD_BYTES, count_repeats, deal_into_shards, magnitudes, parcels, slots_of
+from patentloom.llm.census import SHARD_BYTES, count_repeats, deal_into_shards, deliver, magnitudes, parcels, slots_of
 from patentloom.llm.collection_bwt import build_transform, suffix_rows
 from patentloom.llm.frames import SPANS
 from patentloom.session import shared_folder
+from patentloom.sources.files import locate
 
 _LAST_ID = np.iinfo(np.int64).max
 # How many windows are hashed, and how many pieces are copied or transformed, at a time.
@@ -63,28 +65,17 @@ def remove_repeats(
         raise ValueError("min_bytes must be from 8 to 200")
     shards, n_shards = deal_into_shards(docs, shard_bytes)
     cutter = _Cutter(min_bytes, max(8, min_bytes - 22), n_shards, crowd_size)
-    folder = _shared_uri(docs.sparkSession)
+    folder = locate(docs.sparkSession, shared_folder(docs.sparkSession))[1].toUri().toASCIIString()
 
-    def by_shard(letters: DataFrame):
-        return shards.toDF(*shards.columns).groupBy("shard").cogroup(letters.groupBy("shard"))
+    def anchors(shard: pa.Table) -> np.ndarray:
+        _, data, offsets = _read_shard(shard)
+        return cutter.runs(data, offsets)[2]
 
-    def send(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        return _send_pieces(cutter, shard, answers)
-
-    def judge(bucket: pa.Table) -> pa.Table:
-        return _judge_pieces(cutter, bucket, folder)
-
-    def cut(shard: pa.Table, letters: pa.Table) -> pa.Table:
-        return _cut_repeats(cutter, shard, letters)
-
-    answers = count_repeats(shards, n_shards, lambda shard: cutter.runs(*_read_shard(shard)[1:])[2])
-    verdicts = by_shard(answers).applyInArrow(send, _PIECES).groupBy("bucket").applyInArrow(judge, _VERDICTS)
-    return by_shard(answers.unionByName(verdicts, allowMissingColumns=True)).applyInArrow(cut, _RESULT)
-
-
-def _shared_uri(spark: SparkSession) -> str:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(shared_folder(spark))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    answers = count_repeats(shards, n_shards, anchors)
+    pieces = deliver(shards, answers, partial(_send_pieces, cutter), _PIECES)
+    verdicts = pieces.groupBy("bucket").applyInArrow(lambda bucket: _judge_pieces(cutter, bucket, folder), _VERDICTS)
+    letters = answers.unionByName(verdicts, allowMissingColumns=True)
+    return deliver(shards, letters, partial(_cut_repeats, cutter), _RESULT)
 
 
 def _read_shard(shard: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
@@ -94,7 +85,7 @@ def _read_shard(shard: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarra
 
 
 def _number_distinct(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct rows of a byte matrix as they first appear: each row's number, and each number's first row."""
+    """Number the distinct rows of a byte matrix as they appear: each row's number, and each number's first row."""
     numbers = binary_column(matrix, np.arange(len(matrix) + 1)).dictionary_encode().indices.to_numpy()
     return numbers, np.flatnonzero(starts_run(np.maximum.accumulate(numbers)))
 

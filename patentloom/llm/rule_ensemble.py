@@ -140,7 +140,7 @@ def _logistic_loss(design: np.ndarray, counts: np.ndarray, positives: np.ndarray
 def _lasso_logistic(
     design: np.ndarray, counts: np.ndarray, positives: np.ndarray, costs: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """Minimise the logistic loss plus ``costs`` times the absolute weights, by proximal Newton steps from ``weights``."""
+    """Minimise the logistic loss plus ``costs`` times the absolute weights, by proximal Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
         return _logistic_loss(design, counts, positives, weights) + costs @ np.abs(weights)

@@ -4,6 +4,7 @@ Everything here is a column expression, so a scan runs in the JVM, row by row, w
 """
 
 import math
+import operator
 import re
 import string
 from collections.abc import Callable
@@ -122,9 +123,9 @@ def randomness_tests(token: Column) -> Column:
 
         return let(F.split(token, ""), of_symbols)
 
-    known = constant_list([_describe(*entry) for entry in ENCODINGS.items()], StructType.fromDDL(_ENCODING))
-    fitting = F.coalesce(*[F.when(token.rlike(_describe(*entry)["pattern"]), i) for i, entry in enumerate(ENCODINGS.items())])
-    return let(F.get(known, fitting), in_encoding)
+    known = [_describe(*entry) for entry in ENCODINGS.items()]
+    fitting = F.coalesce(*[F.when(token.rlike(encoding["pattern"]), index) for index, encoding in enumerate(known)])
+    return let(F.get(constant_list(known, StructType.fromDDL(_ENCODING)), fitting), in_encoding)
 
 
 def _describe(name: str, classes: tuple[str, ...]) -> dict:
@@ -152,7 +153,10 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         distance = F.pow(2, power).cast("int")
         return F.transform(totals, lambda total, i: combine(total, F.coalesce(F.get(totals, i - distance), F.lit(0))))
 
-    return let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, one_pass))
+    def all_passes(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, one_pass)
+
+    return let(values, all_passes)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -160,7 +164,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def placed(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.slice(F.split(text, pattern), 1, F.size(values))).otherwise(values)
-        ends = _running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b)
+        ends = _running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), operator.add)
         return F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)

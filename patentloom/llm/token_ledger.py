@@ -87,7 +87,8 @@ class TokenLedger:
         if self._journal.exists():
             touched = broadcast_if_small(scratch_table(changes.select(keys[0].alias("touched")).distinct()))
             booked = self.journal().join(touched, F.col("doc_id").eqNullSafe(F.col("touched")), "left_semi")
-            entries = entries.unionByName(booked.select("doc_id", *GROUPS, *[F.negate(name).alias(name) for name in MEASURES]))
+            negated = [F.negate(name).alias(name) for name in MEASURES]
+            entries = entries.unionByName(booked.select("doc_id", *GROUPS, *negated))
         return _sums(entries, "doc_id", *GROUPS).where(" OR ".join(f"{name} != 0" for name in MEASURES))
 
     def _post(self) -> None:

@@ -18,7 +18,9 @@ BLOCKING_WEIGHT = 1.0
 
 # Words of adult, gambling, pill-selling, piracy and spam sites, by how surely they point to one.
 STRICT_TERMS = "porn porno pornography xxx hentai camgirl camgirls viagra cialis warez keygen"
-TELLING_TERMS = "adult casino poker bets betting jackpot slots roulette escort nude sex pills spam payday replica torrent"
+TELLING_TERMS = (
+    "adult casino poker bets betting jackpot slots roulette escort nude sex pills spam payday replica torrent"
+)
 COMMON_TERMS = "free cheap win bonus prize cash loans dating hot ads track click farm crack"
 DEFAULT_VOCABULARY = {
     **dict.fromkeys(STRICT_TERMS.split(), BLOCKING_WEIGHT),

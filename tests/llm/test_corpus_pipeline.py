@@ -30,7 +30,12 @@ def write_corpus(folder, docs: list[dict]) -> str:
 def stages(spark, tmp_path_factory) -> dict[str, list]:
     """The input, and the rows after each stage."""
     rng, texts = random.Random(1), dict(sample_rows("documents", "doc_id", "text"))
-    words = [word for doc_id, quality in sample_rows("labels", "doc_id", "quality") if quality for word in texts[doc_id].split(" ")]
+    words = [
+        word
+        for doc_id, quality in sample_rows("labels", "doc_id", "quality")
+        if quality
+        for word in texts[doc_id].split(" ")
+    ]
 
     def fresh(n_words: int = 400) -> str:
         return " ".join(rng.choices(words, k=n_words))
@@ -87,11 +92,15 @@ def test_secrets_are_hidden_and_other_documents_stay_as_they_are(stages):
     assert before.keys() == after.keys() and after[SECRET].text.endswith("password: [REDACTED]")
     for doc_id, row in after.items():
         assert not brute_force.shaped_secrets(row.text)
-        assert row.n_chars == len(row.text) if brute_force.shaped_secrets(before[doc_id].text) else row == before[doc_id]
+        assert row.n_chars == len(row.text) if brute_force.shaped_secrets(
+            before[doc_id].text
+        ) else row == before[doc_id]
 
 
 def test_the_mix_has_half_as_many_words_again_and_no_document_more_than_twice(stages):
-    before, after = (sum(len(brute_force.blank_words(row.text)) for row in stages[name]) for name in ("secrets", "mixing"))
+    before, after = (
+        sum(len(brute_force.blank_words(row.text)) for row in stages[name]) for name in ("secrets", "mixing")
+    )
     assert after == pytest.approx(1.5 * before, rel=0.2)
     assert {row.copy_no for row in stages["mixing"]} == {1, 2}
     assert {row[:-1] for row in stages["mixing"]} <= set(map(tuple, stages["secrets"]))

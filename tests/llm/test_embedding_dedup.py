@@ -19,7 +19,9 @@ def by_all_pairs(rows: list[tuple]) -> list[tuple]:
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
     roots = brute_force.components(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return sorted((vec_id, n, roots[vec_id], roots[vec_id] == vec_id) for vec_id, n in zip(ids.tolist(), linked.sum(axis=1)))
+    return sorted(
+        (vec_id, n, roots[vec_id], roots[vec_id] == vec_id) for vec_id, n in zip(ids.tolist(), linked.sum(axis=1))
+    )
 
 
 def families(sizes: list[int], width: int, noise: float) -> list[tuple]:
@@ -28,7 +30,13 @@ def families(sizes: list[int], width: int, noise: float) -> list[tuple]:
     centres = rng.normal(size=(len(sizes), width))
     vectors = np.repeat(centres / np.linalg.norm(centres, axis=1, keepdims=True), sizes, axis=0)
     vectors += rng.normal(size=vectors.shape) * noise / math.sqrt(width)
-    return list(zip(rng.permutation(len(vectors)).tolist(), vectors.tolist(), (rng.random(len(vectors)) < 0.1).astype(int).tolist()))
+    return list(
+        zip(
+            rng.permutation(len(vectors)).tolist(),
+            vectors.tolist(),
+            (rng.random(len(vectors)) < 0.1).astype(int).tolist(),
+        )
+    )
 
 
 def test_centroids_settle_on_the_directions_of_clusters():
@@ -40,7 +48,9 @@ def test_links_in_split_cells_are_counted_once_and_equal_all_pairs(cluster):
     rows = families([150, *[3] * 40, *[1] * 60], 16, 0.14)
     rows += [(1000 + n, *rows[n % 3][1:]) for n in range(160)]
     vectors = with_clashing(documents(cluster, rows, SCHEMA), "key n node cell kept")
-    assert rows_of(dedup_embeddings(vectors, within="label", cell_rows=60, probes=4, block_rows=40)) == by_all_pairs(rows)
+    assert rows_of(
+        dedup_embeddings(vectors, within="label", cell_rows=60, probes=4, block_rows=40)
+    ) == by_all_pairs(rows)
 
 
 def test_nearly_all_links_at_the_threshold_are_found_among_many_cells(spark):
@@ -53,9 +63,17 @@ def test_nearly_all_links_at_the_threshold_are_found_among_many_cells(spark):
 def test_odd_vectors_link_with_nothing_and_extreme_ones_like_any_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(odd * 2)]
-    rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 0), (23, [-1.0, -1.0], 0), (24, [1.0, 1.0], 1)]
+    rows += [
+        (20, [1.0, 1.0], None),
+        (21, [1.0, 1.0], None),
+        (22, [1.0, 1.0, 0.0], 0),
+        (23, [-1.0, -1.0], 0),
+        (24, [1.0, 1.0], 1),
+    ]
     alike = [(30, [1e300, 1e300], 0), (31, [1e-300, 1e-300], 0), (32, [1.0, 1.0], 0), (32, [1.0, 1.0], 0)]
-    assert rows_of(dedup_embeddings(documents(spark, [*rows, *alike, (None, [1.0, 1.0], 0)], SCHEMA), within="label")) == [
+    assert rows_of(
+        dedup_embeddings(documents(spark, [*rows, *alike, (None, [1.0, 1.0], 0)], SCHEMA), within="label")
+    ) == [
         (None, 0, None, True),
         *[(vec_id, 0, vec_id, True) for vec_id, *_ in rows],
         *[(30, 3, 30, True), (31, 3, 30, False), (32, 3, 30, False), (32, 3, 30, False)],

@@ -28,7 +28,10 @@ def model(spark):
 
 def identified(spark, model, texts: list) -> list[tuple]:
     docs = identify_languages(with_clashing(documents(spark, enumerate(texts)), "score lang_pred _fields"), model)
-    return [(lang, score, spans_of(spans)) for _, lang, score, spans in rows_of(docs, "doc_id", "lang_pred", "score", "lang_spans")]
+    return [
+        (lang, score, spans_of(spans))
+        for _, lang, score, spans in rows_of(docs, "doc_id", "lang_pred", "score", "lang_spans")
+    ]
 
 
 def test_forward_backward_equals_a_sum_over_all_labellings():
@@ -38,7 +41,9 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     marginals, moves = np.zeros((len(words), 3)), np.zeros((3, 3))
     for start, end in itertools.pairwise(offsets):
         paths = np.array(list(itertools.product(range(3), repeat=end - start)), int)
-        weights = potentials[words[start:end], paths].prod(axis=1) * np.exp(transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        weights = potentials[words[start:end], paths].prod(axis=1) * np.exp(
+            transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        )
         for path, weight in zip(paths, weights / weights.sum()):
             marginals[np.arange(start, end), path] += weight
             np.add.at(moves, (path[:-1], path[1:]), weight)
@@ -63,7 +68,9 @@ def test_texts_without_letters_are_undetermined_and_all_others_get_a_language(sp
 
 def test_a_very_long_text_is_judged_on_all_its_words(spark, model):
     rng = random.Random(2)
-    ((lang, score, _),) = identified(spark, model, [f"{prose(rng, 20_000, SYLLABLES['aa'])} {prose(rng, 30_000, SYLLABLES['bb'])}"])
+    ((lang, score, _),) = identified(
+        spark, model, [f"{prose(rng, 20_000, SYLLABLES['aa'])} {prose(rng, 30_000, SYLLABLES['bb'])}"]
+    )
     assert (lang, score) == ("bb", pytest.approx(0.6, abs=0.01))
 
 

@@ -18,17 +18,23 @@ def test_the_excess_of_full_sources_is_shared_out_again(spark):
     sizes = {"B": 10, "a": 40, "blank": 0, "c": 150, None: 100}
     docs = documents(spark, [(n, source, "w\t" * size) for n, (source, size) in enumerate(sizes.items())], SCHEMA)
     plan = plan_mix(with_clashing(docs, "size target weight end rank"), [5, 2, 1], total_share=1.5)
-    assert rows_of(plan, "doc_id", "source_size", "target") == [(0, 10, 20), (1, 40, 80), (2, 0, 0), (3, 150, 250), (4, 100, 100)]
+    assert rows_of(plan, "doc_id", "source_size", "target") == [
+        (0, 10, 20), (1, 40, 80), (2, 0, 0), (3, 150, 250), (4, 100, 100)
+    ]
 
 
 def test_a_budget_beyond_all_limits_fills_the_weighted_sources_only(spark):
     docs = documents(spark, [(1, "a", "w w"), (2, None, "w"), (3, "unnamed", "w")], SCHEMA)
-    assert rows_of(plan_mix(docs, {"a": 0.1, None: 3}, total_share=9), "doc_id", "target", "copies") == [(1, 4, 2), (2, 2, 2), (3, 0, 0)]
+    assert rows_of(plan_mix(docs, {"a": 0.1, None: 3}, total_share=9), "doc_id", "target", "copies") == [
+        (1, 4, 2), (2, 2, 2), (3, 0, 0)
+    ]
 
 
 def test_the_draw_is_systematic_and_depends_on_the_seed_but_not_on_partitioning(spark, cluster):
     rng = random.Random(1)
-    rows = [(n, "hot" if n % 4 else "rare", "w " * rng.randint(1, 60)) for n in range(2000)] + [(2000, "hot", "w " * 300)]
+    rows = [
+        (n, "hot" if n % 4 else "rare", "w " * rng.randint(1, 60)) for n in range(2000)
+    ] + [(2000, "hot", "w " * 300)]
     columns = ["source", "size", "doc_id", "source_size", "target", "copies"]
     plan = plan_mix(documents(spark, rows, SCHEMA), {"hot": 3, "rare": 2}).select(*columns)
     for _, group in plan.toPandas().groupby("source"):
@@ -42,7 +48,9 @@ def test_the_draw_is_systematic_and_depends_on_the_seed_but_not_on_partitioning(
 
 
 def test_rows_are_emitted_once_per_copy_with_all_their_columns(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (1, "a", "z"), (None, None, "w " * 200_000), (3, "a", None), (4, "blank", "")]
+    rows = [
+        (1, "a", "x y"), (1, "a", "x y"), (1, "a", "z"), (None, None, "w " * 200_000), (3, "a", None), (4, "blank", "")
+    ]
     mixed = mix_sources(with_clashing(documents(spark, rows, SCHEMA), "_key copies content"), [1], total_share=2)
     assert mixed.columns == ["doc_id", "source", "text", "_key", "copies", "content", "copy_no"]
     assert rows_of(mixed.selectExpr("doc_id", "left(text, 3)", "copy_no")) == [
@@ -62,7 +70,9 @@ def test_empty_tables_and_faulty_weights(spark):
 def test_the_job_meets_targets_found_by_repeated_sharing(spark):
     docs = sample_rows("documents", "doc_id", "source", "text", scale="sf0.01")
     plan = source_mix(spark, sample_dir("sf0.01")).toPandas()
-    assert dict(zip(plan.doc_id, plan["size"])) == {doc_id: len(brute_force.blank_words(text)) for doc_id, _, text in docs}
+    assert dict(zip(plan.doc_id, plan["size"])) == {
+        doc_id: len(brute_force.blank_words(text)) for doc_id, _, text in docs
+    }
     sizes = plan.groupby("source")["size"].sum()
     weights, targets = {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(sorted(sizes.index))}, {}
     while weights:

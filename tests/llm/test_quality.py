@@ -59,7 +59,9 @@ def test_learning_passes_over_odd_labels_and_every_text_gets_a_score(spark, clus
     docs = [(n, prose(rng, 80) if n % 4 else "spam " * rng.randint(20, 200)) for n in range(200)]
     labels = [(n, int(n % 4 > 0)) for n in range(200)]
     model = fit_quality_model(documents(spark, docs), documents(spark, labels, LABELS), sample_rows=150)
-    odd_docs = with_clashing(documents(cluster, [*docs[::-1], *docs[:50], (None, "x"), (300, None)]), "quality statistics")
+    odd_docs = with_clashing(
+        documents(cluster, [*docs[::-1], *docs[:50], (None, "x"), (300, None)]), "quality statistics"
+    )
     odd_labels = documents(cluster, [*labels * 2, (None, 1), (300, None), (300, 7), (999, 0)], LABELS)
     assert fit_quality_model(odd_docs, with_clashing(odd_labels, "text"), sample_rows=150) == model
 

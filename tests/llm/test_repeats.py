@@ -53,7 +53,9 @@ def test_removal_equals_brute_force_on_awkward_rows(cluster, options):
     rng = random.Random(1)
     common, base = prose(rng, 50), prose(rng, 120, "é ß 😀 ka lo")
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ab" * 200, "ba" * 150]
-    texts += [f"{prose(rng, 9)} {common} {prose(rng, 9)}" for _ in range(30)] + [edited(rng, base, 3) for _ in range(20)]
+    texts += [f"{prose(rng, 9)} {common} {prose(rng, 9)}" for _ in range(30)] + [
+        edited(rng, base, 3) for _ in range(20)
+    ]
     docs = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     docs += [docs[-1], (-600, common), (-600, common), (None, base), (None, "z" * 80), (None, "z" * 80)]
     frame = with_clashing(documents(cluster, docs), "shard bucket kept removed n_bytes")
@@ -63,7 +65,9 @@ def test_removal_equals_brute_force_on_awkward_rows(cluster, options):
 def test_very_long_texts_are_read_to_their_end(spark):
     rng = random.Random(2)
     long = prose(rng, 60_000)
-    docs = [(1, long), (2, prose(rng, 30_000) + long[-70:]), (3, edited(rng, long, 50)), (4, "q" * 150_000), (5, "q" * 50)]
+    docs = [
+        (1, long), (2, prose(rng, 30_000) + long[-70:]), (3, edited(rng, long, 50)), (4, "q" * 150_000), (5, "q" * 50)
+    ]
     assert removed(documents(spark, docs)) == in_order(brute_force.repeats(docs, 50))
 
 

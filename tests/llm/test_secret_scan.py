@@ -32,7 +32,9 @@ def token(rng: random.Random, encoding: str, length: int) -> str:
 
 def test_shapes_are_found_like_by_plain_patterns(spark):
     rng = random.Random(1)
-    parts = ["token", "API_key", "ſecret", "paſſwd", "Secret", "=", ":", " ", '"', "'", "AKIA", "Z" * 8, "0a" * 6, "😀", "\n"]
+    parts = [
+        "token", "API_key", "ſecret", "paſſwd", "Secret", "=", ":", " ", '"', "'", "AKIA", "Z" * 8, "0a" * 6, "😀", "\n"
+    ]
     texts = [*ODD_TEXTS, "secret: token: abcdefgh", *("".join(rng.choices(parts, k=40)) for _ in range(600))]
     expected = list(map(brute_force.shaped_secrets, texts))
     assert {kind for secrets in expected for kind, *_ in secrets} == {"assign", "access", "hex"}
@@ -49,7 +51,11 @@ def test_each_score_is_standardised_for_random_tokens_of_its_encoding(spark):
 
 
 def test_each_test_sees_its_own_kind_of_structure(spark):
-    lopsided, in_runs, smooth = evaluate(spark, randomness_tests(F.col("x")), ["0f" * 16, "0918273645" * 2 + "afbecd" * 2, "0123456789abcdeffedcba9876543210"])
+    lopsided, in_runs, smooth = evaluate(
+        spark,
+        randomness_tests(F.col("x")),
+        ["0f" * 16, "0918273645" * 2 + "afbecd" * 2, "0123456789abcdeffedcba9876543210"],
+    )
     assert lopsided.uniformity > 10 and in_runs.runs > 4 and smooth.serial > 4
     assert in_runs.uniformity < 0 and smooth.uniformity < 0
 
@@ -58,7 +64,9 @@ def test_random_tokens_are_found_and_long_ones_more_surely_than_short_ones(spark
     rng, recalls = random.Random(3), []
     for length in (20, 32, 64):
         texts = [f"é {token(rng, name, length)}." for name in ENCODINGS if name != "hex" for _ in range(40)]
-        recalls.append(np.mean([any(span[1:] == (2, 2 + length) for span in secrets) for secrets in found(spark, texts)]))
+        recalls.append(
+            np.mean([any(span[1:] == (2, 2 + length) for span in secrets) for secrets in found(spark, texts)])
+        )
     assert 0.75 < recalls[0] < recalls[1] <= recalls[2] and recalls[1] > 0.95 and recalls[2] > 0.99
 
 
@@ -83,7 +91,9 @@ def test_overlapping_findings_are_redacted_as_one(spark):
     key = "0123456789abcdef" * 2
     texts = [f'\ufeff😀 token = "x.{key}.{key}.y", {key}\ufeff!', None, "", "clean", key, key]
     redacted = redact_secrets(with_clashing(documents(spark, enumerate(texts)), "redacted_text"), "#")
-    assert [text for _, text in rows_of(redacted, "doc_id", "redacted_text")] == ['\ufeff😀 token = "#", #\ufeff!', None, "", "clean", "#", "#"]
+    assert [text for _, text in rows_of(redacted, "doc_id", "redacted_text")] == [
+        '\ufeff😀 token = "#", #\ufeff!', None, "", "clean", "#", "#"
+    ]
 
 
 def test_a_very_long_text_with_very_many_secrets(spark):

@@ -33,7 +33,9 @@ def encoder(path: str):
         tokenizer = tokenizers.Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
         return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    ranks = {
+        base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())
+    }
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
@@ -49,7 +51,9 @@ def recounted(docs) -> list[tuple]:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_are_those_of_the_tokenizer_on_whole_texts(spark, name):
-    rng, parts = random.Random(1), [" ", " ", "\n", "\t", "\xa0", "\x1f", "'s", "'", "a", "é", "1", "!", "<|endoftext|>"]
+    rng, parts = random.Random(1), [
+        " ", " ", "\n", "\t", "\xa0", "\x1f", "'s", "'", "a", "é", "1", "!", "<|endoftext|>"
+    ]
     texts = [*ODD_TEXTS, prose(rng, 50_000), *("".join(rng.choices(parts, k=20)) for _ in range(400))]
     counted = count_tokens(with_clashing(documents(spark, enumerate(texts)), "n_tokens"), vocabulary(name))
     encode = encoder(vocabulary(name))
@@ -65,7 +69,9 @@ def test_totals_equal_a_recount_after_any_inserts_revisions_and_deletes(cluster,
         changes += changes[:2]
         touched = {change[0] for change in changes}
         current = [row for row in current if row[0] not in touched] + [change for change in changes if not change[4]]
-        assert ledger.commit(batch_id, with_clashing(documents(cluster, changes, CHANGES), "tokenizer n_docs batch_id touched"))
+        assert ledger.commit(
+            batch_id, with_clashing(documents(cluster, changes, CHANGES), "tokenizer n_docs batch_id touched")
+        )
         assert in_order(rows_of(ledger.totals(), *TOTALS)) == recounted(row[1:4] for row in current)
 
 

@@ -38,7 +38,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     document = F.col("document").withField("text", F.col("redacted_text"))
     if "n_chars" in docs.columns:
         length = F.length("redacted_text").cast(docs.schema["n_chars"].dataType)
-        document = document.withField("n_chars", F.when(F.size("secrets") > 0, length).otherwise(F.col("document.n_chars")))
+        n_chars = F.when(F.size("secrets") > 0, length).otherwise(F.col("document.n_chars"))
+        document = document.withField("n_chars", n_chars)
     return redact_secrets(_boxed(docs)).select(document.alias("document")).select("document.*")
 
 

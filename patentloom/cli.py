@@ -3,11 +3,11 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 
-from patentloom.catalog import Job, jobs, jobs_by_subject
+from patentloom.catalog import Job, jobs_by_subject
 from patentloom.session import build_session
 from patentloom.sources.files import flatten_nested, format_settings, write_files
 
@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job")
     assignments = dict(type=_assignment, action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("job")
-    run.add_argument("--data", required=True, help="the folder with the input tables")
+    run.add_argument("--data", required=True, action="append", help="a folder with input tables; may be repeated")
     run.add_argument("--out", help="the folder in which the job saves and reuses its tables")
     run.add_argument("--overwrite", action="store_true", help="rebuild saved tables instead of reusing them")
     run.add_argument("--set", **assignments, help="an option of the job, as JSON or as plain text")
@@ -68,23 +68,25 @@ def _run(job: Job, arguments: argparse.Namespace) -> None:
         write_files(flatten_nested(result) if source == "csv" else result, arguments.export, arguments.format)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command. A mistake in it ends with a one-line message and exit status 2."""
+def main(argv: Sequence[str] | None = None, subjects: Mapping[str, Mapping[str, Job]] | None = None) -> None:
+    """Run a command on the patent jobs, or on other ``subjects``. A mistake ends with one line and exit status 2."""
+    subjects = subjects or jobs_by_subject()
+    jobs = {name: job for members in subjects.values() for name, job in members.items()}
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for subject, members in jobs_by_subject().items():
+        for subject, members in subjects.items():
             print(subject)
             for name, job in members.items():
                 print(f"  {name:<31}{inspect.getdoc(job).splitlines()[0]}")
-    elif arguments.job not in jobs():
+    elif arguments.job not in jobs:
         parser.error(f"unknown job {arguments.job!r}; see 'patentloom list'")
     elif arguments.command == "describe":
-        print(inspect.getdoc(jobs()[arguments.job]), end="\n\n")
-        for name, default in _options(jobs()[arguments.job]).items():
+        print(inspect.getdoc(jobs[arguments.job]), end="\n\n")
+        for name, default in _options(jobs[arguments.job]).items():
             print(f"  {name} = {json.dumps(default)}")
     else:
         try:
-            _run(jobs()[arguments.job], arguments)
+            _run(jobs[arguments.job], arguments)
         except (ValueError, AnalysisException) as error:
             parser.error(str(error).splitlines()[0])

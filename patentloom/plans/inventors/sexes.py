@@ -11,10 +11,16 @@ from patentloom.operators.summaries import predictor_agreement
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables
 
+SAVED_SEXES = "inventor_sexes"
+
 
 def inventor_sexes(tables: Tables) -> DataFrame:
-    """Every inventor with standardised names, the dictionaries' probabilities and the three sex labels."""
-    return assign_sex(tables["inventors"], tables["given_names"])
+    """Every inventor with standardised names, the dictionaries' probabilities and the three sex labels.
+
+    This is the table that :func:`inventor_sex_table` has saved, if one of the data folders has it.
+    """
+    saved = tables.find(SAVED_SEXES)
+    return assign_sex(tables["inventors"], tables["given_names"]) if saved is None else saved
 
 
 def sexed_inventors(tables: Tables) -> DataFrame:
@@ -30,9 +36,12 @@ def sexed_links(tables: Tables) -> DataFrame:
 def inventor_sex_table(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Standardise inventors' names, estimate their sex from name dictionaries and the source's flag, and save it."""
-    output = OutputFolder(spark, out_dir, overwrite)
-    return output.keep("inventor_sexes", lambda: inventor_sexes(Tables(spark, data_dir)))
+    """Standardise inventors' names, estimate their sex from name dictionaries and the source's flag, and save it.
+
+    Every analysis that has ``out_dir`` among its data folders then reads this table instead of deriving it.
+    """
+    tables, output = Tables(spark, data_dir), OutputFolder(spark, out_dir, overwrite)
+    return output.keep(SAVED_SEXES, lambda: assign_sex(tables["inventors"], tables["given_names"]))
 
 
 def sex_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

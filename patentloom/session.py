@@ -9,6 +9,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from patentloom.sources.files import locate
+
+MAX_SIDE_BY_SIDE = 16
+
 # No result depends on these settings; they only make the jobs run better.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,9 +61,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, whose true size Spark knows when it plans later joins."""
+    """Like :func:`checkpoint`, but as Parquet, whose true size Spark knows when it plans later joins.
+
+    The table gets a new folder, which is removed when the application ends.
+    """
     path = fresh_folder(df.sparkSession)
     df.write.parquet(path)
+    file_system, written = locate(df.sparkSession, path)
+    file_system.deleteOnExit(written)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -83,6 +92,6 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def side_by_side(spark: SparkSession, *actions: Callable) -> tuple:
     """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MAX_SIDE_BY_SIDE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return tuple(action.result() for action in running)

@@ -36,6 +36,38 @@ _FORMATS = {
 }
 
 
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that a path lies in, and the path in full."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path, in any file system that Spark can read."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed. The rest of the file is not read."""
+    file_system, location = locate(spark, path)
+    java = spark._jvm
+    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        text = java.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return (java.java.io.BufferedReader(text).readLine() or "").removeprefix("\ufeff")
+    finally:
+        stream.close()
+
+
+def name_below(folder: str) -> Column:
+    """The path of the file that a row was read from, relative to ``folder``: an absolute path without a scheme."""
+    path = F.regexp_replace("_metadata.file_path", "^[^:]+:(//[^/]*)?", "")
+    return F.substr(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), F.lit(len(folder.rstrip("/")) + 2))
+
+
 def format_settings(file_format: str) -> tuple[str, dict, dict]:
     """A format's data source with its options for writing and for reading. An unknown format is refused."""
     if file_format not in FILE_FORMATS:
@@ -97,21 +129,21 @@ def read_exported_csv(
     return raw.select(*map(typed, StructType.fromDDL(schema)))
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_landed_files(spark: SparkSession, folder: str, file_kind: str | None = None) -> DataFrame:
     """Turn downloads laid out as ``<folder>/<file_kind>/<request_key>/<file>`` into a ``landed_files`` table.
 
-    Every file becomes one row. Its ``page_no`` is the last number in its name before the extensions, else 1.
+    With ``file_kind``, the folder is that of the kind, and a file directly in it is a request by itself. Every file
+    becomes one row. Its ``page_no`` is the last number in its name before the extensions, else 1.
     """
-    files = spark.read.text(f"{folder}/*/*/*", wholetext=True)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    kind, request, name = (F.element_at(F.split(path, "/"), index) for index in (-3, -2, -1))
-    page_no = whole_number(F.regexp_extract(F.substring_index(name, ".", 1), r"(\d+)\D*$", 1))
-    landed_at = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
+    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    name = name_below(locate(spark, folder)[1].toUri().getPath())
+    name = F.concat(F.lit(f"{file_kind}/"), name) if file_kind else name
+    stem = F.substring_index(F.substring_index(name, "/", -1), ".", 1)
     return files.select(
-        F.substring_index(path, "/", -3).alias("file_name"),
-        kind.alias("file_kind"),
-        request.alias("request_key"),
-        F.coalesce(page_no, F.lit(1)).alias("page_no"),
-        landed_at.alias("landed_at"),
+        name.alias("file_name"),
+        F.split_part(name, F.lit("/"), F.lit(1)).alias("file_kind"),
+        F.split_part(name, F.lit("/"), F.lit(2)).alias("request_key"),
+        F.coalesce(whole_number(F.regexp_extract(stem, r"(\d+)\D*$", 1)), F.lit(1)).alias("page_no"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time")).alias("landed_at"),
         F.col("value").alias("file_text"),
     )

@@ -56,9 +56,11 @@ TABLE_SCHEMAS = {
         file_name string, file_kind string, request_key string, page_no int, landed_at timestamp_ntz,
         file_text string""",
     "pages": "page_id bigint, url string, html string",
+    "labelled_names": "name_id bigint, first_name string, last_name string, ethnicity string",
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string",
 }
 
-# The fields of the tab-separated bulk releases, in file order. A record must have the first of them.
+# The columns of the tab-separated bulk releases, in their usual order. A record must have the first of them.
 BULK_LAYOUTS = {
     "patent": {
         "patent_id": "string",
@@ -87,8 +89,28 @@ BULK_LAYOUTS = {
     "wipo_field": {"class_id": "string", "title": "string"},
     "cpc_group": {"class_id": "string", "title": "string"},
     "mainclass_current": {"class_id": "string", "title": "string"},
+    "ipcr": {"patent_id": "string", "section": "string", "sequence": "int"},
+    "nber": {"patent_id": "string", "category_id": "string", "subcategory_id": "string"},
+    "nber_category": {"class_id": "string", "title": "string"},
+    "nber_subcategory": {"class_id": "string", "title": "string"},
 }
 
+# What the releases' headers call a column, where they do not have its own name.
+BULK_HEADINGS = {
+    "patent": {
+        "patent_id": "number",
+        "patent_type": "type",
+        "patent_date": "date",
+        "kind_code": "kind",
+        "patent_title": "title",
+    },
+    "inventor": {"inventor_id": "id"},
+    "rawassignee": {"assignee_type": "type", "sequence_no": "sequence"},
+    "location": {"location_id": "id", "state_code": "state"},
+    **{table: {"class_id": "id"} for table, layout in BULK_LAYOUTS.items() if "class_id" in layout},
+}
+
+# The field names of the entity service's responses, with their types.
 _ACTIVITY = {"first_seen_date": "date", "last_seen_date": "date", "years_active": "int", "num_patents": "bigint"}
 _NAME_AND_PLACE = dict.fromkeys(
     ["name_first", "name_last", "lastknown_city", "lastknown_state", "lastknown_country"], "string"
@@ -96,20 +118,28 @@ _NAME_AND_PLACE = dict.fromkeys(
 _CLASS_LABEL = {"id": "string", "title": "string"}
 _COUNTED_CLASS = {**_CLASS_LABEL, **_ACTIVITY, "num_inventors": "bigint", "num_assignees": "bigint"}
 _PATENT = {
-    **dict.fromkeys(["number", "title", "type", "country", "abstract", "kind"], "string"),
-    "date": "date",
-    "earliest_application_date": "date",
-    "year": "int",
-    "num_foreign_documents_cited": "int",
-    "num_us_applications_cited": "int",
-    "us_patents_cited": "int",
-    "num_total_documents_cited": "int",
-    "num_times_cited_by_us_patents": "int",
-    "patent_processing_days": "int",
-    "uspc_current_mainclass_average_patent_processing_days": "double",
-    "cpc_current_group_average_patent_processing_days": "double",
-    "term_extension": "int",
-    "detail_desc_length": "int",
+    "patent_number": "string",
+    "patent_title": "string",
+    "patent_date": "date",
+    "patent_type": "string",
+    "patent_country": "string",
+    "patent_year": "int",
+    "patent_abstract": "string",
+    "patent_kind": "string",
+    "patent_num_foreign_documents_cited": "int",
+    "patent_num_us_applications_cited": "int",
+    "patent_us_patents_cited": "int",
+    "patent_num_total_documents_cited": "int",
+    "patent_num_times_cited_by_us_patents": "int",
+    "patent_earliest_application_date": "date",
+    "patent_patent_processing_days": "int",
+    "patent_uspc_current_mainclass_average_patent_processing_days": "double",
+    "patent_cpc_current_group_average_patent_processing_days": "double",
+    "patent_term_extension": "int",
+    "patent_detail_desc_length": "int",
+    "assignees_at_grant": "string",
+    "inventors_at_grant": "string",
+    "cpc_current": "string",
 }
 _CITATION = {
     "patent_number": "string",
@@ -129,18 +159,24 @@ def _prefixed(entity: str, fields: dict[str, str]) -> dict[str, str]:
 # The fields of each kind of entity response, under the name of the array that holds its rows. A field that is a
 # nested list in the response is kept as its JSON text.
 ENTITY_FIELDS = {
-    "patents": {
-        **_prefixed("patent", _PATENT),
-        **dict.fromkeys(["assignees_at_grant", "inventors_at_grant", "cpc_current"], "string"),
+    "patents": _PATENT,
+    "inventors": {
+        "inventor_id": "string",
+        **_NAME_AND_PLACE,
+        **_ACTIVITY,
+        "num_assignees": "bigint",
+        "inventor_years": "string",
     },
-    "inventors": {"inventor_id": "string", **_NAME_AND_PLACE, **_ACTIVITY, "num_assignees": "bigint"},
     "assignees": {
         "assignee_id": "string",
         "organization": "string",
         "type": "int",
         **_NAME_AND_PLACE,
+        "lastknown_latitude": "double",
+        "lastknown_longitude": "double",
         **_ACTIVITY,
         "num_inventors": "bigint",
+        "assignee_years": "string",
     },
     "cpc_subsections": {"cpc_section_id": "string", **_prefixed("cpc_subsection", _COUNTED_CLASS)},
     "cpc_groups": _prefixed("cpc_group", _COUNTED_CLASS),

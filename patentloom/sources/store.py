@@ -2,11 +2,14 @@
 
 Every write goes to a new subfolder and counts only once a small commit file names it::
 
-    <table>/write_id=3f2a.../series_code=10/part-00000.parquet
+    <table>/_writes/3f2a.../series_code=10/part-00000.parquet
     <table>/_commits/00000001.json
 
 Readers follow the newest commit, which also holds the schema, so that CSV and JSON keep their types. Nothing is
 changed in place and nothing is deleted. A table takes one writer at a time and any number of readers.
+
+Other tools read the folders that :meth:`SavedTable.live_folders` names. In the table's own folder they find no data,
+because they pass over names that begin with an underscore, so they cannot add old writes to new ones by mistake.
 """
 
 import hashlib
@@ -23,7 +26,7 @@ from pyspark.sql.types import StructType
 from patentloom.functions.columns import Names, as_list
 from patentloom.operators.joins import drop_matching, may_broadcast
 from patentloom.session import fresh_folder, side_by_side
-from patentloom.sources.files import COLUMNAR_FORMATS, read_files, write_files
+from patentloom.sources.files import COLUMNAR_FORMATS, locate, read_files, write_files
 
 # A table that has grown beyond this many writes gets the smaller half of them rewritten as one.
 MAX_WRITES = 16
@@ -72,11 +75,17 @@ class SavedTable:
 
     def read(self) -> DataFrame:
         """The newest complete version."""
-        state = self._state()
-        if state is None:
-            raise FileNotFoundError(f"no complete table at {self.path}")
+        state = self._complete_state()
         return self._read(state, list(state["writes"]))
 
+    def schema(self) -> StructType:
+        """The saved columns, with their metadata."""
+        return StructType.fromJson(self._complete_state()["schema"])
+
+    def live_folders(self) -> list[str]:
+        """The subfolders that hold the newest version: one after a replacement, and one more for each append."""
+        return [f"{self.path}/{name}" for name in (self._state() or {}).get("writes", {})]
+
     def partition_columns(self) -> list[str]:
         """The columns by which the saved rows are split into folders."""
         return (self._state() or self._layout)["partition_by"]
@@ -128,10 +137,14 @@ class SavedTable:
 
     def stale_folders(self) -> list[str]:
         """Subfolders of superseded or unfinished writes. They can be removed once no job uses the table."""
-        live = (self._state() or {}).get("writes", {})
-        folders = self._file_system.globStatus(self._to_path(f"{self.path}/write_id=*")) or []
-        names = (folder.getPath().getName() for folder in folders)
-        return sorted(f"{self.path}/{name}" for name in names if name not in live)
+        folders = self._file_system.globStatus(self._to_path(f"{self.path}/_writes/*")) or []
+        written = {f"{self.path}/_writes/{folder.getPath().getName()}" for folder in folders}
+        return sorted(written - set(self.live_folders()))
+
+    def _complete_state(self) -> dict:
+        if (state := self._state()) is None:
+            raise FileNotFoundError(f"no complete table at {self.path}")
+        return state
 
     def _new_state(self, rows: DataFrame) -> dict:
         return {**self._layout, "schema": rows.schema.jsonValue(), "writes": {}, "batch_id": -1, "version": 0}
@@ -139,9 +152,10 @@ class SavedTable:
     def _read(self, state: dict, writes: list[str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in writes]
         schema = StructType.fromJson(state["schema"])
-        if len(paths) == 1:
-            return read_files(self.spark, paths, schema, state["format"])
-        return _merged(read_files(self.spark, paths, schema, state["format"], basePath=self.path), state["merge"])
+        # Spark looks for partition folders below a single root, so partitioned writes are read one by one.
+        scans = paths if state["partition_by"] else [paths]
+        rows = reduce(DataFrame.union, (read_files(self.spark, scan, schema, state["format"]) for scan in scans))
+        return rows if len(paths) == 1 else _merged(rows, state["merge"])
 
     def _keys(self, state: dict, key: list[str]) -> DataFrame:
         """The saved keys. Text formats keep them in Parquet too, so that no write is parsed for them twice."""
@@ -149,7 +163,7 @@ class SavedTable:
             return self._read(state, list(state["writes"])).select(*key)
 
         def keys_of(write: str) -> DataFrame:
-            index = SavedTable(self.spark, f"{self.path}/_keys/{'-'.join(key)}/{write.partition('=')[2]}")
+            index = SavedTable(self.spark, f"{self.path}/_keys/{'-'.join(key)}/{write.rpartition('/')[2]}")
             return index.read_or_build(lambda: self._read(state, [write]).select(*key).distinct())
 
         return reduce(DataFrame.union, map(keys_of, state["writes"]))
@@ -168,7 +182,7 @@ class SavedTable:
         given = rows.schema.simpleString()
         if saved != given:
             raise ValueError(f"the table at {self.path} holds {saved}, not {given}")
-        name = f"write_id=w{uuid.uuid4().hex}"
+        name = f"_writes/{uuid.uuid4().hex}"
         write_files(rows, f"{self.path}/{name}", state["format"], state["partition_by"])
         return {name: self._file_system.getContentSummary(self._to_path(f"{self.path}/{name}")).getLength()}
 
@@ -213,7 +227,7 @@ class SavedTable:
 
     @cached_property
     def _file_system(self):
-        return self._to_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return locate(self.spark, self.path)[0]
 
 
 class OutputFolder:

@@ -1,22 +1,50 @@
-"""The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The input tables, found by name in one or several data folders.
+
+A folder may hold a table in any of these forms, and the first that is there counts:
+
+``<table>``          saved by one of the jobs
+``<table>.parquet``  a Parquet file or folder
+``<table>.json``     JSON files, each of one object or one array of objects; also ``.json.gz``
+``<table>.csv``      CSV with a header and NA for null, as other tools export it; also ``.csv.gz``
+``downloads``        for ``landed_files`` only: the raw files, as ``<file_kind>/<request_key>/<file>``
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from patentloom.functions.columns import Names, as_list
+from patentloom.sources.files import path_exists, read_exported_csv, read_json_documents, read_landed_files
 from patentloom.sources.schemas import TABLE_SCHEMAS
+from patentloom.sources.store import SavedTable
+
+# In these columns NA is Namibia.
+_COUNTRY_COLUMNS = ("country", "inventor_country")
 
 
 class Tables:
-    """The tables of one data folder, read by name with their declared schemas: ``tables["patents"]``."""
+    """The tables of a data folder, read by name with their declared schemas: ``tables["patents"]``.
+
+    ``data_dir`` may be a list of folders, which are searched in order. Putting the ``out_dir`` of an earlier job
+    first lets any job work on what that one saved.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: Names):
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
+        self.folders = [str(folder).rstrip("/") for folder in as_list(data_dir)]
+        self._found: dict[str, DataFrame | None] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
-        return self._opened[name]
+        if (table := self.find(name)) is None:
+            raise ValueError(f"no table {name!r} in {self.folders}")
+        return table
+
+    def find(self, name: str) -> DataFrame | None:
+        """The table from the first folder that has it. One without a declared schema must be saved or Parquet."""
+        if name not in self._found:
+            candidates = (self._open(folder, name) for folder in self.folders)
+            self._found[name] = next((table for table in candidates if table is not None), None)
+        return self._found[name]
 
     def landed(self, file_kind: str) -> DataFrame:
         """The landed files of one kind."""
@@ -24,14 +52,41 @@ class Tables:
         return files.where(files["file_kind"] == file_kind)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that it has and of those that arrive later."""
+        """A Parquet table as a stream of the files that it has and of those that arrive later."""
+        homes = (folder for folder in self.folders if path_exists(self.spark, f"{folder}/{name}.parquet"))
+        folder = next(homes, self.folders[0])
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream wants a folder or a pattern. As a pattern, the path also serves a table that is a single file.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+    def _open(self, folder: str, name: str) -> DataFrame | None:
+        spark, schema, path = self.spark, TABLE_SCHEMAS.get(name), f"{folder}/{name}"
+        if (saved := SavedTable(spark, path)).exists():
+            return saved.read() if schema is None else _with_schema(saved.read(), schema)
+        if path_exists(spark, f"{path}.parquet"):
+            return spark.read.load(f"{path}.parquet", "parquet", schema)
+        if schema is None:
+            return None
+        for ending in ("", ".gz"):
+            if path_exists(spark, f"{path}.json{ending}"):
+                return read_json_documents(spark, f"{path}.json{ending}", schema)
+            if path_exists(spark, f"{path}.csv{ending}"):
+                return read_exported_csv(spark, f"{path}.csv{ending}", schema, literal_columns=_COUNTRY_COLUMNS)
+        if name == "landed_files" and path_exists(spark, f"{folder}/downloads"):
+            return read_landed_files(spark, f"{folder}/downloads")
+        return None
+
+
+def _with_schema(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the declared columns, with nulls for those that the rows lack."""
+    declared = StructType.fromDDL(schema)
+    return rows.withColumns({name: F.lit(None) for name in declared.names if name not in rows.columns}).select(
+        *[F.col(field.name).cast(field.dataType) for field in declared]
+    )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Names, name: str) -> DataFrame:
     """One input table."""
     return Tables(spark, data_dir)[name]

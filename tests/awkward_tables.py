@@ -26,6 +26,8 @@ NEVER_NULL = {
     "office_actions": ["action_id"],
     "landed_files": ["file_name", "file_kind", "landed_at", "page_no", "request_key"],
     "pages": ["page_id"],
+    "labelled_names": ["name_id"],
+    "events": ["event_id"],
 }
 # In these tables, rows that agree in the columns above are exact copies.
 COPIED = ("publications", "exam_records", "office_actions")
@@ -43,6 +45,12 @@ FILES = {
         BULK_HEADER + "X6\tu\t\tA\t1.0\t0\tt\nX7\tu\t\tA\t 1\t0\tt\n\tu\t\tA\t1\t0\tt\nX8\tu\t\tA\t1\t0\tt\textra\n",
         (BULK_HEADER + 'X1\tfirst\t\t\t\t\t"t"\nX1\tlast\t\t\t\t\tt\n').replace("\n", "\r\n"),
     ],
+    ("class_tsv", "odd names"): [
+        "a b\tA\ta\t.x`\tfile_name\n1\t2020-02-29\t007\t-0\tNA\n2\t\t7\t\t\n",
+        "a\tnever\n",
+        "a\ta\n1\t2\n",
+        "a\t\n1\t2\n",
+    ],
     ("class_tsv", "wipo"): [
         "patent_id\tfield_id\tsequence\nA\\\tB\t 7\t-3\nA\\\\\t07\tx\nC\t7\nC\t7\t2\nC\t7\t2",
         "patent_id\tgroup_id\nA\tG06F\n",
@@ -155,6 +163,7 @@ def _add_hot_keys(tables: dict[str, list[dict]], rng: random.Random) -> None:
         row["family_id"] = 1
     for row in tables["office_actions"][::3]:
         row["examiner_numbers"] = ["\t100000 \n"]
+    _crowd(tables["events"], rng, user_id=1)
     for name in COPIED:
         _crowd(tables[name], rng, **tables[name][1])
         tables[name] += rng.sample(tables[name], 20)

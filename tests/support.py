@@ -39,6 +39,11 @@ def sample_table(name: str, scale: str = "sf0.001") -> pa.Table:
     return pq.read_table(sample_dir(scale) / f"{name}.parquet")
 
 
+def table(columns: str, *rows: tuple) -> list[dict]:
+    """Rows for :func:`write_tables`, from the names of the columns and a tuple per row."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
 def write_tables(folder: Path, **rows_by_table: Sequence[Mapping]) -> str:
     """Write a data folder in which the named tables have these rows, and all others none. Absent fields are null."""
     folder.mkdir(parents=True, exist_ok=True)

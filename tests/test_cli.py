@@ -30,7 +30,7 @@ def test_a_job_runs_with_options_and_exports_its_result(spark, tmp_path):
         (["run", "page_source_hosts", "--data", "x", "--out", "y"], "has no options ['out_dir']"),
         (["run", "corpus_search", "--data", "x", "--set", "query={broken"], "not valid JSON"),
         (["run", "page_source_hosts", "--data", "x", "--format", "xlsx"], "unknown format"),
-        (["run", "page_source_hosts", "--data", "nowhere"], "Path does not exist"),
+        (["run", "page_source_hosts", "--data", "nowhere"], "no table 'pages'"),
     ],
 )
 def test_mistakes_are_explained(spark, capsys, arguments, message):

@@ -3,6 +3,7 @@
 from patentloom.plans.classes.contrasts import (
     class_contrast_extremes,
     class_contrast_trend,
+    class_files_to_contrast,
     class_sex_contrast,
     class_yearly_contrast,
 )
@@ -11,6 +12,7 @@ from patentloom.plans.classes.matrices import class_matrix_build, class_matrix_d
 __all__ = [
     "class_contrast_extremes",
     "class_contrast_trend",
+    "class_files_to_contrast",
     "class_matrix_build",
     "class_matrix_dense",
     "class_matrix_from_files",

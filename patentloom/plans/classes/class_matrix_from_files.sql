@@ -1,27 +1,3 @@
-WITH files AS (
-    SELECT request_key AS table_name, list_transform(
-        regexp_extract_all(file_text, '(?s)((?:\\.|[^\\\n])*?)\r?(?:\n|$)', 1),
-        lambda line: list_transform(
-            regexp_extract_all(line || chr(9), '(?s)((?:\\.|[^\\\t])*)\t', 1),
-            lambda field: regexp_replace(field, '(?s)\\(.)', '\1', 'g')
-        )
-    ) AS records
-    FROM landed_files WHERE file_kind = 'class_tsv'
-), records AS (
-    SELECT table_name, records[1] AS names, unnest(records[2:]) AS fields, CASE left(table_name, 3)
-        WHEN 'wip' THEN 'field_id' WHEN 'cpc' THEN 'group_id' WHEN 'ipc' THEN 'section'
-        WHEN 'nbe' THEN 'subcategory_id' WHEN 'usp' THEN 'mainclass_id'
-        ELSE list_filter(
-            ['field_id', 'group_id', 'section', 'subcategory_id', 'mainclass_id'],
-            lambda c: list_contains(records[1], c)
-        )[1]
-    END AS class_column
-    FROM files
-), assignments AS (
-    SELECT table_name, fields[list_position(names, 'patent_id')] AS patent_id,
-        fields[list_position(names, class_column)] AS class_id,
-        try_cast(regexp_extract(fields[list_position(names, 'sequence')], '^[+-]?\d+$') AS BIGINT) AS place
-    FROM records WHERE len(fields) = len(names)
-)
+-- uses: class_file_assignments
 SELECT table_name, patent_id, class_id, sum(coalesce(place, 0) + 1)::BIGINT AS cell_value
-FROM assignments WHERE patent_id != '' AND class_id != '' GROUP BY ALL
+FROM class_file_assignments GROUP BY ALL

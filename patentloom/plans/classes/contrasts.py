@@ -12,11 +12,15 @@ from patentloom.operators.grids import fill_grid
 from patentloom.operators.joins import lookup
 from patentloom.operators.ordering import rank_extremes
 from patentloom.operators.shares import contingency, contrast
+from patentloom.plans.classes.files import load_class_files
 from patentloom.plans.inventors.sexes import sexed_links
 from patentloom.session import checkpoint
+from patentloom.sources.delimited import BACKSLASHED, landed_delimited, read_delimited
+from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables
 
 TEAM_LEVELS = {"any_female": True, "no_female": False}
+_CONTRAST = (*TEAM_LEVELS, "any_female_pct", "no_female_pct", "difference")
 
 
 def _teams(tables: Tables) -> DataFrame:
@@ -31,9 +35,33 @@ def _class_contrast(tables: Tables, *schemes: str) -> DataFrame:
 
 def class_sex_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how patents with and without a female inventor are spread over the classes of each scheme."""
-    return _class_contrast(Tables(spark, data_dir)).select(
-        "scheme", "class_id", "title", *TEAM_LEVELS, "any_female_pct", "no_female_pct", "difference"
-    )
+    return _class_contrast(Tables(spark, data_dir)).select("scheme", "class_id", "title", *_CONTRAST)
+
+
+def class_files_to_contrast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    out_dir: str | None = None,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Load class files into a saved ``patent_classes``, and give its classes' sizes and their sex contrast.
+
+    The files are the landed ``class_tsv`` files, or those in ``folder``, each named after its table or in a subfolder
+    that is. Every run adds the files that are new. With ``out_dir`` as their first data folder, all other class
+    analyses read the loaded table too.
+    """
+    tables, output = Tables(spark, data_dir), OutputFolder(spark, out_dir, overwrite)
+    if folder is None:
+        load_class_files(landed_delimited(tables.landed("class_tsv"), BACKSLASHED), output)
+    else:
+        load_class_files(read_delimited(spark, folder, BACKSLASHED), output)
+    tables = Tables(spark, [output.path, *tables.folders])
+    classes = tables["patent_classes"].groupBy("scheme", "class_id")
+    sizes = classes.agg(F.expr("count(*) AS n_assignments"), F.expr("count_if(sequence_no = 0) AS n_primary"))
+    contrasts = _class_contrast(tables).join(sizes, ["scheme", "class_id"])
+    return contrasts.select("scheme", "class_id", "title", "n_assignments", "n_primary", *_CONTRAST)
 
 
 def class_contrast_extremes(spark: SparkSession, data_dir: str, *, n: int = 20, rare_up_to: int = 5) -> DataFrame:
@@ -67,7 +95,7 @@ def class_yearly_contrast(spark: SparkSession, data_dir: str, *, scheme: str = "
     counts = checkpoint(contingency(patents, ["grant_year", "class_id"], "has_female", TEAM_LEVELS))
     grid = fill_grid(counts, counts.select("class_id").distinct(), counts.select("grant_year").distinct(), TEAM_LEVELS)
     shares = contrast(grid, *TEAM_LEVELS, within="grant_year").fillna(0)
-    return shares.select("grant_year", "class_id", *TEAM_LEVELS, "any_female_pct", "no_female_pct", "difference")
+    return shares.select("grant_year", "class_id", *_CONTRAST)
 
 
 def class_contrast_trend(spark: SparkSession, data_dir: str, *, scheme: str = "uspc") -> DataFrame:

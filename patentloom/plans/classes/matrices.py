@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.functions.parsing import whole_number
-from patentloom.operators.class_matrix import class_column_of, class_matrix, dense_matrix
-from patentloom.session import checkpoint
-from patentloom.sources.delimited import BACKSLASHED, explode_records
+from patentloom.operators.class_matrix import class_matrix, dense_matrix
+from patentloom.plans.classes.files import read_class_files
+from patentloom.sources.delimited import BACKSLASHED, landed_delimited
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
@@ -38,45 +37,6 @@ def class_matrix_build(
     return output.keep("cells", build, partition_by="scheme")
 
 
-def _with_column_positions(files: DataFrame) -> DataFrame:
-    """Find the columns in each file's own header, and say in ``problem`` why a file is refused."""
-    return (
-        files.withColumn("header", BACKSLASHED.header("file_text"))
-        .withColumn("class_column", class_column_of("header", "request_key"))
-        .selectExpr(
-            "request_key AS table_name",
-            "file_name",
-            "file_text",
-            "size(header) AS n_fields",
-            "int(array_position(header, 'patent_id')) - 1 AS patent_at",
-            "int(array_position(header, class_column)) - 1 AS class_at",
-            "int(array_position(header, 'sequence')) - 1 AS rank_at",
-            """CASE
-                WHEN file_text IS NULL THEN 'no content'
-                WHEN NOT array_contains(header, 'patent_id') THEN 'no patent_id column'
-                WHEN array_contains(header, class_column) IS NOT TRUE THEN 'no class column'
-            END AS problem""",
-        )
-    )
-
-
-def _assignments_in(files: DataFrame) -> DataFrame:
-    """The records of accepted files, with the reason in ``problem`` if one is dropped."""
-    records = explode_records(files, BACKSLASHED).selectExpr(
-        "table_name",
-        "file_name",
-        "record_no",
-        "get(fields, patent_at) AS patent_id",
-        "get(fields, class_at) AS class_id",
-        "get(fields, rank_at) AS sequence",
-        """CASE
-            WHEN size(fields) != n_fields THEN 'wrong number of fields'
-            WHEN '' IN (get(fields, patent_at), get(fields, class_at)) THEN 'empty patent_id or class'
-        END AS problem""",
-    )
-    return records.withColumn("sequence", whole_number("sequence", "bigint"))
-
-
 def class_matrix_from_files(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
@@ -87,12 +47,10 @@ def class_matrix_from_files(
     output = OutputFolder(spark, out_dir, overwrite)
 
     def build() -> DataFrame:
-        files = _with_column_positions(Tables(spark, data_dir).landed("class_tsv"))
-        records = checkpoint(_assignments_in(files.where("problem IS NULL")))
-        refused = files.selectExpr("table_name", "file_name", "0 AS record_no", "problem")
-        problems = refused.union(records.select(*refused.columns)).where("problem IS NOT NULL")
+        source = landed_delimited(Tables(spark, data_dir).landed("class_tsv"), BACKSLASHED)
+        assignments, problems = read_class_files(source)
         output.table("class_file_matrices_quarantine").replace(problems)
-        return class_matrix(records.where("problem IS NULL"), "class_id", within="table_name")
+        return class_matrix(assignments, "class_id", within="table_name")
 
     return output.keep("class_file_matrices", build, partition_by="table_name")
 

@@ -6,6 +6,7 @@ from patentloom.plans.ingest.bulk import (
     bulk_table_ingest,
     partition_column_choice,
 )
+from patentloom.plans.ingest.headed import bulk_header_ingest
 from patentloom.plans.ingest.inventory import landed_file_manifest, page_source_hosts, request_id_batches
 from patentloom.plans.ingest.pages import (
     class_schedule_ingest,
@@ -18,6 +19,7 @@ from patentloom.plans.ingest.pages import (
 from patentloom.plans.ingest.stores import document_landing, exam_record_store
 
 __all__ = [
+    "bulk_header_ingest",
     "bulk_release_merge",
     "bulk_series_dataset",
     "bulk_table_ingest",

@@ -1,5 +1,6 @@
 """Bulk releases: typed and partitioned datasets, and refreshing a stored table from a newer release."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,9 +16,9 @@ from patentloom.operators.partitioning import (
     derive_partitions,
     distinct_counts,
 )
-from patentloom.session import checkpoint
-from patentloom.sources.delimited import landed_release, read_release
-from patentloom.sources.schemas import BULK_LAYOUTS
+from patentloom.session import checkpoint, scratch_table
+from patentloom.sources.delimited import QUOTED, landed_delimited, read_delimited, type_records
+from patentloom.sources.schemas import BULK_HEADINGS, BULK_LAYOUTS
 from patentloom.sources.store import OutputFolder, SavedTable
 from patentloom.sources.tables import Tables, read_table
 
@@ -44,34 +45,39 @@ def bulk_table_ingest(
     data_dir: str,
     *,
     table: str | None = None,
+    layout: Mapping[str, str] | None = None,
     release: str | None = None,
     paths: Names | None = None,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     partition: Partitioning | None = None,
     file_format: str = "parquet",
+    save_as: str | None = None,
     out_dir: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Turn a tab-separated bulk release into a typed, partitioned dataset, and set its bad records aside.
 
-    By default all landed ``bulk_tsv`` files are read as the patent table. ``table`` names a layout, and picks the files
-    whose request key is that name, or is ``release`` (say, the table's pre-grant version). ``paths`` reads files on
-    disk instead. Unless ``partition`` is given, the field with nearest to 20 distinct values is used. The dataset is
+    By default all landed ``bulk_tsv`` files are read as the patent table. ``table`` picks the files whose request key
+    is that name, or is ``release`` (say, the table's pre-grant version); ``paths`` reads files on disk instead. The
+    columns are those of the known table, or of a ``layout`` that maps names to types, and go by each file's header.
+
+    Unless ``partition`` is given, the column with nearest to 20 distinct values is used. With ``save_as`` set to the
+    name of an input table, such as ``patent_inventors``, the analyses can read the dataset from ``out_dir``. It is
     returned as read back, with each record's ``file_name`` and with the ``partition_column``.
     """
     table, release = table or "patent", release or table
-    if table not in BULK_LAYOUTS:
-        raise ValueError(f"unknown table {table!r}; known tables are {sorted(BULK_LAYOUTS)}")
+    if not (layout := layout or BULK_LAYOUTS.get(table)):
+        raise ValueError(f"{table!r} needs a layout, or bulk_header_ingest; known tables are {sorted(BULK_LAYOUTS)}")
     output = OutputFolder(spark, out_dir, overwrite)
-    layout = BULK_LAYOUTS[table]
-    name = release or table
+    name = save_as or release or table
     dataset = output.table(name)
     if overwrite or not dataset.exists():
         if paths is not None:
-            records = read_release(spark, paths, layout, multi_line)
+            source = read_delimited(spark, paths, QUOTED, multi_line)
         else:
             files = Tables(spark, data_dir).landed("bulk_tsv")
-            records = landed_release(files if release is None else files.where(F.col("request_key") == release), layout)
+            source = landed_delimited(files.where(F.col("request_key") == release) if release else files, QUOTED)
+        records = type_records(source.records, layout, BULK_HEADINGS.get(table))
         good = quarantine_bad_records(records, output.table(f"{name}_quarantine")).select(*layout, "file_name")
         if partition is None:
             partition = choose_partition_column(good.drop("file_name"))
@@ -113,19 +119,24 @@ def partition_column_choice(
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Apply ``changes``, which has one row per key and some of the columns, and keep track of it in ``outcome``.
+    """Apply ``changes``, which has one row per key and some of the columns.
 
     Updates and inserts are found apart. A full outer join would shuffle the whole stored table even for a few
     changes, whereas this way only its keys move.
     """
     values = changes.drop(key).columns
     new = changes.select(key, F.struct(*values).alias("_new"))
-    same = " AND ".join(f"_new.`{name}` <=> `{name}`" for name in values)
     replacements = {name: F.expr(f"if(_new IS NULL, `{name}`, _new.`{name}`)") for name in values}
-    outcome = F.expr(f"if(_new IS NULL OR outcome = 'inserted' OR ({same}), outcome, 'updated')")
-    updated = stored.join(new, key, "left").withColumns({**replacements, "outcome": outcome}).drop("_new")
-    inserted = changes.join(stored.select(key), key, "left_anti").withColumn("outcome", F.lit("inserted"))
-    return updated.unionByName(inserted, allowMissingColumns=True)
+    updated = stored.join(new, key, "left").withColumns(replacements).drop("_new")
+    return updated.unionByName(changes.join(stored.select(key), key, "left_anti"), allowMissingColumns=True)
+
+
+def _with_outcome(changes: DataFrame, originals: DataFrame, key: str) -> DataFrame:
+    """Say in ``outcome`` how each change relates to the original row with its key."""
+    values = F.struct(*changes.drop(key).columns)
+    outcome = F.when(F.isnull("_old"), "inserted").when(F.col("_old") == values, "unchanged").otherwise("updated")
+    compared = changes.join(originals.select(key, values.alias("_old")), key, "left")
+    return compared.withColumn("outcome", outcome).drop("_old")
 
 
 def bulk_release_merge(
@@ -134,19 +145,20 @@ def bulk_release_merge(
     """Refresh a stored copy of ``patents`` from the landed release: insert new patents and update changed ones.
 
     Of several records of a patent, the one that landed last wins. Abstracts, which releases lack, are kept, and
-    nothing is deleted. ``outcome`` tells what releases have done to a row since the copy was made, so merging the
-    same files again changes nothing. ``overwrite`` starts from a new copy.
+    nothing is deleted. ``outcome`` compares a row with ``patents``, so it does not depend on the runs in which the
+    releases were merged. ``overwrite`` starts from a new copy.
     """
     tables = Tables(spark, data_dir)
     output = OutputFolder(spark, out_dir, overwrite)
     store = output.table("merged_patents")
     layout = BULK_LAYOUTS["patent"]
-    records = landed_release(tables.landed("bulk_tsv"), layout)
+    records = type_records(landed_delimited(tables.landed("bulk_tsv"), QUOTED).records, layout, BULK_HEADINGS["patent"])
     good = quarantine_bad_records(records, output.table("merged_patents_quarantine"))
     winners = first_per(good, "patent_id", [F.desc("landed_at"), F.desc("file_name"), F.desc("record_no")])
     if store.exists() and not overwrite:
         stored = store.read()
     else:
         stored = tables["patents"].withColumn("outcome", F.lit("unchanged"))
-    store.replace(upsert(stored, winners.select(*layout), "patent_id"))
+    changes = scratch_table(_with_outcome(winners.select(*layout), tables["patents"], "patent_id"))
+    store.replace(upsert(stored, changes, "patent_id"))
     return store.read()

@@ -1,13 +1,19 @@
 """Tab-separated releases, both as landed pieces inside a table and as large files on disk."""
 
+import posixpath
+import re
+from collections import defaultdict
 from collections.abc import Callable, Mapping
+from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.columns import ColumnLike, Names, as_list
 from patentloom.functions.parsing import parse_as
+from patentloom.sources.files import first_line, locate, name_below
 
 _IN_QUOTES = r'"(?:[^"]++|"")*+"'
 
@@ -24,11 +30,13 @@ def _unescape(field: Column) -> Column:
 class Dialect(NamedTuple):
     """How a file protects tabs and line breaks: the pattern of one field as written, and how to get its value.
 
-    The patterns never backtrack, so they take linear time and no stack, however long a field is.
+    ``open_end`` matches a line that may end inside a field. The patterns never backtrack, so they take linear time
+    and no stack, however long a field is.
     """
 
     field_pattern: str
     value_of: Callable[[Column], Column]
+    open_end: str
 
     @property
     def record_pattern(self) -> str:
@@ -48,68 +56,130 @@ class Dialect(NamedTuple):
         return F.transform(written, self.value_of)
 
 
-QUOTED = Dialect(rf"(?>{_IN_QUOTES}(?=\t|\r?\n|\z)|(?:[^\t\r\n]++|\r(?!\n))*+)", _unquote)
-BACKSLASHED = Dialect(r"(?:[^\\\t\r\n]++|\\.?|\r(?!\n))*+", _unescape)
+QUOTED = Dialect(rf"(?>{_IN_QUOTES}(?=\t|\r?\n|\z)|(?:[^\t\r\n]++|\r(?!\n))*+)", _unquote, r'(?:^|\t)"(?:[^"]++|"")*+$')
+BACKSLASHED = Dialect(r"(?:[^\\\t\r\n]++|\\.?|\r(?!\n))*+", _unescape, r"\\$")
+DIALECTS = {"quoted": QUOTED, "backslashed": BACKSLASHED}
 
 
-def explode_records(files: DataFrame, dialect: Dialect) -> DataFrame:
-    """One row per record after the header: ``record_no``, the ``record`` as written, and its ``fields``."""
+class Delimited(NamedTuple):
+    """Tab-separated files, each with a header of its own.
+
+    Both tables have ``file_name``, ``request_key`` and the names in the ``header``, null for a file without content.
+    ``records`` adds each ``record`` as written and its ``fields``. The records of one ``piece`` of a file follow one
+    another in a partition, and the pieces are numbered in rising order.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
+
+def landed_delimited(files: DataFrame, dialect: Dialect) -> Delimited:
+    """Landed files. Their other columns stay, and ``record_no`` counts the records of each from 1."""
+    files = files.withColumn("header", dialect.header("file_text"))
     records = files.select("*", F.posexplode(dialect.records("file_text")).alias("record_no", "record"))
-    return records.drop("file_text").where("record_no > 0").withColumn("fields", dialect.fields("record"))
+    records = records.drop("file_text").where("record_no > 0")
+    records = records.withColumns({"fields": dialect.fields("record"), "piece": F.lit(0)})
+    return Delimited(files.drop("file_text"), records)
 
 
-def type_records(records: DataFrame, layout: Mapping[str, str]) -> DataFrame:
-    """Turn ``fields`` into the typed columns of ``layout``, and say in ``problem`` why a record is bad.
+def read_delimited(spark: SparkSession, paths: Names, dialect: Dialect, multi_line: bool | None = None) -> Delimited:
+    """Files on disk, which may be compressed and of any size, or folders of them.
 
-    Empty fields are null and nothing else is, so NA stays text. A record is bad if it has another number of
-    fields, lacks the first, or has a value that is not of its column's type. Only bad ones keep ``record``.
+    A file is named by its path below the folder that holds them all, and its ``request_key`` is the first part of
+    that. Spark splits even a single file over the cluster, unless its fields hold line breaks: then one task has to
+    read it from the start. A first pass finds those files, unless ``multi_line`` says that all are such, or none.
     """
-    texts = {name: F.expr(f"nullif(get(fields, {index}), '')") for index, name in enumerate(layout)}
-    values = {name: text if layout[name] == "string" else parse_as(text, layout[name]) for name, text in texts.items()}
-    key = next(iter(layout))
-    problem = F.when(~F.array_size("fields").eqNullSafe(len(layout)), "wrong number of fields")
-    problem = problem.when(F.isnull(key), f"no {key}")
-    for name, data_type in layout.items():
+    paths = list(map(str, as_list(paths)))
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    if not (found := {_plain_path(uri): uri for uri in lines.inputFiles()}):
+        raise ValueError(f"no files in {paths}")
+    unsplittable = set(found) if multi_line else set()
+    if multi_line is None:
+        open_ended = lines.where(F.col("value").rlike(dialect.open_end)).select("_metadata.file_path").distinct()
+        unsplittable = {_plain_path(uri) for (uri,) in open_ended.collect()}
+
+    given = [locate(spark, path)[1].toUri().getPath() for path in paths]
+    root = posixpath.commonpath([*given, *map(posixpath.dirname, found)])
+    listed = [(path, posixpath.relpath(path, root), first_line(spark, unquote(uri))) for path, uri in found.items()]
+    files = spark.createDataFrame(listed, "path string, file_name string, line string")
+    files = files.withColumn("header", dialect.fields("line"))
+    alike = defaultdict(list)
+    for path, header in files.select("path", "header").collect():
+        alike[tuple(header), path in unsplittable].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(found[path])))
+    parts = (_read_alike(spark, names, root, dialect, *form) for form, names in alike.items())
+    request_key = F.substring_index("file_name", "/", 1).alias("request_key")
+    records = reduce(DataFrame.union, parts).select("*", request_key)
+    return Delimited(files.select("file_name", "header", request_key), records)
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlparse(uri).path)
+
+
+def _read_alike(
+    spark: SparkSession, paths: list[str], root: str, dialect: Dialect, header: tuple[str, ...], multi_line: bool
+) -> DataFrame:
+    """The records of files that have the same header."""
+    origin = [
+        name_below(root).alias("file_name"),
+        F.lit(list(header)).alias("header"),
+        F.col("_metadata.file_block_start").alias("piece"),
+    ]
+    if dialect is QUOTED:
+        names = [f"field_{index}" for index in range(len(header))]
+        schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
+        options = dict(header=True, escape='"', multiLine=multi_line, columnNameOfCorruptRecord="misfit")
+        return spark.read.csv(paths, schema, "\t", **options).select(
+            *origin,
+            F.coalesce("misfit", F.array_join(F.array(*names), "\t", "")).alias("record"),
+            F.when(F.isnull("misfit"), F.array(*names)).alias("fields"),
+        )
+    if multi_line:
+        numbered = F.posexplode(dialect.records("value")).alias("record_no", "record")
+        records = spark.read.text(paths, wholetext=True).select(*origin, numbered).where("record_no > 0")
+    else:
+        # With a noncharacter for a separator and no quotes, the CSV reader gives whole lines and skips the first.
+        records = spark.read.csv(paths, "record string", "\ufdd0", header=True, quote="").select(*origin, "record")
+    return records.drop("record_no").withColumn("fields", dialect.fields("record"))
+
+
+def position_in_header(*names: str) -> Column:
+    """Where a file's header has the first of these names that it has, counted from 0."""
+    return F.coalesce(*[F.nullifzero(F.array_position("header", name)) for name in names]).cast("int") - 1
+
+
+def field_at(position: Column) -> Column:
+    """A record's field. Empty fields are null and nothing else is, so NA stays text."""
+    return F.nullif(F.get("fields", position), F.lit(""))
+
+
+def field_problems(texts: Mapping[str, Column], types: Mapping[str, str]) -> Column:
+    """Why a record is bad: it has not as many fields as its header, or one of ``texts`` is not of its type."""
+    problem = F.when(~F.array_size("fields").eqNullSafe(F.array_size("header")), "wrong number of fields")
+    for name, data_type in types.items():
         if data_type != "string":
-            problem = problem.when(F.isnull(name) & F.isnotnull(texts[name]), f"{name} is no {data_type}")
-    checked = records.withColumns(values).withColumn("problem", problem)
-    return checked.withColumn("record", F.expr("if(problem IS NULL, NULL, record)")).drop("fields")
-
-
-def landed_release(files: DataFrame, layout: Mapping[str, str]) -> DataFrame:
-    """The typed and checked records of landed pieces of a release."""
-    return type_records(explode_records(files.select("file_name", "landed_at", "file_text"), QUOTED), layout)
+            is_wrong = texts[name].isNotNull() & parse_as(texts[name], data_type).isNull()
+            problem = problem.when(is_wrong, f"{name} is no {data_type}")
+    return problem
 
 
-def read_release(spark: SparkSession, paths: Names, layout: Mapping[str, str], multi_line: bool = True) -> DataFrame:
-    """The typed and checked records of release files on disk, which may be compressed and of any size.
+def type_records(records: DataFrame, layout: Mapping[str, str], headings: Mapping[str, str] | None = None) -> DataFrame:
+    """Turn ``fields`` into the typed columns of ``layout``, and say in ``problem`` why a record is bad.
 
-    A file whose quoted fields hold line breaks has to be read from its start by one task. For a table without
-    them pass ``multi_line=False``, and Spark splits even a single file over the cluster.
-    """
-    names = [f"field_{index}" for index in range(len(layout))]
-    schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
-    raw = spark.read.csv(
-        as_list(paths), schema, "\t", header=True, escape='"', multiLine=multi_line, columnNameOfCorruptRecord="misfit"
-    )
-    records = raw.select(
-        F.col("_metadata.file_name"),
-        F.coalesce("misfit", F.array_join(F.array(*names), "\t", "")).alias("record"),
-        F.when(F.isnull("misfit"), F.array(*names)).alias("fields"),
-    )
-    return type_records(records, layout)
-
-
-def read_backslashed(spark: SparkSession, paths: Names) -> DataFrame:
-    """Read files on disk that share one header and escape tabs by backslashes, with every column as text.
-
-    The files are split by lines. A line with another number of fields than the header is null in all columns.
+    A column is found in the header under its own name or its entry in ``headings``, in any order, and further
+    columns are passed over. Only a header that names none of the columns, but has as many, is read by position.
+    All records of a file that lacks a column are bad, and so is a record that has no value in the first column or one
+    of the :func:`field_problems`. Only bad ones keep ``record``.
     """
-    lines = spark.read.text(as_list(paths))
-    header = spark.read.text(min(lines.inputFiles())).select("value", BACKSLASHED.fields("value")).first()
-    if header is None:
-        raise ValueError(f"no header in {paths}")
-    header_line, names = header
-    records = lines.where(F.col("value") != header_line).select(BACKSLASHED.fields("value").alias("fields"))
-    fitting = F.when(F.size("fields") == len(names), F.col("fields"))
-    return records.select(*[F.nullif(fitting[index], F.lit("")).alias(name) for index, name in enumerate(names)])
+    named = F.array(*[position_in_header(name, (headings or {}).get(name, name)) for name in layout])
+    is_unnamed = (F.array_size(F.array_compact("_at")) == 0) & (F.array_size("header") == len(layout))
+    records = records.withColumn("_at", named)
+    records = records.withColumn("_at", F.when(is_unnamed, F.lit(list(range(len(layout))))).otherwise(F.col("_at")))
+    positions = {name: F.get("_at", index) for index, name in enumerate(layout)}
+    texts = {name: field_at(position) for name, position in positions.items()}
+    lacking = [F.when(position.isNull(), f"no {name} in the header") for name, position in positions.items()]
+    key = next(iter(layout))
+    problem = F.coalesce(*lacking, field_problems(texts, layout), F.when(texts[key].isNull(), f"no {key}"))
+    values = {name: parse_as(texts[name], data_type) for name, data_type in layout.items()}
+    checked = records.withColumns({**values, "problem": problem})
+    return checked.withColumn("record", F.expr("if(problem IS NULL, NULL, record)")).drop("fields", "header", "_at")

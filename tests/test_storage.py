@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from patentloom.operators.class_matrix import class_matrix
+from patentloom.plans.classes.files import read_class_files
 from patentloom.session import fresh_folder, shared_folder
 from patentloom.sources import files, store
-from patentloom.sources.delimited import BACKSLASHED, QUOTED, read_backslashed, read_release
+from patentloom.sources.delimited import BACKSLASHED, QUOTED, read_delimited, type_records
 from patentloom.sources.store import OutputFolder, SavedTable, request_hash
-from tests.support import evaluate, files_under, rows_of, stopping_before_commit
+from tests.support import evaluate, files_under, rows_of, session_with, stopping_before_commit
 
 TRICKY = ['"', '""', "\\", ",", "\t", "\n", "\r", "\r\n", " ", "#", "NA", "null", "é", "𝐀", "'", "a"]
 
@@ -40,7 +41,7 @@ def test_partition_values_keep_their_type_and_place(spark, out_dir):
     table.append(frame)
     table.append(frame.limit(0))
     assert rows_of(table.read()) == rows_of(frame)
-    assert len(list(Path(out_dir).glob("write_id=*/code=*"))) == 4
+    assert len(list(Path(out_dir).glob("_writes/*/code=*"))) == 4
 
 
 def test_a_complete_table_is_reused_and_a_half_written_one_rebuilt(spark, out_dir):
@@ -68,6 +69,15 @@ def test_overwriting_deletes_nothing_and_spares_running_readers(spark, tmp_path)
         files.write_files(old, str(tmp_path))
 
 
+def test_other_readers_get_the_live_rows_or_an_error_but_never_old_writes_too(spark, out_dir):
+    table = SavedTable(spark, out_dir, partition_by="part")
+    for n in (2, 3):
+        table.replace(spark.range(n).selectExpr("id", "id % 2 AS part"))
+    assert rows_of(spark.read.parquet(*table.live_folders())) == [(0, 0), (1, 1), (2, 0)]
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(out_dir)
+
+
 def test_a_keyed_table_counts_each_batch_once_and_keeps_its_writes_few(spark, out_dir, monkeypatch):
     monkeypatch.setattr(store, "MAX_WRITES", 3)
     table = SavedTable(spark, out_dir, merge={"cell_value": "sum(cell_value)"})
@@ -133,11 +143,12 @@ def test_any_text_survives_a_tab_separated_file(spark, dialect, protect):
     assert evaluate(spark, parsed, [content, content + "\r\n"]) == [records, records]
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("multi_line", [True, False, None])
 def test_a_release_on_disk_is_typed_and_checked(spark, tmp_path, multi_line):
     content = b'id\tname\tn\n007\t"N\tA"""\t1\n8\tNA\t\n9\tx\tmany\n10\tshort\n'
     (tmp_path / "a.tsv.gz").write_bytes(gzip.compress(content))
-    records = read_release(spark, str(tmp_path), {"id": "string", "name": "string", "n": "int"}, multi_line)
+    records = read_delimited(spark, str(tmp_path), QUOTED, multi_line).records
+    records = type_records(records, {"id": "string", "name": "string", "n": "int"})
     assert rows_of(records.where("problem IS NULL"), "id", "name", "n") == [("007", 'N\tA"', 1), ("8", "NA", None)]
     assert rows_of(records.dropna(subset="problem"), "file_name", "problem") == [
         ("a.tsv.gz", "n is no int"),
@@ -148,7 +159,23 @@ def test_a_release_on_disk_is_typed_and_checked(spark, tmp_path, multi_line):
 def test_a_class_matrix_can_be_built_from_files_on_disk(spark, tmp_path):
     for name in ("1.tsv", "2.tsv"):
         (tmp_path / name).write_text("patent_id\tnote\tsection\tsequence\nA\tx\\\ty\tG\t1\nB\t\t\t0\nshort\n")
-    assert rows_of(class_matrix(read_backslashed(spark, str(tmp_path)), table_name="ipcr")) == [("A", "G", 4)]
+    assignments, problems = read_class_files(read_delimited(spark, str(tmp_path), BACKSLASHED))
+    assert rows_of(class_matrix(assignments, "class_id")) == [("A", "G", 4)]
+    assert problems.count() == 4
+
+
+@pytest.mark.parametrize(
+    ("dialect", "broken"), [(QUOTED, '"a\nb"'), (BACKSLASHED, "a\\\nb")], ids=["quoted", "backslashed"]
+)
+def test_only_files_with_line_breaks_in_fields_are_read_by_one_task(spark, tmp_path, dialect, broken):
+    (tmp_path / "plain [1].tsv").write_text("n\ttext\n" + "n\ttext\n" * 3000)
+    (tmp_path / "50% broken.tsv").write_text("n\ttext\n" + f"1\t{broken}\n" * 3000)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "8k"})
+    records = read_delimited(session, str(tmp_path), dialect).records
+    assert rows_of(records.groupBy("file_name", "fields").agg(F.count("*"), F.count_distinct("piece"))) == [
+        ("50% broken.tsv", ["1", "a\nb"], 3000, 1),
+        ("plain [1].tsv", ["n", "text"], 3000, 3),
+    ]
 
 
 def test_csv_and_json_from_other_tools(spark, tmp_path):

@@ -44,15 +44,14 @@ def exam_bundle_ingest(
     )
 
 
-def _assemble_actions(pages: DataFrame) -> DataFrame:
-    """Each request's actions once, with whether they are as many as its pages say there are."""
-    listed = json_pages.paged_actions(pages)
-    received = listed.groupBy("request_key").agg(F.count_distinct("action_id").alias("n_received"))
-    claimed = pages.groupBy("request_key").agg(F.max("num_found").alias("n_claimed"))
-    requests = received.join(claimed, "request_key").selectExpr(
-        "request_key", "coalesce(n_received >= n_claimed, false) AS request_complete"
+def _assemble_actions(listed: DataFrame) -> DataFrame:
+    """Each request's actions once, with whether they are as many as its pages say there are (``num_found``)."""
+    requests = listed.groupBy("request_key").agg(
+        F.expr("max(num_found) AS num_found"),
+        F.expr("coalesce(count(DISTINCT action_id) >= max(num_found), false) AS request_complete"),
     )
-    return lookup(first_per(listed, ["request_key", "action_id"], _LISTED_ORDER), requests, "request_key")
+    actions = listed.where("action_id IS NOT NULL").drop("num_found")
+    return lookup(first_per(actions, ["request_key", "action_id"], _LISTED_ORDER), requests, "request_key")
 
 
 def office_action_page_ingest(
@@ -71,10 +70,11 @@ def office_action_page_ingest(
     actions = save_requests(
         Tables(spark, data_dir).landed("action_page"),
         json_pages.open_action_pages,
-        _assemble_actions,
+        json_pages.paged_actions,
         OutputFolder(spark, out_dir, overwrite),
         "paged_actions",
         "json.gz",
+        _assemble_actions,
     )
     if start or limit is not None:
         actions = number_rows(actions, _LISTED_ORDER, "position", "request_key").where(F.col("position") > start)
@@ -139,7 +139,7 @@ def fulltext_hit_ingest(
         OutputFolder(spark, out_dir, overwrite),
         "fulltext_hits",
         "csv",
-    )
+    ).drop("file_name")
 
 
 def class_schedule_ingest(
@@ -164,7 +164,6 @@ def class_schedule_ingest(
         found = asked.join(pages, F.col("code") == F.upper("class_id"), "left")
         pages = found.select(F.coalesce("class_id", "code").alias("class_id"), "schedule_html")
     store = OutputFolder(spark, out_dir).table("class_schedules", "json")
-    parse = html_pages.open_class_schedules
-    schedules = save_parsed(pages, ["class_id"], parse, lambda parsed: parsed, store, overwrite)
+    schedules = save_parsed(pages, "class_id", html_pages.open_class_schedules, store, overwrite)
     entries = schedules.where(wanted).selectExpr("*", "posexplode(subclasses) AS (index, entry)")
     return entries.selectExpr("class_id", "index + 1 AS row_no", "class_title", "entry.subclass", "entry.description")

@@ -1,10 +1,11 @@
-"""Stores of documents and examination records, which only ever grow and hold each document id once."""
+"""Stores of documents and examination records, which only ever grow and hold each key once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.columns import Names, as_list, list_size
 from patentloom.functions.identifiers import (
+    application_id,
     document_id,
     is_document_id,
     repair_document_id,
@@ -12,9 +13,10 @@ from patentloom.functions.identifiers import (
 )
 from patentloom.functions.records import RECORD_PATHS, record_field, record_fields
 from patentloom.operators.documents import flatten_documents
-from patentloom.operators.joins import drop_matching, fetch
+from patentloom.operators.joins import drop_matching, fetch, lookup
 from patentloom.operators.ordering import first_per
 from patentloom.session import checkpoint, side_by_side
+from patentloom.sources.json_pages import bundled_records, open_exam_bundles
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
@@ -34,21 +36,25 @@ LANDED_COLUMNS = (
 def land_documents(ids: DataFrame, publications: DataFrame, output: OutputFolder) -> DataFrame:
     """Add the documents with the ids in a one-column DataFrame to the table ``documents``, and return all it holds.
 
-    Ids that are malformed even after repair are saved as ``rejected_ids``, and those without a document as
-    ``missing_ids``. Only the documents that the store lacks are cleaned and written.
+    Ids that are malformed even after repair are added to ``rejected_ids``. Those without a document are listed in
+    ``missing_ids`` until it has landed. Only the documents that the store lacks are cleaned and written.
     """
     store = output.table("documents", "json.gz")
+    rejected, missing = output.table("rejected_ids"), output.table("missing_ids")
     valid = is_document_id("guid")
     requests = ids.toDF("requested_id").dropna().distinct().withColumn("guid", repair_document_id("requested_id"))
     requests = checkpoint(store.unseen(requests, "guid"))
     wanted = requests.where(valid)
 
     def report() -> None:
-        output.table("rejected_ids").replace(requests.where(~valid).select("requested_id"))
+        rejected.append(rejected.unseen(requests.where(~valid).select("requested_id"), "requested_id"))
         found = fetch(publications.select("guid"), wanted, "guid")
-        output.table("missing_ids").replace(drop_matching(wanted, found, "guid"))
+        missing.append(missing.unseen(drop_matching(wanted, found, "guid"), "requested_id"))
 
+    had_missing = missing.exists()
     side_by_side(output.spark, report, lambda: store.append(flatten_documents(fetch(publications, wanted, "guid"))))
+    if had_missing:
+        missing.replace(store.unseen(missing.read(), "guid"))
     return store.read()
 
 
@@ -71,7 +77,7 @@ def exam_record_store(spark: SparkSession, data_dir: str, *, out_dir: str | None
     """
     output = OutputFolder(spark, out_dir)
     records = read_table(spark, data_dir, "exam_records")
-    store = output.table("exam_records")
+    store = output.table("records_by_document")
     number = record_field("publication_number")
     arrivals = store.unseen(records.where(number != "").withColumn("guid", document_id(number)), "guid")
     normalised = {
@@ -89,3 +95,40 @@ def exam_record_store(spark: SparkSession, data_dir: str, *, out_dir: str | None
     application_number, status = record_fields("application_number", "status")
     n_events = list_size(record_field("history")).alias("n_events")
     return store.read().select("guid", "appl_id", application_number, "fetched_at", status, n_events)
+
+
+def load_snapshots(bundles: DataFrame, originals: DataFrame | None, output: OutputFolder) -> None:
+    """Add the records of landed bundles to the saved table ``exam_records``, which begins as a copy of ``originals``.
+
+    A record is a snapshot as of the time at which its file landed. Of several for one application and time, an
+    original stays, or else the last record of the file with the greatest name, in whatever order they were loaded.
+    Unreadable files (with ``record_no`` 0) and records without a number are listed in ``exam_records_quarantine``.
+    """
+    store, key = output.table("exam_records"), ["appl_id", "fetched_at"]
+    opened = checkpoint(open_exam_bundles(bundles))
+    records = bundled_records(opened, "landed_at AS fetched_at").select(
+        application_id(record_field("application_number")).alias("appl_id"),
+        "fetched_at",
+        "case_metadata",
+        "history_bag",
+        F.expr("named_struct('is_original', false, 'file_name', file_name, 'record_no', record_no) AS origin"),
+    )
+    unreadable = opened.where("problem IS NOT NULL").selectExpr("file_name", "0 AS record_no", "problem")
+    unnumbered = records.where("coalesce(appl_id, '') = ''")
+    rejects = unreadable.union(unnumbered.selectExpr("origin.file_name", "origin.record_no", "'no application number'"))
+    output.table("exam_records_quarantine").rewrite(opened.select("file_name"), rejects)
+
+    records = records.where("appl_id != ''")
+    if output.overwrite or not store.exists():
+        if originals is not None:
+            origin = F.expr("named_struct('is_original', true, 'file_name', '', 'record_no', 0)")
+            records = records.unionByName(originals.withColumn("origin", origin))
+        store.replace(first_per(records, key, [F.desc("origin")]))
+        return
+    rivals = store.read().select(*key, F.col("origin").alias("rival"))
+    arrivals = lookup(first_per(records, key, [F.desc("origin")]), rivals, key)
+    winners = checkpoint(arrivals.where("rival IS NULL OR origin > rival"))
+    if winners.where("rival IS NOT NULL").isEmpty():
+        store.append(winners.drop("rival"))
+    else:
+        store.rewrite(winners.select(*key), winners.drop("rival"))

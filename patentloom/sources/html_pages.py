@@ -43,6 +43,7 @@ def fulltext_hits(pages: DataFrame) -> DataFrame:
         }
     )
     return hits.where("hit_index IS NOT NULL AND size(links) >= 2").select(
+        "file_name",
         "request_key",
         "page_no",
         "hit_index",

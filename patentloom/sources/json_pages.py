@@ -57,11 +57,11 @@ def open_exam_bundles(files: DataFrame) -> DataFrame:
         .withColumn("file_text", F.concat("file_text", F.when(repaired, BUNDLE_ENDING).otherwise("")))
         .withColumn("valid", ~repaired | is_json("file_text"))
     )
-    return _open(mended, EXAM_BUNDLE, "PatentData", "repaired")
+    return _open(mended, EXAM_BUNDLE, "PatentData", "repaired", "landed_at")
 
 
-def bundled_records(bundles: DataFrame) -> DataFrame:
-    """One row per record, nested like the rows of ``exam_records``."""
+def bundled_records(bundles: DataFrame, *details: str) -> DataFrame:
+    """One row per record, nested like the rows of ``exam_records``, with further ``details`` of its bundle."""
     return _numbered_entries(bundles).selectExpr(
         "file_name",
         "index + 1 AS record_no",
@@ -69,6 +69,7 @@ def bundled_records(bundles: DataFrame) -> DataFrame:
         "repaired",
         "entry.patentCaseMetadata AS case_metadata",
         "entry.prosecutionHistoryDataBag AS history_bag",
+        *details,
     )
 
 
@@ -78,10 +79,9 @@ def open_action_pages(files: DataFrame) -> DataFrame:
 
 
 def paged_actions(pages: DataFrame) -> DataFrame:
-    """One row per listed action that has an id, with the column names of ``office_actions``."""
+    """One row per listed action, named as in ``office_actions``. An empty page gives a row for its ``num_found``."""
     return (
-        _numbered_entries(pages)
-        .where("entry.id IS NOT NULL")
+        pages.select("*", F.posexplode_outer("entries").alias("index", "entry"))
         .withColumn("submitted_at", iso_time("entry.submissionDate"))
         .selectExpr(
             *_ORIGIN,
@@ -91,6 +91,7 @@ def paged_actions(pages: DataFrame) -> DataFrame:
             "entry.patentApplicationNumber AS application_numbers",
             "entry.examinerEmployeeNumber AS examiner_numbers",
             "entry.bodyText AS body_text",
+            "num_found",
         )
     )
 

@@ -1,11 +1,12 @@
 """Results that arrive as pages of a request, saved so that one request can be read without the others."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.columns import ColumnLike
+from patentloom.operators.joins import keep_matching
 from patentloom.session import checkpoint
 from patentloom.sources.store import OutputFolder, SavedTable
 
@@ -20,39 +21,79 @@ def _bucket(request_key: ColumnLike) -> Column:
     return F.pmod(F.xxhash64(request_key), F.lit(REQUEST_BUCKETS)).cast("int")
 
 
-def save_parsed(
-    pages: DataFrame, origin: Sequence[str], parse: Step, to_rows: Step, table: SavedTable, overwrite: bool = False
-) -> DataFrame:
-    """Add the rows of those ``pages`` whose key ``table`` lacks, and return the whole table.
+def save_parsed(pages: DataFrame, key: str, parse: Step, table: SavedTable, overwrite: bool = False) -> DataFrame:
+    """Add those ``pages`` whose ``key`` the table lacks, a row for each, and return the whole table.
 
-    ``origin`` names the columns that identify a page, the key first. ``parse`` reads each page and says in
-    ``problem`` why it cannot be used. Such pages are listed in ``<table>_quarantine`` until they succeed, and
-    ``to_rows`` turns the others into rows. A run is committed as a whole, so one that was stopped is simply repeated.
-    With ``overwrite``, the keys in ``pages`` are read anew and other saved keys stay.
+    ``parse`` reads each page and says in ``problem`` why it cannot be used. Such pages are listed in
+    ``<table>_quarantine`` until they succeed. With ``overwrite``, the given pages are read anew and others stay.
     """
-    parsed = checkpoint(parse(pages if overwrite else table.unseen(pages, origin[0])))
-    keys = parsed.select(origin[0])
-    rows = to_rows(parsed.where("problem IS NULL").drop("problem"))
-    failed = parsed.where("problem IS NOT NULL").select(*origin, "problem")
-    SavedTable(table.spark, f"{table.path}_quarantine").rewrite(keys, failed)
+    parsed = checkpoint(parse(pages if overwrite else table.unseen(pages, key)))
+    _beside(table, "quarantine").rewrite(parsed.select(key), parsed.where("problem IS NOT NULL").select(key, "problem"))
+    rows = parsed.where("problem IS NULL").drop("problem")
     if overwrite:
-        table.rewrite(keys, rows)
+        table.rewrite(parsed.select(key), rows)
     else:
         table.append(rows)
     return table.read()
 
 
 def save_requests(
-    files: DataFrame, parse: Step, to_rows: Step, output: OutputFolder, name: str, file_format: str
+    files: DataFrame,
+    parse: Step,
+    to_rows: Step,
+    output: OutputFolder,
+    name: str,
+    file_format: str,
+    assemble: Step | None = None,
 ) -> DataFrame:
-    """:func:`save_parsed` for landed files, keyed by their request."""
+    """Take in the landed ``files`` that earlier runs have not, and return the rows of all requests saved so far.
 
-    def bucketed_rows(pages: DataFrame) -> DataFrame:
-        return to_rows(pages).withColumn(BUCKET, _bucket("request_key"))
+    ``parse`` reads each file and says in ``problem`` why it cannot be used. Such files are listed in
+    ``<name>_quarantine`` and tried again by every run, so a page that is fetched again, or comes late, completes its
+    request. ``to_rows`` turns the usable ones into rows. Where a request's rows depend on one another, ``assemble``
+    makes them from the saved and the new rows together, and must not mind getting a row twice.
 
-    origin = ["request_key", "page_no", "file_name"]
+    A file is noted in ``<name>_files`` only after its rows are saved. If a run stops in between, the next one reads
+    the file again and finds nothing new in it. With ``overwrite``, the requests of ``files`` are replaced.
+    """
     table = output.table(name, file_format, BUCKET)
-    return save_parsed(files, origin, parse, bucketed_rows, table, output.overwrite).drop(BUCKET)
+    taken = _beside(table, "files")
+    parsed = checkpoint(parse(files if output.overwrite else taken.unseen(files, "file_name")))
+    usable = parsed.where("problem IS NULL").drop("problem")
+    requests, names = parsed.select("request_key"), usable.select("request_key", "file_name")
+
+    def bucketed(rows: DataFrame) -> DataFrame:
+        return (assemble(rows) if assemble else rows).withColumn(BUCKET, _bucket("request_key"))
+
+    failed = parsed.where("problem IS NOT NULL").select("request_key", "page_no", "file_name", "problem")
+    retried = requests if output.overwrite else parsed.select("file_name")
+    _beside(table, "quarantine").rewrite(retried, failed)
+    rows = to_rows(usable)
+    if output.overwrite:
+        # With the files forgotten first, a run that is stopped halfway is made up for by the next.
+        taken.rewrite(requests, names.limit(0))
+        table.rewrite(requests, bucketed(rows))
+    elif (earlier := _saved_rows(table, usable)) is None:
+        table.append(bucketed(rows))
+    elif assemble:
+        table.rewrite(usable.select("request_key"), bucketed(earlier.select(*rows.columns).union(rows)))
+    else:
+        table.append(bucketed(rows.exceptAll(earlier.select(*rows.columns))))
+    taken.append(names)
+    return table.read().drop(BUCKET)
+
+
+def _beside(table: SavedTable, suffix: str) -> SavedTable:
+    return SavedTable(table.spark, f"{table.path}_{suffix}")
+
+
+def _saved_rows(table: SavedTable, pages: DataFrame) -> DataFrame | None:
+    """What the table has of the requests of these pages, or ``None`` if they are all new to it."""
+    requests = pages.select("request_key").distinct()
+    if not table.exists() or table.unseen(requests, "request_key").count() == requests.count():
+        return None
+    buckets = [bucket for (bucket,) in requests.select(_bucket("request_key")).distinct().collect()]
+    return keep_matching(table.read().where(F.col(BUCKET).isin(buckets)), requests, "request_key")
 
 
 def read_request(table: SavedTable, request_key: str) -> DataFrame:

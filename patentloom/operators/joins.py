@@ -2,17 +2,21 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructField
 
-from patentloom.functions.columns import Names, as_list
+from patentloom.functions.columns import Names, all_of, as_list
+from patentloom.session import scratch_table
 
 # A table whose measured size is at most this many bytes may be broadcast; 0 allows none.
 BROADCAST_LIMIT_SETTING = "spark.patentloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 # The bytes that a row takes in a hash table beyond its values.
 _ROW_OVERHEAD = 64
+# The size of the bitmaps that Spark aggregates, and as many of them as make a filter of 64 MB.
+_BLOCK_BITS = 32768
+_MAX_FILTER_BLOCKS = 16384
 
 
 def _bytes_of(field: StructField) -> str:
@@ -77,16 +81,37 @@ def flag_matching(rows: DataFrame, keys: DataFrame, on: Names, name: str) -> Dat
     return lookup(rows, members, on).withColumn(name, F.isnotnull(name))
 
 
+def may_be_among(key: str, keys: DataFrame, n_keys: int) -> Column:
+    """True where the column ``key`` has one of the ``n_keys`` values in ``keys``, and for very few other values.
+
+    This is a Bloom filter in blocks, which the executors build. It has 64 bits per key, up to a fixed size.
+    """
+    n_blocks = min(n_keys * 64 // _BLOCK_BITS + 1, _MAX_FILTER_BLOCKS)
+    block = f"int(pmod(xxhash64(`{key}`), {n_blocks}))"
+    bits = [f"int(pmod(xxhash64({seed}, `{key}`), {_BLOCK_BITS}))" for seed in range(4)]
+    marks = keys.selectExpr(f"{block} AS block", f"explode(array({', '.join(bits)})) AS bit")
+    marks = marks.union(keys.sparkSession.range(0, n_blocks, numPartitions=1).selectExpr("int(id)", "0"))
+    blocks = marks.groupBy("block").agg(F.expr("bitmap_construct_agg(bit) AS bitmap"))
+    bitmap = F.get(blocks.selectExpr("sort_array(collect_list(struct(block, bitmap))).bitmap").scalar(), F.expr(block))
+
+    def is_set(bit: str) -> Column:
+        byte = F.conv(F.hex(F.substr(bitmap, F.expr(f"{bit} div 8 + 1"), F.lit(1))), 16, 10).cast("int")
+        return F.getbit(byte, F.expr(f"{bit} % 8")) == 1
+
+    return all_of(map(is_set, bits))
+
+
 def fetch(
     rows: DataFrame, keys: DataFrame, key: str, once: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """One of the wide ``rows``, such as whole documents, for each key in ``keys``, shuffling them at most once.
+    """One of the wide ``rows``, such as whole documents, for each key in ``keys``. Hardly any others are shuffled.
 
     ``once`` reduces rows to one per key, by default by dropping copies. A short list of keys is applied during the
-    scan. A long one is joined after ``once``, whose shuffle it shares and which has already dealt with hot keys.
+    scan. For a long one, a Bloom filter is, and the exact join follows ``once``, whose shuffle it shares and which has
+    already dealt with hot keys.
     """
-    keys = keys.select(key)
+    keys = keys.select(F.col(key).cast(rows.schema[key].dataType))
     once = once or (lambda found: found.dropDuplicates([key]))
-    if may_broadcast(keys):
+    if may_broadcast(keys) or may_broadcast(keys := scratch_table(keys.distinct())):
         return once(rows.join(F.broadcast(keys), key, "left_semi"))
-    return once(rows).join(keys.distinct(), key, "left_semi")
+    return once(rows.where(may_be_among(key, keys, keys.count()))).join(keys, key, "left_semi")

@@ -114,6 +114,19 @@ def test_fetching_broadcasts_only_measured_keys_and_shuffles_wide_rows_once(spar
     assert len(re.findall(r"Exchange hashpartitioning.*\n.*wide", plan)) == 1
 
 
+@pytest.mark.parametrize("n_rows", [10_000, 300_000])
+def test_without_broadcasts_the_wide_rows_that_are_shuffled_follow_the_keys(cluster, n_rows):
+    rows, shuffled = cluster.range(n_rows).selectExpr("id", "repeat('x', 50) AS wide"), []
+
+    def once(found):
+        shuffled.append(found.count())
+        return found.dropDuplicates(["id"])
+
+    keys = cluster.range(6000).selectExpr("int(id % 2000 * 3) AS id")
+    assert rows_of(joins.fetch(rows, keys, "id", once), "id") == [(n,) for n in range(0, 6000, 3)]
+    assert 2000 <= shuffled[0] <= 2020
+
+
 @pytest.mark.parametrize("inline_rows", [2, 3])
 def test_short_and_long_axes_give_the_same_grid(cluster, inline_rows):
     axis = cluster.createDataFrame([('a"', 0.1), ("é", None), (None, 1e-300)], "label string, weight double")

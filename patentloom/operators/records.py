@@ -49,15 +49,6 @@ def records_of(records: DataFrame, applications: DataFrame) -> DataFrame:
     return fetch(records, applications, "appl_id", latest_snapshots)
 
 
-def pack_histories(events: DataFrame, key: str, date: str, code: str, position: str) -> DataFrame:
-    """Turn a table with a row per event into a ``history`` per application, listed in the order of ``position``.
-
-    This restores the form in which records come, so ``key`` must name single applications, not groups of them.
-    """
-    event = f"struct(`{position}`, string(`{date}`) AS eventDate, `{code}` AS eventCode)"
-    return events.dropna(subset=key).groupBy(key).agg(F.expr(f"sort_array(collect_set({event})) AS history"))
-
-
 def event_spans(histories: DataFrame, spans: Mapping[str, Span] = DEFAULT_SPANS) -> DataFrame:
     """One row per ``span`` and pair of events in the column ``history``, beside the other columns of its row."""
     others = histories.drop("history").columns

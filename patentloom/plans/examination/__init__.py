@@ -17,6 +17,9 @@ from patentloom.plans.examination.records import (
     application_timing_summary,
     approx_span_quartiles,
     event_span_timing,
+    event_table_timing,
+    exam_bundles_to_timing,
+    grant_processing_times,
     inventors_from_documents,
     inventors_from_records,
     timing_correlations,
@@ -28,10 +31,13 @@ __all__ = [
     "approx_span_quartiles",
     "coinventor_expansion_closure",
     "event_span_timing",
+    "event_table_timing",
+    "exam_bundles_to_timing",
     "examiner_directory",
     "examiner_examination_times",
     "examiner_name_in_text",
     "examiner_name_signed",
+    "grant_processing_times",
     "inventors_from_documents",
     "inventors_from_records",
     "office_action_rejections",

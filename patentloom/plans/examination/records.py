@@ -1,12 +1,17 @@
 """What the latest record of each application says: how long its examination took, its features, its inventors."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.functions.columns import first_entry, list_size
+from patentloom.functions.identifiers import application_id
+from patentloom.functions.text import empty_to_null
 from patentloom.functions.timelines import DEFAULT_SPANS, Span
-from patentloom.operators.documents import document_inventors
+from patentloom.operators.documents import GRANTS, document_inventors
+from patentloom.operators.events import pair_events
+from patentloom.operators.joins import lookup
 from patentloom.operators.records import (
     FEATURE_SOURCES,
     INVENTOR_SOURCES,
@@ -18,11 +23,19 @@ from patentloom.operators.records import (
     with_timing,
 )
 from patentloom.operators.summaries import correlation_matrix
-from patentloom.sources.tables import read_table
+from patentloom.plans.ingest.stores import load_snapshots
+from patentloom.session import checkpoint
+from patentloom.sources.files import read_landed_files
+from patentloom.sources.store import OutputFolder
+from patentloom.sources.tables import Tables, read_table
 
 TIMING_FEATURES = ("classification_days", "first_action_days", "n_actions", "any_accept")
 CASE_FEATURES = ("status", "category", "business", "first_inventor", "classification", *TIMING_FEATURES)
 PERSON_COLUMNS = ("first_name", "middle_name", "last_name", "country", "state_code", "city")
+USAGE_SPANS = {
+    "Signup to Response": Span(start="^signup$", end="^(purchase|view)$", stop="^error$"),
+    "Visit to Purchase": Span(start="^(click|view)$", end="^purchase$", stop="^signup$"),
+}
 
 
 def _latest(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -42,6 +55,73 @@ def application_timing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_timing(_latest(spark, data_dir, "history"))
 
 
+def event_table_timing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str | DataFrame = "events",
+    record: str | None = "user_id",
+    date: str = "ts",
+    code: str = "event_type",
+    order: Sequence[str] | None = None,
+    spans: Mapping[str, Span] | None = None,
+) -> DataFrame:
+    """Time spans in a plain, unordered table with one dated and coded event per row.
+
+    ``table`` is a DataFrame or the name of a table in the data folder, and ``order`` names the columns that settle
+    events of one date. For ``events``, a log of usage, these are its ids, and the spans are ``USAGE_SPANS``. For any
+    other table the spans default to the phases of an examination.
+    """
+    is_usage = isinstance(table, str) and table == "events"
+    events = read_table(spark, data_dir, table) if isinstance(table, str) else table
+    order = (["event_id"] if is_usage else []) if order is None else order
+    return pair_events(events, record, date, code, spans or (USAGE_SPANS if is_usage else DEFAULT_SPANS), order)
+
+
+def exam_bundles_to_timing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    out_dir: str | None = None,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Add bundles of examination records to a saved ``exam_records``, and give each application's current timing.
+
+    The bundles are the landed ``exam_bundle`` files, or the files in ``folder``, which count as fetched when they
+    were last changed. With ``out_dir`` as their first data folder, all other examination analyses read the
+    refreshed table too.
+    """
+    tables, output = Tables(spark, data_dir), OutputFolder(spark, out_dir, overwrite)
+    bundles = tables.landed("exam_bundle") if folder is None else read_landed_files(spark, folder, "exam_bundle")
+    load_snapshots(bundles, tables.find("exam_records"), output)
+    snapshots = read_table(spark, output.path, "exam_records")
+    counts = snapshots.groupBy("appl_id").agg(F.count("*").alias("n_snapshots"))
+    latest = counts.join(latest_fields(snapshots, "status", "history"), "appl_id")
+    return with_timing(latest.withColumn("n_events", list_size("history")))
+
+
+def grant_processing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each grant its days from filing to publication, beside the means of its CPC group and its US class."""
+    group = F.substring(F.trim(F.substring_index("cpc_inventive", ";", 1)), 1, 4)
+    grants = read_table(spark, data_dir, "publications").where(F.col("source_db") == GRANTS)
+    grants = grants.select(
+        "guid",
+        "filing_date",
+        "date_published",
+        F.datediff("date_published", "filing_date").alias("processing_days"),
+        empty_to_null(group).alias("cpc_group"),
+        application_id("application_number").alias("appl_id"),
+    ).distinct()
+    main_class = first_entry("classifications")["nationalClass"].alias("uspc_mainclass")
+    classes = _latest(spark, data_dir, "classifications").select("appl_id", main_class)
+    result = grants = checkpoint(lookup(grants, classes, "appl_id").drop("appl_id"))
+    for name in ("cpc_group", "uspc_mainclass"):
+        means = grants.groupBy(name).agg(F.avg("processing_days").alias(f"{name}_mean_days"))
+        result = lookup(result, means, name).select(*result.drop(name).columns, *means.columns)
+    return result
+
+
 def timing_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the timing measures with one another, over the applications that an examiner has acted on."""
     return correlation_matrix(application_timing_summary(spark, data_dir), timing_once_acted_on(), "measure")

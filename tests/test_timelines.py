@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from patentloom.functions.timelines import DEFAULT_SPANS, Span, code_matches
-from patentloom.operators.records import event_spans, pack_histories, with_timing
+from patentloom.operators.events import pair_events
+from patentloom.operators.records import event_spans, with_timing
+from patentloom.plans.examination import event_table_timing
 from tests.support import evaluate, rows_of
 
 HISTORIES = "id int, history array<struct<eventDate: string, eventCode: string>>"
@@ -50,12 +52,31 @@ def test_random_histories_pair_as_defined(spark, spans):
     assert rows_of(event_spans(spark.createDataFrame(enumerate(histories), HISTORIES), spans)) == sorted(expected)
 
 
-def test_a_table_of_events_can_be_timed(spark):
-    rows = [("a", date(2020, 1, 15), "FWDX", 1), ("a", date(2020, 1, 20), "CTNF", 2)]
-    events = spark.createDataFrame(rows, "application string, day date, code string, line int")
-    assert rows_of(event_spans(pack_histories(events, "application", "day", "code", "line"))) == [
-        ("a", "Examiner to Action", 2, date(2020, 1, 15), "FWDX", 1, date(2020, 1, 20), "CTNF", 5)
+def test_a_table_of_dates_and_codes_can_be_timed(spark):
+    events = spark.createDataFrame(
+        [("2020-01-20", "CTNF"), ("2020-01-15", "FWDX"), ("soon", "FWDX")], "day string, code string"
+    )
+    assert rows_of(event_table_timing(spark, "unused", table=events, record=None, date="day", code="code")) == [
+        ("Examiner to Action", 2, date(2020, 1, 15), "FWDX", 1, date(2020, 1, 20), "CTNF", 5)
     ]
+    with pytest.raises(ValueError, match="unknown columns"):
+        event_table_timing(spark, "unused", table=events, record=None, code="code")
+
+
+@pytest.mark.parametrize("chunk_events", [1, 7, 1000])
+def test_events_in_rows_pair_as_defined_however_their_records_are_chunked(cluster, chunk_events):
+    rng, spans = random.Random(2), {**DEFAULT_SPANS, **OVERLAPPING_SPANS}
+    days = ["bad", *(str(date(2020, 2, 25) + timedelta(n)) for n in range(12))]
+    sizes = [300, *(rng.randrange(40) for _ in range(60))]
+    histories = [[(rng.choice(days), rng.choice(["FWDX", "CTNF"] * 4 + CODES)) for _ in range(n)] for n in sizes]
+    rows = [(index, line, *event) for index, history in enumerate(histories) for line, event in enumerate(history)]
+    events = cluster.createDataFrame(rng.sample(rows, len(rows)), "id int, line int, day string, code string")
+    assert rows_of(pair_events(events, "id", "day", "code", spans, ["line"], chunk_events)) == sorted(
+        (index, name, *pair)
+        for index, history in enumerate(histories)
+        for name, span in spans.items()
+        for pair in pairs_by_definition(history, Span(*span))
+    )
 
 
 def test_missing_and_very_long_histories_are_summarised(spark):

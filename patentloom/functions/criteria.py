@@ -11,6 +11,9 @@
 
 A bare ``field: value`` asks for equality, or for membership if the value is a list. Several entries in one
 dictionary must all hold. A null field meets no criterion, and therefore meets its negation.
+
+``_same`` makes one criterion of a whole query. That matters where fields come from related rows: with
+``{"_same": {"inventor_first_name": "Ann", "inventor_last_name": "Lee"}}``, one inventor must have both names.
 """
 
 from collections.abc import Callable, Collection, Iterator, Mapping
@@ -20,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from patentloom.functions import predicates
-from patentloom.functions.columns import all_of, any_of, as_column, as_list, none_of
+from patentloom.functions.columns import Names, all_of, any_of, as_column, as_list, none_of
 from patentloom.functions.word_forms import EXACT, WordForms
 
 Query = Mapping[str, Any]
@@ -58,15 +61,23 @@ def _as_written(operand):
 
 
 class Criterion(NamedTuple):
-    """One test of one field. ``negated`` tells whether it stands under an odd number of ``_not``."""
+    """One test of one row. ``negated`` tells whether it stands under an odd number of ``_not``."""
 
     operator: str
     field: str
     operand: Any
     negated: bool = False
 
+    def fields(self) -> set[str]:
+        """The fields that the test reads."""
+        if self.operator == "_same":
+            return {name for part in criteria_of(self.operand) for name in part.fields()}
+        return {self.field}
+
     def test(self, fields: Fields, forms: WordForms = EXACT) -> Column:
         """Whether a row passes the test itself, leaving negation aside."""
+        if self.operator == "_same":
+            return matches(self.operand, fields, forms)
         if self.field not in fields:
             raise ValueError(f"unknown field {self.field!r}; known fields are {sorted(fields)}")
         columns = as_list(fields[self.field])
@@ -78,8 +89,10 @@ class Criterion(NamedTuple):
 def _entry_criteria(key: str, value, negated: bool) -> list[Criterion]:
     if not key.startswith("_"):
         return [Criterion("_eq", key, value, negated)]
+    if key == "_same":
+        return [Criterion(key, "", value, negated)]
     if key not in _VALUE_TESTS and key not in _WORD_TESTS:
-        raise ValueError(f"unknown operator {key!r}; known are {[*_CONNECTIVES, *_VALUE_TESTS, *_WORD_TESTS]}")
+        raise ValueError(f"unknown operator {key!r}; known are {[*_CONNECTIVES, '_same', *_VALUE_TESTS, *_WORD_TESTS]}")
     return [Criterion(key, field, operand, negated) for field, operand in value.items()]
 
 
@@ -110,9 +123,23 @@ def matches(query: Query, fields: Fields, forms: WordForms = EXACT) -> Column:
     return combine(query, lambda criterion: criterion.test(fields, forms))
 
 
-def sort_order(sort: Sort, columns: Collection[str], key: str) -> list[Column]:
+def could_match(query: Query, columns: Collection[str]) -> Column:
+    """Whether a row with just these columns may still match, whatever its other fields turn out to be."""
+    known = {name: name for name in columns}
+    return combine(query, lambda one: one.test(known) if one.fields() <= set(known) else F.lit(not one.negated))
+
+
+def fields_of(query: Query, known: Collection[str]) -> set[str]:
+    """The fields that a query reads. It is refused unless all are ``known``."""
+    fields = Criterion("_same", "", query).fields()
+    if unknown := sorted(fields - set(known)):
+        raise ValueError(f"unknown fields {unknown}; known fields are {sorted(known)}")
+    return fields
+
+
+def sort_order(sort: Sort, columns: Collection[str], key: Names) -> list[Column]:
     """The order that ``{column: "asc" or "desc"}`` stands for. Nulls come last, and ``key`` settles ties."""
     directions = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last}
     if wrong := {name: way for name, way in sort.items() if name not in columns or way not in directions}:
         raise ValueError(f"cannot sort by {wrong}; give 'asc' or 'desc' for any of {sorted(columns)}")
-    return [*(directions[way](name) for name, way in sort.items()), F.asc(key)]
+    return [*(directions[way](name) for name, way in sort.items()), *map(F.asc_nulls_last, as_list(key))]

@@ -32,10 +32,10 @@ _BETWEEN_WORDS = r"[^\p{L}\p{N}]++"
 
 def search_terms(terms: Terms) -> list[str]:
     """The lower-cased words, wildcards included, of a text or a list of texts."""
-    found = [term for text in as_list(terms) for term in re.findall(r"(?:[^\W_]|[?$*])+", str(text).lower())]
+    found = [term for text in as_list(terms) for term in re.findall(r"(?:[^\W_]|[?$*])+", str(text))]
     if not found:
         raise ValueError(f"no word to search for in {terms!r}")
-    return found
+    return [term.replace("İ", "i").lower() for term in found]
 
 
 def _pattern(terms: Sequence[str], forms: WordForms) -> str:
@@ -50,7 +50,8 @@ def _as_whole_words(pattern: str) -> str:
 def _may_have(text: ColumnLike, term: str, forms: WordForms) -> Column:
     stem = max(re.split(r"[?$*]", os.path.commonprefix(forms.of(term))), key=len)
     # Outside ASCII, lower-casing can depend on the neighbouring letters, so such a stem proves nothing.
-    return F.contains(F.lower(text), F.lit(stem if stem.isascii() else ""))
+    # Nor does a text with İ, which is lower-cased to two characters.
+    return F.contains(F.lower(text), F.lit(stem if stem.isascii() else "")) | F.contains(text, F.lit("İ"))
 
 
 def text_any(texts: Texts, terms: Terms, forms: WordForms = EXACT) -> Column:

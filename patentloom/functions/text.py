@@ -23,8 +23,8 @@ def strip_tags(html: ColumnLike) -> Column:
 
 
 def words(text: ColumnLike) -> Column:
-    """The lower-cased runs of letters and digits, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_CHARACTER + "+"), 0)
+    """The runs of letters and digits, as written: lower-casing first would split words such as İzmir in two."""
+    return F.regexp_extract_all(text, F.lit(WORD_CHARACTER + "+"), 0)
 
 
 def squeeze(text: ColumnLike) -> Column:

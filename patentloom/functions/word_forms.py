@@ -65,7 +65,10 @@ class WordForms:
         """All forms of a lower-case term. Numbers and terms with wildcards have only their own."""
         if not term.isalpha():
             return [term]
-        forms = (singulars(term) if self.plurals else set()) or {term}
+        forms = singulars(term) if self.plurals else set()
+        # Only the ending -es is a sure sign of a plural. Lens and bias look like plurals, but have their own.
+        if not (forms and term.endswith("es")):
+            forms.add(term)
         if self.british:
             forms = {spelling for form in forms for spelling in spellings(form)}
         if self.plurals:

@@ -1,10 +1,14 @@
 """One row per inventor, assignee, class or patent, with the counts and dates by which people search for them."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.operators.class_matrix import class_memberships, with_class_titles
-from patentloom.operators.joins import lookup
+from patentloom.functions.criteria import Query, could_match, fields_of, matches
+from patentloom.operators.class_matrix import class_memberships
+from patentloom.operators.joins import keep_matching, lookup
 from patentloom.operators.links import count_partners
 from patentloom.operators.ordering import first_per
 from patentloom.plans.ingest.pages import CITATION_ENTITIES
@@ -16,6 +20,18 @@ from patentloom.sources.tables import Tables
 SKETCH_BITS = 13
 _PERIOD = ("first_seen_date", "last_seen_date", "years_active")
 
+INVENTOR_FIELDS = ("name_first", "name_last", "num_patents", "num_assignees", *_PERIOD, "last_city", "last_country")
+ASSIGNEE_FIELDS = ("organization", "num_patents", "num_inventors", *_PERIOD)
+CLASS_FIELDS = ("title", "num_patents", "num_inventors", "num_assignees", *_PERIOD)
+# The id of each level of the class hierarchies, as SQL over ``patent_classes``.
+CLASS_LEVELS = {
+    "cpc_subsection": "if(scheme = 'cpc', left(class_id, 3), NULL)",
+    "cpc_group": "if(scheme = 'cpc', class_id, NULL)",
+    "cpc_subgroup": "if(scheme = 'cpc', subclass_id, NULL)",
+    "uspc_mainclass": "if(scheme = 'uspc', class_id, NULL)",
+    "uspc_subclass": "if(scheme = 'uspc', subclass_id, NULL)",
+}
+
 
 def _links(tables: Tables, entity: str) -> DataFrame:
     """The distinct pairs of a patent and an inventor or an assignee."""
@@ -26,47 +42,107 @@ def _dated(rows: DataFrame, tables: Tables) -> DataFrame:
     return lookup(rows, tables["patents"].select("patent_id", "patent_date"), "patent_id")
 
 
-def _activity(tables: Tables, entity: str, partner: str) -> DataFrame:
-    links, partner_links = side_by_side(
-        tables.spark, lambda: checkpoint(_links(tables, entity)), lambda: checkpoint(_links(tables, partner))
+def _careers(tables: Tables, links: DataFrame, key: str) -> DataFrame:
+    return (
+        _dated(links, tables)
+        .groupBy(key)
+        .agg(
+            F.expr("count(*) AS num_patents"),
+            F.expr("min(patent_date) AS first_seen_date"),
+            F.expr("max(patent_date) AS last_seen_date"),
+            F.expr("int(count(DISTINCT year(patent_date))) AS years_active"),
+        )
     )
-    partners = count_partners(links, partner_links, "patent_id", f"num_{partner}s")
-    careers = _dated(links, tables).groupBy(f"{entity}_id")
-    return careers.agg(
-        F.expr("count(*) AS num_patents"),
-        F.expr("min(patent_date) AS first_seen_date"),
-        F.expr("max(patent_date) AS last_seen_date"),
-        F.expr("int(count(DISTINCT year(patent_date))) AS years_active"),
-    ).join(partners, f"{entity}_id", "left")
 
 
-def inventor_entities(tables: Tables) -> DataFrame:
-    """Every inventor with their numbers of patents and assignees, their active period and their last known place."""
+def _activity(
+    tables: Tables, links: DataFrame, partners: Sequence[str], only: DataFrame | None, query: Query | None
+) -> DataFrame:
+    """The patents, period and numbers of ``partners`` of the entities in ``links``, or of those in ``only``.
+
+    Partners are the costly part. They are not counted for the entities whose careers already fail the ``query``.
+    """
+    (key,) = links.drop("patent_id").columns
+    links = checkpoint(links if only is None else keep_matching(links, only, key))
+    careers = _careers(tables, links, key)
+    if query:
+        careers = checkpoint(careers)
+        links = checkpoint(keep_matching(links, careers.where(could_match(query, careers.columns)), key))
+
+    def partner_counts(partner: str) -> DataFrame:
+        theirs = tables[f"patent_{partner}s"].select("patent_id", f"{partner}_id").dropna()
+        if only is not None or query:
+            theirs = keep_matching(theirs, links, "patent_id")
+        return count_partners(links, checkpoint(theirs.distinct()), "patent_id", f"num_{partner}s")
+
+    counts = side_by_side(tables.spark, *[partial(partner_counts, partner) for partner in partners])
+    return reduce(lambda known, more: known.join(more, key, "left"), counts, careers)
+
+
+def _candidates(names: DataFrame, only: DataFrame | None, query: Query, fields: Sequence[str]) -> DataFrame | None:
+    """The rows of ``names``, an id and what needs no counting, that can be in the result. ``None`` if all can."""
+    key = names.columns[0]
+    if not fields_of(query, [key, *fields]) & set(names.columns) and only is None:
+        return None
+    names = names.where(could_match(query, names.columns))
+    return checkpoint(names if only is None else keep_matching(names, only, key))
+
+
+def _matching(entities: DataFrame, query: Query | None) -> DataFrame:
+    return entities.fillna(0).where(matches(query or {}, {name: name for name in entities.columns}))
+
+
+def inventor_entities(tables: Tables, query: Query | None = None, only: DataFrame | None = None) -> DataFrame:
+    """The inventors that match ``query`` and whose id is in ``only``, by default all, with ``INVENTOR_FIELDS``."""
+    people = tables["inventors"].select("inventor_id", "name_first", "name_last")
+    visits = tables["patent_inventors"]
+    if (candidates := _candidates(people, only, query or {}, INVENTOR_FIELDS)) is not None:
+        people, visits = candidates, keep_matching(visits, candidates, "inventor_id")
     places = tables["locations"].selectExpr("location_id", "city AS last_city", "country AS last_country")
-    dated = _dated(tables["patent_inventors"], tables).where("patent_date IS NOT NULL")
+    dated = _dated(visits, tables).where("patent_date IS NOT NULL")
     newest_first = [F.desc("patent_date"), F.desc("patent_id"), "location_id"]
     last_places = first_per(lookup(dated, places, "location_id", "inner"), "inventor_id", newest_first)
-    figures = ["num_patents", "num_assignees", *_PERIOD, "last_city", "last_country"]
-    return (
-        tables["inventors"]
-        .join(_activity(tables, "inventor", "assignee"), "inventor_id", "left")
-        .join(last_places, "inventor_id", "left")
-        .select("inventor_id", "name_first", "name_last", *figures)
-        .fillna(0)
+    activity = _activity(tables, _links(tables, "inventor"), ["assignee"], candidates, query)
+    entities = people.join(activity, "inventor_id", "left").join(last_places, "inventor_id", "left")
+    return _matching(entities.select("inventor_id", *INVENTOR_FIELDS), query)
+
+
+def assignee_entities(tables: Tables, query: Query | None = None, only: DataFrame | None = None) -> DataFrame:
+    """The assignees that match ``query`` and whose id is in ``only``, by default all, with ``ASSIGNEE_FIELDS``."""
+    rows = tables["patent_assignees"].where("assignee_id IS NOT NULL")
+    rows = rows if only is None else keep_matching(rows, only, "assignee_id")
+    spellings = rows.groupBy("assignee_id", "organization").agg(F.count_distinct("patent_id").alias("uses"))
+    names = first_per(spellings, "assignee_id", [F.isnull("organization"), F.desc("uses"), "organization"]).drop("uses")
+    candidates = _candidates(names, only, query or {}, ASSIGNEE_FIELDS)
+    activity = _activity(tables, _links(tables, "assignee"), ["inventor"], candidates, query)
+    entities = activity.join(names if candidates is None else candidates, "assignee_id", "left")
+    return _matching(entities.select("assignee_id", *ASSIGNEE_FIELDS), query)
+
+
+def class_links(tables: Tables, levels: Sequence[str]) -> DataFrame:
+    """The distinct pairs of a patent and a ``class``: a struct of the level (``entity``) and the ``entity_id``."""
+    if unknown := sorted(set(levels) - set(CLASS_LEVELS)):
+        raise ValueError(f"unknown levels {unknown}; known levels are {list(CLASS_LEVELS)}")
+    classes = ", ".join(f"named_struct('entity', '{level}', 'entity_id', {CLASS_LEVELS[level]})" for level in levels)
+    links = tables["patent_classes"].selectExpr("patent_id", f"explode(array({classes})) AS class")
+    return links.where("class.entity_id IS NOT NULL").distinct()
+
+
+def class_entities(
+    tables: Tables, levels: Sequence[str], query: Query | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """The classes at these levels that match ``query`` and are in ``only``, by default all, with ``CLASS_FIELDS``."""
+    titles = tables["class_catalog"].selectExpr(
+        """named_struct(
+            'entity', CASE scheme WHEN 'cpc' THEN 'cpc_group' WHEN 'uspc' THEN 'uspc_mainclass' END,
+            'entity_id', class_id) AS class""",
+        "title",
     )
-
-
-def assignee_entities(tables: Tables) -> DataFrame:
-    """Every assignee with its usual name, its numbers of patents and inventors, and its active period."""
-    spellings = (
-        tables["patent_assignees"]
-        .where("assignee_id IS NOT NULL AND organization IS NOT NULL")
-        .groupBy("assignee_id", "organization")
-        .agg(F.count_distinct("patent_id").alias("uses"))
-    )
-    usual_names = first_per(spellings, "assignee_id", [F.desc("uses"), "organization"])
-    entities = _activity(tables, "assignee", "inventor").join(usual_names, "assignee_id", "left")
-    return entities.select("assignee_id", "organization", "num_patents", "num_inventors", *_PERIOD).fillna(0)
+    links = class_links(tables, levels)
+    names = links.select("class").distinct().join(titles, "class", "left").select("class", "class.*", "title")
+    candidates = _candidates(names, only, query or {}, ["entity", "entity_id", *CLASS_FIELDS])
+    entities = _activity(tables, links, ["inventor", "assignee"], candidates, query).join(titles, "class", "left")
+    return _matching(entities.select("class", "class.*", *CLASS_FIELDS), query)
 
 
 def _class_counts(tables: Tables) -> DataFrame:
@@ -92,16 +168,11 @@ def _class_counts(tables: Tables) -> DataFrame:
     )
 
 
-def class_entities(tables: Tables) -> DataFrame:
-    """Every class in use with its title, its period, and its numbers of patents, inventors and assignees."""
-    return with_class_titles(_class_counts(tables), tables["class_catalog"]).drop("catalogued")
-
-
 def citations(tables: Tables) -> DataFrame:
     """The distinct citations in the landed entity pages, whichever requests found them."""
     pages = checkpoint(open_entity_pages(tables.landed("entity_page"), CITATION_ENTITIES))
     rows = entity_rows(pages.where("problem IS NULL"), CITATION_ENTITIES)
-    return rows.drop("request_key").distinct().withColumnRenamed("patent_number", "patent_id")
+    return rows.drop("request_key").distinct()
 
 
 def inventor_entity_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +205,9 @@ def entity_yearly_patents(spark: SparkSession, data_dir: str) -> DataFrame:
 def patent_citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every patent in the landed citations: how many patents and applications it cites, and how many cite it."""
     ends = """stack(3,
-        patent_id, 'patent', cited_patent_number,
-        patent_id, 'application', cited_application_number,
-        cited_patent_number, 'citing', patent_id) AS (patent_id, role, other)"""
+        patent_number, 'patent', cited_patent_number,
+        patent_number, 'application', cited_application_number,
+        cited_patent_number, 'citing', patent_number) AS (patent_id, role, other)"""
     edges = citations(Tables(spark, data_dir)).selectExpr(ends).dropna().distinct()
     return edges.groupBy("patent_id").agg(
         F.expr("count_if(role = 'patent') AS num_patents_cited"),

@@ -11,10 +11,19 @@ from patentloom.plans.search.documents import (
     seed_set_search,
     variant_search_highlight,
 )
-from patentloom.plans.search.entities import entity_search, inventor_entity_search
+from patentloom.plans.search.entities import entity_search
 from patentloom.plans.search.examination import exam_record_search, office_action_search
+from patentloom.plans.search.related import (
+    assignee_entity_search,
+    citation_search,
+    class_entity_search,
+    inventor_entity_search,
+)
 
 __all__ = [
+    "assignee_entity_search",
+    "citation_search",
+    "class_entity_search",
     "corpus_match_counts",
     "corpus_search",
     "entity_search",

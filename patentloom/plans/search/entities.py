@@ -1,20 +1,30 @@
-"""Structured queries over patents and the entities around them.
+"""Structured queries over patents.
 
 A criterion on a related field, such as ``inventor_country``, holds for a patent if any of its rows in that relation
-meets it. Relations are read only for the patents that their own columns have not already ruled out.
+meets it; ``_same`` asks several things of one such row. Relations are read only for the patents that their own
+columns have not already ruled out.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.columns import any_of
-from patentloom.functions.criteria import Criterion, Query, Sort, combine, criteria_of, matches, sort_order
-from patentloom.operators.joins import broadcast_if_small, keep_matching, lookup
+from patentloom.functions.criteria import (
+    Criterion,
+    Query,
+    Sort,
+    combine,
+    could_match,
+    criteria_of,
+    fields_of,
+    sort_order,
+)
+from patentloom.operators.joins import broadcast_if_small, lookup
 from patentloom.operators.ordering import page
-from patentloom.plans.entities.tables import assignee_entities, citations, class_entities, inventor_entities
+from patentloom.plans.entities.tables import CLASS_LEVELS
 from patentloom.session import checkpoint, side_by_side
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables
@@ -31,11 +41,7 @@ RELATED_FIELDS = {
     },
     "patent_classes": {
         "wipo_field_id": "if(scheme = 'wipo', class_id, NULL)",
-        "cpc_subsection_id": "if(scheme = 'cpc', left(class_id, 3), NULL)",
-        "cpc_group_id": "if(scheme = 'cpc', class_id, NULL)",
-        "cpc_subgroup_id": "if(scheme = 'cpc', subclass_id, NULL)",
-        "uspc_mainclass_id": "if(scheme = 'uspc', class_id, NULL)",
-        "uspc_subclass_id": "if(scheme = 'uspc', subclass_id, NULL)",
+        **{f"{level}_id": definition for level, definition in CLASS_LEVELS.items()},
     },
 }
 _RELATED = {name: name for names in RELATED_FIELDS.values() for name in names}
@@ -44,27 +50,26 @@ _LISTS = {f"{prefix}{name}s": (name, bool(prefix)) for name in _RELATED for pref
 
 PATENT_FIELDS = ("patent_date", "patent_title", "inventor_ids", "matched_inventor_ids")
 OLDEST_FIRST = {"patent_date": "asc"}
-MOST_PROLIFIC_FIRST = {"num_patents": "desc"}
 _RECENT_AND_DOMESTIC = {"_gte": {"patent_date": "2002-01-08"}, "inventor_country": "US"}
 PATENT_QUERIES = {
     "any": {**_RECENT_AND_DOMESTIC, "_text_any": {"patent_abstract": "motorcycle scooter"}},
     "all": {**_RECENT_AND_DOMESTIC, "_text_all": {"patent_abstract": "photographic noodle"}},
 }
 
-# For each other kind of entity: how its table is built, the table that links it to patents, and its key.
-ENTITY_KINDS = {
-    "inventor": (inventor_entities, "patent_inventors", ["inventor_id"]),
-    "assignee": (assignee_entities, "patent_assignees", ["assignee_id"]),
-    "class": (class_entities, "patent_classes", ["scheme", "class_id"]),
-    "citation": (citations, "patents", ["patent_id"]),
-}
+
+def _relation_of(criterion: Criterion) -> str | None:
+    """The relation whose rows a criterion tests, or ``None`` for the patent itself."""
+    homes = {next((name for name, has in RELATED_FIELDS.items() if field in has), None) for field in criterion.fields()}
+    if len(homes) > 1:
+        raise ValueError(f"no single row has all of the fields {sorted(criterion.fields())}")
+    return next(iter(homes), None)
 
 
 def _with_relation(
     tables: Tables, found: DataFrame, ids: DataFrame, relation: str, tests: Mapping[str, Criterion], lists: list[str]
 ) -> DataFrame:
     """Add to ``found`` whether any row of the relation passes each test, and the lists, looking only at ``ids``."""
-    used = {criterion.field for criterion in tests.values()} | {_LISTS[name][0] for name in lists}
+    used = {_LISTS[name][0] for name in lists}.union(*[criterion.fields() for criterion in tests.values()])
     rows = lookup(tables[relation], ids, "patent_id", "left_semi")
     if used & set(_INVENTOR_PLACE):
         rows = lookup(rows, tables["locations"], "location_id")
@@ -93,18 +98,15 @@ def find_patents(tables: Tables, query: Query, fields: Sequence[str] = ()) -> Da
     known = {**{name: name for name in patents.columns}, **_RELATED}
     if unknown := [name for name in fields if name not in patents.columns and name not in _LISTS]:
         raise ValueError(f"unknown fields {unknown}; known fields are {[*patents.columns, *_LISTS]}")
+    fields_of(query, known)
     criteria = list(criteria_of(query))
     flags = {f"_met_{index}": criterion for index, criterion in enumerate(criteria)}
-
-    def at_best(criterion: Criterion) -> Column:
-        return F.lit(not criterion.negated) if criterion.field in _RELATED else criterion.test(known)
-
-    own_flags = [own.test(known).alias(flag) for flag, own in flags.items() if own.field not in _RELATED]
+    own_flags = [own.test(known).alias(flag) for flag, own in flags.items() if _relation_of(own) is None]
     own_fields = dict.fromkeys(["patent_id", *(name for name in fields if name in patents.columns)])
-    found = checkpoint(patents.where(combine(query, at_best)).select(*own_fields, *own_flags))
+    found = checkpoint(patents.where(could_match(query, patents.columns)).select(*own_fields, *own_flags))
     ids = broadcast_if_small(found.select("patent_id"))
     for relation, names in RELATED_FIELDS.items():
-        tests = {flag: criterion for flag, criterion in flags.items() if criterion.field in names}
+        tests = {flag: criterion for flag, criterion in flags.items() if _relation_of(criterion) == relation}
         lists = [name for name in _LISTS if name in fields and _LISTS[name][0] in names]
         if tests or lists:
             found = _with_relation(tables, found, ids, relation, tests, lists)
@@ -142,31 +144,3 @@ def entity_search(
         return saved.select(F.lit(name).alias("query_name"), "*")
 
     return reduce(DataFrame.union, side_by_side(spark, *[partial(answer, *named) for named in queries.items()]))
-
-
-def find_entities(tables: Tables, kind: str, query: Query | None = None, on_patents: Query | None = None) -> DataFrame:
-    """The entities of a kind that match ``query`` and that belong to a patent matching ``on_patents``."""
-    if kind not in ENTITY_KINDS:
-        raise ValueError(f"unknown kind of entity {kind!r}; known kinds are {sorted(ENTITY_KINDS)}")
-    build, link_table, key = ENTITY_KINDS[kind]
-    entities = build(tables)
-    entities = entities.where(matches(query or {}, {name: name for name in entities.columns}))
-    if on_patents is None:
-        return entities
-    links = keep_matching(tables[link_table], find_patents(tables, on_patents), "patent_id")
-    return keep_matching(entities, links, key)
-
-
-def inventor_entity_search(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    query: Query | None = None,
-    on_patents: Query | None = PATENT_QUERIES["any"],
-    sort: Sort = MOST_PROLIFIC_FIRST,
-    start: int = 0,
-    limit: int | None = None,
-) -> DataFrame:
-    """Find inventors by their careers or by their patents, the most prolific first: by default, of two-wheelers."""
-    found = find_entities(Tables(spark, data_dir), "inventor", query, on_patents)
-    return page(found, sort_order(sort, found.columns, "inventor_id"), start, limit)

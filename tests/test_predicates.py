@@ -62,9 +62,16 @@ def test_class_prefixes_apply_to_whole_entries(spark):
     assert evaluate(spark, holds(predicates.in_class("x", "F01?")), lists) == [True, False, False, False, True, False]
 
 
+def test_a_dotted_capital_does_not_split_its_word(spark):
+    texts = ["İzmir wet silicon", "wet a b İzmir silicon", "wet a b c İzmir silicon"]
+    assert evaluate(spark, predicates.followed_by("x", "wet", "silicon", 4)["position"], texts) == [[2], [1], []]
+    assert evaluate(spark, predicates.text_any("x", "İzmir"), ["in İZMİR", "zmir"]) == [True, False]
+
+
 def test_word_forms():
     assert ALL_FORMS.of("fibres") == ALL_FORMS.of("fiber") == ["fiber", "fibers", "fibre", "fibres"]
     assert ALL_FORMS.of("noodle") == ["noodle", "noodles"]
+    assert {"lens", "lenses", "bias", "biases"} <= {*ALL_FORMS.of("lens"), *ALL_FORMS.of("bias")}
     assert ALL_FORMS.of("thread$") == ["thread$"]
     assert WordForms(plurals=True).of("battery") == ["batteries", "battery"]
     assert WordForms(plurals=True).of("apparatus") == ["apparatus", "apparatuses"]

@@ -6,12 +6,8 @@ import pytest
 
 from patentloom import Tables
 from patentloom.plans import search
-from patentloom.plans.search.entities import find_entities, find_patents
-from tests.support import rows_of, write_tables
-
-
-def table(columns: str, *rows: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row)) for row in rows]
+from patentloom.plans.search.entities import find_patents
+from tests.support import rows_of, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +91,12 @@ def test_actions_by_examiner(spark, data_dir):
     assert rows_of(found, "action_id", "result_no", "num_found") == [(2, 2, 6), (3, 3, 6)]
 
 
+def test_a_search_for_actions_returns_all_matches_unless_a_slice_is_asked(spark, data_dir):
+    assert values(
+        search.office_action_search(spark, data_dir, criteria={"_lt": {"action_id": 5}}), "action_id"
+    ) == [*range(5)]
+
+
 @pytest.mark.parametrize(
     ("query", "patent_ids"),
     [
@@ -116,13 +118,26 @@ def test_related_values_are_listed_in_full_and_as_matched(spark, data_dir):
     assert rows_of(found) == [("1", ["Example", "Sample"], ["a"], []), ("D3", [], [], ["o"])]
 
 
+def test_several_things_can_be_asked_of_one_related_row(spark, data_dir):
+    tables, both = Tables(spark, data_dir), {"inventor_last_name": "Example", "inventor_country": "NA"}
+    assert rows_of(find_patents(tables, both, ["matched_inventor_ids"])) == [("1", ["a", "b"])]
+    assert rows_of(find_patents(tables, {"_same": both})) == []
+    abroad = {"_same": {"inventor_last_name": ["Example", "Sample"], "_not": {"inventor_country": "US"}}}
+    assert rows_of(find_patents(tables, abroad, ["matched_inventor_ids"])) == [("1", ["b"]), ("2", ["b"])]
+
+
 def test_other_entities(spark, data_dir):
-    tables = Tables(spark, data_dir)
-    prolific = find_entities(tables, "inventor", {"_gt": {"num_patents": 1}}, {"patent_id": 1})
+    prolific = search.inventor_entity_search(
+        spark, data_dir, query={"_gt": {"num_patents": 1}}, on_patents={"patent_id": 1}
+    )
     assert values(prolific, "name_last") == ["Sample"]
-    assert values(find_entities(tables, "assignee", {"assignee_id": "o"}), "organization") == ["Acme"]
-    assert values(find_entities(tables, "class", on_patents={"inventor_id": "a"}), "scheme") == ["uspc"]
-    assert find_entities(tables, "citation", {"patent_id": 1}).count() == 0
+    assert values(
+        search.assignee_entity_search(spark, data_dir, query={"assignee_id": "o"}), "organization"
+    ) == ["Acme"]
+    assert values(
+        search.class_entity_search(spark, data_dir, on_patents={"inventor_id": "a"}), "entity"
+    ) == ["uspc_mainclass"]
+    assert search.citation_search(spark, data_dir, query={"patent_number": 1}).count() == 0
 
 
 @pytest.mark.parametrize(
@@ -132,6 +147,16 @@ def test_other_entities(spark, data_dir):
         (search.patent_text_by_ids, {"ids": {"serial": ["1"]}}, "id kinds"),
         (search.entity_search, {"fields": ["colour"]}, "unknown field"),
         (search.entity_search, {"queries": {"q": {"colour": "red"}}}, "unknown field"),
+        (
+            search.entity_search,
+            {"queries": {"q": {"_same": {"inventor_id": "a", "assignee_id": "o"}}}},
+            "no single row",
+        ),
+        (search.assignee_entity_search, {"query": {"colour": "red"}}, "unknown field"),
+        (search.assignee_entity_search, {"fields": ["colour"]}, "unknown field"),
+        (search.class_entity_search, {"levels": "nber"}, "unknown level"),
+        (search.citation_search, {"entity": "books"}, "unknown entit"),
+        (search.citation_search, {"query": {"colour": "red"}}, "unknown field"),
         (search.exam_record_search, {"text_fields": "colour"}, "unknown field"),
         (search.office_action_search, {"start": -1}, "negative"),
     ],

@@ -9,11 +9,13 @@ from patentloom.functions.statistics import comparable
 from patentloom.operators.grids import along_axis
 from patentloom.operators.joins import broadcast_if_small, drop_matching, keep_matching, lookup
 from patentloom.operators.ordering import number_rows, top_per
-from patentloom.operators.terms import MIN_DOCUMENTS, dot_products
+from patentloom.operators.terms import MIN_DOCUMENTS
 from patentloom.session import checkpoint
 
 # Labels are scored in blocks of this many, which is about what one generated aggregation handles well.
 LABELS_PER_BLOCK = 48
+# The terms' factors, which hold for all labels, travel as a block of their own.
+_SHARED_BLOCK = -1
 
 
 @dataclass(frozen=True)
@@ -37,16 +39,36 @@ class LinearModel:
         return grid.withColumn("loading", F.expr("term_factor * label_factor + coalesce(extra, 0)"))
 
     def scores(self, counts: DataFrame, documents: DataFrame, block_size: int = LABELS_PER_BLOCK) -> DataFrame:
-        """For each key in ``documents`` and each block of sorted ``labels``, the document's ``scores`` for them."""
+        """For each key in ``documents`` and each block of sorted ``labels``, the document's ``scores`` for them.
+
+        The part that all labels share is summed once per document. Beyond that, a term meets only its own cells.
+        """
+        if not 1 <= block_size < 64:
+            raise ValueError("a block has from 1 to 63 labels")
         (key,) = documents.columns
-        slots = number_rows(self.labels, ["label"], "slot").withColumn("block", F.expr(f"(slot - 1) div {block_size}"))
-        vector = F.expr("sort_array(collect_list(struct(slot, loading))).loading AS vector")
-        vectors = broadcast_if_small(checkpoint(self.loadings(slots).groupBy("term", "block").agg(vector)))
-        products = dot_products(counts, vectors, "term", "term_count", [key, "block"], min(slots.count(), block_size))
-        blocks = slots.groupBy("block").agg(F.expr("sort_array(collect_list(struct(slot, label, bias))) AS slots"))
-        scored = along_axis(documents, blocks.selectExpr("block", "slots.label AS labels", "slots.bias AS biases"))
-        scores = "transform(biases, (bias, index) -> bias + coalesce(get(products, index), 0)) AS scores"
-        return scored.join(products, [key, "block"], "left").selectExpr(f"`{key}`", "labels", scores)
+        slots = number_rows(self.labels, ["label"], "rank")
+        slots = slots.selectExpr("*", f"(rank - 1) div {block_size} AS block", f"int((rank - 1) % {block_size}) AS bit")
+        # A term's cells in one block are packed into a row: a bit for each label that has one, and their values.
+        places = broadcast_if_small(slots.select("label", "block", "bit"))
+        cells = lookup(checkpoint(self.cells), places, "label", "inner")
+        packed = cells.groupBy("term", "block").agg(
+            F.expr("bit_or(shiftleft(1L, bit)) AS mask"),
+            F.expr("sort_array(collect_list(struct(bit, extra))).extra AS extras"),
+        )
+        factors = self.terms.selectExpr("term", f"{_SHARED_BLOCK}L", "1L", "array(double(term_factor))")
+        packed = broadcast_if_small(checkpoint(packed.union(factors)))
+        sums = ", ".join(
+            f"sum(if(mask & {1 << bit}L = 0, 0D, term_count * get(extras, bit_count(mask & {(1 << bit) - 1}L))))"
+            for bit in range(min(max(slots.count(), 1), block_size))
+        )
+        products = lookup(counts, packed, "term", "inner").groupBy(key, "block")
+        products = checkpoint(products.agg(F.expr(f"array({sums}) AS products")))
+        shared = products.where(f"block = {_SHARED_BLOCK}").selectExpr(f"`{key}`", "products[0] AS shared")
+        listed = F.expr("sort_array(collect_list(struct(bit, label, label_factor, bias))) AS slots")
+        blocks = slots.groupBy("block").agg(listed)
+        scored = along_axis(documents.join(shared, key, "left"), blocks).join(products, [key, "block"], "left")
+        score = "slot.bias + slot.label_factor * coalesce(shared, 0) + coalesce(get(products, slot.bit), 0)"
+        return scored.selectExpr(f"`{key}`", "slots.label AS labels", f"transform(slots, slot -> {score}) AS scores")
 
     def predict(self, counts: DataFrame, documents: DataFrame, block_size: int = LABELS_PER_BLOCK) -> DataFrame:
         """For each key in ``documents``, the label with the greatest score (``predicted``); the smallest on ties."""

@@ -24,6 +24,11 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel())
 
 
+def dense_rows(term_nos: np.ndarray | pa.Array, matrix: np.ndarray) -> pa.RecordBatch:
+    """The rows of a matrix as ``vector``, each beside its ``term_no``."""
+    return pa.record_batch({"term_no": term_nos, "vector": to_lists(matrix)})
+
+
 def _sum_rows(targets: np.ndarray, n_targets: int, weights: np.ndarray, matrix: np.ndarray, picks: np.ndarray):
     """The sparse product in which row ``targets[i]`` of the result gets ``weights[i] * matrix[picks[i]]``."""
     columns = np.ascontiguousarray(matrix.T, dtype=np.float64)

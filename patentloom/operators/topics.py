@@ -4,7 +4,6 @@ Their random choices come from a seed and the documents' content, so a result do
 partitioned, nor on which tasks had to be run again.
 """
 
-import warnings
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,6 +22,9 @@ from patentloom.operators.terms import dot_products
 from patentloom.operators.vectors import DocumentVectors, TermMatrix
 from patentloom.session import checkpoint
 
+# The models settle within a few dozen passes. One that has not after this many is refused, never returned.
+MAX_PASSES = 1000
+
 
 def by_topic(vectors: DataFrame, value: str) -> DataFrame:
     """Turn the array ``vector`` into rows of ``topic``, from 1, and ``value``."""
@@ -38,6 +40,12 @@ class Topics:
     terms: DataFrame
     documents: DataFrame | None = None
 
+    @classmethod
+    def from_loadings(cls, loadings: DataFrame) -> "Topics":
+        """The terms' side of a model, from its :meth:`loadings`."""
+        vector = F.expr("sort_array(collect_list(struct(topic, loading))).loading AS vector")
+        return cls(loadings.agg(F.max("topic")).first()[0] or 0, loadings.groupBy("term").agg(vector))
+
     def loadings(self) -> DataFrame:
         """The ``loading`` of every ``term`` on every ``topic``."""
         return by_topic(self.terms, "loading")
@@ -102,7 +110,9 @@ def _first_clusters(vectors: DocumentVectors, seeds: list[int]) -> tuple[TermMat
     return centres.map(lambda _, left, right: np.hstack([left, right]), means), assign
 
 
-def fit_kmeans(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0.02, max_passes: int = 100) -> Topics:
+def fit_kmeans(
+    vectors: DocumentVectors, k: int, seed: int, max_passes: int = MAX_PASSES, tolerance: float = 0.02
+) -> Topics:
     """Lloyd's algorithm, until no more than the share ``tolerance`` of the documents has a nearer centre.
 
     The loadings are the clusters' means. A document's vector holds its topic and its squared distance from that
@@ -141,7 +151,7 @@ def fit_kmeans(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0
             # Repeat the pass with the emptied clusters holding on to their seed documents.
             pinned = {**pinned, **{seeds[empty]: empty for empty in np.flatnonzero(sizes == 0)}}
     else:
-        warnings.warn(f"k-means has not settled after {max_passes} passes", stacklevel=2)
+        raise RuntimeError(f"k-means has not settled after {max_passes} passes; allow more by max_passes")
 
     offsets = np.diag(both.gram())[k:]
 
@@ -154,7 +164,9 @@ def fit_kmeans(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0
     return Topics(k, vectors.by_term(both.map(lambda _, rows: rows[:, k:])), vectors.project(both, place))
 
 
-def fit_nmf(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0.01, max_passes: int = 100) -> Topics:
+def fit_nmf(
+    vectors: DocumentVectors, k: int, seed: int, max_passes: int = MAX_PASSES, tolerance: float = 0.01
+) -> Topics:
     """Non-negative factorisation by alternating least squares, in which absent terms are real zeros.
 
     It ends when a pass raises the explained sum of squares by less than the share ``tolerance``. Each topic's
@@ -178,15 +190,16 @@ def fit_nmf(vectors: DocumentVectors, k: int, seed: int, tolerance: float = 0.01
     loading_gram = loadings.gram()
     explained = 0.0
     for _ in range(max_passes):
-        sums, weight_gram = vectors.sweep(loadings, lambda documents: with_gram(weigh(documents)), k)
-        loadings = sums.map(lambda _, rows: nonnegative_least_squares(weight_gram, rows))
+        loadings, weight_gram = vectors.sweep(
+            loadings, lambda documents: with_gram(weigh(documents)), k, update=nonnegative_least_squares
+        )
         loading_gram = loadings.gram()
         before = explained
         explained = (loading_gram * weight_gram).sum()
         if explained - before <= tolerance * explained:
             break
     else:
-        warnings.warn(f"the factorisation has not settled after {max_passes} passes", stacklevel=2)
+        raise RuntimeError(f"the factorisation has not settled after {max_passes} passes; allow more by max_passes")
 
     loadings = _unit_columns(loadings)
     loading_gram = loadings.gram()

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import lookup
-from patentloom.operators.kernels import Documents, SparseBatch, to_lists, to_matrix
+from patentloom.operators.kernels import Documents, SparseBatch, dense_rows, to_lists, to_matrix
 from patentloom.operators.ordering import number_rows
 from patentloom.operators.terms import dot_products, vocabulary, weigh_terms
 from patentloom.session import checkpoint, scratch_table
 
 # The most numbers that the head of a dense matrix may have: 128 MB of doubles.
 BROADCAST_VALUES = 16_000_000
+_TERMS_PER_UPDATE = 50_000
 _DENSE_ROWS = "term_no bigint, vector array<double>"
 
 
@@ -52,7 +53,7 @@ class TermMatrix:
             for batch in batches:
                 term_nos, *lists = batch.columns
                 result = rule(term_nos.to_numpy(), *map(to_matrix, lists, widths))
-                yield pa.record_batch({"term_no": term_nos, "vector": to_lists(result)})
+                yield dense_rows(term_nos, result)
 
         rows = self.tail if other is None else self.tail.join(other.tail.toDF("term_no", "other"), "term_no")
         return TermMatrix(head, scratch_table(rows.mapInArrow(apply, _DENSE_ROWS)))
@@ -105,26 +106,39 @@ class DocumentVectors:
         return [row[0] for row in distinct.orderBy(F.xxhash64(F.lit(seed), "fingerprint")).limit(n).collect()]
 
     def sweep(
-        self, matrix: TermMatrix | None, rule: Callable[[Documents], tuple[np.ndarray, np.ndarray]], width: int
+        self,
+        matrix: TermMatrix | None,
+        rule: Callable[[Documents], tuple[np.ndarray, np.ndarray]],
+        width: int,
+        update: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
     ) -> tuple[TermMatrix, np.ndarray]:
         """One pass over the documents X.
 
         ``rule`` gets their products with ``matrix`` and returns two matrices of ``width`` columns: W, with a row per
         document, and any number of rows of figures. The result is X'W and the figures summed over all batches.
-        Each batch sends on one row per term that it has, and the figures ride along under negative numbers.
+        Each partition sends on one row per head term that it has, and the figures ride along under negative numbers.
+
+        With ``update``, the executors go on to replace the rows of X'W by ``update(figures, rows)``.
         """
         rows, head = self._prepare(matrix)
+        n_head = self.n_head
 
         def multiply(batches):
+            totals, seen, all_figures = np.zeros((n_head, width)), np.zeros(n_head, bool), []
             for batch in map(SparseBatch, batches):
                 weights, figures = rule(batch.times(head.value))
-                term_nos = np.concatenate([np.arange(-len(figures), 0), batch.term_nos])
-                sums = np.vstack([figures, batch.transposed_times(weights)])
-                yield pa.record_batch({"term_no": term_nos, "vector": to_lists(sums)})
+                all_figures = [sum(all_figures) + figures]
+                sums, in_head = batch.transposed_times(weights), batch.term_nos < n_head
+                totals[batch.term_nos[in_head]] += sums[in_head]
+                seen[batch.term_nos[in_head]] = True
+                yield dense_rows(batch.term_nos[~in_head], sums[~in_head])
+            for figures in all_figures:
+                yield dense_rows(np.arange(-len(figures), 0), figures)
+                yield dense_rows(np.flatnonzero(seen), totals[seen])
 
         sums = rows.mapInArrow(multiply, _DENSE_ROWS).groupBy("term_no").agg(F.expr(_vector_sum(width)))
         try:
-            return self._split(sums, width)
+            return self._split(sums if update is None else self._updated(sums, width, update), width)
         finally:
             head.destroy()
 
@@ -152,6 +166,25 @@ class DocumentVectors:
         rows = rows if matrix.tail is None else rows.union(matrix.tail)
         return lookup(self.terms, rows, "term_no", "inner").select("term", "vector")
 
+    def _updated(self, sums: DataFrame, width: int, update: Callable) -> DataFrame:
+        """Apply ``update`` to blocks of terms, each of which gets its own copy of the figures."""
+        n_blocks = self.n_terms // _TERMS_PER_UPDATE + 1
+
+        def apply(batches):
+            figures = {}
+            for batch in batches:
+                term_nos, values = batch["term_no"].to_numpy(), to_matrix(batch["vector"], width)
+                is_term = term_nos >= 0
+                figures.update(zip(term_nos[~is_term], values[~is_term]))
+                if is_term.any():
+                    values[is_term] = update(np.array(list(figures.values())), values[is_term])
+                kept = is_term | (batch["block"].to_numpy() == 0)
+                yield dense_rows(term_nos[kept], values[kept])
+
+        blocks = f"explode(if(term_no < 0, sequence(0L, {n_blocks - 1}L), array(term_no % {n_blocks})))"
+        dealt = sums.withColumn("block", F.expr(blocks)).repartition("block").sortWithinPartitions("term_no")
+        return dealt.mapInArrow(apply, _DENSE_ROWS)
+
     def _cells(self) -> DataFrame:
         return self.rows.selectExpr(f"`{self.key}`", "inline(arrays_zip(term_nos, weights)) AS (term_no, weight)")
 

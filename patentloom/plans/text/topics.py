@@ -1,6 +1,7 @@
 """Topics of the abstracts by three methods, and how documents, art units and years use them.
 
-The same ``n_topics``, ``seed`` and input always give the same topics, so the jobs agree with one another.
+The same ``n_topics``, ``seed`` and input always give the same topics, so the jobs agree with one another. The reports
+use the loadings that are saved in ``out_dir``, and fit and save only the models that are missing there.
 """
 
 from functools import partial
@@ -12,6 +13,7 @@ from patentloom.functions.columns import Names, as_list
 from patentloom.functions.statistics import comparable, pearson
 from patentloom.operators.joins import flag_matching
 from patentloom.operators.topics import (
+    MAX_PASSES,
     Topics,
     by_topic,
     fit_anchor_topics,
@@ -21,55 +23,80 @@ from patentloom.operators.topics import (
     top_terms,
 )
 from patentloom.operators.vectors import DocumentVectors
-from patentloom.plans.text.terms import corpus_documents, counted_corpus, documents_with_art_unit
+from patentloom.plans.text.terms import abstract_counts, corpus_documents, counted_corpus, documents_with_art_unit
 from patentloom.session import checkpoint, side_by_side
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables
 
 N_TOPICS = 10
-METHODS = {"kmeans": fit_kmeans, "nmf": fit_nmf, "simple": lambda vectors, k, seed: fit_anchor_topics(vectors, k)}
+METHODS = {"kmeans": fit_kmeans, "nmf": fit_nmf, "simple": lambda vectors, k, *_: fit_anchor_topics(vectors, k)}
 COMPARED_MODELS = ("kmeans", "nmf")
 
 
-def _learn(tables: Tables, models: Names, n_topics: int, seed: int) -> tuple[DataFrame, dict[str, Topics]]:
-    """The term counts, and the models fitted to them side by side."""
-    models = as_list(models)
-    if unknown := [model for model in models if model not in METHODS]:
-        raise ValueError(f"unknown models {unknown}; known models are {list(METHODS)}")
+def _model_folder(output: OutputFolder, model: str, n_topics: int, seed: int) -> OutputFolder:
+    if model not in METHODS:
+        raise ValueError(f"unknown model {model!r}; known models are {list(METHODS)}")
+    return output.for_request(f"{model}_topics", n_topics=n_topics, seed=0 if model == "simple" else seed)
+
+
+def _learn(
+    tables: Tables, models: Names, n_topics: int, seed: int, output: OutputFolder, max_passes: int = MAX_PASSES
+) -> tuple[DataFrame, dict[str, Topics]]:
+    """Fit the models side by side, and save their ``loadings`` and ``top_terms``. Also returns the term counts."""
     counts, n_documents = counted_corpus(tables)
     vectors = DocumentVectors(counts, "guid", n_documents, max_width=2 * n_topics + 3)
-    fitted = side_by_side(tables.spark, *[partial(METHODS[model], vectors, n_topics, seed) for model in models])
-    return counts, dict(zip(models, fitted))
-
-
-def _learn_and_save(tables: Tables, model: str, n_topics: int, seed: int, out_dir: str | None) -> Topics:
-    """Fit one model, and save its ``loadings`` and each topic's ten ``top_terms``."""
-    topics = _learn(tables, model, n_topics, seed)[1][model]
-    output = OutputFolder(tables.spark, out_dir).for_request(f"{model}_topics", n_topics=n_topics, seed=seed)
-    loadings = topics.loadings()
-    side_by_side(
-        tables.spark,
-        lambda: output.table("loadings").replace(loadings),
-        lambda: output.table("top_terms").replace(top_terms(loadings)),
-    )
-    return topics
+
+    def fit(model: str) -> tuple[str, Topics]:
+        topics = METHODS[model](vectors, n_topics, seed, max_passes)
+        folder, loadings = _model_folder(output, model, n_topics, seed), topics.loadings()
+        side_by_side(
+            tables.spark,
+            lambda: folder.table("loadings").replace(loadings),
+            lambda: folder.table("top_terms").replace(top_terms(loadings)),
+        )
+        return model, topics
+
+    return counts, dict(side_by_side(tables.spark, *[partial(fit, model) for model in as_list(models)]))
+
+
+def _saved_or_learned(
+    tables: Tables, models: Names, n_topics: int, seed: int, output: OutputFolder
+) -> tuple[DataFrame | None, dict[str, Topics]]:
+    """Like :func:`_learn`, for only those models that are not saved. The counts are ``None`` if all are."""
+    saved = {model: _model_folder(output, model, n_topics, seed).table("loadings") for model in as_list(models)}
+    missing = [model for model, table in saved.items() if output.overwrite or not table.exists()]
+    counts, fitted = _learn(tables, missing, n_topics, seed, output) if missing else (None, {})
+    return counts, {model: fitted.get(model) or Topics.from_loadings(table.read()) for model, table in saved.items()}
 
 
 def kmeans_topics(
-    spark: SparkSession, data_dir: str, *, n_topics: int = N_TOPICS, seed: int = 0, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_topics: int = N_TOPICS,
+    seed: int = 0,
+    max_passes: int = MAX_PASSES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Cluster the abstracts' tf-idf vectors by k-means, and save the clusters' means as term loadings."""
-    topics = _learn_and_save(Tables(spark, data_dir), "kmeans", n_topics, seed, out_dir)
-    return topics.documents.selectExpr("guid", "int(get(vector, 0)) AS topic", "get(vector, 1) AS squared_distance")
+    _, fitted = _learn(Tables(spark, data_dir), "kmeans", n_topics, seed, OutputFolder(spark, out_dir), max_passes)
+    documents = fitted["kmeans"].documents
+    return documents.selectExpr("guid", "int(get(vector, 0)) AS topic", "get(vector, 1) AS squared_distance")
 
 
 def nmf_topics(
-    spark: SparkSession, data_dir: str, *, n_topics: int = N_TOPICS, seed: int = 0, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_topics: int = N_TOPICS,
+    seed: int = 0,
+    max_passes: int = MAX_PASSES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Factorise the tf-idf matrix into non-negative weights of documents and of terms, and save the terms' side."""
-    topics = _learn_and_save(Tables(spark, data_dir), "nmf", n_topics, seed, out_dir)
-    documents = topics.documents.selectExpr("'document' AS side", "guid AS item", "vector")
-    return by_topic(documents.union(topics.terms.selectExpr("'term'", "term", "vector")), "weight")
+    _, fitted = _learn(Tables(spark, data_dir), "nmf", n_topics, seed, OutputFolder(spark, out_dir), max_passes)
+    documents = fitted["nmf"].documents.selectExpr("'document' AS side", "guid AS item", "vector")
+    return by_topic(documents.union(fitted["nmf"].terms.selectExpr("'term'", "term", "vector")), "weight")
 
 
 def simple_term_topics(
@@ -79,13 +106,15 @@ def simple_term_topics(
 
     The anchor has a loading of 1. The loadings of all terms are saved.
     """
-    topics = _learn_and_save(Tables(spark, data_dir), "simple", n_topics, 0, out_dir)
-    return top_terms(topics.loadings(), n_terms).select("topic", "term", "term_rank", "loading")
+    _, fitted = _learn(Tables(spark, data_dir), "simple", n_topics, 0, OutputFolder(spark, out_dir))
+    return top_terms(fitted["simple"].loadings(), n_terms).select("topic", "term", "term_rank", "loading")
 
 
-def _scores(tables: Tables, documents: DataFrame, models: Names, n_topics: int, seed: int) -> DataFrame:
-    counts, fitted = _learn(tables, models, n_topics, seed)
-    return score_documents(counts, documents, "guid", fitted)
+def _scores(
+    tables: Tables, documents: DataFrame, models: Names, n_topics: int, seed: int, output: OutputFolder
+) -> DataFrame:
+    counts, fitted = _saved_or_learned(tables, models, n_topics, seed, output)
+    return score_documents(abstract_counts(tables) if counts is None else counts, documents, "guid", fitted)
 
 
 def topic_document_scores(
@@ -95,10 +124,12 @@ def topic_document_scores(
     models: Names = COMPARED_MODELS,
     n_topics: int = N_TOPICS,
     seed: int = 0,
+    out_dir: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Score every abstract on every topic: its term counts times the topic's loadings."""
-    tables = Tables(spark, data_dir)
-    return _scores(tables, corpus_documents(tables).select("guid"), models, n_topics, seed)
+    tables, output = Tables(spark, data_dir), OutputFolder(spark, out_dir, overwrite)
+    return _scores(tables, corpus_documents(tables).select("guid"), models, n_topics, seed, output)
 
 
 def topic_set_similarity(
@@ -109,11 +140,14 @@ def topic_set_similarity(
     shown_from: float = 0.1,
     n_topics: int = N_TOPICS,
     seed: int = 0,
+    out_dir: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Compare the topics of two models by the correlation of their loadings; ``shown`` has zeros for the weak ones."""
     if len(as_list(models)) != 2 or models[0] == models[1]:
         raise ValueError(f"exactly two different models are needed, not {models!r}")
-    first, second = _learn(Tables(spark, data_dir), models, n_topics, seed)[1].values()
+    output = OutputFolder(spark, out_dir, overwrite)
+    first, second = _saved_or_learned(Tables(spark, data_dir), models, n_topics, seed, output)[1].values()
     shown = F.when(F.abs("correlation") < shown_from, 0.0).otherwise(F.col("correlation"))
     similarity = first.similarity(second).toDF(*[f"{model}_topic" for model in models], "correlation")
     return similarity.withColumn("shown", shown)
@@ -127,12 +161,14 @@ def topic_trends_by_art_unit(
     focal_above: float = 0.4,
     n_topics: int = N_TOPICS,
     seed: int = 0,
+    out_dir: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Correlate topic scores with the year within each art unit, and mark the unit and the topics that change most."""
     tables = Tables(spark, data_dir)
     documents = checkpoint(documents_with_art_unit(tables).where("date_published IS NOT NULL"))
     trends = checkpoint(
-        _scores(tables, documents, models, n_topics, seed)
+        _scores(tables, documents, models, n_topics, seed, OutputFolder(spark, out_dir, overwrite))
         .groupBy("art_unit", "model", "topic")
         .agg(F.count("*").alias("n_documents"), pearson("score", F.year("date_published")).alias("trend"))
     )

@@ -4,6 +4,7 @@ import random
 from datetime import date, datetime
 from itertools import product
 from typing import NamedTuple
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -65,7 +66,7 @@ def planted(tmp_path_factory) -> Corpus:
 
 @pytest.fixture(scope="module")
 def fitted(spark, planted, tmp_path_factory) -> dict:
-    """The results of all topic jobs on the planted corpus, and the loadings that the three models saved."""
+    """The results of all topic jobs on the planted corpus, and the saved loadings on which the reports build."""
     root = tmp_path_factory.mktemp("models")
     saving = {"kmeans": text.kmeans_topics, "nmf": text.nmf_topics, "simple": text.simple_term_topics}
     others = {
@@ -75,13 +76,16 @@ def fitted(spark, planted, tmp_path_factory) -> dict:
     }
 
     def run(name: str, job):
-        options = {"out_dir": root / name} if name in saving else {}
-        return lambda: (name, job(spark, planted.data_dir, **options).toArrow())
+        return lambda: (name, job(spark, planted.data_dir, out_dir=root).toArrow())
 
-    results = dict(side_by_side(spark, *[run(*named) for named in {**saving, **others}.items()]))
+    results = dict(side_by_side(spark, *[run(*named) for named in saving.items()]))
+    with mock.patch.object(
+        text.topics, "DocumentVectors", side_effect=AssertionError("a saved model was fitted again")
+    ):
+        results |= side_by_side(spark, *[run(*named) for named in others.items()])
     for name in saving:
-        assert saved_table(spark, root / name, "top_terms").read().count() == 100
-        loadings = saved_table(spark, root / name, "loadings").read().toArrow()
+        assert saved_table(spark, root / f"{name}_topics", "top_terms").read().count() == 100
+        loadings = saved_table(spark, root / f"{name}_topics", "loadings").read().toArrow()
         results[f"{name}_loadings"] = dense(loadings, "term", "topic", "loading")
     return results
 
@@ -184,3 +188,10 @@ def test_neither_partitioning_nor_a_vocabulary_too_large_to_broadcast_changes_a_
     assert_same(split.loadings(), whole.loadings())
     if whole.documents is not None:
         assert_same(models.by_topic(split.documents, "value"), models.by_topic(whole.documents, "value"))
+
+
+@pytest.mark.parametrize("fit", [models.fit_kmeans, models.fit_nmf])
+def test_a_model_that_has_not_settled_is_never_returned(spark, planted, fit):
+    vectors = DocumentVectors(abstract_counts(Tables(spark, planted.data_dir)), "guid", len(planted.guids), 10)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit(vectors, 3, 0, max_passes=1, tolerance=-1)

@@ -1,40 +1,93 @@
-"""Estimating the origin of names from their spelling, for comparisons between groups of people."""
+"""Estimating people's origin from their names, for comparisons between groups.
 
+A name that the examples have often speaks for itself. A rare or unseen one leans on a naive Bayes model of its
+spelling. The evidence of the first and the last name is then multiplied.
+"""
+
+import re
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.functions.columns import let
 from patentloom.functions.names import letter_groups
 from patentloom.operators.classifiers import fit_naive_bayes
 from patentloom.operators.joins import lookup
 from patentloom.session import checkpoint
 
+# What the spelling of a name suggests counts as much as this many labelled people who bear it.
+SPELLING_WEIGHT = 3.0
+# Groups of three letters overlap, so that each letter would otherwise count this many times.
+_OVERLAP = 3
+
+
+def _name(part: str) -> Column:
+    return F.struct(F.lit(part).alias("part"), F.lower(F.trim(f"{part}_name")).alias("text"))
+
+
+def _names(people: DataFrame, *columns: str) -> DataFrame:
+    names = F.explode(F.array(_name("first"), _name("last"))).alias("name")
+    return people.select(names, *columns).where("name.text != ''")
+
+
+def _letter_counts(names: DataFrame, count: str = "1") -> DataFrame:
+    """A document-term matrix whose terms are the groups of letters in each name."""
+    groups = names.withColumn("letters", F.explode(letter_groups("name.text")))
+    return groups.selectExpr("*", "concat(name.part, ':', letters) AS term", f"{count} AS term_count")
+
 
-def _letter_counts(names: DataFrame) -> DataFrame:
-    """A document-term matrix whose documents are the structs ``name`` and whose terms are groups of letters."""
-    first = letter_groups("name.first_name")
-    last = letter_groups("name.last_name")
-    parts = names.select("name", F.explode(F.create_map(F.lit("first:"), first, F.lit("last:"), last)))
-    groups = parts.selectExpr("name", "key", "explode(value) AS letters")
-    return groups.selectExpr("name", "concat(key, letters) AS term", "1 AS term_count")
+def _normalised(weights: Column) -> Column:
+    def shares(values: Column) -> Column:
+        total = F.aggregate(values, F.lit(0.0), lambda left, right: left + right)
+        return let(total, lambda whole: F.transform(values, lambda value: value / whole))
+
+    return let(weights, shares)
+
+
+def _spelling_scores(names: DataFrame, bearers: DataFrame, n_origins: int) -> DataFrame:
+    """For each name, the log-likelihood of its spelling under every origin (``scores``)."""
+    # Every distinct name is one example of spelling, shared among the origins of its bearers.
+    examples = bearers.selectExpr("name", "n", "posexplode(tally) AS (label, count)")
+    examples = examples.withColumn("example", F.struct("name", "label"))
+    counts = _letter_counts(examples.where("count > 0").drop("label"), "count / n")
+    model = fit_naive_bayes(counts, examples, "example", smoothing=1.0)
+    model = replace(model, labels=model.labels.withColumn("bias", F.lit(0.0)))
+    return model.scores(_letter_counts(names), names, block_size=n_origins)
+
+
+def _evidence(names: DataFrame, examples: DataFrame, labels: Sequence[str], prior: Column) -> DataFrame:
+    """For each name, the factor by which it changes the odds of every origin."""
+    tally = F.array(*[F.count_if(F.col("label") == label) for label in labels])
+    bearers = checkpoint(_names(examples, "label").groupBy("name").agg(tally.alias("tally"), F.count("*").alias("n")))
+    spelled = F.zip_with("scores", prior, lambda score, size: size * F.exp((score - F.array_max("scores")) / _OVERLAP))
+
+    def factor(share: Column, index: Column) -> Column:
+        return (F.zeroifnull(F.get("tally", index)) + SPELLING_WEIGHT * share + 1e-9) / F.get(prior, index)
+
+    scored = _spelling_scores(names, bearers, len(labels)).join(bearers, "name", "left")
+    return checkpoint(scored.select("name", F.transform(_normalised(spelled), factor)))
 
 
 def score_name_origins(people: DataFrame, examples: DataFrame, origins: Sequence[str]) -> DataFrame:
-    """Add ``prob_<origin>`` to ``people``, from a naive Bayes model of the letter groups in names.
+    """Add ``prob_<origin>`` to ``people``, from their ``first_name`` and ``last_name``.
 
-    ``examples`` has ``first_name``, ``last_name`` and ``origin``. The probabilities sum to 1, and are null only if
-    there are no examples at all. Each distinct name is learned from, and scored, once.
+    ``examples`` has those two and ``origin``, a row per person. The probabilities sum to 1, and are null only if there
+    are no examples at all. Someone without a name gets the origins' shares among the examples.
     """
-    examples = examples.where(F.col("origin").isin(list(origins))).select("first_name", "last_name", "origin")
-    truth = checkpoint(examples.distinct().selectExpr("struct(*) AS name", "origin AS label"))
-    model = fit_naive_bayes(_letter_counts(truth), truth, "name", smoothing=1.0)
-    people = checkpoint(people.withColumn("name", F.struct("first_name", "last_name")))
-    names = people.select("name").distinct()
-    odds = (
-        model.scores(_letter_counts(names), names, block_size=len(origins))
-        .selectExpr("name", "labels", "transform(scores, score -> exp(score - array_max(scores))) AS odds")
-        .selectExpr("name", "map_from_arrays(labels, odds) AS odds_of", "aggregate(odds, 0D, (a, b) -> a + b) AS total")
-    )
-    shares = {f"prob_{name}": F.coalesce(F.col("odds_of")[name], F.lit(0.0)) / F.col("total") for name in origins}
-    return lookup(people, odds.withColumns(shares).select("name", *shares), "name").drop("name")
+    examples = examples.where(F.col("origin").isin(list(origins))).withColumnRenamed("origin", "label")
+    sizes = dict(sorted(examples.groupBy("label").count().collect()))
+    columns = {origin: "prob_" + re.sub(r"\W+", "_", origin) for origin in origins}
+    if not sizes:
+        return people.withColumns({column: F.lit(None).cast("double") for column in columns.values()})
+
+    scored, odds = checkpoint(people), F.lit([float(size) for size in sizes.values()])
+    evidence = _evidence(_names(scored).distinct(), examples, list(sizes), odds)
+    for part in ("first", "last"):
+        scored = lookup(scored.withColumn("_name", _name(part)), evidence.toDF("_name", f"_{part}"), "_name")
+        odds = F.coalesce(F.zip_with(odds, f"_{part}", lambda before, factor: before * factor), odds)
+    scored = scored.withColumn("_shares", _normalised(odds))
+    shares = {label: F.get("_shares", index) for index, label in enumerate(sizes)}
+    probabilities = [shares.get(origin, F.lit(0.0)).alias(name) for origin, name in columns.items()]
+    return scored.select(*people.columns, *probabilities)

@@ -9,6 +9,7 @@ from patentloom.plans.search_sets.names import (
     inventor_ethnicity_scores,
     name_source_agreement,
     name_source_correlations,
+    saved_search_overview,
     search_set_inventor_sexing,
     unscored_name_sample,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "inventor_sex_profile",
     "name_source_agreement",
     "name_source_correlations",
+    "saved_search_overview",
     "search_set_class_highlights",
     "search_set_documents",
     "search_set_inventor_sexing",

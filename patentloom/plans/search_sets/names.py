@@ -1,31 +1,33 @@
 """What the names of the search sets' inventors suggest about them as groups, and how far the sources agree."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.names import UNDETERMINED, full_name, sex_from_probability
-from patentloom.operators.documents import document_inventors
-from patentloom.operators.joins import drop_matching
+from patentloom.functions.text import trim_space
+from patentloom.operators.joins import drop_matching, keep_matching
 from patentloom.operators.name_origins import score_name_origins
 from patentloom.operators.ordering import random_sample
 from patentloom.operators.sexing import NAME_SOURCES, score_first_names
 from patentloom.operators.summaries import correlation_matrix, predictor_agreement
 from patentloom.plans.examination.records import inventors_from_records
-from patentloom.plans.search_sets.sets import SEARCH_SETS, Sets, set_inventors, study_folder, with_row_ids
+from patentloom.plans.search_sets.sets import (
+    SEARCH_SETS,
+    Sets,
+    saved_documents,
+    set_inventors,
+    study_folder,
+    with_row_ids,
+)
+from patentloom.session import checkpoint
+from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
 PROBABILITY_COLUMNS = {source: f"prob_{source}" for source in (*NAME_SOURCES, "in_country")}
-
-# Broad naming traditions, and the countries whose residents' names are taken as examples of each.
-NAME_ORIGINS = {
-    "anglophone": "US GB CA AU NZ IE",
-    "european": "DE AT CH NL BE FR IT SE NO DK FI PL CZ HU GR RO RU UA",
-    "iberian": "ES PT BR MX AR CL CO PE",
-    "east_asian": "CN TW HK JP KR VN",
-    "south_asian": "IN PK BD LK",
-    "middle_eastern": "IL TR IR SA AE EG",
-    "african": "ZA NA NG KE GH",
-}
+# More labels than this are no classification of ethnicity, and would each get a column.
+MAX_ETHNICITIES = 48
 
 
 def scored_inventors(tables: Tables, sets: Sets = SEARCH_SETS, out_dir: str | None = None) -> DataFrame:
@@ -33,18 +35,54 @@ def scored_inventors(tables: Tables, sets: Sets = SEARCH_SETS, out_dir: str | No
     return score_first_names(set_inventors(tables, sets, out_dir), tables["given_names"])
 
 
+def _saved_inventors(tables: Tables, sets: Sets, out_dir: str | None, overwrite: bool) -> DataFrame:
+    return study_folder(tables.spark, sets, out_dir, overwrite).keep_apart(
+        {f"{name}_inventors": F.col("search_set") == name for name in sets},
+        lambda: with_row_ids(scored_inventors(tables, sets, None if overwrite else out_dir)),
+        "csv.gz",
+    )
+
+
 def search_set_inventor_sexing(
     spark: SparkSession, data_dir: str, *, sets: Sets = SEARCH_SETS, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Attach the dictionaries' probabilities to the sets' inventors, and save each set as its own compressed CSV."""
-    inventors = study_folder(spark, sets, out_dir, overwrite).keep_apart(
-        {f"{name}_inventors": F.col("search_set") == name for name in sets},
-        lambda: with_row_ids(scored_inventors(Tables(spark, data_dir), sets, out_dir)),
-        "csv.gz",
-    )
+    inventors = _saved_inventors(Tables(spark, data_dir), sets, out_dir, overwrite)
     return inventors.select("appl_id", "inventor_no", "search_set", *PROBABILITY_COLUMNS.values(), "sex_in_country")
 
 
+def saved_search_overview(
+    spark: SparkSession, data_dir: str, *, sets: Sets = SEARCH_SETS, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Reload the exported searches and their inventors, and count the results, applications and inventors of each.
+
+    The four CSV exports are read from ``out_dir``, and only those that are missing are made. An inventor counts if
+    either search found the application. The group ``all`` has both sets together.
+    """
+    tables, out_dir = Tables(spark, data_dir), OutputFolder(spark, out_dir).path
+    folder = study_folder(spark, sets, out_dir, overwrite)
+    documents = saved_documents(tables, sets, folder)
+    working = keep_matching(_saved_inventors(tables, sets, out_dir, overwrite), documents, "appl_id")
+
+    def also_in_all(group: Column) -> Column:
+        return F.explode(F.array(group, F.lit("all"))).alias("group_name")
+
+    parts = [
+        spark.range(1).select(F.explode(F.lit([*sets, "all"])).alias("group_name")),
+        working.select(also_in_all(F.col("search_set")), "appl_id", "guid", "full_name"),
+    ]
+    for name in sets:
+        results = folder.table(f"{name}_documents").read()
+        parts.append(results.select(also_in_all(F.lit(name)), F.col("guid").alias("result")))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy("group_name").agg(
+        F.expr("count(DISTINCT result) AS n_results"),
+        F.expr("count(appl_id) AS n_inventor_rows"),
+        F.expr("count(DISTINCT guid) AS n_applications"),
+        F.expr("count(DISTINCT full_name) AS n_inventors"),
+    )
+
+
 def name_source_correlations(
     spark: SparkSession, data_dir: str, *, sets: Sets = SEARCH_SETS, out_dir: str | None = None
 ) -> DataFrame:
@@ -73,16 +111,24 @@ def unscored_name_sample(spark: SparkSession, data_dir: str, *, n: int = 1000, s
 
 
 def inventor_ethnicity_scores(
-    spark: SparkSession, data_dir: str, *, sets: Sets = SEARCH_SETS, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    examples: DataFrame | None = None,
+    sets: Sets = SEARCH_SETS,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Attach probabilities of broad name origins to the sets' inventors, for comparisons between groups.
+    """Attach name-based probabilities of each ethnicity to the sets' inventors, for comparisons between groups.
 
-    The tables record nobody's ethnicity. The model learns instead from the countries in which the inventors of all
-    documents live, so it is a rough proxy that says nothing reliable about a single person. With properly labelled
-    names at hand, pass them to ``operators.name_origins.score_name_origins``.
+    They are learned from ``examples``, by default the table ``labelled_names``: people with a ``first_name``, a
+    ``last_name`` and the ``ethnicity`` that they reported. They say nothing reliable about a single person.
     """
     tables = Tables(spark, data_dir)
-    origin = F.coalesce(*[F.when(F.col("country").isin(codes.split()), name) for name, codes in NAME_ORIGINS.items()])
-    examples = document_inventors(tables["publications"]).withColumn("origin", origin)
+    examples = tables["labelled_names"].distinct() if examples is None else examples
+    label = F.lower(trim_space("ethnicity")).alias("origin")
+    examples = checkpoint(examples.select("first_name", "last_name", label).where("origin != ''"))
+    origins = sorted(origin for (origin,) in examples.select("origin").distinct().limit(MAX_ETHNICITIES + 1).collect())
+    if len(origins) > MAX_ETHNICITIES:
+        raise ValueError(f"the examples have more than {MAX_ETHNICITIES} ethnicities")
     columns = ["appl_id", "inventor_no", "search_set", "first_name", "last_name"]
-    return score_name_origins(set_inventors(tables, sets, out_dir).select(*columns), examples, list(NAME_ORIGINS))
+    return score_name_origins(set_inventors(tables, sets, out_dir).select(*columns), examples, origins)

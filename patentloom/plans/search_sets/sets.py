@@ -61,7 +61,8 @@ def _find_documents(tables: Tables, sets: Sets) -> DataFrame:
     return checkpoint(found.select("guid", application_id("application_number").alias("appl_id"), *flags).distinct())
 
 
-def _saved_documents(tables: Tables, sets: Sets, output: OutputFolder) -> DataFrame:
+def saved_documents(tables: Tables, sets: Sets, output: OutputFolder) -> DataFrame:
+    """The documents of both sets, read from an export per set, which is made if need be."""
     parts = {f"{name}_documents": F.col(f"in_{name}") for name in sets}
     return output.keep_apart(parts, lambda: _find_documents(tables, sets), "csv.gz").distinct()
 
@@ -100,7 +101,7 @@ def search_set_documents(
     spark: SparkSession, data_dir: str, *, sets: Sets = SEARCH_SETS, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Run the two searches over published applications, and save each set as compressed CSV."""
-    return _saved_documents(Tables(spark, data_dir), sets, study_folder(spark, sets, out_dir, overwrite))
+    return saved_documents(Tables(spark, data_dir), sets, study_folder(spark, sets, out_dir, overwrite))
 
 
 def search_set_inventor_table(
@@ -112,6 +113,6 @@ def search_set_inventor_table(
     """
     tables = Tables(spark, data_dir)
     output = study_folder(spark, sets, out_dir, overwrite)
-    documents = _saved_documents(tables, sets, output)
+    documents = saved_documents(tables, sets, output)
     records = output.keep("records", lambda: records_of(tables["exam_records"], documents))
     return output.keep("inventors", lambda: with_row_ids(_inventors_in(records, documents, sets)), "csv.gz")

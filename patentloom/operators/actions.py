@@ -7,6 +7,7 @@ from patentloom.functions.columns import first_entry
 from patentloom.functions.letters import MAIL_DOMAIN, contact_name, examined_application, examiner_id, signed_name
 from patentloom.operators.joins import broadcast_if_small, lookup
 from patentloom.operators.ordering import number_rows
+from patentloom.session import checkpoint
 
 
 def linked_actions(actions: DataFrame) -> DataFrame:
@@ -46,9 +47,11 @@ def collapse_examiners(names: DataFrame) -> DataFrame:
     Nothing says that two actions without an examiner's number have the same author, so each stands for an
     examiner of its own: NA1, NA2 and so on.
     """
-    anonymous = number_rows(names.where("examiner_id IS NULL").select("action_id"), ["action_id"], "anonymous_no")
+    names = checkpoint(names)
+    anonymous = number_rows(names.where("examiner_id IS NULL"), ["action_id"], "examiner_id")
     return (
-        names.join(anonymous, "action_id", "left")
-        .groupBy(F.expr("coalesce(examiner_id, concat('NA', string(anonymous_no))) AS examiner_id"))
+        names.where("examiner_id IS NOT NULL")
+        .unionByName(anonymous.withColumn("examiner_id", F.expr("concat('NA', string(examiner_id))")))
+        .groupBy("examiner_id")
         .agg(_fullest("intext"), _fullest("signed_name"), F.count("*").alias("n_actions"))
     )

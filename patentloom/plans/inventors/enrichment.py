@@ -32,9 +32,7 @@ def first_organizations(patent_assignees: DataFrame) -> DataFrame:
     return first_per(firsts, "patent_id", [F.asc_nulls_last(name) for name in OWNER_COLUMNS])
 
 
-def _teams(placed_links: DataFrame, only: DataFrame | None) -> DataFrame:
-    if only is not None:
-        placed_links = lookup(placed_links, only.select(only.columns[0]), only.columns[0], "left_semi")
+def _teams(placed_links: DataFrame) -> DataFrame:
     teams = placed_links.groupBy("patent_id")
     return teams.agg(F.count("*").alias("n_inventors"), F.count_distinct("country").alias("n_countries"))
 
@@ -55,16 +53,13 @@ def enrich_links(
     ``patent_facts`` are further tables with one row per patent. ``n_inventors`` counts a patent's links after the
     narrowing, with or without a location.
 
-    Only the tables that supply a wanted column are joined. All facts with the same key are put together first, so
-    the links are shuffled once by patent and once by inventor at most.
+    Only the tables that supply a wanted column are joined. All facts with the same key are put together first, and
+    the links are narrowed once, for the team counts and the result alike.
     """
     places = coded_places(tables).fillna(HOME_COUNTRY, ["country"]).select("location_id", *PLACE_COLUMNS)
     rows = lookup(tables["patent_inventors"], places, "location_id")
     wanted = set(columns)
     facts = {"patent_id": [], "inventor_id": []}
-    if with_teams := bool(wanted & set(TEAM_COLUMNS)):
-        only = None if only is None else checkpoint(only)
-        facts["patent_id"].append(_teams(rows, only))
     if wanted & set(PATENT_COLUMNS):
         facts["patent_id"].append(tables["patents"].select("patent_id", *PATENT_COLUMNS))
     if wanted & set(OWNER_COLUMNS):
@@ -73,10 +68,13 @@ def enrich_links(
     if sex_columns := [name for name in SEX_COLUMNS if name in wanted]:
         facts["inventor_id"].append(inventor_sexes(tables).select("inventor_id", *sex_columns))
 
-    rows = rows.where("country IS NOT NULL")
     if only is not None:
         key = only.columns[0]
         rows = lookup(rows, _merged([only, *facts.pop(key)], key, "left"), key, "inner")
+    if with_teams := bool(wanted & set(TEAM_COLUMNS)):
+        rows = rows if only is None else checkpoint(rows)
+        facts["patent_id"] = [_teams(rows), *facts.get("patent_id", ())]
+    rows = rows.where("country IS NOT NULL")
     for key, parts in facts.items():
         if parts:
             rows = lookup(rows, _merged(parts, key, "left" if with_teams else "full"), key)

@@ -73,10 +73,14 @@ def inventor_county_moves(
     out_dir: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Extract and save every move of an active inventor between counties, with the patent and owner on both sides."""
+    """Extract and save every move of an active inventor between counties, with the patent and owner on both sides.
+
+    With ``overwrite``, a cohort saved in ``out_dir`` is passed over too.
+    """
 
     def build() -> DataFrame:
-        moves = _derive_moves(Tables(spark, data_dir), active_after, out_dir, with_assignees=True)
+        cohort_dir = None if overwrite else out_dir
+        moves = _derive_moves(Tables(spark, data_dir), active_after, cohort_dir, with_assignees=True)
         details = moves.drop("inventor_id", "visit_no").columns
         numbered = number_rows(moves, ["visit_no"], "move_no", within="inventor_id")
         return numbered.selectExpr("inventor_id", "int(move_no) AS move_no", *details)

@@ -1,5 +1,6 @@
 """What jobs save, set aside, reuse and resume. The broken files here are made up for the tests."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
@@ -8,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from patentloom.catalog import jobs
-from patentloom.plans import cohorts, examination, ingest, mobility, search_sets
+from patentloom.plans import classes, cohorts, examination, ingest, mobility, search_sets
 from patentloom.sources.requests import read_request
+from tests.awkward_tables import BULK_HEADER
 from tests.support import (
     assert_same,
     defined_result,
@@ -27,8 +29,11 @@ from tests.support import (
 # The jobs that reuse what they saved, and the ending of the files that they save.
 SAVED_AS = {
     "active_inventor_cohort": ".parquet",
+    "assignee_entity_search": ".json",
     "bulk_series_dataset": ".parquet",
     "bulk_table_ingest": ".parquet",
+    "citation_search": ".json",
+    "class_entity_search": ".json",
     "class_matrix_build": ".parquet",
     "class_matrix_from_files": ".parquet",
     "class_schedule_ingest": ".json",
@@ -47,6 +52,7 @@ SAVED_AS = {
     "office_action_page_ingest": ".json.gz",
     "office_action_search": ".json.gz",
     "patent_text_by_ids": ".csv",
+    "saved_search_overview": ".csv.gz",
     "search_result_ingest": ".csv.gz",
     "search_set_documents": ".csv.gz",
     "search_set_inventor_sexing": ".csv.gz",
@@ -97,6 +103,25 @@ def test_reports_build_on_saved_tables(spark, data_dirs, saved, report, source):
     assert_same(report(spark, data_dirs["empty"], out_dir=saved / source), expected)
 
 
+def test_analyses_read_the_saved_sex_table(spark, data_dirs, saved):
+    without_names = saved / "without_names"
+    shutil.copytree(data_dirs["awkward"], without_names, ignore=shutil.ignore_patterns("inventors.*", "given_names.*"))
+    contrast = classes.class_sex_contrast(spark, [saved / "inventor_sex_table", without_names])
+    assert_same(contrast, defined_result(data_dirs["awkward"], "class_sex_contrast"))
+
+
+@pytest.mark.parametrize(
+    ("job", "upstream"),
+    [
+        (mobility.inventor_county_moves, "active_inventor_cohort"),
+        (search_sets.search_set_inventor_sexing, "search_set_inventor_table"),
+    ],
+)
+def test_overwriting_starts_from_the_input_and_not_from_saved_steps(spark, data_dirs, saved, out_dir, job, upstream):
+    shutil.copytree(saved / upstream, out_dir)
+    assert job(spark, data_dirs["empty"], out_dir=out_dir, overwrite=True).count() == 0
+
+
 def test_a_cohort_saved_for_one_cut_off_is_not_used_for_another(spark, data_dirs, saved):
     options = dict(active_after="2010-12-31", out_dir=saved / "active_inventor_cohort")
     assert cohorts.cohort_country_proportions(spark, data_dirs["empty"], **options).count() == 0
@@ -122,14 +147,14 @@ def test_side_outputs_account_for_what_is_left_out(spark, data_dirs, saved):
 
 
 def test_bulk_ingest_takes_layout_partitions_and_format_and_quarantines_the_rest(spark, tmp_path, out_dir):
-    files = landed("bulk_tsv", "wipo_pregrant", "header\n071\t3\t0\n082\t4\tx\n\t5\t1\n")
+    files = landed("bulk_tsv", "wipo_pregrant", "patent_id\tfield_id\tsequence\n071\t3\t0\n082\t4\tx\n\t5\t1\n")
     files += landed("bulk_tsv", "other", "header\n1")
     data_dir = write_tables(tmp_path / "data", landed_files=files)
     options = dict(table="wipo", release="wipo_pregrant", out_dir=out_dir)
     series = {"series": lambda rows: F.substring(rows["patent_id"], 1, 2)}
     dataset = ingest.bulk_table_ingest(spark, data_dir, partition=series, file_format="orc", **options)
     assert rows_of(dataset) == [("071", "3", 0, "wipo_pregrant0", "07", "series")]
-    assert list(Path(out_dir).glob("wipo_pregrant/*/series=07/*.orc"))
+    assert list(Path(out_dir).glob("wipo_pregrant/_writes/*/series=07/*.orc"))
     assert rows_of(saved_table(spark, out_dir, "wipo_pregrant_quarantine").read()) == [
         ("wipo_pregrant0", "no patent_id", "\t5\t1"),
         ("wipo_pregrant0", "sequence is no int", "082\t4\tx"),
@@ -150,6 +175,43 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, small, tmp_path, o
         assert_same(merged, defined_result(small, "bulk_release_merge"))
 
 
+def test_the_outcome_of_a_merge_compares_with_the_original_table(spark, tmp_path, out_dir):
+    def merge(day: int, *records: str) -> list[tuple]:
+        files = landed("bulk_tsv", f"day{day}", BULK_HEADER + "\n".join(records), day=day)
+        patents = [{"patent_id": number, "patent_title": "old"} for number in "12"]
+        data_dir = write_tables(tmp_path / str(day), patents=patents, landed_files=files)
+        return rows_of(
+            ingest.bulk_release_merge(spark, data_dir, out_dir=out_dir), "patent_id", "patent_title", "outcome"
+        )
+
+    changed = [f"{number}{chr(9) * 6}new" for number in "123"]
+    assert merge(1, *changed) == [("1", "new", "updated"), ("2", "new", "updated"), ("3", "new", "inserted")]
+    restored = [f"{number}{chr(9) * 6}old" for number in "13"]
+    assert merge(2, *restored) == [("1", "old", "unchanged"), ("2", "new", "updated"), ("3", "old", "inserted")]
+
+
+@pytest.mark.parametrize(
+    ("job", "kind", "table"),
+    [
+        (ingest.exam_bundle_ingest, "exam_bundle", "bundled_records"),
+        (ingest.office_action_page_ingest, "action_page", "paged_actions"),
+        (ingest.search_result_ingest, "search_page", "search_hits"),
+        (ingest.entity_page_ingest, "entity_page", "entities"),
+        (ingest.fulltext_hit_ingest, "hit_page", "fulltext_hits"),
+    ],
+)
+def test_late_and_refetched_pages_complete_their_request_without_doubling(spark, tmp_path, out_dir, job, kind, table):
+    files = [file for file in sample_table("landed_files", "sf0.01").to_pylist() if file["file_kind"] == kind]
+    files = [{**file, "request_key": "r"} for file in files[:10]]
+    early = write_tables(tmp_path / "early", landed_files=[*files[:5], {**files[5], "file_text": "busy"}])
+    late = write_tables(tmp_path / "late", landed_files=files[4:])
+    expected = defined_result(write_tables(tmp_path / "all", landed_files=files), job.__name__)
+    assert 0 < job(spark, early, out_dir=out_dir).count() < expected.num_rows
+    with stopping_before_commit(f"{table}_files"):
+        job(spark, late, out_dir=out_dir)
+    assert_same(job(spark, late, out_dir=out_dir), expected)
+
+
 def test_requests_are_added_once_retried_after_failure_and_replaced_on_demand(spark, tmp_path, out_dir):
     one, two = '{"PatentData":[{}]}', '{"PatentData":[{},{}'
 
@@ -187,6 +249,20 @@ def test_other_entities_can_be_ingested_and_unknown_ones_are_refused(spark, tmp_
         ingest.entity_page_ingest(spark, data_dir, entities=["lawyers"])
 
 
+def test_the_yearly_lists_and_coordinates_of_entities_are_kept(spark, tmp_path):
+    years = '[{"year":2001,"num_patents":2}]'
+    pages = [
+        f'{{"inventors":[{{"inventor_years":{years}}}]}}',
+        f'{{"assignees":[{{"assignee_years":{years},"lastknown_latitude":1.5,"lastknown_longitude":"-2"}}]}}',
+    ]
+    data_dir = write_tables(tmp_path, landed_files=landed("entity_page", "r", *pages))
+    entities = ingest.entity_page_ingest(spark, data_dir, entities=["inventors", "assignees"])
+    assert rows_of(entities, "inventor_years", "assignee_years", "lastknown_latitude", "lastknown_longitude") == [
+        (None, years, 1.5, -2.0),
+        (years, None, None, None),
+    ]
+
+
 def test_class_codes_are_taken_in_any_case_and_failures_reported(spark, data_dirs, out_dir):
     schedule = ingest.class_schedule_ingest(spark, data_dirs["awkward"], codes=["D99", "zzz"], out_dir=out_dir)
     assert rows_of(schedule) == [("d99", 1, "Odd", None, "No number"), ("d99", 2, "Odd", 7.0, "Ok")]
@@ -207,6 +283,13 @@ def test_documents_land_once_and_bad_ids_are_reported(spark, tmp_path, out_dir):
     assert rows_of(saved_table(spark, out_dir, "rejected_ids").read()) == [("US-4",)]
     assert rows_of(saved_table(spark, out_dir, "missing_ids").read()) == [("US3A1", "US-3-A1")]
 
+    later = write_tables(tmp_path / "later", publications=[{"guid": "US-3-A1", "source_db": "x"}])
+    ingest.document_landing(spark, later, ids=["US5A1", "US-4", "US-6"], out_dir=out_dir)
+    assert rows_of(saved_table(spark, out_dir, "missing_ids").read(), "guid") == [("US-3-A1",), ("US-5-A1",)]
+    ingest.document_landing(spark, later, ids="US-3-A1", out_dir=out_dir)
+    assert rows_of(saved_table(spark, out_dir, "missing_ids").read(), "guid") == [("US-5-A1",)]
+    assert rows_of(saved_table(spark, out_dir, "rejected_ids").read()) == [("US-4",), ("US-6",)]
+
 
 def test_records_loaded_in_consecutive_batches_give_the_same_store(spark, small, tmp_path, out_dir):
     records = sorted(sample_table("exam_records").to_pylist(), key=lambda row: (row["fetched_at"], row["appl_id"]))

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.llm.decontamination import find_contamination
-from patentloom.llm.frames import read_corpus_table
 from patentloom.llm.jaccard_join import drop_near_duplicates
 from patentloom.llm.jobs import MIN_QUALITY, MIX, learned_quality
 from patentloom.llm.mixing import mix_sources
 from patentloom.llm.secret_scan import redact_secrets
 from patentloom.session import releasing_shuffles, scratch_table
+from patentloom.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, learned from the labelled ones among them, rejects."""
-    return docs.where(learned_quality(docs, read_corpus_table(spark, sf_dir, "labels")) >= MIN_QUALITY)
+    return docs.where(learned_quality(docs, read_table(spark, sf_dir, "labels")) >= MIN_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a benchmark item. They go whole, since the rest may give the item away too."""
-    searched = find_contamination(_boxed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    searched = find_contamination(_boxed(docs), read_table(spark, sf_dir, "benchmark"))
     return searched.where("n_hit = 0").select("document.*")
 
 
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     with releasing_shuffles(spark):
         for _, stage in STAGES:
             docs = scratch_table(stage(spark, docs, sf_dir))

@@ -1,28 +1,15 @@
-"""The corpus tables, and DataFrame helpers that the operators share."""
+"""DataFrame helpers that the operators share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.columns import ColumnLike, as_column, let
 from patentloom.operators.ordering import Order, top_per
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality int, toxic int",
-}
-
 # Stretches of a text, counted from 0, with the end excluded.
 SPANS = "array<struct<start: int, end: int>>"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder. It has at least the columns in ``CORPUS_SCHEMAS``; further ones are kept."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``rows`` does not have."""
     taken = {column.lower() for column in rows.columns}

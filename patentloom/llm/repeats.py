@@ -12,10 +12,12 @@ crowded anchor go singly, by their own hash, so that no bucket grows with the po
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
@@ -204,20 +206,20 @@ def _send_pieces(cutter: _Cutter, shard: pa.Table, answers: pa.Table) -> pa.Tabl
     pieces = cutter.pieces(data, offsets, answers)
     starts, slots = pieces.starts[pieces.sent], pieces.slots[pieces.sent]
     runs = run_offsets(slots >> 32)
-    return parcels(
-        shard["shard"][0].as_py(),
-        slots[runs[:-1]] >> 32,
-        runs,
-        anchors=slots.astype(np.uint32),
-        pieces=cutter.spell(cutter.windows(data), starts, pieces.lengths[pieces.sent]),
-        owners=ids.fill_null(_LAST_ID).to_numpy()[rows_at(offsets, starts)],
-    )
+    owners = ids.fill_null(_LAST_ID).to_numpy()[rows_at(offsets, starts)]
+    sender, buckets = shard["shard"][0].as_py(), slots[runs[:-1]] >> 32
+    addressed = parcels(sender, buckets, runs, anchors=slots.astype(np.uint32), owners=owners)
+    # The pieces are the largest shuffle, and Spark's usual codec gains little on scraps of text.
+    matrix = cutter.spell(cutter.windows(data), starts, pieces.lengths[pieces.sent])
+    packed = map(zstandard.ZstdCompressor(level=1).compress, (matrix[start:end] for start, end in pairwise(runs)))
+    return addressed.append_column("pieces", pa.array(packed, pa.binary()))
 
 
 def _judge_pieces(cutter: _Cutter, bucket: pa.Table, folder: str) -> pa.Table:
     """Answer, for each piece of a bucket, from where to where it is covered by windows of earlier documents."""
     owners, offsets = flat_values(bucket["owners"], np.int64)
-    matrix = flat_values(bucket["pieces"])[0].reshape(len(owners), -1)
+    unpacked = b"".join(map(zstandard.ZstdDecompressor().decompress, bucket["pieces"].to_pylist()))
+    matrix = np.frombuffer(unpacked, np.uint8).reshape(len(owners), -1)
     kinds, firsts = _number_distinct(matrix)
     first_owners = np.full(len(firsts), _LAST_ID)
     np.minimum.at(first_owners, kinds, owners)

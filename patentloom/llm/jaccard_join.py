@@ -47,13 +47,21 @@ class JaccardJoin(NamedTuple):
 
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    all_links: bool = False,
+    shard_bytes: int = SHARD_BYTES,
 ) -> JaccardJoin:
     """Group the documents that are connected by a Jaccard similarity of at least ``threshold``.
 
     Words are split at ASCII white space, with A to Z in lower case. A document's set is its distinct shingles, which
     are compared by 58-bit hashes. A text of fewer words is one shingle; a null or blank one has none and no links.
-    ``component_id`` is the smallest id that a document reaches, and ``links`` are enough links to connect each group.
+    ``component_id`` is the smallest id that a document reaches.
+
+    In ``links``, the first document with a set stands for all that have it, and these link only to it. Between such
+    representatives there are enough links to connect each group. With ``all_links`` none is left out, and ``groups``
+    gains each document's ``n_links``; the work then grows with the square of the largest group of near copies.
 
     Rows that share an id are one document, with the text that sorts first. Rows without an id get a row each,
     with no component. Columns other than ``doc_id`` and ``text`` are ignored. ``shard_bytes`` is the text that a
@@ -66,8 +74,11 @@ def jaccard_join(
         sets = scratch_table(_ordered_sets(docs, least, shingle_words, shard_bytes))
         joinable = sets.where("digest IS NOT NULL")
         copies = scratch_table(_copies(joinable))
-        links, components = _link_sets(joinable, copies, least)
+        entries = _prefix_entries(joinable, copies, least)
+        links, components = (_every_link if all_links else _enough_links)(entries, joinable, least)
     groups = component_of(sets.selectExpr("doc_id", "size AS n_shingles"), copies, "doc_id", "component_id")
+    if all_links:
+        groups = lookup(groups, _link_counts(links, copies), "component_id").fillna({"n_links": 0})
     groups = component_of(groups, components, "component_id", "component_id")
     return JaccardJoin(groups, links.union(copies.selectExpr("component", "node", "1D")))
 
@@ -151,22 +162,25 @@ def _copies(sets: DataFrame) -> DataFrame:
     return members.drop("digest").where("node > component")
 
 
-def _link_sets(sets: DataFrame, copies: DataFrame, least: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The links between distinct sets that it takes to find their components, and those components."""
+def _prefix_entries(sets: DataFrame, copies: DataFrame, least: Fraction) -> DataFrame:
+    """A row for each distinct set and ``token`` of its prefix. At first, every set is a ``component`` of its own."""
     prefixes = sets.selectExpr("doc_id", "size", "centrality", "prefix")
     prefixes = drop_matching(prefixes, copies.selectExpr("node AS doc_id"), "doc_id")
+    entries = prefixes.selectExpr("*", "array_size(prefix) AS n_prefix").selectExpr(
+        "* EXCEPT (prefix)", "posexplode(prefix) AS (place, token)"
+    )
     # ``rest`` counts a set's tokens from this one on: the most it can share with a set that has none of the earlier.
     needed = f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}"
-    entries = prefixes.selectExpr("*", f"array_size(prefix) + {needed} - 1 AS n_shared")
-    entries = entries.selectExpr("doc_id", "size", "centrality", "n_shared", "posexplode(prefix) AS (place, token)")
-    entries = entries.selectExpr("token", "doc_id", "size", "centrality", "n_shared - place AS rest")
-    entries = entries.withColumn("component", F.col("doc_id"))
-
-    links = sets.sparkSession.range(0).selectExpr("id AS low_id", "id AS high_id", "1D AS jaccard")
-    components = copies.limit(0)
-    segments, n_hubs = _segments(sets), 1
+    rest = f"n_prefix - place - 1 + {needed} AS rest"
+    return entries.selectExpr("token", "doc_id", "size", "centrality", rest, "doc_id AS component")
+
+
+def _enough_links(entries: DataFrame, sets: DataFrame, least: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The links between distinct sets that it takes to find their components, and those components."""
+    links = sets.sparkSession.range(0).selectExpr("id AS low_id", "id AS high_id", "1D AS jaccard").limit(0)
+    components, n_hubs = links.selectExpr("high_id AS node", "low_id AS component"), 1
     while (entries := scratch_table(_open_entries(entries, least, n_hubs))).count():
-        found = scratch_table(_similar_pairs(_hub_pairs(entries, least), segments, least))
+        found = scratch_table(_similar_pairs(_hub_pairs(entries, least), sets, least))
         entries = entries.where("NOT is_hub AND NOT is_finished").drop("is_hub", "is_finished")
         if found.count():
             links = links.union(found)
@@ -176,6 +190,20 @@ def _link_sets(sets: DataFrame, copies: DataFrame, least: Fraction) -> tuple[Dat
     return links, components
 
 
+def _every_link(entries: DataFrame, sets: DataFrame, least: Fraction) -> tuple[DataFrame, DataFrame]:
+    """All links between distinct sets, and their components."""
+    links = scratch_table(_similar_pairs(_hub_pairs(entries.withColumn("is_hub", F.lit(True)), least), sets, least))
+    return links, connected_components(links.select("high_id", "low_id"))
+
+
+def _link_counts(links: DataFrame, copies: DataFrame) -> DataFrame:
+    """For each representative: with how many other documents each of those that it stands for is linked."""
+    n_copies = copies.groupBy(F.col("component").alias("other")).count()
+    ends = links.selectExpr("stack(2, low_id, high_id, high_id, low_id) AS (component_id, other)")
+    counts = lookup(ends, n_copies, "other").selectExpr("component_id", "1 + coalesce(count, 0) AS n").union(n_copies)
+    return counts.groupBy("component_id").agg(F.sum("n").alias("n_links"))
+
+
 def _is_enough(overlap: Column, both_sizes: Column, least: Fraction) -> Column:
     """Whether two sets, whose sizes add up to ``both_sizes``, are similar if they have this overlap."""
     return overlap * (least.numerator + least.denominator) >= both_sizes * least.numerator
@@ -233,8 +261,9 @@ def _segments(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", F.inline(F.transform(F.array_distinct(F.transform("tokens", fragment_of)), segment)))
 
 
-def _similar_pairs(pairs: DataFrame, segments: DataFrame, least: Fraction) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """Count each pair's overlap fragment by fragment, sum it up, and keep the pairs that reach the threshold."""
+    segments = _segments(sets)
     sides = lookup(pairs, segments.toDF("high_id", "fragment", "high"), "high_id", "inner")
     sides = lookup(sides, segments.toDF("low_id", "fragment", "low"), ["low_id", "fragment"], "inner")
     return (

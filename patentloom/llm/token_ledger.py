@@ -44,7 +44,9 @@ class TokenLedger:
     def commit(self, batch_id: int, changes: DataFrame) -> bool:
         """Apply a batch of changes, and tell whether it was new. It can serve a stream's ``foreachBatch``.
 
-        ``changes`` has ``doc_id``, ``source``, ``lang``, ``text`` and perhaps ``deleted``; other columns are ignored.
+        ``changes`` has ``doc_id``, ``source``, ``lang``, ``text`` and perhaps a boolean ``deleted``; other columns
+        are ignored.
+
         Its rows replace all that the ledger has for their ids, by any tokenizer: they insert a new document, revise a
         known one, or, if ``deleted``, add nothing in its place. Rows that share an id all count, as parts of one
         document, and null is an id, source or language like any other. A null text has no bytes and no tokens.
@@ -75,7 +77,7 @@ class TokenLedger:
         return self.spark.createDataFrame([], _ENTRY).limit(0)
 
     def _entries(self, changes: DataFrame) -> DataFrame:
-        deleted = holds("deleted") if "deleted" in changes.columns else F.lit(False)
+        deleted = holds("deleted") if ("deleted", "boolean") in changes.dtypes else F.lit(False)
         keys = [F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string")]
         n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
         present = changes.where(~deleted).select(*keys, "text", n_bytes.alias("n_bytes"))

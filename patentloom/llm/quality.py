@@ -9,6 +9,8 @@ from patentloom.functions.columns import ColumnLike, let
 from patentloom.llm.frames import bounded_sample
 from patentloom.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 
+# Distinct words are counted within stretches of this many, since any text repeats itself more the longer it is.
+_VARIETY_WORDS = 100
 # Good and bad texts that are assumed besides the labelled ones when those are all alike, or there are none.
 _PRIOR_GOOD, _PRIOR_BAD = 3, 1
 
@@ -22,6 +24,11 @@ def text_statistics(text: ColumnLike) -> Column:
     def statistics(parts: Column) -> Column:
         words, lines, marked = parts["words"], parts["lines"], parts["marked"]
         n_words, n_lines = F.size(words), F.size(lines)
+        n_distinct = F.aggregate(
+            F.sequence(F.lit(0), n_words, F.lit(_VARIETY_WORDS)),
+            F.lit(0),
+            lambda total, start: total + F.size(F.array_distinct(F.slice(words, start + 1, _VARIETY_WORDS))),
+        )
         n_repeats = F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1)))
         n_ended = F.size(F.filter(lines, lambda line: F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(1)).isin(*'.?!"。')))
 
@@ -31,7 +38,7 @@ def text_statistics(text: ColumnLike) -> Column:
         named = {
             "n_words": n_words.cast("double"),
             "mean_word_length": share(F.length(F.array_join(words, "")), n_words),
-            "word_variety": share(F.log2(F.size(F.array_distinct(words)) + 1), F.log2(n_words + 1)),
+            "word_variety": share(n_distinct, n_words),
             "repeated_word_share": share(n_repeats, n_words),
             "capitals_per_word": per_word(r"\p{Lu}+"),
             "digits_per_word": per_word(r"\p{N}+"),

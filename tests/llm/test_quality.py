@@ -23,7 +23,7 @@ def test_statistics_of_a_small_text(spark):
         {
             "n_words": 8,
             "mean_word_length": 14 / 8,
-            "word_variety": np.log(7) / np.log(9),
+            "word_variety": 6 / 8,
             "repeated_word_share": 0,
             "capitals_per_word": 1 / 8,
             "digits_per_word": 2 / 8,

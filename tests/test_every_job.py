@@ -28,10 +28,10 @@ class Run(NamedTuple):
     plans: list[str]
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def runs(request, spark, data_dirs):
     """The selected cases, run several at a time: on tables this small, a single job leaves most cores idle."""
-    plans = defaultdict(list)
+    plans, plain = defaultdict(list), session_with(spark, {})
 
     def recording(action, frame_of=lambda df: df):
         def record(self, *args, **kwargs):
@@ -43,10 +43,10 @@ def runs(request, spark, data_dirs):
         return record
 
     def run(job: str, data: str) -> Run:
-        session = session_with(spark, {**LIKE_A_CLUSTER, JOB_SETTING: job}) if data == "awkward" else spark
+        session = session_with(spark, {**LIKE_A_CLUSTER, JOB_SETTING: job}) if data == "awkward" else plain
         return Run(jobs()[job](session, data_dirs[data]).toArrow(), plans[job])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch:
         for action in ("checkpoint", "collect", "toArrow"):
             patch.setattr(DataFrame, action, recording(getattr(DataFrame, action)))

@@ -72,7 +72,7 @@ def jaccard_join(
     least = Fraction(threshold).limit_denominator(10**6)
     with releasing_shuffles(docs.sparkSession):
         sets = scratch_table(_ordered_sets(docs, least, shingle_words, shard_bytes))
-        joinable = sets.where("digest IS NOT NULL")
+        joinable = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
         copies = scratch_table(_copies(joinable))
         entries = _prefix_entries(joinable, copies, least)
         links, components = (_every_link if all_links else _enough_links)(entries, joinable, least)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.buffers import binary_column, flat_values, run_offsets, stable_order
+from patentloom.session import scratch_table
 
 SHARD_BYTES = 8 << 20
 # What a row weighs in a shard beyond its text.
@@ -25,13 +26,25 @@ _ROW_BYTES = 64
 _PARCEL = "shard int, bucket int, features binary, counts binary"
 
 
-def deal_into_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """The ``shard``, ``doc_id`` and ``text`` of all documents, and the number of shards. Equal ids share a shard."""
-    total = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)).first()[0]
-    n_shards = max(math.ceil((total or 0) / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    doc_id = F.col("doc_id").cast("long")
-    place = F.when(doc_id.isNull(), F.xxhash64("text")).otherwise(F.xxhash64(doc_id))
-    shards = docs.select(F.pmod(place, F.lit(n_shards)).cast("int").alias("shard"), doc_id, "text")
+def deal_into_shards(
+    docs: DataFrame, shard_bytes: int, thin: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, int]:
+    """The ``shard``, ``doc_id`` and ``text`` of all documents, and the number of shards.
+
+    Rows with one id, or with no id and one text, share a shard, unless some such group would fill one by itself. Then
+    all rows are dealt singly, after ``thin`` has done for the caller whatever needed equal ids to meet.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    place = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    groups = docs.groupBy(place).agg(F.sum(size).alias("bytes"), F.max(size).alias("longest"))
+    total, most_repeated = groups.selectExpr("coalesce(sum(bytes), 0)", "coalesce(max(bytes - longest), 0)").first()
+    if most_repeated > shard_bytes:
+        # The numbers are saved, so that a task which runs again deals its rows as it did before.
+        docs = scratch_table((thin(docs) if thin else docs).withColumn("number", F.monotonically_increasing_id()))
+        place = F.xxhash64("number")
+    n_shards = max(math.ceil(total / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    shards = docs.select(F.pmod(place, F.lit(n_shards)).cast("int").alias("shard"), "doc_id", "text")
     return shards.repartition("shard"), n_shards
 
 

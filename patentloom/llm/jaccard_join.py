@@ -86,8 +86,15 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep one row of each group of :func:`jaccard_join`: that with the smallest id. Rows without an id all stay."""
     firsts = jaccard_join(docs, **options).groups.where("doc_id = component_id").select("doc_id")
-    named = one_per(docs.where("doc_id IS NOT NULL"), "doc_id", [F.asc_nulls_last("text")])
-    return docs.where("doc_id IS NULL").unionByName(named.join(firsts, "doc_id", "left_semi"))
+    return docs.where("doc_id IS NULL").unionByName(_first_of_each_id(docs).join(firsts, "doc_id", "left_semi"))
+
+
+def _first_of_each_id(docs: DataFrame) -> DataFrame:
+    return one_per(docs.where("doc_id IS NOT NULL"), "doc_id", [F.asc_nulls_last("text")])
+
+
+def _one_row_per_document(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NULL").unionByName(_first_of_each_id(docs))
 
 
 def _sort_rows(values: np.ndarray, offsets: np.ndarray) -> None:
@@ -123,7 +130,7 @@ def _ordered_sets(docs: DataFrame, least: Fraction, width: int, shard_bytes: int
 
     ``centrality``, the mean magnitude of a set, is highest for the text from which a group of near copies derives.
     """
-    shards, n_shards = deal_into_shards(docs, shard_bytes)
+    shards, n_shards = deal_into_shards(docs, shard_bytes, thin=_one_row_per_document)
 
     def order_sets(shard: pa.Table, answers: pa.Table) -> pa.Table:
         ids, hashes, offsets = _shingle_sets(shard, width)

@@ -1,5 +1,8 @@
 """Near-duplicate detection on embeddings: spherical k-means cells, and blocked cosine products within each cell.
 
+The cells form a tree that deepens with the data. Only the centroids of its first level are broadcast; those below
+are fitted on the executors, cell by cell, and stay in a table.
+
 Equal vectors are compared as one. A cell that is too large for a task is cut into blocks, and every pair of blocks
 is a *tile* of its own. A tile reports link counts and a spanning forest, never its pairs.
 """
@@ -14,13 +17,14 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.buffers import ranges
 from patentloom.llm.components import component_of, connected_components
-from patentloom.llm.frames import bounded_sample
+from patentloom.llm.frames import bounded_sample, lottery
 from patentloom.operators.joins import lookup
 from patentloom.session import releasing_shuffles, scratch_table
 
 # The most similarities between vectors and centroids that are held at a time.
 _PRODUCT_CELLS = 1 << 22
-_SAMPLE_ROWS_PER_CELL = 8
+# How many sampled vectors a centroid is fitted to: at least, and if the bound on the sample allows.
+_MIN_SAMPLE_PER_CELL, _SAMPLE_PER_CELL = 8, 64
 _KMEANS_PASSES = 10
 
 
@@ -32,6 +36,7 @@ def dedup_embeddings(
     probes: int = 3,
     block_rows: int = 1024,
     sample_values: int = 1 << 23,
+    fanout: int = 1024,
 ) -> DataFrame:
     """Link the rows whose ``embedding`` has a cosine of at least ``threshold``, and keep one of each group.
 
@@ -43,12 +48,12 @@ def dedup_embeddings(
     nothing if its id or that value is null, or its vector is null, zero, or has a null or non-finite component.
     Repeated rows link like any others, and rows that share an id share a component. Other columns are ignored.
 
-    There is a cell for about every ``cell_rows`` vectors of the largest group. The centroids are fitted to a sample
-    of at most ``sample_values`` numbers and are at most an eighth of it, which bounds their broadcast. A task
-    compares two blocks of about ``block_rows`` vectors, however large the cell.
+    There is a cell for about every ``cell_rows`` vectors of the largest group. One run of k-means makes at most
+    ``fanout`` of them, from a sample of about ``sample_values`` numbers at most; if that is too few, they are split
+    again, level by level. A task compares two blocks of about ``block_rows`` vectors, however large the cell.
     """
-    if not -1 <= threshold <= 1 or min(cell_rows, probes, block_rows, sample_values) < 1:
-        raise ValueError("threshold must be from -1 to 1, and all sizes positive")
+    if not -1 <= threshold <= 1 or min(cell_rows, probes, block_rows, sample_values) < 1 or fanout < 2:
+        raise ValueError("threshold must be from -1 to 1, all sizes positive, and fanout at least 2")
     label = F.col(within) if within else F.lit(0)
     usable = F.col("vec_id").isNotNull() & label.isNotNull() & _has_direction(F.col("embedding"))
     rows = vectors.select(F.col("vec_id").cast("long"), label.alias("label"), "embedding", usable.alias("usable"))
@@ -58,8 +63,7 @@ def dedup_embeddings(
         copies = linkable.groupBy("key", "label", "embedding")
         points = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("n"))
         points = scratch_table(points.withColumn("width", F.size("embedding")))
-        centroids = _fit_centroids(points, cell_rows, sample_values)
-        points = scratch_table(points.withColumn("cells", _cell_finder(points, centroids, probes)("embedding")))
+        points = _with_cells(points, cell_rows, probes, sample_values, fanout)
         found = scratch_table(_compare_within_cells(points, threshold, block_rows))
         n_near = found.groupBy("key").agg(F.sum("n_links").alias("n_near"))
         counts = points.select("key", "node", "n").join(n_near, "key", "left")
@@ -121,21 +125,66 @@ def _nearest(directions: np.ndarray, centroids: np.ndarray, n: int) -> np.ndarra
     return nearest
 
 
-def _fit_centroids(points: DataFrame, cell_rows: int, sample_values: int) -> np.ndarray:
+def _with_cells(points: DataFrame, cell_rows: int, probes: int, sample_values: int, fanout: int) -> DataFrame:
+    """The points with their nearest ``cells`` on the last level of the tree. All get the same number of them."""
     largest = points.groupBy("label", "width").count().select(F.max(F.struct("count", "width"))).first()[0]
     if largest is None:
-        return np.ones((1, 1), np.float32)
+        return points.withColumn("cells", F.array(F.lit(0)))
     n_rows, width = largest
-    n_cells = math.ceil(n_rows / cell_rows)
-    n_sampled = max(min(sample_values // width, 64 * n_cells), 1)
-    sample = bounded_sample(points.where(F.col("width") == width).select("key", "embedding"), "key", n_sampled)
-    directions = _directions(sample.toArrow().sort_by("key")["embedding"], width)
-    return spherical_kmeans(directions, min(n_cells, max(n_sampled // _SAMPLE_ROWS_PER_CELL, 1)))
+    n_cells, sample_rows = math.ceil(n_rows / cell_rows), max(sample_values // width, 2)
+    fanout = max(min(fanout, sample_rows // _MIN_SAMPLE_PER_CELL), 2)
+
+    n_first = min(n_cells, fanout)
+    of_width = points.where(F.col("width") == width).select("key", "embedding")
+    sample = bounded_sample(of_width, "key", min(sample_rows, _SAMPLE_PER_CELL * n_first)).toArrow()
+    centroids = spherical_kmeans(_directions(sample.sort_by("key")["embedding"], width), n_first)
+    probes = min(probes, len(centroids))
+    points = scratch_table(points.withColumn("cells", _cell_finder(points, centroids, probes)("embedding")))
+    reach = fanout
+    while reach < n_cells:
+        points = scratch_table(_next_level(points, width, probes, probes * cell_rows, sample_rows, fanout))
+        reach *= fanout
+    return points
+
+
+def _next_level(points: DataFrame, width: int, probes: int, load: int, sample_rows: int, fanout: int) -> DataFrame:
+    """Split every cell into children of about ``load`` points, and move each point to the nearest of its cells'."""
+    placed = points.select("key", "embedding", "label", "width", F.explode("cells").alias("cell"))
+    placed = placed.select("key", "embedding", F.xxhash64("label", "width", "cell").alias("parent"))
+    n_children = F.least(F.ceil(F.col("count") / load), F.lit(fanout))
+    n_sampled = F.least(n_children * _SAMPLE_PER_CELL, F.lit(sample_rows))
+    parents = placed.groupBy("parent").count()
+    parents = parents.select("parent", n_children.alias("n_children"), F.ceil(F.col("count") / n_sampled).alias("n"))
+    # A cell is dealt into ``n`` random blocks of the size of a sample. The first is the sample; each is a task.
+    placed = lookup(placed, scratch_table(parents), "parent", "inner")
+    placed = placed.withColumn("block", F.floor(lottery("key", "parent") * F.col("n")))
+
+    def fit(sample: pa.Table) -> pa.Table:
+        directions = _directions(sample.sort_by("key")["embedding"], width)
+        centroids = spherical_kmeans(directions, sample["n_children"][0].as_py())
+        return sample.select(["parent", "n"])[:1].append_column("centroids", pa.array([centroids.tobytes()]))
+
+    def choose(block: pa.Table, fitted: pa.Table) -> pa.Table:
+        # A cell whose sample came out empty stays whole.
+        packed = fitted["centroids"][0].as_py() if len(fitted) else bytes(4 * width)
+        centroids = np.frombuffer(packed, np.float32).reshape(-1, width)
+        directions = _directions(block["embedding"], width)
+        children = _nearest(directions, centroids, min(probes, len(centroids)))
+        distances = 1 - np.einsum("ij,ikj->ik", directions, centroids[children])
+        chosen = block.select(["key", "parent"]).take(np.repeat(np.arange(len(block)), children.shape[1]))
+        return chosen.append_column("child", [children.ravel()]).append_column("distance", [distances.ravel()])
+
+    fitted = placed.where("block = 0").groupBy("parent").applyInArrow(fit, "parent long, n long, centroids binary")
+    fitted = scratch_table(fitted).selectExpr("parent", "explode(sequence(0, n - 1)) AS block", "centroids")
+    blocks = placed.groupBy("parent", "block").cogroup(fitted.groupBy("parent", "block"))
+    offers = blocks.applyInArrow(choose, "key binary, parent long, child int, distance float")
+    ranked = F.sort_array(F.collect_list(F.struct("distance", F.xxhash64("parent", "child").alias("cell"))))
+    nearest = offers.groupBy("key").agg(F.slice(ranked["cell"], 1, probes).alias("cells"))
+    return points.drop("cells").join(nearest, "key")
 
 
 def _cell_finder(points: DataFrame, centroids: np.ndarray, probes: int):
-    shared, (n_cells, width) = points.sparkSession.sparkContext.broadcast(centroids), centroids.shape
-    probes = min(probes, n_cells)
+    shared, width = points.sparkSession.sparkContext.broadcast(centroids), centroids.shape[1]
 
     @F.arrow_udf("array<int>")
     def find_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,10 +1,12 @@
 """Near duplicates among embeddings."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from patentloom.llm import embedding_dedup as module
 from patentloom.llm.embedding_dedup import dedup_embeddings, spherical_kmeans
 from patentloom.llm.jobs import embedding_groups
 from tests.llm import brute_force
@@ -60,7 +62,19 @@ def test_nearly_all_links_at_the_threshold_are_found_among_many_cells(spark):
     assert true.sum() > 2000 and (found <= true).all() and found.sum() >= 0.98 * true.sum()
 
 
-def test_odd_vectors_link_with_nothing_and_extreme_ones_like_any_other(spark):
+@pytest.mark.parametrize("fanout", [32, 8], ids=["two levels", "three levels"])
+def test_cells_stay_small_when_one_level_cannot_hold_them_all(cluster, fanout):
+    rows = families([2] * 2500, 64, 0.135)
+    with mock.patch.object(module, "_compare_within_cells", wraps=module._compare_within_cells) as compare:
+        groups = dedup_embeddings(documents(cluster, rows, SCHEMA), within="label", cell_rows=16, fanout=fanout)
+    found, true = (np.array([row[1] for row in result]) for result in (rows_of(groups), by_all_pairs(rows)))
+    assert (found <= true).all() and found.sum() >= 0.95 * true.sum()
+    cells = compare.call_args.args[0].selectExpr("label", "explode(cells) AS cell").groupBy("label", "cell").count()
+    assert cells.selectExpr("sum(count)", "sum(count * count) / sum(count) < 2 * 3 * 16").first() == (3 * 5000, True)
+
+
+@pytest.mark.parametrize("options", [{}, {"cell_rows": 1, "fanout": 4}], ids=["one level", "two levels"])
+def test_odd_vectors_link_with_nothing_and_extreme_ones_like_any_other(spark, options):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(odd * 2)]
     rows += [
@@ -71,9 +85,8 @@ def test_odd_vectors_link_with_nothing_and_extreme_ones_like_any_other(spark):
         (24, [1.0, 1.0], 1),
     ]
     alike = [(30, [1e300, 1e300], 0), (31, [1e-300, 1e-300], 0), (32, [1.0, 1.0], 0), (32, [1.0, 1.0], 0)]
-    assert rows_of(
-        dedup_embeddings(documents(spark, [*rows, *alike, (None, [1.0, 1.0], 0)], SCHEMA), within="label")
-    ) == [
+    vectors = documents(spark, [*rows, *alike, (None, [1.0, 1.0], 0)], SCHEMA)
+    assert rows_of(dedup_embeddings(vectors, within="label", **options)) == [
         (None, 0, None, True),
         *[(vec_id, 0, vec_id, True) for vec_id, *_ in rows],
         *[(30, 3, 30, True), (31, 3, 30, False), (32, 3, 30, False), (32, 3, 30, False)],

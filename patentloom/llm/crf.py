@@ -1,10 +1,16 @@
 """A linear-chain conditional random field over hashed word features, for many sequences at a time."""
 
+from collections.abc import Callable
+from functools import lru_cache
+from itertools import cycle, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from patentloom.llm.buffers import offsets_of, ranges
+from patentloom.llm.buffers import offsets_of, ranges, run_offsets
+
+# About how many words times labels are worked on at a time, so that memory does not grow with the labels.
+BATCH_CELLS = 1 << 21
 
 # No label of a word is taken to be less likely than this, relative to its best, so that no product reaches zero.
 _LOG_FLOOR = -30.0
@@ -68,34 +74,66 @@ def forward_backward(
 
 
 def fit_chain(
-    features: Features,
+    features_of: Callable[[np.ndarray], Features],
     words: np.ndarray,
     offsets: np.ndarray,
     labels: np.ndarray,
     shape: tuple[int, int],
-    passes: int = 30,
+    min_steps: int = 30,
     penalty: float = 1.0,
 ) -> ChainModel:
-    """Maximise the L2-penalised likelihood of labelled sequences by AdaGrad. ``shape`` is labels by feature slots."""
-    n_labels, n_slots = shape
-    used, slots = np.unique(features.slots, return_inverse=True)
-    features = features._replace(slots=slots)
-    follows = np.setdiff1d(np.arange(len(words)), offsets, assume_unique=True)
-    seen_moves = np.zeros((n_labels, n_labels))
-    np.add.at(seen_moves, (labels[follows - 1], labels[follows]), 1)
-
-    start = np.log((seen_moves + 1) / (seen_moves + 1).sum(axis=1, keepdims=True))
-    model = ChainModel(np.zeros((n_labels, len(used))), start)
+    """Maximise the L2-penalised likelihood of labelled sequences by AdaGrad. ``shape`` is labels by feature slots.
+
+    ``features_of`` gives the features of the words with the given numbers. A step takes a batch of whole sequences,
+    the smaller the more labels there are, so they must come in random order. They are gone through at least twice,
+    and for at least ``min_steps`` steps.
+    """
+    n_labels, _ = shape
+    moves = _count_moves(labels, offsets, n_labels) + 1
+    model = ChainModel(np.zeros(shape), np.log(moves / moves.sum(axis=1, keepdims=True)))
     squares = [np.ones_like(values) for values in model]
-    for _ in range(passes):
-        errors, expected_moves = forward_backward(model.potentials(features), words, offsets, model.transitions)
-        errors[np.arange(len(labels)), labels] -= 1
-        by_word = (np.bincount(words, column, features.n_words) for column in errors.T)
-        by_slot = np.array([np.bincount(slots, column[features.words], len(used)) for column in by_word])
-        for values, gradient, total in zip(model, (by_slot, expected_moves - seen_moves), squares):
-            gradient = gradient + penalty * values
-            total += gradient**2
-            values -= 0.2 * gradient / np.sqrt(total)
-    weights = np.zeros((n_labels, n_slots), np.float32)
-    weights[:, used] = model.weights
-    return ChainModel(weights, model.transitions)
+
+    @lru_cache(maxsize=1)
+    def batch_of(first: int, end: int) -> _Batch:
+        inside = slice(offsets[first], offsets[end])
+        return _Batch(features_of, words[inside], offsets[first : end + 1] - offsets[first], labels[inside], n_labels)
+
+    bounds = list(pairwise(run_offsets(offsets[:-1] * n_labels // BATCH_CELLS).tolist()))
+    for first, end in islice(cycle(bounds), max(min_steps, 2 * len(bounds))):
+        batch = batch_of(first, end)
+        gradients = batch.gradients(ChainModel(model.weights.take(batch.slots, axis=1), model.transitions))
+        for values, total, gradient, columns in zip(model, squares, gradients, (batch.slots, slice(None))):
+            gradient = gradient + penalty / len(bounds) * values[:, columns]
+            total[:, columns] += gradient**2
+            values[:, columns] -= 0.2 * gradient / np.sqrt(total[:, columns])
+    return ChainModel(model.weights.astype(np.float32), model.transitions)
+
+
+def _count_moves(labels: np.ndarray, offsets: np.ndarray, n_labels: int) -> np.ndarray:
+    """How often each label (column) follows another (row) within the sequences."""
+    follows = np.setdiff1d(np.arange(len(labels)), offsets, assume_unique=True)
+    moves = np.zeros((n_labels, n_labels))
+    np.add.at(moves, (labels[follows - 1], labels[follows]), 1)
+    return moves
+
+
+class _Batch:
+    """Labelled sequences, with their words and the ``slots`` that their features use numbered anew."""
+
+    def __init__(
+        self, features_of: Callable, words: np.ndarray, offsets: np.ndarray, labels: np.ndarray, n_labels: int
+    ):
+        vocabulary, self.words = np.unique(words, return_inverse=True)
+        features = features_of(vocabulary)
+        self.slots, numbers = np.unique(features.slots, return_inverse=True)
+        self.features = features._replace(slots=numbers)
+        self.offsets, self.labels, self.moves = offsets, labels, _count_moves(labels, offsets, n_labels)
+
+    def gradients(self, model: ChainModel) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients of the negative log-likelihood, for the weights of the batch's slots and the transitions."""
+        features = self.features
+        errors, moves = forward_backward(model.potentials(features), self.words, self.offsets, model.transitions)
+        errors[np.arange(len(self.labels)), self.labels] -= 1
+        by_word = (np.bincount(self.words, column, features.n_words) for column in errors.T)
+        by_slot = [np.bincount(features.slots, column[features.words], len(self.slots)) for column in by_word]
+        return np.array(by_slot), moves - self.moves

@@ -26,7 +26,7 @@ from patentloom.llm.buffers import (
     split_words,
     starts_run,
 )
-from patentloom.llm.crf import ChainModel, Features, fit_chain, forward_backward
+from patentloom.llm.crf import BATCH_CELLS, ChainModel, Features, fit_chain, forward_backward
 from patentloom.llm.frames import lottery, with_fields
 from patentloom.operators.ordering import top_per
 
@@ -41,6 +41,7 @@ _LEXICON_MIN_COUNT = 3
 _SEQUENCE_WORDS = 60
 _MEAN_RUN_WORDS = 20
 _SLICE_BYTES = 2 << 20
+_BYTES_PER_WORD = 4
 
 _PREDICTION = "lang_pred string, score double, lang_spans array<struct<start: int, end: int, lang: string>>"
 
@@ -92,6 +93,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learned no language. Each row is judged by itself, on all its words.
     """
     languages = model.languages
+    slice_bytes = min(_SLICE_BYTES, _BYTES_PER_WORD * BATCH_CELLS // max(len(languages), 1))
     shared = docs.sparkSession.sparkContext.broadcast((tuple(model.lexicon), tuple(model.chain)))
 
     @F.arrow_udf(_PREDICTION)
@@ -101,7 +103,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             # A slice takes as many steps as its longest text has words, so texts of like length go together.
             order = np.argsort(pc.binary_length(texts).fill_null(0).to_numpy(), kind="stable")
             texts = texts.take(order)
-            parts = [_predict(local, texts[part]) for part in bounded_slices(texts, _SLICE_BYTES)]
+            parts = [_predict(local, texts[part]) for part in bounded_slices(texts, slice_bytes)]
             yield pa.concat_arrays(parts).take(np.argsort(order))
 
     return with_fields(docs, predict(F.when(F.col("text").rlike(r"\p{L}") & F.lit(bool(languages)), F.col("text"))))
@@ -146,18 +148,22 @@ def _fit(sample: pa.Table, languages: list[str]) -> LanguageModel:
     n_labels = max(len(languages), 1)
     labels = np.repeat(pc.index_in(sample["lang"], pa.array(languages, pa.string())).to_numpy(), np.diff(words.offsets))
     frequent = np.flatnonzero(np.bincount(words.ids) >= _LEXICON_MIN_COUNT)
-    by_language = (words.ids[labels == number] for number in range(n_labels))
-    counts = np.array([np.bincount(ids, minlength=len(words.vocabulary))[frequent] for ids in by_language])
-    rates = counts / np.maximum(np.bincount(labels, minlength=n_labels), 1)[:, None]
-    lexicon = Lexicon(words.vocabulary.take(frequent), rates.argmax(axis=0))
+    lexicon, best = Lexicon(words.vocabulary.take(frequent), np.zeros_like(frequent)), np.zeros(len(frequent))
+    for number in range(n_labels):
+        ids = words.ids[labels == number]
+        rates = np.bincount(ids, minlength=len(words.vocabulary))[frequent] / max(len(ids), 1)
+        lexicon.languages[rates > best], best = number, np.maximum(rates, best)
 
     random = np.random.default_rng(0)
     cuts = np.union1d(words.offsets, np.flatnonzero(random.random(len(labels)) < 1 / _MEAN_RUN_WORDS))
     runs = random.permutation(len(cuts) - 1)
     mixed = ranges(cuts[:-1][runs], np.diff(cuts)[runs])
     offsets = np.append(np.arange(0, len(mixed), _SEQUENCE_WORDS), len(mixed))
-    features = _features(words.vocabulary, lexicon)
-    chain = fit_chain(features, words.ids[mixed], offsets, labels[mixed], (n_labels, 1 << _SLOT_BITS))
+
+    def features_of(numbers: np.ndarray) -> Features:
+        return _features(words.vocabulary.take(numbers), lexicon)
+
+    chain = fit_chain(features_of, words.ids[mixed], offsets, labels[mixed], (n_labels, 1 << _SLOT_BITS))
     return LanguageModel(languages, lexicon, chain)
 
 

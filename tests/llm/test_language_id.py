@@ -3,10 +3,12 @@
 import itertools
 import random
 import zlib
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from patentloom.llm import crf
 from patentloom.llm.buffers import offsets_of
 from patentloom.llm.crf import forward_backward
 from patentloom.llm.jobs import document_languages
@@ -74,6 +76,24 @@ def test_a_very_long_text_is_judged_on_all_its_words(spark, model):
     assert (lang, score) == ("bb", pytest.approx(0.6, abs=0.01))
 
 
+def test_many_languages_are_learned_in_batches_of_bounded_size(spark):
+    rng = random.Random(3)
+    stock = ["".join(letters) for letters in itertools.product("bdfgklmnprstvz", "aeiou")]
+    syllables = {f"l{number:02}": " ".join(rng.sample(stock, 10)) for number in range(60)}
+    rows = [(lang, prose(rng, 80, own)) for lang, own in syllables.items() for _ in range(20)]
+    sizes = []
+
+    def measuring(potentials, words, *rest):
+        sizes.append(len(words) * potentials.shape[1])
+        return forward_backward(potentials, words, *rest)
+
+    with mock.patch.object(crf, "forward_backward", measuring):
+        model = fit_language_model(documents(spark, rows, LABELLED))
+    assert max(sizes) < 1.01 * crf.BATCH_CELLS < len(rows) * 80 * len(syllables) / 2
+    results = identified(spark, model, [prose(rng, 30, own) for own in syllables.values()])
+    assert [lang for lang, *_ in results] == list(syllables)
+
+
 def test_empty_tables(spark, model):
     assert identified(spark, model, []) == []
     assert identified(spark, fit_language_model(documents(spark, [], LABELLED)), ["ka"]) == [("und", 0, [])]

@@ -3,12 +3,15 @@
 The cells form a tree that deepens with the data. Only the centroids of its first level are broadcast; those below
 are fitted on the executors, cell by cell, and stay in a table.
 
-Equal vectors are compared as one. A cell that is too large for a task is cut into blocks, and every pair of blocks
-is a *tile* of its own. A tile reports link counts and a spanning forest, never its pairs.
+Equal vectors are compared as one. Centroids that would link are merged, so a large group of near copies stays in one
+cell. The vectors within half the linking angle of its centroid are a *core*: they must all link with each other, and
+are counted instead of compared. A cell that is too large for a task is cut into blocks, and every pair of blocks is a
+*tile* of its own. A tile reports link counts and a spanning forest, never its pairs.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.buffers import ranges
 from patentloom.llm.components import component_of, connected_components
-from patentloom.llm.frames import bounded_sample, lottery
+from patentloom.llm.frames import bounded_sample, lottery, with_fields
 from patentloom.operators.joins import lookup
 from patentloom.session import releasing_shuffles, scratch_table
 
@@ -26,6 +29,10 @@ _PRODUCT_CELLS = 1 << 22
 # How many sampled vectors a centroid is fitted to: at least, and if the bound on the sample allows.
 _MIN_SAMPLE_PER_CELL, _SAMPLE_PER_CELL = 8, 64
 _KMEANS_PASSES = 10
+# A core is narrowed by this much, far more than single precision can be wrong about a distance.
+_CORE_MARGIN = 1e-4
+
+_CELL = ("label", "width", "cell")
 
 
 def dedup_embeddings(
@@ -63,8 +70,8 @@ def dedup_embeddings(
         copies = linkable.groupBy("key", "label", "embedding")
         points = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("n"))
         points = scratch_table(points.withColumn("width", F.size("embedding")))
-        points = _with_cells(points, cell_rows, probes, sample_values, fanout)
-        found = scratch_table(_compare_within_cells(points, threshold, block_rows))
+        points = _with_cells(points, threshold, cell_rows, probes, sample_values, fanout)
+        found = scratch_table(_compare_within_cells(points, threshold, block_rows).union(_count_within_cores(points)))
         n_near = found.groupBy("key").agg(F.sum("n_links").alias("n_near"))
         counts = points.select("key", "node", "n").join(n_near, "key", "left")
         counts = counts.selectExpr("key", "node", "n - 1 + coalesce(n_near, 0) AS n_links")
@@ -75,10 +82,14 @@ def dedup_embeddings(
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def spherical_kmeans(directions: np.ndarray, n_cells: int) -> np.ndarray:
-    """Unit centroids of unit vectors that come in random order. A cell that runs empty keeps its centroid."""
-    centroids = directions[:n_cells].copy()
+def spherical_kmeans(directions: np.ndarray, n_cells: int, merge_at: float = math.inf) -> np.ndarray:
+    """Up to ``n_cells`` unit centroids of unit vectors that come in random order.
+
+    A centroid gives way to an earlier one with which it has a cosine of ``merge_at``. An empty cell keeps its own.
+    """
+    centroids = directions[:n_cells]
     for _ in range(_KMEANS_PASSES):
+        centroids = centroids[~np.tril(centroids @ centroids.T >= merge_at, -1).any(axis=1)]
         sums = np.zeros_like(centroids)
         np.add.at(sums, _nearest(directions, centroids, 1)[:, 0], directions)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -125,34 +136,70 @@ def _nearest(directions: np.ndarray, centroids: np.ndarray, n: int) -> np.ndarra
     return nearest
 
 
-def _with_cells(points: DataFrame, cell_rows: int, probes: int, sample_values: int, fanout: int) -> DataFrame:
-    """The points with their nearest ``cells`` on the last level of the tree. All get the same number of them."""
+class _Tree(NamedTuple):
+    """What all levels of cells have in common. A cell should get about ``load`` points, counting all probes."""
+
+    width: int
+    threshold: float
+    probes: int
+    load: int
+    sample_rows: int
+    fanout: int
+
+    def fit(self, sample: pa.Table, n_cells: int) -> np.ndarray:
+        return spherical_kmeans(_directions(sample.sort_by("key")["embedding"], self.width), n_cells, self.threshold)
+
+    def probe(self, vectors: pa.Array | pa.ChunkedArray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's nearest centroids, the nearest first, and its cosine distances from them."""
+        directions = _directions(vectors, self.width)
+        cells = _nearest(directions, centroids, min(self.probes, len(centroids)))
+        return cells, 1 - np.column_stack([np.einsum("ij,ij->i", directions, centroids[cell]) for cell in cells.T])
+
+
+def _with_cells(
+    points: DataFrame, threshold: float, cell_rows: int, probes: int, sample_values: int, fanout: int
+) -> DataFrame:
+    """The points with their nearest ``cells`` on the last level, equally many for all, and their ``core``, if any."""
     largest = points.groupBy("label", "width").count().select(F.max(F.struct("count", "width"))).first()[0]
     if largest is None:
-        return points.withColumn("cells", F.array(F.lit(0)))
+        return points.withColumns({"cells": F.array(F.lit(0)), "core": F.lit(0)})
     n_rows, width = largest
     n_cells, sample_rows = math.ceil(n_rows / cell_rows), max(sample_values // width, 2)
     fanout = max(min(fanout, sample_rows // _MIN_SAMPLE_PER_CELL), 2)
+    tree = _Tree(width, threshold, probes, probes * cell_rows, sample_rows, fanout)
 
-    n_first = min(n_cells, fanout)
+    reach = min(n_cells, fanout)
     of_width = points.where(F.col("width") == width).select("key", "embedding")
-    sample = bounded_sample(of_width, "key", min(sample_rows, _SAMPLE_PER_CELL * n_first)).toArrow()
-    centroids = spherical_kmeans(_directions(sample.sort_by("key")["embedding"], width), n_first)
-    probes = min(probes, len(centroids))
-    points = scratch_table(points.withColumn("cells", _cell_finder(points, centroids, probes)("embedding")))
-    reach = fanout
+    centroids = tree.fit(bounded_sample(of_width, "key", min(sample_rows, _SAMPLE_PER_CELL * reach)).toArrow(), reach)
+    tree = tree._replace(probes=min(probes, len(centroids)))
+    points = scratch_table(_first_level(points, tree, centroids))
     while reach < n_cells:
-        points = scratch_table(_next_level(points, width, probes, probes * cell_rows, sample_rows, fanout))
-        reach *= fanout
-    return points
+        points, reach = scratch_table(_next_level(points, tree)), reach * fanout
+    radius = 1 - math.sqrt((1 + threshold) / 2) - _CORE_MARGIN
+    cores = F.filter("cells", lambda _, place: F.get("distances", place) < radius)
+    return points.withColumn("core", F.when(F.col("width") == width, F.array_min(cores))).drop("distances")
+
+
+def _first_level(points: DataFrame, tree: _Tree, centroids: np.ndarray) -> DataFrame:
+    """The points with their nearest ``cells``, and their ``distances`` from those centroids."""
+    shared = points.sparkSession.sparkContext.broadcast(centroids)
+
+    @F.arrow_udf("cells array<int>, distances array<float>")
+    def find_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            offsets = np.arange(len(vectors) + 1) * tree.probes
+            lists = [pa.ListArray.from_arrays(offsets, found.ravel()) for found in tree.probe(vectors, shared.value)]
+            yield pa.StructArray.from_arrays(lists, ["cells", "distances"])
+
+    return with_fields(points, find_cells("embedding"))
 
 
-def _next_level(points: DataFrame, width: int, probes: int, load: int, sample_rows: int, fanout: int) -> DataFrame:
-    """Split every cell into children of about ``load`` points, and move each point to the nearest of its cells'."""
+def _next_level(points: DataFrame, tree: _Tree) -> DataFrame:
+    """Split every cell as often as its size asks, and move each point to the nearest children of its cells."""
     placed = points.select("key", "embedding", "label", "width", F.explode("cells").alias("cell"))
     placed = placed.select("key", "embedding", F.xxhash64("label", "width", "cell").alias("parent"))
-    n_children = F.least(F.ceil(F.col("count") / load), F.lit(fanout))
-    n_sampled = F.least(n_children * _SAMPLE_PER_CELL, F.lit(sample_rows))
+    n_children = F.least(F.ceil(F.col("count") / tree.load), F.lit(tree.fanout))
+    n_sampled = F.least(n_children * _SAMPLE_PER_CELL, F.lit(tree.sample_rows))
     parents = placed.groupBy("parent").count()
     parents = parents.select("parent", n_children.alias("n_children"), F.ceil(F.col("count") / n_sampled).alias("n"))
     # A cell is dealt into ``n`` random blocks of the size of a sample. The first is the sample; each is a task.
@@ -160,17 +207,13 @@ def _next_level(points: DataFrame, width: int, probes: int, load: int, sample_ro
     placed = placed.withColumn("block", F.floor(lottery("key", "parent") * F.col("n")))
 
     def fit(sample: pa.Table) -> pa.Table:
-        directions = _directions(sample.sort_by("key")["embedding"], width)
-        centroids = spherical_kmeans(directions, sample["n_children"][0].as_py())
+        centroids = tree.fit(sample, sample["n_children"][0].as_py())
         return sample.select(["parent", "n"])[:1].append_column("centroids", pa.array([centroids.tobytes()]))
 
     def choose(block: pa.Table, fitted: pa.Table) -> pa.Table:
         # A cell whose sample came out empty stays whole.
-        packed = fitted["centroids"][0].as_py() if len(fitted) else bytes(4 * width)
-        centroids = np.frombuffer(packed, np.float32).reshape(-1, width)
-        directions = _directions(block["embedding"], width)
-        children = _nearest(directions, centroids, min(probes, len(centroids)))
-        distances = 1 - np.einsum("ij,ikj->ik", directions, centroids[children])
+        packed = fitted["centroids"][0].as_py() if len(fitted) else bytes(4 * tree.width)
+        children, distances = tree.probe(block["embedding"], np.frombuffer(packed, np.float32).reshape(-1, tree.width))
         chosen = block.select(["key", "parent"]).take(np.repeat(np.arange(len(block)), children.shape[1]))
         return chosen.append_column("child", [children.ravel()]).append_column("distance", [distances.ravel()])
 
@@ -179,38 +222,47 @@ def _next_level(points: DataFrame, width: int, probes: int, load: int, sample_ro
     blocks = placed.groupBy("parent", "block").cogroup(fitted.groupBy("parent", "block"))
     offers = blocks.applyInArrow(choose, "key binary, parent long, child int, distance float")
     ranked = F.sort_array(F.collect_list(F.struct("distance", F.xxhash64("parent", "child").alias("cell"))))
-    nearest = offers.groupBy("key").agg(F.slice(ranked["cell"], 1, probes).alias("cells"))
-    return points.drop("cells").join(nearest, "key")
+    nearest = offers.groupBy("key").agg(F.slice(ranked, 1, tree.probes).alias("best"))
+    nearest = nearest.selectExpr("key", "best.cell AS cells", "best.distance AS distances")
+    return points.drop("cells", "distances").join(nearest, "key")
 
 
-def _cell_finder(points: DataFrame, centroids: np.ndarray, probes: int):
-    shared, width = points.sparkSession.sparkContext.broadcast(centroids), centroids.shape[1]
+def _count_within_cores(points: DataFrame) -> DataFrame:
+    """For each point of a core: how many rows of the core it links with, and the core's ``root``."""
+    members = points.where("core IS NOT NULL")
+    cores = members.groupBy("label", "core").agg(F.sum("n").alias("total"), F.min("node").alias("root"))
+    return lookup(members, cores, ["label", "core"]).selectExpr("key", "node", "total - n AS n_links", "root")
 
-    @F.arrow_udf("array<int>")
-    def find_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            cells = _nearest(_directions(vectors, width), shared.value, probes)
-            yield pa.ListArray.from_arrays(np.arange(len(cells) + 1) * probes, cells.ravel())
 
-    return find_cells
+def _tiles(points: DataFrame, block_rows: int) -> DataFrame:
+    """A row for each point and each tile that it is in, named by its cell and the blocks ``low`` and ``high``.
+
+    A cell's largest core, if it fills a block, has the *inner* blocks to itself. These meet only the outer ones.
+    """
+    placed = points.withColumn("cell", F.explode("cells"))
+    main = F.max(F.when(F.isnotnull("core") & (F.col("count") >= block_rows), F.struct("count", "core")))
+    in_main = F.coalesce(main["count"], F.lit(0))
+    sizes = placed.groupBy(*_CELL, "core").count().groupBy(*_CELL).agg(
+        main["core"].alias("main"),
+        F.ceil(in_main / block_rows).alias("n_inner"),
+        F.ceil((F.sum("count") - in_main) / block_rows).alias("n_outer"),
+    )
+    block = "if(core = main, n_outer + pmod(xxhash64(key), n_inner), pmod(xxhash64(key), n_outer)) AS block"
+    return (
+        lookup(placed, sizes.where("n_outer > 0"), _CELL, "inner")
+        .selectExpr("*", block, "explode(sequence(0, n_outer + if(core = main, 0, n_inner) - 1)) AS other")
+        .selectExpr(*placed.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
+    )
 
 
 def _compare_within_cells(points: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """For each tile, the points that have links there: how many rows they link with, and their group's ``root``."""
-    cell = ["label", "width", "cell"]
-    placed = points.withColumn("cell", F.explode("cells"))
-    sizes = placed.groupBy(*cell).count().where("count > 1")
-    sizes = sizes.select(*cell, F.ceil(F.col("count") / block_rows).alias("n_blocks"))
-    tiled = (
-        lookup(placed, sizes, cell, "inner")
-        .selectExpr("*", "pmod(xxhash64(key), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other")
-        .selectExpr("* EXCEPT (n_blocks, other)", "least(block, other) AS low", "greatest(block, other) AS high")
-    )
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
-    return tiled.groupBy(*cell, "low", "high").applyInArrow(compare, "key binary, node long, n_links long, root long")
+    tiles = _tiles(points, block_rows).groupBy(*_CELL, "low", "high")
+    return tiles.applyInArrow(compare, "key binary, node long, n_links long, root long")
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -222,9 +274,10 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     pairs = np.nonzero(np.triu(linked, 1) if low == high else linked)
     left, right = left[pairs[0]], right[pairs[1]]
 
-    # A pair that shares several cells counts only in the first of them.
+    # A pair counts in its core if it shares one, or else in the first cell that it shares.
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    met_before, right_cells = np.zeros(len(left), bool), cells[right]
+    cores = tile["core"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    met_before, right_cells = (cores[left] >= 0) & (cores[left] == cores[right]), cells[right]
     for own in cells[left].T:
         met_before |= (own < cell) & (right_cells == own[:, None]).any(axis=1)
     left, right = left[~met_before], right[~met_before]

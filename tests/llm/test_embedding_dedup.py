@@ -46,6 +46,12 @@ def test_centroids_settle_on_the_directions_of_clusters():
     np.testing.assert_allclose(spherical_kmeans(points, 2), np.eye(2), atol=1e-12)
 
 
+def test_a_dense_group_gets_one_centroid_however_many_start_in_it():
+    vectors = np.array([vector for _, vector, _ in families([2000], 64, 0.1)])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [len(spherical_kmeans(vectors, 30, merge_at)) for merge_at in (math.inf, 0.98)] == [30, 1]
+
+
 def test_links_in_split_cells_are_counted_once_and_equal_all_pairs(cluster):
     rows = families([150, *[3] * 40, *[1] * 60], 16, 0.14)
     rows += [(1000 + n, *rows[n % 3][1:]) for n in range(160)]
@@ -73,6 +79,20 @@ def test_cells_stay_small_when_one_level_cannot_hold_them_all(cluster, fanout):
     assert cells.selectExpr("sum(count)", "sum(count * count) / sum(count) < 2 * 3 * 16").first() == (3 * 5000, True)
 
 
+@pytest.mark.parametrize(
+    ("noise", "fanout", "tiles_per_row"),
+    [(0.05, 1024, 5), (0.05, 8, 5), (0.1, 1024, 10)],
+    ids=["all in the core", "on the second level", "half in the core"],
+)
+def test_near_copies_that_are_a_third_of_all_rows_lose_no_link(spark, noise, fanout, tiles_per_row):
+    rows = families([1500, *[1] * 3000], 64, noise)
+    with mock.patch.object(module, "_tiles", wraps=module._tiles) as tiles:
+        options = {"cell_rows": 64, "block_rows": 256, "fanout": fanout}
+        groups = dedup_embeddings(documents(spark, rows, SCHEMA), within="label", **options)
+    assert rows_of(groups) == by_all_pairs(rows)
+    assert module._tiles(*tiles.call_args.args).count() < tiles_per_row * len(rows)
+
+
 @pytest.mark.parametrize("options", [{}, {"cell_rows": 1, "fanout": 4}], ids=["one level", "two levels"])
 def test_odd_vectors_link_with_nothing_and_extreme_ones_like_any_other(spark, options):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]

@@ -21,6 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Expected copies are summed as whole numbers of this many parts, so that no sum depends on the order of adding.
 _PARTS = 1 << 22
+_COPIES_PER_RUN = 1 << 14
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -64,13 +65,17 @@ def plan_mix(
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`plan_mix` takes it, numbered from 1 in ``copy_no``.
 
-    Rows that agree in id, source and text pool their copies.
+    Rows that agree in id, source and text pool their copies. A large pool is cut into runs for many tasks to write.
     """
-    key, copies = unused_name(docs, "_key"), unused_name(docs, "_copies")
+    key, copies, first = (unused_name(docs, name) for name in ("_key", "_copies", "_first"))
     plan = plan_mix(docs, weights, **options).where("copies > 0")
-    taken = plan.groupBy(F.struct("doc_id", "content").alias(key)).agg(F.sum("copies").cast("int").alias(copies))
+    taken = scratch_table(plan.groupBy(F.struct("doc_id", "content").alias(key)).agg(F.sum("copies").alias(copies)))
     keyed = one_per(docs.withColumn(key, F.struct("doc_id", _content().alias("content"))), key, ["doc_id"])
-    return keyed.join(taken, key).withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    runs = keyed.join(taken, key).withColumn(first, F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_RUN))))
+    if not taken.where(F.col(copies) > _COPIES_PER_RUN).isEmpty():
+        runs = runs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, first)
+    numbers = F.sequence(first, F.least(F.col(first) + _COPIES_PER_RUN - 1, copies))
+    return runs.withColumn("copy_no", F.explode(numbers)).drop(key, copies, first)
 
 
 def _content() -> Column:

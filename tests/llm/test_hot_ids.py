@@ -1,9 +1,12 @@
 """Corpora in which one id, or one text without an id, has a third of the rows."""
 
 import random
+from collections import Counter
+from unittest import mock
 
 import pytest
 
+from patentloom.llm import mixing
 from patentloom.llm.census import deal_into_shards
 from patentloom.llm.jaccard_join import jaccard_join
 from patentloom.llm.repeats import remove_repeats
@@ -43,3 +46,14 @@ def test_near_duplicate_groups_equal_brute_force(cluster, docs):
     expected = [(doc_id, len(brute_force.shingles(text, 5)), roots.get(doc_id)) for doc_id, text in expected]
     groups = jaccard_join(documents(cluster, docs), shard_bytes=SHARD_BYTES).groups
     assert in_order(map(tuple, groups.collect())) == in_order(expected)
+
+
+def test_the_pooled_copies_of_a_mix_are_written_by_several_tasks(cluster):
+    rows = [*[(None, "a", "same")] * 100, *[(doc_id, "a", "other") for doc_id in range(200)]]
+    docs = documents(cluster, rows, "doc_id long, source string, text string")
+    with mock.patch.object(mixing, "_COPIES_PER_RUN", 7):
+        mixed = mixing.mix_sources(docs, [1], total_share=2)
+    mixed = mixed.selectExpr("doc_id", "copy_no", "spark_partition_id() AS task").collect()
+    pooled = [row for row in mixed if row.doc_id is None]
+    assert len(mixed) == 600 and sorted(row.copy_no for row in pooled) == list(range(1, 201))
+    assert max(Counter(row.task for row in pooled).values()) < 120

@@ -7,6 +7,9 @@ Equal vectors are compared as one. Centroids that would link are merged, so a la
 cell. The vectors within half the linking angle of its centroid are a *core*: they must all link with each other, and
 are counted instead of compared. A cell that is too large for a task is cut into blocks, and every pair of blocks is a
 *tile* of its own. A tile reports link counts and a spanning forest, never its pairs.
+
+Labels are hashed into *pools*, each with cells of its own, so that many rare labels share tiles instead of making a
+tiny one for every vector.
 """
 
 import math
@@ -31,8 +34,10 @@ _MIN_SAMPLE_PER_CELL, _SAMPLE_PER_CELL = 8, 64
 _KMEANS_PASSES = 10
 # A core is narrowed by this much, far more than single precision can be wrong about a distance.
 _CORE_MARGIN = 1e-4
+# The average pool has this share of the vectors that the most frequent label has.
+_POOL_SHARE = 1 / 8
 
-_CELL = ("label", "width", "cell")
+_CELL = ("pool", "width", "cell")
 
 
 def dedup_embeddings(
@@ -63,7 +68,8 @@ def dedup_embeddings(
         raise ValueError("threshold must be from -1 to 1, all sizes positive, and fanout at least 2")
     label = F.col(within) if within else F.lit(0)
     usable = F.col("vec_id").isNotNull() & label.isNotNull() & _has_direction(F.col("embedding"))
-    rows = vectors.select(F.col("vec_id").cast("long"), label.alias("label"), "embedding", usable.alias("usable"))
+    named = F.xxhash64(label).alias("label"), usable.alias("usable")
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", *named)
     linkable = rows.where("usable").withColumn("key", _content_key("label", "embedding"))
 
     with releasing_shuffles(vectors.sparkSession):
@@ -159,11 +165,13 @@ class _Tree(NamedTuple):
 def _with_cells(
     points: DataFrame, threshold: float, cell_rows: int, probes: int, sample_values: int, fanout: int
 ) -> DataFrame:
-    """The points with their nearest ``cells`` on the last level, equally many for all, and their ``core``, if any."""
-    largest = points.groupBy("label", "width").count().select(F.max(F.struct("count", "width"))).first()[0]
+    """The points with their ``pool``, their equally many nearest ``cells`` on the last level, and any ``core``."""
+    sizes = points.groupBy("label", "width").count()
+    largest, total = sizes.select(F.max(F.struct("count", "width")), F.sum("count")).first()
     if largest is None:
-        return points.withColumns({"cells": F.array(F.lit(0)), "core": F.lit(0)})
+        return points.withColumns({"pool": F.lit(0), "cells": F.array(F.lit(0)), "core": F.lit(0)})
     n_rows, width = largest
+    points = points.withColumn("pool", F.pmod("label", F.lit(math.ceil(total / n_rows / _POOL_SHARE))))
     n_cells, sample_rows = math.ceil(n_rows / cell_rows), max(sample_values // width, 2)
     fanout = max(min(fanout, sample_rows // _MIN_SAMPLE_PER_CELL), 2)
     tree = _Tree(width, threshold, probes, probes * cell_rows, sample_rows, fanout)
@@ -196,8 +204,8 @@ def _first_level(points: DataFrame, tree: _Tree, centroids: np.ndarray) -> DataF
 
 def _next_level(points: DataFrame, tree: _Tree) -> DataFrame:
     """Split every cell as often as its size asks, and move each point to the nearest children of its cells."""
-    placed = points.select("key", "embedding", "label", "width", F.explode("cells").alias("cell"))
-    placed = placed.select("key", "embedding", F.xxhash64("label", "width", "cell").alias("parent"))
+    placed = points.withColumn("cell", F.explode("cells"))
+    placed = placed.select("key", "embedding", F.xxhash64(*_CELL).alias("parent"))
     n_children = F.least(F.ceil(F.col("count") / tree.load), F.lit(tree.fanout))
     n_sampled = F.least(n_children * _SAMPLE_PER_CELL, F.lit(tree.sample_rows))
     parents = placed.groupBy("parent").count()
@@ -271,6 +279,8 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     norms = np.linalg.norm(matrix, axis=1)
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     linked = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right]) >= threshold
+    labels = tile["label"].to_numpy()
+    linked &= labels[left, None] == labels[right]
     pairs = np.nonzero(np.triu(linked, 1) if low == high else linked)
     left, right = left[pairs[0]], right[pairs[1]]
 

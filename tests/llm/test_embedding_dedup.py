@@ -93,6 +93,15 @@ def test_near_copies_that_are_a_third_of_all_rows_lose_no_link(spark, noise, fan
     assert module._tiles(*tiles.call_args.args).count() < tiles_per_row * len(rows)
 
 
+def test_rare_labels_share_tiles_but_never_link_across(spark):
+    rows = families([300, *[6] * 450], 64, 0.05)
+    rows = [(vec_id, vector, n // 2 if n % 6 > 1 else -1) for n, (vec_id, vector, _) in enumerate(rows)]
+    with mock.patch.object(module, "_tiles", wraps=module._tiles) as tiles:
+        groups = dedup_embeddings(documents(spark, rows, SCHEMA), within="label", cell_rows=128)
+    assert rows_of(groups) == by_all_pairs(rows)
+    assert module._tiles(*tiles.call_args.args).select(*module._CELL, "low", "high").distinct().count() < len(rows) / 10
+
+
 @pytest.mark.parametrize("options", [{}, {"cell_rows": 1, "fanout": 4}], ids=["one level", "two levels"])
 def test_odd_vectors_link_with_nothing_and_extreme_ones_like_any_other(spark, options):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]

@@ -9,11 +9,13 @@ are counted instead of compared. A cell that is too large for a task is cut into
 *tile* of its own. A tile reports link counts and a spanning forest, never its pairs.
 
 Labels are hashed into *pools*, each with cells of its own, so that many rare labels share tiles instead of making a
-tiny one for every vector.
+tiny one for every vector. Cells are worked off in as many *waves* as a vector has cells, so that a shuffle holds only
+about one copy of the vectors.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from patentloom.llm.buffers import ranges
 from patentloom.llm.components import component_of, connected_components
 from patentloom.llm.frames import bounded_sample, lottery, with_fields
-from patentloom.operators.joins import lookup
+from patentloom.operators.joins import broadcast_if_small, lookup
 from patentloom.session import releasing_shuffles, scratch_table
 
 # The most similarities between vectors and centroids that are held at a time.
@@ -38,6 +40,7 @@ _CORE_MARGIN = 1e-4
 _POOL_SHARE = 1 / 8
 
 _CELL = ("pool", "width", "cell")
+_FOUND = "key binary, node long, n_links long, root long"
 
 
 def dedup_embeddings(
@@ -68,16 +71,13 @@ def dedup_embeddings(
         raise ValueError("threshold must be from -1 to 1, all sizes positive, and fanout at least 2")
     label = F.col(within) if within else F.lit(0)
     usable = F.col("vec_id").isNotNull() & label.isNotNull() & _has_direction(F.col("embedding"))
-    named = F.xxhash64(label).alias("label"), usable.alias("usable")
+    named = F.xxhash64(label).alias("label"), F.size("embedding").alias("width"), usable.alias("usable")
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", *named)
     linkable = rows.where("usable").withColumn("key", _content_key("label", "embedding"))
 
     with releasing_shuffles(vectors.sparkSession):
-        copies = linkable.groupBy("key", "label", "embedding")
-        points = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("n"))
-        points = scratch_table(points.withColumn("width", F.size("embedding")))
-        points = _with_cells(points, threshold, cell_rows, probes, sample_values, fanout)
-        found = scratch_table(_compare_within_cells(points, threshold, block_rows).union(_count_within_cores(points)))
+        points = _points_in_cells(linkable, threshold, cell_rows, probes, sample_values, fanout)
+        found = _compare_within_cells(points, threshold, block_rows, probes).union(_count_within_cores(points))
         n_near = found.groupBy("key").agg(F.sum("n_links").alias("n_near"))
         counts = points.select("key", "node", "n").join(n_near, "key", "left")
         counts = counts.selectExpr("key", "node", "n - 1 + coalesce(n_near, 0) AS n_links")
@@ -162,23 +162,29 @@ class _Tree(NamedTuple):
         return cells, 1 - np.column_stack([np.einsum("ij,ij->i", directions, centroids[cell]) for cell in cells.T])
 
 
-def _with_cells(
-    points: DataFrame, threshold: float, cell_rows: int, probes: int, sample_values: int, fanout: int
+def _points_in_cells(
+    rows: DataFrame, threshold: float, cell_rows: int, probes: int, sample_values: int, fanout: int
 ) -> DataFrame:
-    """The points with their ``pool``, their equally many nearest ``cells`` on the last level, and any ``core``."""
-    sizes = points.groupBy("label", "width").count()
-    largest, total = sizes.select(F.max(F.struct("count", "width")), F.sum("count")).first()
+    """A point for each ``n`` rows with equal vectors, named by the smallest of their ids, its ``node``.
+
+    It has a ``pool``, its nearest ``cells`` on the last level, equally many for all, and perhaps a ``core``.
+    """
+    points = rows.groupBy("key", "label", "width", "embedding").agg(F.expr("min(vec_id) node"), F.expr("count(*) n"))
+    sizes = rows.groupBy("label", "width").agg(F.count_distinct("key").alias("n"))
+    widths = sizes.groupBy("width").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+    largest, total = widths.select(F.max(F.struct("most", "width", "n")), F.sum("n")).first()
     if largest is None:
         return points.withColumns({"pool": F.lit(0), "cells": F.array(F.lit(0)), "core": F.lit(0)})
-    n_rows, width = largest
+    n_rows, width, n_of_width = largest
     points = points.withColumn("pool", F.pmod("label", F.lit(math.ceil(total / n_rows / _POOL_SHARE))))
     n_cells, sample_rows = math.ceil(n_rows / cell_rows), max(sample_values // width, 2)
     fanout = max(min(fanout, sample_rows // _MIN_SAMPLE_PER_CELL), 2)
     tree = _Tree(width, threshold, probes, probes * cell_rows, sample_rows, fanout)
 
     reach = min(n_cells, fanout)
-    of_width = points.where(F.col("width") == width).select("key", "embedding")
-    centroids = tree.fit(bounded_sample(of_width, "key", min(sample_rows, _SAMPLE_PER_CELL * reach)).toArrow(), reach)
+    of_width = rows.where(F.col("width") == width).select("key", "embedding").dropDuplicates(["key"])
+    sample = bounded_sample(of_width, "key", min(sample_rows, _SAMPLE_PER_CELL * reach), n_of_width)
+    centroids = tree.fit(sample.toArrow(), reach)
     tree = tree._replace(probes=min(probes, len(centroids)))
     points = scratch_table(_first_level(points, tree, centroids))
     while reach < n_cells:
@@ -202,6 +208,12 @@ def _first_level(points: DataFrame, tree: _Tree, centroids: np.ndarray) -> DataF
     return with_fields(points, find_cells("embedding"))
 
 
+def _in_waves(rows: DataFrame, key: Sequence[str], n_waves: int, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` to one share of the keys after the other. Each result is saved, which frees its shuffle files."""
+    wave = F.pmod(F.xxhash64(*key), F.lit(n_waves))
+    return reduce(DataFrame.union, [scratch_table(step(rows.where(wave == number))) for number in range(n_waves)])
+
+
 def _next_level(points: DataFrame, tree: _Tree) -> DataFrame:
     """Split every cell as often as its size asks, and move each point to the nearest children of its cells."""
     placed = points.withColumn("cell", F.explode("cells"))
@@ -211,7 +223,7 @@ def _next_level(points: DataFrame, tree: _Tree) -> DataFrame:
     parents = placed.groupBy("parent").count()
     parents = parents.select("parent", n_children.alias("n_children"), F.ceil(F.col("count") / n_sampled).alias("n"))
     # A cell is dealt into ``n`` random blocks of the size of a sample. The first is the sample; each is a task.
-    placed = lookup(placed, scratch_table(parents), "parent", "inner")
+    placed = lookup(placed, broadcast_if_small(scratch_table(parents)), "parent")
     placed = placed.withColumn("block", F.floor(lottery("key", "parent") * F.col("n")))
 
     def fit(sample: pa.Table) -> pa.Table:
@@ -225,10 +237,13 @@ def _next_level(points: DataFrame, tree: _Tree) -> DataFrame:
         chosen = block.select(["key", "parent"]).take(np.repeat(np.arange(len(block)), children.shape[1]))
         return chosen.append_column("child", [children.ravel()]).append_column("distance", [distances.ravel()])
 
-    fitted = placed.where("block = 0").groupBy("parent").applyInArrow(fit, "parent long, n long, centroids binary")
-    fitted = scratch_table(fitted).selectExpr("parent", "explode(sequence(0, n - 1)) AS block", "centroids")
-    blocks = placed.groupBy("parent", "block").cogroup(fitted.groupBy("parent", "block"))
-    offers = blocks.applyInArrow(choose, "key binary, parent long, child int, distance float")
+    def split(wave: DataFrame) -> DataFrame:
+        fitted = wave.where("block = 0").groupBy("parent").applyInArrow(fit, "parent long, n long, centroids binary")
+        fitted = scratch_table(fitted).selectExpr("parent", "explode(sequence(0, n - 1)) AS block", "centroids")
+        blocks = wave.groupBy("parent", "block").cogroup(fitted.groupBy("parent", "block"))
+        return blocks.applyInArrow(choose, "key binary, parent long, child int, distance float")
+
+    offers = _in_waves(placed, ["parent"], tree.probes, split)
     ranked = F.sort_array(F.collect_list(F.struct("distance", F.xxhash64("parent", "child").alias("cell"))))
     nearest = offers.groupBy("key").agg(F.slice(ranked, 1, tree.probes).alias("best"))
     nearest = nearest.selectExpr("key", "best.cell AS cells", "best.distance AS distances")
@@ -255,22 +270,24 @@ def _tiles(points: DataFrame, block_rows: int) -> DataFrame:
         F.ceil(in_main / block_rows).alias("n_inner"),
         F.ceil((F.sum("count") - in_main) / block_rows).alias("n_outer"),
     )
+    crowded = broadcast_if_small(scratch_table(sizes.where("n_inner > 0 OR n_outer > 1")))
     block = "if(core = main, n_outer + pmod(xxhash64(key), n_inner), pmod(xxhash64(key), n_outer)) AS block"
     return (
-        lookup(placed, sizes.where("n_outer > 0"), _CELL, "inner")
+        lookup(placed, crowded, _CELL)
+        .fillna({"n_inner": 0, "n_outer": 1})
+        .where("n_outer > 0")
         .selectExpr("*", block, "explode(sequence(0, n_outer + if(core = main, 0, n_inner) - 1)) AS other")
         .selectExpr(*placed.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
     )
 
 
-def _compare_within_cells(points: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _compare_within_cells(points: DataFrame, threshold: float, block_rows: int, n_waves: int) -> DataFrame:
     """For each tile, the points that have links there: how many rows they link with, and their group's ``root``."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, threshold)
+    def compare(wave: DataFrame) -> DataFrame:
+        return wave.groupBy(*_CELL, "low", "high").applyInArrow(lambda tile: _compare_tile(tile, threshold), _FOUND)
 
-    tiles = _tiles(points, block_rows).groupBy(*_CELL, "low", "high")
-    return tiles.applyInArrow(compare, "key binary, node long, n_links long, root long")
+    return _in_waves(_tiles(points, block_rows), _CELL, n_waves, compare)
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -36,9 +36,12 @@ def lottery(*key: ColumnLike) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*key), 11) / float(1 << 53)
 
 
-def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """The ``size`` rows with the lowest lottery numbers. They are thinned first, so that few reach the last task."""
-    share = (1.2 * size + 100) / max(rows.count(), 1)
+def bounded_sample(rows: DataFrame, key: str, size: int, n_rows: int | None = None) -> DataFrame:
+    """The ``size`` rows with the lowest lottery numbers. They are thinned first, so that few reach the last task.
+
+    That takes the number of rows, which are counted unless ``n_rows`` is given.
+    """
+    share = (1.2 * size + 100) / max(rows.count() if n_rows is None else n_rows, 1)
     return rows.where(lottery(key) < share).orderBy(lottery(key), *rows.columns).limit(size)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.decontamination import find_contamination
 from patentloom.llm.jaccard_join import drop_near_duplicates
-from patentloom.llm.jobs import MIN_QUALITY, MIX, learned_quality
+from patentloom.llm.jobs import MIN_QUALITY, MIX, learned_quality, read_documents
 from patentloom.llm.mixing import mix_sources
 from patentloom.llm.secret_scan import redact_secrets
 from patentloom.session import releasing_shuffles, scratch_table
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     with releasing_shuffles(spark):
         for _, stage in STAGES:
             docs = scratch_table(stage(spark, docs, sf_dir))

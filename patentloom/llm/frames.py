@@ -5,10 +5,28 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.columns import ColumnLike, as_column, let
 from patentloom.operators.ordering import Order, top_per
+from patentloom.session import scratch_table
 
 # Stretches of a text, counted from 0, with the end excluded.
 SPANS = "array<struct<start: int, end: int>>"
 
+# The largest table that is copied in order to spread it, and the least that is worth a task of its own.
+MAX_SPREAD_BYTES = 128 << 20
+_TASK_BYTES = 1 << 20
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """The rows of a stored table, in a form that several cores can read at once.
+
+    A small file is mostly one row group, which leaves all work on its texts to one task. A table of very few such
+    files is therefore saved anew, in one file per core. Any other table is returned as it is.
+    """
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES)
+    if size > MAX_SPREAD_BYTES or n_tasks < 2 * max(len(table.inputFiles()), 1):
+        return table
+    return scratch_table(table.repartition(n_tasks))
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``rows`` does not have."""

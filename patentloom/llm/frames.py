@@ -1,7 +1,14 @@
 """DataFrame helpers that the operators share."""
 
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from patentloom.functions.columns import ColumnLike, as_column, let
 from patentloom.operators.ordering import Order, top_per
@@ -13,6 +20,7 @@ SPANS = "array<struct<start: int, end: int>>"
 # The largest table that is copied in order to spread it, and the least that is worth a task of its own.
 MAX_SPREAD_BYTES = 128 << 20
 _TASK_BYTES = 1 << 20
+_BATCH_ROWS = 4096
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -80,3 +88,40 @@ def replace_spans(text: ColumnLike, spans: ColumnLike, replacement: str) -> Colu
     # At four bytes per code point, a part is found without scanning the text before it.
     replaced = let(F.encode(text, "UTF-32"), lambda wide: let(spans, lambda cuts: rebuilt(wide, cuts)))
     return F.when(F.size(spans) > 0, replaced).otherwise(text)
+
+
+def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream each partition's rows through ``step`` as tuples. They travel both ways in Arrow batches."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = step(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        while chunk := list(islice(results, _BATCH_ROWS)):
+            yield pa.record_batch([pa.array(*column) for column in zip(zip(*chunk), columns.types)], schema=columns)
+
+    return rows.mapInArrow(run, schema)
+
+
+def list_digests(pieces: DataFrame, key: Sequence[str], values: str) -> DataFrame:
+    """For each key, the ``sha256`` of its comma-joined ``values``: a rising list of numbers, given in pieces.
+
+    A list of one piece is hashed where it lies. SHA-256 cannot be split, so the pieces of a longer one are streamed
+    through it in order, and never held together.
+    """
+    text = F.array_join(F.col(values).cast("array<string>"), ",")
+    pieces = pieces.select(*key, F.get(values, 0).alias("first"), text.alias("text"))
+    long_keys = scratch_table(pieces.groupBy(*key).count().where("count > 1").drop("count"))
+    digest = F.sha2("text", 256).alias("sha256")
+    if long_keys.isEmpty():
+        return pieces.select(*key, digest)
+
+    def stream(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for name, listed in groupby(rows, lambda row: row[:-1]):
+            state = hashlib.sha256(next(listed)[-1].encode())
+            for row in listed:
+                state.update(f",{row[-1]}".encode())
+            yield *name, state.hexdigest()
+
+    whole = pieces.join(long_keys, list(key), "left_anti").select(*key, digest)
+    cut = pieces.join(long_keys, list(key), "left_semi").repartition(*key).sortWithinPartitions(*key, "first")
+    return whole.union(map_rows(cut.drop("first"), stream, whole.schema.toDDL()))

@@ -1,6 +1,7 @@
 """Slow and plain statements of what the corpus operators compute, on lists of (id, text)."""
 
 import itertools
+import hashlib
 import re
 import string
 from collections import defaultdict
@@ -108,3 +109,33 @@ def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= least
     ]
     return sorted(found, key=lambda secret: secret[1])
+
+
+def ordered_turns(rows: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """The roles and texts of every conversation, from rows of conv_id, turn, role and text."""
+    conversations = defaultdict(list)
+    named = [(conv_id, turn is not None, turn or 0, role or "", text or "") for conv_id, turn, role, text in rows]
+    for conv_id, _, _, role, text in sorted(row for row in named if row[0] is not None):
+        conversations[conv_id].append((role, text))
+    return dict(conversations)
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The rows of the trie's report, from a trie in memory."""
+    members, ends, children, above = defaultdict(list), defaultdict(list), defaultdict(dict), {0: (None, 0, 0)}
+    for conv_id, turns in sorted(conversations.items()):
+        members[node := 0].append(conv_id)
+        for depth, turn in enumerate(turns, 1):
+            child = children[node].setdefault(turn, len(above))
+            above[child] = node, depth, len(turn[1])
+            members[node := child].append(conv_id)
+        ends[node].append(str(conv_id))
+    rows, leaves, saved = [], {}, {}
+    for node in sorted(members, reverse=True):
+        (parent, depth, size), below, n = above[node], children[node].values(), len(members[node])
+        leaves[node] = sum(leaves[child] for child in below) or 1
+        saved[node] = sum(saved[child] for child in below) + (n - 1) * size
+        digest = hashlib.sha256(",".join(ends[node]).encode()).hexdigest()
+        names = members[node][0], depth, None if parent is None else members[parent][0]
+        rows.append((*names, n, len(below), leaves[node], saved[node], digest, len(ends[node])))
+    return sorted(rows, key=lambda row: row[:2])

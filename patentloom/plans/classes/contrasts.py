@@ -3,6 +3,8 @@
 A patent counts if the given name of at least one of its inventors points to a sex.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,14 +51,14 @@ def class_files_to_contrast(
     """Load class files into a saved ``patent_classes``, and give its classes' sizes and their sex contrast.
 
     The files are the landed ``class_tsv`` files, or those in ``folder``, each named after its table or in a subfolder
-    that is. Every run adds the files that are new. With ``out_dir`` as their first data folder, all other class
-    analyses read the loaded table too.
+    that is. Every run adds the files that are new in name or in content. With ``out_dir`` as their first data folder,
+    all other class analyses read the loaded table too.
     """
     tables, output = Tables(spark, data_dir), OutputFolder(spark, out_dir, overwrite)
     if folder is None:
-        load_class_files(landed_delimited(tables.landed("class_tsv"), BACKSLASHED), output)
+        load_class_files(partial(landed_delimited, tables.landed("class_tsv"), BACKSLASHED), output)
     else:
-        load_class_files(read_delimited(spark, folder, BACKSLASHED), output)
+        load_class_files(partial(read_delimited, spark, folder, BACKSLASHED), output)
     tables = Tables(spark, [output.path, *tables.folders])
     classes = tables["patent_classes"].groupBy("scheme", "class_id")
     sizes = classes.agg(F.expr("count(*) AS n_assignments"), F.expr("count_if(sequence_no = 0) AS n_primary"))

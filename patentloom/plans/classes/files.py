@@ -1,5 +1,7 @@
 """Class assignments from tab-separated files, in which a table's name and header tell the class column."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from patentloom.sources.store import OutputFolder
 
 # The classification scheme that each class column belongs to.
 SCHEMES = {"field_id": "wipo", "group_id": "cpc", "section": "ipc", "subcategory_id": "nber", "mainclass_id": "uspc"}
+FILE_IDENTITY = ("file_name", "fingerprint")
 
 _REFUSAL = """CASE
     WHEN header IS NULL THEN 'no content'
@@ -32,24 +35,25 @@ def read_class_files(source: Delimited) -> tuple[DataFrame, DataFrame]:
         }
     )
     problem = field_problems({}, {}).when(F.isnull("patent_id") | F.isnull("class_id"), "empty patent_id or class")
-    columns = ["table_name", "file_name", "class_column", "patent_id", "class_id", "sequence"]
+    columns = ["table_name", *FILE_IDENTITY, "class_column", "patent_id", "class_id", "sequence"]
     records = records.withColumn("problem", problem)
     records = checkpoint(records.selectExpr(*columns, "problem", "if(problem IS NULL, NULL, record) AS record"))
     header = F.array_join("header", "\t").alias("record")
-    refused = files.select("table_name", "file_name", F.expr(_REFUSAL).alias("problem"), header)
+    refused = files.select("table_name", *FILE_IDENTITY, F.expr(_REFUSAL).alias("problem"), header)
     problems = refused.union(records.select(*refused.columns)).where("problem IS NOT NULL")
     return records.where("problem IS NULL").select(*columns), problems
 
 
-def load_class_files(source: Delimited, output: OutputFolder) -> None:
+def load_class_files(open_files: Callable[..., Delimited], output: OutputFolder) -> None:
     """Add the assignments of the files that it lacks to the saved table ``patent_classes``.
 
-    Refused files and dropped records are listed in ``patent_classes_quarantine``.
+    ``open_files`` takes the choice of files to read. A file is known by its name and the fingerprint of its content,
+    because every release names its files after their tables: another file of a known name is added, and the same
+    one is not. Refused files and dropped records are listed in ``patent_classes_quarantine``.
     """
     store, quarantine = output.table("patent_classes"), output.table("patent_classes_quarantine")
-    if store.exists() and not output.overwrite:
-        new = checkpoint(store.unseen(source.files.select("file_name"), "file_name"))
-        source = Delimited(*(lookup(part, broadcast_if_small(new), "file_name", "left_semi") for part in source))
+    is_fresh = output.overwrite or not store.exists()
+    source = open_files(choose=None if is_fresh else lambda files: store.unseen(files, FILE_IDENTITY))
     assignments, problems = read_class_files(source)
     rows = assignments.select(
         "patent_id",
@@ -57,10 +61,10 @@ def load_class_files(source: Delimited, output: OutputFolder) -> None:
         "class_id",
         F.lit(None).cast("string").alias("subclass_id"),
         F.col("sequence").try_cast("int").alias("sequence_no"),
-        "file_name",
+        *FILE_IDENTITY,
     )
     if output.overwrite:
         side_by_side(output.spark, lambda: quarantine.replace(problems), lambda: store.replace(rows))
     else:
-        quarantine.rewrite(source.files.select("file_name"), problems)
+        quarantine.rewrite(source.files.select(*FILE_IDENTITY), problems)
         store.append(rows)

@@ -1,7 +1,7 @@
 """Bulk releases: typed and partitioned datasets, and refreshing a stored table from a newer release."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from patentloom.operators.partitioning import (
     distinct_counts,
 )
 from patentloom.session import checkpoint, scratch_table
-from patentloom.sources.delimited import QUOTED, landed_delimited, read_delimited, type_records
+from patentloom.sources.delimited import QUOTED, Delimited, landed_delimited, read_delimited, type_records
 from patentloom.sources.schemas import BULK_HEADINGS, BULK_LAYOUTS
 from patentloom.sources.store import OutputFolder, SavedTable
 from patentloom.sources.tables import Tables, read_table
@@ -48,22 +48,27 @@ def bulk_table_ingest(
     layout: Mapping[str, str] | None = None,
     release: str | None = None,
     paths: Names | None = None,
-    multi_line: bool | None = None,
+    range_bytes: int | None = None,
     partition: Partitioning | None = None,
     file_format: str = "parquet",
     save_as: str | None = None,
     out_dir: str | None = None,
     overwrite: bool = False,
+    refresh: bool = False,
 ) -> DataFrame:
     """Turn a tab-separated bulk release into a typed, partitioned dataset, and set its bad records aside.
 
     By default all landed ``bulk_tsv`` files are read as the patent table. ``table`` picks the files whose request key
-    is that name, or is ``release`` (say, the table's pre-grant version); ``paths`` reads files on disk instead. The
-    columns are those of the known table, or of a ``layout`` that maps names to types, and go by each file's header.
+    is that name, or is ``release`` (say, the table's pre-grant version); ``paths`` reads files on disk instead, in
+    ranges of ``range_bytes``. The columns are those of the known table, or of a ``layout`` that maps names to types,
+    and go by each file's header.
 
     Unless ``partition`` is given, the column with nearest to 20 distinct values is used. With ``save_as`` set to the
     name of an input table, such as ``patent_inventors``, the analyses can read the dataset from ``out_dir``. It is
     returned as read back, with each record's ``file_name`` and with the ``partition_column``.
+
+    A complete dataset is reused. With ``refresh`` it is reused only if a refresh built it from files with the same
+    names and content, so that a scheduled run rebuilds it just when the release has changed.
     """
     table, release = table or "patent", release or table
     if not (layout := layout or BULK_LAYOUTS.get(table)):
@@ -71,17 +76,22 @@ def bulk_table_ingest(
     output = OutputFolder(spark, out_dir, overwrite)
     name = save_as or release or table
     dataset = output.table(name)
-    if overwrite or not dataset.exists():
+
+    @cache
+    def source() -> Delimited:
         if paths is not None:
-            source = read_delimited(spark, paths, QUOTED, multi_line)
-        else:
-            files = Tables(spark, data_dir).landed("bulk_tsv")
-            source = landed_delimited(files.where(F.col("request_key") == release) if release else files, QUOTED)
-        records = type_records(source.records, layout, BULK_HEADINGS.get(table))
+            return read_delimited(spark, paths, QUOTED, range_bytes=range_bytes)
+        files = Tables(spark, data_dir).landed("bulk_tsv")
+        return landed_delimited(files.where(F.col("request_key") == release) if release else files, QUOTED)
+
+    # The fingerprint is saved in the dataset's own schema, so that no stop can leave the two at odds.
+    origin = {"fingerprint": source().fingerprint()} if refresh else {}
+    if overwrite or not dataset.exists() or (refresh and dataset.schema()["file_name"].metadata != origin):
+        records = type_records(source().records, layout, BULK_HEADINGS.get(table))
         good = quarantine_bad_records(records, output.table(f"{name}_quarantine")).select(*layout, "file_name")
         if partition is None:
             partition = choose_partition_column(good.drop("file_name"))
-        save_dataset(good, output, name, partition, file_format)
+        save_dataset(good.withMetadata("file_name", origin), output, name, partition, file_format)
     return dataset.read().withColumn("partition_column", F.lit(",".join(dataset.partition_columns())))
 
 

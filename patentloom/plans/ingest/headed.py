@@ -29,8 +29,6 @@ from patentloom.sources.store import OutputFolder, SavedTable, request_hash
 from patentloom.sources.tables import Tables
 
 LANDED_DIALECTS = {"bulk_tsv": QUOTED, "class_tsv": BACKSLASHED}
-# More tables in one run, or columns in one table, than this are taken for a mistake in the input.
-MAX_NAMES = 2000
 
 # Only numbers that read back as the same text, so that ids keep their leading zeros.
 _WHOLE_NUMBER = r"\A(?:0|-?[1-9][0-9]{0,17})\z"
@@ -52,17 +50,19 @@ def bulk_header_ingest(
     types: Mapping[str, str] | None = None,
     partition: Partitioning | None = None,
     file_format: str = "parquet",
+    max_names: int = 2000,
     out_dir: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Ingest any tab-separated table by its own header into a typed, partitioned dataset, and list its cells.
 
     By default every table of the landed ``bulk_tsv`` and ``class_tsv`` files is ingested; ``table`` picks one. With
-    ``paths``, that table's files are read from disk, in the ``quoted`` or the ``backslashed`` dialect.
+    ``paths``, that table's files are read from disk, in the ``quoted``, ``backslashed`` or ``commas`` dialect.
 
     A table has the columns of all its files. A column is a ``bigint`` or a ``date`` if all its values are, unless
     ``types`` says otherwise. Unless ``partition`` is given, the column with nearest to 20 distinct values is used.
     Datasets are saved as ``datasets/<table>``, and refused files and bad records as ``quarantines/<table>``.
+    More than ``max_names`` tables in one run, or columns in one table, are taken for a mistake in the input.
     """
     if dialect not in DIALECTS:
         raise ValueError(f"unknown dialect {dialect!r}; known dialects are {list(DIALECTS)}")
@@ -75,7 +75,7 @@ def bulk_header_ingest(
         dataset = output.table(f"datasets/{folder}")
         if overwrite or not dataset.exists():
             source = _landed_table(tables, name) if paths is None else read_delimited(spark, paths, DIALECTS[dialect])
-            rows = _typed_rows(source, types or {}, output.table(f"quarantines/{folder}"))
+            rows = _typed_rows(source, types or {}, output.table(f"quarantines/{folder}"), max_names)
             own = rows.drop("file_name", "record_no")
             columns = choose_partition_column(own) if partition is None and own.columns else partition or ()
             save_dataset(rows, output, f"datasets/{folder}", columns, file_format)
@@ -83,16 +83,16 @@ def bulk_header_ingest(
 
     if table is None:
         landed = tables["landed_files"].where(F.col("file_kind").isin(*LANDED_DIALECTS))
-        names = _few(landed.select("request_key").distinct(), "tables")
+        names = _few(landed.select("request_key").distinct(), "tables", max_names)
     else:
         names = [table]
     nothing = spark.createDataFrame([], f"table_name string, file_name string, record_no int, {_CELL}").limit(0)
     return reduce(DataFrame.union, side_by_side(spark, *[partial(ingest, name) for name in names]), nothing)
 
 
-def _few(names: DataFrame, what: str) -> list[str]:
-    if len(rows := names.limit(MAX_NAMES + 1).collect()) > MAX_NAMES:
-        raise ValueError(f"the files name more than {MAX_NAMES} {what}")
+def _few(names: DataFrame, what: str, max_names: int) -> list[str]:
+    if len(rows := names.limit(max_names + 1).collect()) > max_names:
+        raise ValueError(f"the files name more than {max_names} {what}; if that is right, raise max_names")
     return [row[0] for row in rows]
 
 
@@ -116,11 +116,11 @@ def _column_names(headings: list[str]) -> dict[str, str]:
     return names
 
 
-def _typed_rows(source: Delimited, types: Mapping[str, str], quarantine: SavedTable) -> DataFrame:
+def _typed_rows(source: Delimited, types: Mapping[str, str], quarantine: SavedTable, max_names: int) -> DataFrame:
     """The good records with a typed column per heading, whose metadata has the heading. The rest is quarantined."""
     listed = source.files.where(f"{_REFUSAL} IS NULL").selectExpr("file_name", "posexplode(header) AS (place, heading)")
     first_seen = listed.groupBy("heading").agg(F.expr("min(struct(file_name, place)) AS seen"))
-    headings = _few(first_seen.sort("seen"), "columns")
+    headings = _few(first_seen.sort("seen"), "columns", max_names)
     if unknown := sorted(set(types) - set(headings)):
         raise ValueError(f"unknown columns {unknown}; the files have {headings}")
     texts = {heading: field_at(position_in_header(heading)) for heading in headings}

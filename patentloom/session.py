@@ -1,14 +1,19 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate data."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from patentloom.functions.columns import constant_list
 from patentloom.sources.files import locate
 
 MAX_SIDE_BY_SIDE = 16
@@ -26,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_releasing_lock, _releasing_blocks = threading.Lock(), Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -33,6 +40,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A further session with the settings of this one and some others, for a step that must not change the caller's."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def moved_to(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session. Files keep being split as the session that opened them says."""
+    nothing = [F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in df.schema]
+    return spark.range(0).select(*nothing).limit(0).union(df)
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of text and numbers in one partition. Unlike ``createDataFrame``, this starts no Python worker."""
+    columns = StructType.fromDDL(schema)
+    listed = constant_list([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -80,14 +108,19 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     space of all its steps together.
     """
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    if spark.conf.get(setting) == "true":
-        yield
-        return
-    spark.conf.set(setting, "true")
+    with _releasing_lock:
+        # The first block of a session turns the setting on and the last turns it off, unless the caller has it on.
+        if is_ours := _releasing_blocks[spark] > 0 or spark.conf.get(setting) != "true":
+            _releasing_blocks[spark] += 1
+            spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, "false")
+        with _releasing_lock:
+            _releasing_blocks[spark] -= is_ours
+            if _releasing_blocks[spark] == 0:
+                del _releasing_blocks[spark]
+                spark.conf.set(setting, not is_ours)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable) -> tuple:

@@ -1,146 +1,189 @@
-"""Tab-separated releases, both as landed pieces inside a table and as large files on disk."""
+"""Delimited text, both as landed pieces inside a table and as large files on disk. One grammar reads both."""
 
 import posixpath
-import re
-from collections import defaultdict
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patentloom.functions.columns import ColumnLike, Names, as_list
 from patentloom.functions.parsing import parse_as
-from patentloom.sources.files import first_line, locate, name_below
+from patentloom.session import checkpoint, literal_rows
+from patentloom.sources.files import locate, name_below
+from patentloom.sources.line_ranges import LineRules, RangedFiles
 
-_IN_QUOTES = r'"(?:[^"]++|"")*+"'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.rlike(rf"\A{_IN_QUOTES}\z"), inside).otherwise(field)
-
-
-def _unescape(field: Column) -> Column:
-    return F.when(field.contains("\\"), F.regexp_replace(field, r"(?s)\\(.)", "$1")).otherwise(field)
+Choice = Callable[[DataFrame], DataFrame]
 
 
 class Dialect(NamedTuple):
-    """How a file protects tabs and line breaks: the pattern of one field as written, and how to get its value.
+    """How a file protects separators and line breaks: the pattern of one field as written, and how to get its value.
 
-    ``open_end`` matches a line that may end inside a field. The patterns never backtrack, so they take linear time
-    and no stack, however long a field is.
+    ``line_rules`` state the same grammar line by line. The patterns never backtrack, so they take linear time and no
+    stack, however long a field is.
     """
 
+    separator: str
     field_pattern: str
     value_of: Callable[[Column], Column]
-    open_end: str
+    line_rules: LineRules
 
     @property
     def record_pattern(self) -> str:
-        return rf"(?s)(?!\z)({self.field_pattern}(?:\t{self.field_pattern})*+)(?:\r?\n|\z)"
+        return rf"(?s)(?!\z)({self.field_pattern}(?:[{self.separator}]{self.field_pattern})*+)(?:\r?\n|\z)"
 
-    def records(self, text: ColumnLike) -> Column:
+    def records(self, text: Column) -> Column:
         """The records of a file's text, header included."""
-        return F.regexp_extract_all(text, F.lit(self.record_pattern), 1)
+        return F.regexp_extract_all(_with_whole_line_end(text), F.lit(self.record_pattern), 1)
 
-    def header(self, text: ColumnLike) -> Column:
-        """The column names in a file's first record."""
-        return self.fields(F.regexp_extract(text, self.record_pattern, 1))
+    def first_record(self, text: Column) -> Column:
+        """A text's first record, without its line end."""
+        return F.regexp_extract(_with_whole_line_end(text), self.record_pattern, 1)
 
     def fields(self, record: ColumnLike) -> Column:
         """The values of a record's fields."""
-        written = F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(rf"(?s)\t({self.field_pattern})"), 1)
-        return F.transform(written, self.value_of)
+        field = F.lit(rf"(?s)[{self.separator}]({self.field_pattern})")
+        return F.transform(F.regexp_extract_all(F.concat(F.lit(self.separator), record), field, 1), self.value_of)
+
+
+def _with_whole_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.concat(text, F.lit("\n"))).otherwise(text)
+
+
+def quoted_dialect(separator: str) -> Dialect:
+    """Fields may stand in double quotes, within which a quote is doubled.
+
+    A quote that is not closed right before a separator or a line end is ordinary text, so it spoils no other record.
+    """
+    closed = rf'"{_QUOTED_TEXT}"(?=[{separator}]|\r?\z)'
+    left_open = rf'"{_QUOTED_TEXT}\z'
+    ends_open = rf"(?:(?!{left_open})(?>{closed}|[^{separator}]*+)[{separator}])*+{left_open}"
+
+    def unquote(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.rlike(rf'\A"{_QUOTED_TEXT}"\z'), inside).otherwise(field)
+
+    def has(line: Column, pattern: str) -> Column:
+        return line.contains('"') & line.rlike(rf"\A{pattern}")
 
+    rules = LineRules(
+        opens=lambda line: has(line, ends_open),
+        stays_open=lambda line: ~line.contains('"') | has(line, rf'{_QUOTED_TEXT}(?:\z|"[{separator}]{ends_open})'),
+        closes=lambda line: F.when(has(line, f'{_QUOTED_TEXT}"'), has(line, closed[1:])),
+    )
+    field = rf'(?>"{_QUOTED_TEXT}"(?=[{separator}]|\r?\n|\z)|(?:[^{separator}\r\n]++|\r(?!\n))*+)'
+    return Dialect(separator, field, unquote, rules)
 
-QUOTED = Dialect(rf"(?>{_IN_QUOTES}(?=\t|\r?\n|\z)|(?:[^\t\r\n]++|\r(?!\n))*+)", _unquote, r'(?:^|\t)"(?:[^"]++|"")*+$')
-BACKSLASHED = Dialect(r"(?:[^\\\t\r\n]++|\\.?|\r(?!\n))*+", _unescape, r"\\$")
-DIALECTS = {"quoted": QUOTED, "backslashed": BACKSLASHED}
+
+def _unescape(field: Column) -> Column:
+    return F.when(field.contains("\\"), F.regexp_replace(field, r"(?s)\\(.)", "$1")).otherwise(field)
+
+
+def _escapes_its_end(line: Column) -> Column:
+    return line.endswith("\\") & line.rlike(r"(?s)\A(?:[^\\]++|\\.)*+\\\z")
+
+
+QUOTED = quoted_dialect("\t")
+COMMAS = quoted_dialect(",")
+BACKSLASHED = Dialect(
+    "\t",
+    r"(?:[^\\\t\r\n]++|\\.?|\r(?!\n))*+",
+    _unescape,
+    LineRules(_escapes_its_end, _escapes_its_end, closes=lambda line: F.lit(True), may_end_open=True),
+)
+DIALECTS = {"quoted": QUOTED, "backslashed": BACKSLASHED, "commas": COMMAS}
 
 
 class Delimited(NamedTuple):
-    """Tab-separated files, each with a header of its own.
+    """Delimited files, each with a header of its own.
 
-    Both tables have ``file_name``, ``request_key`` and the names in the ``header``, null for a file without content.
-    ``records`` adds each ``record`` as written and its ``fields``. The records of one ``piece`` of a file follow one
-    another in a partition, and the pieces are numbered in rising order.
+    Both tables have ``file_name``, ``request_key``, a ``fingerprint`` of the file's content, and the names in the
+    ``header``, null for a file without content. ``records`` adds each ``record`` as written, its ``record_no`` from 1
+    and its ``fields``. The records of one ``piece`` of a file follow one another in a partition, and the pieces are
+    numbered in rising order.
     """
 
     files: DataFrame
     records: DataFrame
 
+    def fingerprint(self) -> str:
+        """A short text that changes when any file's name or content does."""
+        parts = F.count("*"), F.sum(F.xxhash64("file_name", "fingerprint").cast("decimal(38)"))
+        return self.files.select(F.concat_ws(":", *parts)).first()[0]
 
-def landed_delimited(files: DataFrame, dialect: Dialect) -> Delimited:
-    """Landed files. Their other columns stay, and ``record_no`` counts the records of each from 1."""
-    files = files.withColumn("header", dialect.header("file_text"))
-    records = files.select("*", F.posexplode(dialect.records("file_text")).alias("record_no", "record"))
+
+def landed_delimited(files: DataFrame, dialect: Dialect, choose: Choice | None = None) -> Delimited:
+    """Landed files, whose other columns stay. ``choose`` picks those that are wanted by name and fingerprint."""
+    text = F.col("file_text")
+    files = files.withColumn("fingerprint", F.coalesce(F.substring(F.sha2(text, 256), 1, 24), F.lit("")))
+    if choose:
+        files = checkpoint(choose(files))
+    files = files.withColumn("header", dialect.fields(dialect.first_record(text)))
+    records = files.select("*", F.posexplode(dialect.records(text)).alias("record_no", "record"))
     records = records.drop("file_text").where("record_no > 0")
     records = records.withColumns({"fields": dialect.fields("record"), "piece": F.lit(0)})
     return Delimited(files.drop("file_text"), records)
 
 
-def read_delimited(spark: SparkSession, paths: Names, dialect: Dialect, multi_line: bool | None = None) -> Delimited:
+def read_delimited(
+    spark: SparkSession, paths: Names, dialect: Dialect, choose: Choice | None = None, range_bytes: int | None = None
+) -> Delimited:
     """Files on disk, which may be compressed and of any size, or folders of them.
 
     A file is named by its path below the folder that holds them all, and its ``request_key`` is the first part of
-    that. Spark splits even a single file over the cluster, unless its fields hold line breaks: then one task has to
-    read it from the start. A first pass finds those files, unless ``multi_line`` says that all are such, or none.
+    that. Even a single file whose fields hold line breaks is split over the cluster, in ranges of ``range_bytes``,
+    and gives the records that it would give as a landed file. The files that ``choose`` leaves out are read only once,
+    for their fingerprints.
     """
     paths = list(map(str, as_list(paths)))
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    if not (found := {_plain_path(uri): uri for uri in lines.inputFiles()}):
+    ranged = RangedFiles(spark, paths, dialect.line_rules, range_bytes)
+    if not (found := [unquote(urlparse(uri).path) for uri in ranged.paths]):
         raise ValueError(f"no files in {paths}")
-    unsplittable = set(found) if multi_line else set()
-    if multi_line is None:
-        open_ended = lines.where(F.col("value").rlike(dialect.open_end)).select("_metadata.file_path").distinct()
-        unsplittable = {_plain_path(uri) for (uri,) in open_ended.collect()}
-
     given = [locate(spark, path)[1].toUri().getPath() for path in paths]
     root = posixpath.commonpath([*given, *map(posixpath.dirname, found)])
-    listed = [(path, posixpath.relpath(path, root), first_line(spark, unquote(uri))) for path, uri in found.items()]
-    files = spark.createDataFrame(listed, "path string, file_name string, line string")
-    files = files.withColumn("header", dialect.fields("line"))
-    alike = defaultdict(list)
-    for path, header in files.select("path", "header").collect():
-        alike[tuple(header), path in unsplittable].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(found[path])))
-    parts = (_read_alike(spark, names, root, dialect, *form) for form, names in alike.items())
-    request_key = F.substring_index("file_name", "/", 1).alias("request_key")
-    records = reduce(DataFrame.union, parts).select("*", request_key)
-    return Delimited(files.select("file_name", "header", request_key), records)
-
+    names = literal_rows(spark, zip(ranged.paths), "path string")
+    names = names.select(name_below(root, "path").alias("file_name"))
+    files = names.join(ranged.files.withColumn("file_name", name_below(root, "path")), "file_name", "left").select(
+        "path",
+        "file_name",
+        F.substring_index("file_name", "/", 1).alias("request_key"),
+        F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),
+        dialect.fields(_without_line_end(F.coalesce("header", F.lit("")), dialect)).alias("header"),
+    )
+    files = checkpoint(choose(files) if choose else files)
+    records = ranged.records(files.where("path IS NOT NULL"))
+    records = records.withColumn("record", _without_line_end(F.col("record"), dialect))
+    return Delimited(files.drop("path"), records.withColumn("fields", dialect.fields("record")))
+
+
+def _without_line_end(record: Column, dialect: Dialect) -> Column:
+    return F.when(record.endswith("\r"), dialect.first_record(record)).otherwise(record)
+
+
+def read_exported_csv(
+    spark: SparkSession, paths: Names, schema: str, missing: str = "NA", literal_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Read CSV from other tools, which write ``missing`` for null and may have further columns in any order.
 
-def _plain_path(uri: str) -> str:
-    return unquote(urlparse(uri).path)
+    The marker stays text in ``literal_columns``; name the country columns there, since NA is Namibia. Blank lines are
+    passed over, a short record ends in nulls, and a file that lacks a column is refused.
+    """
+    columns, (files, records) = StructType.fromDDL(schema), read_delimited(spark, paths, COMMAS)
+    names = F.transform("header", lambda name: F.lower(name))
+    lacking = F.array_except(F.lit([name.lower() for name in columns.names]), names)
+    if misfit := files.where((F.size(lacking) > 0) & (F.col("fingerprint") != "")).select("file_name", lacking).first():
+        raise ValueError(f"{misfit[0]} lacks the columns {misfit[1]}")
 
+    def typed(field):
+        text = field_at(position_in_header(field.name.lower()))
+        text = text if field.name in literal_columns else F.nullif(text, F.lit(missing))
+        return text.try_cast(field.dataType).alias(field.name)
 
-def _read_alike(
-    spark: SparkSession, paths: list[str], root: str, dialect: Dialect, header: tuple[str, ...], multi_line: bool
-) -> DataFrame:
-    """The records of files that have the same header."""
-    origin = [
-        name_below(root).alias("file_name"),
-        F.lit(list(header)).alias("header"),
-        F.col("_metadata.file_block_start").alias("piece"),
-    ]
-    if dialect is QUOTED:
-        names = [f"field_{index}" for index in range(len(header))]
-        schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
-        options = dict(header=True, escape='"', multiLine=multi_line, columnNameOfCorruptRecord="misfit")
-        return spark.read.csv(paths, schema, "\t", **options).select(
-            *origin,
-            F.coalesce("misfit", F.array_join(F.array(*names), "\t", "")).alias("record"),
-            F.when(F.isnull("misfit"), F.array(*names)).alias("fields"),
-        )
-    if multi_line:
-        numbered = F.posexplode(dialect.records("value")).alias("record_no", "record")
-        records = spark.read.text(paths, wholetext=True).select(*origin, numbered).where("record_no > 0")
-    else:
-        # With a noncharacter for a separator and no quotes, the CSV reader gives whole lines and skips the first.
-        records = spark.read.csv(paths, "record string", "\ufdd0", header=True, quote="").select(*origin, "record")
-    return records.drop("record_no").withColumn("fields", dialect.fields("record"))
+    return records.where("record != ''").withColumn("header", names).select(*map(typed, columns))
 
 
 def position_in_header(*names: str) -> Column:
@@ -182,4 +225,5 @@ def type_records(records: DataFrame, layout: Mapping[str, str], headings: Mappin
     problem = F.coalesce(*lacking, field_problems(texts, layout), F.when(texts[key].isNull(), f"no {key}"))
     values = {name: parse_as(texts[name], data_type) for name, data_type in layout.items()}
     checked = records.withColumns({**values, "problem": problem})
-    return checked.withColumn("record", F.expr("if(problem IS NULL, NULL, record)")).drop("fields", "header", "_at")
+    checked = checked.withColumn("record", F.expr("if(problem IS NULL, NULL, record)"))
+    return checked.drop("fields", "header", "_at", *{"fingerprint"} - set(layout))

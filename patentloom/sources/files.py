@@ -4,13 +4,13 @@ A format is named like a file extension, with the compression as a second part:
 ``csv.bz2``. Whatever :func:`write_files` writes, :func:`read_files` returns unchanged given the same schema.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType
 
-from patentloom.functions.columns import Names, as_list
+from patentloom.functions.columns import ColumnLike, Names, as_list
 from patentloom.functions.parsing import whole_number
 
 COLUMNAR_FORMATS = ("parquet", "parquet.gz", "parquet.zst", "orc", "orc.zst")
@@ -49,22 +49,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a text file, which may be compressed. The rest of the file is not read."""
-    file_system, location = locate(spark, path)
-    java = spark._jvm
-    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
-    stream = file_system.open(location)
-    try:
-        text = java.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-        return (java.java.io.BufferedReader(text).readLine() or "").removeprefix("\ufeff")
-    finally:
-        stream.close()
-
-
-def name_below(folder: str) -> Column:
-    """The path of the file that a row was read from, relative to ``folder``: an absolute path without a scheme."""
-    path = F.regexp_replace("_metadata.file_path", "^[^:]+:(//[^/]*)?", "")
+def name_below(folder: str, uri: ColumnLike = "_metadata.file_path") -> Column:
+    """The path of a file, by default the row's own, relative to ``folder``: an absolute path without a scheme."""
+    path = F.regexp_replace(uri, "^[^:]+:(//[^/]*)?", "")
     return F.substr(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), F.lit(len(folder.rstrip("/")) + 2))
 
 
@@ -113,22 +100,6 @@ def read_json_documents(spark: SparkSession, paths: Names, schema: StructType |
     return read_files(spark, paths, schema, "json", multiLine="true")
 
 
-def read_exported_csv(
-    spark: SparkSession, paths: Names, schema: str, missing: str = "NA", literal_columns: Sequence[str] = ()
-) -> DataFrame:
-    """Read CSV from other tools, which write ``missing`` for null and may have further columns in any order.
-
-    The marker stays text in ``literal_columns``; name the country columns there, since NA is Namibia.
-    """
-    raw = spark.read.csv(as_list(paths), header=True, multiLine=True, escape='"')
-
-    def typed(field):
-        text = raw[field.name] if field.name in literal_columns else F.nullif(raw[field.name], F.lit(missing))
-        return text.try_cast(field.dataType).alias(field.name)
-
-    return raw.select(*map(typed, StructType.fromDDL(schema)))
-
-
 def read_landed_files(spark: SparkSession, folder: str, file_kind: str | None = None) -> DataFrame:
     """Turn downloads laid out as ``<folder>/<file_kind>/<request_key>/<file>`` into a ``landed_files`` table.
 
@@ -137,13 +108,18 @@ def read_landed_files(spark: SparkSession, folder: str, file_kind: str | None =
     """
     files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
     name = name_below(locate(spark, folder)[1].toUri().getPath())
+    origin = download_origin(name, F.col("_metadata.file_modification_time"), file_kind)
+    return files.select(*origin, F.col("value").alias("file_text"))
+
+
+def download_origin(name: Column, changed_at: Column, file_kind: str | None = None) -> list[Column]:
+    """The columns of ``landed_files`` that follow from a download's path below its folder and its last change."""
     name = F.concat(F.lit(f"{file_kind}/"), name) if file_kind else name
     stem = F.substring_index(F.substring_index(name, "/", -1), ".", 1)
-    return files.select(
+    return [
         name.alias("file_name"),
         F.split_part(name, F.lit("/"), F.lit(1)).alias("file_kind"),
         F.split_part(name, F.lit("/"), F.lit(2)).alias("request_key"),
         F.coalesce(whole_number(F.regexp_extract(stem, r"(\d+)\D*$", 1)), F.lit(1)).alias("page_no"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("value").alias("file_text"),
-    )
+        F.convert_timezone(None, F.lit("UTC"), changed_at).alias("landed_at"),
+    ]

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patentloom.functions.columns import Names, as_list
-from patentloom.sources.files import path_exists, read_exported_csv, read_json_documents, read_landed_files
+from patentloom.sources.delimited import read_exported_csv
+from patentloom.sources.files import path_exists, read_json_documents, read_landed_files
 from patentloom.sources.schemas import TABLE_SCHEMAS
 from patentloom.sources.store import SavedTable
 

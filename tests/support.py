@@ -53,6 +53,15 @@ def write_tables(folder: Path, **rows_by_table: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_texts(folder: Path, texts: Mapping[str, str], changed: int = 1_600_000_000) -> str:
+    """Write files with these names and texts, all last changed at one time."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+        os.utime(folder / name, (changed, changed))
+    return str(folder)
+
+
 def run_sql(data_dir, query: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -1,7 +1,6 @@
 """From files on disk, through the ingest jobs, to the analyses. All files here are made up for the tests."""
 
 import json
-import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,15 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from patentloom.plans import classes, examination, ingest
-from tests.support import assert_same, defined_result, files_under, rows_of, run_sql, saved_table, write_tables
-
-
-def write_files(folder: Path, texts: dict[str, str], changed: int = 1_600_000_000) -> str:
-    for name, text in texts.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(text)
-        os.utime(folder / name, (changed, changed))
-    return str(folder)
+from tests.support import (
+    assert_same,
+    defined_result,
+    files_under,
+    rows_of,
+    run_sql,
+    saved_table,
+    write_tables,
+    write_texts,
+)
 
 
 def bundle(*records: tuple[str | None, int]) -> str:
@@ -38,7 +38,7 @@ def bundle(*records: tuple[str | None, int]) -> str:
 
 
 def test_downloads_become_a_contrast_and_timings_by_the_jobs_alone(spark, tmp_path):
-    raw = write_files(
+    raw = write_texts(
         tmp_path / "raw",
         {
             "inventor.tsv": "name_last\tid\tname_first\tmale_flag\textra\nLee\ta\tAnn\t\tx\nRoe\tb\tBob\t1\ty\n",
@@ -48,7 +48,7 @@ def test_downloads_become_a_contrast_and_timings_by_the_jobs_alone(spark, tmp_pa
             "bundles/1.json": bundle(("10/000001", 6)),
         },
     )
-    data = write_files(
+    data = write_texts(
         tmp_path / "data",
         {
             "given_names.csv": "given_name,name_source,country,name_count,prob_fem\nann,x,ALL,1,1\nbob,x,ALL,1,0\n",
@@ -72,7 +72,7 @@ def test_downloads_become_a_contrast_and_timings_by_the_jobs_alone(spark, tmp_pa
 
 def test_a_layout_goes_by_each_file_s_header_and_a_file_that_lacks_a_column_is_refused(spark, tmp_path, out_dir):
     texts = {"a.tsv": "id\ttitle\n1\tChemical\n", "b.tsv": "title\tn\tid\nDrugs\t5\t03\n", "c.tsv": "id\tn\n4\t7\n"}
-    options = dict(paths=write_files(tmp_path / "raw", texts), partition=[], out_dir=out_dir)
+    options = dict(paths=write_texts(tmp_path / "raw", texts), partition=[], out_dir=out_dir)
     known = ingest.bulk_table_ingest(spark, "unused", table="nber_category", **options)
     assert rows_of(known, "class_id", "title") == [("03", "Drugs"), ("1", "Chemical")]
     quarantine = saved_table(spark, out_dir, "nber_category_quarantine").read()
@@ -87,7 +87,7 @@ def test_a_table_without_a_layout_gets_its_columns_and_types_from_its_files(spar
         "b.tsv": "n\tnote\n3\tNA\n",
         "c.tsv": "n\tn\n1\t2\n",
     }
-    options = dict(table="odd", paths=write_files(tmp_path / "raw", texts), types={"share": "double"}, out_dir=out_dir)
+    options = dict(table="odd", paths=write_texts(tmp_path / "raw", texts), types={"share": "double"}, out_dir=out_dir)
     cells = ingest.bulk_header_ingest(spark, "unused", partition="n", **options)
     assert rows_of(cells.where("column_name = 'day'")) == [
         ("odd", "a.tsv", 1, "day", "date", "2020-02-29"),
@@ -179,7 +179,7 @@ def test_of_snapshots_for_one_time_the_original_or_the_last_one_stays(spark, tmp
     data_dir = write_tables(tmp_path / "data", exam_records=[original, original])
     bundles = {"a": bundle(("1", 9), ("2", 9), (None, 9)), "b": bundle(("2", 5), ("2/", 3))}
     for name in order:
-        folder = write_files(tmp_path / name, {f"{name}.json": bundles[name], f"{name}.html": "busy"}, changed=86_400)
+        folder = write_texts(tmp_path / name, {f"{name}.json": bundles[name], f"{name}.html": "busy"}, changed=86_400)
         timing = examination.exam_bundles_to_timing(spark, data_dir, folder=folder, out_dir=out_dir)
     assert rows_of(timing, "appl_id", "n_snapshots", "first_action_days") == [("1", 1, None), ("2", 1, 2)]
     assert rows_of(saved_table(spark, out_dir, "exam_records_quarantine").read()) == [

@@ -12,7 +12,7 @@ from patentloom.operators.class_matrix import class_matrix
 from patentloom.plans.classes.files import read_class_files
 from patentloom.session import fresh_folder, shared_folder
 from patentloom.sources import files, store
-from patentloom.sources.delimited import BACKSLASHED, QUOTED, read_delimited, type_records
+from patentloom.sources.delimited import BACKSLASHED, QUOTED, read_delimited, read_exported_csv, type_records
 from patentloom.sources.store import OutputFolder, SavedTable, request_hash
 from tests.support import evaluate, files_under, rows_of, session_with, stopping_before_commit
 
@@ -143,11 +143,11 @@ def test_any_text_survives_a_tab_separated_file(spark, dialect, protect):
     assert evaluate(spark, parsed, [content, content + "\r\n"]) == [records, records]
 
 
-@pytest.mark.parametrize("multi_line", [True, False, None])
-def test_a_release_on_disk_is_typed_and_checked(spark, tmp_path, multi_line):
+@pytest.mark.parametrize("range_bytes", [16, None])
+def test_a_release_on_disk_is_typed_and_checked(spark, tmp_path, range_bytes):
     content = b'id\tname\tn\n007\t"N\tA"""\t1\n8\tNA\t\n9\tx\tmany\n10\tshort\n'
     (tmp_path / "a.tsv.gz").write_bytes(gzip.compress(content))
-    records = read_delimited(spark, str(tmp_path), QUOTED, multi_line).records
+    records = read_delimited(spark, str(tmp_path), QUOTED, range_bytes=range_bytes).records
     records = type_records(records, {"id": "string", "name": "string", "n": "int"})
     assert rows_of(records.where("problem IS NULL"), "id", "name", "n") == [("007", 'N\tA"', 1), ("8", "NA", None)]
     assert rows_of(records.dropna(subset="problem"), "file_name", "problem") == [
@@ -181,7 +181,7 @@ def test_only_files_with_line_breaks_in_fields_are_read_by_one_task(spark, tmp_p
 def test_csv_and_json_from_other_tools(spark, tmp_path):
     (tmp_path / "a.csv").write_text('extra,country,n,note\nx,NA,NA,"two\nlines"\ny,,3,NA\n')
     schema = "n int, country string, note string"
-    exported = files.read_exported_csv(spark, str(tmp_path / "a.csv"), schema, literal_columns=["country"])
+    exported = read_exported_csv(spark, str(tmp_path / "a.csv"), schema, literal_columns=["country"])
     assert rows_of(exported) == [(None, "NA", "two\nlines"), (3, None, None)]
     (tmp_path / "a.json").write_text('[\n{"a": {"b": [1, 2]},\n "c": [{"d": 1}]}]')
     schema = "a struct<b: array<int>>, c array<struct<d: int>>"

@@ -2,25 +2,20 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.functions.columns import ColumnLike
-from patentloom.operators.joins import keep_matching
+from patentloom.operators.joins import drop_matching
 from patentloom.session import checkpoint
+from patentloom.sources.buckets import KeyBuckets
 from patentloom.sources.store import OutputFolder, SavedTable
 
-# Requests share a fixed number of folders. A folder for each would mean millions of tiny files.
-REQUEST_BUCKETS = 16
+# Requests share folders. A folder for each would mean millions of tiny files.
 BUCKET = "request_bucket"
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _bucket(request_key: ColumnLike) -> Column:
-    return F.pmod(F.xxhash64(request_key), F.lit(REQUEST_BUCKETS)).cast("int")
-
-
 def save_parsed(pages: DataFrame, key: str, parse: Step, table: SavedTable, overwrite: bool = False) -> DataFrame:
     """Add those ``pages`` whose ``key`` the table lacks, a row for each, and return the whole table.
 
@@ -51,7 +46,8 @@ def save_requests(
     ``parse`` reads each file and says in ``problem`` why it cannot be used. Such files are listed in
     ``<name>_quarantine`` and tried again by every run, so a page that is fetched again, or comes late, completes its
     request. ``to_rows`` turns the usable ones into rows. Where a request's rows depend on one another, ``assemble``
-    makes them from the saved and the new rows together, and must not mind getting a row twice.
+    makes them from the saved and the new rows together, and must not mind getting a row twice. Only the folders of such
+    requests are rewritten.
 
     A file is noted in ``<name>_files`` only after its rows are saved. If a run stops in between, the next one reads
     the file again and finds nothing new in it. With ``overwrite``, the requests of ``files`` are replaced.
@@ -62,23 +58,25 @@ def save_requests(
     usable = parsed.where("problem IS NULL").drop("problem")
     requests, names = parsed.select("request_key"), usable.select("request_key", "file_name")
 
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return (assemble(rows) if assemble else rows).withColumn(BUCKET, _bucket("request_key"))
-
     failed = parsed.where("problem IS NOT NULL").select("request_key", "page_no", "file_name", "problem")
     retried = requests if output.overwrite else parsed.select("file_name")
     _beside(table, "quarantine").rewrite(retried, failed)
-    rows = to_rows(usable)
+    if table.exists() and not output.overwrite and usable.isEmpty():
+        return table.read().drop(BUCKET)
+
+    buckets, rows = KeyBuckets(table, "request_key"), to_rows(usable)
     if output.overwrite:
         # With the files forgotten first, a run that is stopped halfway is made up for by the next.
         taken.rewrite(requests, names.limit(0))
-        table.rewrite(requests, bucketed(rows))
-    elif (earlier := _saved_rows(table, usable)) is None:
-        table.append(bucketed(rows))
+        buckets.rewrite(requests, assemble(rows) if assemble else rows)
+    elif (earlier := _saved_rows(buckets, usable)) is None:
+        table.append(buckets.arranged(assemble(rows) if assemble else rows))
     elif assemble:
-        table.rewrite(usable.select("request_key"), bucketed(earlier.select(*rows.columns).union(rows)))
+        buckets.rewrite(usable.select("request_key"), assemble(earlier.select(*rows.columns).union(rows)))
+    elif "file_name" in rows.columns:
+        table.append(buckets.arranged(drop_matching(rows, earlier, "file_name")))
     else:
-        table.append(bucketed(rows.exceptAll(earlier.select(*rows.columns))))
+        table.append(buckets.arranged(rows.exceptAll(earlier.select(*rows.columns))))
     taken.append(names)
     return table.read().drop(BUCKET)
 
@@ -87,16 +85,15 @@ def _beside(table: SavedTable, suffix: str) -> SavedTable:
     return SavedTable(table.spark, f"{table.path}_{suffix}")
 
 
-def _saved_rows(table: SavedTable, pages: DataFrame) -> DataFrame | None:
+def _saved_rows(buckets: KeyBuckets, pages: DataFrame) -> DataFrame | None:
     """What the table has of the requests of these pages, or ``None`` if they are all new to it."""
-    requests = pages.select("request_key").distinct()
+    table, requests = buckets.table, pages.select("request_key").distinct()
     if not table.exists() or table.unseen(requests, "request_key").count() == requests.count():
         return None
-    buckets = [bucket for (bucket,) in requests.select(_bucket("request_key")).distinct().collect()]
-    return keep_matching(table.read().where(F.col(BUCKET).isin(buckets)), requests, "request_key")
+    return buckets.matching(requests)
 
 
 def read_request(table: SavedTable, request_key: str) -> DataFrame:
     """The saved rows of one request. Only the folder that holds it is read."""
-    wanted = (F.col(BUCKET) == _bucket(F.lit(request_key))) & (F.col("request_key") == request_key)
-    return table.read().where(wanted).drop(BUCKET)
+    bucket = KeyBuckets(table, "request_key").bucket_of(F.lit(request_key))
+    return table.read().where((F.col(BUCKET) == bucket) & (F.col("request_key") == request_key)).drop(BUCKET)

@@ -48,6 +48,10 @@ def _merged(rows: DataFrame, merge: Mapping[str, str]) -> DataFrame:
     return rows.groupBy(*rows.drop(*merge).columns).agg(*aggregates).select(*rows.columns)
 
 
+def _superseded(state: dict, write: str) -> list[int]:
+    return state.get("superseded", {}).get(write, [])
+
+
 class SavedTable:
     """A table in a folder of any file system that Spark can write to.
 
@@ -84,7 +88,13 @@ class SavedTable:
 
     def live_folders(self) -> list[str]:
         """The subfolders that hold the newest version: one after a replacement, and one more for each append."""
-        return [f"{self.path}/{name}" for name in (self._state() or {}).get("writes", {})]
+        state, folders = self._state() or {"writes": {}}, []
+        for write in state["writes"]:
+            if gone := {f"{state['partition_by'][0]}={value}" for value in _superseded(state, write)}:
+                folders += [f"{write}/{name}" for name in self._names_in(write) if "=" in name and name not in gone]
+            else:
+                folders.append(write)
+        return [f"{self.path}/{name}" for name in folders]
 
     def partition_columns(self) -> list[str]:
         """The columns by which the saved rows are split into folders."""
@@ -98,6 +108,15 @@ class SavedTable:
         """Make ``rows`` the whole table."""
         self._add({**self._new_state(rows), "version": self._version()}, rows)
 
+    def replace_partitions(self, values: list[int], rows: DataFrame) -> None:
+        """Make ``rows`` all that the table has under these values of its first partition column.
+
+        Spark's dynamic partition overwrite does this folder by folder and in place. Here one commit does it.
+        """
+        state = self._complete_state()
+        superseded = {write: sorted({*_superseded(state, write), *values}) for write in state["writes"]}
+        self._add({**state, "superseded": superseded}, rows)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream passes its ``batch_id``, so that a batch replayed after a restart counts once."""
         state = self._state() or self._new_state(rows)
@@ -137,9 +156,12 @@ class SavedTable:
 
     def stale_folders(self) -> list[str]:
         """Subfolders of superseded or unfinished writes. They can be removed once no job uses the table."""
-        folders = self._file_system.globStatus(self._to_path(f"{self.path}/_writes/*")) or []
-        written = {f"{self.path}/_writes/{folder.getPath().getName()}" for folder in folders}
-        return sorted(written - set(self.live_folders()))
+        written = {f"_writes/{name}" for name in self._names_in("_writes")}
+        return [f"{self.path}/{name}" for name in sorted(written - set((self._state() or {}).get("writes", {})))]
+
+    def _names_in(self, subfolder: str) -> list[str]:
+        found = self._file_system.globStatus(self._to_path(f"{self.path}/{subfolder}/*")) or []
+        return [entry.getPath().getName() for entry in found]
 
     def _complete_state(self) -> dict:
         if (state := self._state()) is None:
@@ -154,7 +176,11 @@ class SavedTable:
         schema = StructType.fromJson(state["schema"])
         # Spark looks for partition folders below a single root, so partitioned writes are read one by one.
         scans = paths if state["partition_by"] else [paths]
-        rows = reduce(DataFrame.union, (read_files(self.spark, scan, schema, state["format"]) for scan in scans))
+        parts = [read_files(self.spark, scan, schema, state["format"]) for scan in scans]
+        for number, write in enumerate(writes):
+            if gone := _superseded(state, write):
+                parts[number] = parts[number].where(~F.col(state["partition_by"][0]).isin(gone))
+        rows = reduce(DataFrame.union, parts)
         return rows if len(paths) == 1 else _merged(rows, state["merge"])
 
     def _keys(self, state: dict, key: list[str]) -> DataFrame:
@@ -163,7 +189,8 @@ class SavedTable:
             return self._read(state, list(state["writes"])).select(*key)
 
         def keys_of(write: str) -> DataFrame:
-            index = SavedTable(self.spark, f"{self.path}/_keys/{'-'.join(key)}/{write.rpartition('/')[2]}")
+            version = f"{write.rpartition('/')[2]}-{len(_superseded(state, write))}"
+            index = SavedTable(self.spark, f"{self.path}/_keys/{'-'.join(key)}/{version}")
             return index.read_or_build(lambda: self._read(state, [write]).select(*key).distinct())
 
         return reduce(DataFrame.union, map(keys_of, state["writes"]))

@@ -25,7 +25,8 @@ from patentloom.operators.records import (
 from patentloom.operators.summaries import correlation_matrix
 from patentloom.plans.ingest.stores import load_snapshots
 from patentloom.session import checkpoint
-from patentloom.sources.files import read_landed_files
+from patentloom.sources.json_pages import bundled_records, open_exam_bundles
+from patentloom.sources.json_records import JsonFiles, read_exam_bundles
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
@@ -88,12 +89,16 @@ def exam_bundles_to_timing(
 ) -> DataFrame:
     """Add bundles of examination records to a saved ``exam_records``, and give each application's current timing.
 
-    The bundles are the landed ``exam_bundle`` files, or the files in ``folder``, which count as fetched when they
-    were last changed. With ``out_dir`` as their first data folder, all other examination analyses read the
-    refreshed table too.
+    The bundles are the landed ``exam_bundle`` files, or the files in ``folder``, which may be of any size and count as
+    fetched when they were last changed. With ``out_dir`` as their first data folder, all other examination analyses
+    read the refreshed table too.
     """
     tables, output = Tables(spark, data_dir), OutputFolder(spark, out_dir, overwrite)
-    bundles = tables.landed("exam_bundle") if folder is None else read_landed_files(spark, folder, "exam_bundle")
+    if folder is None:
+        opened = checkpoint(open_exam_bundles(tables.landed("exam_bundle")))
+        bundles = JsonFiles(opened, lambda chosen: bundled_records(chosen, "landed_at"))
+    else:
+        bundles = read_exam_bundles(spark, folder, "landed_at")
     load_snapshots(bundles, tables.find("exam_records"), output)
     snapshots = read_table(spark, output.path, "exam_records")
     counts = snapshots.groupBy("appl_id").agg(F.count("*").alias("n_snapshots"))

@@ -1,5 +1,6 @@
 """From landed files to typed, saved tables."""
 
+from patentloom.plans.ingest.all_fields import json_all_fields_ingest, json_field_table
 from patentloom.plans.ingest.bulk import (
     bulk_release_merge,
     bulk_series_dataset,
@@ -20,6 +21,8 @@ from patentloom.plans.ingest.stores import document_landing, exam_record_store
 
 __all__ = [
     "bulk_header_ingest",
+    "json_all_fields_ingest",
+    "json_field_table",
     "bulk_release_merge",
     "bulk_series_dataset",
     "bulk_table_ingest",

@@ -10,6 +10,8 @@ from patentloom.functions.records import record_field, record_fields
 from patentloom.operators.joins import lookup
 from patentloom.operators.ordering import first_per, number_rows
 from patentloom.sources import html_pages, json_pages
+from patentloom.sources.json_records import read_exam_bundles
+from patentloom.sources.json_scan import RANGE_BYTES
 from patentloom.sources.requests import save_parsed, save_requests
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
@@ -19,21 +21,26 @@ _LISTED_ORDER = ["page_no", "file_name", "entry_no"]
 
 
 def exam_bundle_ingest(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    range_bytes: int = RANGE_BYTES,
+    out_dir: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Unpack bundles of examination records, mending those that were cut off, and save the records by request.
 
-    The whole nested records are saved as compressed JSON. The result lists each one's ids, art unit, status and
-    number of events.
+    The bundles are the landed ones, or the files in ``folder``, which may be of any size and are read in ranges of
+    ``range_bytes``. The whole nested records are saved as compressed JSON. The result lists each one's ids, art unit,
+    status and number of events.
     """
-    records = save_requests(
-        Tables(spark, data_dir).landed("exam_bundle"),
-        json_pages.open_exam_bundles,
-        json_pages.bundled_records,
-        OutputFolder(spark, out_dir, overwrite),
-        "bundled_records",
-        "json.gz",
-    )
+    if folder is None:
+        steps = Tables(spark, data_dir).landed("exam_bundle"), json_pages.open_exam_bundles, json_pages.bundled_records
+    else:
+        files, records_of = read_exam_bundles(spark, folder, range_bytes=range_bytes)
+        steps = files, lambda opened: opened, records_of
+    records = save_requests(*steps, OutputFolder(spark, out_dir, overwrite), "bundled_records", "json.gz")
     return records.select(
         "file_name",
         "record_no",

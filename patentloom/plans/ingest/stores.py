@@ -16,7 +16,8 @@ from patentloom.operators.documents import flatten_documents
 from patentloom.operators.joins import drop_matching, fetch, lookup
 from patentloom.operators.ordering import first_per
 from patentloom.session import checkpoint, side_by_side
-from patentloom.sources.json_pages import bundled_records, open_exam_bundles
+from patentloom.sources.buckets import KeyBuckets
+from patentloom.sources.json_records import JsonFiles
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
@@ -97,18 +98,18 @@ def exam_record_store(spark: SparkSession, data_dir: str, *, out_dir: str | None
     return store.read().select("guid", "appl_id", application_number, "fetched_at", status, n_events)
 
 
-def load_snapshots(bundles: DataFrame, originals: DataFrame | None, output: OutputFolder) -> None:
-    """Add the records of landed bundles to the saved table ``exam_records``, which begins as a copy of ``originals``.
+def load_snapshots(bundles: JsonFiles, originals: DataFrame | None, output: OutputFolder) -> None:
+    """Add the records of opened bundles to the saved table ``exam_records``, which begins as a copy of ``originals``.
 
     A record is a snapshot as of the time at which its file landed. Of several for one application and time, an
     original stays, or else the last record of the file with the greatest name, in whatever order they were loaded.
     Unreadable files (with ``record_no`` 0) and records without a number are listed in ``exam_records_quarantine``.
     """
-    store, key = output.table("exam_records"), ["appl_id", "fetched_at"]
-    opened = checkpoint(open_exam_bundles(bundles))
-    records = bundled_records(opened, "landed_at AS fetched_at").select(
+    store, key = output.table("exam_records", partition_by="record_bucket"), ["appl_id", "fetched_at"]
+    buckets, opened = KeyBuckets(store, "appl_id"), bundles.files
+    records = bundles.records_of(opened).select(
         application_id(record_field("application_number")).alias("appl_id"),
-        "fetched_at",
+        F.col("landed_at").alias("fetched_at"),
         "case_metadata",
         "history_bag",
         F.expr("named_struct('is_original', false, 'file_name', file_name, 'record_no', record_no) AS origin"),
@@ -123,12 +124,11 @@ def load_snapshots(bundles: DataFrame, originals: DataFrame | None, output: Outp
         if originals is not None:
             origin = F.expr("named_struct('is_original', true, 'file_name', '', 'record_no', 0)")
             records = records.unionByName(originals.withColumn("origin", origin))
-        store.replace(first_per(records, key, [F.desc("origin")]))
+        store.replace(buckets.arranged(first_per(records, key, [F.desc("origin")])))
         return
     rivals = store.read().select(*key, F.col("origin").alias("rival"))
     arrivals = lookup(first_per(records, key, [F.desc("origin")]), rivals, key)
     winners = checkpoint(arrivals.where("rival IS NULL OR origin > rival"))
-    if winners.where("rival IS NOT NULL").isEmpty():
-        store.append(winners.drop("rival"))
-    else:
-        store.rewrite(winners.select(*key), winners.drop("rival"))
+    replacing = winners.where("rival IS NOT NULL").drop("rival")
+    buckets.rewrite(replacing.select(*key), replacing)
+    store.append(buckets.arranged(winners.where("rival IS NULL").drop("rival")))

@@ -13,9 +13,8 @@ from patentloom.functions.columns import first_entry
 from patentloom.functions.parsing import is_json, iso_day, iso_time, parse_as, parse_json
 from patentloom.sources.schemas import CASE_METADATA, ENTITY_FIELDS, HISTORY_BAG
 
-EXAM_BUNDLE = (
-    f"PatentData array<struct<patentCaseMetadata: {CASE_METADATA}, prosecutionHistoryDataBag: {HISTORY_BAG}>>"
-)
+EXAM_RECORD = f"struct<patentCaseMetadata: {CASE_METADATA}, prosecutionHistoryDataBag: {HISTORY_BAG}>"
+EXAM_BUNDLE = f"PatentData array<{EXAM_RECORD}>"
 ACTION_PAGE = """response struct<numFound: bigint, docs: array<struct<
     id: bigint, submissionDate: string, patentApplicationNumber: array<string>,
     examinerEmployeeNumber: array<string>, bodyText: array<string>>>>"""

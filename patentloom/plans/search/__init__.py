@@ -13,6 +13,7 @@ from patentloom.plans.search.documents import (
 )
 from patentloom.plans.search.entities import entity_search
 from patentloom.plans.search.examination import exam_record_search, office_action_search
+from patentloom.plans.search.indexed import corpus_index_build, ranked_index_search
 from patentloom.plans.search.related import (
     assignee_entity_search,
     citation_search,
@@ -24,6 +25,7 @@ __all__ = [
     "assignee_entity_search",
     "citation_search",
     "class_entity_search",
+    "corpus_index_build",
     "corpus_match_counts",
     "corpus_search",
     "entity_search",
@@ -34,6 +36,7 @@ __all__ = [
     "office_action_search",
     "patent_text_by_ids",
     "proximity_search",
+    "ranked_index_search",
     "section_text_search",
     "seed_set_search",
     "variant_search_highlight",

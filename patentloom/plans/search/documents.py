@@ -16,13 +16,16 @@ from patentloom.functions.text import strip_tags
 from patentloom.functions.word_forms import ALL_FORMS, EXACT, WordForms
 from patentloom.operators.documents import APPLICATIONS, GRANTS, SCANS, best_of_families, documents_by_ids
 from patentloom.operators.ordering import number_rows, page
+from patentloom.operators.ranking import ranked_matches
 from patentloom.operators.shares import with_totals
+from patentloom.operators.word_index import WordIndex
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
 TEXT_COLUMNS = ("invention_title", "abstract_html", "claims_html", "description_html")
 DATABASES = (APPLICATIONS, GRANTS, SCANS)
 NEWEST_FIRST = {"date_published": "desc"}
+BEST_FIRST = {"score": "desc"}
 
 # Further names for columns in queries: plain words, and the field codes that patent searchers are used to.
 FIELD_ALIASES = {
@@ -58,12 +61,12 @@ def document_fields(documents: DataFrame) -> Fields:
     return {**{name: name for name in documents.columns}, **aliases, **assignees}
 
 
-def known_databases(names: Names) -> list[str]:
+def known_databases(names: Names, among: Sequence[str] = DATABASES) -> list[str]:
     """The databases meant by ``names``. The last letter is enough to tell them apart, as in "pub", "pat", "ocr"."""
     endings = {name[-1:].upper() for name in as_list(names)}
-    known = [database for database in DATABASES if database[-1] in endings]
+    known = [database for database in among if database[-1] in endings]
     if not known:
-        raise ValueError(f"no known database among {names!r}; choose from {DATABASES}")
+        raise ValueError(f"no known database among {names!r}; choose from {among}")
     return known
 
 
@@ -71,8 +74,28 @@ def find_documents(
     documents: DataFrame, query: Query, databases: Names, english_only: bool = True, forms: WordForms = ALL_FORMS
 ) -> DataFrame:
     """The rows of the given databases that match the query, copies included."""
+    return documents.where(matches(_scoped(query, databases, english_only), document_fields(documents), forms))
+
+
+def _scoped(query: Query, databases: Names, english_only: bool) -> Query:
     scope = {"source_db": known_databases(databases), **({"language_code": "EN"} if english_only else {})}
-    return documents.where(matches({"_and": [scope, query]}, document_fields(documents), forms))
+    return {"_and": [scope, query]}
+
+
+def open_index(output: OutputFolder) -> WordIndex:
+    """The word index of the documents in an output folder, whether or not anything has been indexed yet."""
+    return WordIndex(output.spark, f"{output.path}/corpus_index", TEXT_COLUMNS, shown=["invention_title"])
+
+
+def index_version(index: WordIndex) -> list[str]:
+    """What tells the results from one state of an index from those from another."""
+    return [segment.name for segment in index.segments]
+
+
+def find_indexed(index: WordIndex, queries: Mapping[str, Query], forms: WordForms = EXACT) -> DataFrame:
+    """The matches of named queries with their ``score``, found without reading any text."""
+    fields = {**{name: name for name in TEXT_COLUMNS}, **document_fields(index.documents())}
+    return ranked_matches(index, queries, fields, forms)
 
 
 def corpus_search(
@@ -88,6 +111,7 @@ def corpus_search(
     plurals: bool = True,
     british: bool = True,
     count_only: bool = False,
+    use_index: bool = False,
     out_dir: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
@@ -95,22 +119,30 @@ def corpus_search(
 
     ``family_count`` is the number of matches in the row's family and ``total_matches`` the number in all. With
     ``count_only`` that total is the whole result, and nothing is sorted or saved.
+
+    The texts are scanned, unless ``use_index`` is asked or the results are sorted by their BM25 ``score``, which is then
+    shown too. The word index in ``out_dir`` answers instead, after the documents that it lacks have been added.
     """
-    documents = read_table(spark, data_dir, "publications")
+    documents, output = read_table(spark, data_dir, "publications"), OutputFolder(spark, out_dir, overwrite)
     forms = WordForms(plurals, british)
-    found = find_documents(documents, query, databases, english_only, forms)
-    order = sort_order(sort, documents.columns, "guid")
+    request = dict(query=query, databases=known_databases(databases), english_only=english_only, forms=vars(forms))
+    if use_index or "score" in sort:
+        index = open_index(output)
+        index.add(documents)
+        found = find_indexed(index, {"query": _scoped(query, databases, english_only)}, forms)
+        found, request["index"] = found.withColumn("score", F.round("score", 9)), index_version(index)
+    else:
+        found = find_documents(documents, query, databases, english_only, forms)
+    order = sort_order(sort, found.columns, "guid")
     if count_only:
         return found.agg(F.count_distinct("guid").alias("total_matches"))
 
     def search() -> DataFrame:
-        shown = ["source_db", "date_published", "invention_title"]
+        shown = ["source_db", "date_published", "invention_title", *{"score"} & set(sort)]
         narrow = found.select(*dict.fromkeys(["guid", "family_id", "language_code", *shown, *sort])).distinct()
         families = with_totals(best_of_families(narrow), {"total_matches": "family_count"})
         return page(families, order, start, limit).select("guid", "result_no", *shown, "family_count", "total_matches")
 
-    request = dict(query=query, databases=known_databases(databases), english_only=english_only, forms=vars(forms))
-    output = OutputFolder(spark, out_dir, overwrite)
     results = output.for_request("corpus_search", **request, sort=list(sort.items()), start=start, limit=limit)
     return results.keep("results", search, "csv")
 

@@ -30,6 +30,9 @@ CLASS_LEVELS = {
     "cpc_subgroup": "if(scheme = 'cpc', subclass_id, NULL)",
     "uspc_mainclass": "if(scheme = 'uspc', class_id, NULL)",
     "uspc_subclass": "if(scheme = 'uspc', subclass_id, NULL)",
+    # An NBER subcategory has two digits, of which the first is its category.
+    "nber_category": "if(scheme = 'nber', left(class_id, 1), NULL)",
+    "nber_subcategory": "if(scheme = 'nber', class_id, NULL)",
 }
 
 
@@ -134,7 +137,8 @@ def class_entities(
     """The classes at these levels that match ``query`` and are in ``only``, by default all, with ``CLASS_FIELDS``."""
     titles = tables["class_catalog"].selectExpr(
         """named_struct(
-            'entity', CASE scheme WHEN 'cpc' THEN 'cpc_group' WHEN 'uspc' THEN 'uspc_mainclass' END,
+            'entity', CASE scheme WHEN 'cpc' THEN 'cpc_group' WHEN 'uspc' THEN 'uspc_mainclass'
+                WHEN 'nber' THEN if(length(class_id) = 1, 'nber_category', 'nber_subcategory') END,
             'entity_id', class_id) AS class""",
         "title",
     )

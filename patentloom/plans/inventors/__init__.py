@@ -1,10 +1,11 @@
 """All inventors: their estimated sex, where they were last seen, and their enriched links to patents."""
 
-from patentloom.plans.inventors.enrichment import enriched_patent_inventors
+from patentloom.plans.inventors.enrichment import clustered_patent_inventors, enriched_patent_inventors
 from patentloom.plans.inventors.places import inventor_last_location, place_sex_breakdown
 from patentloom.plans.inventors.sexes import inventor_sex_table, sex_method_comparison
 
 __all__ = [
+    "clustered_patent_inventors",
     "enriched_patent_inventors",
     "inventor_last_location",
     "inventor_sex_table",

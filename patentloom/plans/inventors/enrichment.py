@@ -12,6 +12,8 @@ from patentloom.operators.ordering import first_per
 from patentloom.plans.inventors.places import coded_places
 from patentloom.plans.inventors.sexes import inventor_sexes
 from patentloom.session import checkpoint
+from patentloom.sources.clustered import ClusteredTables
+from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables
 
 LINK_COLUMNS = ("patent_id", "inventor_id", "location_id")
@@ -24,6 +26,7 @@ ENRICHED_COLUMNS = (*LINK_COLUMNS, *PATENT_COLUMNS, *OWNER_COLUMNS, *PLACE_COLUM
 
 # The source leaves the country out for some domestic places.
 HOME_COUNTRY = "US"
+LINKS_PER_BUCKET = 2_000_000
 
 
 def first_organizations(patent_assignees: DataFrame) -> DataFrame:
@@ -32,6 +35,11 @@ def first_organizations(patent_assignees: DataFrame) -> DataFrame:
     return first_per(firsts, "patent_id", [F.asc_nulls_last(name) for name in OWNER_COLUMNS])
 
 
+def _placed_links(tables: Tables) -> DataFrame:
+    places = coded_places(tables).fillna(HOME_COUNTRY, ["country"]).select("location_id", *PLACE_COLUMNS)
+    return lookup(tables["patent_inventors"], places, "location_id")
+
+
 def _teams(placed_links: DataFrame) -> DataFrame:
     teams = placed_links.groupBy("patent_id")
     return teams.agg(F.count("*").alias("n_inventors"), F.count_distinct("country").alias("n_countries"))
@@ -56,8 +64,7 @@ def enrich_links(
     Only the tables that supply a wanted column are joined. All facts with the same key are put together first, and
     the links are narrowed once, for the team counts and the result alike.
     """
-    places = coded_places(tables).fillna(HOME_COUNTRY, ["country"]).select("location_id", *PLACE_COLUMNS)
-    rows = lookup(tables["patent_inventors"], places, "location_id")
+    rows = _placed_links(tables)
     wanted = set(columns)
     facts = {"patent_id": [], "inventor_id": []}
     if wanted & set(PATENT_COLUMNS):
@@ -84,3 +91,38 @@ def enrich_links(
 def enriched_patent_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every located link between a patent and an inventor with the patent, its owner, the place and the sex."""
     return enrich_links(Tables(spark, data_dir))
+
+
+def tables_by_patent(tables: Tables, output: OutputFolder, n_buckets: int | None = None) -> dict[str, DataFrame]:
+    """Patents, assignees and links in the same buckets of ``patent_id``, saved in ``by_patent`` if they are not there.
+
+    The links are saved with their places, since looking those up later would scatter a patent's links again.
+    """
+    clustered = ClusteredTables(tables.spark, f"{output.path}/by_patent", "patent_id")
+    if output.overwrite or not clustered.exists():
+        least = tables.spark.sparkContext.defaultParallelism
+        n_buckets = n_buckets or max(tables["patent_inventors"].count() // LINKS_PER_BUCKET, least)
+        unchanged = {name: tables[name] for name in ("patents", "patent_assignees")}
+        clustered.replace({**unchanged, "patent_inventors": _placed_links(tables)}, n_buckets)
+    return clustered.read()
+
+
+def clustered_patent_inventors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_buckets: int | None = None,
+    out_dir: str | None = None,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Give the enriched links from tables saved in buckets of ``patent_id``, which no later run shuffles by patent.
+
+    The rows are those of ``enriched_patent_inventors``. Prefer that job if one patent has a large share of all links.
+    """
+    tables = Tables(spark, data_dir)
+    saved = tables_by_patent(tables, OutputFolder(spark, out_dir, overwrite), n_buckets)
+    links, patents = saved["patent_inventors"], saved["patents"].select("patent_id", *PATENT_COLUMNS)
+    facts = [_teams(links), patents, first_organizations(saved["patent_assignees"])]
+    rows = _merged([links.where("country IS NOT NULL"), *facts], "patent_id", "left")
+    rows = lookup(rows, inventor_sexes(tables).select("inventor_id", *SEX_COLUMNS), "inventor_id")
+    return rows.select(*ENRICHED_COLUMNS).fillna(UNDETERMINED, list(SEX_COLUMNS))

@@ -190,11 +190,11 @@ def class_entity_search(
 ) -> DataFrame:
     """Find classes at the levels of the CPC and US hierarchies, with exact counts: by default, those still in use.
 
-    Each of the ``levels``, by default all, is numbered and sliced by itself.
+    Each of the ``levels`` is numbered and sliced by itself. They may also be ``nber_category`` and ``nber_subcategory``.
     """
     if levels is None and query is None and on_patents is None:
         query = RECENT_CLASSES
-    levels = sorted(set(as_list(levels or list(CLASS_LEVELS))))
+    levels = sorted(set(as_list(levels or [level for level in CLASS_LEVELS if not level.startswith("nber")])))
     tables, listing = Tables(spark, data_dir), _Listing(fields, sort, start, limit)
     listing.check(["entity", "entity_id", *CLASS_FIELDS, "matched_patents"])
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.buffers import binary_column, flat_values, run_offsets, stable_order
+from patentloom.llm.frames import whole_number_id
 from patentloom.session import scratch_table
 
 SHARD_BYTES = 8 << 20
@@ -34,7 +35,7 @@ def deal_into_shards(
     Rows with one id, or with no id and one text, share a shard, unless some such group would fill one by itself. Then
     all rows are dealt singly, after ``thin`` has done for the caller whatever needed equal ids to meet.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(whole_number_id(docs, "doc_id"), "text")
     place = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
     groups = docs.groupBy(place).agg(F.sum(size).alias("bytes"), F.max(size).alias("longest"))

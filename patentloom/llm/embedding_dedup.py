@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.buffers import ranges
 from patentloom.llm.components import component_of, connected_components
-from patentloom.llm.frames import bounded_sample, lottery, with_fields
+from patentloom.llm.frames import bounded_sample, lottery, with_fields, whole_number_id
 from patentloom.operators.joins import broadcast_if_small, lookup
 from patentloom.session import releasing_shuffles, scratch_table
 
@@ -61,7 +61,8 @@ def dedup_embeddings(
 
     Only vectors of one length, and with the same value in the column ``within``, are compared. A row links with
     nothing if its id or that value is null, or its vector is null, zero, or has a null or non-finite component.
-    Repeated rows link like any others, and rows that share an id share a component. Other columns are ignored.
+    Repeated rows link like any others, and rows that share an id share a component. Other columns are ignored. Ids are
+    whole numbers, and an empty table gives an empty result.
 
     There is a cell for about every ``cell_rows`` vectors of the largest group. One run of k-means makes at most
     ``fanout`` of them, from a sample of about ``sample_values`` numbers at most; if that is too few, they are split
@@ -72,7 +73,7 @@ def dedup_embeddings(
     label = F.col(within) if within else F.lit(0)
     usable = F.col("vec_id").isNotNull() & label.isNotNull() & _has_direction(F.col("embedding"))
     named = F.xxhash64(label).alias("label"), F.size("embedding").alias("width"), usable.alias("usable")
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", *named)
+    rows = vectors.select(whole_number_id(vectors, "vec_id"), "embedding", *named)
     linkable = rows.where("usable").withColumn("key", _content_key("label", "embedding"))
 
     with releasing_shuffles(vectors.sparkSession):

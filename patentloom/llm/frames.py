@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from patentloom.functions.columns import ColumnLike, as_column, let
 from patentloom.operators.ordering import Order, top_per
@@ -44,6 +44,19 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def whole_number_id(rows: DataFrame, name: str) -> Column:
+    """An id column as 64-bit numbers. Ids of another type are refused before any work is done."""
+    if not isinstance(data_type := rows.select(name).schema[0].dataType, IntegralType):
+        raise TypeError(f"{name} must be a whole number, not {data_type.simpleString()}; number_rows can give one")
+    return F.col(name).cast("long")
+
+
+def other_columns(rows: DataFrame, *names: str) -> Column:
+    """All columns but the named ones as one text, to break ties by what rows hold and not by their order."""
+    others = [rows[index].alias(f"_{index}") for index, name in enumerate(rows.columns) if name not in names]
+    return F.to_json(F.struct(*others)) if others else F.lit(None).cast("string")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns that have their names."""
     holder = unused_name(rows, "_fields")

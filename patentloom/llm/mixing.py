@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from patentloom.functions.columns import constant_list
-from patentloom.llm.frames import one_per, unused_name
+from patentloom.llm.frames import one_per, other_columns, unused_name
 from patentloom.operators.joins import lookup
 from patentloom.operators.ordering import number_rows, running_count
 from patentloom.session import scratch_table
@@ -40,13 +40,14 @@ def plan_mix(
     taken from a source within its longest document of the target. The draw depends on the rows and ``seed`` alone.
 
     A null source is a source of its own, a null text has no words, and a source without words is not taken.
-    Repeated rows each count. Columns other than ``doc_id``, ``source`` and ``text`` are ignored.
+    Repeated rows each count, and an empty table gives an empty plan. A text of any length is measured whole, where it
+    lies. Columns other than ``doc_id``, ``source`` and ``text`` only break ties.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(*listed, total_share, max_epochs) < 0:
         raise ValueError("weights are needed, and weights, total_share and max_epochs must not be negative")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = scratch_table(docs.select("doc_id", "source", size.alias("size"), _content().alias("content")))
+    sized = scratch_table(docs.select("doc_id", "source", size.alias("size"), _content(docs).alias("content")))
     sources = scratch_table(_weighted(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights))
     sources = sources.select("source", "source_size", _target(sources, total_share, max_epochs).alias("target"))
 
@@ -65,12 +66,13 @@ def plan_mix(
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`plan_mix` takes it, numbered from 1 in ``copy_no``.
 
-    Rows that agree in id, source and text pool their copies. A large pool is cut into runs for many tasks to write.
+    That column takes the place of any with its name. Rows that agree in all columns pool their copies, and a large pool
+    is cut into runs for many tasks to write. The result does not depend on the order of the rows.
     """
     key, copies, first = (unused_name(docs, name) for name in ("_key", "_copies", "_first"))
     plan = plan_mix(docs, weights, **options).where("copies > 0")
     taken = scratch_table(plan.groupBy(F.struct("doc_id", "content").alias(key)).agg(F.sum("copies").alias(copies)))
-    keyed = one_per(docs.withColumn(key, F.struct("doc_id", _content().alias("content"))), key, ["doc_id"])
+    keyed = one_per(docs.withColumn(key, F.struct("doc_id", _content(docs).alias("content"))), key, ["doc_id"])
     runs = keyed.join(taken, key).withColumn(first, F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_RUN))))
     if not taken.where(F.col(copies) > _COPIES_PER_RUN).isEmpty():
         runs = runs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, first)
@@ -78,8 +80,8 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     return runs.withColumn("copy_no", F.explode(numbers)).drop(key, copies, first)
 
 
-def _content() -> Column:
-    return F.xxhash64(F.isnull("source"), "source", "text")
+def _content(docs: DataFrame) -> Column:
+    return F.xxhash64(F.isnull("source"), "source", "text", other_columns(docs, "doc_id", "source", "text"))
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:

@@ -81,5 +81,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_
 
 
 def quality_score(text: ColumnLike, model: RuleEnsemble) -> Column:
-    """The probability that a text is good, from the whole text and nothing else. Null scores like an empty text."""
+    """The probability that a text is good, from the whole text and nothing else.
+
+    Null scores like an empty text. Every row is scored by itself, so repeated rows agree and no rows give no scores.
+    """
     return let(text_statistics(text), model.probability)

@@ -58,10 +58,10 @@ def remove_repeats(
     Returns a row for each row of ``docs``: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans of bytes, and the
     ``kept`` bytes, which may begin or end inside a character. Texts count as UTF-8, null as empty, and matches are
     judged on the input. Repeats within one document, or between rows of one id, stay. A null id comes after all
-    others. Columns other than ``doc_id`` and ``text`` are ignored.
+    others. Ids are whole numbers, other columns are ignored, and an empty table gives an empty result.
 
-    ``shard_bytes`` is the text that a task holds at a time, and an anchor is crowded if it occurs more often than
-    ``crowd_size``. Neither changes the result.
+    A task holds about ``shard_bytes`` of text at a time, or more if a text is longer, since none is cut. An anchor is
+    crowded if it occurs more often than ``crowd_size``. Neither changes the result.
     """
     if not 8 <= min_bytes <= 200:
         raise ValueError("min_bytes must be from 8 to 200")

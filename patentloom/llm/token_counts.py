@@ -17,7 +17,6 @@ from patentloom.llm.buffers import SPACE, binary_column, bounded_slices, flat_va
 
 # How byte-level BPE vocabularies in the form of ranks split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_VOCABULARY_BYTES = 64 << 20
 
 _RANKS_SLICE_BYTES = 16 << 20
 _MODEL_SLICE_BYTES = 1 << 20
@@ -30,17 +29,18 @@ def tokenizer_version(path: str) -> str:
     return f"{Path(path).name}@{hashlib.sha256(Path(path).read_bytes()).hexdigest()[:12]}"
 
 
-def count_tokens(docs: DataFrame, path: str) -> DataFrame:
+def count_tokens(docs: DataFrame, path: str, max_vocabulary_bytes: int = 64 << 20) -> DataFrame:
     """Set the column ``n_tokens`` to the number of tokens in the whole ``text``: 0 if that is null or empty.
 
     ``path`` is a ``.tiktoken``, ``.json`` or ``.model`` file on the machine that submits the job; it is broadcast.
-    No special tokens are added, and their names count as ordinary text.
+    No special tokens are added, and their names count as ordinary text. A text of any length is counted whole, by
+    one task.
     """
     loaders = {".tiktoken": _ranks_counter, ".json": _pipeline_counter, ".model": _pieces_counter}
     if (load := loaders.get(Path(path).suffix)) is None:
         raise ValueError(f"a vocabulary file ends in one of {list(loaders)}, unlike {path}")
-    if Path(path).stat().st_size > MAX_VOCABULARY_BYTES:
-        raise ValueError(f"{path} is too large for a vocabulary")
+    if Path(path).stat().st_size > max_vocabulary_bytes:
+        raise ValueError(f"{path} is too large to broadcast, unless max_vocabulary_bytes is raised")
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(path).read_bytes())
     slice_bytes = _RANKS_SLICE_BYTES if load is _ranks_counter else _MODEL_SLICE_BYTES
 

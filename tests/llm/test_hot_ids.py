@@ -12,7 +12,6 @@ from patentloom.llm.jaccard_join import jaccard_join
 from patentloom.llm.repeats import remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, in_order, prose, spans_of
-from tests.support import rows_of
 
 SHARD_BYTES = 16_000
 HOT_ID = 50

@@ -1,8 +1,11 @@
 """Mixing sources to target weights."""
 
 import random
+from fractions import Fraction
+from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from patentloom.llm.jobs import source_mix
 from patentloom.llm.mixing import mix_sources, plan_mix
@@ -83,3 +86,15 @@ def test_the_job_meets_targets_found_by_repeated_sharing(spark):
         assert group.target.tolist() == pytest.approx([targets[source]] * len(group))
         assert abs(group.taken.sum() - targets[source]) <= group["size"].max()
     assert (plan.taken <= 2 * plan["size"]).all()
+
+
+def test_a_document_is_taken_once_for_each_whole_number_that_its_stretch_crosses(cluster):
+    rng = random.Random(8)
+    docs = [(number, rng.choice(["a", "a", "b", None]), "w " * rng.randint(1, 30)) for number in range(200)]
+    plan = plan_mix(documents(cluster, docs, SCHEMA), [5, 2, 1], total_share=1.2, seed=3)
+    plan = plan.withColumns({"draw": F.xxhash64(F.lit(3), "doc_id"), "offset": F.xxhash64(F.lit(3), "source")})
+    for _, rows in groupby(plan.orderBy("source", "size", "draw").collect(), lambda row: row.source):
+        for place, row in enumerate(rows):
+            expected = Fraction(row.target) / row.source_size
+            start = Fraction(row.offset % 2**22, 2**22) + place * expected
+            assert row.copies == sum(start < whole <= start + expected for whole in range(500))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patentloom.llm import rule_ensemble
 from patentloom.llm.jobs import quality_scores
 from patentloom.llm.quality import fit_quality_model, quality_score, text_statistics
 from patentloom.llm.rule_ensemble import fit_rule_ensemble
@@ -84,3 +85,31 @@ def test_the_job_is_right_on_the_labels_that_it_holds_out_and_scores_in_the_jvm(
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     assert np.mean([row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]) > 0.97
     assert not re.search("Python|Exchange", executed_plan(result))
+
+
+def test_a_split_is_the_best_of_all_cuts():
+    rng = np.random.default_rng(5)
+    statistics = {name: rng.integers(0, 12, 144).astype(float) for name in "abc"}
+    orders = {name: np.argsort(values) for name, values in statistics.items()}
+    for _ in range(20):
+        residuals, rows = rng.normal(size=144), rng.random(144) < 0.7
+
+        def error(name: str, threshold: float) -> float:
+            sides = [residuals[rows & ((statistics[name] > threshold) == above)] for above in (True, False)]
+            return sum(len(side) * side.var() for side in sides) if min(map(len, sides)) >= 3 else np.inf
+
+        found = rule_ensemble._best_split(statistics, orders, residuals, rows)
+        best = min(error(name, threshold) for name in statistics for threshold in range(12))
+        assert error(found.statistic, found.threshold) == pytest.approx(best)
+
+
+def test_the_lasso_reaches_the_minimum_that_plain_proximal_descent_finds():
+    rng = np.random.default_rng(6)
+    design = np.column_stack([np.ones(200), rng.random((200, 8)) < 0.4])
+    labels = (rng.random(200) < 1 / (1 + np.exp(1 - 2 * design[:, 1] + 2 * design[:, 2]))).astype(float)
+    costs, plain = np.array([0.0] + [4.0] * 8), np.zeros(9)
+    for _ in range(20_000):
+        plain -= 0.005 * (1 / (1 + np.exp(-design @ plain)) - labels) @ design
+        plain = np.sign(plain) * np.maximum(np.abs(plain) - 0.005 * costs, 0)
+    found = rule_ensemble._lasso_logistic(design, np.ones(200), labels, costs, np.zeros(9))
+    assert np.allclose(found, plain, atol=0.02) and list(found != 0) == list(plain != 0) and 0 in plain

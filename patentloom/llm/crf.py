@@ -11,6 +11,8 @@ from patentloom.llm.buffers import offsets_of, ranges, run_offsets
 
 # About how many words times labels are worked on at a time, so that memory does not grow with the labels.
 BATCH_CELLS = 1 << 21
+# A step of the fit takes at most this many words. More would make it slower and hardly better.
+_STEP_WORDS = 1 << 15
 
 # No label of a word is taken to be less likely than this, relative to its best, so that no product reaches zero.
 _LOG_FLOOR = -30.0
@@ -98,7 +100,7 @@ def fit_chain(
         inside = slice(offsets[first], offsets[end])
         return _Batch(features_of, words[inside], offsets[first : end + 1] - offsets[first], labels[inside], n_labels)
 
-    bounds = list(pairwise(run_offsets(offsets[:-1] * n_labels // BATCH_CELLS).tolist()))
+    bounds = list(pairwise(run_offsets(offsets[:-1] // min(BATCH_CELLS // n_labels, _STEP_WORDS)).tolist()))
     for first, end in islice(cycle(bounds), max(min_steps, 2 * len(bounds))):
         batch = batch_of(first, end)
         gradients = batch.gradients(ChainModel(model.weights.take(batch.slots, axis=1), model.transitions))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.llm.buffers import (
@@ -31,8 +31,6 @@ from patentloom.llm.frames import lottery, with_fields
 from patentloom.operators.ordering import top_per
 
 UNDETERMINED = "und"
-# With the number of slots, this bounds the model that is broadcast to 64 MB of weights.
-MAX_LANGUAGES = 256
 
 _SLOT_BITS = 16
 _LONGEST_GRAM = 4
@@ -61,24 +59,28 @@ class LanguageModel(NamedTuple):
     chain: ChainModel
 
 
-def fit_language_model(docs: DataFrame, texts_per_language: int = 500, excerpt_chars: int = 500) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, texts_per_language: int = 500, bytes_per_language: int = 1 << 20, max_languages: int = 256
+) -> LanguageModel:
     """Learn the languages in the column ``lang`` from ``text``. Rows with no language or no letter are passed over.
 
-    The model is fitted to a bounded sample: ``texts_per_language`` distinct texts of each language, and of each text
-    ``excerpt_chars`` characters from a random place. Since texts are labelled as a whole, runs of their words are
-    shuffled into sequences that switch languages, from which the transitions are learned.
+    The model is fitted to a bounded sample of whole texts. They are drawn for each language until it has
+    ``texts_per_language`` distinct ones, or has reached ``bytes_per_language``. Since texts are labelled as a whole,
+    runs of their words are shuffled into sequences that switch languages, from which the transitions are learned.
+
+    The model is broadcast with 256 kB of weights per language, so more than ``max_languages`` are refused.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select(F.col("lang").cast("string"), "text", lottery("text").alias("draw"))
-    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"a model can tell at most {MAX_LANGUAGES} languages apart")
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise ValueError(f"there are more than {max_languages} languages; if that is right, raise max_languages")
     shares = [F.lit(value) for lang, n in sizes.items() for value in (lang, (1.5 * texts_per_language + 50) / n)]
-    slack = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring("text", (F.pmod(F.xxhash64("draw"), slack) + 1).cast("int"), excerpt_chars)
     thinned = labelled.where(F.col("draw") < F.create_map(*shares).cast("map<string, double>")[F.col("lang")])
-    thinned = thinned.select("lang", "draw", excerpt.alias("text")).distinct()
-    sample = top_per(thinned, "lang", ["draw", "text"], texts_per_language, "rank").toArrow()
+    drawn = top_per(thinned.distinct(), "lang", ["draw", "text"], texts_per_language, "rank")
+    size = F.octet_length("text")
+    drawn = drawn.withColumn("before", F.sum(size).over(Window.partitionBy("lang").orderBy("rank")) - size)
+    sample = drawn.where(F.col("before") < bytes_per_language).toArrow()
     return _fit(sample.sort_by([("lang", "ascending"), ("rank", "ascending")]), sorted(sizes))
 
 
@@ -90,7 +92,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``lang_spans``  the runs of words with one most probable language: ``start`` and ``end`` in code points, ``lang``
 
     A text that is null or has no letter is ``und``, with score 0 and no spans, and so is every text if the model has
-    learned no language. Each row is judged by itself, on all its words.
+    learned no language. Each row is judged by itself, on all its words, and an empty table stays empty.
     """
     languages = model.languages
     slice_bytes = min(_SLICE_BYTES, _BYTES_PER_WORD * BATCH_CELLS // max(len(languages), 1))
@@ -136,7 +138,7 @@ def _features(vocabulary: pa.Array, lexicon: Lexicon) -> Features:
         words.append(owners[extra:][inside])
         hashes.append(grams[inside])
     entries = pc.index_in(vocabulary, lexicon.words).fill_null(len(lexicon.words)).to_numpy()
-    for kind, values in enumerate((entries, np.append(lexicon.languages, MAX_LANGUAGES)[entries])):
+    for kind, values in enumerate((entries, np.append(lexicon.languages, -1)[entries])):
         words.append(numbers)
         hashes.append(mix_hashes((values.astype(np.uint64), np.uint64(kind))).astype(np.uint32))
     slots = (np.concatenate(hashes) >> 32 - _SLOT_BITS).astype(np.int64)

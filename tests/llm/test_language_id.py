@@ -104,3 +104,39 @@ def test_the_job_is_right_on_the_documents_that_it_holds_out(spark):
     rows = document_languages(spark, sample_dir("sf0.01")).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(str(n).encode()) % 3 == 1 for n in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
+
+
+def test_a_language_is_learned_from_prose_anywhere_in_its_texts(spark):
+    rng = random.Random(6)
+    rows = [("aa", prose(rng, 100, SYLLABLES["aa"])) for _ in range(10)]
+    rows += [("bb", "1234 " * 5000 + prose(rng, 100, SYLLABLES["bb"])) for _ in range(10)]
+    docs = documents(spark, rows, LABELLED)
+    assert set(rows_of(identify_languages(docs, fit_language_model(docs)), "lang", "lang_pred")) == {
+        ("aa", "aa"),
+        ("bb", "bb"),
+    }
+
+
+def test_the_gradients_are_those_of_the_likelihood_summed_over_all_labellings():
+    rng, words, labels = np.random.default_rng(3), np.array([0, 2, 1, 2, 0]), np.array([0, 1, 1, 0, 1])
+    features = crf.Features(np.array([0, 0, 1, 2, 2]), np.array([0, 1, 1, 2, 3]), 3)
+    model = crf.ChainModel(rng.normal(size=(2, 4)), rng.normal(size=(2, 2)))
+
+    def loss() -> float:
+        def score(part: slice, path) -> float:
+            slots = [features.slots[features.words == word] for word in words[part]]
+            fits = sum(model.weights[label, own].sum() for own, label in zip(slots, path))
+            return fits + sum(model.transitions[move] for move in itertools.pairwise(path))
+
+        return sum(
+            np.logaddexp.reduce([score(part, path) for path in itertools.product([0, 1], repeat=len(words[part]))])
+            - score(part, labels[part])
+            for part in (slice(0, 3), slice(3, 5))
+        )
+
+    gradients = crf._Batch(lambda _: features, words, np.array([0, 3, 5]), labels, 2).gradients(model)
+    for values, gradient in zip(model, gradients):
+        for place in np.ndindex(values.shape):
+            before = loss()
+            values[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)

@@ -8,6 +8,9 @@ Only pairs that share an n-gram in their *prefixes*, the rare ends of their sets
 all formed. The documents of an n-gram are first compared with one *hub* among them; after that, only pairs that
 could still join two groups are compared, for ever more hubs, until none is left. A group of near copies thus costs
 about one comparison per member, and the groups are exactly those that all links would give.
+
+Before a pair's segments are moved, much finer fragments bound its overlap. Each set has one bit for each of them: the
+parity of its n-grams there. Where two sets differ in that bit, one of them has an n-gram that the other lacks.
 """
 
 import hashlib
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from patentloom.llm.buffers import flat_values, fold_bytes, mix_hashes, offsets_of, ranges, split_words, starts_run
 from patentloom.llm.census import SHARD_BYTES, count_repeats, deal_into_shards, deliver, magnitudes
 from patentloom.llm.components import component_of, connected_components
-from patentloom.llm.frames import lottery, one_per
+from patentloom.llm.frames import lottery, one_per, other_columns
 from patentloom.operators.joins import drop_matching, lookup
 from patentloom.session import releasing_shuffles, scratch_table
 
@@ -36,7 +39,8 @@ _HASH_BITS = 58
 _FRAGMENT_BITS = 1
 _HUB_GROWTH = 64
 
-_SETS = "doc_id bigint, size bigint, digest binary, centrality double, prefix array<bigint>, tokens array<bigint>"
+_SETS = """doc_id bigint, size bigint, digest binary, centrality double, prefix array<bigint>, tokens array<bigint>,
+    parities array<bigint>"""
 
 
 class JaccardJoin(NamedTuple):
@@ -64,8 +68,8 @@ def jaccard_join(
     gains each document's ``n_links``; the work then grows with the square of the largest group of near copies.
 
     Rows that share an id are one document, with the text that sorts first. Rows without an id get a row each,
-    with no component. Columns other than ``doc_id`` and ``text`` are ignored. ``shard_bytes`` is the text that a
-    task holds at a time, and does not change the result.
+    with no component. Ids are whole numbers, other columns are ignored, and an empty table gives an empty result. A
+    task holds about ``shard_bytes`` of text at a time, or more if a text is longer. That does not change the result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and a shingle needs a word")
@@ -84,13 +88,17 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep one row of each group of :func:`jaccard_join`: that with the smallest id. Rows without an id all stay."""
+    """Keep one row of each group of :func:`jaccard_join`: that with the smallest id. Rows without an id all stay.
+
+    Of several rows with that id, the one stays whose text, and then whose other columns, sort first.
+    """
     firsts = jaccard_join(docs, **options).groups.where("doc_id = component_id").select("doc_id")
     return docs.where("doc_id IS NULL").unionByName(_first_of_each_id(docs).join(firsts, "doc_id", "left_semi"))
 
 
 def _first_of_each_id(docs: DataFrame) -> DataFrame:
-    return one_per(docs.where("doc_id IS NOT NULL"), "doc_id", [F.asc_nulls_last("text")])
+    order = [F.asc_nulls_last("text"), other_columns(docs, "doc_id", "text")]
+    return one_per(docs.where("doc_id IS NOT NULL"), "doc_id", order)
 
 
 def _one_row_per_document(docs: DataFrame) -> DataFrame:
@@ -155,6 +163,7 @@ def _ordered_sets(docs: DataFrame, least: Fraction, width: int, shard_bytes: int
                 "centrality": np.diff(offsets_of(magnitude)[offsets]) / np.maximum(sizes, 1),
                 "prefix": pa.ListArray.from_arrays(offsets_of(n_prefix), tokens[ranges(bounds[:-1], n_prefix)]),
                 "tokens": pa.ListArray.from_arrays(bounds, tokens),
+                "parities": _parities(hashes[np.repeat(n_prefix > 0, sizes)], sizes * (n_prefix > 0)),
             }
         )
 
@@ -162,6 +171,15 @@ def _ordered_sets(docs: DataFrame, least: Fraction, width: int, shard_bytes: int
     return deliver(shards, answers, order_sets, _SETS)
 
 
+def _parities(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each set's parity bits in words of 64. Their number is a power of two, and at least that of its shingles."""
+    n_words = np.where(sizes > 0, 1 << np.ceil(np.log2(np.maximum(sizes / 64, 1))).astype(np.int64), 0)
+    offsets = offsets_of(n_words)
+    fragments = np.repeat(64 * offsets[:-1], sizes) + (hashes.view(np.int64) & np.repeat(64 * n_words - 1, sizes))
+    bits = np.packbits(np.bincount(fragments, minlength=64 * offsets[-1]) & 1)
+    return pa.ListArray.from_arrays(offsets, bits.view(np.int64))
+
+
 def _copies(sets: DataFrame) -> DataFrame:
     """Each document (``node``) whose set an earlier one has too, with the first such document (``component``)."""
     firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("component"))
@@ -186,8 +204,12 @@ def _enough_links(entries: DataFrame, sets: DataFrame, least: Fraction) -> tuple
     """The links between distinct sets that it takes to find their components, and those components."""
     links = sets.sparkSession.range(0).selectExpr("id AS low_id", "id AS high_id", "1D AS jaccard").limit(0)
     components, n_hubs = links.selectExpr("high_id AS node", "low_id AS component"), 1
+    compared = links.select("low_id", "high_id")
     while (entries := scratch_table(_open_entries(entries, least, n_hubs))).count():
-        found = scratch_table(_similar_pairs(_hub_pairs(entries, least), sets, least))
+        pairs = _possible_pairs(_hub_pairs(entries, least), sets, least)
+        pairs = scratch_table(pairs.join(compared, compared.columns, "left_anti"))
+        found = scratch_table(_similar_pairs(pairs, sets, least))
+        compared = compared.union(pairs.select(*compared.columns))
         entries = entries.where("NOT is_hub AND NOT is_finished").drop("is_hub", "is_finished")
         if found.count():
             links = links.union(found)
@@ -199,7 +221,8 @@ def _enough_links(entries: DataFrame, sets: DataFrame, least: Fraction) -> tuple
 
 def _every_link(entries: DataFrame, sets: DataFrame, least: Fraction) -> tuple[DataFrame, DataFrame]:
     """All links between distinct sets, and their components."""
-    links = scratch_table(_similar_pairs(_hub_pairs(entries.withColumn("is_hub", F.lit(True)), least), sets, least))
+    pairs = _possible_pairs(_hub_pairs(entries.withColumn("is_hub", F.lit(True)), least), sets, least)
+    links = scratch_table(_similar_pairs(pairs, sets, least))
     return links, connected_components(links.select("high_id", "low_id"))
 
 
@@ -255,6 +278,18 @@ def _hub_pairs(entries: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
+def _possible_pairs(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs whose parities differ in few enough fragments. The finer of two partitions is folded onto the other."""
+    parities, n_words = sets.select("doc_id", "parities"), "least(size(low), size(high))"
+    low, high = (
+        f"aggregate(sequence(word, size({side}) - 1, {n_words}), 0L, (bits, at) -> bits ^ {side}[at])"
+        for side in ("low", "high")
+    )
+    n_differing = F.expr(f"aggregate(sequence(0, {n_words} - 1), 0L, (n, word) -> n + bit_count({low} ^ {high}))")
+    sides = lookup(lookup(pairs, parities.toDF("high_id", "high"), "high_id"), parities.toDF("low_id", "low"), "low_id")
+    return sides.where(_is_enough(F.col("sizes") - n_differing, 2 * F.col("sizes"), least)).select(*pairs.columns)
+
+
 def _segments(sets: DataFrame) -> DataFrame:
     """The vertical partitioning: a row for each document and fragment, with the document's tokens in that fragment."""
 

@@ -4,16 +4,19 @@ The training texts stay where they are. Each shard of them gets an FM-index over
 benchmark's phrases are searched at once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.buffers import (
+    Words,
     bounded_slices,
     flat_values,
     fold_bytes,
@@ -25,8 +28,7 @@ from patentloom.llm.buffers import (
     split_words,
 )
 from patentloom.llm.fm_index import FMIndex
-from patentloom.llm.frames import SPANS, replace_spans, unused_name, with_fields
-from patentloom.operators.ordering import running_count
+from patentloom.llm.frames import SPANS, replace_spans, with_fields
 from patentloom.session import scratch_table
 
 # Words end at every ASCII character that is not a letter or a digit.
@@ -52,45 +54,37 @@ def find_contamination(
     ``item_ids``            the distinct ids of the items found, as sorted strings; a null id is not listed
     ``clean_text``          the text without the spans
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, with one pass over the texts for each. An index
-    covers about ``shard_bytes`` of whole texts. Neither size changes the result.
+    Repeated rows agree, and an empty table stays empty. The texts are read once. An index covers about ``shard_bytes``
+    of whole texts, or one longer text, and the benchmark streams past it in blocks of about ``block_bytes``. A single
+    block is broadcast. More are read from the shared folder, which PyArrow must then be able to open from the
+    executors. Neither size changes the result.
     """
     if window < 1:
         raise ValueError("a phrase needs at least one word")
-    earlier = unused_name(docs, "_earlier_items")
-    docs = docs.withColumns({"hit_words": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        search = _searcher(docs.sparkSession.sparkContext.broadcast(block), window, shard_bytes)
-        docs = (scratch_table(docs) if number else docs).withColumn(earlier, F.col("item_ids"))
-        docs = with_fields(docs, search("text", "hit_words"))
-        docs = docs.withColumn("item_ids", F.sort_array(F.array_union(earlier, "item_ids"))).drop(earlier)
+    blocks = _blocks(benchmark, block_bytes)
+
+    @F.arrow_udf(_HITS)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=1)
+        def phrases_of(block: Broadcast | str) -> _Phrases:
+            return _Phrases(pq.read_table(block) if isinstance(block, str) else block.value, window)
+
+        for texts in batches:
+            for shard in bounded_slices(texts, shard_bytes):
+                yield _search_shard(texts[shard], map(phrases_of, blocks))
+
+    docs = with_fields(docs, search("text")).withColumn("item_ids", F.sort_array("item_ids"))
     n_hit = F.aggregate("hit_words", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return docs.withColumns({"n_hit": n_hit, "clean_text": replace_spans("text", "hit_spans", "")})
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in at least one block. A block exceeds ``block_bytes`` by less than one item."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[Broadcast | str]:
+    """The items as one broadcast table, or as Parquet files if they are too many for that."""
     items = benchmark.selectExpr("string(item_id) AS item_id", "text").where("text IS NOT NULL")
-    items = items.selectExpr("*", "16L + octet_length(text) + coalesce(octet_length(item_id), 0) AS size")
-    total = items.select(F.sum("size")).first()[0] or 0
+    total = items.selectExpr("sum(16L + octet_length(text) + coalesce(octet_length(item_id), 0))").first()[0] or 0
     if total <= block_bytes:
-        yield items.toArrow()
-        return
-    items = scratch_table(running_count(items, ["item_id", "text"], "size", "end"))
-    for number in range(total // block_bytes + 1):
-        if len(block := items.where(f"(end - size) div {int(block_bytes)} = {number}").toArrow()):
-            yield block
-
-
-def _searcher(block: Broadcast, window: int, shard_bytes: int):
-    @F.arrow_udf(_HITS)
-    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        phrases = _Phrases(block.value, window)
-        for texts, known in batches:
-            for shard in bounded_slices(texts, shard_bytes):
-                yield _search_shard(texts[shard], known[shard], phrases)
-
-    return search
+        return [benchmark.sparkSession.sparkContext.broadcast(items.toArrow())]
+    return scratch_table(items.repartition(total // block_bytes + 1)).inputFiles()
 
 
 class _Phrases:
@@ -109,11 +103,32 @@ class _Phrases:
         return self.item_ids.take(rows_at(self.words.offsets, self.starts[phrases]))
 
 
-def _search_shard(texts: pa.Array, known: pa.Array, phrases: _Phrases) -> pa.Array:
-    """Index the texts, search the phrases, and merge what is found with the ``known`` spans of words."""
+def _search_shard(texts: pa.Array, blocks: Iterable[_Phrases]) -> pa.Array:
+    """Index the texts once, and merge what the phrases of all blocks find in them."""
     data, offsets = flat_values(texts)
     words = split_words(fold_bytes(data, SEPARATORS), offsets)
     index = FMIndex(np.insert(words.ids + _END_OF_TEXT + 1, words.offsets[1:], _END_OF_TEXT))
+    starts, ends, items = np.zeros(0, np.int64), np.zeros(0, np.int64), []
+    for phrases in blocks:
+        new_starts, new_ends, found = _occurrences(index, words, phrases)
+        starts, ends = merge_spans(np.append(starts, new_starts), np.append(ends, new_ends), words.offsets)
+        items.append(found)
+
+    items = _distinct(pa.concat_tables(items)).sort_by("row")
+    item_offsets = offsets_of(np.bincount(items["row"].to_numpy(), minlength=len(texts)))
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+    in_bytes = words.starts[starts], words.ends[ends - 1], offsets
+    fields = {
+        "n_words": pa.array(np.diff(words.offsets)),
+        "hit_words": span_column(starts, ends, words.offsets),
+        "hit_spans": span_column(*(places - np.searchsorted(continuations, places) for places in in_bytes)),
+        "item_ids": pa.ListArray.from_arrays(item_offsets, items["item"].combine_chunks()),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _occurrences(index: FMIndex, words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """Where the phrases start and end among the shard's words, and each text's ``row`` with every ``item`` in it."""
     symbols = pc.add(pc.index_in(phrases.words.vocabulary, words.vocabulary), _END_OF_TEXT + 1).fill_null(0)
     first_rows, counts = index.search(symbols.to_numpy()[phrases.words.ids], phrases.starts, phrases.lengths)
 
@@ -124,33 +139,14 @@ def _search_shard(texts: pa.Array, known: pa.Array, phrases: _Phrases) -> pa.Arr
     distinct = found[distinct]
     positions = index.locate(ranges(first_rows[distinct], counts[distinct]))
     hit_kinds = np.repeat(np.arange(len(distinct)), counts[distinct])
-    hit_rows = rows_at(words.offsets + np.arange(len(texts) + 1), positions)
+    hit_rows = rows_at(words.offsets + np.arange(len(words.offsets)), positions)
     starts = positions - hit_rows
-    ends = starts + phrases.lengths[distinct][hit_kinds]
-
-    base = np.repeat(words.offsets[:-1], known.value_lengths().to_numpy())
-    known_starts, known_ends = (base + side.to_numpy() for side in known.flatten().flatten())
-    starts, ends = merge_spans(np.append(starts, known_starts), np.append(ends, known_ends), words.offsets)
-    continuations = np.flatnonzero(data & 0xC0 == 0x80)
-    in_bytes = words.starts[starts], words.ends[ends - 1], offsets
-    fields = {
-        "n_words": pa.array(np.diff(words.offsets)),
-        "hit_words": span_column(starts, ends, words.offsets),
-        "hit_spans": span_column(*(places - np.searchsorted(continuations, places) for places in in_bytes)),
-        "item_ids": _item_lists(len(texts), hit_rows, hit_kinds, phrases.items_of(found), kinds),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
 
-def _item_lists(n_rows: int, rows: np.ndarray, row_kinds: np.ndarray, items: pa.Array, kinds: np.ndarray) -> pa.Array:
-    """For each text, the distinct items that have a kind of phrase which the text has."""
+    in_texts = _distinct(pa.table({"row": hit_rows, "kind": hit_kinds}))
+    in_items = _distinct(pa.table({"item": phrases.items_of(found), "kind": kinds}).drop_null())
+    items = in_texts.join(in_items, "kind", join_type="inner", use_threads=False).select(["row", "item"])
+    return starts, starts + phrases.lengths[distinct][hit_kinds], _distinct(items)
 
-    def distinct(table: pa.Table) -> pa.Table:
-        return table.group_by(table.column_names, use_threads=False).aggregate([])
 
-    in_texts = distinct(pa.table({"row": rows, "kind": row_kinds}))
-    in_items = distinct(pa.table({"item": items, "kind": kinds}).drop_null())
-    pairs = in_texts.join(in_items, "kind", join_type="inner", use_threads=False)
-    pairs = distinct(pairs.select(["row", "item"])).sort_by("row")
-    offsets = offsets_of(np.bincount(pairs["row"].to_numpy(), minlength=n_rows))
-    return pa.ListArray.from_arrays(offsets, pairs["item"].combine_chunks())
+def _distinct(table: pa.Table) -> pa.Table:
+    return table.group_by(table.column_names, use_threads=False).aggregate([])

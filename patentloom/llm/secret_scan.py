@@ -52,7 +52,8 @@ def scan_secrets(
     """Add to every row the column ``secrets``, in place of any of that name: what was found in its ``text``.
 
     Each finding has a ``kind``, and a ``start`` and ``end`` in code points. They are listed by start and may
-    overlap. A null or empty text has none.
+    overlap. A null or empty text has none. A text of any length is scanned whole and by itself, in time that follows
+    its length, so repeated rows agree and an empty table stays empty.
 
     Findings of the kind ``random`` are tokens of at least ``min_length`` characters that look like random bytes in
     the smallest encoding that can spell them. Three tests measure a token's structure: chi-squared for the uniform
@@ -206,6 +207,16 @@ def _p_value(token: Column, min_structure: float) -> Column:
     return F.coalesce(_normal_cdf(shortfall), F.lit(1.0))
 
 
+def _token_pattern(min_length: int) -> str:
+    """A maximal run of the symbols of base64, or of its URL-safe form. In a URL's path, slashes only separate."""
+    long_run = f"{{{int(min_length)},}}+"
+    standard = f"(?<![+/_.-])(?!//)[A-Za-z0-9+/]{long_run}(?![_-])"
+    url_safe = f"(?<![_-])[A-Za-z0-9_-]{long_run}"
+    standard_after_prefix = f"(?<=[_-])(?=[A-Za-z0-9/]*+[+])[A-Za-z0-9+/]{long_run}"
+    is_long = f"(?<![A-Za-z0-9])(?=[A-Za-z0-9+/_-]{{{int(min_length)}}})"
+    return f"{is_long}(?:{standard}|{url_safe}|{standard_after_prefix})={{0,2}}"
+
+
 def _random_tokens(text: Column, rate: float, min_length: int, min_structure: float) -> Column:
     def tested(match: Column) -> Column:
         p_value = let(F.rtrim(match["value"], F.lit("=")), lambda token: _p_value(token, min_structure))
@@ -215,8 +226,7 @@ def _random_tokens(text: Column, rate: float, min_length: int, min_structure: fl
         passing = F.transform(ranked, lambda one, i: F.when(one["p"] * F.size(ranked) < rate * (i + 1), i + 1))
         return F.slice(ranked, 1, F.coalesce(F.array_max(passing), F.lit(0)))["finding"]
 
-    tokens = _matches(text, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{int(min_length)},}}+={{0,2}}")
-    tokens = F.filter(tokens, lambda match: match["value"].rlike(_HAS_MIXED_PART))
+    tokens = F.filter(_matches(text, _token_pattern(min_length)), lambda match: match["value"].rlike(_HAS_MIXED_PART))
     return let(F.sort_array(F.transform(tokens, tested)), discoveries)
 
 

@@ -1,8 +1,11 @@
 """Finding and redacting secrets. Every key and password here is made up for the tests."""
 
 import hashlib
+import itertools
+import math
 import random
 import re
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -116,3 +119,52 @@ def test_the_job_equals_brute_force_in_the_jvm_alone(spark):
     result = secret_findings(spark, sample_dir("sf0.01"))
     assert rows_of(result) == sorted(expected)
     assert not re.search("Python|Exchange", executed_plan(result))
+
+
+def test_keys_are_found_in_urls_as_often_as_alone(spark):
+    rng, url = random.Random(9), "see https://chat.example.test/api/web-hooks/1029384756/"
+    keys = ["".join(rng.choices("".join(ENCODINGS["base64url"]), k=43)) for _ in range(200)]
+    found = rows_of(scan_secrets(documents(spark, enumerate([*keys, *(url + key for key in keys)]))))
+    lengths = [[end - start for _, start, end in secrets] for *_, secrets in found]
+    assert lengths[:200] == lengths[200:] and lengths[200:].count([43]) > 190
+
+
+def plain_scores(token: str) -> list[float]:
+    """The three scores, with the mean and variance of class changes found by listing all triples of symbols."""
+    classes = next(classes for classes in ENCODINGS.values() if set(token) <= set("".join(classes)))
+    alphabet, n = "".join(classes), len(token)
+    kinds, k = np.repeat(range(len(classes)), list(map(len, classes))), len(alphabet)
+    values = np.array([alphabet.index(symbol) for symbol in token])
+    chi_squared = ((np.bincount(values, minlength=k) - n / k) ** 2 / (n / k)).sum()
+    differs = kinds[:, None] != kinds
+    mean, both = differs.mean(), (differs[:, :, None] & differs).mean()
+    spread = math.sqrt((n - 1) * (mean - mean**2 + 2 * (both - mean**2)))
+    standard = (values - (k - 1) / 2) / np.arange(k).std()
+    return [
+        (chi_squared - (k - 1)) / math.sqrt(2 * (k - 1) * (n - 1) / n),
+        ((n - 1) * mean - sum(left != right for left, right in itertools.pairwise(kinds[values]))) / spread,
+        standard[1:] @ standard[:-1] / math.sqrt(n - 1),
+    ]
+
+
+def test_scores_and_discoveries_equal_brute_force(spark):
+    rng, alphabets = random.Random(4), ["".join(ENCODINGS[name]) for name in ("base36", "BASE32", "base62")]
+
+    def token() -> str:
+        symbols = rng.choice(alphabets)
+        return f"2{symbols[20]}3" + "".join(rng.choices(symbols[: rng.randint(22, 70)], k=rng.randint(17, 30)))
+
+    def discovered(tokens: list[str]) -> set[str]:
+        structure = [max(sum(z) / math.sqrt(3), max(map(abs, z)) - 1) for z in map(plain_scores, tokens)]
+        ranked = sorted((NormalDist().cdf(z - 0.7 * math.sqrt(len(one))), one) for z, one in zip(structure, tokens))
+        n_found = max((rank for rank, (p, _) in enumerate(ranked, 1) if p < 0.05 * rank / len(ranked)), default=0)
+        return {one for _, one in ranked[:n_found]}
+
+    texts = [[token() for _ in range(rng.randint(1, 8))] for _ in range(25)]
+    tokens = sum(texts, [])
+    scores = evaluate(spark, randomness_tests(F.col("x")), tokens)
+    assert np.allclose([row[1:] for row in scores], list(map(plain_scores, tokens)))
+    found = rows_of(scan_secrets(documents(spark, enumerate(map(" ".join, texts)))))
+    for (_, text, secrets), listed in zip(found, texts):
+        assert {text[start:end] for _, start, end in secrets} == discovered(listed)
+    assert 0 < sum(len(secrets) for *_, secrets in found) < len(tokens)

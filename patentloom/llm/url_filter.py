@@ -6,12 +6,16 @@ from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patentloom.functions.columns import constant_list, first_entry, let
-from patentloom.llm.frames import with_fields
+from patentloom.llm.frames import unused_name, with_fields
+from patentloom.operators.joins import BROADCAST_LIMIT_SETTING, lookup, may_broadcast
+from patentloom.operators.ordering import first_per
+from patentloom.session import scratch_table
 
 # A URL is blocked once the weights of its distinct terms reach this. A strict term has this weight by itself.
 BLOCKING_WEIGHT = 1.0
@@ -28,6 +32,12 @@ DEFAULT_VOCABULARY = {
     **dict.fromkeys(COMMON_TERMS.split(), 0.35),
 }
 
+# Up to this many rules are tested on each URL in its row. More are joined to the URLs.
+MAX_INLINE_RULES = 32
+
+Rules = Mapping[str, str] | DataFrame
+Vocabulary = Mapping[str, float] | DataFrame
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _RULE = "host string, path string, rule string, verdict string"
@@ -36,9 +46,7 @@ _HITS = pa.struct(
 )
 
 
-def filter_urls(
-    pages: DataFrame, rules: Mapping[str, str] | None = None, vocabulary: Mapping[str, float] = DEFAULT_VOCABULARY
-) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Rules | None = None, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Judge the ``url`` of every row. The columns below are added, in place of any that have their names.
 
     ``host``, ``path``        the parts of the URL; both are empty if it is null or has no ``://``
@@ -50,19 +58,61 @@ def filter_urls(
     ``rules`` maps a host and path such as ``example.net/en/`` to a verdict. A rule fits its host and the subdomains,
     if the URL's path starts with the rule's. Terms are matched in the whole percent-decoded URL, ignoring case, and
     only where no letter comes directly before or after: ``essex`` does not contain ``sex``, but ``FreeSex`` does.
+
+    Rules may also be a table of any size with ``rule`` and ``verdict``, and the vocabulary one with ``term`` and
+    ``weight`` that is small enough to broadcast. A URL of any length is judged whole and by itself, so repeated rows
+    agree and an empty table stays empty.
     """
+    if isinstance(vocabulary, DataFrame):
+        if not may_broadcast(terms := vocabulary.dropna(subset=["term", "weight"]).groupBy("term").max("weight")):
+            raise ValueError(f"every task needs the whole vocabulary, which is beyond {BROADCAST_LIMIT_SETTING}")
+        vocabulary = dict(terms.collect())
     if any(not term or weight <= 0 for term, weight in vocabulary.items()):
         raise ValueError("terms must not be empty, and their weights must be positive")
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     pages = pages.withColumns({"host": F.translate(host, _UPPER, _LOWER), "path": path})
-    pages = with_fields(pages, _term_counter({term.lower(): weight for term, weight in vocabulary.items()})(url))
+    weights = pages.sparkSession.sparkContext.broadcast({term.lower(): float(vocabulary[term]) for term in vocabulary})
+    pages = with_fields(pages, _term_counter(weights)(url))
     by_terms = F.when(F.col("term_weight") >= BLOCKING_WEIGHT, "block").otherwise("allow")
 
     def decision(rule: Column) -> Column:
         return F.struct(rule["rule"].alias("rule"), F.coalesce(rule["verdict"], by_terms).alias("verdict"))
 
-    return with_fields(pages, let(_longest_rule(rules or {}, F.col("host"), F.col("path")), decision))
+    if not isinstance(rules, DataFrame):
+        if len(rules or {}) <= MAX_INLINE_RULES:
+            return with_fields(pages, let(_longest_rule(rules or {}, F.col("host"), F.col("path")), decision))
+        rules = pages.sparkSession.createDataFrame(pa.table({"rule": list(rules), "verdict": list(rules.values())}))
+    best = unused_name(pages, "_rule")
+    fitting = _joined_rules(pages, rules).select("host", "path", F.struct("rule", "verdict").alias(best))
+    return with_fields(lookup(pages, fitting, ["host", "path"]), decision(F.col(best))).drop(best)
+
+
+def _joined_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The longest rule that fits each host and path.
+
+    A URL looks up each ending of its host, and then its path cut to each length that a rule of that host has. So its
+    cost does not grow with the rules, even if they are all of one host.
+    """
+    rules = rules.where("rule IS NOT NULL").selectExpr(
+        "rule",
+        "verdict",
+        "lower(substring_index(rule, '/', 1)) AS ending",
+        "substr(rule, length(substring_index(rule, '/', 1)) + 1) AS beginning",
+    )
+    if unknown := rules.where("(verdict IN ('allow', 'block')) IS NOT TRUE").first():
+        raise ValueError(f"a rule's verdict is 'allow' or 'block', not {unknown.verdict!r}")
+    best_first = [F.length("rule").desc(), F.desc("verdict"), "rule"]
+    rules = scratch_table(first_per(rules, ["ending", "beginning"], best_first))
+    n_labels = rules.selectExpr("coalesce(max(size(split(ending, '[.]'))), 1)").first()[0]
+    lengths = rules.select("ending", F.length("beginning").alias("length")).distinct()
+
+    n_endings = f"least({n_labels}, size(split(host, '[.]')))"
+    endings = f"transform(sequence(1, {n_endings}), n -> substring_index(host, '.', -n))"
+    urls = pages.select("host", "path").distinct().withColumn("ending", F.explode(F.expr(endings)))
+    urls = lookup(urls, lengths, "ending", "inner").where("length <= length(path)")
+    found = lookup(urls.withColumn("beginning", F.left("path", "length")), rules, ["ending", "beginning"], "inner")
+    return first_per(found, ["host", "path"], best_first)
 
 
 def _longest_rule(rules: Mapping[str, str], host: Column, path: Column) -> Column:
@@ -89,15 +139,16 @@ def _terms_in(url: str, automaton: ahocorasick.Automaton) -> list[str]:
     return sorted({term for end, term in hits if not (text[end - len(term)].isalpha() or text[end + 1].isalpha())})
 
 
-def _term_counter(weights: Mapping[str, float]):
+def _term_counter(weights: Broadcast):
     def summary(terms: list[str]) -> tuple:
-        n_strict = sum(weights[term] >= BLOCKING_WEIGHT for term in terms)
-        return n_strict, len(terms) - n_strict, round(sum(map(weights.get, terms), 0.0), 9), terms
+        found = [weights.value[term] for term in terms]
+        n_strict = sum(weight >= BLOCKING_WEIGHT for weight in found)
+        return n_strict, len(terms) - n_strict, round(sum(found, 0.0), 9), terms
 
     @F.arrow_udf("n_strict int, n_soft int, term_weight double, terms array<string>")
     def count_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
-        for term in weights:
+        for term in weights.value:
             automaton.add_word(term, term)
         automaton.make_automaton()
         for urls in batches:

@@ -79,3 +79,35 @@ def test_the_job_judges_every_page_without_reading_its_html(spark):
     result = url_verdicts(spark, sample_dir("sf0.1"))
     assert rows_of(result, "page_id", "host", "path", "rule", "verdict") == sorted(expected)
     assert not re.search("html|Exchange", executed_plan(result))
+
+
+def test_a_table_of_rules_decides_like_testing_every_rule(cluster):
+    rng = random.Random(5)
+
+    def place() -> tuple[str, str]:
+        host = ".".join(rng.choices(["a", "b", "ab", ""], k=rng.randint(1, 4)))
+        return host, rng.choice(["", "/" + "".join(rng.choices("x/é", k=rng.randint(0, 4)))])
+
+    rules = [(*place(), rng.choice(["allow", "block"])) for _ in range(150)]
+    rules, places = [rule for rule in rules if len(rule[0] + rule[1]) > 2], [place() for _ in range(400)]
+
+    def decision(host: str, path: str) -> tuple:
+        fits = [(h + p, verdict) for h, p, verdict in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return min(fits, key=lambda fit: (-len(fit[0]), fit[1] != "block", fit[0]), default=(None, "allow"))
+
+    table = documents(cluster, [(host + path, verdict) for host, path, verdict in rules], "rule string, verdict string")
+    found = judged(cluster, [f"http://{host}{path}" for host, path in places], "rule", "verdict", rules=table)
+    assert found == [decision(*one) for one in places]
+
+
+def test_a_million_rules_and_a_vocabulary_come_as_tables(spark):
+    rule = "if(id % 3 = 0, 'big.test/' || id, id || '.test/') AS rule"
+    rules = spark.range(10**6).selectExpr(rule, "'block' AS verdict")
+    vocabulary = documents(spark, [("Knitting", 1.0), (None, 1.0)], "term string, weight double")
+    urls = ["http://www.big.test/9990/x", "http://a.14.test/", "http://15.test/porn", "http://15.test/knitting"]
+    assert judged(spark, urls, "rule", "verdict", rules=rules, vocabulary=vocabulary) == [
+        ("big.test/9990", "block"),
+        ("14.test/", "block"),
+        (None, "allow"),
+        (None, "block"),
+    ]

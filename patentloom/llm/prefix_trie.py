@@ -64,8 +64,8 @@ def prefix_trie(
     ``conversations`` may list further ids: those without turns end at the root. With no conversations there are no
     nodes. A turn's size is its text's code points, or the column ``size``, such as a count of its tokens.
 
-    Texts may be of any length, since only their digests travel. A path is one row, of 24 bytes per turn. ``shard_bytes``
-    is the size of the paths that one task sweeps, and does not change the result.
+    Texts may be of any length, since only their digests travel. A path is one row, of 24 bytes per turn.
+    ``shard_bytes`` is the size of the paths that one task sweeps, and does not change the result.
     """
     spark = turns.sparkSession
     with releasing_shuffles(spark):

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.columns import as_list, holds
+from patentloom.llm.frames import whole_number_id
 from patentloom.llm.token_counts import count_tokens, tokenizer_version
 from patentloom.operators.joins import broadcast_if_small
-from patentloom.session import scratch_table
+from patentloom.session import literal_rows, scratch_table
 from patentloom.sources.store import SavedTable
 
 GROUPS = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
 
-_ENTRY = "doc_id bigint, source string, lang string, tokenizer string, n_docs bigint, n_bytes bigint, n_tokens bigint"
+_MEASURED = "n_docs bigint, n_bytes bigint, n_tokens bigint"
+_ENTRY = f"doc_id bigint, source string, lang string, tokenizer string, {_MEASURED}"
 
 
 class TokenLedger:
@@ -50,16 +52,24 @@ class TokenLedger:
         Its rows replace all that the ledger has for their ids, by any tokenizer: they insert a new document, revise a
         known one, or, if ``deleted``, add nothing in its place. Rows that share an id all count, as parts of one
         document, and null is an id, source or language like any other. A null text has no bytes and no tokens.
+        An empty batch changes no total. Ids are whole numbers.
 
-        Batch ids must rise. A batch whose id is not above the last one is ignored, so a replay counts once, also
-        after a stop at any point.
+        Batch ids must rise. A batch that has been committed with the same id and the same rows is passed over, so a
+        replay counts once, also after a stop at any point. Any other batch whose id is not above the last is refused.
         """
         if batch_id < 0:
             raise ValueError("batch ids start at 0")
         self._post()
+        changes = _as_changes(changes)
+        fingerprint = _fingerprint(changes)
         if batch_id <= self.last_batch():
+            if self._journal.read().where(F.col("batch_id") == batch_id).where(f"receipt = '{fingerprint}'").isEmpty():
+                raise ValueError(f"batch {batch_id} is no replay, and a new one needs an id above {self.last_batch()}")
             return False
-        self._journal.append(self._entries(changes).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        # The receipt is a row of the journal that moves nothing, so that it is saved together with the entries.
+        receipt = literal_rows(self.spark, [(fingerprint, 0, 0, 0)], f"receipt string, {_MEASURED}")
+        entries = self._entries(changes).unionByName(receipt, allowMissingColumns=True)
+        self._journal.append(entries.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
         self._post()
         return True
 
@@ -71,23 +81,21 @@ class TokenLedger:
         """The signed entries of all batches that the totals include, with their ``doc_id`` and ``batch_id``."""
         if not self._journal.exists():
             return self._empty().withColumn("batch_id", F.lit(0).cast("long"))
-        return self._journal.read().where(F.col("batch_id") <= self.last_batch())
+        return self._journal.read().where(f"receipt IS NULL AND batch_id <= {self.last_batch()}").drop("receipt")
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], _ENTRY).limit(0)
 
     def _entries(self, changes: DataFrame) -> DataFrame:
-        deleted = holds("deleted") if ("deleted", "boolean") in changes.dtypes else F.lit(False)
-        keys = [F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string")]
         n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-        present = changes.where(~deleted).select(*keys, "text", n_bytes.alias("n_bytes"))
+        present = changes.where("NOT deleted").drop("deleted").withColumn("n_bytes", n_bytes)
         added = [
             count_tokens(present, file).withColumns({"tokenizer": F.lit(version), "n_docs": F.lit(1)}).drop("text")
             for version, file in self.tokenizers.items()
         ]
         entries = reduce(DataFrame.unionByName, added)
         if self._journal.exists():
-            touched = broadcast_if_small(scratch_table(changes.select(keys[0].alias("touched")).distinct()))
+            touched = broadcast_if_small(scratch_table(changes.selectExpr("doc_id AS touched").distinct()))
             booked = self.journal().join(touched, F.col("doc_id").eqNullSafe(F.col("touched")), "left_semi")
             negated = [F.negate(name).alias(name) for name in MEASURES]
             entries = entries.unionByName(booked.select("doc_id", *GROUPS, *negated))
@@ -99,5 +107,17 @@ class TokenLedger:
             self._totals.append(_sums(self._journal.read().where(F.col("batch_id") == batch_id), *GROUPS), batch_id)
 
 
+def _as_changes(rows: DataFrame) -> DataFrame:
+    deleted = holds("deleted") if ("deleted", "boolean") in rows.dtypes else F.lit(False)
+    texts = [F.col(name).cast("string") for name in ("source", "lang", "text")]
+    return rows.select(whole_number_id(rows, "doc_id"), *texts, deleted.alias("deleted"))
+
+
+def _fingerprint(changes: DataFrame) -> str:
+    """A short text that follows from the rows, in whatever order they come."""
+    row_hash = F.xxhash64(*changes.columns, *map(F.isnull, changes.columns)).cast("decimal(38)")
+    return changes.select(F.concat_ws(":", F.count("*"), F.sum(row_hash))).first()[0]
+
+
 def _sums(entries: DataFrame, *keys: str) -> DataFrame:
     return entries.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in MEASURES])

@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from patentloom.session import scratch_table
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, edited, sample_rows
+from tests.llm.corpus import ODD_TEXTS, edited, in_order, sample_rows
 from tests.support import sample_table, table
 
 JUNK, ORIGINAL, COPY, NEAR_COPY, QUOTE, SECRET, LONG = range(1000, 1007)
@@ -106,5 +106,26 @@ def test_the_mix_has_half_as_many_words_again_and_no_document_more_than_twice(st
     assert {row[:-1] for row in stages["mixing"]} <= set(map(tuple, stages["secrets"]))
 
 
+@pytest.mark.filterwarnings("ignore:the labels give no rule")
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).count() == 0
+
+
+@pytest.mark.filterwarnings("ignore:the labels give no rule")
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_in_any_order(spark, tmp_path, name, stage):
+    bad_ids = [doc_id for doc_id, quality in sample_rows("labels", "doc_id", "quality") if not quality]
+    texts = [text for text in ODD_TEXTS if not brute_force.shaped_secrets(text)] + ["long " * 50_000]
+    rows = [(doc_id, text, None, None, None, "own") for doc_id, text in zip(bad_ids, texts)]
+    rows += [(None, "no id", "en", "a", 5, "own")] * 2 + [(900, "a tie", lang, "a", 5, "own") for lang in ("en", "de")]
+    schema, data_dir = "doc_id long, text string, lang string, source string, n_chars long, copy_no string", tmp_path
+    write_corpus(data_dir, [])
+    forwards, backwards = (
+        in_order(map(tuple, stage(spark, spark.createDataFrame(ordered, schema), data_dir).collect()))
+        for ordered in (rows, rows[::-1])
+    )
+    assert forwards == backwards
+    if name == "mixing":
+        assert {row[2] for row in forwards if row[0] == 900} == {"en", "de"} and all(row[5] >= 1 for row in forwards)
+    else:
+        assert forwards == in_order(row for row in rows if name != "near_duplicates" or row[:3] != (900, "a tie", "en"))

@@ -11,9 +11,10 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from patentloom.llm.jobs import token_totals
+from patentloom.llm.jobs import token_cost_of_cleaning, token_totals
 from patentloom.llm.token_counts import SPLIT_PATTERN, count_tokens, tokenizer_version
 from patentloom.llm.token_ledger import TokenLedger
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, sample_rows, with_clashing
 from tests.support import rows_of, sample_dir, stopping_before_commit
 
@@ -103,3 +104,33 @@ def test_versions_are_kept_apart_and_a_delete_leaves_none_of_them(spark, out_dir
 def test_the_job_counts_the_whole_table(spark):
     expected = recounted(sample_rows("documents", "source", "lang", "text"))
     assert in_order(rows_of(token_totals(spark, sample_dir("sf0.001")), *TOTALS)) == expected
+
+
+def test_new_changes_under_an_old_id_are_refused(spark, out_dir):
+    ledger = TokenLedger(spark, out_dir, vocabulary())
+    first, second = (documents(spark, [(n, "a", "en", "one", False)], CHANGES) for n in (1, 2))
+    ledger.commit(2, first)
+    for batch_id, changes in [(2, second), (1, second), (1, first)]:
+        with pytest.raises(ValueError, match="no replay"):
+            ledger.commit(batch_id, changes)
+    with pytest.raises(TypeError, match="whole number"):
+        ledger.commit(3, second.withColumn("doc_id", second["source"]))
+    assert rows_of(token_totals(spark, sample_dir("sf0.001"), out_dir=out_dir).groupBy().sum("n_docs")) == [(200,)]
+
+
+def test_the_cost_of_cleaning_equals_a_recount_before_and_after(spark):
+    def redacted(text: str) -> str:
+        hidden = {place for _, start, end in brute_force.shaped_secrets(text) for place in range(start, end)}
+        for start, end in reversed(brute_force.runs_of([place in hidden for place in range(len(text))])):
+            text = f"{text[:start]}[REDACTED]{text[end:]}"
+        return text
+
+    docs = sample_rows("documents", "doc_id", "source", "lang", "text", scale="sf0.01")
+    toxic = {doc_id for doc_id, label in sample_rows("labels", "doc_id", "toxic", scale="sf0.01") if label}
+    cleaned = [(source, lang, redacted(text)) for doc_id, source, lang, text in docs if doc_id not in toxic]
+    rows = token_cost_of_cleaning(spark, sample_dir("sf0.01")).collect()
+    assert in_order(tuple(row[name] for name in TOTALS) for row in rows if row.n_docs) == recounted(cleaned)
+    raw = [(source, lang, n_tokens) for source, lang, *_, n_tokens in recounted(doc[1:] for doc in docs)]
+    assert in_order((row.source, row.lang, row.raw_tokens) for row in rows) == raw
+    assert all(row.raw_tokens + row.withdrawal_delta + row.redaction_delta == row.n_tokens for row in rows)
+    assert any(row.withdrawal_delta for row in rows) and any(row.redaction_delta for row in rows)

@@ -1,10 +1,15 @@
 """From a raw corpus to a training mix: filter by quality, de-duplicate, decontaminate, redact secrets, and mix.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder with the ``labels`` and the
-``benchmark``. It returns documents with the same columns; the last stage adds ``copy_no``. Nulls, repeated rows and
-empty tables are treated as the stage's operator describes.
+``benchmark``. It returns documents with the same columns; the last stage sets ``copy_no``.
+
+No stage depends on the order of its rows, and each turns an empty table into an empty one. A null text is scored like
+an empty one, and neither is anyone's near copy, contaminated or redacted. Repeated rows become one when near copies
+go. Long texts are taken whole, and further columns pass through unchanged, whatever they are called.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +17,23 @@ from patentloom.llm.decontamination import find_contamination
 from patentloom.llm.jaccard_join import drop_near_duplicates
 from patentloom.llm.jobs import MIN_QUALITY, MIX, learned_quality, read_documents
 from patentloom.llm.mixing import mix_sources
+from patentloom.llm.quality import quality_score
 from patentloom.llm.secret_scan import redact_secrets
 from patentloom.session import releasing_shuffles, scratch_table
 from patentloom.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier, learned from the labelled ones among them, rejects."""
-    return docs.where(learned_quality(docs, read_table(spark, sf_dir, "labels")) >= MIN_QUALITY)
+    """Drop the documents that the quality classifier, learned from the labelled ones among them, rejects.
+
+    If the labels give it no rule, as when they are all alike, it cannot tell texts apart. Then all stay, with a
+    warning.
+    """
+    model = learned_quality(docs, read_table(spark, sf_dir, "labels"))
+    if not model.rules:
+        warnings.warn("the labels give no rule for quality, so no document is rejected", stacklevel=2)
+        return docs
+    return docs.where(quality_score("text", model) >= MIN_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -73,14 +73,14 @@ def _evidence(names: DataFrame, examples: DataFrame, labels: Sequence[str], prio
 def score_name_origins(people: DataFrame, examples: DataFrame, origins: Sequence[str]) -> DataFrame:
     """Add ``prob_<origin>`` to ``people``, from their ``first_name`` and ``last_name``.
 
-    ``examples`` has those two and ``origin``, a row per person. The probabilities sum to 1, and are null only if there
+    ``examples`` has those two and ``origin``, a row per person. The probabilities sum to 1, and are all equal if there
     are no examples at all. Someone without a name gets the origins' shares among the examples.
     """
     examples = examples.where(F.col("origin").isin(list(origins))).withColumnRenamed("origin", "label")
     sizes = dict(sorted(examples.groupBy("label").count().collect()))
     columns = {origin: "prob_" + re.sub(r"\W+", "_", origin) for origin in origins}
     if not sizes:
-        return people.withColumns({column: F.lit(None).cast("double") for column in columns.values()})
+        return people.withColumns({column: F.lit(1 / len(columns)) for column in columns.values()})
 
     scored, odds = checkpoint(people), F.lit([float(size) for size in sizes.values()])
     evidence = _evidence(_names(scored).distinct(), examples, list(sizes), odds)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.parsing import whole_number
 from patentloom.operators.class_matrix import class_column_of
-from patentloom.operators.joins import broadcast_if_small, lookup
 from patentloom.session import checkpoint, side_by_side
 from patentloom.sources.delimited import Delimited, field_at, field_problems, position_in_header
 from patentloom.sources.store import OutputFolder

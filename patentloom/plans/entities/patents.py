@@ -75,9 +75,10 @@ def patent_entity_search(
 ) -> DataFrame:
     """Search the saved patent entities by any field: by default, recent computing patents with an inventor abroad.
 
-    A nested field is named like ``inventors_at_grant.city``, and a criterion on it holds if it does for some entry. Under
-    ``_same``, one entry of one list must meet a whole query. ``fields`` may name plain fields, nested ones and whole
-    lists. With ``matched_only``, a list that the query asks something of keeps only the entries that meet a criterion.
+    A nested field is named like ``inventors_at_grant.city``, and a criterion on it holds if it does for some entry.
+    Under ``_same``, one entry of one list must meet a whole query. ``fields`` may name plain fields, nested ones and
+    whole lists. With ``matched_only``, a list that the query asks something of keeps only the entries that meet a
+    criterion.
     """
     fields_of(query, FIELDS)
     wanted = [field for field in FIELDS if {field, field.partition(".")[0]} & {"patent_id", *as_list(fields)}]

@@ -120,8 +120,8 @@ def corpus_search(
     ``family_count`` is the number of matches in the row's family and ``total_matches`` the number in all. With
     ``count_only`` that total is the whole result, and nothing is sorted or saved.
 
-    The texts are scanned, unless ``use_index`` is asked or the results are sorted by their BM25 ``score``, which is then
-    shown too. The word index in ``out_dir`` answers instead, after the documents that it lacks have been added.
+    The texts are scanned, unless ``use_index`` is asked or the results are sorted by their BM25 ``score``, which is
+    then shown too. The word index in ``out_dir`` answers instead, after the documents that it lacks have been added.
     """
     documents, output = read_table(spark, data_dir, "publications"), OutputFolder(spark, out_dir, overwrite)
     forms = WordForms(plurals, british)

@@ -190,7 +190,8 @@ def class_entity_search(
 ) -> DataFrame:
     """Find classes at the levels of the CPC and US hierarchies, with exact counts: by default, those still in use.
 
-    Each of the ``levels`` is numbered and sliced by itself. They may also be ``nber_category`` and ``nber_subcategory``.
+    Each of the ``levels`` is numbered and sliced by itself. They may also be ``nber_category`` and
+    ``nber_subcategory``.
     """
     if levels is None and query is None and on_patents is None:
         query = RECENT_CLASSES

@@ -5,8 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.functions.columns import Names, as_list
 from patentloom.functions.names import UNDETERMINED, full_name, sex_from_probability
-from patentloom.functions.text import trim_space
 from patentloom.operators.joins import drop_matching, keep_matching
 from patentloom.operators.name_origins import score_name_origins
 from patentloom.operators.ordering import random_sample
@@ -26,8 +26,7 @@ from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
 PROBABILITY_COLUMNS = {source: f"prob_{source}" for source in (*NAME_SOURCES, "in_country")}
-# More labels than this are no classification of ethnicity, and would each get a column.
-MAX_ETHNICITIES = 48
+ETHNICITIES = ("asian", "black", "hispanic", "white")
 
 
 def scored_inventors(tables: Tables, sets: Sets = SEARCH_SETS, out_dir: str | None = None) -> DataFrame:
@@ -115,20 +114,21 @@ def inventor_ethnicity_scores(
     data_dir: str,
     *,
     examples: DataFrame | None = None,
+    ethnicities: Names = ETHNICITIES,
     sets: Sets = SEARCH_SETS,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Attach name-based probabilities of each ethnicity to the sets' inventors, for comparisons between groups.
 
     They are learned from ``examples``, by default the table ``labelled_names``: people with a ``first_name``, a
-    ``last_name`` and the ``ethnicity`` that they reported. They say nothing reliable about a single person.
+    ``last_name`` and the ``ethnicity`` that they reported. Only labels that are exactly one of ``ethnicities`` count;
+    without any, all are equally likely. Each run saves every set anew as its own compressed CSV. The probabilities say
+    nothing reliable about a single person.
     """
-    tables = Tables(spark, data_dir)
+    tables, origins = Tables(spark, data_dir), as_list(ethnicities)
     examples = tables["labelled_names"].distinct() if examples is None else examples
-    label = F.lower(trim_space("ethnicity")).alias("origin")
-    examples = checkpoint(examples.select("first_name", "last_name", label).where("origin != ''"))
-    origins = sorted(origin for (origin,) in examples.select("origin").distinct().limit(MAX_ETHNICITIES + 1).collect())
-    if len(origins) > MAX_ETHNICITIES:
-        raise ValueError(f"the examples have more than {MAX_ETHNICITIES} ethnicities")
+    examples = checkpoint(examples.select("first_name", "last_name", F.col("ethnicity").alias("origin")))
     columns = ["appl_id", "inventor_no", "search_set", "first_name", "last_name"]
-    return score_name_origins(set_inventors(tables, sets, out_dir).select(*columns), examples, origins)
+    scored = checkpoint(score_name_origins(set_inventors(tables, sets, out_dir).select(*columns), examples, origins))
+    parts = {f"{name}_ethnicities": F.col("search_set") == name for name in sets}
+    return study_folder(spark, sets, out_dir, overwrite=True).keep_apart(parts, lambda: scored, "csv.gz")

@@ -204,8 +204,8 @@ class _Reader(DataSourceReader):
 class Nesting(NamedTuple):
     """What a stretch of JSON does: it closes ``n_closed`` earlier containers, and leaves those in ``opened`` open.
 
-    An array is listed by its offset, and an object as -1. ``commas[k]`` is the offset of the first comma directly in the
-    container that is left after ``k`` have been closed, or -1.
+    An array is listed by its offset, and an object as -1. ``commas[k]`` is the offset of the first comma directly in
+    the container that is left after ``k`` have been closed, or -1.
     """
 
     in_string: bool

@@ -1,15 +1,17 @@
 """Jobs whose results are estimates, samples or predictions. The names here are made up for the tests."""
 
 import random
+from pathlib import Path
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from patentloom.operators.classifiers import fit_correlations, fit_naive_bayes, most_correlated_terms
 from patentloom.operators.name_origins import score_name_origins
 from patentloom.plans import entities, examination, search_sets, text
-from tests.support import assert_same, defined_result, rows_of, sample_table, write_tables
+from tests.support import assert_same, defined_result, rows_of, sample_dir, sample_table, write_tables
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
@@ -115,3 +117,26 @@ def test_every_inventor_of_the_search_sets_gets_origin_probabilities(spark, data
     inventors = defined_result(data_dirs["awkward"], "search_set_inventor_table")
     assert_same(scored.select(identity), inventors.select(identity))
     np.testing.assert_allclose(scored.drop_columns(identity).to_pandas().sum(axis=1), 1)
+
+
+@pytest.mark.parametrize(("withheld", "bound"), [(False, 0.6), (True, 0.8)])
+def test_ethnicity_scores_approach_the_shares_among_a_name_s_bearers(spark, out_dir, withheld, bound):
+    data_dir, labels = sample_dir("sf0.1"), ["asian", "black", "hispanic", "white"]
+    people = sample_table("labelled_names", "sf0.1").to_pandas().drop_duplicates().query("ethnicity in @labels")
+    family = people.last_name.fillna("").str.strip().str.lower()
+    counts = people.groupby(family).ethnicity.value_counts().unstack(fill_value=0)
+    shares = counts.div(counts.sum(axis=1), axis=0)[counts.sum(axis=1) >= 20]
+    examples = spark.read.parquet(f"{data_dir}/labelled_names.parquet").distinct()
+    if withheld:
+        examples = examples.where(~F.lower(F.trim("last_name")).isin(list(shares.index)))
+    scored = search_sets.inventor_ethnicity_scores(spark, data_dir, examples=examples, out_dir=out_dir).toPandas()
+    scored = scored.set_index(scored.last_name.fillna("").str.strip().str.lower()).filter(like="prob_")
+    scored = scored[scored.index.isin(shares.index)]
+    truth, overall = shares.loc[scored.index].to_numpy(), (counts.sum() / len(people)).to_numpy()
+    assert np.abs(scored.to_numpy() - truth).mean() <= bound * np.abs(overall - truth).mean()
+    assert len(list(Path(out_dir).rglob("*_ethnicities/_commits"))) == 2
+
+
+def test_without_labelled_people_all_ethnicities_are_equally_likely(spark):
+    people = spark.createDataFrame([("Ann", "Lee", "other")], "first_name string, last_name string, origin string")
+    assert score_name_origins(people, people, ["a", "b", "c", "d"]).first()[3:] == (0.25,) * 4

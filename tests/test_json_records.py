@@ -14,14 +14,15 @@ from pyarrow.fs import LocalFileSystem
 from patentloom.plans import ingest
 from patentloom.sources import json_records, json_scan
 from patentloom.sources.json_scan import Part, cut_out_records, find_cuts, survey_range
-from tests.support import files_under, rows_of, sample_dir, sample_table, saved_table, write_tables, write_texts
+from tests.support import files_under, rows_of, sample_dir, sample_table, saved_table, table, write_tables, write_texts
 
 ARRAYS = {"search_page": ["patents"], "action_page": ["response", "docs"], "exam_bundle": ["PatentData"]}
 
 
 def landed(kind: str, texts: dict[str, str | None]) -> list[dict]:
     origin = {"file_kind": kind, "page_no": 1, "landed_at": datetime(2022, 7, 1)}
-    return [{"file_name": f"{kind}/{n}", "request_key": n.split("/")[0], "file_text": texts[n], **origin} for n in texts]
+    rows = [(f"{kind}/{name}", name.split("/")[0], text) for name, text in texts.items()]
+    return [row | origin for row in table("file_name request_key file_text", *rows)]
 
 
 def random_value(rng: random.Random, depth: int):
@@ -161,7 +162,7 @@ def all_values(files: list[dict]) -> list[tuple]:
     def cells(field_type: str, value) -> tuple:
         if not fits["double"](value):
             return field_type, value if type(value) is str else json.dumps(value), None, None
-        return (field_type, None, int(value), None) if field_type == "bigint" else (field_type, None, None, float(value))
+        return field_type, None, *((int(value), None) if field_type == "bigint" else (None, float(value)))
 
     return sorted((*row[:5], *cells(types[row[3:5]], row[5])) for row in values)
 
@@ -185,8 +186,8 @@ def test_odd_fields_survive_and_can_be_selected(cluster, tmp_path, out_dir):
     assert problems == [("error response",), ("no content",), ("not valid JSON",)]
 
     before, fields = files_under(out_dir), {"id": "/id", "grid": "/a~1b~0.", "mix": "/mix"}
-    table = ingest.json_field_table(cluster, "unused", fields=fields, request_key="r", out_dir=out_dir)
-    assert rows_of(table, "record_no", *fields) == [
+    chosen = ingest.json_field_table(cluster, "unused", fields=fields, request_key="r", out_dir=out_dir)
+    assert rows_of(chosen, "record_no", *fields) == [
         (1, 2**63 - 1, [1000, 2, 3], ["true"]),
         (2, None, [], []),
         (3, None, [], ["0.5", "1"]),

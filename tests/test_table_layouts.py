@@ -56,10 +56,11 @@ def test_the_enrichment_of_clustered_tables_shuffles_nothing_by_patent(cluster,
 
 
 def test_patent_entities_are_searched_by_their_nested_fields(spark, tmp_path, out_dir):
+    people = [("a", "Ann", "Lee"), ("b", "Bob", "Roe"), ("c", "Ann", "Roe")]
     data_dir = write_tables(
         tmp_path,
         patents=table("patent_id patent_date", ("1", date(2001, 2, 3)), ("2", date(2005, 1, 1)), ("3", None)),
-        inventors=table("inventor_id name_first name_last", ("a", "Ann", "Lee"), ("b", "Bob", "Roe"), ("c", "Ann", "Roe")),
+        inventors=table("inventor_id name_first name_last", *people),
         patent_inventors=table("patent_id inventor_id", ("1", "b"), ("1", "a"), ("1", "a"), ("2", "c"), ("2", "x")),
     )
 

@@ -8,8 +8,9 @@ page has none. So the markup then narrows the remaining lines down to the articl
 """
 
 import pickle
+from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from patentloom.session import releasing_shuffles, scratch_table
 
 # URLs find their partners in blocks of this many, so that a large host is spread over tasks like any other.
 _BLOCK_URLS = 4096
-# A line amid an article's own paragraphs goes only if every partner has it, and there are at least this many.
-_QUORUM = 3
+# A line amid an article's own paragraphs goes only if all partners and witnesses have it, and they are this many.
+_QUORUM = 4
 # How much a container's text counts when the markup calls it the article or the main part.
 _ROLE_WEIGHTS = {"article": 3.0, "main": 1.0, "": 0.0}
 # The factor for having the first prose after the headline, and once more for also beginning with the headline.
@@ -40,7 +41,9 @@ _MENU_LINES, _MENU_PROSE = 3, 0.2
 _EXTRACTED = pa.struct({"text": pa.string(), "n_lines": pa.int32(), "n_partners": pa.int32(), "n_shared": pa.int32()})
 
 
-def extract_main_text(pages: DataFrame, n_partners: int = 4, use_markup: bool = True) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, n_partners: int = 4, use_markup: bool = True, n_witnesses: int = 4
+) -> DataFrame:
     """Turn the ``html`` of every row into these columns, which take the place of any that have their names:
 
     ``text``        the article's blocks in page order, one per line; empty if there are none or the page is null
@@ -53,16 +56,21 @@ def extract_main_text(pages: DataFrame, n_partners: int = 4, use_markup: bool =
     partner for others. A partner that has all of the page's own text is a copy, and does not count. A page whose URL is
     null or has no host has no partners. Without ``use_markup``, just the shared lines go.
 
-    Pages are parsed whole, one at a time. Only hashes of lines are sorted; the lines themselves are shuffled once,
-    compressed. Two pages with thousands of common lines in different orders take the product of their lengths to align.
+    A popular passage may be in all of a few neighbours by chance. So where the markup calls a container the article,
+    a shared line goes from it only if the ``n_witnesses`` next nearest pages have it too.
+
+    An empty table stays empty. Pages are parsed whole, one at a time. Only hashes of lines are sorted; the lines
+    themselves are shuffled once, compressed. Two pages with thousands of common lines in different orders take the
+    product of their lengths to align.
     """
-    if n_partners < 1:
-        raise ValueError("a page needs at least one partner")
+    if n_partners < 1 or n_witnesses < 0:
+        raise ValueError("a page needs at least one partner, and n_witnesses must not be negative")
+    n_nearest = n_partners + (n_witnesses if use_markup else 0)
     place = {"host": url_host("url"), "address": F.regexp_extract("url", "://[^/?#]*/?([^#]*)", 1)}
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     placed = pages.select(*[column.alias(name) for name, column in place.items()], html.alias("html"))
     with releasing_shuffles(pages.sparkSession):
-        partners = scratch_table(_partners(placed.where("host IS NOT NULL"), n_partners))
+        partners = scratch_table(_partners(placed.where("host IS NOT NULL"), n_nearest))
 
     @F.arrow_udf("binary")
     def packed_outline(htmls: pa.Array) -> pa.Array:
@@ -73,7 +81,8 @@ def extract_main_text(pages: DataFrame, n_partners: int = 4, use_markup: bool =
     def subtract(outlines: pa.Array, others: pa.Array) -> pa.Array:
         decompress = zstandard.ZstdDecompressor().decompress
         unpacked = (_unpickled(decompress(page.as_py())) for page in outlines)
-        found = (main_text(page, theirs.as_py() or [], use_markup) for page, theirs in zip(unpacked, others))
+        paired = zip(unpacked, (nearest.as_py() or [] for nearest in others))
+        found = (main_text(page, nearest[:n_partners], use_markup, nearest[n_partners:]) for page, nearest in paired)
         return pa.array(found, _EXTRACTED)
 
     rest = F.struct(*[pages[index] for index, name in enumerate(pages.columns) if name.lower() != "html"])
@@ -101,8 +110,8 @@ def _unpickled(packed: bytes) -> Outline:
 
 
 def line_hashes(page: Outline) -> bytes:
-    """Eight bytes for each line: all that its partners need to know of a page."""
-    return b"".join(map(xxhash.xxh3_64_digest, page.lines))
+    """All that its partners need to know of a page. Four bytes per line suffice, since pages are compared in twos."""
+    return b"".join(map(xxhash.xxh32_digest, page.lines))
 
 
 def _partners(pages: DataFrame, n_partners: int) -> DataFrame:
@@ -160,21 +169,29 @@ def _prefix_lengths(ours: Sequence[int], theirs: Sequence[int]) -> np.ndarray:
     return lengths
 
 
-def main_text(page: Outline, partners: Sequence[bytes], use_markup: bool = True) -> tuple[str, int, int, int]:
-    """A page's text and its numbers of lines, partners and shared lines, given its partners' :func:`line_hashes`."""
-    ours, *others = (np.frombuffer(hashes, np.int64).tolist() for hashes in (line_hashes(page), *partners))
-    lines = [line for line in range(len(ours)) if not (use_markup and line in page.furniture)]
-    aligned = [shared for theirs in others if not (shared := set(common_subsequence(ours, theirs))).issuperset(lines)]
-    votes = [sum(line in shared for shared in aligned) for line in range(len(ours))]
-    own = [line for line in lines if 2 * votes[line] <= len(aligned)]
+def main_text(
+    page: Outline, partners: Sequence[bytes], use_markup: bool = True, witnesses: Sequence[bytes] = ()
+) -> tuple[str, int, int, int]:
+    """A page's text and its numbers of lines, partners and shared lines, given the others' :func:`line_hashes`."""
+    ours = np.frombuffer(line_hashes(page), np.int32).tolist()
+    lines = {line for line in range(len(ours)) if not (use_markup and line in page.furniture)}
+
+    def alignments(others: Sequence[bytes]) -> list[set[int]]:
+        found = (set(common_subsequence(ours, np.frombuffer(theirs, np.int32).tolist())) for theirs in others)
+        return [common for common in found if not common >= lines]
+
+    aligned = alignments(partners)
+    shared = {line for line, n_votes in Counter(chain(*aligned)).items() if 2 * n_votes > len(aligned)}
+    own = sorted(lines - shared)
     if use_markup and own:
-        quoted = [line for line in lines if len(aligned) < 2 * votes[line] < 2 * max(len(aligned), _QUORUM)]
+        quoted = lines & shared
+        if quoted and len(everyone := aligned + alignments(witnesses)) >= _QUORUM:
+            quoted -= set.intersection(*everyone)
         own = _article(page, own, quoted)
-    n_shared = sum(2 * n_votes > len(aligned) for n_votes in votes)
-    return "\n".join(page.lines[line] for line in own), len(ours), len(aligned), n_shared
+    return "\n".join(page.lines[line] for line in own), len(ours), len(aligned), len(shared)
 
 
-def _article(page: Outline, own: list[int], quoted: list[int]) -> list[int]:
+def _article(page: Outline, own: list[int], quoted: set[int]) -> list[int]:
     """The page's ``own`` lines from its headline to the end of the container that has most prose, without menus.
 
     Articles quote one another, so the lines that only some partners share (``quoted``) come back where the markup

@@ -18,10 +18,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.frames import lottery, map_rows
+from patentloom.llm.frames import lottery, map_rows, whole_number_id
 from patentloom.operators.joins import broadcast_if_small, keep_matching, lookup
 from patentloom.operators.ordering import number_rows
 from patentloom.session import releasing_shuffles, scratch_table
@@ -86,17 +86,29 @@ def prefix_trie(
     )
 
 
+def with_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """The nodes of the trie of ``turns``, each with the ``role`` and ``text`` of its last turn; null for the root.
+
+    This is the corpus with every shared beginning stored once. Following the parents from the node at which a
+    conversation ends gives all its turns back.
+    """
+    numbered = number_rows(_plain_turns(turns), ["turn", "role", "text"], "depth", within="conv_id")
+    return nodes.drop("role", "text").join(numbered.drop("turn"), ["conv_id", "depth"], "left")
+
+
+def _plain_turns(turns: DataFrame, *further: Column) -> DataFrame:
+    texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    return turns.select(whole_number_id(turns, "conv_id"), "turn", *texts, *further)
+
+
 def _paths(turns: DataFrame, conversations: DataFrame | None, size: str | None) -> DataFrame:
     """Every conversation's ``path``, the digests of its turns end to end, with the ``sizes`` of those turns."""
-    steps = turns.selectExpr(
-        "bigint(conv_id) AS conv_id",
-        "turn",
-        "coalesce(role, '') AS role",
-        "coalesce(text, '') AS text",
-        f"bigint(coalesce({'length(text)' if size is None else f'`{size}`'}, 0)) AS size",
-    ).withColumn("step", F.expr(f"substr(unhex(sha2(concat(length(role), ':', role, text), 256)), 1, {_STEP})"))
+    steps = _plain_turns(turns, F.coalesce(size or F.length("text"), F.lit(0)).cast("long").alias("size"))
+    digest = f"substr(unhex(sha2(concat(length(role), ':', role, text), 256)), 1, {_STEP})"
+    steps = steps.withColumn("step", F.expr(digest))
     if conversations is not None:
-        steps = steps.unionByName(conversations.selectExpr("bigint(conv_id) AS conv_id"), allowMissingColumns=True)
+        listed = conversations.select(whole_number_id(conversations, "conv_id"))
+        steps = steps.unionByName(listed, allowMissingColumns=True)
     steps = steps.where("conv_id IS NOT NULL")
 
     def joined(steps: DataFrame, *order: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from patentloom.llm import prefix_trie as module
 from patentloom.llm.jobs import conversation_prefixes, trie_report
-from patentloom.llm.prefix_trie import prefix_trie
+from patentloom.llm.prefix_trie import prefix_trie, with_turns
 from tests.llm.brute_force import ordered_turns, trie_nodes
 from tests.llm.corpus import ODD_TEXTS, sample_rows, with_clashing
 from tests.support import rows_of, sample_dir
@@ -67,6 +67,27 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     assert rows_of(trie_report(prefix_trie(rows))) == trie_nodes(ordered_turns(turns))
 
 
+def test_the_turns_of_the_nodes_give_every_conversation_back(spark):
+    turns = branching_turns(3, 120) + [(6000, None, None, "first"), (6000, 0, "user", None), (6000, 0, "user", None)]
+    rows = spark.createDataFrame(turns, TURNS)
+    trie = prefix_trie(rows)
+    nodes = {(node.conv_id, node.depth): node for node in with_turns(trie.nodes, rows).collect()}
+
+    def said(conv_id: int, depth: int) -> list[tuple]:
+        node = nodes[conv_id, depth]
+        return [*said(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    restored = {member: said(end.conv_id, end.depth) for end in trie.ends.collect() for member in end.conv_ids}
+    assert restored == {conv_id: list(listed) for conv_id, listed in ordered_turns(turns).items()}
+    (root,) = (node for node in nodes.values() if node.depth == 0)
+    assert sum(len(text or "") for *_, text in turns) - root.saved == sum(len(n.text or "") for n in nodes.values())
+
+
+def test_ids_that_are_no_whole_numbers_are_refused(spark):
+    with pytest.raises(TypeError, match="whole number"):
+        prefix_trie(spark.createDataFrame([], TURNS.replace("conv_id long", "conv_id string")))
+
+
 def test_sizes_may_be_token_counts(spark):
     turns = spark.createDataFrame([(conv_id, 0, "user", "one token") for conv_id in range(4)], TURNS)
     nodes = prefix_trie(turns.withColumn("n_tokens", F.lit(2)), size="n_tokens").nodes

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.buffers import ranges
 from patentloom.llm.components import component_of, connected_components
-from patentloom.llm.frames import bounded_sample, lottery, with_fields, whole_number_id
+from patentloom.llm.frames import bounded_sample, lottery, whole_number_id, with_fields
 from patentloom.operators.joins import broadcast_if_small, lookup
 from patentloom.session import releasing_shuffles, scratch_table
 

@@ -19,17 +19,40 @@ from patentloom.session import scratch_table
 
 # A URL is blocked once the weights of its distinct terms reach this. A strict term has this weight by itself.
 BLOCKING_WEIGHT = 1.0
+# In place of a weight, this marks a phrase within which no term counts.
+HARMLESS = -1.0
 
 # Words of adult, gambling, pill-selling, piracy and spam sites, by how surely they point to one.
-STRICT_TERMS = "porn porno pornography xxx hentai camgirl camgirls viagra cialis warez keygen"
-TELLING_TERMS = (
-    "adult casino poker bets betting jackpot slots roulette escort nude sex pills spam payday replica torrent"
-)
-COMMON_TERMS = "free cheap win bonus prize cash loans dating hot ads track click farm crack"
+STRICT_TERMS = """
+    porn porno pornos pornography pornstar pornstars freeporn xxx hentai camgirl camgirls sexcam sexcams livesex sexchat
+    onlinecasino livecasino freespins no-deposit-bonus
+    viagra cialis levitra kamagra no-prescription
+    warez keygen keygens serialz
+    buy-followers buy-backlinks get-rich-quick"""
+TELLING_TERMS = """
+    adult escort escorts nude nudes sex sexy sexo sexe erotic erotica erotik fetish nsfw hookup striptease
+    casino casinos poker bets betting bookmaker sportsbook gambling jackpot slots roulette blackjack baccarat
+    apuestas tragamonedas sportwetten spielautomaten paris-sportifs
+    pills steroids xanax tramadol phentermine sildenafil tadalafil
+    replica torrent torrents nulled cracked dvdrip camrip
+    spam payday backlinks clickbait sweepstakes"""
+COMMON_TERMS = """
+    dating hot babes singles webcam naked uncensored
+    win bonus prize cash spins odds wager lottery lotto
+    cheap discount meds pharmacy
+    free crack leaked
+    loans ads track click farm earn forex giveaway followers"""
+# Harmless phrases in which such words occur.
+HARMLESS_PHRASES = """
+    adult-education adult-learning adult-literacy adult-care young-adult sex-education sex-ratio sex-differences
+    same-sex naked-eye carbon-dating police-escort time-slots memory-slots expansion-slots sleeping-pills
+    spam-filter spam-filters spam-filtering spam-protection anti-spam read-replica replica-set hot-standby hot-swap
+    hot-reload gluten-free sugar-free toll-free lock-free free-software wind-farm nobel-prize cash-flow odds-ratio"""
 DEFAULT_VOCABULARY = {
     **dict.fromkeys(STRICT_TERMS.split(), BLOCKING_WEIGHT),
     **dict.fromkeys(TELLING_TERMS.split(), 0.65),
     **dict.fromkeys(COMMON_TERMS.split(), 0.35),
+    **dict.fromkeys(HARMLESS_PHRASES.split(), HARMLESS),
 }
 
 # Up to this many rules are tested on each URL in its row. More are joined to the URLs.
@@ -39,6 +62,8 @@ Rules = Mapping[str, str] | DataFrame
 Vocabulary = Mapping[str, float] | DataFrame
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_TO_HYPHENS = str.maketrans("_+ ", "---")
+_BEFORE_CAPITAL = re.compile("(?<=[a-z])(?=[A-Z])")
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _RULE = "host string, path string, rule string, verdict string"
 _HITS = pa.struct(
@@ -57,7 +82,9 @@ def filter_urls(pages: DataFrame, rules: Rules | None = None, vocabulary: Vocabu
 
     ``rules`` maps a host and path such as ``example.net/en/`` to a verdict. A rule fits its host and the subdomains,
     if the URL's path starts with the rule's. Terms are matched in the whole percent-decoded URL, ignoring case, and
-    only where no letter comes directly before or after: ``essex`` does not contain ``sex``, but ``FreeSex`` does.
+    only where no letter comes directly before or after: ``essex`` does not contain ``sex``, but ``FreeSex`` does. Between
+    the words of a term, a hyphen, an underscore, a plus and a space are alike. A term does not count where it stands
+    inside a phrase that the vocabulary marks as ``HARMLESS``, such as ``adult-education``.
 
     Rules may also be a table of any size with ``rule`` and ``verdict``, and the vocabulary one with ``term`` and
     ``weight`` that is small enough to broadcast. A URL of any length is judged whole and by itself, so repeated rows
@@ -67,12 +94,12 @@ def filter_urls(pages: DataFrame, rules: Rules | None = None, vocabulary: Vocabu
         if not may_broadcast(terms := vocabulary.dropna(subset=["term", "weight"]).groupBy("term").max("weight")):
             raise ValueError(f"every task needs the whole vocabulary, which is beyond {BROADCAST_LIMIT_SETTING}")
         vocabulary = dict(terms.collect())
-    if any(not term or weight <= 0 for term, weight in vocabulary.items()):
-        raise ValueError("terms must not be empty, and their weights must be positive")
+    if any(not term or not (weight > 0 or weight == HARMLESS) for term, weight in vocabulary.items()):
+        raise ValueError("terms must not be empty, and their weights must be positive or HARMLESS")
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     pages = pages.withColumns({"host": F.translate(host, _UPPER, _LOWER), "path": path})
-    weights = pages.sparkSession.sparkContext.broadcast({term.lower(): float(vocabulary[term]) for term in vocabulary})
+    weights = pages.sparkSession.sparkContext.broadcast({_folded(term): float(vocabulary[term]) for term in vocabulary})
     pages = with_fields(pages, _term_counter(weights)(url))
     by_terms = F.when(F.col("term_weight") >= BLOCKING_WEIGHT, "block").otherwise("allow")
 
@@ -129,14 +156,28 @@ def _longest_rule(rules: Mapping[str, str], host: Column, path: Column) -> Colum
     return first_entry(F.filter(constant_list(listed, StructType.fromDDL(_RULE)), fits))
 
 
+def _folded(text: str) -> str:
+    return text.lower().translate(_TO_HYPHENS)
+
+
 def _terms_in(url: str, automaton: ahocorasick.Automaton) -> list[str]:
     """The distinct terms that stand in the URL with no letter next to them. A capital starts a new word."""
     if len(automaton) == 0:
         return []
     plain = unquote(url)
-    text = f" {plain} {re.sub('(?<=[a-z])(?=[A-Z])', ' ', plain)} ".lower() if plain != plain.lower() else f" {plain} "
-    hits = automaton.iter(text)
-    return sorted({term for end, term in hits if not (text[end - len(term)].isalpha() or text[end + 1].isalpha())})
+    terms = set()
+    for text in {_folded(f"/{spelling}/") for spelling in (plain, _BEFORE_CAPITAL.sub("-", plain))}:
+        hits, excused = [], set()
+        for end, (term, is_harmless) in automaton.iter(text):
+            places = range(end + 1 - len(term), end + 1)
+            if text[places.start - 1].isalpha() or text[places.stop].isalpha():
+                continue
+            if is_harmless:
+                excused.update(places)
+            else:
+                hits.append((term, places))
+        terms.update(term for term, places in hits if not excused.issuperset(places))
+    return sorted(terms)
 
 
 def _term_counter(weights: Broadcast):
@@ -148,8 +189,8 @@ def _term_counter(weights: Broadcast):
     @F.arrow_udf("n_strict int, n_soft int, term_weight double, terms array<string>")
     def count_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
-        for term in weights.value:
-            automaton.add_word(term, term)
+        for term, weight in weights.value.items():
+            automaton.add_word(term, (term, weight == HARMLESS))
         automaton.make_automaton()
         for urls in batches:
             texts = (url.decode(errors="replace") for url in urls.cast(pa.large_binary()).to_pylist())

@@ -52,6 +52,19 @@ def test_one_strict_term_blocks_and_so_do_several_distinct_soft_ones(spark):
     assert judged(spark, [*cases], "n_strict", "n_soft", "verdict") == [*cases.values()]
 
 
+def test_a_term_does_not_count_inside_a_harmless_phrase_but_does_beside_it(spark):
+    cases = {
+        "http://a.example/adult-education/free-courses": (["free"], "allow"),
+        "http://a.example/Spam_Filter/click": (["click"], "allow"),
+        "http://a.example/replica/HotStandby": (["replica"], "allow"),
+        "http://a.example/?q=free+young%20adult+books": (["free"], "allow"),
+        "http://adult.example/adult-education/free": (["adult", "free"], "block"),
+        "http://a.example/adult-educationx/free": (["adult", "free"], "block"),
+        "http://a.example/Buy_Followers": (["buy-followers", "followers"], "block"),
+    }
+    assert judged(spark, [*cases], "terms", "verdict") == [*cases.values()]
+
+
 def test_overlapping_terms_are_found_like_by_a_search_for_each(spark):
     rng, weights = random.Random(1), {"ab": 0.5, "b": 0.25, "ab-b": 0.25, "b-a": 0.5, "abab": 1.0}
     urls = ["".join(rng.choices("aabb-1", k=rng.randrange(12))) for _ in range(500)]

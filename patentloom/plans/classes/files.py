@@ -9,11 +9,11 @@ from patentloom.functions.parsing import whole_number
 from patentloom.operators.class_matrix import class_column_of
 from patentloom.session import checkpoint, side_by_side
 from patentloom.sources.delimited import Delimited, field_at, field_problems, position_in_header
+from patentloom.sources.files import FILE_IDENTITY
 from patentloom.sources.store import OutputFolder
 
 # The classification scheme that each class column belongs to.
 SCHEMES = {"field_id": "wipo", "group_id": "cpc", "section": "ipc", "subcategory_id": "nber", "mainclass_id": "uspc"}
-FILE_IDENTITY = ("file_name", "fingerprint")
 
 _REFUSAL = """CASE
     WHEN header IS NULL THEN 'no content'

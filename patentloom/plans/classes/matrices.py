@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.class_matrix import class_matrix, dense_matrix
 from patentloom.plans.classes.files import read_class_files
-from patentloom.sources.delimited import BACKSLASHED, landed_delimited
+from patentloom.sources.delimited import BACKSLASHED, landed_delimited, read_delimited
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
@@ -38,16 +38,25 @@ def class_matrix_build(
 
 
 def class_matrix_from_files(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    out_dir: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
-    """Build and save a matrix per class table straight from its landed files, inferring the class column.
+    """Build and save a matrix per class table straight from its files, inferring the class column.
 
-    Refused files (with ``record_no`` 0) and dropped records are listed in ``class_file_matrices_quarantine``.
+    The files are the landed ``class_tsv`` files, or those in ``folder``, each named after its table or in a subfolder
+    that is. A folder's matrices are saved under a hash of its files' names and content, so they are reused just for the
+    same files. Refused files and dropped records are listed in ``class_file_matrices_quarantine``.
     """
     output = OutputFolder(spark, out_dir, overwrite)
+    if on_disk := folder is not None and read_delimited(spark, folder, BACKSLASHED):
+        output = output.for_request("class_files", fingerprint=on_disk.fingerprint())
 
     def build() -> DataFrame:
-        source = landed_delimited(Tables(spark, data_dir).landed("class_tsv"), BACKSLASHED)
+        source = on_disk or landed_delimited(Tables(spark, data_dir).landed("class_tsv"), BACKSLASHED)
         assignments, problems = read_class_files(source)
         output.table("class_file_matrices_quarantine").replace(problems)
         return class_matrix(assignments, "class_id", within="table_name")

@@ -31,7 +31,7 @@ def json_all_fields_ingest(
 
     By default the landed pages and bundles are read, or those of one ``file_kind``. With ``folder``, the files there
     are, and they may be of any size. ``records_at`` gives the keys that lead to a file's array of records, such as
-    ``["response", "docs"]``: none for a file that is an array, and ``"*"`` for an entity response's payload.
+    ``["response", "docs"]``: none for a file that is an array or one record, and ``"*"`` for an entity's payload.
 
     Whole records are saved by request in ``json_records``, their fields with the narrowest type of each in
     ``json_fields``, and unreadable files in ``json_records_quarantine``. Every run adds the files that are new.
@@ -110,7 +110,7 @@ def _save_records(
     if None in layouts.values() or (folder is not None and len(layouts) > 1):
         raise ValueError(f"say where the records lie, by records_at or by one of the kinds {list(LAYOUTS)}")
     if folder is None:
-        landed = tables["landed_files"].where(F.col("file_kind").isin(*layouts))
+        landed = tables.landed(*layouts)
         save_requests(landed, lambda new: open_landed_json(new, layouts), landed_records, output, RECORDS, "parquet")
     else:
         files, records_of = read_json_files(tables.spark, folder, *next(iter(layouts.items())))

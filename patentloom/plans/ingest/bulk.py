@@ -59,9 +59,9 @@ def bulk_table_ingest(
     """Turn a tab-separated bulk release into a typed, partitioned dataset, and set its bad records aside.
 
     By default all landed ``bulk_tsv`` files are read as the patent table. ``table`` picks the files whose request key
-    is that name, or is ``release`` (say, the table's pre-grant version); ``paths`` reads files on disk instead, in
-    ranges of ``range_bytes``. The columns are those of the known table, or of a ``layout`` that maps names to types,
-    and go by each file's header.
+    is that name, or is ``release`` (say, the table's pre-grant version); ``paths`` reads files or archives on disk
+    instead, in ranges of ``range_bytes``. The columns are those of the known table, or of a ``layout`` that maps names
+    to types, and go by each file's header.
 
     Unless ``partition`` is given, the column with nearest to 20 distinct values is used. With ``save_as`` set to the
     name of an input table, such as ``patent_inventors``, the analyses can read the dataset from ``out_dir``. It is
@@ -150,21 +150,32 @@ def _with_outcome(changes: DataFrame, originals: DataFrame, key: str) -> DataFra
 
 
 def bulk_release_merge(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    paths: Names | None = None,
+    out_dir: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Refresh a stored copy of ``patents`` from the landed release: insert new patents and update changed ones.
 
     Of several records of a patent, the one that landed last wins. Abstracts, which releases lack, are kept, and
     nothing is deleted. ``outcome`` compares a row with ``patents``, so it does not depend on the runs in which the
     releases were merged. ``overwrite`` starts from a new copy.
+
+    ``paths`` reads the release from files or archives on disk, which count as landed in the order of their names.
     """
     tables = Tables(spark, data_dir)
     output = OutputFolder(spark, out_dir, overwrite)
     store = output.table("merged_patents")
     layout = BULK_LAYOUTS["patent"]
-    records = type_records(landed_delimited(tables.landed("bulk_tsv"), QUOTED).records, layout, BULK_HEADINGS["patent"])
+    if paths is None:
+        source, order = landed_delimited(tables.landed("bulk_tsv"), QUOTED), ["landed_at", "file_name", "record_no"]
+    else:
+        source, order = read_delimited(spark, paths, QUOTED), ["file_name", "record_no"]
+    records = type_records(source.records, layout, BULK_HEADINGS["patent"])
     good = quarantine_bad_records(records, output.table("merged_patents_quarantine"))
-    winners = first_per(good, "patent_id", [F.desc("landed_at"), F.desc("file_name"), F.desc("record_no")])
+    winners = first_per(good, "patent_id", list(map(F.desc, order)))
     if store.exists() and not overwrite:
         stored = store.read()
     else:

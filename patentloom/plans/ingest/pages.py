@@ -10,6 +10,7 @@ from patentloom.functions.records import record_field, record_fields
 from patentloom.operators.joins import lookup
 from patentloom.operators.ordering import first_per, number_rows
 from patentloom.sources import html_pages, json_pages
+from patentloom.sources.files import FILE_IDENTITY
 from patentloom.sources.json_records import read_exam_bundles
 from patentloom.sources.json_scan import RANGE_BYTES
 from patentloom.sources.requests import save_parsed, save_requests
@@ -17,7 +18,7 @@ from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
 
 CITATION_ENTITIES = ("patent_citations", "application_citations")
-_LISTED_ORDER = ["page_no", "file_name", "entry_no"]
+_LISTED_ORDER = ["page_no", *FILE_IDENTITY, "entry_no"]
 
 
 def exam_bundle_ingest(
@@ -31,9 +32,9 @@ def exam_bundle_ingest(
 ) -> DataFrame:
     """Unpack bundles of examination records, mending those that were cut off, and save the records by request.
 
-    The bundles are the landed ones, or the files in ``folder``, which may be of any size and are read in ranges of
-    ``range_bytes``. The whole nested records are saved as compressed JSON. The result lists each one's ids, art unit,
-    status and number of events.
+    The bundles are the landed ones, or the files and archives in ``folder``, which may be of any size and are read in
+    ranges of ``range_bytes``. Every run adds those that are new in name or in content. The whole nested records are
+    saved as compressed JSON. The result lists each one's ids, art unit, status and number of events.
     """
     if folder is None:
         steps = Tables(spark, data_dir).landed("exam_bundle"), json_pages.open_exam_bundles, json_pages.bundled_records
@@ -109,7 +110,7 @@ def search_result_ingest(
         OutputFolder(spark, out_dir, overwrite),
         "search_hits",
         "csv.gz",
-    )
+    ).drop("fingerprint")
 
 
 def entity_page_ingest(
@@ -146,7 +147,7 @@ def fulltext_hit_ingest(
         OutputFolder(spark, out_dir, overwrite),
         "fulltext_hits",
         "csv",
-    ).drop("file_name")
+    ).drop(*FILE_IDENTITY)
 
 
 def class_schedule_ingest(

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from patentloom.functions.columns import ColumnLike, Names, as_list
 from patentloom.functions.parsing import parse_as
 from patentloom.session import checkpoint, literal_rows
-from patentloom.sources.files import locate, name_below
+from patentloom.sources.archives import unpack_archives
+from patentloom.sources.files import FILE_IDENTITY, fingerprint_of, locate, name_below
 from patentloom.sources.line_ranges import LineRules, RangedFiles
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -112,14 +113,14 @@ class Delimited(NamedTuple):
 
     def fingerprint(self) -> str:
         """A short text that changes when any file's name or content does."""
-        parts = F.count("*"), F.sum(F.xxhash64("file_name", "fingerprint").cast("decimal(38)"))
+        parts = F.count("*"), F.sum(F.xxhash64(*FILE_IDENTITY).cast("decimal(38)"))
         return self.files.select(F.concat_ws(":", *parts)).first()[0]
 
 
 def landed_delimited(files: DataFrame, dialect: Dialect, choose: Choice | None = None) -> Delimited:
     """Landed files, whose other columns stay. ``choose`` picks those that are wanted by name and fingerprint."""
     text = F.col("file_text")
-    files = files.withColumn("fingerprint", F.coalesce(F.substring(F.sha2(text, 256), 1, 24), F.lit("")))
+    files = files.withColumn("fingerprint", fingerprint_of(text))
     if choose:
         files = checkpoint(choose(files))
     files = files.withColumn("header", dialect.fields(dialect.first_record(text)))
@@ -137,17 +138,26 @@ def read_delimited(
     A file is named by its path below the folder that holds them all, and its ``request_key`` is the first part of
     that. Even a single file whose fields hold line breaks is split over the cluster, in ranges of ``range_bytes``,
     and gives the records that it would give as a landed file. The files that ``choose`` leaves out are read only once,
-    for their fingerprints.
+    for their fingerprints. A zip or xz archive counts as a folder of its members, and a damaged one is refused.
     """
-    paths = list(map(str, as_list(paths)))
-    ranged = RangedFiles(spark, paths, dialect.line_rules, range_bytes)
-    if not (found := [unquote(urlparse(uri).path) for uri in ranged.paths]):
+
+    def absolute(path: str) -> str:
+        return locate(spark, path)[1].toUri().getPath()
+
+    paths, unpacked_in = list(map(str, as_list(paths))), []
+    if unpacked := unpack_archives(spark, paths):
+        if lost := unpacked.members.where("problem IS NOT NULL").first():
+            raise ValueError(f"{lost.path}: {lost.problem}")
+        unpacked_in = [unpacked.folder]
+    ranged = RangedFiles(spark, paths + unpacked_in, dialect.line_rules, range_bytes)
+    if not (stored := [unquote(urlparse(uri).path) for uri in ranged.paths]):
         raise ValueError(f"no files in {paths}")
-    given = [locate(spark, path)[1].toUri().getPath() for path in paths]
-    root = posixpath.commonpath([*given, *map(posixpath.dirname, found)])
-    names = literal_rows(spark, zip(ranged.paths), "path string")
-    names = names.select(name_below(root, "path").alias("file_name"))
-    files = names.join(ranged.files.withColumn("file_name", name_below(root, "path")), "file_name", "left").select(
+    detour = absolute(unpacked.folder) if unpacked else ""
+    found = [path.removeprefix(detour) for path in stored]
+    root = posixpath.commonpath([*map(absolute, paths), *map(posixpath.dirname, found)])
+    names = [(place[1:], posixpath.relpath(path, root)) for place, path in zip(stored, found)]
+    names = literal_rows(spark, names, "place string, file_name string")
+    files = names.join(ranged.files.withColumn("place", name_below("/", "path")), "place", "left").select(
         "path",
         "file_name",
         F.substring_index("file_name", "/", 1).alias("request_key"),

@@ -16,6 +16,11 @@ from patentloom.functions.parsing import whole_number
 COLUMNAR_FORMATS = ("parquet", "parquet.gz", "parquet.zst", "orc", "orc.zst")
 FILE_FORMATS = (*COLUMNAR_FORMATS, *(name + end for name in ("json", "csv", "tsv") for end in ("", ".gz", ".bz2")))
 
+# Files that Spark cannot read, and that ``sources.archives`` unpacks for it.
+ARCHIVE_ENDINGS = (".zip", ".xz")
+# How a job knows a file that it has taken in. Names alone will not do, since every release uses the same ones.
+FILE_IDENTITY = ("file_name", "fingerprint")
+
 _CODECS = {"gz": "gzip", "bz2": "bzip2", "zst": "zstd"}
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -95,9 +100,9 @@ def read_files(
     return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
 
-def read_json_documents(spark: SparkSession, paths: Names, schema: StructType | str) -> DataFrame:
-    """Read files that each hold one JSON object or one array of objects, however they are laid out in lines."""
-    return read_files(spark, paths, schema, "json", multiLine="true")
+def fingerprint_of(text: ColumnLike) -> Column:
+    """A short text that tells one content from another. It is empty for none."""
+    return F.coalesce(F.substring(F.sha2(text, 256), 1, 24), F.lit(""))
 
 
 def read_landed_files(spark: SparkSession, folder: str, file_kind: str | None = None) -> DataFrame:

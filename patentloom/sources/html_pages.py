@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.columns import let
 from patentloom.functions.parsing import whole_number
 from patentloom.functions.text import squeeze
+from patentloom.sources.files import FILE_IDENTITY
 
 # The layout of a hit list: the heading of a page that worked, a hit's table row, its number cell and its links.
 HIT_LIST_HEADING = "Results of Search"
@@ -26,7 +27,7 @@ def open_hit_pages(files: DataFrame) -> DataFrame:
     """Cut each hit list into its table rows, and say in ``problem`` why a page has failed."""
     text = F.col("file_text")
     return files.select(
-        "file_name",
+        *FILE_IDENTITY,
         "request_key",
         "page_no",
         F.regexp_extract_all(text, F.lit(HIT_ROW), 1).alias("entries"),
@@ -43,7 +44,7 @@ def fulltext_hits(pages: DataFrame) -> DataFrame:
         }
     )
     return hits.where("hit_index IS NOT NULL AND size(links) >= 2").select(
-        "file_name",
+        *FILE_IDENTITY,
         "request_key",
         "page_no",
         "hit_index",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.columns import first_entry
 from patentloom.functions.parsing import is_json, iso_day, iso_time, parse_as, parse_json
+from patentloom.sources.files import FILE_IDENTITY
 from patentloom.sources.schemas import CASE_METADATA, ENTITY_FIELDS, HISTORY_BAG
 
 EXAM_RECORD = f"struct<patentCaseMetadata: {CASE_METADATA}, prosecutionHistoryDataBag: {HISTORY_BAG}>"
@@ -26,7 +27,7 @@ SEARCH_PAGE = """patents array<struct<
 # What a bundle lacks when it was cut off right after a record.
 BUNDLE_ENDING = "]}"
 
-_ORIGIN = ("file_name", "request_key", "page_no")
+_ORIGIN = (*FILE_IDENTITY, "request_key", "page_no")
 
 
 def _open(files: DataFrame, schema: str, entries_path: str, *details: Column | str) -> DataFrame:
@@ -62,7 +63,7 @@ def open_exam_bundles(files: DataFrame) -> DataFrame:
 def bundled_records(bundles: DataFrame, *details: str) -> DataFrame:
     """One row per record, nested like the rows of ``exam_records``, with further ``details`` of its bundle."""
     return _numbered_entries(bundles).selectExpr(
-        "file_name",
+        *FILE_IDENTITY,
         "index + 1 AS record_no",
         "request_key",
         "repaired",
@@ -106,7 +107,7 @@ def search_hits(pages: DataFrame) -> DataFrame:
         _numbered_entries(pages)
         .withColumn("date_published", iso_day(F.substring("entry.datePublished", 1, 10)))
         .selectExpr(
-            "file_name",
+            *FILE_IDENTITY,
             "index + 1 AS hit_no",
             "request_key",
             "entry.guid AS guid",

@@ -4,7 +4,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,11 +16,12 @@ from patentloom.functions.parsing import is_json, parse_json
 from patentloom.operators.joins import broadcast_if_small, lookup
 from patentloom.session import checkpoint, literal_rows, moved_to, scratch_table, session_like
 from patentloom.sources import json_scan
-from patentloom.sources.files import download_origin, locate, name_below
+from patentloom.sources.archives import unpack_archives
+from patentloom.sources.files import download_origin, fingerprint_of, locate, name_below
 from patentloom.sources.json_pages import BUNDLE_ENDING, EXAM_RECORD
 from patentloom.sources.json_scan import MAX_RECORD_BYTES, Part, as_batches, cut_out_records, find_cuts, survey_range
 
-ORIGIN = ("file_name", "file_kind", "request_key", "page_no", "landed_at")
+ORIGIN = ("file_name", "file_kind", "request_key", "page_no", "landed_at", "fingerprint")
 # In a path, this stands for the one field of a response that is no count, total or error flag.
 PAYLOAD = "*"
 
@@ -85,7 +86,9 @@ def _opened(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
         .when(is_error, "error response")
         .when(F.isnull("entries"), by_kind(lambda layout: F.lit(f"no {'.'.join(layout.path) or 'top'} array")))
     )
-    files = files.withColumn("entries", F.try_variant_get(array, "$", "array<variant>"))
+    is_one_record = by_kind(lambda layout: F.lit(not layout.path)) & text.rlike(r"\A\s*\{")
+    entries = F.when(is_one_record, F.array(whole)).otherwise(F.try_variant_get(array, "$", "array<variant>"))
+    files = files.withColumn("entries", entries)
     return files.withColumn("problem", problem).drop("file_text", "whole")
 
 
@@ -115,22 +118,31 @@ def read_json_files(
     ``parse`` turns a record's text into its value, or into null if it is not valid. A file with one such record gives
     no records at all, like a landed file. So does one with a record of more than ``max_record_bytes``, or with as much
     outside its arrays. A file of more than ``range_bytes`` is split over the cluster, unless it is compressed.
+
+    A zip or xz archive counts as a folder of its members, which are split too. A file's ``fingerprint`` follows from
+    its records and what surrounds them, and depends neither on the ranges nor on compression.
     """
     layout, parser = layout or LAYOUTS[file_kind], _parsing_session(spark)
-    rows = _scan(parser, str(folder), len(layout.path) + 1, range_bytes, max_record_bytes)
+    scan = partial(_scan, parser, depth=len(layout.path) + 1, range_bytes=range_bytes, max_bytes=max_record_bytes)
+    rows, members = _scan_with_archives(parser, str(folder), scan)
     text, is_record = F.col("text").cast("string"), F.col("array_no").isNotNull()
+    rows = rows.withColumn("hash", F.when(is_record, F.xxhash64("array_no", "text")).cast("decimal(19)"))
     rows = scratch_table(rows.withColumns({"record": F.when(is_record, parse(text)), "text": F.when(~is_record, text)}))
 
     place = ["name", "array_no", "part"]
-    runs = rows.groupBy(*place).agg(F.count("*").alias("n"), F.bool_or(is_record & F.isnull("record")).alias("broken"))
+    summary = F.bool_or("broken").alias("broken"), F.sum("hash").alias("hash")
+    runs = rows.withColumn("broken", is_record & F.isnull("record")).groupBy(*place)
+    runs = runs.agg(F.count("*").alias("n"), *summary)
     runs = checkpoint(runs.withColumn("through", F.sum("n").over(Window.partitionBy(*place[:2]).orderBy("part"))))
     envelopes = rows.where(~is_record).groupBy("name", "changed_at")
     envelopes = envelopes.agg(F.sort_array(F.collect_list(F.struct("part", "text")))["text"].alias("texts"))
-    files = envelopes.join(runs.where("broken").select("name", "broken").distinct(), "name", "left")
-    origin = download_origin(F.col("name"), F.col("changed_at"), file_kind)
-    files = _opened(files.select("*", *origin, F.array_join("texts", "").alias("file_text")), {file_kind: layout})
-    problem = F.when(F.exists("texts", F.isnull), f"a value of more than {max_record_bytes} bytes")
-    problem = problem.when(holds("broken"), "not valid JSON").otherwise(F.col("problem"))
+    files = envelopes.join(runs.groupBy("name").agg(*summary), "name", "left").join(members, "name", "left")
+    origin = download_origin(F.col("name"), F.coalesce("packed_at", "changed_at"), file_kind)
+    files = files.select("*", *origin, F.array_join("texts", "").alias("file_text"))
+    files = files.withColumn("fingerprint", fingerprint_of(F.concat_ws(":", "hash", "file_text")))
+    files = _opened(files, {file_kind: layout})
+    too_long = F.when(F.exists("texts", F.isnull), f"a value of more than {max_record_bytes} bytes")
+    problem = F.coalesce("damage", too_long, F.when(holds("broken"), "not valid JSON"), "problem")
     array_no = F.try_variant_get(first_entry("entries"), "$", "bigint")
     files = checkpoint(files.select(*ORIGIN, "repaired", problem.alias("problem"), "name", array_no.alias("array_no")))
     files, rows, runs = (moved_to(spark, table) for table in (files, rows, runs))
@@ -143,15 +155,20 @@ def read_json_files(
     return JsonFiles(files, records_of)
 
 
-def read_exam_bundles(spark: SparkSession, folder: str, *details: str, **sizes: int) -> JsonFiles:
-    """Bundles of examination records on disk. Their records have the columns of ``json_pages.bundled_records``."""
+def read_json_documents(spark: SparkSession, path: str, schema: str, **sizes: int) -> DataFrame:
+    """A table from files of any size that each hold one object or one array of objects. A broken file is refused."""
+    files, records_of = read_json_files(spark, path, "table", Layout(()), partial(_as_declared, schema), **sizes)
+    if broken := files.where("problem IS NOT NULL").first():
+        raise ValueError(f"{broken.name} in {path}: {broken.problem}")
+    return records_of(files).select("record.entry.*")
 
-    def parse(text: Column) -> Column:
-        return F.when(is_json(text), F.struct(parse_json(text, EXAM_RECORD).alias("entry")))
 
-    files, records_of = read_json_files(spark, folder, "exam_bundle", parse=parse, **sizes)
+def read_exam_bundles(spark: SparkSession, folder: str, *details: str, **sizes: int) -> JsonFiles:
+    """Bundles of examination records on disk. Their records have the columns of ``json_pages.bundled_records``."""
+    files, records_of = read_json_files(spark, folder, "exam_bundle", parse=partial(_as_declared, EXAM_RECORD), **sizes)
     columns = (
         "file_name",
+        "fingerprint",
         "int(record_no) AS record_no",
         "request_key",
         "repaired",
@@ -161,6 +178,21 @@ def read_exam_bundles(spark: SparkSession, folder: str, *details: str, **sizes:
     return JsonFiles(files, lambda chosen: records_of(chosen).selectExpr(*columns, *details))
 
 
+def _as_declared(schema: str, text: Column) -> Column:
+    """A record's declared fields as its ``entry``. The wrapping tells a record that is null from an invalid one."""
+    return F.when(is_json(text), F.struct(parse_json(text, schema).alias("entry")))
+
+
+def _scan_with_archives(spark: SparkSession, folder: str, scan: Callable) -> tuple[DataFrame, DataFrame]:
+    """The rows of all files and members of archives, and for each member when it was packed and what damage it has."""
+    if not (unpacked := unpack_archives(spark, [folder])):
+        return scan(folder), literal_rows(spark, [], "name string, packed_at timestamp, damage string").limit(0)
+    root = locate(spark, folder)[1].toUri().getPath().rstrip("/")
+    name = f"substr(path, {len(root) + 2}) AS name"
+    members = unpacked.members.selectExpr(name, "changed_at AS packed_at", "problem AS damage")
+    return scan(folder).unionByName(scan(unpacked.folder + root)), members
+
+
 def _scan(spark: SparkSession, folder: str, depth: int, range_bytes: int, max_bytes: int) -> DataFrame:
     """The rows of the ``json_records`` source, with the ``name`` of their file below the folder."""
     file_system, location = locate(spark, folder)

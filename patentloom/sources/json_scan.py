@@ -5,12 +5,14 @@ at one ``depth``. What remains of a file is its *envelope*, in which each such a
 
     {"total": 2, "rows": [{"a": 1}, {"a": 2}]}    has the envelope    {"total": 2, "rows": [21]}
 
-A file is valid exactly if its envelope and all its elements are, and that is left to Spark's JSON functions.
+A file is valid exactly if its envelope and all its elements are, and that is left to Spark's JSON functions. At
+depth 1, a file that is an object counts as an array of just that object.
 
 A large file can be cut at any comma between two records. To find such commas without reading from the start, every
 range is first reduced to what it does to the nesting, both if it begins inside a string and if it does not.
 """
 
+import codecs
 import json
 import re
 import sys
@@ -24,6 +26,8 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from patentloom.sources.files import ARCHIVE_ENDINGS
+
 # The source travels to the executors with each task, so this package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -69,12 +73,13 @@ def open_folder(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(location: str) -> list[fs.FileInfo]:
-    """The file at a location, or all below it but those that Spark would pass over too."""
+    """The file at a location, or all below it, but for archives with content and what Spark would pass over too."""
     file_system, root = open_folder(location)
-    if (found := file_system.get_file_info(root)).is_file:
-        return [found]
-    below = file_system.get_file_info(fs.FileSelector(root, recursive=True))
-    return [file for file in below if file.is_file and not re.search("/[._]", file.path[len(root.rstrip("/")) :])]
+    found = [file_system.get_file_info(root)]
+    if not found[0].is_file:
+        below = file_system.get_file_info(fs.FileSelector(root, recursive=True))
+        found = [file for file in below if file.is_file and not re.search("/[._]", file.path[len(root.rstrip("/")) :])]
+    return [file for file in found if not (file.path.endswith(ARCHIVE_ENDINGS) and file.size)]
 
 
 def is_compressed(path: str) -> bool:
@@ -143,6 +148,11 @@ def cut_out_records(chunks: Iterable[bytes], part: Part, depth: int, max_bytes:
             return
     if array_no is not None and part.end is None and (after_comma or element.strip(b" \t\r\n")):
         yield array_no, index, bytes(element)
+    if part.start == 0:
+        envelope = envelope.removeprefix(codecs.BOM_UTF8)
+        if depth == 1 and envelope.lstrip().startswith(b"{"):
+            yield 0, 0, bytes(envelope)
+            envelope = b"[0]"
     yield None, None, bytes(envelope)
 
 

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patentloom.functions.columns import any_of
 from patentloom.operators.joins import lookup, may_broadcast
 from patentloom.session import moved_to, scratch_table, session_like
+from patentloom.sources.files import ARCHIVE_ENDINGS
 
 # The functions travel to the executors with each task, so this package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,13 +66,14 @@ class RangedFiles:
     """Text files in ranges of ``range_bytes``, by default as Spark would choose. Opening them makes the first pass.
 
     ``files`` has the ``path`` of every file with content, its first record as the ``header``, and a ``fingerprint`` of
-    its lines, which depends neither on the ranges nor on compression.
+    its lines, which depends neither on the ranges nor on compression. Archives are left out.
     """
 
     def __init__(self, spark: SparkSession, paths: list[str], rules: LineRules, range_bytes: int | None = None):
         self.spark, self.rules = spark, rules
-        self._scan = _scan_in_fixed_ranges(spark, paths, range_bytes)
-        self.paths = self._scan.inputFiles()
+        scan = _scan_in_fixed_ranges(spark, paths, range_bytes)
+        self.paths = [path for path in scan.inputFiles() if not path.endswith(ARCHIVE_ENDINGS)]
+        self._scan = scan.where(~any_of(map(F.col("_metadata.file_name").endswith, ARCHIVE_ENDINGS)))
         notes = scratch_table(self._notes(self._scan, HEAD_BYTES))
         self._pieces = scratch_table(_resolved(notes, rules.may_end_open))
         if lacking := {tuple(row) for row in self._pieces.where("lacks_head").select("path", "piece").collect()}:

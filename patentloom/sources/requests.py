@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patentloom.operators.joins import drop_matching
 from patentloom.session import checkpoint
 from patentloom.sources.buckets import KeyBuckets
+from patentloom.sources.files import FILE_IDENTITY
 from patentloom.sources.store import OutputFolder, SavedTable
 
 # Requests share folders. A folder for each would mean millions of tiny files.
@@ -49,14 +50,15 @@ def save_requests(
     makes them from the saved and the new rows together, and must not mind getting a row twice. Only the folders of such
     requests are rewritten.
 
-    A file is noted in ``<name>_files`` only after its rows are saved. If a run stops in between, the next one reads
+    A file is known by its name and its ``fingerprint``: another file of a known name is added, and the same one is
+    not. It is noted in ``<name>_files`` only after its rows are saved. If a run stops in between, the next one reads
     the file again and finds nothing new in it. With ``overwrite``, the requests of ``files`` are replaced.
     """
     table = output.table(name, file_format, BUCKET)
     taken = _beside(table, "files")
-    parsed = checkpoint(parse(files if output.overwrite else taken.unseen(files, "file_name")))
+    parsed = checkpoint(parse(files if output.overwrite else taken.unseen(files, FILE_IDENTITY)))
     usable = parsed.where("problem IS NULL").drop("problem")
-    requests, names = parsed.select("request_key"), usable.select("request_key", "file_name")
+    requests, names = parsed.select("request_key"), usable.select("request_key", *FILE_IDENTITY)
 
     failed = parsed.where("problem IS NOT NULL").select("request_key", "page_no", "file_name", "problem")
     retried = requests if output.overwrite else parsed.select("file_name")
@@ -74,7 +76,7 @@ def save_requests(
     elif assemble:
         buckets.rewrite(usable.select("request_key"), assemble(earlier.select(*rows.columns).union(rows)))
     elif "file_name" in rows.columns:
-        table.append(buckets.arranged(drop_matching(rows, earlier, "file_name")))
+        table.append(buckets.arranged(drop_matching(rows, earlier, FILE_IDENTITY)))
     else:
         table.append(buckets.arranged(rows.exceptAll(earlier.select(*rows.columns))))
     taken.append(names)

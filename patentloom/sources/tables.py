@@ -4,9 +4,11 @@ A folder may hold a table in any of these forms, and the first that is there cou
 
 ``<table>``          saved by one of the jobs
 ``<table>.parquet``  a Parquet file or folder
-``<table>.json``     JSON files, each of one object or one array of objects; also ``.json.gz``
-``<table>.csv``      CSV with a header and NA for null, as other tools export it; also ``.csv.gz``
+``<table>.json``     JSON files, each of one object or one array of objects
+``<table>.csv``      CSV with a header and NA for null, as other tools export it
 ``downloads``        for ``landed_files`` only: the raw files, as ``<file_kind>/<request_key>/<file>``
+
+JSON and CSV files may be of any size, and may have the further ending ``.gz``, ``.xz`` or ``.zip``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from patentloom.functions.columns import Names, as_list
 from patentloom.sources.delimited import read_exported_csv
-from patentloom.sources.files import path_exists, read_json_documents, read_landed_files
+from patentloom.sources.files import ARCHIVE_ENDINGS, fingerprint_of, path_exists, read_landed_files
+from patentloom.sources.json_records import read_json_documents
 from patentloom.sources.schemas import TABLE_SCHEMAS
 from patentloom.sources.store import SavedTable
 
@@ -47,10 +50,10 @@ class Tables:
             self._found[name] = next((table for table in candidates if table is not None), None)
         return self._found[name]
 
-    def landed(self, file_kind: str) -> DataFrame:
-        """The landed files of one kind."""
+    def landed(self, *file_kinds: str) -> DataFrame:
+        """The landed files of some kinds, each with the ``fingerprint`` of its text."""
         files = self["landed_files"]
-        return files.where(files["file_kind"] == file_kind)
+        return files.where(files["file_kind"].isin(*file_kinds)).withColumn("fingerprint", fingerprint_of("file_text"))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of the files that it has and of those that arrive later."""
@@ -70,7 +73,7 @@ class Tables:
             return spark.read.load(f"{path}.parquet", "parquet", schema)
         if schema is None:
             return None
-        for ending in ("", ".gz"):
+        for ending in ("", ".gz", *ARCHIVE_ENDINGS):
             if path_exists(spark, f"{path}.json{ending}"):
                 return read_json_documents(spark, f"{path}.json{ending}", schema)
             if path_exists(spark, f"{path}.csv{ending}"):

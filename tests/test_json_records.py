@@ -5,7 +5,7 @@ import json
 import random
 import tracemalloc
 from collections import defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow as pa
 import pytest
@@ -14,7 +14,17 @@ from pyarrow.fs import LocalFileSystem
 from patentloom.plans import ingest
 from patentloom.sources import json_records, json_scan
 from patentloom.sources.json_scan import Part, cut_out_records, find_cuts, survey_range
-from tests.support import files_under, rows_of, sample_dir, sample_table, saved_table, table, write_tables, write_texts
+from tests.support import (
+    files_under,
+    rows_of,
+    sample_dir,
+    sample_table,
+    saved_table,
+    stopping_before_commit,
+    table,
+    write_tables,
+    write_texts,
+)
 
 ARRAYS = {"search_page": ["patents"], "action_page": ["response", "docs"], "exam_bundle": ["PatentData"]}
 
@@ -119,6 +129,38 @@ def test_one_array_file_is_read_by_many_tasks_and_an_endless_record_is_refused(s
     assert rows_of(files, "problem") == [(None,), ("a value of more than 100 bytes",)]
 
 
+def test_a_json_table_is_split_over_tasks_and_a_file_that_is_cut_off_is_refused(spark, tmp_path):
+    rows = [{"n": n, "day": "2020-02-29", "tags": ["]", str(n)]} for n in range(300)]
+    texts = {"many.json": "\ufeff" + json.dumps(rows[1:], indent=1), "one.json": f"\n {json.dumps(rows[0])}"}
+    schema = "n int, day date, tags array<string>"
+    found = json_records.read_json_documents(spark, write_texts(tmp_path, texts), schema, range_bytes=5000)
+    assert rows_of(found) == [(row["n"], date(2020, 2, 29), row["tags"]) for row in rows]
+    assert len(found.inputFiles()) >= 4
+    with pytest.raises(ValueError, match="cut.json .* not valid JSON"):
+        json_records.read_json_documents(spark, write_texts(tmp_path, {"cut.json": json.dumps(rows)[:-1]}), schema)
+
+
+def test_two_bundles_of_one_name_both_load_and_the_same_one_loads_once(spark, tmp_path, out_dir):
+    def load(release: str, numbers: range, range_bytes: int) -> list[int]:
+        folder = write_texts(tmp_path / release, {"2019.json": bundle(*numbers)})
+        records = ingest.exam_bundle_ingest(spark, "unused", folder=folder, range_bytes=range_bytes, out_dir=out_dir)
+        return sorted(int(number.partition("\\")[0]) for (number,) in rows_of(records, "application_number"))
+
+    assert load("january", range(20), 500) == list(range(20))
+    with stopping_before_commit("bundled_records_files"):
+        load("february", range(20, 40), 700)
+    assert load("february", range(20, 40), 10_000) == list(range(40))
+    assert load("a copy of january", range(20), 10_000) == list(range(40))
+
+
+def test_a_landed_page_with_a_known_name_and_other_hits_is_added(spark, tmp_path, out_dir):
+    for number, guid in enumerate("aba"):
+        files = landed("search_page", {"r/1": json.dumps({"patents": [{"guid": guid}]})})
+        data_dir = write_tables(tmp_path / str(number), landed_files=files)
+        hits = ingest.search_result_ingest(spark, data_dir, out_dir=out_dir)
+    assert rows_of(hits, "guid") == [("a",), ("b",)]
+
+
 def records_in(file: dict) -> list:
     kind, text = file["file_kind"], file["file_text"] or ""
     (value,) = parsed(text) or (kind == "exam_bundle" and parsed(text + "]}")) or [None]
@@ -204,3 +246,9 @@ def test_a_folder_of_any_layout_becomes_a_table(spark, tmp_path, out_dir):
     options = dict(file_kind="hits", out_dir=out_dir)
     ingest.json_all_fields_ingest(spark, "unused", folder=folder, records_at=["data", "hits"], **options)
     assert rows_of(ingest.json_field_table(spark, "unused", **options), "n", "tags") == [(None, ["x"]), (2, [])]
+
+
+def test_a_landed_file_may_be_one_record_or_an_array_of_them(spark, tmp_path):
+    data_dir = write_tables(tmp_path, landed_files=landed("document", {"a": ' {"n": 1}', "b": '[{"n": 2}]', "c": "3"}))
+    values = ingest.json_all_fields_ingest(spark, data_dir, file_kind="document", records_at=[])
+    assert rows_of(values, "file_name", "bigint_value") == [("document/a", 1), ("document/b", 2)]

@@ -13,6 +13,7 @@ from patentloom.plans.classes.files import read_class_files
 from patentloom.session import fresh_folder, shared_folder
 from patentloom.sources import files, store
 from patentloom.sources.delimited import BACKSLASHED, QUOTED, read_delimited, read_exported_csv, type_records
+from patentloom.sources.json_records import read_json_documents
 from patentloom.sources.store import OutputFolder, SavedTable, request_hash
 from tests.support import evaluate, files_under, rows_of, session_with, stopping_before_commit
 
@@ -185,7 +186,7 @@ def test_csv_and_json_from_other_tools(spark, tmp_path):
     assert rows_of(exported) == [(None, "NA", "two\nlines"), (3, None, None)]
     (tmp_path / "a.json").write_text('[\n{"a": {"b": [1, 2]},\n "c": [{"d": 1}]}]')
     schema = "a struct<b: array<int>>, c array<struct<d: int>>"
-    nested = files.read_json_documents(spark, str(tmp_path / "a.json"), schema)
+    nested = read_json_documents(spark, str(tmp_path / "a.json"), schema)
     assert files.flatten_nested(nested).first().asDict() == {"a.b": "1; 2", "c": '[{"d":1}]'}
 
 

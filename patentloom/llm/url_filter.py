@@ -82,9 +82,9 @@ def filter_urls(pages: DataFrame, rules: Rules | None = None, vocabulary: Vocabu
 
     ``rules`` maps a host and path such as ``example.net/en/`` to a verdict. A rule fits its host and the subdomains,
     if the URL's path starts with the rule's. Terms are matched in the whole percent-decoded URL, ignoring case, and
-    only where no letter comes directly before or after: ``essex`` does not contain ``sex``, but ``FreeSex`` does. Between
-    the words of a term, a hyphen, an underscore, a plus and a space are alike. A term does not count where it stands
-    inside a phrase that the vocabulary marks as ``HARMLESS``, such as ``adult-education``.
+    only where no letter comes directly before or after: ``essex`` does not contain ``sex``, but ``FreeSex`` does.
+    Between the words of a term, a hyphen, an underscore, a plus and a space are alike. A term does not count where it
+    stands inside a phrase that the vocabulary marks as ``HARMLESS``, such as ``adult-education``.
 
     Rules may also be a table of any size with ``rule`` and ``verdict``, and the vocabulary one with ``term`` and
     ``weight`` that is small enough to broadcast. A URL of any length is judged whole and by itself, so repeated rows

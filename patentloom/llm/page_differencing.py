@@ -28,7 +28,7 @@ from patentloom.operators.ordering import first_per, number_rows
 from patentloom.session import releasing_shuffles, scratch_table
 
 # URLs find their partners in blocks of this many, so that a large host is spread over tasks like any other.
-_BLOCK_URLS = 4096
+_BLOCK_URLS = 128
 # A line amid an article's own paragraphs goes only if all partners and witnesses have it, and they are this many.
 _QUORUM = 4
 # How much a container's text counts when the markup calls it the article or the main part.

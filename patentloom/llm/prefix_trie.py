@@ -17,7 +17,6 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +69,7 @@ def prefix_trie(
     spark = turns.sparkSession
     with releasing_shuffles(spark):
         paths = _paths(turns, conversations, size)
-        skeleton = _Skeleton(_splitters(paths, shard_bytes))
-        swept = scratch_table(_sweep_shards(paths, spark.sparkContext.broadcast(skeleton)))
+        swept = scratch_table(_sweep_shards(paths, _skeleton(_splitters(paths, shard_bytes))))
         extremes = [F.min(name).alias(name) for name in ("conv_id", "depth", "parent_conv_id", "parent_no", "size")]
         partial = swept.where("node_no IS NOT NULL").groupBy("node_no")
         reduced = scratch_table(partial.agg(*extremes, *[F.sum(name).alias(name) for name in _SUMS]))
@@ -149,19 +147,12 @@ def _shared_turns(left: bytes, right: bytes) -> int:
     return (8 * length - difference.bit_length()) // (8 * _STEP)
 
 
-class _Skeleton:
-    """The trie of the splitters' paths. Its nodes are numbered, with 0 for the root."""
+class _Skeleton(NamedTuple):
+    """The trie of the splitters' paths: each node's parent, and the node at which each path ends. The root is 0."""
 
-    def __init__(self, splitters: list[tuple[bytes, int]]):
-        self.splitters, self.parents, self.tips = splitters, [0], []
-        previous, branch = b"", [0]
-        for path, _ in splitters:
-            del branch[_shared_turns(previous, path) + 1 :]
-            while len(branch) <= len(path) // _STEP:
-                self.parents.append(branch[-1])
-                branch.append(len(self.parents) - 1)
-            previous = path
-            self.tips.append(branch[-1])
+    splitters: list[tuple[bytes, int]]
+    parents: list[int]
+    tips: list[int]
 
     def shard_of(self, path: bytes, conv_id: int) -> int:
         """A splitter belongs to the shard that it begins."""
@@ -177,17 +168,32 @@ class _Skeleton:
         return self.splitters[number][0], nodes[::-1]
 
 
-def _sweep_shards(paths: DataFrame, skeleton: Broadcast) -> DataFrame:
+def _skeleton(splitters: list[tuple[bytes, int]]) -> _Skeleton:
+    parents, tips, previous, branch = [0], [], b"", [0]
+    for path, _ in splitters:
+        del branch[_shared_turns(previous, path) + 1 :]
+        while len(branch) <= len(path) // _STEP:
+            parents.append(branch[-1])
+            branch.append(len(parents) - 1)
+        previous = path
+        tips.append(branch[-1])
+    return _Skeleton(splitters, parents, tips)
+
+
+def _sweep_shards(paths: DataFrame, skeleton: _Skeleton) -> DataFrame:
+    # A broadcast carries no code, so it holds plain lists, which executors without this package can load.
+    shared = paths.sparkSession.sparkContext.broadcast(tuple(skeleton))
+
     @F.arrow_udf("int")
     def shard_of(path: pa.Array, conv_id: pa.Array) -> pa.Array:
-        return pa.array(map(skeleton.value.shard_of, path.to_pylist(), conv_id.to_pylist()), pa.int32())
+        return pa.array(map(_Skeleton(*shared.value).shard_of, path.to_pylist(), conv_id.to_pylist()), pa.int32())
 
     def sweep(rows: Iterator[tuple]) -> Iterator[tuple]:
         for shard, members in groupby(rows, itemgetter(0)):
-            yield from _Sweep(skeleton.value, shard).run(member[1:] for member in members)
+            yield from _Sweep(_Skeleton(*shared.value), shard).run(member[1:] for member in members)
 
     dealt = paths.select(shard_of("path", "conv_id").alias("shard"), "path", "conv_id", "sizes")
-    dealt = dealt.repartitionById(len(skeleton.value.splitters) + 1, "shard")
+    dealt = dealt.repartitionById(len(skeleton.splitters) + 1, "shard")
     return map_rows(dealt.sortWithinPartitions("shard", "path", "conv_id"), sweep, _SWEPT)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patentloom.functions.columns import ColumnLike, Names, as_list
+from patentloom.functions.columns import ColumnLike, Names, as_column, as_list
 from patentloom.functions.parsing import parse_as
 from patentloom.session import checkpoint, literal_rows
 from patentloom.sources.archives import unpack_archives
@@ -37,11 +37,11 @@ class Dialect(NamedTuple):
     def record_pattern(self) -> str:
         return rf"(?s)(?!\z)({self.field_pattern}(?:[{self.separator}]{self.field_pattern})*+)(?:\r?\n|\z)"
 
-    def records(self, text: Column) -> Column:
+    def records(self, text: ColumnLike) -> Column:
         """The records of a file's text, header included."""
         return F.regexp_extract_all(_with_whole_line_end(text), F.lit(self.record_pattern), 1)
 
-    def first_record(self, text: Column) -> Column:
+    def first_record(self, text: ColumnLike) -> Column:
         """A text's first record, without its line end."""
         return F.regexp_extract(_with_whole_line_end(text), self.record_pattern, 1)
 
@@ -51,7 +51,8 @@ class Dialect(NamedTuple):
         return F.transform(F.regexp_extract_all(F.concat(F.lit(self.separator), record), field, 1), self.value_of)
 
 
-def _with_whole_line_end(text: Column) -> Column:
+def _with_whole_line_end(text: ColumnLike) -> Column:
+    text = as_column(text)
     return F.when(text.endswith("\r"), F.concat(text, F.lit("\n"))).otherwise(text)
 
 

@@ -168,13 +168,13 @@ def test_a_class_matrix_can_be_built_from_files_on_disk(spark, tmp_path):
 @pytest.mark.parametrize(
     ("dialect", "broken"), [(QUOTED, '"a\nb"'), (BACKSLASHED, "a\\\nb")], ids=["quoted", "backslashed"]
 )
-def test_only_files_with_line_breaks_in_fields_are_read_by_one_task(spark, tmp_path, dialect, broken):
+def test_files_with_line_breaks_in_fields_are_split_like_any_other(spark, tmp_path, dialect, broken):
     (tmp_path / "plain [1].tsv").write_text("n\ttext\n" + "n\ttext\n" * 3000)
     (tmp_path / "50% broken.tsv").write_text("n\ttext\n" + f"1\t{broken}\n" * 3000)
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "8k"})
     records = read_delimited(session, str(tmp_path), dialect).records
     assert rows_of(records.groupBy("file_name", "fields").agg(F.count("*"), F.count_distinct("piece"))) == [
-        ("50% broken.tsv", ["1", "a\nb"], 3000, 1),
+        ("50% broken.tsv", ["1", "a\nb"], 3000, 3),
         ("plain [1].tsv", ["n", "text"], 3000, 3),
     ]
 

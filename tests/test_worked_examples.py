@@ -158,6 +158,7 @@ class Example(NamedTuple):
     rows: list[tuple]
     options: dict = {}
     columns: str = ""
+    tables: dict | None = None
 
 
 def symmetric(*rows: tuple) -> list[tuple]:
@@ -539,6 +540,144 @@ SEARCH_SET_EXAMPLES = [
     Example("saved_search_overview", [("all", 3, 5, 3, 4), ("mechanical", 2, 3, 2, 3), ("pharmaceutical", 1, 2, 1, 2)]),
 ]
 
+UNFILLED = ("patent_type", "kind_code", "num_claims", "withdrawn", "patent_title", "patent_abstract")
+INVENTORY_EXAMPLES = [
+    Example(
+        "landed_file_manifest",
+        [("a/b.c/US-1.json.gz", "US-1", 2), ("x", "x", None)],
+        columns="file_name file_id n_chars",
+        tables=dict(landed_files=table("file_name file_text", ("a/b.c/US-1.json.gz", "é😀"), ("x", None))),
+    ),
+    Example(
+        "partition_column_choice",
+        [("patent_id", 5, False), ("patent_date", 4, True), *[(name, 1, False) for name in UNFILLED]],
+        {"tables": "patents", "target": 3},
+        "column_name distinct_values chosen",
+    ),
+    Example(
+        "request_id_batches",
+        [
+            *[("application", f"1000000{number}", number, 1, 1) for number in (1, 2, 3)],
+            *[("patent", "1", 1, 1, 1), ("patent", "2", 2, 1, 1), ("patent", "3", 3, 1, 1)],
+            *[("patent", "4", 4, 1, 2), ("patent", "5", 5, 2, 2)],
+        ],
+        {"size": 4},
+    ),
+    Example("class_matrix_dense", [("1", [1, 0]), ("2", [0, 1]), ("3", [1, 1]), ("4", [0, 1])]),
+    Example(
+        "class_matrix_dense",
+        [("1", [2, 0]), ("2", [1, 0]), ("3", [0, 1]), ("4", [0, 1]), ("5", [0, 1])],
+        {"scheme": "cpc"},
+    ),
+]
+
+FAMILIES = table(
+    "guid family_id source_db language_code date_published",
+    *[("EP-1", 1, "FPRS", "EN", Y19), ("US-1", 1, "USPAT", "DE", Y21), ("US-1", 1, "USPAT", "DE", Y21)],
+    *[("US-2", 2, "US-PGPUB", "EN", Y21), ("US-3", 2, "USPAT", "EN", None)],
+    *[("US-5", 2, "USPAT", "EN", Y19), ("US-4", 2, "USPAT", "EN", Y19)],
+    *[("US-6", None, "USOCR"), ("US-7", None, "USOCR")],
+)
+WORDED = table(
+    "guid source_db invention_title abstract_html claims_html",
+    *[("1", "USPAT", "Wet, wet etching of silicon", "silicon wet a b c d silicon")] * 2,
+    ("2", "FPRS", "Colours of FIBRE-colorant", "<vapor>vapours", "<p>a wetter<b>wet</b>. Silicon silicones silicon"),
+    ("3", "USPAT", None, "fibers"),
+)
+SEARCH_EXAMPLES = [
+    Example(
+        "family_representatives",
+        [("EP-1", 1, 2), ("US-4", 2, 4), ("US-6", None, 1), ("US-7", None, 1)],
+        columns="guid family_id family_count",
+        tables=dict(publications=FAMILIES),
+    ),
+    Example(
+        "proximity_search",
+        [("1", "invention_title", 2, 1), ("2", "claims_html", 2, 3)],
+        tables=dict(publications=WORDED),
+    ),
+    Example(
+        "variant_search_highlight",
+        [("2", 2, 1, "<span>Colours</span> of <span>FIBRE</span>-colorant"), ("3", 0, 1, None)],
+        tables=dict(publications=WORDED),
+    ),
+]
+
+# The days from 1970 to the beginning of 2019 and of 2021.
+DAY_19, DAY_21 = 17897, 18628
+CASELOADS = table(
+    "action_id application_numbers examiner_numbers",
+    *[(1, ["10/000001"], [" e1 "]), (2, ["10000002"], ["e1"]), (3, ["10000002"], ["e2"]), (4, ["10000003"], ["e2"])],
+    *[(5, ["10000004", "10000001"], ["e3"]), (6, ["10000001"], [" "]), (7, ["10000005"], [" "])],
+)
+POPULATION_EXAMPLES = [
+    Example(
+        "cohort_summary",
+        [
+            ("n_inventors", 8, 1, 1.75, 2, 17 / 8, 3, 3),
+            ("n_countries", 8, 1, 1, 1, 1.25, 1.25, 2),
+            ("n_patents", 3, 2, 2.5, 3, 3, 3.5, 4),
+            ("first_date", 8, DAY_19, DAY_19, DAY_19, (7 * DAY_19 + DAY_21) / 8, DAY_19, DAY_21),
+            ("last_date", 8, *[DAY_21] * 6),
+        ],
+    ),
+    Example("coinventor_expansion_closure", [("a", 0), ("b", 0), ("c", 0), ("p", 1)]),
+    Example(
+        "seed_expansion_closure",
+        [("10000001", 0), ("10000002", 1), ("10000003", 2)],
+        tables=APPLICATIONS | dict(office_actions=CASELOADS),
+    ),
+]
+
+LETTERS = dict(
+    office_actions=table(
+        "action_id examiner_numbers body_text",
+        *[(1, [" 7 "], ["Calls are directed to Examiner Ann Lee, whose number is 5.\n/ANN LEE/\nExaminer, Art"])] * 2,
+        (2, ["7"], ["Calls are directed to examiner Ann B. Lee who may be reached by day."]),
+        (3, [" "], ["Allowed.\nBob  Roe\nExaminer"]),
+        (4,),
+    )
+)
+LETTER_EXAMPLES = [
+    Example(
+        "examiner_name_in_text",
+        [(1, "7", "Ann Lee"), (2, "7", "Ann B. Lee"), (3, None, None), (4, None, None)],
+        tables=LETTERS,
+    ),
+    Example(
+        "examiner_name_signed",
+        [(1, "7", "ANN LEE"), (2, "7", None), (3, None, "Bob Roe"), (4, None, None)],
+        tables=LETTERS,
+    ),
+    Example(
+        "examiner_directory",
+        [("7", "Ann B. Lee", "ANN LEE", 2), ("NA1", None, "Bob Roe", 1), ("NA2", None, None, 1)],
+        tables=LETTERS,
+    ),
+]
+
+# "gear" is counted 2, 1, 0, 0 times and "wheel" 1, 0, 2, 0 times. For both, the squared deviations add up to 2.75.
+UNITS = [("1", "A", "gear gear wheel"), ("2", "A", "the gear"), ("3", "B", "wheel wheel lens"), ("4", "B", None)]
+GEAR, WHEEL = 1.5 / sqrt(2.75), 0.5 / sqrt(2.75)
+ART_UNITS = dict(
+    publications=table(
+        "guid source_db application_number abstract_html", *[(n, "US-PGPUB", n, text) for n, _, text in UNITS]
+    ),
+    exam_records=table(
+        "appl_id fetched_at case_metadata",
+        *[(n, datetime(2021, 1, 1), {"groupArtUnitNumber": {"value": unit}}) for n, unit, _ in UNITS],
+    ),
+)
+ART_UNIT_EXAMPLES = [
+    Example(
+        "art_unit_top_terms",
+        [("A", "gear", 1, GEAR), ("A", "wheel", 2, -WHEEL), ("B", "wheel", 1, WHEEL), ("B", "gear", 2, -GEAR)],
+        columns="art_unit term term_rank loading",
+        tables=ART_UNITS,
+    ),
+    Example("art_unit_confusion", [("A", "A", 2, 1), ("B", "A", 1, 0.5), ("B", "B", 1, 0.5)], tables=ART_UNITS),
+]
+
 EXAMPLES = [
     *CLASS_EXAMPLES,
     *INVENTOR_EXAMPLES,
@@ -547,6 +686,11 @@ EXAMPLES = [
     *ENTITY_EXAMPLES,
     *EXAMINATION_EXAMPLES,
     *SEARCH_SET_EXAMPLES,
+    *INVENTORY_EXAMPLES,
+    *SEARCH_EXAMPLES,
+    *POPULATION_EXAMPLES,
+    *LETTER_EXAMPLES,
+    *ART_UNIT_EXAMPLES,
 ]
 
 
@@ -555,12 +699,15 @@ def results(request, spark, tmp_path_factory):
     """The selected examples, run several at a time."""
     data_dir = write_tables(tmp_path_factory.mktemp("worked"), **GRANTS, **APPLICATIONS)
 
-    def run(example: Example) -> list[tuple]:
-        return rows_of(jobs()[example.job](spark, data_dir, **example.options), *example.columns.split())
+    def folder_of(example: Example) -> str:
+        return write_tables(tmp_path_factory.mktemp(example.job), **example.tables) if example.tables else data_dir
+
+    def run(example: Example, folder: str) -> list[tuple]:
+        return rows_of(jobs()[example.job](spark, folder, **example.options), *example.columns.split())
 
     selected = [item.callspec.params["number"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {number: pool.submit(run, EXAMPLES[number]) for number in selected}
+    yield {number: pool.submit(run, EXAMPLES[number], folder_of(EXAMPLES[number])) for number in selected}
     pool.shutdown(cancel_futures=True)
 
 

@@ -6,6 +6,9 @@ path. Those nodes form the *skeleton*, which is broadcast. Every shard finishes
 partial counts for the skeleton's, which a reduction adds up.
 
 Paths are sorted with their ids, so even copies of one conversation are spread over as many shards as they fill.
+
+A very long conversation is cut into *bands* of turns. Each later band is a path of its own, whose first step, the
+*stem*, is a digest of all turns before it. The trie below a stem is then hung under the node that it stands for.
 """
 
 import math
@@ -17,11 +20,11 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.llm.frames import lottery, map_rows, whole_number_id
-from patentloom.operators.joins import broadcast_if_small, keep_matching, lookup
+from patentloom.operators.joins import broadcast_if_small, drop_matching, keep_matching, lookup
 from patentloom.operators.ordering import number_rows
 from patentloom.session import releasing_shuffles, scratch_table
 
@@ -32,9 +35,12 @@ MAX_SPLITTER_BYTES = 32 << 20
 _SAMPLES_PER_SHARD = 64
 _IDS_PER_ROW = 1 << 16
 
+_PATH_OF_STEPS = ("unhex(array_join(transform(steps.step, step -> hex(step)), '')) AS path", "steps.size AS sizes")
+# What the later bands add to the subtrees that a path lies in. Only a stem's smallest member brings it along.
+_BELOW = ("leaves_below", "saved_below")
 _SUMS = ("n_convs", "n_ends", "n_children", "n_leaves", "saved")
 _SWEPT = f"""
-    conv_id bigint, depth bigint, node_no int, parent_conv_id bigint, parent_no int, size bigint,
+    conv_id bigint, depth bigint, node_no int, parent_conv_id bigint, parent_no int, size bigint, band bigint,
     {", ".join(f"{name} bigint" for name in _SUMS)}, conv_ids array<bigint>"""
 
 
@@ -54,7 +60,11 @@ class PrefixTrie(NamedTuple):
 
 
 def prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, size: str | None = None, shard_bytes: int = 64 << 20
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    size: str | None = None,
+    shard_bytes: int = 64 << 20,
+    band_turns: int = 1 << 14,
 ) -> PrefixTrie:
     """Build the trie of the ``turns`` (``conv_id``, ``turn``, ``role``, ``text``); other columns are ignored.
 
@@ -63,25 +73,21 @@ def prefix_trie(
     ``conversations`` may list further ids: those without turns end at the root. With no conversations there are no
     nodes. A turn's size is its text's code points, or the column ``size``, such as a count of its tokens.
 
-    Texts may be of any length, since only their digests travel. A path is one row, of 24 bytes per turn.
-    ``shard_bytes`` is the size of the paths that one task sweeps, and does not change the result.
+    Texts may be of any length, since only their digests travel, and so may conversations. A row holds at most
+    ``band_turns`` turns, of 24 bytes each, and a task sweeps ``shard_bytes`` of those. Neither changes the result.
     """
-    spark = turns.sparkSession
-    with releasing_shuffles(spark):
-        paths = _paths(turns, conversations, size)
-        swept = scratch_table(_sweep_shards(paths, _skeleton(_splitters(paths, shard_bytes))))
-        extremes = [F.min(name).alias(name) for name in ("conv_id", "depth", "parent_conv_id", "parent_no", "size")]
-        partial = swept.where("node_no IS NOT NULL").groupBy("node_no")
-        reduced = scratch_table(partial.agg(*extremes, *[F.sum(name).alias(name) for name in _SUMS]))
-    names = broadcast_if_small(reduced.select("node_no", F.col("conv_id").alias("name")))
-
-    nodes = swept.where("node_no IS NULL AND n_convs > 0").drop("conv_ids").unionByName(reduced)
-    nodes = lookup(nodes, names.withColumnRenamed("node_no", "parent_no"), "parent_no")
-    ends = lookup(swept.where("conv_ids IS NOT NULL"), names, "node_no")
-    return PrefixTrie(
-        nodes.selectExpr("conv_id", "depth", "coalesce(name, parent_conv_id) AS parent_conv_id", "size", *_SUMS),
-        ends.selectExpr("coalesce(name, conv_id) AS conv_id", "depth", "conv_ids"),
-    )
+    if band_turns < 1 or shard_bytes < 1:
+        raise ValueError("band_turns and shard_bytes must be at least 1")
+    steps = _steps(turns, conversations, size)
+    with releasing_shuffles(turns.sparkSession):
+        lengths = steps.groupBy("conv_id").agg(F.count("role").alias("n_turns"))
+        long = scratch_table(lengths.where(F.col("n_turns") >= band_turns).select("conv_id"))
+        if long.isEmpty():
+            trie = _trie_of(_whole_paths(steps), shard_bytes)
+        else:
+            whole = _whole_paths(drop_matching(steps, long, "conv_id"))
+            trie = _stacked(whole, _bands(keep_matching(steps, long, "conv_id"), band_turns), band_turns, shard_bytes)
+    return PrefixTrie(*(table.drop("band") for table in trie))
 
 
 def with_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
@@ -99,33 +105,94 @@ def _plain_turns(turns: DataFrame, *further: Column) -> DataFrame:
     return turns.select(whole_number_id(turns, "conv_id"), "turn", *texts, *further)
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, size: str | None) -> DataFrame:
-    """Every conversation's ``path``, the digests of its turns end to end, with the ``sizes`` of those turns."""
+def _steps(turns: DataFrame, conversations: DataFrame | None, size: str | None) -> DataFrame:
+    """Every turn with its ``size`` and its digest, the ``step``, and a row without either for each listed id."""
     steps = _plain_turns(turns, F.coalesce(size or F.length("text"), F.lit(0)).cast("long").alias("size"))
     digest = f"substr(unhex(sha2(concat(length(role), ':', role, text), 256)), 1, {_STEP})"
     steps = steps.withColumn("step", F.expr(digest))
     if conversations is not None:
         listed = conversations.select(whole_number_id(conversations, "conv_id"))
         steps = steps.unionByName(listed, allowMissingColumns=True)
-    steps = steps.where("conv_id IS NOT NULL")
+    return steps.where("conv_id IS NOT NULL")
+
+
+def _whole_paths(steps: DataFrame) -> DataFrame:
+    """Every conversation's ``path``, the digests of its turns end to end, with the ``sizes`` of those turns."""
 
     def joined(steps: DataFrame, *order: str) -> DataFrame:
         listed = F.sort_array(F.collect_list(F.when(F.isnotnull("step"), F.struct(*order, "step", "size"))))
         ties_with_last = "at > 0 AND one.turn <=> get(steps, at - 1).turn AND one.step != get(steps, at - 1).step"
         grouped = steps.groupBy("conv_id").agg(listed.alias("steps"))
-        paths = grouped.selectExpr(
-            "conv_id",
-            "unhex(array_join(transform(steps.step, step -> hex(step)), '')) AS path",
-            "steps.size AS sizes",
-            f"size(filter(steps, (one, at) -> {ties_with_last})) > 0 AS has_tie",
-        )
-        return scratch_table(paths)
+        has_tie = f"size(filter(steps, (one, at) -> {ties_with_last})) > 0 AS has_tie"
+        return scratch_table(grouped.selectExpr("conv_id", *_PATH_OF_STEPS, has_tie))
 
     # Texts are shuffled only for the conversations in which they have to break a tie.
     paths = joined(steps, "turn")
     if not (tied := paths.where("has_tie")).isEmpty():
         paths = paths.where("NOT has_tie").union(joined(keep_matching(steps, tied, "conv_id"), "turn", "role", "text"))
-    return paths.drop("has_tie")
+    return paths.drop("has_tie").withColumns(dict.fromkeys(("band", *_BELOW), F.lit(0).cast("long")))
+
+
+def _bands(steps: DataFrame, band_turns: int) -> DataFrame:
+    """The paths of long conversations, one per ``band``. A full band always has a next one, if only of its stem."""
+    key, length = ["conv_id", "band"], int(band_turns)
+    numbered = number_rows(steps.where("step IS NOT NULL"), ["turn", "role", "text"], "depth", within="conv_id")
+    banded = numbered.withColumn("band", F.expr(f"explode(sequence((depth - 1) div {length}, depth div {length}))"))
+    own = F.when(F.col("depth") > F.col("band") * length, F.struct("depth", "step", "size"))
+    grouped = banded.groupBy(*key).agg(F.sort_array(F.collect_list(own)).alias("steps"))
+    bands = scratch_table(grouped.selectExpr(*key, *_PATH_OF_STEPS))
+
+    # A stem is the exclusive or of the earlier bands' digests, which Spark takes eight bytes at a time.
+    earlier = Window.partitionBy("conv_id").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    digests = bands.selectExpr(*key, "sha2(concat(binary(concat(band, ':')), path), 256) AS digest")
+    parts = (F.expr(f"bit_xor(bigint(conv(substr(digest, {2 * at + 1}, 16), 16, -10)))") for at in range(0, _STEP, 8))
+    stem = F.unhex(F.concat(*[F.lpad(F.hex(part.over(earlier)), 16, "0") for part in parts]))
+    stemmed = bands.join(digests.select(*key, stem.alias("stem")), key).selectExpr(
+        *key,
+        "if(band = 0, path, concat(stem, path)) AS path",
+        "if(band = 0, sizes, array_prepend(sizes, 0L)) AS sizes",
+        *[f"0L AS {name}" for name in _BELOW],
+    )
+    return scratch_table(stemmed)
+
+
+def _stacked(whole: DataFrame, bands: DataFrame, band_turns: int, shard_bytes: int) -> PrefixTrie:
+    """The trie of whole paths and of bands. The later bands are swept twice: first to learn what each stem holds."""
+    key, length = ["conv_id", "band"], int(band_turns)
+    stems = scratch_table(_trie_of(bands.where("band > 0"), shard_bytes).nodes.where("depth = 1"))
+    later = Window.partitionBy("conv_id").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    # In the band above it, a stem's node has already been counted as a leaf.
+    added = (F.coalesce(F.expr(total).over(later), F.lit(0)) for total in ("sum(n_leaves - 1)", "sum(saved)"))
+    below = bands.select(*key).join(stems, key, "left").withColumns(dict(zip(_BELOW, added)))
+    bands = bands.drop(*_BELOW).join(scratch_table(below.select(*key, *_BELOW)), key)
+
+    top = _trie_of(whole.unionByName(bands.where("band = 0")), shard_bytes)
+    deep = _trie_of(bands.where("band > 0"), shard_bytes)
+    depth = F.expr(f"band * {length} + depth - 1")
+    nodes = top.nodes.union(deep.nodes.where("depth > 1").withColumn("depth", depth))
+    joints = stems.select("conv_id", depth.alias("depth"), F.struct("n_ends", "n_children").alias("stem"))
+    from_stem = {name: F.coalesce(f"stem.{name}", name) for name in ("n_ends", "n_children")}
+    nodes = lookup(nodes, broadcast_if_small(joints), ["conv_id", "depth"]).withColumns(from_stem).drop("stem")
+    deep_ends = deep.ends.where(f"depth <= {length}").withColumn("depth", depth)
+    return PrefixTrie(nodes, top.ends.where(f"depth < {length}").union(deep_ends))
+
+
+def _trie_of(paths: DataFrame, shard_bytes: int) -> PrefixTrie:
+    """Sweep the shards of some paths, and reduce the skeleton's partial counts. Both tables also have the ``band``."""
+    swept = scratch_table(_sweep_shards(paths, _skeleton(_splitters(paths, shard_bytes))))
+    extremes = [F.min(name).alias(name) for name in ("conv_id", "depth", "parent_conv_id", "parent_no", "size", "band")]
+    partial = swept.where("node_no IS NOT NULL").groupBy("node_no")
+    reduced = scratch_table(partial.agg(*extremes, *[F.sum(name).alias(name) for name in _SUMS]))
+    names = broadcast_if_small(reduced.select("node_no", F.col("conv_id").alias("name")))
+
+    nodes = swept.where("node_no IS NULL AND n_convs > 0").drop("conv_ids").unionByName(reduced)
+    nodes = lookup(nodes, names.withColumnRenamed("node_no", "parent_no"), "parent_no")
+    ends = lookup(swept.where("conv_ids IS NOT NULL"), names, "node_no")
+    parent = "coalesce(name, parent_conv_id) AS parent_conv_id"
+    return PrefixTrie(
+        nodes.selectExpr("conv_id", "depth", parent, "size", *_SUMS, "band"),
+        ends.selectExpr("coalesce(name, conv_id) AS conv_id", "depth", "conv_ids", "band"),
+    )
 
 
 def _splitters(paths: DataFrame, shard_bytes: int) -> list[tuple[bytes, int]]:
@@ -134,7 +201,7 @@ def _splitters(paths: DataFrame, shard_bytes: int) -> list[tuple[bytes, int]]:
     total = paths.select(F.sum(weight)).first()[0] or 1
     n_shards = max(math.ceil(total / shard_bytes), paths.sparkSession.sparkContext.defaultParallelism)
     longest = MAX_SPLITTER_BYTES // n_shards // _STEP * _STEP
-    sample = paths.where(lottery("conv_id") < weight * (n_shards * _SAMPLES_PER_SHARD / total))
+    sample = paths.where(lottery("conv_id", "band") < weight * (n_shards * _SAMPLES_PER_SHARD / total))
     sample = sample.select(F.substring("path", 1, longest).alias("path"), "conv_id")
     ranked = number_rows(sample, ["path", "conv_id"], "rank", total="n")
     chosen = ranked.where(f"rank > 1 AND (rank - 1) * {n_shards} div n > (rank - 2) * {n_shards} div n")
@@ -192,7 +259,7 @@ def _sweep_shards(paths: DataFrame, skeleton: _Skeleton) -> DataFrame:
         for shard, members in groupby(rows, itemgetter(0)):
             yield from _Sweep(_Skeleton(*shared.value), shard).run(member[1:] for member in members)
 
-    dealt = paths.select(shard_of("path", "conv_id").alias("shard"), "path", "conv_id", "sizes")
+    dealt = paths.select(shard_of("path", "conv_id").alias("shard"), "path", "conv_id", "sizes", "band", *_BELOW)
     dealt = dealt.repartitionById(len(skeleton.splitters) + 1, "shard")
     return map_rows(dealt.sortWithinPartitions("shard", "path", "conv_id"), sweep, _SWEPT)
 
@@ -204,6 +271,7 @@ class _Node:
     conv_id: int
     node_no: int | None
     size: int
+    band: int
     goes_on: bool
     n_convs: int = 0
     n_ends: int = 0
@@ -225,23 +293,25 @@ class _Sweep:
         self.lower, self.upper = skeleton.branch(shard - 1), skeleton.branch(shard)
         self.open: list[_Node] = []
 
-    def run(self, members: Iterable[tuple[bytes, int, list[int]]]) -> Iterator[tuple]:
+    def run(self, members: Iterable[tuple]) -> Iterator[tuple]:
         previous = b""
-        for path, conv_id, sizes in members:
+        for path, conv_id, sizes, band, leaves_below, saved_below in members:
             yield from self._close_below(_shared_turns(previous, path))
-            self._descend(path, conv_id, [0, *sizes])
+            self._descend(path, conv_id, [0, *sizes], band)
             previous, last = path, self.open[-1]
             last.n_convs += 1
             last.n_ends += 1
+            last.n_leaves += leaves_below
+            last.saved += saved_below
             last.ends.append(conv_id)
         yield from self._close_below(-1)
 
-    def _descend(self, path: bytes, conv_id: int, sizes: list[int]) -> None:
+    def _descend(self, path: bytes, conv_id: int, sizes: list[int], band: int) -> None:
         lower, upper = (nodes[: _shared_turns(bound, path) + 1] for bound, nodes in (self.lower, self.upper))
         on_skeleton = max(lower, upper, key=len)
         for depth in range(len(self.open), len(sizes)):
             node_no = on_skeleton[depth] if depth < len(on_skeleton) else None
-            self.open.append(_Node(conv_id, node_no, sizes[depth], goes_on=depth < len(upper)))
+            self.open.append(_Node(conv_id, node_no, sizes[depth], band, goes_on=depth < len(upper)))
 
     def _close_below(self, depth: int) -> Iterator[tuple]:
         """Finish the deeper nodes. A node's row waits for its parent to close, whose smallest member it must name."""
@@ -272,5 +342,5 @@ def _rows(node: _Node, depth: int, parent_conv_id: int | None, parent_no: int |
     sums = [getattr(node, name) for name in _SUMS]
     for start in range(0, max(len(node.ends), 1), _IDS_PER_ROW):
         ends = node.ends[start : start + _IDS_PER_ROW] or None
-        yield node.conv_id, depth, node.node_no, parent_conv_id, parent_no, node.size, *sums, ends
+        yield node.conv_id, depth, node.node_no, parent_conv_id, parent_no, node.size, node.band, *sums, ends
         sums = [0] * len(sums)

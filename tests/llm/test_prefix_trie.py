@@ -56,6 +56,30 @@ def test_many_shards_and_cut_splitters_change_nothing(cluster, monkeypatch, spli
         assert trie.ends.select(F.max(F.size("conv_ids"))).first()[0] < 30
 
 
+@pytest.mark.parametrize(("session", "band_turns"), [("spark", 1), ("cluster", 3)])
+def test_conversations_cut_into_bands_give_the_same_trie(request, session, band_turns):
+    spark = request.getfixturevalue(session)
+    turns = branching_turns(band_turns, 300) + [(6000, turn % 2 or None, None, "tie") for turn in range(9)]
+    listed = spark.createDataFrame([(6000,), (6001,)], "conv_id long")
+    trie = prefix_trie(spark.createDataFrame(turns, TURNS), listed, shard_bytes=9000, band_turns=band_turns)
+    assert rows_of(trie_report(trie)) == trie_nodes({**ordered_turns(turns), 6001: ()})
+
+
+def test_a_conversation_with_most_of_all_turns_is_spread_over_short_rows(spark, monkeypatch):
+    sweep, longest = module._sweep_shards, []
+
+    def measured(paths, skeleton):
+        longest.append(paths.select(F.max(F.size("sizes"))).first()[0])
+        return sweep(paths, skeleton)
+
+    monkeypatch.setattr(module, "_sweep_shards", measured)
+    lengths = {7002: 1200, 7001: 450, 7003: 300}
+    turns = [(conv_id, turn, "user", "ab"[turn % 2]) for conv_id, length in lengths.items() for turn in range(length)]
+    turns += [(7001, 450, "user", "another way"), *branching_turns(1, 50)]
+    trie = prefix_trie(spark.createDataFrame(turns, TURNS), band_turns=100)
+    assert rows_of(trie_report(trie)) == trie_nodes(ordered_turns(turns)) and max(longest) == 101
+
+
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     turns = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "assistant", "z")]
     turns += [(2, 1, "", ""), (2, 2, "assistant", "z"), (2, 3, "user", "a"), (2, 4, "user", "b")]

@@ -93,7 +93,26 @@ def scratch_table(df: DataFrame) -> DataFrame:
 
     The table gets a new folder, which is removed when the application ends.
     """
-    path = fresh_folder(df.sparkSession)
+    return _scratch_table_at(df, fresh_folder(df.sparkSession))
+
+
+def through_steps(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the :func:`scratch_table` of the one before, and remove that once its own is whole.
+
+    So however many steps there are, the shared folder holds at most two of their results.
+    """
+    previous = None
+    for step in steps:
+        path = fresh_folder(df.sparkSession)
+        df = _scratch_table_at(step(df), path)
+        file_system, written = locate(df.sparkSession, path)
+        if previous is not None:
+            file_system.delete(previous, True)
+        previous = written
+    return df
+
+
+def _scratch_table_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     file_system, written = locate(df.sparkSession, path)
     file_system.deleteOnExit(written)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.class_matrix import class_matrix
 from patentloom.plans.classes.files import read_class_files
-from patentloom.session import fresh_folder, shared_folder
+from patentloom.session import fresh_folder, shared_folder, through_steps
 from patentloom.sources import files, store
 from patentloom.sources.delimited import BACKSLASHED, QUOTED, read_delimited, read_exported_csv, type_records
 from patentloom.sources.json_records import read_json_documents
@@ -199,3 +199,16 @@ def test_downloads_on_disk_become_landed_files(spark, tmp_path):
     assert rows_of(landed.drop("landed_at")) == [
         ("hit_page/wet+dry one/v2_page_12.html", "hit_page", "wet+dry one", 12, "a\r\nb\n")
     ]
+
+
+def test_steps_remove_their_own_earlier_results_but_not_their_input(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "given"))
+    inputs = []
+
+    def doubled(rows):
+        inputs.append(Path(rows.inputFiles()[0].removeprefix("file://")))
+        return rows.selectExpr("2 * id AS id")
+
+    result = through_steps(spark.read.parquet(str(tmp_path / "given")), [doubled] * 3)
+    assert rows_of(result) == [(8 * number,) for number in range(5)]
+    assert [path.exists() for path in inputs] == [True, False, False]

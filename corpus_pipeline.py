@@ -9,6 +9,7 @@ go. Long texts are taken whole, and further columns pass through unchanged, what
 """
 
 import warnings
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from patentloom.llm.jobs import MIN_QUALITY, MIX, learned_quality, read_document
 from patentloom.llm.mixing import mix_sources
 from patentloom.llm.quality import quality_score
 from patentloom.llm.secret_scan import redact_secrets
-from patentloom.session import releasing_shuffles, scratch_table
+from patentloom.session import releasing_shuffles, through_steps
 from patentloom.sources.tables import read_table
 
 
@@ -72,12 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next."""
+    """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next.
+
+    A stage's result is removed as soon as the next one is whole.
+    """
     docs = read_documents(spark, sf_dir)
     with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+        return through_steps(docs, [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])
 
 
 def _boxed(docs: DataFrame) -> DataFrame:

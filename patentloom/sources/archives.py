@@ -3,8 +3,11 @@
 An archive counts as a folder of its members: ``raw/patent.tsv.zip`` holds ``raw/patent.tsv.zip/patent.tsv``. The
 executors stream the members into the shared folder, from where they are read in ranges like any other file. So a member
 may be of any size, and only inflating it is left to a single task.
+
+Spark can read a gzip file, but only in one task. A large one is therefore inflated in the same way, and keeps its name.
 """
 
+import gzip
 import lzma
 import posixpath
 import re
@@ -22,6 +25,7 @@ from typing import BinaryIO, NamedTuple
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,11 +38,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Small members share a task until their packed sizes, and a cost for opening each, add up to this.
 TASK_BYTES = 32 << 20
+# A gzip file of up to this size is not worth inflating first.
+GZIP_BYTES = 16 << 20
+# What the plain copy of a gzip file has after that file's name.
+INFLATED = ".inflated"
 _OPEN_COST = 64 << 10
 _CHUNK_BYTES = 4 << 20
 
 # What a damaged, encrypted or unknown kind of archive raises. An error of the file system fails the task instead.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, pa.ArrowInvalid)
+_DAMAGE = (zipfile.BadZipFile, gzip.BadGzipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, pa.ArrowInvalid)
 # How a zip file without members begins. ``zipfile`` would seek before its start, which PyArrow takes for an error.
 _EMPTY_ZIP = b"PK\x05\x06"
 _SHARE = "archive string, path string, changed_at timestamp, first int, end int, n_bytes bigint"
@@ -48,11 +56,13 @@ _MEMBER = "path string, changed_at timestamp, problem string"
 class Unpacked(NamedTuple):
     """``members`` has each one's absolute ``path``, its archive's ``changed_at``, and in ``problem`` why it is lost.
 
-    A member's bytes lie at its path below ``folder``. For one with a problem, there is an empty file.
+    A member's bytes lie at its path below ``folder``. For one with a problem, there is an empty file. The gzip
+    files at the absolute paths in ``inflated`` are each one member, and must not be read beside it.
     """
 
     folder: str
     members: DataFrame
+    inflated: list[str]
 
 
 class _Member(NamedTuple):
@@ -61,17 +71,27 @@ class _Member(NamedTuple):
     open: Callable[[], BinaryIO]
 
 
-def unpack_archives(spark: SparkSession, paths: list[str]) -> Unpacked | None:
+def unpack_archives(spark: SparkSession, paths: list[str], range_bytes: int | None = None) -> Unpacked | None:
     """Unpack the archives at or below the paths, if there are any, into a folder that goes when the application ends.
 
     PyArrow must be able to open both the archives and the shared folder from the executors. Members are passed over
     if Spark would pass over files of their names, and no name leads out of its archive's folder.
+
+    A gzip file is inflated if it is larger than ``GZIP_BYTES`` or than a range, unless PyArrow cannot reach it.
     """
-    names = f"*{{{','.join(ARCHIVE_ENDINGS)}}}"
+    names = f"*{{{','.join(ARCHIVE_ENDINGS)},.gz}}"
     archives = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
     if not archives.inputFiles():
         return None
     file_system, location = locate(spark, fresh_folder(spark))
+    is_gzip, inflated = F.col("path").endswith(".gz"), []
+    n_gzips = sum(uri.endswith(".gz") for uri in archives.inputFiles())
+    if n_gzips and all(_can_open(locate(spark, path)[1].toString()) for path in [*paths, location.toString()]):
+        is_large = F.col("length") > min(range_bytes or GZIP_BYTES, GZIP_BYTES)
+        inflated = [path for (path,) in archives.where(is_gzip & is_large).select("path").collect()]
+    if n_gzips == len(archives.inputFiles()) and not inflated:
+        return None
+    archives = archives.where(~is_gzip | F.col("path").isin(inflated))
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     folder = location.toString()
@@ -80,7 +100,20 @@ def unpack_archives(spark: SparkSession, paths: list[str]) -> Unpacked | None:
     shares = scratch_table(_flat_map(archives, partial(_shares, task_bytes=TASK_BYTES), _SHARE))
     n_shares, n_bytes = shares.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
     n_tasks = min(max(n_shares, 1), max(n_bytes // TASK_BYTES, spark.sparkContext.defaultParallelism))
-    return Unpacked(folder, scratch_table(_flat_map(shares.repartition(n_tasks), partial(_unpack, folder), _MEMBER)))
+    members = scratch_table(_flat_map(shares.repartition(n_tasks), partial(_unpack, folder), _MEMBER))
+    return Unpacked(folder, members, list(map(_without_scheme, inflated)))
+
+
+def _can_open(location: str) -> bool:
+    try:
+        open_folder(location)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def _without_scheme(location: str) -> str:
+    return re.sub(r"^\w+:(//[^/]*)?", "", location)
 
 
 def _flat_map(rows: DataFrame, expand: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
@@ -101,10 +134,11 @@ def _members_of(archive: str) -> Iterator[list[_Member]]:
         raise zipfile.BadZipFile(reason)
 
     file_system, path = open_folder(archive)
-    stem = posixpath.basename(path).rpartition(".")[0]
+    stem, _, ending = posixpath.basename(path).rpartition(".")
+    open_stream = {"xz": lzma.open, "gz": gzip.open}.get(ending)
     with file_system.open_input_file(path) as file:
         try:
-            members = [_Member(stem, file.size(), partial(lzma.open, file))] if path.endswith(".xz") else _zipped(file)
+            members = [_Member(stem, file.size(), partial(open_stream, file))] if open_stream else _zipped(file)
         except _DAMAGE as error:
             members = [_Member(stem, 0, partial(refuse, str(error)))]
         if any(member.name.endswith(ARCHIVE_ENDINGS) for member in members):
@@ -128,7 +162,7 @@ def _zipped(file: pa.NativeFile) -> list[_Member]:
 
 def _shares(archive: dict, task_bytes: int) -> Iterator[dict]:
     """Runs of members, from ``first`` to before ``end``, each of which is about as much as one task should unpack."""
-    path, first, n_bytes = re.sub(r"^\w+:(//[^/]*)?", "", archive["archive"]), 0, 0
+    path, first, n_bytes = _without_scheme(archive["archive"]), 0, 0
     with _members_of(archive["archive"]) as members:
         for number, member in enumerate(members):
             if n_bytes and n_bytes + member.n_bytes > task_bytes:
@@ -141,10 +175,12 @@ def _shares(archive: dict, task_bytes: int) -> Iterator[dict]:
 def _unpack(folder: str, share: dict) -> Iterator[dict]:
     """Write a share's members. Each gets its name only when it is whole, so a task may be stopped or run twice."""
     file_system, root = open_folder(folder)
-    file_system.create_dir(root + share["path"])
+    is_gzip = share["path"].endswith(".gz")
+    file_system.create_dir(root if is_gzip else root + share["path"])
     with _members_of(share["archive"]) as members:
         for member in members[share["first"] : share["end"]]:
-            path, draft, problem = f"{share['path']}/{member.name}", f"{root}/_{uuid.uuid4().hex}", None
+            path = share["path"] + (INFLATED if is_gzip else f"/{member.name}")
+            draft, problem = f"{root}/_{uuid.uuid4().hex}", None
             try:
                 with member.open() as packed, file_system.open_output_stream(draft) as plain:
                     shutil.copyfileobj(packed, plain, _CHUNK_BYTES)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from patentloom.functions.columns import ColumnLike, Names, as_column, as_list
 from patentloom.functions.parsing import parse_as
 from patentloom.session import checkpoint, literal_rows
-from patentloom.sources.archives import unpack_archives
+from patentloom.sources.archives import INFLATED, unpack_archives
 from patentloom.sources.files import FILE_IDENTITY, fingerprint_of, locate, name_below
 from patentloom.sources.line_ranges import LineRules, RangedFiles
 
@@ -140,21 +140,23 @@ def read_delimited(
     that. Even a single file whose fields hold line breaks is split over the cluster, in ranges of ``range_bytes``,
     and gives the records that it would give as a landed file. The files that ``choose`` leaves out are read only once,
     for their fingerprints. A zip or xz archive counts as a folder of its members, and a damaged one is refused.
+    A large gzip file is inflated once, and then split like any other.
     """
 
     def absolute(path: str) -> str:
         return locate(spark, path)[1].toUri().getPath()
 
-    paths, unpacked_in = list(map(str, as_list(paths))), []
-    if unpacked := unpack_archives(spark, paths):
+    paths, unpacked_in, inflated = list(map(str, as_list(paths))), [], []
+    if unpacked := unpack_archives(spark, paths, range_bytes):
         if lost := unpacked.members.where("problem IS NOT NULL").first():
             raise ValueError(f"{lost.path}: {lost.problem}")
-        unpacked_in = [unpacked.folder]
-    ranged = RangedFiles(spark, paths + unpacked_in, dialect.line_rules, range_bytes)
+        unpacked_in, inflated = [unpacked.folder], unpacked.inflated
+    ranged = RangedFiles(spark, paths + unpacked_in, dialect.line_rules, range_bytes, inflated)
     if not (stored := [unquote(urlparse(uri).path) for uri in ranged.paths]):
         raise ValueError(f"no files in {paths}")
     detour = absolute(unpacked.folder) if unpacked else ""
-    found = [path.removeprefix(detour) for path in stored]
+    originals = {detour + path + INFLATED: path for path in inflated}
+    found = [originals.get(path, path.removeprefix(detour)) for path in stored]
     root = posixpath.commonpath([*map(absolute, paths), *map(posixpath.dirname, found)])
     names = [(place[1:], posixpath.relpath(path, root)) for place, path in zip(stored, found)]
     names = literal_rows(spark, names, "place string, file_name string")

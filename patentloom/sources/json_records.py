@@ -3,7 +3,7 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from patentloom.functions.parsing import is_json, parse_json
 from patentloom.operators.joins import broadcast_if_small, lookup
 from patentloom.session import checkpoint, literal_rows, moved_to, scratch_table, session_like
 from patentloom.sources import json_scan
-from patentloom.sources.archives import unpack_archives
+from patentloom.sources.archives import INFLATED, unpack_archives
 from patentloom.sources.files import download_origin, fingerprint_of, locate, name_below
 from patentloom.sources.json_pages import BUNDLE_ENDING, EXAM_RECORD
 from patentloom.sources.json_scan import MAX_RECORD_BYTES, Part, as_batches, cut_out_records, find_cuts, survey_range
@@ -117,14 +117,15 @@ def read_json_files(
 
     ``parse`` turns a record's text into its value, or into null if it is not valid. A file with one such record gives
     no records at all, like a landed file. So does one with a record of more than ``max_record_bytes``, or with as much
-    outside its arrays. A file of more than ``range_bytes`` is split over the cluster, unless it is compressed.
+    outside its arrays. A file of more than ``range_bytes`` is split over the cluster. So is a large gzip file,
+    once it has been inflated; one in another codec is streamed by a single task.
 
     A zip or xz archive counts as a folder of its members, which are split too. A file's ``fingerprint`` follows from
     its records and what surrounds them, and depends neither on the ranges nor on compression.
     """
     layout, parser = layout or LAYOUTS[file_kind], _parsing_session(spark)
     scan = partial(_scan, parser, depth=len(layout.path) + 1, range_bytes=range_bytes, max_bytes=max_record_bytes)
-    rows, members = _scan_with_archives(parser, str(folder), scan)
+    rows, members = _scan_with_archives(parser, str(folder), scan, range_bytes)
     text, is_record = F.col("text").cast("string"), F.col("array_no").isNotNull()
     rows = rows.withColumn("hash", F.when(is_record, F.xxhash64("array_no", "text")).cast("decimal(19)"))
     rows = scratch_table(rows.withColumns({"record": F.when(is_record, parse(text)), "text": F.when(~is_record, text)}))
@@ -183,17 +184,25 @@ def _as_declared(schema: str, text: Column) -> Column:
     return F.when(is_json(text), F.struct(parse_json(text, schema).alias("entry")))
 
 
-def _scan_with_archives(spark: SparkSession, folder: str, scan: Callable) -> tuple[DataFrame, DataFrame]:
+def _scan_with_archives(
+    spark: SparkSession, folder: str, scan: Callable, range_bytes: int
+) -> tuple[DataFrame, DataFrame]:
     """The rows of all files and members of archives, and for each member when it was packed and what damage it has."""
-    if not (unpacked := unpack_archives(spark, [folder])):
+    if not (unpacked := unpack_archives(spark, [folder], range_bytes)):
         return scan(folder), literal_rows(spark, [], "name string, packed_at timestamp, damage string").limit(0)
     root = locate(spark, folder)[1].toUri().getPath().rstrip("/")
+    root = posixpath.dirname(root) if root in unpacked.inflated else root
     name = f"substr(path, {len(root) + 2}) AS name"
     members = unpacked.members.selectExpr(name, "changed_at AS packed_at", "problem AS damage")
-    return scan(folder).unionByName(scan(unpacked.folder + root)), members
+    rows = scan(folder, left_out=unpacked.inflated).unionByName(scan(unpacked.folder + root))
+    is_copy = F.col("name").isin([path[len(root) + 1 :] + INFLATED for path in unpacked.inflated])
+    own_name = F.when(is_copy, F.left("name", F.length("name") - len(INFLATED))).otherwise(F.col("name"))
+    return rows.withColumn("name", own_name), members.withColumn("name", own_name)
 
 
-def _scan(spark: SparkSession, folder: str, depth: int, range_bytes: int, max_bytes: int) -> DataFrame:
+def _scan(
+    spark: SparkSession, folder: str, depth: int, range_bytes: int, max_bytes: int, left_out: Sequence[str] = ()
+) -> DataFrame:
     """The rows of the ``json_records`` source, with the ``name`` of their file below the folder."""
     file_system, location = locate(spark, folder)
     is_file = file_system.getFileStatus(location).isFile()
@@ -207,6 +216,8 @@ def _scan(spark: SparkSession, folder: str, depth: int, range_bytes: int, max_by
     spark.dataSource.register(type(name, (json_scan.JsonRecords,), {"name": classmethod(lambda _: name)}))
     cuts = json.dumps(_cuts(spark, location.toString(), depth, range_bytes))
     options = dict(depth=depth, cuts=cuts, range_bytes=range_bytes, max_record_bytes=max_bytes)
+    base = root.removesuffix(location.toUri().getPath())
+    options["left_out"] = json.dumps([base + path for path in left_out])
     rows = spark.read.load(location.toString(), name, json_scan.ROWS_DDL, **options)
     root = posixpath.dirname(root) if is_file else root
     return rows.withColumn("name", F.substr("path", F.lit(len(root.rstrip("/")) + 2))).drop("path")

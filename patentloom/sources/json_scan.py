@@ -171,7 +171,8 @@ class JsonRecords(DataSource):
     """``spark.read.format("json_records").option("depth", 2).load(folder)``, once the class has been registered.
 
     ``depth`` is 1 for a file that is an array, 2 for the arrays in its top object, and so on. ``cuts`` is a JSON object
-    that gives the pairs of :func:`find_cuts` for some paths. Small files share a task up to ``range_bytes``.
+    that gives the pairs of :func:`find_cuts` for some paths, and ``left_out`` a JSON list of paths not to read. Small
+    files share a task up to ``range_bytes``.
     """
 
     @classmethod
@@ -191,10 +192,11 @@ class _Reader(DataSourceReader):
         self.range_bytes = int(options.get("range_bytes", RANGE_BYTES))
         self.max_bytes = int(options.get("max_record_bytes", MAX_RECORD_BYTES))
         self.cuts = json.loads(options.get("cuts", "{}"))
+        self.left_out = set(json.loads(options.get("left_out", "[]")))
 
     def partitions(self) -> list[InputPartition]:
         tasks, load = [[]], 0
-        for file in list_files(self.location):
+        for file in (file for file in list_files(self.location) if file.path not in self.left_out):
             starts = [(0, None), *self.cuts.pop(file.path, [])]
             for (start, array_no), (end, _) in zip(starts, [*starts[1:], (None, None)]):
                 if load >= self.range_bytes:

@@ -10,9 +10,10 @@ The lines come from Spark's own reader, so any file system and any compression t
 
 import hashlib
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import groupby, product
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 from patentloom.functions.columns import any_of
 from patentloom.operators.joins import lookup, may_broadcast
 from patentloom.session import moved_to, scratch_table, session_like
-from patentloom.sources.files import ARCHIVE_ENDINGS
+from patentloom.sources.files import ARCHIVE_ENDINGS, name_below
 
 # The functions travel to the executors with each task, so this package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,14 +67,25 @@ class RangedFiles:
     """Text files in ranges of ``range_bytes``, by default as Spark would choose. Opening them makes the first pass.
 
     ``files`` has the ``path`` of every file with content, its first record as the ``header``, and a ``fingerprint`` of
-    its lines, which depends neither on the ranges nor on compression. Archives are left out.
+    its lines, which depends neither on the ranges nor on compression. Archives are left out, and so are the files
+    whose absolute paths are in ``left_out``.
     """
 
-    def __init__(self, spark: SparkSession, paths: list[str], rules: LineRules, range_bytes: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: list[str],
+        rules: LineRules,
+        range_bytes: int | None = None,
+        left_out: Collection[str] = (),
+    ):
         self.spark, self.rules = spark, rules
         scan = _scan_in_fixed_ranges(spark, paths, range_bytes)
         self.paths = [path for path in scan.inputFiles() if not path.endswith(ARCHIVE_ENDINGS)]
         self._scan = scan.where(~any_of(map(F.col("_metadata.file_name").endswith, ARCHIVE_ENDINGS)))
+        if left_out := set(left_out):
+            self.paths = [path for path in self.paths if unquote(urlparse(path).path) not in left_out]
+            self._scan = self._scan.where(~name_below("/").isin([path[1:] for path in left_out]))
         notes = scratch_table(self._notes(self._scan, HEAD_BYTES))
         self._pieces = scratch_table(_resolved(notes, rules.may_end_open))
         if lacking := {tuple(row) for row in self._pieces.where("lacks_head").select("path", "piece").collect()}:

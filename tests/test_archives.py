@@ -141,3 +141,28 @@ def test_exported_tables_may_be_packed(spark, tmp_path):
     tables = Tables(spark, write_bytes(tmp_path, exports))
     assert rows_of(tables["inventors"]) == [("a", "Ann", None, 0)]
     assert rows_of(tables["patents"], "patent_id") == [(None,), ("1",), ("2",)]
+
+
+def test_a_large_gzip_file_is_split_over_tasks_and_keeps_its_name_and_fingerprint(spark, tmp_path):
+    text = "id\ttext\n" + "".join(f'{number}\t"two\nlines"\n' for number in range(2000))
+    large, small = gzip.compress(text[:999].encode()) + gzip.compress(text[999:].encode()), gzip.compress(b"id\n7")
+    packed = {"a b+%.tsv.gz": large, "b.tsv": text.encode(), "c.tsv.gz": small, "d.zip": zipped({"d.tsv.gz": large})}
+    files, records = read_delimited(spark, write_bytes(tmp_path, packed), QUOTED, range_bytes=4000)
+    marks = dict(rows_of(files, "file_name", "fingerprint"))
+    assert marks["a b+%.tsv.gz"] == marks["b.tsv"] == marks["d.zip/d.tsv.gz"] != marks["c.tsv.gz"] and len(marks) == 4
+    found = rows_of(records.withColumn("task", F.spark_partition_id()), "file_name", "record_no", "fields", "task")
+    assert [row[:3] for row in found[:2000]] == [("a b+%.tsv.gz", n + 1, [str(n), "two\nlines"]) for n in range(2000)]
+    assert len({row[3] for row in found[:2000]}) >= 8 and len(found) == 6001
+
+
+@pytest.mark.parametrize("given", ["", "r/a.json.gz"])
+def test_a_large_gzip_bundle_is_read_once_in_ranges_and_a_damaged_one_is_reported(spark, tmp_path, given):
+    large = gzip.compress(bundle(*range(900)).encode())
+    packed = {"r/a.json.gz": large, "r/b.json.gz": gzip.compress(bundle(7).encode()), "r/cut.json.gz": large[:-50]}
+    files, records_of = read_exam_bundles(spark, f"{write_bytes(tmp_path, packed)}/{given}", range_bytes=2000)
+    found = rows_of(records_of(files), "file_name", "record_no", "case_metadata.applicationNumberText.value")
+    name = "exam_bundle/a.json.gz" if given else "exam_bundle/r/a.json.gz"
+    others = [] if given else [("exam_bundle/r/b.json.gz", 1, "7")]
+    assert found == [(name, number + 1, str(number)) for number in range(900)] + others
+    damaged = rows_of(files.where("problem LIKE 'unreadable%'"), "file_name")
+    assert damaged == ([] if given else [("exam_bundle/r/cut.json.gz",)])

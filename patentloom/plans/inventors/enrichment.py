@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.names import UNDETERMINED
-from patentloom.operators.joins import lookup
+from patentloom.operators.joins import drop_matching, keep_matching, lookup
 from patentloom.operators.ordering import first_per
 from patentloom.plans.inventors.places import coded_places
 from patentloom.plans.inventors.sexes import inventor_sexes
@@ -96,14 +96,21 @@ def enriched_patent_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
 def tables_by_patent(tables: Tables, output: OutputFolder, n_buckets: int | None = None) -> dict[str, DataFrame]:
     """Patents, assignees and links in the same buckets of ``patent_id``, saved in ``by_patent`` if they are not there.
 
-    The links are saved with their places, since looking those up later would scatter a patent's links again.
+    The links are saved with their places, since looking those up later would scatter a patent's links again. Of the
+    assignees, only each patent's first organization is saved. The links of a patent that has more of them than a bucket
+    should hold are saved apart, as ``crowded_links``.
     """
     clustered = ClusteredTables(tables.spark, f"{output.path}/by_patent", "patent_id")
     if output.overwrite or not clustered.exists():
         least = tables.spark.sparkContext.defaultParallelism
         n_buckets = n_buckets or max(tables["patent_inventors"].count() // LINKS_PER_BUCKET, least)
-        unchanged = {name: tables[name] for name in ("patents", "patent_assignees")}
-        clustered.replace({**unchanged, "patent_inventors": _placed_links(tables)}, n_buckets)
+        owners = first_organizations(tables["patent_assignees"]).withColumn("sequence_no", F.lit(0))
+        links, team_sizes = _placed_links(tables), tables["patent_inventors"].groupBy("patent_id").count()
+        parts = {"patents": tables["patents"], "patent_assignees": owners, "patent_inventors": links}
+        if not (crowded := checkpoint(team_sizes.where(F.col("count") > LINKS_PER_BUCKET))).isEmpty():
+            parts["patent_inventors"] = drop_matching(links, crowded, "patent_id")
+            parts["crowded_links"] = keep_matching(links, crowded, "patent_id")
+        clustered.replace(parts, n_buckets, scattered=["crowded_links"])
     return clustered.read()
 
 
@@ -117,12 +124,16 @@ def clustered_patent_inventors(
 ) -> DataFrame:
     """Give the enriched links from tables saved in buckets of ``patent_id``, which no later run shuffles by patent.
 
-    The rows are those of ``enriched_patent_inventors``. Prefer that job if one patent has a large share of all links.
+    The rows are those of ``enriched_patent_inventors``. Only the links of patents too large for a bucket are joined
+    by an ordinary look-up, which Spark can split.
     """
     tables = Tables(spark, data_dir)
     saved = tables_by_patent(tables, OutputFolder(spark, out_dir, overwrite), n_buckets)
     links, patents = saved["patent_inventors"], saved["patents"].select("patent_id", *PATENT_COLUMNS)
-    facts = [_teams(links), patents, first_organizations(saved["patent_assignees"])]
-    rows = _merged([links.where("country IS NOT NULL"), *facts], "patent_id", "left")
+    facts = [patents, first_organizations(saved["patent_assignees"])]
+    rows = _merged([links.where("country IS NOT NULL"), _teams(links), *facts], "patent_id", "left")
+    if (crowded := saved.get("crowded_links")) is not None:
+        crowded_facts = _merged([_teams(crowded), *facts], "patent_id", "left")
+        rows = rows.unionByName(lookup(crowded.where("country IS NOT NULL"), crowded_facts, "patent_id"))
     rows = lookup(rows, inventor_sexes(tables).select("inventor_id", *SEX_COLUMNS), "inventor_id")
     return rows.select(*ENRICHED_COLUMNS).fillna(UNDETERMINED, list(SEX_COLUMNS))

@@ -1,15 +1,22 @@
 """Saved tables whose rows lie in folders by a hash of their key, so that changing a few keys rewrites few folders."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.columns import ColumnLike
 from patentloom.operators.joins import drop_matching, keep_matching
+from patentloom.sources.files import locate
 from patentloom.sources.store import SavedTable
 
-# The number of folders of a new table. Choose it so that one folder is as much as a late row may cost to rewrite.
+# The number of folders of a new table.
 BUCKETS_SETTING = "spark.patentloom.buckets"
 DEFAULT_BUCKETS = 16
+# As much as a late row may cost to rewrite. A table whose average folder has outgrown this gets more folders.
+BUCKET_BYTES_SETTING = "spark.patentloom.bucketBytes"
+DEFAULT_BUCKET_BYTES = 1 << 30
+_HEADROOM = 4
 
 
 class KeyBuckets:
@@ -40,14 +47,27 @@ class KeyBuckets:
     def rewrite(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows``, which must all match a row of ``keys``, in place of the saved rows that do.
 
-        Only the folders of those keys are read and written, and they change together or not at all.
+        Only the folders of those keys are read and written, and they change together or not at all. But
+        a table that has outgrown its folders is written whole, into so many that it can grow fourfold again.
         """
         if not self.table.exists():
             self.table.replace(self.arranged(rows))
-        elif touched := self._touched(keys):
+        elif not (touched := self._touched(keys)):
+            return
+        elif (needed := self._buckets_needed()) > self.n_buckets:
+            others = drop_matching(self.table.read().drop(self.column), keys, keys.columns)
+            self.n_buckets = _HEADROOM * needed
+            self.table.replace(self.arranged(others.unionByName(rows)))
+        else:
             others = drop_matching(self._read(touched), keys, keys.columns)
             self.table.replace_partitions(touched, self.arranged(others.unionByName(rows)))
 
+    def _buckets_needed(self) -> int:
+        spark = self.table.spark
+        folders = (locate(spark, folder) for folder in self.table.live_folders())
+        n_bytes = sum(file_system.getContentSummary(folder).getLength() for file_system, folder in folders)
+        return math.ceil(n_bytes / int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES))))
+
     def _touched(self, keys: DataFrame) -> list[int]:
         return [bucket for (bucket,) in keys.select(self.bucket_of(self.key)).distinct().collect()]
 

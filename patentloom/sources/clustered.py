@@ -5,14 +5,14 @@ it is written or opened, so any session can use the folder and none is left with
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.session import literal_rows, side_by_side
-from patentloom.sources.files import locate
+from patentloom.sources.files import locate, read_files, write_files
 from patentloom.sources.store import SavedTable
 
 _LISTING = "table_name string, folder string, columns string, n_buckets int"
@@ -21,7 +21,8 @@ _LISTING = "table_name string, folder string, columns string, n_buckets int"
 class ClusteredTables:
     """A folder of tables that are bucketed and sorted by ``key``. They are replaced together or not at all.
 
-    All rows of one key are in one bucket, which no join can split, so this suits keys that each have few rows.
+    All rows of one key are in one bucket, which no join can split. Keys with very many rows therefore belong in a
+    ``scattered`` table, which is saved beside the others but has no buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
@@ -33,15 +34,19 @@ class ClusteredTables:
         """Whether a complete set of tables has been saved."""
         return self._listing.exists()
 
-    def replace(self, tables: Mapping[str, DataFrame], n_buckets: int) -> None:
-        """Save the tables, each with one sorted file per bucket."""
+    def replace(self, tables: Mapping[str, DataFrame], n_buckets: int, scattered: Collection[str] = ()) -> None:
+        """Save the tables, each with one sorted file per bucket unless its name is in ``scattered``."""
         version = uuid.uuid4().hex
 
         def save(name: str, rows: DataFrame) -> tuple:
+            described = name, f"{version}/{name}", rows.schema.toNullable().toDDL()
+            if name in scattered:
+                write_files(rows, f"{self.path}/{version}/{name}")
+                return *described, None
             writer = rows.repartition(n_buckets, self.key).write.bucketBy(n_buckets, self.key).sortBy(self.key)
             with self._catalog_name() as entry:
                 writer.saveAsTable(entry, "parquet", path=f"{self.path}/{version}/{name}")
-            return name, f"{version}/{name}", rows.schema.toNullable().toDDL(), n_buckets
+            return *described, n_buckets
 
         saved = side_by_side(self.spark, *[partial(save, name, rows) for name, rows in tables.items()])
         self._listing.replace(literal_rows(self.spark, saved, _LISTING))
@@ -49,7 +54,9 @@ class ClusteredTables:
     def read(self) -> dict[str, DataFrame]:
         """The tables by name."""
 
-        def opened(folder: str, columns: str, n_buckets: int) -> DataFrame:
+        def opened(folder: str, columns: str, n_buckets: int | None) -> DataFrame:
+            if n_buckets is None:
+                return read_files(self.spark, f"{self.path}/{folder}", columns)
             buckets = f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {n_buckets} BUCKETS"
             location = f"{self.path}/{folder}".replace("\\", "\\\\").replace("'", "\\'")
             with self._catalog_name() as entry:

@@ -6,7 +6,9 @@ from datetime import date, datetime
 import pytest
 
 from patentloom.plans import entities, ingest, inventors, search
-from patentloom.sources.buckets import BUCKETS_SETTING
+from patentloom.plans.inventors import enrichment
+from patentloom.sources.buckets import BUCKET_BYTES_SETTING, BUCKETS_SETTING, KeyBuckets
+from patentloom.sources.clustered import ClusteredTables
 from patentloom.sources.requests import read_request
 from tests.support import (
     assert_same,
@@ -46,6 +48,40 @@ def test_a_late_page_rewrites_one_bucket_and_a_stop_leaves_the_old_request(spark
     assert spark.read.json(saved.live_folders(), recursiveFileLookup=True).count() == 81
 
 
+def test_a_table_that_has_outgrown_its_buckets_gets_more_with_the_next_late_page(spark, tmp_path, out_dir):
+    pages = [action_page(f"r{number}", 1, 1, 2) for number in range(40)]
+    early = write_tables(tmp_path / "early", landed_files=pages)
+    late = write_tables(tmp_path / "late", landed_files=[*pages, action_page("r7", 2, 2, 3)])
+    tight = session_with(spark, {BUCKETS_SETTING: "1", BUCKET_BYTES_SETTING: "100"})
+    ingest.office_action_page_ingest(tight, early, out_dir=out_dir)
+    saved = saved_table(spark, out_dir, "paged_actions")
+    with stopping_before_commit("paged_actions"):
+        ingest.office_action_page_ingest(tight, late, out_dir=out_dir)
+    assert KeyBuckets(saved, "request_key").n_buckets == 1 and read_request(saved, "r7").count() == 2
+
+    result = ingest.office_action_page_ingest(tight, late, out_dir=out_dir)
+    assert_same(result, defined_result(late, "office_action_page_ingest"))
+    assert KeyBuckets(saved, "request_key").n_buckets >= 8 and read_request(saved, "r7").count() == 3
+
+
+def test_a_patent_with_a_third_of_all_links_stays_out_of_the_buckets(cluster, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(enrichment, "LINKS_PER_BUCKET", 20)
+    links = [("hot" if n % 3 == 0 else str(n // 4), f"i{n}", [None, "x", "y", "y"][n % 4]) for n in range(120)]
+    owners = [(patent, f"a{n}", f"Owner {n}", 0) for patent in ("hot", "1") for n in range(30)]
+    data_dir = write_tables(
+        tmp_path,
+        patents=table("patent_id num_claims", ("hot", 3), ("1", 4)),
+        locations=table("location_id country", ("x", "US"), ("y", "DE")),
+        patent_inventors=table("patent_id inventor_id location_id", *links),
+        patent_assignees=table("patent_id assignee_id organization sequence_no", *owners),
+    )
+    result = inventors.clustered_patent_inventors(cluster, data_dir, out_dir=out_dir)
+    assert_same(result, defined_result(data_dir, "enriched_patent_inventors"))
+    saved = ClusteredTables(cluster, f"{out_dir}/by_patent", "patent_id").read()
+    n_hot = {name: rows.where("patent_id = 'hot'").count() for name, rows in saved.items()}
+    assert n_hot == {"patents": 1, "patent_assignees": 1, "patent_inventors": 0, "crowded_links": 40}
+
+
 def test_the_enrichment_of_clustered_tables_shuffles_nothing_by_patent(cluster, data_dirs, out_dir):
     inventors.clustered_patent_inventors(cluster, data_dirs["awkward"], n_buckets=5, out_dir=out_dir)
     before = files_under(out_dir)

@@ -56,13 +56,18 @@ def spellings(word: str) -> set[str]:
 
 @dataclass(frozen=True)
 class WordForms:
-    """Which variants of a term count as the term: singular and plural, American and British."""
+    """Which variants of a term count as the term: singular and plural, American and British.
+
+    ``corrections`` pairs misspelled terms with the words that are looked for in their place.
+    """
 
     plurals: bool = False
     british: bool = False
+    corrections: tuple[tuple[str, str], ...] = ()
 
     def of(self, term: str) -> list[str]:
         """All forms of a lower-case term. Numbers and terms with wildcards have only their own."""
+        term = dict(self.corrections).get(term, term)
         if not term.isalpha():
             return [term]
         forms = singulars(term) if self.plurals else set()

@@ -13,7 +13,8 @@ from patentloom.plans.search.documents import (
 )
 from patentloom.plans.search.entities import entity_search
 from patentloom.plans.search.examination import exam_record_search, office_action_search
-from patentloom.plans.search.indexed import corpus_index_build, ranked_index_search
+from patentloom.plans.search.indexed import corpus_index_build, corpus_spelling_variants, ranked_index_search
+from patentloom.plans.search.indexed_records import indexed_record_search
 from patentloom.plans.search.related import (
     assignee_entity_search,
     citation_search,
@@ -28,9 +29,11 @@ __all__ = [
     "corpus_index_build",
     "corpus_match_counts",
     "corpus_search",
+    "corpus_spelling_variants",
     "entity_search",
     "exam_record_search",
     "family_representatives",
+    "indexed_record_search",
     "inventor_entity_search",
     "legacy_fulltext_search",
     "office_action_search",

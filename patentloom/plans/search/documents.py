@@ -18,6 +18,7 @@ from patentloom.operators.documents import APPLICATIONS, GRANTS, SCANS, best_of_
 from patentloom.operators.ordering import number_rows, page
 from patentloom.operators.ranking import ranked_matches
 from patentloom.operators.shares import with_totals
+from patentloom.operators.spelling import spell_checked
 from patentloom.operators.word_index import WordIndex
 from patentloom.sources.store import OutputFolder
 from patentloom.sources.tables import Tables, read_table
@@ -92,10 +93,14 @@ def index_version(index: WordIndex) -> list[str]:
     return [segment.name for segment in index.segments]
 
 
+def indexed_fields(index: WordIndex) -> Fields:
+    """What a query over the index of the documents may name."""
+    return {**{name: name for name in TEXT_COLUMNS}, **document_fields(index.documents())}
+
+
 def find_indexed(index: WordIndex, queries: Mapping[str, Query], forms: WordForms = EXACT) -> DataFrame:
     """The matches of named queries with their ``score``, found without reading any text."""
-    fields = {**{name: name for name in TEXT_COLUMNS}, **document_fields(index.documents())}
-    return ranked_matches(index, queries, fields, forms)
+    return ranked_matches(index, queries, indexed_fields(index), forms)
 
 
 def corpus_search(
@@ -110,6 +115,7 @@ def corpus_search(
     english_only: bool = True,
     plurals: bool = True,
     british: bool = True,
+    spell_check: bool = False,
     count_only: bool = False,
     use_index: bool = False,
     out_dir: str | None = None,
@@ -122,13 +128,17 @@ def corpus_search(
 
     The texts are scanned, unless ``use_index`` is asked or the results are sorted by their BM25 ``score``, which is
     then shown too. The word index in ``out_dir`` answers instead, after the documents that it lacks have been added.
+    So it does for ``spell_check``, which replaces a word that no document has by the nearest one that some have.
     """
     documents, output = read_table(spark, data_dir, "publications"), OutputFolder(spark, out_dir, overwrite)
     forms = WordForms(plurals, british)
     request = dict(query=query, databases=known_databases(databases), english_only=english_only, forms=vars(forms))
-    if use_index or "score" in sort:
+    if use_index or spell_check or "score" in sort:
         index = open_index(output)
         index.add(documents)
+        if spell_check:
+            forms = spell_checked(index, query, indexed_fields(index), forms)
+            request["forms"] = vars(forms)
         found = find_indexed(index, {"query": _scoped(query, databases, english_only)}, forms)
         found, request["index"] = found.withColumn("score", F.round("score", 9)), index_version(index)
     else:

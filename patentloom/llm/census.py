@@ -22,6 +22,8 @@ from patentloom.llm.frames import whole_number_id
 from patentloom.session import scratch_table
 
 SHARD_BYTES = 8 << 20
+# A task works through at most this many shards or buckets, one after the other.
+SHARDS_PER_TASK = 8
 # What a row weighs in a shard beyond its text.
 _ROW_BYTES = 64
 _PARCEL = "shard int, bucket int, features binary, counts binary"
@@ -46,12 +48,18 @@ def deal_into_shards(
         place = F.xxhash64("number")
     n_shards = max(math.ceil(total / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     shards = docs.select(F.pmod(place, F.lit(n_shards)).cast("int").alias("shard"), "doc_id", "text")
-    return shards.repartition("shard"), n_shards
+    return in_tasks(shards, "shard", n_shards), n_shards
 
 
-def deliver(shards: DataFrame, mail: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+def in_tasks(rows: DataFrame, number: str, n_shards: int) -> DataFrame:
+    """Deal shards or buckets out in turn, to as many tasks as their number needs, whatever the session's setting."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionById(max(math.ceil(n_shards / SHARDS_PER_TASK), min(n_shards, 8 * n_cores)), number)
+
+
+def deliver(shards: DataFrame, n_shards: int, mail: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
     """Apply ``step`` to each shard and the parcels for it. Within one query, the shards are shuffled only once."""
-    own = shards.toDF(*shards.columns).groupBy("shard")
+    own, mail = shards.toDF(*shards.columns).groupBy("shard"), in_tasks(mail, "shard", n_shards)
     return own.cogroup(mail.groupBy("shard")).applyInArrow(lambda shard, received: step(shard, received), schema)
 
 
@@ -80,7 +88,7 @@ def count_repeats(shards: DataFrame, n_shards: int, features_of: Callable[[pa.Ta
         return parcels(sender, buckets, offsets, features=slots.astype(np.uint32), counts=counts)
 
     counted = shards.groupBy("shard").applyInArrow(count_in_shard, _PARCEL)
-    return counted.groupBy("bucket").applyInArrow(_add_up, _PARCEL)
+    return in_tasks(counted, "bucket", n_shards).groupBy("bucket").applyInArrow(_add_up, _PARCEL)
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:

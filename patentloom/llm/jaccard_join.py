@@ -168,7 +168,7 @@ def _ordered_sets(docs: DataFrame, least: Fraction, width: int, shard_bytes: int
         )
 
     answers = count_repeats(shards, n_shards, lambda shard: _shingle_sets(shard, width)[1])
-    return deliver(shards, answers, order_sets, _SETS)
+    return deliver(shards, n_shards, answers, order_sets, _SETS)
 
 
 def _parities(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:

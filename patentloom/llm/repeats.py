@@ -34,7 +34,16 @@ from patentloom.llm.buffers import (
     stable_order,
     starts_run,
 )
-from patentloom.llm.census import SHARD_BYTES, count_repeats, deal_into_shards, deliver, magnitudes, parcels, slots_of
+from patentloom.llm.census import (
+    SHARD_BYTES,
+    count_repeats,
+    deal_into_shards,
+    deliver,
+    in_tasks,
+    magnitudes,
+    parcels,
+    slots_of,
+)
 from patentloom.llm.collection_bwt import build_transform, suffix_rows
 from patentloom.llm.frames import SPANS
 from patentloom.session import shared_folder
@@ -74,10 +83,10 @@ def remove_repeats(
         return cutter.runs(data, offsets)[2]
 
     answers = count_repeats(shards, n_shards, anchors)
-    pieces = deliver(shards, answers, partial(_send_pieces, cutter), _PIECES)
+    pieces = in_tasks(deliver(shards, n_shards, answers, partial(_send_pieces, cutter), _PIECES), "bucket", n_shards)
     verdicts = pieces.groupBy("bucket").applyInArrow(lambda bucket: _judge_pieces(cutter, bucket, folder), _VERDICTS)
     letters = answers.unionByName(verdicts, allowMissingColumns=True)
-    return deliver(shards, letters, partial(_cut_repeats, cutter), _RESULT)
+    return deliver(shards, n_shards, letters, partial(_cut_repeats, cutter), _RESULT)
 
 
 def _read_shard(shard: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:

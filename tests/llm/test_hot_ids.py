@@ -1,17 +1,19 @@
 """Corpora in which one id, or one text without an id, has a third of the rows."""
 
 import random
+import re
 from collections import Counter
 from unittest import mock
 
 import pytest
 
 from patentloom.llm import mixing
-from patentloom.llm.census import deal_into_shards
+from patentloom.llm.census import SHARDS_PER_TASK, deal_into_shards
 from patentloom.llm.jaccard_join import jaccard_join
 from patentloom.llm.repeats import remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, in_order, prose, spans_of
+from tests.support import executed_plan
 
 SHARD_BYTES = 16_000
 HOT_ID = 50
@@ -25,6 +27,16 @@ def docs() -> list[tuple]:
     return [*ordinary, *[(HOT_ID, edited(rng, base, 1)) for _ in range(99)], (HOT_ID, None), *[(None, base)] * 100]
 
 
+def test_tasks_grow_with_the_corpus_and_the_texts_are_still_shuffled_once(cluster):
+    rng = random.Random(2)
+    rows = documents(cluster, [(doc_id, prose(rng, 30)) for doc_id in range(200)])
+    _, n_shards = deal_into_shards(rows, 300)
+    plan = executed_plan(remove_repeats(rows, shard_bytes=300)).partition("== Initial Plan ==")[0]
+    n_tasks = [int(n) for n in re.findall(r"- Exchange \w+\(.*?, (\d+)\)", plan)]
+    assert min(n_tasks) >= n_shards / SHARDS_PER_TASK > int(cluster.conf.get("spark.sql.shuffle.partitions"))
+    assert len(re.findall(r"- (?:\*\(\d+\) )?(?:Scan|LocalTableScan)", plan)) == 1
+
+
 def test_no_shard_gets_a_whole_hot_group(cluster, docs):
     shards, _ = deal_into_shards(documents(cluster, docs), SHARD_BYTES)
     assert in_order(map(tuple, shards.select("doc_id", "text").collect())) == in_order(docs)

@@ -89,8 +89,8 @@ def open_index(output: OutputFolder) -> WordIndex:
 
 
 def index_version(index: WordIndex) -> list[str]:
-    """What tells the results from one state of an index from those from another."""
-    return [segment.name for segment in index.segments]
+    """What tells the results from one state of an index from those from another, also after a mere withdrawal."""
+    return sorted(name for segment in index.segments for name in (segment.name, segment.gone) if name)
 
 
 def indexed_fields(index: WordIndex) -> Fields:

@@ -31,6 +31,8 @@ BRITISH_SPELLINGS = {
 }
 _OTHER_SPELLING = {**BRITISH_SPELLINGS, **{british: american for american, british in BRITISH_SPELLINGS.items()}}
 _IZE_OR_ISE = re.compile(r"(\w{4,}[iy])[sz](e|ed|er|ing|ation)")
+# Nouns that look like the plural of a shorter word, and are not.
+_SINGULARS_IN_S = frozenset("alias atlas bias canvas chaos cosmos lens news pancreas series species thermos".split())
 
 
 def plural(word: str) -> str:
@@ -41,8 +43,8 @@ def plural(word: str) -> str:
 
 
 def singulars(word: str) -> set[str]:
-    """The words of which this one is the regular plural. Words like apparatus and axis are not plurals."""
-    if word.endswith(("us", "is")):
+    """The words of which this one is the regular plural. Words like apparatus, axis and lens are not plurals."""
+    if word.endswith(("us", "is")) or word in _SINGULARS_IN_S:
         return set()
     return {stem for stem in (word[:-1], word[:-2], word[:-3] + "y") if len(stem) > 2 and plural(stem) == word}
 
@@ -71,7 +73,7 @@ class WordForms:
         if not term.isalpha():
             return [term]
         forms = singulars(term) if self.plurals else set()
-        # Only the ending -es is a sure sign of a plural. Lens and bias look like plurals, but have their own.
+        # Only the ending -es is a sure sign of a plural. Any other word in -s may have a plural of its own.
         if not (forms and term.endswith("es")):
             forms.add(term)
         if self.british:

@@ -72,6 +72,8 @@ def test_word_forms():
     assert ALL_FORMS.of("fibres") == ALL_FORMS.of("fiber") == ["fiber", "fibers", "fibre", "fibres"]
     assert ALL_FORMS.of("noodle") == ["noodle", "noodles"]
     assert {"lens", "lenses", "bias", "biases"} <= {*ALL_FORMS.of("lens"), *ALL_FORMS.of("bias")}
+    assert ALL_FORMS.of("lens") == ["lens", "lenses"] and "lens" in ALL_FORMS.of("lenses")
+    assert "new" not in ALL_FORMS.of("news") and "specie" not in ALL_FORMS.of("species")
     assert ALL_FORMS.of("thread$") == ["thread$"]
     assert WordForms(plurals=True).of("battery") == ["batteries", "battery"]
     assert WordForms(plurals=True).of("apparatus") == ["apparatus", "apparatuses"]

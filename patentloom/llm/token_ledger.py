@@ -2,15 +2,20 @@
 
 A batch is turned into signed entries: minus what the ledger has for the documents that it touches, plus their new
 counts. Only the texts of the batch are tokenized, and the totals change by the sum of its entries.
+
+Each file of the journal is sorted by id, and a batch asks only for the stretches of ids in which it has some. Parquet's
+statistics then skip the rest, so new ids, or a few old ones, cost little however long the journal is.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.functions.columns import as_list, holds
+from patentloom.functions.columns import any_of, as_list, holds
 from patentloom.llm.frames import whole_number_id
 from patentloom.llm.token_counts import count_tokens, tokenizer_version
 from patentloom.operators.joins import broadcast_if_small
@@ -20,6 +25,9 @@ from patentloom.sources.store import SavedTable
 GROUPS = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
 
+# A batch's ids are summed up in about this many equal cells, which are joined into at most this many stretches.
+_ID_CELLS, _ID_STRETCHES = 4096, 32
+
 _MEASURED = "n_docs bigint, n_bytes bigint, n_tokens bigint"
 _ENTRY = f"doc_id bigint, source string, lang string, tokenizer string, {_MEASURED}"
 
@@ -68,7 +76,7 @@ class TokenLedger:
             return False
         # The receipt is a row of the journal that moves nothing, so that it is saved together with the entries.
         receipt = literal_rows(self.spark, [(fingerprint, 0, 0, 0)], f"receipt string, {_MEASURED}")
-        entries = self._entries(changes).unionByName(receipt, allowMissingColumns=True)
+        entries = self._entries(changes).unionByName(receipt, allowMissingColumns=True).sortWithinPartitions("doc_id")
         self._journal.append(entries.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
         self._post()
         return True
@@ -83,6 +91,15 @@ class TokenLedger:
             return self._empty().withColumn("batch_id", F.lit(0).cast("long"))
         return self._journal.read().where(f"receipt IS NULL AND batch_id <= {self.last_batch()}").drop("receipt")
 
+    def history(self, docs: DataFrame) -> DataFrame:
+        """The :meth:`journal` of the documents whose ``doc_id``, which may be null, is in ``docs``.
+
+        Only the parts of the journal around those ids are read. Many ids from all over it still take a whole scan.
+        """
+        touched = scratch_table(docs.select(whole_number_id(docs, "doc_id").alias("touched")).distinct())
+        nearby = self.journal().where(_near_ids(touched))
+        return nearby.join(broadcast_if_small(touched), F.col("doc_id").eqNullSafe(F.col("touched")), "left_semi")
+
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], _ENTRY).limit(0)
 
@@ -95,10 +112,8 @@ class TokenLedger:
         ]
         entries = reduce(DataFrame.unionByName, added)
         if self._journal.exists():
-            touched = broadcast_if_small(scratch_table(changes.selectExpr("doc_id AS touched").distinct()))
-            booked = self.journal().join(touched, F.col("doc_id").eqNullSafe(F.col("touched")), "left_semi")
             negated = [F.negate(name).alias(name) for name in MEASURES]
-            entries = entries.unionByName(booked.select("doc_id", *GROUPS, *negated))
+            entries = entries.unionByName(self.history(changes).select("doc_id", *GROUPS, *negated))
         return _sums(entries, "doc_id", *GROUPS).where(" OR ".join(f"{name} != 0" for name in MEASURES))
 
     def _post(self) -> None:
@@ -113,6 +128,21 @@ def _as_changes(rows: DataFrame) -> DataFrame:
     return rows.select(whole_number_id(rows, "doc_id"), *texts, deleted.alias("deleted"))
 
 
+def _near_ids(ids: DataFrame) -> Column:
+    """A test of ``doc_id`` that Parquet can apply. All ``touched`` ids pass it, and their widest gaps do not."""
+    extremes = F.min("touched"), F.max("touched")
+    low, high, n_null = ids.select(*extremes, F.count_if(F.isnull("touched"))).first()
+    is_null = F.isnull("doc_id") if n_null else F.lit(False)
+    if low is None:
+        return is_null
+    cell = F.shiftright("touched", ((high - low) // _ID_CELLS).bit_length())
+    cells = sorted(row[1:] for row in ids.dropna().groupBy(cell).agg(*extremes).collect())
+    gaps = ((before, after) for (_, before), (after, _) in pairwise(cells) if after > before + 1)
+    widest = nlargest(_ID_STRETCHES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = [low, *sorted(edge for gap in widest for edge in gap), high]
+    return is_null | any_of(map(F.col("doc_id").between, edges[::2], edges[1::2]))
+
+
 def _fingerprint(changes: DataFrame) -> str:
     """A short text that follows from the rows, in whatever order they come."""
     row_hash = F.xxhash64(*changes.columns, *map(F.isnull, changes.columns)).cast("decimal(38)")

@@ -16,7 +16,7 @@ from patentloom.llm.token_counts import SPLIT_PATTERN, count_tokens, tokenizer_v
 from patentloom.llm.token_ledger import TokenLedger
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, sample_rows, with_clashing
-from tests.support import rows_of, sample_dir, stopping_before_commit
+from tests.support import rows_of, sample_dir, session_with, stopping_before_commit
 
 CHANGES = "doc_id long, source string, lang string, text string, deleted boolean"
 TOTALS = ("source", "lang", "n_docs", "n_bytes", "n_tokens")
@@ -101,6 +101,29 @@ def test_versions_are_kept_apart_and_a_delete_leaves_none_of_them(spark, out_dir
     assert rows_of(ledger.totals(), "tokenizer", "n_docs", "n_tokens") == expected
 
 
+def rows_scanned(rows) -> int:
+    """How many rows the query takes from its files. The session must not plan adaptively."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+
+
+def test_a_few_ids_are_looked_up_without_reading_the_whole_journal(spark, out_dir):
+    small_pages = {"parquet.page.row.count.limit": "200", "spark.sql.shuffle.partitions": "2"}
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false", **small_pages})
+    ledger, extremes = TokenLedger(session, out_dir, vocabulary()), [None, -(2**63), 2**63 - 1]
+
+    def ids(values):
+        return session.createDataFrame([(value,) for value in values], "doc_id long")
+
+    booked = ids(extremes).union(session.range(40_000))
+    ledger.commit(0, booked.selectExpr("doc_id", "'a' AS source", "'en' AS lang", "'one' AS text"))
+    assert rows_scanned(ledger.history(ids([7, 20_000, 39_000]))) < 2_000
+    assert rows_scanned(ledger.history(ids(range(50_000, 50_100)))) < 1_000
+    for wanted in ([], [None], [*extremes, 5, 5], range(0, 40_000, 97)):
+        assert in_order(rows_of(ledger.history(ids(wanted)), "doc_id")) == in_order((one,) for one in set(wanted))
+
+
 def test_the_job_counts_the_whole_table(spark):
     expected = recounted(sample_rows("documents", "source", "lang", "text"))
     assert in_order(rows_of(token_totals(spark, sample_dir("sf0.001")), *TOTALS)) == expected

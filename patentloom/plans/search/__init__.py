@@ -13,7 +13,12 @@ from patentloom.plans.search.documents import (
 )
 from patentloom.plans.search.entities import entity_search
 from patentloom.plans.search.examination import exam_record_search, office_action_search
-from patentloom.plans.search.indexed import corpus_index_build, corpus_spelling_variants, ranked_index_search
+from patentloom.plans.search.indexed import (
+    corpus_index_build,
+    corpus_spelling_variants,
+    ranked_index_search,
+    similar_document_search,
+)
 from patentloom.plans.search.indexed_records import indexed_record_search
 from patentloom.plans.search.related import (
     assignee_entity_search,
@@ -42,5 +47,6 @@ __all__ = [
     "ranked_index_search",
     "section_text_search",
     "seed_set_search",
+    "similar_document_search",
     "variant_search_highlight",
 ]

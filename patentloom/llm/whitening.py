@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -22,12 +22,15 @@ from patentloom.functions.columns import constant_list
 from patentloom.llm.spectra import Spectrum, combined, empty_spectrum, with_points
 from patentloom.operators.kernels import to_lists, to_matrix
 from patentloom.session import scratch_table
+from patentloom.sources.store import SavedTable
 
 # The refinement looks at this many eigenvectors beyond those that are wanted, in case the last ones nearly tie.
 _GUARD_VECTORS = 8
 # A direction with less than this share of the largest variance has none: what is left of it is rounding.
 _LEAST_VARIANCE = 1e-13
 _SPECTRUM = "part bigint, n bigint, mean array<double>, values array<double>, vectors array<double>"
+_FIT = """n bigint, mean array<double>, mean_rest array<double>, components array<double>, variances array<double>,
+    total_variance double"""
 
 
 class Whitening(NamedTuple):
@@ -99,6 +102,22 @@ def whiten(rows: DataFrame, fit: Whitening, vector: str = "embedding", output: s
     return rows.withColumn(output, F.when(fit.covers(vector), project(F.when(fit.covers(vector), F.col(vector)))))
 
 
+def save_whitening(spark: SparkSession, fit: Whitening, path: str) -> None:
+    """Save a fit in a folder, so that vectors which come later, such as queries, are put into the same space.
+
+    It takes the place of any fit that is there, whole or not at all.
+    """
+    arrays = [array.ravel().tolist() for array in (fit.mean, fit.mean_rest, fit.components, fit.variances)]
+    SavedTable(spark, path).replace(spark.createDataFrame([(fit.n, *arrays, fit.total_variance)], _FIT).coalesce(1))
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The fit that :func:`save_whitening` last saved in the folder, equal to the last digit."""
+    n, *arrays, total_variance = SavedTable(spark, path).read().first()
+    mean, mean_rest, components, variances = map(np.array, arrays)
+    return Whitening(n, mean, mean_rest, components.reshape(len(mean), len(variances)), variances, total_variance)
+
+
 def identity_error(whitened: DataFrame, width: int, vector: str = "whitened") -> float:
     """The largest absolute entry of the vectors' covariance minus the identity. Null vectors are passed over."""
     vectors = whitened.select(F.col(vector).alias("vector"))

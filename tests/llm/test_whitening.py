@@ -3,7 +3,7 @@ import pytest
 
 from patentloom.llm import spectra
 from patentloom.llm.jobs import component_report, whitened_embeddings
-from patentloom.llm.whitening import fit_whitening, identity_error, whiten
+from patentloom.llm.whitening import fit_whitening, identity_error, load_whitening, save_whitening, whiten
 from tests.llm.corpus import sample_rows, with_clashing
 from tests.support import rows_of, sample_dir
 
@@ -99,3 +99,24 @@ def test_the_identity_error_is_measured_and_a_deviation_beyond_64_bits_is_null(s
     assert identity_error(embeddings(spark, [[7.0], [11.0], None]), 1, "embedding") == 3
     report = component_report(embeddings(spark, [[0], [1 << 40]], "long"))
     assert rows_of(report, "whitened", "deviation") == [(-1, None), (1, None)]
+
+
+def test_a_saved_fit_comes_back_exactly_and_replaces_the_one_before(spark, out_dir):
+    for points in ([], CLOUDS["plain"] + 1e6):
+        fit = fit_whitening(embeddings(spark, points), 5)
+        save_whitening(spark, fit, out_dir)
+        assert all(map(np.array_equal, load_whitening(spark, out_dir), fit))
+    later = embeddings(spark, CLOUDS["plain"][:3] + 1e6 + 1)
+    assert rows_of(whiten(later, load_whitening(spark, out_dir))) == rows_of(whiten(later, fit))
+
+
+def test_small_whole_numbers_with_their_many_ties_and_copies_are_decomposed():
+    rng = np.random.default_rng(1)
+    for _ in range(150):
+        points = rng.integers(0, rng.integers(1, 4), (rng.integers(3, 20), rng.integers(1, 9))).astype(float)
+        empty = spectra.empty_spectrum(points.shape[1])
+        parts = [spectra.with_points(empty, part) for part in np.array_split(points, 3)]
+        *_, values, vectors = spectra.combined(parts[0], spectra.combined(*parts[1:]))
+        centred = points - points.mean(axis=0)
+        assert np.abs(vectors * values @ vectors.T - centred.T @ centred).max() < 1e-11
+        assert np.abs(vectors.T @ vectors - np.eye(len(values))).max() < 1e-12

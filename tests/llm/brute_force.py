@@ -98,12 +98,12 @@ def contamination(docs, items, window: int = 10) -> list[tuple]:
     return result
 
 
-def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def shaped_secrets(text: str | None, whole_assignments: bool = False) -> list[tuple[str, int, int]]:
     """The kind, start and end of the secrets that have a well-known shape."""
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     shapes = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_assignments else group))
         for kind, pattern, group, least in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

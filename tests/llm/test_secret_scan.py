@@ -112,7 +112,7 @@ def test_no_documents_give_no_rows(spark):
 def test_the_job_equals_brute_force_in_the_jvm_alone(spark):
     expected = []
     for doc_id, text in sample_rows("documents", "doc_id", "text", scale="sf0.01"):
-        secrets = brute_force.shaped_secrets(text)
+        secrets = brute_force.shaped_secrets(text, whole_assignments=True)
         listing = ",".join(":".join(map(str, secret)) for secret in secrets)
         counts = [listing.count(kind) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, hashlib.sha256(listing.encode()).hexdigest(), listing))
@@ -121,6 +121,15 @@ def test_the_job_equals_brute_force_in_the_jvm_alone(spark):
     assert not re.search("Python|Exchange", executed_plan(result))
 
 
+def test_the_job_lists_an_assignment_from_its_name_if_the_value_is_long_enough(spark, tmp_path):
+    texts = ['😀 Token = "abcdef"', "password=abcde", "api_key:" + "0a" * 12, "secret=AKIA" + "Z" * 16, None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listings = ["assign:2:17", "", "assign:0:32,hex:8:32", "assign:0:27,access:7:27", ""]
+    assert rows_of(secret_findings(spark, tmp_path), "doc_id", "spans", "base_sha256") == [
+        (doc_id, listing, hashlib.sha256(listing.encode()).hexdigest()) for doc_id, listing in enumerate(listings)
+    ]
+
+
 def test_keys_are_found_in_urls_as_often_as_alone(spark):
     rng, url = random.Random(9), "see https://chat.example.test/api/web-hooks/1029384756/"
     keys = ["".join(rng.choices("".join(ENCODINGS["base64url"]), k=43)) for _ in range(200)]

@@ -16,6 +16,21 @@ from patentloom.session import checkpoint
 LEVELS_PER_UNION = 32
 # A hub with more than this many members on both of two sides is crowded.
 CROWD_SIZE = 100
+# The links from which one task drops the repeats.
+LINKS_PER_TASK = 1_000_000
+
+
+def distinct_links(links: DataFrame, n_links: int | None = None) -> DataFrame:
+    """The distinct rows among ``n_links``, which are counted now unless given, in tasks whose size does not grow.
+
+    A plain ``distinct`` first gathers them in the task that forms them. Spark sizes that task by its input, and so
+    takes no account of an explosion or a join that multiplies the rows.
+    """
+    n_tasks = (links.count() if n_links is None else n_links) // LINKS_PER_TASK + 1
+    if n_tasks == 1:
+        return links.distinct()
+    n_cores = links.sparkSession.sparkContext.defaultParallelism
+    return links.repartition(max(n_tasks, n_cores), *links.columns).distinct()
 
 
 def _frontier(ids: DataFrame) -> DataFrame | None:
@@ -66,10 +81,18 @@ def count_partners(
     has the same partners there, so these are counted once per set.
     """
     (actor,), (partner,) = (side.drop(hub).columns for side in (actors, partners))
-    large = [side.groupBy(hub).count().where(f"count > {int(crowd_size)}").select(hub) for side in (actors, partners)]
-    crowded = checkpoint(large[0].join(large[1], hub))
-    if crowded.isEmpty():
-        return lookup(actors, partners, hub, "inner").groupBy(actor).agg(F.count_distinct(partner).alias(name))
+    sizes = actors.groupBy(hub).agg(F.count("*").alias("_actors"))
+    sizes = sizes.join(partners.groupBy(hub).agg(F.count("*").alias("_partners")), hub)
+    is_crowded = f"least(_actors, _partners) > {int(crowd_size)}"
+    totals = sizes.selectExpr(f"count_if({is_crowded})", f"coalesce(sum(if({is_crowded}, 0, _actors * _partners)), 0)")
+    n_crowded, n_pairs = totals.first()
+
+    def pairs_with(ordinary: DataFrame) -> DataFrame:
+        return distinct_links(lookup(actors, ordinary, hub, "inner").drop(hub), n_pairs)
+
+    if not n_crowded:
+        return pairs_with(partners).groupBy(actor).agg(F.count("*").alias(name))
+    crowded = checkpoint(sizes.where(is_crowded).select(hub))
 
     def crowds_of(side: DataFrame, key: str, alias: str) -> DataFrame:
         at_crowds = keep_matching(side, crowded, hub)
@@ -85,7 +108,7 @@ def count_partners(
     per_circle = touching.groupBy("_mine").agg(F.sum("_theirs_size").alias(name))
     in_crowds = lookup(mine, per_circle, "_mine", "inner").select(actor, name)
 
-    pairs = lookup(actors, partners.join(crowded, hub, "left_anti"), hub, "inner")
-    pairs = lookup(lookup(pairs.drop(hub).distinct(), mine, actor), theirs, partner)
+    pairs = pairs_with(partners.join(crowded, hub, "left_anti"))
+    pairs = lookup(lookup(pairs, mine, actor), theirs, partner)
     elsewhere = pairs.where("arrays_overlap(_mine, _theirs) IS NOT TRUE").selectExpr(f"`{actor}`", "1L")
     return in_crowds.union(elsewhere).groupBy(actor).agg(F.sum(name).alias(name))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.criteria import Query, could_match, fields_of, matches
 from patentloom.operators.class_matrix import class_memberships
-from patentloom.operators.joins import keep_matching, lookup
-from patentloom.operators.links import count_partners
+from patentloom.operators.joins import broadcast_if_small, keep_matching, lookup
+from patentloom.operators.links import count_partners, distinct_links
 from patentloom.operators.ordering import first_per
 from patentloom.plans.ingest.pages import CITATION_ENTITIES
 from patentloom.session import checkpoint, side_by_side
@@ -70,7 +70,8 @@ def _activity(
     careers = _careers(tables, links, key)
     if query:
         careers = checkpoint(careers)
-        links = checkpoint(keep_matching(links, careers.where(could_match(query, careers.columns)), key))
+        possible = broadcast_if_small(careers.where(could_match(query, careers.columns)).select(key))
+        links = checkpoint(lookup(links, possible, key, "left_semi"))
 
     def partner_counts(partner: str) -> DataFrame:
         theirs = tables[f"patent_{partner}s"].select("patent_id", f"{partner}_id").dropna()
@@ -128,7 +129,7 @@ def class_links(tables: Tables, levels: Sequence[str]) -> DataFrame:
         raise ValueError(f"unknown levels {unknown}; known levels are {list(CLASS_LEVELS)}")
     classes = ", ".join(f"named_struct('entity', '{level}', 'entity_id', {CLASS_LEVELS[level]})" for level in levels)
     links = tables["patent_classes"].selectExpr("patent_id", f"explode(array({classes})) AS class")
-    return links.where("class.entity_id IS NOT NULL").distinct()
+    return distinct_links(links.where("class.entity_id IS NOT NULL"))
 
 
 def class_entities(

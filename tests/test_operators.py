@@ -156,6 +156,17 @@ def test_partners_are_counted_exactly_whichever_hubs_are_crowded(cluster, crowd_
     assert rows_of(counts) == sorted((actor, len(found)) for actor, found in partners.items() if found)
 
 
+@pytest.mark.parametrize(("crowd_size", "n_tasks"), [(1000, 25), (10, 21)])
+def test_pairs_are_dealt_by_their_number_before_any_task_gathers_them(spark, monkeypatch, crowd_size, n_tasks):
+    monkeypatch.setattr(links, "LINKS_PER_TASK", 100)
+    rows = [(hub, hub + offset) for hub in range(20) for offset in range(10)] + [(99, 100 + n) for n in range(20)]
+    actors, partners = (spark.createDataFrame(rows, ["hub", name]) for name in "ab")
+    counts = links.count_partners(actors, partners, "hub", "n", crowd_size)
+    pairs = {(actor, partner) for hub, actor in rows for other, partner in rows if hub == other}
+    assert rows_of(counts) == sorted(Counter(actor for actor, _ in pairs).items())
+    assert re.search(rf"hashpartitioning\(a#\w+, b#\w+, {n_tasks}\), REPARTITION_BY_NUM", executed_plan(counts))
+
+
 def test_a_hub_with_ten_billion_pairs_is_no_obstacle(spark):
     actors, partners = (spark.range(100_000).selectExpr("id div 100000 AS hub", f"id AS {name}") for name in "ab")
     assert rows_of(links.count_partners(actors, partners, "hub", "n").groupBy("n").count()) == [(100_000, 100_000)]

@@ -50,6 +50,14 @@ def test_one_file_with_line_breaks_in_every_record_is_read_by_many_tasks_without
     assert "hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    write_texts(tmp_path, {f"{number:03}.tsv": f"id\tfield_{number}\n{number}\tx\n" for number in range(700)})
+    records = read_delimited(spark, tmp_path, QUOTED).records
+    expected = [(f"{number:03}.tsv", ["id", f"field_{number}"], [str(number), "x"]) for number in range(700)]
+    assert rows_of(records, "file_name", "header", "fields") == expected
+    assert records.select(F.spark_partition_id()).distinct().count() <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_an_unclosed_quote_costs_no_record(spark, tmp_path, out_dir):
     titles = ["Wheel", '"Smart phone', *["Lamp"] * 97, '"Two\nlines"']
     lines = [f"{number}\tutility\t2020-01-07\tB2\t1\t0\t{title}\n" for number, title in enumerate(titles)]
